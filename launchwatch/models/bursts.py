@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchwatch.functions.days import HOUR, elapsed, floor_time
+from launchwatch.functions.days import HOUR, SECOND, elapsed, floor_time
 from launchwatch.functions.tiers import vote_tier
 from launchwatch.operators.keyed import earliest, latest, latest_per_key
 from launchwatch.rules import THRESHOLDS
@@ -61,6 +61,7 @@ def vote_steps(polls: DataFrame) -> DataFrame:
     """The steps between a product's last polls of successive hours, each with its ``surge``.
 
     The surge is the logarithm of the gain over the gain that the product's average pace so far would have brought.
+    A few votes say little about a pace, so it is taken at the upper end of what they are consistent with.
     Gains count from the highest earlier count, so that recovering from a dip is not mistaken for a burst.
     """
     hours = (
@@ -82,14 +83,14 @@ def vote_steps(polls: DataFrame) -> DataFrame:
             "closing.*",
             F.max("closing.votes_count").over(before).alias("peak_before"),
             F.min("closing.votes_count").over(after).alias("lowest_after"),
-            F.greatest(elapsed(F.first("start.at").over(curve), since, HOUR), F.lit(0.1)).alias("age"),
+            F.greatest(elapsed(F.first("start.at").over(curve), since, HOUR), F.lit(SECOND / HOUR)).alias("age"),
             elapsed(since, "closing.observed_at", HOUR).alias("duration"),
         )
         .where("peak_before IS NOT NULL")
         .selectExpr(
             "*",
             "greatest(votes_count - peak_before, 0) AS gain",
-            "(peak_before + 1D) / age * duration AS gain_at_pace",
+            "pow(sqrt(peak_before + 1) + 1, 2) / age * duration AS gain_at_pace",
             f"least(floor(log2(greatest(age, 1))), {_LAST_AGE_BAND}) AS age_band",
         )
         .withColumn("surge", F.expr(f"ln((gain + {_SMOOTHING}D) / (gain_at_pace + {_SMOOTHING}))"))

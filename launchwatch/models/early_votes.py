@@ -9,15 +9,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchwatch.functions.days import HOUR, elapsed
+from launchwatch.functions.days import HOUR, elapsed, floor_time
 from launchwatch.models.linear import fit_linear, fit_logistic
-from launchwatch.operators.joins import spread_join
 from launchwatch.session import materialize
 from launchwatch.steps.ingest import counted
 
 EARLY_HOURS = 2
 OUTCOME_HOURS = 24
 
+_SPAN = 12 * HOUR
+
 # Votes grow roughly in proportion to those already cast, so counts and rates enter as logarithms.
 _FEATURES = (
     "log1p(early_votes)",
@@ -38,11 +39,16 @@ def launch_examples(polls: DataFrame) -> DataFrame:
 
     Only first, last and greatest values are taken, so repeated deliveries make no difference.
     """
+    # Joining by span of time too spreads the polls of a product that is polled all the time.
+    first_span = floor_time("first_polled", _SPAN)
+    spans = F.sequence(F.unix_micros(first_span), F.unix_micros("first_polled") + OUTCOME_HOURS * HOUR, F.lit(_SPAN))
     starts = polls.groupBy("product_id").agg(F.expr("min(observed_at) AS first_polled"))
     early = f"FILTER (WHERE hours <= {EARLY_HOURS})"
     return (
-        spread_join(polls, starts, "product_id")
-        .withColumns({"hours": elapsed("first_polled", "observed_at", HOUR), "age": elapsed("created_at", "first_polled", HOUR)})
+        polls.withColumn("span", F.unix_micros(floor_time("observed_at", _SPAN)))
+        .join(starts.withColumn("span", F.explode(spans)), ["product_id", "span"])
+        .withColumn("hours", elapsed("first_polled", "observed_at", HOUR))
+        .withColumn("age", elapsed("created_at", "first_polled", HOUR))
         .where(f"hours <= {OUTCOME_HOURS}")
         .groupBy("product_id", "first_polled")
         .agg(

@@ -22,7 +22,9 @@ from launchwatch.session import concurrently, materialize
 # The size of the model: it knows at most this many words.
 VOCABULARY_SIZE = 4_096
 
-# A word in a greater share of all launches says nothing about their category.
+# A rarer word is a brand, and one in a greater share of all launches says nothing about their category.
+_MIN_USES = 5
+_MIN_WORD_SHARE = 0.001
 _MAX_WORD_SHARE = 0.15
 
 # Two words belong together if they stand this close in this many launches, and this much more often than by chance.
@@ -96,7 +98,7 @@ def _vocabulary(texts: DataFrame, launches: int) -> DataFrame:
         texts.selectExpr("explode(array_distinct(words)) AS word")
         .groupBy("word")
         .agg(F.expr("count(*) AS uses"))
-        .where(f"uses BETWEEN {_MIN_MEETINGS} AND {_MAX_WORD_SHARE * launches}D")
+        .where(f"uses BETWEEN {max(_MIN_USES, _MIN_WORD_SHARE * launches)}D AND {_MAX_WORD_SHARE * launches}D")
         .where(~F.col("word").rlike(rf"^(\d+|{'|'.join(StopWordsRemover.loadDefaultStopWords('english'))})$"))
     )
     return number_rows(frequent, [F.desc("uses"), "word"], "index").where(f"index <= {VOCABULARY_SIZE}")

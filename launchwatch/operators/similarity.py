@@ -1,11 +1,16 @@
 """An exact join of names by the Jaccard similarity of their trigrams.
 
-Comparing all names that share a trigram would pair up everything called "... Labs". With trigrams ordered
-from rare to common, two names that are similar enough must share two of their first few (the prefix filter, in
-the form of Wang, Li and Feng, SIGMOD 2012). Names are therefore joined on pairs of their rarest trigrams, and
-only the candidates found that way are compared. Equal names are compared once, however often they occur.
+Comparing all names that share a trigram would pair up everything called "... Labs". With trigrams ordered from
+rare to common, two names that are similar enough must share several of their first few (the prefix filter, in the
+form of Wang, Li and Feng, SIGMOD 2012). Names are therefore joined on signatures, small sets of their rarest
+trigrams, and a bitmap of each name rules out nearly all chance meetings within the join. Neither step can lose a
+pair. Equal names are compared once, however often they occur.
 """
 
+import math
+from functools import reduce
+from itertools import groupby
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +18,24 @@ from launchwatch.functions.text import jaccard, squeezed, trigrams
 from launchwatch.operators.joins import spread_join
 from launchwatch.session import materialize
 
-# Above this many trigrams a name has too many pairs, and is joined on single trigrams instead.
-_MAX_SIZE_FOR_PAIRS = 48
+# Each further trigram in a signature makes chance meetings about ten times rarer and signatures about twice as
+# many. These are the numbers of names from which a third, fourth and fifth trigram pay off.
+_WIDEN_FROM = (10**7, 2 * 10**8, 4 * 10**9)
+
+# A name so long that it would have more signatures than this uses narrower ones.
+_SIGNATURE_BUDGET = 250
 
 # Keeps rounding error in a product such as 0.6 * 5 from tightening a bound.
 _SLACK = 1e-9
 
 
-def similar_names(left: DataFrame, right: DataFrame, left_name: str, right_name: str, threshold: float) -> DataFrame:
+def similar_names(
+    left: DataFrame, right: DataFrame, left_name: str, right_name: str, threshold: float, width: int | None = None
+) -> DataFrame:
     """All pairs of a left and a right row whose names have a ``similarity`` of at least ``threshold``.
 
     Names are compared in lower case, on ``a-z`` and ``0-9`` only. The two sides have no column name in common.
+    ``width``, the trigrams per signature, affects only the speed and by default follows the number of names.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -35,9 +47,12 @@ def similar_names(left: DataFrame, right: DataFrame, left_name: str, right_name:
             .distinct()
         )
     )
+    if width is None:
+        total = names.count()
+        width = 2 + sum(total >= step for step in _WIDEN_FROM)
     left_names, right_names = names.where("is_left"), names.where("NOT is_left")
 
-    pairs = _candidates(left_names, right_names, threshold - _SLACK)
+    pairs = _candidates(left_names, right_names, threshold - _SLACK, width)
     pairs = spread_join(pairs, left_names.selectExpr("id AS _left", "grams AS _left_grams"), "_left")
     pairs = spread_join(pairs, right_names.selectExpr("id AS _right", "grams AS _right_grams"), "_right")
     pairs = pairs.select("_left", "_right", jaccard("_left_grams", "_right_grams").alias("similarity"))
@@ -50,50 +65,70 @@ def _with_name_id(rows: DataFrame, name: str, id_column: str) -> DataFrame:
 
 
 def _rarest_first(names: DataFrame) -> DataFrame:
-    """Each name's trigrams as ``grams``: sorted numbers that tell trigrams apart and grow with their frequency."""
+    """Each name's trigrams, hashed into a ``bitmap`` and as ``grams``: sorted codes that grow with their frequency."""
     grams = materialize(names).select("id", "is_left", F.explode(trigrams("_text")).alias("gram"))
     # There are only 36³ = 46,656 trigrams, whatever the number of names.
     ranks = F.broadcast(grams.groupBy("gram").agg(F.expr("count(*) * 46656 + bigint(conv(gram, 36, 10)) AS rank")))
-    return grams.join(ranks, "gram").groupBy("id", "is_left").agg(F.expr("sort_array(collect_list(rank)) AS grams"))
+    return (
+        grams.join(ranks, "gram")
+        .groupBy("id", "is_left")
+        .agg(F.expr("sort_array(collect_list(rank)) AS grams"), F.expr("bit_or(1L << (hash(gram) & 63)) AS bitmap"))
+    )
 
 
-def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """The (``_left``, ``_right``) name ids that share a signature early enough to reach the threshold.
+def _candidates(left: DataFrame, right: DataFrame, threshold: float, widest: int) -> DataFrame:
+    """The (``_left``, ``_right``) name ids that share a signature and may reach the threshold.
 
-    The right name's size decides which kind of signature is used; a left name offers each kind that a partner
-    of a feasible size could use.
+    The right name's size decides the width of the signatures; a left name offers each width that a partner of a
+    feasible size would use.
     """
-    smallest, largest = f"size(grams) * {threshold}D", f"size(grams) / {threshold}D"
-    offered = _signatures(
-        left,
-        threshold,
-        use_pairs=f"{smallest} <= {_MAX_SIZE_FOR_PAIRS}",
-        use_singles=f"{smallest} * {threshold}D <= 1 OR {largest} > {_MAX_SIZE_FOR_PAIRS}",
-    )
-    by_pairs = f"({smallest} > 1 AND size(grams) <= {_MAX_SIZE_FOR_PAIRS})"
-    sought = _signatures(right, threshold, use_pairs=by_pairs, use_singles=f"NOT {by_pairs}")
-    needed = f"(left_size + right_size) * {threshold / (1 + threshold)}D"
+    offered, sought = [], []
+    for width, ranges in _sizes_by_width(threshold, widest).items():
+        partners = [(smallest * threshold, largest / threshold) for smallest, largest in ranges]
+        offered.append(_signatures(left.where(_size_within(partners)), threshold, width))
+        sought.append(_signatures(right.where(_size_within(ranges)), threshold, width))
+    # Every bit that is set in only one bitmap stands for at least one trigram that the names do not share.
+    at_most = "least(l.room, r.room, (l.size + r.size - bit_count(l.bitmap ^ r.bitmap)) DIV 2)"
+    # Spark estimates the signatures at the size of the names, which could tempt it to broadcast them.
+    index = reduce(DataFrame.unionByName, sought).hint("merge")
     return (
-        offered.toDF("signature", "_left", "left_size", "left_room")
-        .join(sought.toDF("signature", "_right", "right_size", "right_room"), "signature")
-        .where(f"least(left_room, right_room) >= {needed}")
-        .select("_left", "_right")
+        reduce(DataFrame.unionByName, offered)
+        .alias("l")
+        .join(index.alias("r"), "signature")
+        .where(f"{at_most} >= (l.size + r.size) * {threshold / (1 + threshold)}D")
+        .selectExpr("l.id AS _left", "r.id AS _right")
         .distinct()
     )
 
 
-def _signatures(names: DataFrame, threshold: float, use_pairs: str, use_singles: str) -> DataFrame:
-    """Signature, name id, size, and the most trigrams the name can share if the signature's are the first shared."""
+def _sizes_by_width(threshold: float, widest: int) -> dict[int, list[tuple[int, int]]]:
+    """The ranges of name sizes that use each width: the widest that the name must share and can afford."""
+
+    def width_for(size: int) -> int:
+        shared = math.ceil(size * threshold)
+        widths = range(2, min(widest, shared) + 1)
+        return max((each for each in widths if math.comb(size - shared + each, each) <= _SIGNATURE_BUDGET), default=1)
+
+    ranges = {1: [(_SIGNATURE_BUDGET + 1, 2**31)]}
+    for width, run in groupby(range(1, _SIGNATURE_BUDGET + 1), width_for):
+        sizes = list(run)
+        ranges.setdefault(width, []).append((sizes[0], sizes[-1]))
+    return ranges
+
+
+def _size_within(ranges: list[tuple[float, float]]) -> str:
+    return " OR ".join(f"size(grams) BETWEEN {smallest}D AND {largest}D" for smallest, largest in ranges)
+
+
+def _signatures(names: DataFrame, threshold: float, width: int) -> DataFrame:
+    """Every choice of ``width`` trigrams that could be the first ones a name shares with a similar one.
+
+    ``room`` is the most trigrams that the two can share in that case.
+    """
     spare = f"size(grams) - int(ceil(size(grams) * {threshold}D))"
-    singles = (
-        names.where(use_singles)
-        .selectExpr("id", "size(grams) AS size", f"posexplode(slice(grams, 1, {spare} + 1)) AS (at, gram)")
-        .selectExpr("gram AS signature", "id", "size", "size - at AS room")
-    )
-    pairs = (
-        names.where(use_pairs)
-        .selectExpr("id", "grams", f"posexplode(slice(grams, 1, {spare} + 2)) AS (at, second)")
-        .selectExpr("id", "size(grams) AS size", "at", "second", "explode(slice(grams, 1, at)) AS first")
-        .selectExpr("xxhash64(first, second) AS signature", "id", "size", "size - at + 1 AS room")
-    )
-    return singles.unionByName(pairs)
+    chosen = names.where(f"size(grams) >= {width}").selectExpr("id", "grams", "bitmap", "-1 AS at", "0L AS signature")
+    for turn in range(width):
+        last = f"least({spare}, size(grams) - {width}) + {turn}"
+        chosen = chosen.withColumn("at", F.expr(f"explode(sequence(at + 1, {last}))"))
+        chosen = chosen.withColumn("signature", F.expr("xxhash64(signature, grams[at])"))
+    return chosen.selectExpr("signature", "id", "bitmap", "size(grams) AS size", f"size(grams) - at + {width - 1} AS room")

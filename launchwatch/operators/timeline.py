@@ -7,19 +7,20 @@ The sample only decides where the cuts fall; results are exact wherever they fal
 """
 
 import json
-from collections import Counter
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Slices average this fraction of a shuffle partition, but are not made smaller than is worth a cut.
-SLICES_PER_PARTITION = 8
+SLICES_PER_PARTITION = 4
 MIN_SLICE_ROWS = 1_000
 
-# A key that is sampled this often is taken to be hot.
-_HOT_SAMPLES = 3
+# A key is cut after each run of this many samples. More of them make the slices more even.
+_SAMPLES_PER_SLICE = 8
 
 
 @dataclass(frozen=True)
@@ -92,11 +93,13 @@ class Timeline:
 
     def _sample_cuts(self, rows: DataFrame) -> list[list[int]]:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        stride = max(rows.count() // (SLICES_PER_PARTITION * partitions), MIN_SLICE_ROWS)
+        slice_rows = max(rows.count() / (SLICES_PER_PARTITION * partitions), MIN_SLICE_ROWS)
+        stride = math.ceil(slice_rows / _SAMPLES_PER_SLICE)
         sampled = rows.selectExpr(f"{self._position} AS position").where(f"xxhash64(position) % {stride} = 0")
-        positions = [row.position for row in sampled.distinct().collect()]
-        samples = Counter(position[0] for position in positions)
-        return sorted(position for position in positions if samples[position[0]] >= _HOT_SAMPLES)
+        # A fixed number of samples per shuffle partition, however many rows there are.
+        positions = sorted(row.position for row in sampled.distinct().collect())
+        by_key = (list(samples) for _, samples in groupby(positions, key=lambda position: position[0]))
+        return [cut for samples in by_key for cut in samples[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
 
     def _is_hot(self) -> Column:
         hashes = ", ".join(f"{key_hash}L" for key_hash in sorted({cut[0] for cut in self._cuts}))
@@ -106,12 +109,14 @@ class Timeline:
         """For the rows of a hot key, the number of cuts before them, found by binary search."""
         cuts = F.from_json(F.lit(json.dumps(self._cuts)), "array<array<bigint>>")
         steps = F.lit([1 << bit for bit in reversed(range(len(self._cuts).bit_length()))])
-        position = F.expr(self._position)
 
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.try_element_at(cuts, found + step) < position, found + step).otherwise(found)
+        def search(position: Column) -> Column:
+            def advance(found: Column, step: Column) -> Column:
+                return F.when(F.try_element_at(cuts, found + step) < position, found + step).otherwise(found)
 
-        return F.when(self._is_hot(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+            return F.aggregate(steps, F.lit(0), advance)
+
+        return F.when(self._is_hot(), F.transform(F.array(F.expr(self._position)), search)[0]).otherwise(0)
 
     def _other_slices(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """Per slice of a hot key, each fold over the key's slices before it, or after it."""

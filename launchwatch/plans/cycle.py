@@ -6,7 +6,7 @@ from launchwatch.plans.alerts import run_alerts
 from launchwatch.plans.enrich import run_match, run_stakeholder_refresh
 from launchwatch.plans.ingest import run_ingest
 from launchwatch.reports.integrity import AUDITED_TABLES, broken_constraints
-from launchwatch.rules import AlertRules
+from launchwatch.rules import DIRECTORY_PREFIX, SOCIAL_HOST, AlertRules
 from launchwatch.sources.store import TableStore
 
 
@@ -14,14 +14,20 @@ class IntegrityError(RuntimeError):
     """Written tables have null or repeated primary keys, or keys that lead nowhere."""
 
 
-def run_cycle(store: TableStore, as_of: datetime, rules: AlertRules = AlertRules()) -> None:
+def run_cycle(
+    store: TableStore,
+    as_of: datetime,
+    rules: AlertRules = AlertRules(),
+    directory_prefix: str = DIRECTORY_PREFIX,
+    social_host: str = SOCIAL_HOST,
+) -> None:
     """Ingest, match, refresh the stakeholders and alert, each job reading what the one before it committed.
 
     A finished job changes nothing when it runs again, so a stopped cycle is resumed by starting it again.
     """
     run_ingest(store)
-    run_match(store)
-    run_stakeholder_refresh(store)
+    run_match(store, directory_prefix)
+    run_stakeholder_refresh(store, social_host=social_host)
     run_alerts(store, as_of, rules)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from launchwatch.functions.days import HOUR, SECOND, elapsed, floor_time
+from launchwatch.functions.days import HOUR, SECOND, elapsed
 from launchwatch.operators.joins import spread_join
 from launchwatch.operators.keyed import earliest, latest, top_per_key
 from launchwatch.operators.timeline import Timeline, min_after
@@ -13,7 +13,7 @@ from launchwatch.sources.store import TableStore, supersede
 from launchwatch.sources.tables import PRODUCTS, Table
 from launchwatch.steps.ingest import counted, identified
 from launchwatch.steps.lookups import REDIRECT, of_service
-from launchwatch.streaming.runner import drop_copies, start_stream
+from launchwatch.streaming.runner import drop_copies, start_stream, within_lateness
 
 # A longer pause between two polls of a product ends its session.
 SESSION_GAP = 3 * HOUR
@@ -56,15 +56,16 @@ REDIRECT_LATENCY = Table(
 )
 
 
-def start_trending(store: TableStore, polls: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_trending(
+    store: TableStore, polls: DataFrame, every: str | None = None, max_lateness: str | None = None
+) -> StreamingQuery:
     """Keep each product's first and last votes per hour, from which ``trending`` reads windows of any length."""
     hours = (
-        counted(polls)
-        .groupBy("product_id", floor_time("observed_at").alias("hour_start"))
-        .agg(
-            earliest(["votes_count"])["votes_count"].alias("opening_votes"),
-            latest(["votes_count"])["votes_count"].alias("closing_votes"),
-        )
+        within_lateness(counted(polls), max_lateness)
+        .groupBy("product_id", F.window("observed_at", "1 hour"))
+        .agg(earliest(["votes_count"]).alias("opening"), latest(["votes_count"]).alias("closing"))
+        .select("product_id", "window.start", "opening.votes_count", "closing.votes_count")
+        .toDF(*HOURLY_VOTES.columns)
     )
     return start_stream(store, "trending", hours, lambda rows: store.commit(supersede(HOURLY_VOTES, rows)), every)
 
@@ -93,14 +94,16 @@ def start_sessions(
     A span is as long as the gap that ends a session, so it never holds parts of two.
     """
     spans = (
-        drop_copies(identified(polls), max_lateness)
-        .groupBy("product_id", floor_time("observed_at", SESSION_GAP).alias("span_start"))
+        drop_copies(within_lateness(identified(polls), max_lateness))
+        .groupBy("product_id", F.window("observed_at", f"{SESSION_GAP // SECOND} seconds"))
         .agg(
             F.expr("min(observed_at) AS first_observed"),
             F.expr("max(observed_at) AS last_observed"),
             F.expr("count(*) AS polls"),
             F.expr("max(votes_count) AS peak_votes"),
         )
+        .withColumn("span_start", F.col("window.start"))
+        .drop("window")
     )
     return start_stream(store, "sessions", spans, lambda rows: store.commit(supersede(POLL_SPANS, rows)), every)
 

@@ -12,7 +12,7 @@ from launchwatch.rules import SOCIAL_HOST
 from launchwatch.sources.responses import usable_documents
 from launchwatch.sources.store import TableStore, supersede
 from launchwatch.sources.tables import STAKEHOLDERS, Table
-from launchwatch.streaming.runner import drop_copies, start_stream
+from launchwatch.streaming.runner import drop_copies, start_stream, within_lateness
 
 PROFILE_REFRESHES = Table("profile_refreshes", {"user_id": "bigint", "refreshed_at": "timestamp"}, ("user_id",))
 MAILING_LIST = Table(
@@ -52,7 +52,7 @@ def start_mailing_list(
 ) -> StreamingQuery:
     """Keep ``mailing_list`` at one row per address that visitors have typed, whatever its case."""
     addresses = (
-        drop_copies(signups, max_lateness)
+        drop_copies(within_lateness(signups, max_lateness))
         .select(F.explode(mail_addresses("email")).alias("address"), "observed_at")
         .groupBy("address")
         .agg(

@@ -46,14 +46,16 @@ def replay(store: TableStore, table: Table, columns: Sequence[str] | None = None
     return read_stream(store.spark, table, folder, math.ceil(files / batches)).select(*columns)
 
 
-def drop_copies(rows: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """Pass on each delivery once.
+def within_lateness(rows: DataFrame, max_lateness: str | None) -> DataFrame:
+    """Where lateness has a known bound, such as '3 days', let Spark forget deliveries and hours older than that.
 
-    By default every delivery number is remembered, which is exact. Where lateness has a known bound, such as
-    '3 days', ``max_lateness`` lets Spark forget older ones; a row that is later still is then dropped.
+    A row that is later still is then dropped. Without a bound all state is kept and every row counts.
     """
-    if max_lateness:
-        rows = rows.withWatermark("observed_at", max_lateness)
+    return rows.withWatermark("observed_at", max_lateness) if max_lateness else rows
+
+
+def drop_copies(rows: DataFrame) -> DataFrame:
+    """Pass on each delivery once. The time is part of the key so that a watermark can free the state."""
     return rows.dropDuplicates(["seq", "observed_at"])
 
 

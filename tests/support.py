@@ -88,7 +88,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
 
 def assert_matches_statement(actual: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """The result has the columns and rows that the SQL statement of this name gives."""
-    expected = database(data_dir).execute(statement(name)).to_arrow_table()
+    expected = database(data_dir).sql(statement(name)).to_arrow_table()
     assert actual.schema.names == expected.schema.names
     assert_rows(actual, bag(expected).elements())
 
