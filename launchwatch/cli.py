@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -42,6 +43,7 @@ JOBS: dict[str, Callable[[TableStore, argparse.Namespace], object]] = {
     "reach-sketches": lambda store, args: upkeep.run_reach_sketches(store),
     "export": lambda store, args: upkeep.run_export(store, f"{args.output}/export"),
     "archive": lambda store, args: archive_polls(store.read(POST_POLLS), f"{args.output}/poll_archive"),
+    "list-superseded": lambda store, args: print(*store.superseded_folders(), sep="\n"),
     "signup-log": lambda store, args: append_signups(store.read(SIGNUPS), f"{args.output}/signup_log"),
 }
 
@@ -66,6 +68,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("launchwatch").setLevel(logging.INFO)
     args.rules = AlertRules(args.time_zone, args.thresholds)
     args.run(SparkSession.getActiveSession() or build_session(), args)
 

@@ -15,11 +15,16 @@ _ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 _ISO_TIME_AND_OFFSET = r"[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)"
 
 
-def feed_day_at(as_of: datetime, time_zone: str, days_back: int = 0) -> date:
-    """The local date ``days_back`` calendar days before the instant ``as_of``."""
+def in_zone(as_of: datetime, time_zone: str) -> datetime:
+    """An instant as ``time_zone`` shows it. A time without a zone is refused, as it would mean the machine's."""
     if as_of.tzinfo is None:
         raise ValueError(f"the run time {as_of} needs a time zone")
-    return as_of.astimezone(ZoneInfo(time_zone)).date() - timedelta(days=days_back)
+    return as_of.astimezone(ZoneInfo(time_zone))
+
+
+def feed_day_at(as_of: datetime, time_zone: str, days_back: int = 0) -> date:
+    """The local date ``days_back`` calendar days before the instant ``as_of``."""
+    return in_zone(as_of, time_zone).date() - timedelta(days=days_back)
 
 
 def day_cutoff(as_of: datetime, time_zone: str, days_back: int = 0) -> datetime:

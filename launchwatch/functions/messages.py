@@ -3,13 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from launchwatch.rules import AlertRules
+from launchwatch.rules import DEFAULT_RULES, AlertRules
 
 # The fields of a template, in the order in which their values are passed to the formatter.
 _FIELDS = ("{handle}", "{product}", "{link}", "{tier}")
 
 
-def pick_template(product_id: str, tier: str, handle: str, rules: AlertRules = AlertRules()) -> Column:
+def pick_template(product_id: str, tier: str, handle: str, rules: AlertRules = DEFAULT_RULES) -> Column:
     """One of the tier's templates. A hash spreads the choice evenly and makes a retry choose the same."""
     draw = F.expr(f"bigint(conv(left(md5(concat_ws('|', {product_id}, {tier}, {handle})), 8), 16, 10))")
     tiers = list(rules.thresholds)

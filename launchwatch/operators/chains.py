@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from launchwatch.operators.joins import spread_join
 from launchwatch.session import materialize
 
 
@@ -9,22 +10,15 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """Follow ``links`` (``node``, ``next``), at most one per node, from every node that has one.
 
     Returns ``node``, the ``last`` node of its chain and the number of ``hops``; both are null if the chain runs
-    into a loop. Each pass lets a node jump as far as the node it points at already has, so a chain of n links
-    takes about log2(n) passes, and only the nodes still under way are written again.
+    into a loop. A node jumps as far as the node it points at already has, twice per pass, so a chain of n links
+    takes about log3(n) passes. Only the nodes still under way are written again.
     """
     under_way = materialize(links.selectExpr("node", "next AS last", "1L AS hops", "false AS arrived"))
     arrived = under_way.limit(0)
     remaining = under_way.count()
     while remaining:
         ahead = under_way.unionByName(arrived).selectExpr("node AS last", "struct(last, hops, arrived) AS ahead")
-        jumped = materialize(
-            under_way.join(ahead, "last", "left").selectExpr(
-                "node",
-                "coalesce(ahead.last, last) AS last",
-                "hops + coalesce(ahead.hops, 0) AS hops",
-                "coalesce(ahead.arrived, true) AS arrived",
-            )
-        )
+        jumped = materialize(_jump(_jump(under_way, ahead), ahead))
         arrived = arrived.unionByName(jumped.where("arrived"))
         under_way = jumped.where("NOT arrived")
         # The node nearest to an end always arrives, so after a pass without arrivals only loops are left.
@@ -32,3 +26,12 @@ def follow_chains(links: DataFrame) -> DataFrame:
         if remaining == before:
             break
     return arrived.drop("arrived").unionByName(under_way.select("node"), allowMissingColumns=True)
+
+
+def _jump(rows: DataFrame, ahead: DataFrame) -> DataFrame:
+    return spread_join(rows, ahead, "last", "left").selectExpr(
+        "node",
+        "coalesce(ahead.last, last) AS last",
+        "hops + coalesce(ahead.hops, 0) AS hops",
+        "coalesce(ahead.arrived, true) AS arrived",
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from launchwatch.operators.chains import follow_chains
 from launchwatch.operators.joins import spread_join
 from launchwatch.session import materialize
 
@@ -15,47 +16,32 @@ def shared_value_edges(rows: DataFrame, node: str, value: str) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label each ``node`` with ``component``, the smallest node that undirected edges (``a``, ``b``) lead to.
+    """Each ``node`` with its ``component``, the smallest node that edges (``a``, ``b``) lead to, and that one's ``size``.
 
-    Each pass merges nodes into a nearby one chosen by a hash, which shrinks hubs and long chains alike by a
-    constant factor. The number of passes is therefore logarithmic, and each works on a smaller graph. This is the
-    randomised contraction of Boegeholz, Brand and Todor (ICDE 2020), with a second step along each pointer.
+    In each pass every node points at its smallest neighbour, if that is smaller than itself, and is merged into
+    the node at which these pointers end. A node that neither merges nor takes in another has a smaller neighbour
+    afterwards, so every two passes at least halve the graph. Hubs and long chains mostly vanish in one.
     """
     merges = []
-    edges = _simple(edges)
-    while not edges.isEmpty():
-        merge = _merge_targets(edges, seed=len(merges))
+    while not (edges := _simple(edges)).isEmpty():
+        merge = follow_chains(edges.groupBy("b").agg(F.min("a")).toDF("node", "next")).drop("hops")
         merges.append(merge)
-        edges = _simple(_relabel(_relabel(edges, "a", merge), "b", merge))
+        edges = _relabel(_relabel(edges, "a", merge), "b", merge)
 
-    labelled = nodes.selectExpr("node", "node AS root")
-    if merges:
-        # Composing from the smallest graph upwards touches the full node list only once.
-        roots = merges.pop()
-        for merge in reversed(merges):
-            roots = _relabel(merge, "target", roots)
-        labelled = materialize(_relabel(labelled, "root", roots))
-    smallest = labelled.groupBy("root").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
-    return spread_join(labelled, smallest, "root").drop("root")
+    labelled = nodes.selectExpr("node", "node AS component")
+    for merge in merges:
+        labelled = _relabel(labelled, "component", merge)
+    labelled = materialize(labelled)
+    sizes = labelled.groupBy("component").agg(F.expr("count(*) AS size"))
+    return spread_join(labelled, sizes, "component").select("node", "component", "size")
 
 
 def _simple(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` points at the lowest hash among itself and its neighbours; its ``target`` is two pointers on."""
-    lowest = f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
-    pointers = materialize(
-        edges.selectExpr("explode(array(a, b)) AS node", f"{lowest} AS target")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(target, xxhash64(target, {seed})) AS target"))
-    )
-    return _relabel(pointers, "target", pointers)
-
-
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their targets, where they have one."""
-    targets = merge.selectExpr(f"node AS {column}", "target AS _target")
+    """Replace the nodes in ``column`` by those they were merged into, if any."""
     others = [name for name in rows.columns if name != column]
-    return rows.join(targets, column, "left").selectExpr(*others, f"coalesce(_target, {column}) AS {column}")
+    joined = rows.join(merge.toDF(column, "_target"), column, "left")
+    return joined.selectExpr(*others, f"coalesce(_target, {column}) AS {column}")

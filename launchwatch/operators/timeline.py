@@ -78,28 +78,47 @@ class Timeline:
         types = dict(rows.dtypes)
         numbers = [f"unix_micros({name})" if types[name] == "timestamp" else f"bigint({name})" for name in order]
         self._position = f"array(xxhash64({key}), {', '.join(numbers)})"
-        self._cuts = self._sample_cuts(rows)
+
+        sample = self._sample(rows)
+        by_key = (list(positions) for _, positions in groupby(sample, key=lambda position: position[0]))
+        self._cuts = [cut for positions in by_key for cut in positions[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
+        self._has_hot_row = any(one == other for one, other in zip(sample, sample[_SAMPLES_PER_SLICE:]))
+
+    def thin_out(self, rows: DataFrame) -> DataFrame:
+        """Add ``copies``, the number of rows that each row stands for. Some repeated rows may remain.
+
+        No cut can part the copies of a single row. They are merged, at the price of a shuffle, only if the sample
+        shows that there are enough of them to matter.
+        """
+        if self._has_hot_row:
+            return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
+        return rows.selectExpr("*", "1L AS copies")
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Each row once, within the shuffle that a following ``fold`` needs anyway."""
+        if not self._cuts:
+            return rows.repartition(self._key).distinct()
+        return self._sliced(self.thin_out(rows).drop("copies")).repartition(self._key, "_slice").distinct()
 
     def fold(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold. Folding the result again, filtered or not, does not shuffle it again."""
         if not self._cuts:
             return rows.selectExpr("*", *(self._merged(name, fold, self._key, "NULL") for name, fold in folds.items()))
-        if "_slice" not in rows.columns:
-            rows = rows.withColumn("_slice", self._slice())
+        rows = self._sliced(rows)
         # At most one row per cut and hot key, so its size follows the number of partitions, not of rows.
         others = F.broadcast(self._other_slices(rows, folds))
         merged = [self._merged(name, fold, f"{self._key}, _slice", f"_{name}") for name, fold in folds.items()]
         return rows.join(others, [self._key, "_slice"], "left").selectExpr(*rows.columns, *merged)
 
-    def _sample_cuts(self, rows: DataFrame) -> list[list[int]]:
+    def _sample(self, rows: DataFrame) -> list[list[int]]:
+        """Sorted positions: a fixed number per shuffle partition, however many rows there are."""
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slice_rows = max(rows.count() / (SLICES_PER_PARTITION * partitions), MIN_SLICE_ROWS)
-        stride = math.ceil(slice_rows / _SAMPLES_PER_SLICE)
-        sampled = rows.selectExpr(f"{self._position} AS position").where(f"xxhash64(position) % {stride} = 0")
-        # A fixed number of samples per shuffle partition, however many rows there are.
-        positions = sorted(row.position for row in sampled.distinct().collect())
-        by_key = (list(samples) for _, samples in groupby(positions, key=lambda position: position[0]))
-        return [cut for samples in by_key for cut in samples[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
+        sampled = rows.sample(min(_SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0).selectExpr(self._position)
+        return sorted(position for (position,) in sampled.collect())
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows if "_slice" in rows.columns else rows.withColumn("_slice", self._slice())
 
     def _is_hot(self) -> Column:
         hashes = ", ".join(f"{key_hash}L" for key_hash in sorted({cut[0] for cut in self._cuts}))
@@ -149,7 +168,7 @@ def versions(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[s
     """
     rows = rows.select(key, *order, *values)
     timeline = Timeline(rows, key, order)
-    starts = timeline.fold(rows.distinct(), before=row_before(*values), remaining=count_after()).where(
+    starts = timeline.fold(timeline.distinct(rows), before=row_before(*values), remaining=count_after()).where(
         f"before IS NULL OR before != struct({', '.join(values)})"
     )
     return timeline.fold(starts, after=row_after(order[0], "remaining"), earlier=count_before()).selectExpr(

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from launchwatch.operators.numbering import number_rows
-from launchwatch.rules import AlertRules
+from launchwatch.rules import DEFAULT_RULES, AlertRules
 from launchwatch.session import concurrently, materialize
 from launchwatch.sources.store import TableStore, append, replace
 from launchwatch.sources.tables import (
@@ -28,7 +28,7 @@ HOURLY_NOTIFICATIONS = Table(
 )
 
 
-def run_alerts(store: TableStore, as_of: datetime, rules: AlertRules = AlertRules()) -> DataFrame:
+def run_alerts(store: TableStore, as_of: datetime, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """Queue a message for the stakeholders of every product that is due at ``as_of``, and return those products.
 
     Every alert is recorded, whether or not anyone could be reached. Outbox and ledger are written in one commit,
@@ -48,7 +48,7 @@ def run_alerts(store: TableStore, as_of: datetime, rules: AlertRules = AlertRule
     return due
 
 
-def run_hourly_history(store: TableStore, rules: AlertRules = AlertRules()) -> None:
+def run_hourly_history(store: TableStore, rules: AlertRules = DEFAULT_RULES) -> None:
     """Write ``hourly_notifications``: the ledger that hourly ingest and alert runs over all polls come to."""
     alerts = hourly_alerts(store.read(POST_POLLS), rules).withColumnRenamed("votes_count", "num_votes")
     store.commit(replace(HOURLY_NOTIFICATIONS, number_rows(alerts, ["run_at", "product_id"], "notification_id")))

@@ -1,12 +1,15 @@
 """The four jobs as one run."""
 
 from datetime import datetime
+from functools import partial
 
+from launchwatch.functions.days import in_zone
 from launchwatch.plans.alerts import run_alerts
 from launchwatch.plans.enrich import run_match, run_stakeholder_refresh
 from launchwatch.plans.ingest import run_ingest
 from launchwatch.reports.integrity import AUDITED_TABLES, broken_constraints
-from launchwatch.rules import DIRECTORY_PREFIX, SOCIAL_HOST, AlertRules
+from launchwatch.rules import DEFAULT_RULES, DIRECTORY_PREFIX, SOCIAL_HOST, AlertRules
+from launchwatch.session import scratch_scope
 from launchwatch.sources.store import TableStore
 
 
@@ -17,18 +20,27 @@ class IntegrityError(RuntimeError):
 def run_cycle(
     store: TableStore,
     as_of: datetime,
-    rules: AlertRules = AlertRules(),
+    rules: AlertRules = DEFAULT_RULES,
     directory_prefix: str = DIRECTORY_PREFIX,
     social_host: str = SOCIAL_HOST,
 ) -> None:
     """Ingest, match, refresh the stakeholders and alert, each job reading what the one before it committed.
 
-    A finished job changes nothing when it runs again, so a stopped cycle is resumed by starting it again.
+    A cycle is known by its run time: started again with the same ``as_of``, it skips the jobs it has finished.
+    A job that had committed but was not yet marked as finished runs again and changes nothing.
     """
-    run_ingest(store)
-    run_match(store, directory_prefix)
-    run_stakeholder_refresh(store, social_host=social_host)
-    run_alerts(store, as_of, rules)
+    jobs = {
+        "ingest": partial(run_ingest, store),
+        "match": partial(run_match, store, directory_prefix),
+        "stakeholders": partial(run_stakeholder_refresh, store, social_host=social_host),
+        "alert": partial(run_alerts, store, as_of, rules),
+    }
+    cycle = f"cycles/{in_zone(as_of, 'UTC'):%Y%m%dT%H%M%S.%fZ}"
+    for name, job in jobs.items():
+        if not store.output.holds(f"{cycle}/{name}"):
+            with scratch_scope(store.spark):
+                job()
+            store.output.make(f"{cycle}/{name}")
 
 
 def check_integrity(store: TableStore) -> None:

@@ -10,7 +10,7 @@ from launchwatch.operators.keyed import OBSERVED, absent_from, earliest, latest
 from launchwatch.rules import FEED_TIME_ZONE
 from launchwatch.session import concurrently, materialize
 from launchwatch.sources.feed_files import read_feed_pages
-from launchwatch.sources.responses import decode_pages, unpack_posts
+from launchwatch.sources.responses import unpack_posts
 from launchwatch.sources.store import Change, TableStore, append, replace, supersede
 from launchwatch.sources.tables import COUNTS, LINK_LOOKUPS, LISTING, POST_POLLS, PRODUCT_COUNTS, PRODUCTS, Table
 from launchwatch.steps import ingest
@@ -21,6 +21,9 @@ REJECTED_POSTS = Table(
     {"feed_day": "date", "seq": "bigint", "post_index": "int", "reason": "string", "text": "string"},
     ("seq", "post_index"),
 )
+_REJECTION_REASON = """
+    CASE WHEN broken_line IS NOT NULL THEN 'broken_line' WHEN post_index IS NULL THEN 'broken_body' ELSE 'no_id' END
+"""
 
 # The poll that each product's stored counts came from.
 COUNT_SOURCES = Table(
@@ -63,20 +66,11 @@ def run_backfill(
     Broken lines, bodies without a list of posts and posts without an id are set aside in ``rejected_posts``.
     """
     days = [None if back is None else feed_day_at(as_of, time_zone, back) for back in (from_days_ago, to_days_ago)]
-    pages = decode_pages(read_feed_pages(store.spark, feed_dir, *days))
-    pages = materialize(pages.withColumn("body", F.expr("if(posts IS NULL, body, NULL)")))
-    posts = materialize(unpack_posts(pages).withColumn("text", F.expr("if(product_id IS NULL, text, NULL)")))
+    posts = unpack_posts(read_feed_pages(store.spark, feed_dir, *days))
+    posts = materialize(posts.withColumn("text", F.expr("if(product_id IS NULL, coalesce(broken_line, text), NULL)")))
     summary = materialize(ingest.summarize_polls(posts, order=(*OBSERVED, "post_index")))
-
-    broken = pages.where("posts IS NULL").selectExpr(
-        "feed_day",
-        "seq",
-        "int(NULL) AS post_index",
-        "if(broken_line IS NULL, 'broken_body', 'broken_line') AS reason",
-        "coalesce(broken_line, body) AS text",
-    )
-    unnamed = posts.where("product_id IS NULL").selectExpr("feed_day", "seq", "post_index", "'no_id' AS reason", "text")
-    rejected = broken.unionByName(unnamed).subtract(store.read(REJECTED_POSTS))
+    unusable = posts.where("product_id IS NULL").withColumn("reason", F.expr(_REJECTION_REASON))
+    rejected = unusable.select(*REJECTED_POSTS.columns).subtract(store.read(REJECTED_POSTS))
     store.commit(*_next_tables(store, summary), append(REJECTED_POSTS, rejected))
     return summary.select("product_id")
 

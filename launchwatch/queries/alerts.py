@@ -11,7 +11,7 @@ from launchwatch.plans.alerts import HOURLY_NOTIFICATIONS, run_alerts, run_hourl
 from launchwatch.plans.cycle import check_integrity, run_cycle
 from launchwatch.queries.base import DEFAULT_AS_OF, read, trial_store, with_is_new
 from launchwatch.reports import alerts as reports
-from launchwatch.rules import FEED_TIME_ZONE, AlertRules
+from launchwatch.rules import DEFAULT_RULES, FEED_TIME_ZONE, AlertRules
 from launchwatch.sources.store import append
 from launchwatch.sources.tables import (
     APPLICATION_TABLES,
@@ -32,7 +32,7 @@ _AUDIENCE_TABLES = (PRODUCT_LINKS, STAKEHOLDERS)
 
 
 def alert_job(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = AlertRules()
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """The outbox after the stakeholders of today's products that passed a threshold are queued for a message."""
     store = trial_store(spark, data_dir)
@@ -41,7 +41,7 @@ def alert_job(
 
 
 def full_cycle_job(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = AlertRules()
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """Where each product stands after ingest, matching, stakeholder refresh and alerting."""
     store = trial_store(spark, data_dir)
@@ -53,7 +53,7 @@ def full_cycle_job(
 
 
 def cold_start_job(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = AlertRules()
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """The first outbox of an application that is built, and checked, from the landed data alone."""
     store = trial_store(spark, data_dir, ignore=APPLICATION_TABLES)
@@ -63,7 +63,7 @@ def cold_start_job(
     return linked.select(*OUTBOX.key, "company_id", "link_id", "votes_count", "short_url", "send_at")
 
 
-def scheduled_alert_runs(spark: SparkSession, data_dir: str, rules: AlertRules = AlertRules()) -> DataFrame:
+def scheduled_alert_runs(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """The alerts that hourly runs raise over the whole poll history."""
     store = trial_store(spark, data_dir)
     run_hourly_history(store, rules)
@@ -119,7 +119,7 @@ def board_since_yesterday(
     )
 
 
-def vote_tiers(spark: SparkSession, data_dir: str, rules: AlertRules = AlertRules()) -> DataFrame:
+def vote_tiers(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """The tier of each product's stored votes, null below the first threshold."""
     [counts] = read(spark, data_dir, PRODUCT_COUNTS)
     return counts.select("product_id", "votes_count", vote_tier("votes_count", rules.thresholds).alias("tier"))
@@ -141,14 +141,14 @@ def notifications_by_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alerts_due(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = AlertRules()
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """Today's products that have passed a vote threshold they have not been alerted for."""
     return _due(spark, data_dir, as_of, rules).drop("redirect_url")
 
 
 def record_notifications(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = AlertRules()
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """The notification ledger after every due alert is recorded."""
     store = trial_store(spark, data_dir)
@@ -164,21 +164,21 @@ def attach_short_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pick_templates(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = AlertRules()
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """The wording chosen for each due message."""
     return _messages(spark, data_dir, as_of, rules).select(*OUTBOX.key, "template")
 
 
 def render_messages(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = AlertRules()
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """The text of each due message."""
     return _messages(spark, data_dir, as_of, rules).select(*OUTBOX.key, "message")
 
 
 def send_slots(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = AlertRules()
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """The time at which each due message is to be sent."""
     messages = _messages(spark, data_dir, as_of, rules).select(*OUTBOX.key)
@@ -186,7 +186,7 @@ def send_slots(
 
 
 def outbox_sink(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = AlertRules()
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """The outbox after the due messages that it lacks are added, without any entry in the ledger."""
     store = trial_store(spark, data_dir)
@@ -195,22 +195,22 @@ def outbox_sink(
     return store.read(OUTBOX)
 
 
-def alert_reach_funnel(spark: SparkSession, data_dir: str, rules: AlertRules = AlertRules()) -> DataFrame:
+def alert_reach_funnel(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """Per day and tier, how many popular products can be congratulated and where the others drop out."""
     return reports.reach_funnel(*read(spark, data_dir, PRODUCTS, PRODUCT_COUNTS, *_AUDIENCE_TABLES, LINK_LOOKUPS), rules)
 
 
-def missed_alerts(spark: SparkSession, data_dir: str, rules: AlertRules = AlertRules()) -> DataFrame:
+def missed_alerts(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """The thresholds that were passed in time but never alerted."""
     return reports.missed_alerts(*read(spark, data_dir, POST_POLLS, NOTIFICATIONS), rules)
 
 
-def repeated_alerts(spark: SparkSession, data_dir: str, rules: AlertRules = AlertRules()) -> DataFrame:
+def repeated_alerts(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """The thresholds that were alerted more than once."""
     return reports.repeated_alerts(*read(spark, data_dir, NOTIFICATIONS, *_AUDIENCE_TABLES), rules.thresholds)
 
 
-def recipient_load(spark: SparkSession, data_dir: str, rules: AlertRules = AlertRules()) -> DataFrame:
+def recipient_load(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """How many alerts each handle receives."""
     return reports.recipient_load(*read(spark, data_dir, NOTIFICATIONS, PRODUCTS, *_AUDIENCE_TABLES), rules)
 

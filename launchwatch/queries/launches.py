@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from launchwatch.plans.upkeep import COUNT_HISTORY, REACH_SKETCHES, run_count_history, run_reach_sketches
 from launchwatch.queries.base import read, trial_store
 from launchwatch.reports import estimates, launches, networks, votes
-from launchwatch.rules import FEED_TIME_ZONE, AlertRules
+from launchwatch.rules import DEFAULT_RULES, FEED_TIME_ZONE, AlertRules
 from launchwatch.sources.tables import LINK_LOOKUPS, POST_POLLS, PRODUCT_COUNTS, PRODUCT_LINKS, PRODUCTS
 
 
@@ -31,12 +31,12 @@ def vote_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return votes.vote_velocity(*read(spark, data_dir, POST_POLLS))
 
 
-def time_to_tier(spark: SparkSession, data_dir: str, rules: AlertRules = AlertRules()) -> DataFrame:
+def time_to_tier(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """When each launch first passed each threshold, and whether it fell back."""
     return votes.time_to_tier(*read(spark, data_dir, POST_POLLS), rules.thresholds)
 
 
-def vote_drops(spark: SparkSession, data_dir: str, rules: AlertRules = AlertRules()) -> DataFrame:
+def vote_drops(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """Every fall in a product's votes, and whether it undid a threshold."""
     return votes.vote_drops(*read(spark, data_dir, POST_POLLS), rules.thresholds)
 
@@ -46,7 +46,7 @@ def relaunch_history(spark: SparkSession, data_dir: str, time_zone: str = FEED_T
     return launches.relaunch_history(*read(spark, data_dir, PRODUCTS, PRODUCT_COUNTS), time_zone)
 
 
-def launch_rollup(spark: SparkSession, data_dir: str, rules: AlertRules = AlertRules()) -> DataFrame:
+def launch_rollup(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """Launches, votes and company matches by day and tier, with subtotals."""
     return launches.launch_rollup(*read(spark, data_dir, PRODUCTS, PRODUCT_COUNTS, PRODUCT_LINKS), rules.thresholds)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from launchwatch.queries.base import trial_store, with_is_new
-from launchwatch.rules import AlertRules
+from launchwatch.rules import DEFAULT_RULES, AlertRules
 from launchwatch.sources.tables import API_RESPONSES, COUNTS, LINK_LOOKUPS, POST_POLLS, PRODUCT_COUNTS, PRODUCTS, SIGNUPS
 from launchwatch.streaming import activity, alerts, ingest, people
 from launchwatch.streaming.runner import replay
@@ -31,14 +31,14 @@ def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(ingest.FIRST_SEEN)
 
 
-def stream_alerts(spark: SparkSession, data_dir: str, rules: AlertRules = AlertRules()) -> DataFrame:
+def stream_alerts(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """The alerts raised poll by poll."""
     store = trial_store(spark, data_dir)
     alerts.start_alerts(store, replay(store, POST_POLLS, (*_VOTES, "created_at")), rules).awaitTermination()
     return store.read(alerts.LIVE_ALERTS)
 
 
-def stream_outbox(spark: SparkSession, data_dir: str, rules: AlertRules = AlertRules()) -> DataFrame:
+def stream_outbox(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """The messages that the poll stream brings, continuing from the stored ledger."""
     store = trial_store(spark, data_dir)
     alerts.start_outbox(store, replay(store, POST_POLLS, (*_VOTES, "created_at")), rules).awaitTermination()

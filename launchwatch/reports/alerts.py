@@ -14,7 +14,7 @@ from launchwatch.functions.tiers import vote_tier
 from launchwatch.operators.joins import flag_present, spread_join
 from launchwatch.operators.numbering import number_rows
 from launchwatch.operators.reach import count_reach, split_reach
-from launchwatch.rules import THRESHOLDS, AlertRules
+from launchwatch.rules import DEFAULT_RULES, THRESHOLDS, AlertRules
 from launchwatch.session import materialize
 from launchwatch.steps.alerts import distinct_notifications, high_water, polls_in_time, with_notified_votes
 from launchwatch.steps.ingest import counted
@@ -64,7 +64,7 @@ def reach_funnel(
     links: DataFrame,
     stakeholders: DataFrame,
     link_lookups: DataFrame,
-    rules: AlertRules = AlertRules(),
+    rules: AlertRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Per day and tier, how many popular products pass each step on the way to a message."""
     popular = (
@@ -98,7 +98,7 @@ def reach_funnel(
     )
 
 
-def missed_alerts(polls: DataFrame, notifications: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
+def missed_alerts(polls: DataFrame, notifications: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """Products that passed a tier on their day without an alert for it, and whether the ledger ``blocked`` it."""
     popular = polls_in_time(polls.where(F.col("votes_count") > min(rules.thresholds)), rules.time_zone)
     peaks = popular.groupBy("product_id").agg(F.expr("max(votes_count) AS peak_votes"))
@@ -142,7 +142,7 @@ def recipient_load(
     products: DataFrame,
     links: DataFrame,
     stakeholders: DataFrame,
-    rules: AlertRules = AlertRules(),
+    rules: AlertRules = DEFAULT_RULES,
 ) -> DataFrame:
     """How many alerts each handle receives, overall and on its busiest day."""
     tiers = _with_tier(notifications, rules.thresholds).groupBy("product_id").agg(F.expr("count(DISTINCT tier) AS alerts"))

@@ -15,13 +15,12 @@ _SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
 
-# Tracking this many domains keeps each count within 0.1% of the total.
-_TRACKED_DOMAINS = 3_000
-
 
 def daily_reach_sketches(polls: DataFrame) -> DataFrame:
     """Per feed day, sketches of its products and of their posters, which combine over any set of days."""
-    return polls.groupBy("feed_day").agg(
+    # Most polls repeat a product and its poster, and dropping those costs far less than decoding their JSON.
+    seen = polls.select("feed_day", "product_id", "poster").distinct()
+    return seen.groupBy("feed_day").agg(
         F.hll_sketch_agg("product_id", _SKETCH_BITS).alias("products"),
         F.hll_sketch_agg(poster_id("poster"), _SKETCH_BITS).alias("posters"),
     )
@@ -62,14 +61,15 @@ def vote_quantiles(polls: DataFrame, oldest_hour: int = 24) -> DataFrame:
 def heavy_hosts(link_lookups: DataFrame, share: float = 0.01) -> DataFrame:
     """The domains that take at least ``share`` of all redirects, such as app stores and click trackers.
 
-    The cut is made a quarter below the share, so that an estimate that is slightly low cannot hide a domain.
+    The sketch tracks enough domains to keep each count within an eighth of that share, and the cut is made a
+    quarter below it, so that a low estimate cannot hide a domain.
     """
     cut = 0.75 * share
     redirects = of_service(link_lookups, REDIRECT).select("seq", once(domain_key("target_url")).alias("domain_key"))
     return (
         redirects.where("domain_key IS NOT NULL")
         .distinct()
-        .selectExpr(f"approx_top_k(domain_key, {int(2 / share)}, {_TRACKED_DOMAINS}) AS top", "count(*) AS total")
+        .selectExpr(f"approx_top_k(domain_key, {int(2 / share)}, {int(30 / share)}) AS top", "count(*) AS total")
         .selectExpr("inline(top) AS (domain_key, lookups)", "total")
         .where(f"lookups >= {cut}D * total")
     )

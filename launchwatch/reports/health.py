@@ -77,7 +77,7 @@ def archive_overview(archived: DataFrame, today: date) -> DataFrame:
 def feed_quality(polls: DataFrame, late_after_seconds: int = 3_600) -> DataFrame:
     """Repeated, incomplete, impossible and late polls per feed day.
 
-    A poll is as late as the newest poll of its feed day that was delivered before it is ahead of it.
+    A poll's lateness is how far it lags behind the newest poll of its feed day that was delivered before it.
     """
     deliveries = polls.selectExpr(
         "feed_day",
@@ -87,17 +87,17 @@ def feed_quality(polls: DataFrame, late_after_seconds: int = 3_600) -> DataFrame
         "votes_count IS NULL OR comments_count IS NULL AS no_counts",
         "observed_at < created_at AS before_creation",
     )
-    once_each = deliveries.groupBy(*deliveries.columns).agg(F.expr("count(*) AS copies"))
+    timeline = Timeline(polls, "feed_day", ["seq"])
+    flaws = ("no_product", "no_counts", "before_creation", "late")
     return (
-        Timeline(polls, "feed_day", ["seq"])
-        .fold(once_each, newest=max_before("observed_at"))
+        timeline.fold(timeline.thin_out(deliveries), newest=max_before("observed_at"), seq_before=max_before("seq"))
         .withColumn("lateness", F.greatest(elapsed("observed_at", "newest", SECOND), F.lit(0)))
+        .selectExpr("*", "seq IS DISTINCT FROM seq_before AS is_first", f"lateness > {late_after_seconds:d} AS late")
         .groupBy("feed_day")
         .agg(
             F.expr("sum(copies) AS delivered"),
-            F.expr("count(*) AS polls"),
-            *(F.count_if(flaw).alias(flaw) for flaw in ("no_product", "no_counts", "before_creation")),
-            F.count_if(F.col("lateness") > late_after_seconds).alias("late"),
+            F.expr("count_if(is_first) AS polls"),
+            *(F.expr(f"count_if(is_first AND {flaw}) AS {flaw}") for flaw in flaws),
             F.expr("floor(max(lateness)) AS max_late_seconds"),
         )
     )

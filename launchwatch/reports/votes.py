@@ -29,9 +29,10 @@ def count_history(polls: DataFrame) -> DataFrame:
 def vote_drops(polls: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
     """Every poll with fewer votes than the one before, and whether that undid a threshold."""
     votes = _votes(polls)
+    timeline = Timeline(votes, "product_id", OBSERVED)
+    # A repeated delivery follows its twin and so is never a drop.
     return (
-        Timeline(votes, "product_id", OBSERVED)
-        .fold(votes.distinct(), before=row_before("votes_count"), peak_before=max_before("votes_count"))
+        timeline.fold(timeline.thin_out(votes), before=row_before("votes_count"), peak_before=max_before("votes_count"))
         .where("votes_count < before.votes_count")
         .withColumn("tier_before", vote_tier("before.votes_count", thresholds))
         .selectExpr(

@@ -66,3 +66,6 @@ class AlertRules:
     def templates_for(self, tier: int) -> Sequence[str]:
         """The templates among which a message for ``tier`` is chosen."""
         return self.templates.get(tier) or GENERAL_TEMPLATES
+
+
+DEFAULT_RULES = AlertRules()

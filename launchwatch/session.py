@@ -2,14 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import lru_cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from launchwatch.sources.folders import Folder
+from launchwatch.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -31,6 +34,8 @@ DEFAULT_SETTINGS = {
 
 T = TypeVar("T")
 
+_scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings. No result depends on them."""
@@ -40,16 +45,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends."""
-    return Folder(spark, _shared_folder(spark)).make_temporary(f"{purpose}-{uuid.uuid4().hex}").path
+    scratch, name = _scratch(spark), f"{purpose}-{uuid.uuid4().hex}"
+    scratch.make(name)
+    return f"{scratch.path}/{name}"
+
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch data made inside the block as soon as it ends. No DataFrame made in it may be kept."""
+    scratch = TemporaryFolder(spark, _shared_folder(spark))
+    outer = _scoped_scratch.set(scratch)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(outer)
+        scratch.discard()
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into shared Parquet files and read them back.
+
+def materialize(rows: DataFrame, partition_by: str | None = None, session: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into shared Parquet files and read them back, in another ``session`` if one is given.
 
     The result has no lineage, outlives any executor and has a known size, so later joins can be planned well.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
+    spark = session or rows.sparkSession
+    path = f"{_scratch(spark).path}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -57,10 +76,19 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, under the caller's job group, and return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
+def _scratch(spark: SparkSession) -> TemporaryFolder:
+    return _scoped_scratch.get() or _session_scratch(spark, _shared_folder(spark))
+
+
+@lru_cache(maxsize=8)
+def _session_scratch(spark: SparkSession, shared_folder: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

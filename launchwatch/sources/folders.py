@@ -1,6 +1,6 @@
 """Folders on whichever file system a path names."""
 
-from __future__ import annotations
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -10,7 +10,6 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
-        self._spark = spark
         self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._parse(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,17 +21,31 @@ class Folder:
         """The full paths inside that match a glob pattern, sorted."""
         return sorted(entry.getPath().toString() for entry in self._files.globStatus(self._inside(pattern)) or [])
 
+    def make(self, name: str) -> None:
+        """Make a folder inside, with its parents, unless it is there."""
+        if not self._files.mkdirs(self._inside(name)):
+            raise OSError(f"cannot make {name} in {self.path}")
+
     def rename(self, old: str, new: str) -> None:
         """Give a folder inside a name that is not taken."""
         if self.holds(new) or not self._files.rename(self._inside(old), self._inside(new)):
             raise OSError(f"cannot rename {old} to {new} in {self.path}")
 
-    def make_temporary(self, name: str) -> Folder:
-        """Make a new folder inside, to be removed when the application ends."""
-        if self.holds(name) or not self._files.mkdirs(self._inside(name)):
-            raise OSError(f"cannot make a new folder {name} in {self.path}")
-        self._files.deleteOnExit(self._inside(name))
-        return Folder(self._spark, f"{self.path}/{name}")
-
     def _inside(self, name: str):
         return self._parse(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder in ``parent``. It is removed when the application ends, or discarded sooner."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        name = f"launchwatch-{uuid.uuid4().hex}"
+        Folder(spark, parent).make(name)
+        super().__init__(spark, f"{parent}/{name}")
+        self._made = self._parse(self.path)
+        self._files.deleteOnExit(self._made)
+
+    def discard(self) -> None:
+        """Remove the folder and what was written into it."""
+        self._files.delete(self._made, True)
+        self._files.cancelDeleteOnExit(self._made)

@@ -1,5 +1,11 @@
-"""Polls without repeats, in one folder per feed day."""
+"""Polls without repeats, in one folder per feed day.
 
+A day that is archived again gets a new edition, ``feed_day=DATE/edition=N``, which takes the place of the
+one before. An edition appears by a rename, so a reader never finds a day missing or half-written.
+"""
+
+import re
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +17,39 @@ from launchwatch.sources.tables import POST_POLLS
 
 
 def archive_polls(polls: DataFrame, folder: str) -> None:
-    """Archive whole feed days. A day that is archived again is replaced, and the other days stay as they are."""
-    writer = POST_POLLS.checked(polls).distinct().write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy="feed_day")
+    """Archive whole feed days. Days that are not among the polls stay as they are."""
+    archive, draft = Folder(polls.sparkSession, folder), f"_draft-{uuid.uuid4().hex}"
+    deliveries = POST_POLLS.checked(polls).dropDuplicates(["feed_day", "seq"])
+    deliveries.write.parquet(f"{archive.path}/{draft}", partitionBy="feed_day")
+    editions = _current_editions(archive, "*")
+    for path in archive.find(f"{draft}/feed_day=*"):
+        day = path.rsplit("/", 1)[1]
+        archive.make(day)
+        archive.rename(f"{draft}/{day}", f"{day}/edition={editions.get(day, 0) + 1}")
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """All archived polls."""
-    return POST_POLLS.checked(spark.read.schema(POST_POLLS.schema).parquet(folder))
+    return _read_days(spark, folder, "*")
 
 
 def read_days_ago(
     spark: SparkSession, folder: str, as_of: datetime, days_ago: int = 0, time_zone: str = FEED_TIME_ZONE
 ) -> DataFrame:
     """The polls of one feed day. No other day's folder is read, or even listed."""
-    day = f"feed_day={feed_day_at(as_of, time_zone, days_ago)}"
-    if not Folder(spark, folder).holds(day):
+    return _read_days(spark, folder, feed_day_at(as_of, time_zone, days_ago).isoformat())
+
+
+def _read_days(spark: SparkSession, folder: str, days: str) -> DataFrame:
+    archive = Folder(spark, folder)
+    paths = [f"{archive.path}/{day}/edition={edition}" for day, edition in _current_editions(archive, days).items()]
+    if not paths:
         return POST_POLLS.empty(spark)
-    reader = spark.read.schema(POST_POLLS.schema).option("basePath", folder)
-    return POST_POLLS.checked(reader.parquet(f"{folder}/{day}"))
+    reader = spark.read.schema(POST_POLLS.schema).option("basePath", archive.path)
+    return reader.parquet(*paths).selectExpr(*POST_POLLS.columns)
+
+
+def _current_editions(archive: Folder, days: str) -> dict[str, int]:
+    """The last edition in each day folder whose date matches the pattern ``days``."""
+    found = (re.search(r"([^/]+)/edition=(\d+)$", path) for path in archive.find(f"feed_day={days}/edition=*"))
+    return dict(sorted((match[1], int(match[2])) for match in found))

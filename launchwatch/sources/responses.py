@@ -20,15 +20,20 @@ POST_FIELDS = """
 DOCUMENT_FIELDS = "id bigint, name string, company_url string, social_url string"
 
 
-def decode_pages(pages: DataFrame) -> DataFrame:
-    """Add ``posts`` to feed pages: the JSON text of each post in ``body``, or null if it holds no list of posts."""
-    return pages.select("*", once(json_object("body", PAGE_FIELDS)["posts"]).alias("posts"))
-
-
 def unpack_posts(pages: DataFrame) -> DataFrame:
-    """One typed row per post of decoded pages, shaped like a poll, with ``post_index`` and the post's ``text``."""
-    posts = pages.selectExpr("seq", "observed_at", "feed_day", "posexplode(posts) AS (post_index, text)")
-    return posts.select("*", once(json_object("text", POST_FIELDS)).alias("post")).select(
+    """One typed row per post of the pages, shaped like a poll, with ``post_index`` and the post's ``text``.
+
+    A page that holds no list of posts gives one row with a null ``post_index``, whose ``text`` is its ``body``.
+    """
+    posts = (
+        pages.select("*", once(json_object("body", PAGE_FIELDS)["posts"]).alias("posts"))
+        .withColumn("is_page", F.expr("posts IS NOT NULL"))
+        .selectExpr("*", "posexplode(coalesce(posts, array(body))) AS (position, text)")
+        .withColumn("post_index", F.expr("if(is_page, position, NULL)"))
+        .drop("body", "posts", "is_page", "position")
+    )
+    post = F.when(F.col("post_index").isNotNull(), json_object("text", POST_FIELDS))
+    return posts.select("*", once(post).alias("post")).select(
         *posts.columns,
         F.col("post.id").alias("product_id"),
         F.col("post.name").alias("product_name"),
@@ -54,7 +59,8 @@ def feed_pages(responses: DataFrame) -> DataFrame:
 
 def feed_posts(responses: DataFrame) -> DataFrame:
     """Every post in the feed's answers, with its ``poster_id``."""
-    return unpack_posts(decode_pages(feed_pages(responses))).withColumn("poster_id", poster_id("poster"))
+    posts = unpack_posts(feed_pages(responses)).where("post_index IS NOT NULL")
+    return posts.withColumn("poster_id", poster_id("poster"))
 
 
 def usable_documents(responses: DataFrame, *endpoints: str) -> DataFrame:

@@ -11,7 +11,9 @@ The folder gets its number by a rename once everything in it is written. A job t
 therefore changed nothing, and nothing is ever overwritten. One job at a time may write to an output folder.
 """
 
+import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +26,8 @@ from launchwatch.session import concurrently
 from launchwatch.sources.folders import Folder
 from launchwatch.sources.tables import Table
 
+_log = logging.getLogger(__name__)
+
 # After this many partial writes a table is written whole again, which keeps reading it cheap.
 MAX_PARTIAL_WRITES = 16
 
@@ -104,6 +108,13 @@ class TableStore:
             .selectExpr(*table.columns)
         )
 
+    def superseded_folders(self) -> list[str]:
+        """The table folders in the output that a later whole copy has replaced, for a retention job to remove."""
+        by_table = defaultdict(list)
+        for part in self.output.find(f"{_COMMITS}/*.*"):
+            by_table[part.rsplit("/", 1)[1].split(".")[0]].append(part)
+        return sorted(part for parts in by_table.values() for part in parts[: _last_whole(parts)])
+
     def commit(self, *changes: Change) -> None:
         """Write changes to different tables so that readers see either all of them or none."""
         earlier = self.output.find(_COMMITS)
@@ -111,6 +122,7 @@ class TableStore:
         draft = f"commits/_draft-{uuid.uuid4().hex}"
         concurrently(self.spark, *(partial(self._write, change, draft) for change in changes))
         self.output.rename(draft, f"commits/{number:08d}")
+        _log.info("commit %d in %s: %s", number, self.output.path, ", ".join(change.table.name for change in changes))
 
     def _write(self, change: Change, draft: str) -> None:
         table, rows, kind = change.table, change.rows, change.kind
@@ -134,5 +146,8 @@ class TableStore:
 def _live_parts(folder: Folder | None, table: Table) -> list[str]:
     """The last whole copy of a table in ``folder`` and the partial writes after it."""
     parts = folder.find(f"{_COMMITS}/{table.name}.*") if folder else []
-    whole = [position for position, part in enumerate(parts) if part.endswith(_WHOLE)]
-    return parts[whole[-1] :] if whole else []
+    return parts[_last_whole(parts) :]
+
+
+def _last_whole(parts: list[str]) -> int:
+    return max((position for position, part in enumerate(parts) if part.endswith(_WHOLE)), default=0)

@@ -14,7 +14,7 @@ from launchwatch.functions.days import ceil_time, day_cutoff, is_current
 from launchwatch.functions.tiers import vote_tier
 from launchwatch.operators.keyed import OBSERVED, absent_from, earliest, latest
 from launchwatch.operators.numbering import assign_serial_ids
-from launchwatch.rules import FEED_TIME_ZONE, THRESHOLDS, AlertRules
+from launchwatch.rules import DEFAULT_RULES, FEED_TIME_ZONE, THRESHOLDS, AlertRules
 from launchwatch.steps.ingest import counted, identified
 
 LEDGER_ENTRY = ("product_id", "num_votes")
@@ -57,16 +57,19 @@ def product_board(
     return recent.join(counts, "product_id", "left").join(notified, "product_id", "left")
 
 
+def keep_due(rows: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
+    """The rows whose ``votes_count`` is in a ``tier`` above their ``notified_votes``, null counting as 0."""
+    return rows.withColumn("tier", vote_tier("votes_count", thresholds)).where("tier > coalesce(notified_votes, 0)")
+
+
 def alerts_due(
-    products: DataFrame, counts: DataFrame, notifications: DataFrame, as_of: datetime, rules: AlertRules = AlertRules()
+    products: DataFrame, counts: DataFrame, notifications: DataFrame, as_of: datetime, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """Today's products whose ``tier`` is above their ``notified_votes``. Lower tiers are skipped."""
-    popular = counts.where(F.col("votes_count") > min(rules.thresholds)).select(
-        "product_id", "votes_count", vote_tier("votes_count", rules.thresholds).alias("tier")
-    )
+    popular = counts.where(F.col("votes_count") > min(rules.thresholds)).select("product_id", "votes_count")
     today = created_since(products, as_of, rules.time_zone).select("product_id", "product_name", "redirect_url")
     candidates = with_notified_votes(today.join(popular, "product_id"), high_water(notifications))
-    return candidates.where("tier > notified_votes")
+    return keep_due(candidates, rules.thresholds).select(*today.columns, "votes_count", "tier", "notified_votes")
 
 
 def new_notifications(alerts: DataFrame, notifications: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ def replay_alerts(crossings: DataFrame, thresholds: Sequence[int] = THRESHOLDS)
     )
 
 
-def hourly_alerts(polls: DataFrame, rules: AlertRules = AlertRules()) -> DataFrame:
+def hourly_alerts(polls: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """The alerts that runs at every whole UTC hour raise from an empty ledger, each with its ``run_at``.
 
     A run that sees no new poll of a product cannot alert for it, so only each hour's last poll is looked at.

@@ -9,7 +9,7 @@ from launchwatch.functions.days import SECOND
 from launchwatch.functions.messages import pick_template, render_message
 from launchwatch.operators.joins import spread_join
 from launchwatch.operators.numbering import number_rows
-from launchwatch.rules import SEND_INTERVAL_SECONDS, AlertRules
+from launchwatch.rules import DEFAULT_RULES, SEND_INTERVAL_SECONDS, AlertRules
 from launchwatch.sources.tables import OUTBOX
 from launchwatch.steps.lookups import short_links
 from launchwatch.steps.matching import linked_companies
@@ -32,7 +32,7 @@ def compose_messages(
     links: DataFrame,
     stakeholders: DataFrame,
     link_lookups: DataFrame,
-    rules: AlertRules = AlertRules(),
+    rules: AlertRules = DEFAULT_RULES,
 ) -> DataFrame:
     """One row per alert and recipient, with its ``template`` and the finished ``message``."""
     return (

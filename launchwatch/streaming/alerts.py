@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from launchwatch.functions.tiers import vote_tier
 from launchwatch.operators.keyed import absent_from
-from launchwatch.rules import AlertRules
+from launchwatch.rules import DEFAULT_RULES, AlertRules
 from launchwatch.sources.store import TableStore, append, replace, supersede
 from launchwatch.sources.tables import LINK_LOOKUPS, NOTIFICATIONS, OUTBOX, PRODUCT_LINKS, PRODUCTS, STAKEHOLDERS, Table
 from launchwatch.steps.alerts import (
@@ -41,7 +41,7 @@ STARTING_MARKS = Table("starting_marks", {"product_id": "bigint", "notified_vote
 
 
 def start_alerts(
-    store: TableStore, polls: DataFrame, rules: AlertRules = AlertRules(), every: str | None = None
+    store: TableStore, polls: DataFrame, rules: AlertRules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``live_alerts`` equal to the alerts that checking every poll in time order raises."""
 
@@ -53,7 +53,7 @@ def start_alerts(
 
 
 def start_outbox(
-    store: TableStore, polls: DataFrame, rules: AlertRules = AlertRules(), every: str | None = None
+    store: TableStore, polls: DataFrame, rules: AlertRules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``live_outbox`` at one message per alert and stakeholder, continuing from the stored ledger.
 

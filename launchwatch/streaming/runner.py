@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from launchwatch.session import materialize, scratch_folder
+from launchwatch.session import materialize, scratch_folder, scratch_scope
 from launchwatch.sources.folders import Folder
 from launchwatch.sources.store import TableStore
 from launchwatch.sources.tables import Table
@@ -67,11 +67,17 @@ def start_stream(
     The stream ends once it has caught up, unless ``every`` gives an interval, such as '1 minute', at which to look
     for new files. Each batch is computed once, so ``apply`` may use it as often as it likes.
     """
+
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        # A stream's own session has adaptive execution off, and with it the splitting of skewed joins.
+        with scratch_scope(store.spark):
+            apply(materialize(batch, session=store.spark))
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.output.path}/streams/{name}")
-        .foreachBatch(lambda batch, _: apply(materialize(batch)))
+        .foreachBatch(process)
         .trigger(**trigger)
         .start()
     )

@@ -124,11 +124,12 @@ def test_a_cycle_stopped_in_every_job_and_then_repeated_ends_like_a_single_run(n
     inputs = {path: path.read_bytes() for path in Path(awkward_dir).iterdir()}
     straight, stopped = new_store(awkward_dir), new_store(awkward_dir)
     run_cycle(straight, DEFAULT_AS_OF)
-    for finished_jobs in range(4):
-        with stopped_after(stopped, finished_jobs):
+    for further_jobs in (0, 1, 1, 1):
+        with stopped_after(stopped, further_jobs):
             run_cycle(stopped, DEFAULT_AS_OF)
-    for _ in range(2):
-        run_cycle(stopped, DEFAULT_AS_OF)
+    for cycles, as_of in enumerate([DEFAULT_AS_OF, DEFAULT_AS_OF + timedelta(minutes=5)], start=1):
+        run_cycle(stopped, as_of)
+        assert len(stopped.output.find("commits/0*")) == 4 * cycles
         assert snapshot(stopped) == snapshot(straight)
         assert snapshot(stopped, ingest.REJECTED_POLLS) == snapshot(straight, ingest.REJECTED_POLLS)
     assert {path: path.read_bytes() for path in Path(awkward_dir).iterdir()} == inputs

@@ -108,13 +108,20 @@ def test_no_window_holds_a_whole_hot_key(spark, events):
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < len(events) / 10
 
 
-def test_versions_span_cuts_and_ignore_copies(spark, events):
+def test_a_row_that_is_repeated_en_masse_is_merged_before_the_window(spark, events):
+    rows = frame(spark, EVENTS, events + events[:1] * 1_500)
+    thinned = timeline.Timeline(rows, "key", keyed.OBSERVED).thin_out(rows)
+    assert_rows(thinned, [(*events[0], 1_501), *((*event, 1) for event in events[1:])])
+
+
+@pytest.mark.parametrize("mass_copies", [0, 1_500])
+def test_versions_span_cuts_and_ignore_copies(spark, events, mass_copies):
     expected = []
     for key, group in groupby(sorted(events), key=lambda event: event[0]):
         runs = [list(run) for _, run in groupby(group, key=lambda event: event[3])]
         ends = [run[0][1] for run in runs[1:]] + [None]
         expected += [(key, n, run[0][3], run[0][1], end, len(run)) for n, (run, end) in enumerate(zip(runs, ends), 1)]
-    rows = frame(spark, EVENTS, events + events[::3])
+    rows = frame(spark, EVENTS, events + events[::3] + events[:1] * mass_copies)
     assert_rows(timeline.versions(rows, "key", keyed.OBSERVED, ["value"]), expected)
 
 

@@ -4,11 +4,12 @@ import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from launchwatch.session import scratch_folder
+from launchwatch.session import concurrently, materialize, scratch_folder, scratch_scope
 from launchwatch.sources import store as store_module
 from launchwatch.sources.feed_files import land_feed_pages, read_feed_pages
 from launchwatch.sources.poll_archive import archive_polls, read_archive, read_days_ago
@@ -53,6 +54,7 @@ def test_partial_writes_add_up_and_are_consolidated(spark, store, monkeypatch):
         expected[key] = doc
         assert_rows(store.read(COMPANIES), expected.items())
     assert len(store.output.find("commits/*/companies.whole")) == 2
+    assert store.superseded_folders() == store.output.find("commits/0000000[1-4]/*")
 
 
 def test_a_commit_that_fails_in_one_table_changes_none(spark, store):
@@ -70,6 +72,14 @@ def test_an_output_folder_is_complete_as_the_next_input(spark, store, tmp_path):
     assert TableStore(spark, str(tmp_path / "in")).read(COMPANIES).count() == 2
 
 
+def test_a_scope_removes_its_own_scratch_data_and_no_other(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [files] = concurrently(spark, lambda: materialize(spark.range(3)).inputFiles())
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_needs_a_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

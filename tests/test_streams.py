@@ -1,6 +1,7 @@
 """The streams, with shuffled deliveries, restarts and replayed batches."""
 
 import random
+from collections import Counter
 from datetime import date
 from functools import partial
 
@@ -25,7 +26,7 @@ from launchwatch.sources.tables import (
 )
 from launchwatch.steps.alerts import first_crossings, replay_alerts
 from launchwatch.streaming import activity, alerts, ingest, people
-from launchwatch.streaming.runner import read_stream, replay
+from launchwatch.streaming.runner import read_stream, replay, start_stream
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_statement,
@@ -170,11 +171,19 @@ def test_a_late_poll_withdraws_a_tier_and_its_messages(spark, tmp_path):
     assert_rows(stream.store.read(NOTIFICATIONS), [(40, 3, 60), (41, 1, 150), (42, 2, 70), (43, 1, 100)])
 
 
-def test_a_replayed_table_comes_in_several_batches(spark, awkward_dir, tmp_path):
-    store = TableStore(spark, awkward_dir, str(tmp_path))
-    stream = alerts.start_alerts(store, replay(store, POST_POLLS))
-    stream.awaitTermination()
-    assert sum(progress.numInputRows > 0 for progress in stream.recentProgress) == 3
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_table_is_replayed_whole_in_batches_that_are_planned_adaptively(spark, awkward_dir, tmp_path, files):
+    polls = TableStore(spark, awkward_dir).read(POST_POLLS)
+    store, batches = TableStore(spark, str(tmp_path), str(tmp_path)), []
+    polls.repartition(files).write.parquet(store.input_path(POST_POLLS))
+
+    def keep(batch):
+        assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        batches.append(bag(batch))
+
+    start_stream(store, "copy", replay(store, POST_POLLS), keep).awaitTermination()
+    assert len(batches) == 3
+    assert sum(batches, Counter()) == bag(polls)
 
 
 VOTES = st.sampled_from([0, 50, 51, 99, 100, 101, 150, 199, 200, 201, 300])
