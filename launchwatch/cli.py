@@ -36,7 +36,9 @@ JOBS: dict[str, Callable[[TableStore, argparse.Namespace], object]] = {
     "stakeholder-backlog": lambda store, args: enrich.run_stakeholder_backlog(store, social_host=args.social_host),
     "alert": lambda store, args: alerts.run_alerts(store, args.as_of, args.rules),
     "hourly-history": lambda store, args: alerts.run_hourly_history(store, args.rules),
-    "cycle": lambda store, args: cycle.run_cycle(store, args.as_of, args.rules, args.directory_prefix, args.social_host),
+    "cycle": lambda store, args: cycle.run_cycle(
+        store, args.as_of, args.rules, args.directory_prefix, args.social_host
+    ),
     "check": lambda store, args: cycle.check_integrity(store),
     "compact": lambda store, args: upkeep.run_compaction(store),
     "count-history": lambda store, args: upkeep.run_count_history(store),

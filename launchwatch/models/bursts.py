@@ -100,6 +100,5 @@ def vote_steps(polls: DataFrame) -> DataFrame:
 def normal_surges(steps: DataFrame) -> DataFrame:
     """The model: per ``age_band``, the ``typical`` surge and the ``spread`` of those above it."""
     quantiles = steps.groupBy("age_band").agg(F.percentile_approx("surge", [0.5, 0.9]).alias("surges"))
-    return quantiles.selectExpr(
-        "age_band", "surges[0] AS typical", f"greatest((surges[1] - surges[0]) / {_NORMAL_P90}, {_MIN_SPREAD}) AS spread"
-    )
+    spread = f"greatest((surges[1] - surges[0]) / {_NORMAL_P90}, {_MIN_SPREAD})"
+    return quantiles.selectExpr("age_band", "surges[0] AS typical", f"{spread} AS spread")

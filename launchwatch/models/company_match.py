@@ -43,7 +43,7 @@ def learned_company_match(products: DataFrame, links: DataFrame, companies: Data
         F.array_distinct(words("tagline")).alias("tagline_words"),
     )
     training_links = links.join(products.where("is_training"), "product_id", "left_semi")
-    truth = materialize(linked_companies(training_links.join(companies, "company_id", "left_semi")))
+    truth = materialize(linked_companies(spread_join(training_links, companies, "company_id", "left_semi")))
     upcoming = products.where("NOT is_training")
     examined = upcoming.unionByName(products.join(truth.select("product_id").distinct(), "product_id", "left_semi"))
     companies = materialize(_company_texts(companies, truth))
@@ -90,7 +90,7 @@ def _candidates(products: DataFrame, companies: DataFrame) -> DataFrame:
         "brand",
         BRAND_SIMILARITY,
     )
-    hinted = resembling.selectExpr("product_id", "brand", "similarity", "explode(array_append(tagline_words, '')) AS hint")
+    hinted = resembling.selectExpr("*", "explode(array_append(tagline_words, '')) AS hint")
     favourite = F.lit(companies.selectExpr(_MOST_LAUNCHES).first()[0]).cast("bigint")
     return (
         hinted.join(nominees, ["brand", "hint"])

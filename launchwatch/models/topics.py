@@ -19,7 +19,7 @@ from launchwatch.operators.numbering import number_rows
 from launchwatch.rules import THRESHOLDS
 from launchwatch.session import concurrently, materialize
 
-# The size of the model: it knows at most this many words.
+# The model knows at most this many words, which also bounds everything that is broadcast here.
 VOCABULARY_SIZE = 4_096
 
 # A rarer word is a brand, and one in a greater share of all launches says nothing about their category.
@@ -104,32 +104,39 @@ def _vocabulary(texts: DataFrame, launches: int) -> DataFrame:
     return number_rows(frequent, [F.desc("uses"), "word"], "index").where(f"index <= {VOCABULARY_SIZE}")
 
 
-def _word_contexts(texts: DataFrame) -> DataFrame:
-    """Per word, a vector of how surprisingly often it meets each other word, by Poisson log-likelihood ratio."""
-    launches = texts.count()
-    vocabulary = _vocabulary(texts, launches)
-    nearby = f"flatten(transform(words, (one, at) -> transform(slice(words, at + 2, {_NEIGHBOURS}), other -> (one, other))))"
-    meetings = (
+def _meetings(texts: DataFrame, vocabulary: DataFrame, launches: int) -> DataFrame:
+    """The words that meet more often than by chance, with the ``surprise`` of it as a Poisson log-likelihood ratio."""
+    neighbours = vocabulary.toDF("neighbour", "neighbour_uses", "neighbour_index")
+    return (
         texts.selectExpr("array_distinct(words) AS words")
-        .selectExpr(f"inline({nearby})")
+        .selectExpr("words", "posexplode(words) AS (at, one)")
+        .selectExpr("one", f"explode(slice(words, at + 2, {_NEIGHBOURS})) AS other")
         .selectExpr("stack(2, one, other, other, one) AS (word, neighbour)")
         .join(F.broadcast(vocabulary), "word")
-        .join(F.broadcast(vocabulary.toDF("neighbour", "neighbour_uses", "neighbour_index")), "neighbour")
+        .join(F.broadcast(neighbours), "neighbour")
         .groupBy("word", "uses", "index", "neighbour_uses", "neighbour_index")
         .agg(F.expr("count(*) AS met"))
         .withColumn("chance", F.expr(f"uses / {launches} * neighbour_uses"))
         .where(f"met >= {_MIN_MEETINGS} AND met >= {_MIN_LIFT} * chance")
         .withColumn("surprise", F.expr("met * ln(met / chance) - met + chance"))
     )
+
+
+def _word_contexts(texts: DataFrame) -> DataFrame:
+    """Per word, a vector of how surprisingly often it meets each other word."""
+    launches = texts.count()
+    vocabulary = _vocabulary(texts, launches)
     # A word counts as its own closest neighbour, so that two words which only meet each other look alike.
-    vector = f"transform(sequence(1L, {vocabulary.count()}L), at -> sqrt(if(at = index, closest, coalesce(met[at], 0))))"
+    component = "sqrt(if(at = index, closest, coalesce(met[at], 0)))"
+    vector = array_to_vector(F.expr(f"transform(sequence(1L, {vocabulary.count()}L), at -> {component})"))
     return (
-        meetings.groupBy("word", "uses", "index")
+        _meetings(texts, vocabulary, launches)
+        .groupBy("word", "uses", "index")
         .agg(
             F.expr("map_from_entries(collect_list((neighbour_index, surprise))) AS met"),
             F.expr("max(surprise) AS closest"),
             F.expr("sum(surprise) AS evidence"),
         )
-        .select("word", "evidence", F.expr("evidence / uses AS weight"), array_to_vector(F.expr(vector)).alias("features"))
-        .orderBy("word")
+        .select("word", "evidence", F.expr("evidence / uses AS weight"), vector.alias("features"))
+        .sortWithinPartitions("word")
     )

@@ -16,7 +16,7 @@ def shared_value_edges(rows: DataFrame, node: str, value: str) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component``, the smallest node that edges (``a``, ``b``) lead to, and that one's ``size``.
+    """Each ``node`` with its ``component`` under the edges (``a``, ``b``), named by its least node, and ``size``.
 
     In each pass every node points at its smallest neighbour, if that is smaller than itself, and is merged into
     the node at which these pointers end. A node that neither merges nor takes in another has a smaller neighbour

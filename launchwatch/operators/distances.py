@@ -46,12 +46,13 @@ def _bridge_stretches(arcs: DataFrame, sources: DataFrame) -> DataFrame:
         .join(sources, "node", "left_anti")
     )
     # Whoever walks into a passage from one side walks on to the other.
-    onward = passages.selectExpr(
-        "node AS passage", "stack(2, one, other, other, one) AS (entrance, exit)"
-    ).selectExpr(
+    crossings = passages.selectExpr("node AS passage", "stack(2, one, other, other, one) AS (entrance, exit)")
+    onward = crossings.selectExpr(
         "struct(entrance AS tail, passage AS head) AS node", "struct(passage AS tail, exit AS head) AS next"
     )
     walks = arcs.selectExpr("struct(node AS tail, neighbour AS head) AS node").join(
         follow_chains(onward), "node", "left"
     )
-    return walks.selectExpr("node.tail AS neighbour", "coalesce(hops, 0) + 1 AS length", "coalesce(last, node).head AS node")
+    return walks.selectExpr(
+        "node.tail AS neighbour", "coalesce(hops, 0) + 1 AS length", "coalesce(last, node).head AS node"
+    )

@@ -63,9 +63,9 @@ def update_matched(current: DataFrame, incoming: DataFrame, key: Sequence[str])
     """
     values = [column for column in incoming.columns if column not in key]
     updates = incoming.selectExpr(*key, f"struct({', '.join(values)}) AS _new")
-    merged = [f"if(_new IS NULL, {name}, _new.{name}) AS {name}" if name in values else name for name in current.columns]
+    merged = {name: f"if(_new IS NULL, {name}, _new.{name}) AS {name}" for name in values}
     return spread_join(current, updates, key, "left").selectExpr(
-        *merged, "if(_new IS NULL, 'kept', 'updated') AS outcome"
+        *(merged.get(name, name) for name in current.columns), "if(_new IS NULL, 'kept', 'updated') AS outcome"
     )
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from launchwatch.operators.joins import spread_join
 from launchwatch.session import materialize
 
+_BLOCK_SIZE = 500
+
 
 def repeated_pairs(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Members ``a`` < ``b`` with at least two groups in common, given distinct memberships with integer ids.
@@ -24,10 +26,12 @@ def repeated_pairs(memberships: DataFrame, member: str, group: str) -> DataFrame
     between_members = paths.where("from_member").selectExpr(
         "least(corner, opposite) AS a", "greatest(corner, opposite) AS b", "middle AS team"
     )
-    in_both = paths.where("NOT from_member").drop("from_member")
+    # Everybody in both of two groups qualifies with everybody else there. Many such members are paired in blocks.
+    in_both = paths.where("NOT from_member").selectExpr("*", f"ceil(count / {_BLOCK_SIZE}) AS blocks")
+    in_one_block = in_both.selectExpr("corner", "opposite", "middle AS a", "pmod(xxhash64(middle), blocks) AS block")
+    in_all_blocks = in_both.selectExpr("corner", "opposite", "middle AS b", "explode(sequence(0, blocks - 1)) AS block")
     between_groups = (
-        in_both.withColumnRenamed("middle", "a")
-        .join(in_both.withColumnRenamed("middle", "b"), ["corner", "opposite"])
+        in_one_block.join(in_all_blocks.hint("merge"), ["corner", "opposite", "block"])
         .where("a < b")
         .selectExpr("a", "b", "explode(array(corner, opposite)) AS team")
     )
@@ -38,7 +42,7 @@ def repeated_pairs(memberships: DataFrame, member: str, group: str) -> DataFrame
 
 
 def _paths_on_cycles(edges: DataFrame, member_degrees: DataFrame) -> DataFrame:
-    """Paths ``corner``, ``middle``, ``opposite`` whose corner is the busiest, and whose ends a second one joins."""
+    """Paths ``corner``, ``middle``, ``opposite`` whose corner is the busiest, where ``count`` > 1 share the ends."""
     team_degrees = edges.groupBy("team").agg(F.expr("count(*) AS members")).where("members > 1")
     edges = spread_join(spread_join(edges, member_degrees.where("groups > 1"), "member"), team_degrees, "team")
     ranked = materialize(
@@ -55,4 +59,4 @@ def _paths_on_cycles(edges: DataFrame, member_degrees: DataFrame) -> DataFrame:
         .toDF("from_member", "corner", "middle", "opposite")
     )
     ends = ["from_member", "corner", "opposite"]
-    return spread_join(paths, paths.groupBy(*ends).count().where("count > 1"), ends, "left_semi")
+    return spread_join(paths, paths.groupBy(*ends).count().where("count > 1"), ends)

@@ -131,4 +131,5 @@ def _signatures(names: DataFrame, threshold: float, width: int) -> DataFrame:
         last = f"least({spare}, size(grams) - {width}) + {turn}"
         chosen = chosen.withColumn("at", F.expr(f"explode(sequence(at + 1, {last}))"))
         chosen = chosen.withColumn("signature", F.expr("xxhash64(signature, grams[at])"))
-    return chosen.selectExpr("signature", "id", "bitmap", "size(grams) AS size", f"size(grams) - at + {width - 1} AS room")
+    room = f"size(grams) - at + {width - 1}"
+    return chosen.selectExpr("signature", "id", "bitmap", "size(grams) AS size", f"{room} AS room")

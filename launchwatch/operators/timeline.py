@@ -7,7 +7,6 @@ The sample only decides where the cuts fall; results are exact wherever they fal
 """
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby

@@ -115,7 +115,8 @@ def board_since_yesterday(
     return (
         alerts.product_board(*read(spark, data_dir, *_BOARD_TABLES), as_of, time_zone, days_back)
         .withColumn("local_day", local_date("created_at", time_zone))
-        .select("product_id", "notified_votes", "local_day", day_start("local_day", time_zone).alias("day_start"), *COUNTS)
+        .withColumn("day_start", day_start("local_day", time_zone))
+        .select("product_id", "notified_votes", "local_day", "day_start", *COUNTS)
     )
 
 
@@ -191,13 +192,15 @@ def outbox_sink(
     """The outbox after the due messages that it lacks are added, without any entry in the ledger."""
     store = trial_store(spark, data_dir)
     messages = _messages(spark, data_dir, as_of, rules)
-    store.commit(append(OUTBOX, outbox.new_outbox_rows(messages, store.read(OUTBOX), as_of, rules.send_interval_seconds)))
+    queued = outbox.new_outbox_rows(messages, store.read(OUTBOX), as_of, rules.send_interval_seconds)
+    store.commit(append(OUTBOX, queued))
     return store.read(OUTBOX)
 
 
 def alert_reach_funnel(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """Per day and tier, how many popular products can be congratulated and where the others drop out."""
-    return reports.reach_funnel(*read(spark, data_dir, PRODUCTS, PRODUCT_COUNTS, *_AUDIENCE_TABLES, LINK_LOOKUPS), rules)
+    tables = read(spark, data_dir, PRODUCTS, PRODUCT_COUNTS, *_AUDIENCE_TABLES, LINK_LOOKUPS)
+    return reports.reach_funnel(*tables, rules)
 
 
 def missed_alerts(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:

@@ -18,7 +18,15 @@ from launchwatch.sources.feed_files import land_feed_pages
 from launchwatch.sources.poll_archive import archive_polls, read_archive
 from launchwatch.sources.responses import feed_posts
 from launchwatch.sources.store import replace
-from launchwatch.sources.tables import API_RESPONSES, COUNTS, LINK_LOOKUPS, LISTING, POST_POLLS, PRODUCT_COUNTS, PRODUCTS
+from launchwatch.sources.tables import (
+    API_RESPONSES,
+    COUNTS,
+    LINK_LOOKUPS,
+    LISTING,
+    POST_POLLS,
+    PRODUCT_COUNTS,
+    PRODUCTS,
+)
 from launchwatch.steps import ingest
 from launchwatch.steps.lookups import REDIRECT, latest_targets, redirect_origins
 
@@ -127,7 +135,8 @@ def products_pending_url(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site that one redirect leads to, for each pending product whose answer has landed."""
     products, link_lookups = read(spark, data_dir, PRODUCTS, LINK_LOOKUPS)
-    answered = spread_join(ingest.pending_url(products).drop("product_url"), redirect_origins(link_lookups), "redirect_url")
+    pending = ingest.pending_url(products).drop("product_url")
+    answered = spread_join(pending, redirect_origins(link_lookups), "redirect_url")
     return answered.select("product_id", "redirect_url", "product_url")
 
 
@@ -141,7 +150,8 @@ def update_product_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def mark_attempted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of finished site lookups after the landed redirects are applied."""
     [products] = read(spark, data_dir, PRODUCTS)
-    return keyed.mark_attempted(products.where("url_attempted").select("product_id"), resolve_redirects(spark, data_dir))
+    ledger = products.where("url_attempted").select("product_id")
+    return keyed.mark_attempted(ledger, resolve_redirects(spark, data_dir))
 
 
 def resolve_pending_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ SELECT
     short_url,
     template,
     format(
-        template.replace('{handle}', '{0}').replace('{product}', '{1}').replace('{link}', '{2}').replace('{tier}', '{3}'),
+        template.replace('{handle}', '{0}').replace('{product}', '{1}')
+            .replace('{link}', '{2}').replace('{tier}', '{3}'),
         handle, coalesce(product_name, ''), short_url, tier
     ) AS message
 FROM (SELECT product_id, tier, votes_count FROM $1)

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from launchwatch.queries.base import trial_store, with_is_new
 from launchwatch.rules import DEFAULT_RULES, AlertRules
-from launchwatch.sources.tables import API_RESPONSES, COUNTS, LINK_LOOKUPS, POST_POLLS, PRODUCT_COUNTS, PRODUCTS, SIGNUPS
+from launchwatch.sources.tables import (
+    API_RESPONSES,
+    COUNTS,
+    LINK_LOOKUPS,
+    POST_POLLS,
+    PRODUCT_COUNTS,
+    PRODUCTS,
+    SIGNUPS,
+)
 from launchwatch.streaming import activity, alerts, ingest, people
 from launchwatch.streaming.runner import replay
 

@@ -145,12 +145,13 @@ def recipient_load(
     rules: AlertRules = DEFAULT_RULES,
 ) -> DataFrame:
     """How many alerts each handle receives, overall and on its busiest day."""
-    tiers = _with_tier(notifications, rules.thresholds).groupBy("product_id").agg(F.expr("count(DISTINCT tier) AS alerts"))
+    entries = _with_tier(notifications, rules.thresholds)
+    tiers = entries.groupBy("product_id").agg(F.expr("count(DISTINCT tier) AS alerts"))
     days = products.where("created_at IS NOT NULL").select(
         "product_id", local_date("created_at", rules.time_zone).alias("day")
     )
     alerted = materialize(tiers.join(days, "product_id").selectExpr("*", "1L AS products"))
-    ties = linked_companies(links.join(alerted, "product_id", "left_semi"))
+    ties = linked_companies(links).join(alerted, "product_id", "left_semi")
     handles = company_handles(stakeholders)
     reach = split_reach(ties, handles, "product_id", "company_id", "handle")
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchwatch.functions.days import local_date
@@ -27,9 +27,10 @@ def relaunch_history(products: DataFrame, counts: DataFrame, time_zone: str = FE
     )
     votes = counts.select("product_id", "votes_count")
     launches = materialize(sites.where("domain_key IS NOT NULL").join(votes, "product_id", "left"))
+    before = row_before("product_id", "day", "votes_count")
     return (
         Timeline(launches, "domain_key", ["created_at", "product_id"])
-        .fold(launches, before=row_before("product_id", "day", "votes_count"), earlier=count_before(), later=count_after())
+        .fold(launches, before=before, earlier=count_before(), later=count_after())
         .selectExpr(
             "product_id",
             "domain_key",
@@ -50,7 +51,7 @@ def launch_rollup(
     The exact median is read off a histogram of the votes, so that no group's launches are gathered in one place.
     """
     labels = ["day_label", "tier_label"]
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("launches", "matched", "total_votes", "total_comments")]
+    sums = _sums("launches", "matched", "total_votes", "total_comments")
     matches = links.groupBy("product_id").agg(F.expr("any(company_id IS NOT NULL) AS is_matched"))
     launches = (
         products.join(counts, "product_id", "left")
@@ -77,7 +78,8 @@ def launch_rollup(
     with_votes = F.sum(F.expr("if(votes_count IS NULL, 0, launches)"))
     lower, upper = (f"min(votes_count) FILTER (WHERE 2 * so_far {beyond} in_all)" for beyond in (">=", ">"))
     return (
-        histogram.withColumns({"so_far": with_votes.over(group.orderBy("votes_count")), "in_all": with_votes.over(group)})
+        histogram.withColumn("so_far", with_votes.over(group.orderBy("votes_count")))
+        .withColumn("in_all", with_votes.over(group))
         .groupBy(*labels)
         .agg(*sums, F.expr(f"{lower} / 2 + {upper} / 2 AS median_votes"))
     )
@@ -86,7 +88,7 @@ def launch_rollup(
 def poster_track_record(products: DataFrame, counts: DataFrame, hit_votes: int = 100) -> DataFrame:
     """Per poster: launches, hits, votes, the best launch, and the longest run of consecutive launch days."""
     posted = products.select("product_id", "launch_day", once(poster_id("poster")).alias("poster_id"))
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("launches", "hits", "total_votes")]
+    sums = _sums("launches", "hits", "total_votes")
     days = (
         posted.where("poster_id IS NOT NULL")
         .join(counts, "product_id", "left")
@@ -103,3 +105,8 @@ def poster_track_record(products: DataFrame, counts: DataFrame, hit_votes: int =
         .groupBy("poster_id")
         .agg(*sums, F.expr("max(best).product_id AS best_product_id"), F.expr("int(max(length)) AS longest_streak"))
     )
+
+
+def _sums(*columns: str) -> list[Column]:
+    """Aggregates that keep their columns' names, so that they can be applied again to their own result."""
+    return [F.expr(f"coalesce(sum({column}), 0) AS {column}") for column in columns]

@@ -74,7 +74,8 @@ def introduction_distance(company_roles: DataFrame, notifications: DataFrame, li
     arcs = held.where("is_connector AND NOT is_contact").selectExpr(
         f"stack(2, {company}, {person}, {person}, {company}) AS (node, neighbour)"
     )
-    introductions = nearest_source(arcs, sources).selectExpr(
+    reached_companies = nearest_source(arcs, sources).where("node.is_company")
+    introductions = reached_companies.selectExpr(
         "node.id AS company_id", "struct(int(distance DIV 2) + 1 AS hops, label AS contact_id) AS path"
     )
     return (

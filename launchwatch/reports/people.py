@@ -18,16 +18,16 @@ from launchwatch.steps.stakeholders import SEAT, eligible_entries, eligible_role
 def role_changes(company_roles: DataFrame) -> DataFrame:
     """Who was added to or removed from a company between two successive non-empty role lists."""
     lists = company_roles.where("array_size(startup_roles) > 0")
-    ordered = Timeline(company_roles, "company_id", OBSERVED).fold(
-        lists.distinct(), earlier=count_before(), after=row_after(*OBSERVED)
-    )
+    timeline = Timeline(company_roles, "company_id", OBSERVED)
+    ordered = timeline.fold(timeline.distinct(lists), earlier=count_before(), after=row_after(*OBSERVED))
     # A list is the new side of its own comparison and the old side of the next list's.
     sides = "true, if(earlier > 0, struct(observed_at, seq), NULL), false, after"
     entries = eligible_entries(ordered).selectExpr(*SEAT, "role_name", f"stack(2, {sides}) AS (is_new_side, list)")
+    change = "CASE WHEN every(is_new_side) THEN 'added' WHEN NOT any(is_new_side) THEN 'removed' END"
     return (
         entries.where("list IS NOT NULL")
         .groupBy("list.seq", "user_id", "role_name", "company_id", "list.observed_at")
-        .agg(F.expr("CASE WHEN every(is_new_side) THEN 'added' WHEN NOT any(is_new_side) THEN 'removed' END AS change_kind"))
+        .agg(F.expr(f"{change} AS change_kind"))
         .where("change_kind IS NOT NULL")
     )
 
@@ -72,7 +72,11 @@ def stakeholder_portfolios(
     )
     reach = split_reach(linked_companies(links), seats.select(*SEAT), "product_id", *SEAT)
 
-    totals = [F.expr("sum(launches) AS launches"), F.expr("sum(total_votes) AS total_votes"), F.expr("max(best) AS best")]
+    totals = [
+        F.expr("sum(launches) AS launches"),
+        F.expr("sum(total_votes) AS total_votes"),
+        F.expr("max(best) AS best"),
+    ]
     per_company = reach.main.join(launches, "product_id").groupBy("company_id").agg(*totals)
     through_main = spread_join(seats, per_company, "company_id", "left")
     through_others = spread_join(reach.extra, launches, "product_id")

@@ -71,14 +71,16 @@ def company_candidates(
     slugs = latest_per_key(usable_documents(responses, "slug"), ["request_key"], ["doc_id"]).selectExpr(
         "request_key AS slug", "string(doc_id) AS company_request"
     )
-    companies = latest_per_key(
-        usable_documents(responses, "company"), ["request_key"], ["seq", "doc_id", "doc_url"]
-    ).toDF("company_request", "company_seq", "company_id", "company_url")
+    companies = (
+        latest_per_key(usable_documents(responses, "company"), ["request_key"], ["seq", "doc_id", "doc_url"])
+        .toDF("company_request", "company_seq", "company_id", "company_url")
+        .withColumn("company_domain", domain_key("company_url"))
+    )
 
     trail = products.selectExpr("product_id", "nullif(product_url, '') AS search_text")
     trail = spread_join(trail, first_valid_hits(searches, prefix), "search_text", "left")
     trail = spread_join(trail, slugs, "slug", "left")
-    trail = spread_join(trail, companies.withColumn("company_domain", domain_key("company_url")), "company_request", "left")
+    trail = spread_join(trail, companies, "company_request", "left")
     return trail.withColumn("product_domain", bare_site("search_text")).selectExpr(
         "product_id", "slug", "company_id", "company_url", "company_domain", "company_seq", f"{_OUTCOME} AS outcome"
     )

@@ -24,8 +24,6 @@ from launchwatch.steps.alerts import (
 from launchwatch.steps.outbox import compose_messages
 from launchwatch.streaming.runner import start_stream
 
-POLL_COLUMNS = ("product_id", "observed_at", "seq", "created_at", "votes_count")
-
 # Both tables are keyed by the product alone: a late poll can withdraw a tier, so all its rows are replaced together.
 LIVE_ALERTS = Table(
     "live_alerts",

@@ -57,10 +57,12 @@ def start_first_seen(store: TableStore, polls: DataFrame, every: str | None = No
     but it sends every poll of a pinned product to the same task.
     """
 
-    def pass_on(batch: DataFrame) -> None:
+    def first_arrivals(batch: DataFrame) -> DataFrame:
+        return earliest_per_key(batch, PRODUCTS.key, ["redirect_url"], order=["seq"])
+
+    def pass_on(arrived: DataFrame) -> None:
         unseen = (
-            earliest_per_key(batch, PRODUCTS.key, ["redirect_url"], order=["seq"])
-            .join(store.read(FIRST_SEEN), "product_id", "left_anti")
+            arrived.join(store.read(FIRST_SEEN), "product_id", "left_anti")
             .join(store.read(PRODUCTS).select("product_id", "url_attempted"), "product_id", "left")
             .where("url_attempted IS NOT TRUE")
         )
@@ -75,4 +77,4 @@ def start_first_seen(store: TableStore, polls: DataFrame, every: str | None = No
         store.commit(append(FIRST_SEEN, resolved))
 
     arrivals = identified(polls).select("product_id", "seq", "redirect_url")
-    return start_stream(store, "first_seen", arrivals, pass_on, every)
+    return start_stream(store, "first_seen", arrivals, pass_on, every, condense=first_arrivals)

@@ -60,18 +60,23 @@ def drop_copies(rows: DataFrame) -> DataFrame:
 
 
 def start_stream(
-    store: TableStore, name: str, changes: DataFrame, apply: Callable[[DataFrame], None], every: str | None = None
+    store: TableStore,
+    name: str,
+    changes: DataFrame,
+    apply: Callable[[DataFrame], None],
+    every: str | None = None,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Call ``apply`` with each batch of ``changes``, continuing where the stream of this name last stopped.
 
     The stream ends once it has caught up, unless ``every`` gives an interval, such as '1 minute', at which to look
-    for new files. Each batch is computed once, so ``apply`` may use it as often as it likes.
+    for new files. Each batch is computed once, after ``condense`` if given, so ``apply`` may use it freely.
     """
 
     def process(batch: DataFrame, _batch_id: int) -> None:
         # A stream's own session has adaptive execution off, and with it the splitting of skewed joins.
         with scratch_scope(store.spark):
-            apply(materialize(batch, session=store.spark))
+            apply(materialize(condense(batch) if condense else batch, session=store.spark))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -56,7 +56,7 @@ SOCIAL_URLS = [
     "https://Social.example/di",
     "https://https://social.example/social.example/e\nf",
 ]
-EMAILS = [None, "", ";", "a@x.example", " A@X.example\r\n", "a@x.example;a@x.example;b@x", "a b@x", "@x", "a@@x", '"q"\n;']
+EMAILS = [None, "", ";", "a@x.test", " A@X.test\r\n", "a@x.test;a@x.test;b@x", "a b@x", "@x", "a@@x", '"q"\n;']
 
 
 class _Maker:
@@ -85,7 +85,7 @@ class _Maker:
         return self.sometimes(self.pick(forms[:2] * 4 + forms).format(company_id), HOSTLESS_URLS)
 
     def page(self, company_id: int) -> str | None:
-        forms = ["https://site{}.example/a b?c=@d", "HTTP://u:p@q@WWW.Site{}.example:80#x", "ftp://my_app.site{}.example"]
+        forms = ["https://site{}.example/a b?c=@d", "HTTP://u:p@q@WWW.Site{}.example:80#x", "ftp://a_b.site{}.example"]
         return self.sometimes(self.pick(forms[:2] * 4 + forms).format(company_id), HOSTLESS_URLS)
 
     def listing(self) -> dict:
@@ -143,8 +143,8 @@ class _Maker:
     def search(self) -> dict:
         company_id = self.skewed(COMPANY_IDS)
         page = f"https://dir.example/c{company_id}"
-        odd_links = [None, f"{page}/jobs", f"{page}?x", "https://dir.example/", "c1", "chttps://dir.example/2", page * 2]
-        hits = [self.sometimes({"link": self.sometimes(page, odd_links, 0.4)}) for _ in range(3)]
+        odd = [None, f"{page}/jobs", f"{page}?x", "https://dir.example/", "c1", "chttps://dir.example/2", page * 2]
+        hits = [self.sometimes({"link": self.sometimes(page, odd, 0.4)}) for _ in range(3)]
         return {"search_text": self.site(company_id) or "", "hits": self.sometimes(hits, [None, []])}
 
     def role(self) -> dict | None:

@@ -83,7 +83,7 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     """The result has exactly these rows, in any order."""
     found, wanted = bag(actual), Counter(expected)
     unexpected, missing = list(found - wanted), list(wanted - found)
-    assert not (unexpected or missing), f"{len(unexpected)} unexpected {unexpected[:3]}, {len(missing)} missing {missing[:3]}"
+    assert not (unexpected or missing), f"unexpected {unexpected[:3]}, missing {missing[:3]}"
 
 
 def assert_matches_statement(actual: DataFrame | pa.Table, name: str, data_dir: str) -> None:

@@ -17,8 +17,9 @@ def test_feed_reach_is_within_five_percent(spark, folder):
     seen = database(folder).sql(f"SELECT DISTINCT feed_day, product_id, {poster} FROM post_polls").fetchall()
     rows = launches.approx_feed_reach(spark, folder).collect()
     assert sorted(row.feed_day for row in rows) == sorted({day for day, _, _ in seen})
+    figures = [("products", 1, 1), ("posters", 2, 1), ("products_7d", 1, 7), ("posters_7d", 2, 7)]
     for row in rows:
-        for name, position, days in [("products", 1, 1), ("posters", 2, 1), ("products_7d", 1, 7), ("posters_7d", 2, 7)]:
+        for name, position, days in figures:
             exact = len({each[position] for each in seen if 0 <= (row.feed_day - each[0]).days < days} - {None})
             assert abs(row[name] - exact) <= max(2, 0.05 * exact)
 

@@ -5,15 +5,17 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
+import pytest
 
 from launchwatch.operators.chains import follow_chains
 from launchwatch.operators.components import connected_components
 from launchwatch.operators.distances import nearest_source
 from launchwatch.operators.overlaps import repeated_pairs
 from launchwatch.operators.pagerank import bipartite_pagerank
+from launchwatch.queries.catalog import all_queries
 from launchwatch.queries.people import stakeholder_influence
 from launchwatch.queries.statements import statement
-from tests.support import assert_rows, database, frame, sample_dir
+from tests.support import assert_matches_statement, assert_rows, at, database, frame, sample_dir, write_input
 
 
 def tangled_edges():
@@ -61,8 +63,8 @@ def test_components(spark):
         members = distances_from(min(left), edges).keys()
         expected += [(node, min(members), len(members)) for node in members]
         left -= members
-    labelled = connected_components(frame(spark, "node bigint", zip(nodes)), frame(spark, "a bigint, b bigint", edges * 2))
-    assert_rows(labelled, expected)
+    graph = frame(spark, "node bigint", zip(nodes)), frame(spark, "a bigint, b bigint", edges * 2)
+    assert_rows(connected_components(*graph), expected)
 
 
 def test_nearest_source_prefers_the_smallest_label(spark):
@@ -73,11 +75,12 @@ def test_nearest_source_prefers_the_smallest_label(spark):
     for source, label in sources.items():
         for node, distance in distances_from(source, edges).items():
             best[node] = min(best.get(node, (distance, label)), (distance, label))
-    found = nearest_source(frame(spark, "node int, neighbour int", arcs), frame(spark, "node int, label int", sources.items()))
-    assert_rows(found, [(node, *path) for node, path in best.items()])
+    graph = frame(spark, "node int, neighbour int", arcs), frame(spark, "node int, label int", sources.items())
+    assert_rows(nearest_source(*graph), [(node, *path) for node, path in best.items()])
 
 
-def test_repeated_pairs(spark):
+def test_repeated_pairs(spark, monkeypatch):
+    monkeypatch.setattr("launchwatch.operators.overlaps._BLOCK_SIZE", 3)
     draw = random.Random(3)
     memberships = {(draw.randrange(60), draw.randrange(40)) for _ in range(250)}
     memberships |= {(0, team) for team in range(40)} | {(member, 0) for member in range(60)}
@@ -100,6 +103,21 @@ def test_repeated_pairs_does_not_pair_up_a_huge_group_or_a_busy_members_groups(s
     assert_rows(repeated_pairs(crowd.union(busy).union(twice), "who", "club"), [(1, 2, 2, 3, 2)])
 
 
+@pytest.mark.parametrize("name", ["introduction_distance", "company_networks", "co_investor_pairs"])
+def test_a_person_is_not_confused_with_the_company_of_the_same_number(spark, tmp_path, name):
+    draw = random.Random(4)
+
+    def investors():
+        people = [draw.randrange(150) for _ in range(draw.choice([1, 2, 2, 3, 6]))]
+        return [{"role_id": 1, "role_name": "past_investor", "person": {"user_id": each}} for each in people]
+
+    role_lists = [(company_id, at(0), company_id, investors()) for company_id in range(100)]
+    folder = write_input(
+        tmp_path, company_roles=role_lists, product_links=[(1, 1, 5), (2, 1, 6)], notifications=[(1, 1, None)]
+    )
+    assert_matches_statement(all_queries()[name](spark, folder), name, folder)
+
+
 def assert_close_to_exact_pagerank(rows, edges):
     arcs = [(("person", person), ("company", company)) for person, company in edges]
     arcs += [(b, a) for a, b in arcs]

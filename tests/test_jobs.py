@@ -33,7 +33,8 @@ from launchwatch.sources.tables import (
     PRODUCTS,
     STAKEHOLDERS,
 )
-from launchwatch.steps.alerts import alerts_due
+from launchwatch.steps.alerts import alerts_due, keep_due, product_board
+from launchwatch.steps.stakeholders import SEAT, upsert_stakeholders
 from tests.support import assert_matches_statement, assert_rows, at, bag, frame, snapshot, write_input
 
 ACME = json.dumps({"id": 7, "company_url": "http://www.acme.example/about"})
@@ -165,6 +166,8 @@ def test_due_tiers(spark):
 
     due = alerts_due(*tables, DEFAULT_AS_OF)
     assert_rows(due.select("product_id", "tier"), [(key, tier) for key, (_, _, tier) in enumerate(cases) if tier])
+    due_per_ledger_entry = keep_due(product_board(*tables, DEFAULT_AS_OF)).where("product_id >= 7")
+    assert_rows(due_per_ledger_entry.select("tier", "notified_votes"), [(100, 60), (200, 60), (200, 120)])
     due_in_utc = alerts_due(*tables, DEFAULT_AS_OF, AlertRules("UTC", thresholds=[500]))
     assert_rows(due_in_utc.select("product_id", "tier"), [(-1, 500)])
 
@@ -214,6 +217,15 @@ def test_the_refresh_skips_companies_that_the_backlog_has_done(spark, new_store,
     assert_rows(run_stakeholder_refresh(store).select("user_id", "outcome"), [(1, "kept"), (2, "kept")])
 
 
+@pytest.mark.parametrize(
+    ("key", "expected"), [(SEAT, [(5, 1, "ann"), (6, 2, "bob")]), (["company_id"], [(5, 2, "bob")])]
+)
+def test_stakeholders_are_merged_per_person_or_per_company(spark, key, expected):
+    stored = frame(spark, STAKEHOLDERS.schema, [(5, 7, 1, "{}", "ann")])
+    incoming = frame(spark, STAKEHOLDERS.schema, [(None, 7, 2, "{}", "bob")]).drop("stakeholder_id")
+    assert_rows(upsert_stakeholders(stored, incoming, key).select("stakeholder_id", "user_id", "handle"), expected)
+
+
 def test_compaction_keeps_nested_values(new_store, awkward_dir):
     store = new_store(awkward_dir)
     run_compaction(store)

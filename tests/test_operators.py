@@ -145,7 +145,8 @@ def test_similar_names_finds_exactly_the_similar_pairs(spark, threshold, width):
 
     def variants():
         cuts = [(draw.randint(0, len(stem) // 3), stem) for stem in stems for _ in range(4)]
-        return [None, "", "é!", "A-b C", *stems[:9], *(stem[cut:] + draw.choice(["", "x", " Labs"]) for cut, stem in cuts)]
+        edited = [stem[cut:] + draw.choice(["", "x", " Labs"]) for cut, stem in cuts]
+        return [None, "", "é!", "A-b C", *stems[:9], *edited]
 
     def grams(name):
         letters = re.sub("[^a-z0-9]", "", (name or "").lower())

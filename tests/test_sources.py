@@ -116,6 +116,6 @@ def test_feed_files_keep_bodies_and_times_exactly(spark, tmp_path):
     body, seen = json.dumps({"posts": [{"name": 'é"\n'}]}, indent=1), at(1 / 7)
     rows = [(1, seen, "posts", "2024-03-10", body), (2, seen, "posts", "2024-03-11", None), (3, seen, "user", "1", "")]
     land_feed_pages(frame(spark, API_RESPONSES.schema, rows), str(tmp_path))
-    assert sorted(path.name for path in Path(tmp_path).glob("feed_day=*")) == ["feed_day=2024-03-10", "feed_day=2024-03-11"]
+    assert {path.name for path in tmp_path.glob("feed_day=*")} == {"feed_day=2024-03-10", "feed_day=2024-03-11"}
     pages = read_feed_pages(spark, str(tmp_path), last_day=date(2024, 3, 10))
     assert_rows(pages, [(1, seen, body, None, date(2024, 3, 10))])
