@@ -65,15 +65,22 @@ STREAMS: dict[str, tuple[Callable[..., StreamingQuery], list[Table]]] = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("launchwatch").setLevel(logging.INFO)
-    args.rules = AlertRules(args.time_zone, args.thresholds)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        args.rules = AlertRules(args.time_zone, args.thresholds)
+    except ValueError as error:
+        parser.error(str(error))
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (cycle.IntegrityError, NotADirectoryError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,5 +1,6 @@
 """The four jobs as one run."""
 
+import logging
 from datetime import datetime
 from functools import partial
 
@@ -12,6 +13,8 @@ from launchwatch.rules import DEFAULT_RULES, DIRECTORY_PREFIX, SOCIAL_HOST, Aler
 from launchwatch.session import scratch_scope
 from launchwatch.sources.store import TableStore
 
+_log = logging.getLogger(__name__)
+
 
 class IntegrityError(RuntimeError):
     """Written tables have null or repeated primary keys, or keys that lead nowhere."""
@@ -37,10 +40,12 @@ def run_cycle(
     }
     cycle = f"cycles/{in_zone(as_of, 'UTC'):%Y%m%dT%H%M%S.%fZ}"
     for name, job in jobs.items():
-        if not store.output.holds(f"{cycle}/{name}"):
-            with scratch_scope(store.spark):
-                job()
-            store.output.make(f"{cycle}/{name}")
+        if store.output.holds(f"{cycle}/{name}"):
+            _log.info("%s is already finished for the cycle at %s", name, as_of)
+            continue
+        with scratch_scope(store.spark):
+            job()
+        store.output.make(f"{cycle}/{name}")
 
 
 def check_integrity(store: TableStore) -> None:

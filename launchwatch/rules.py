@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 # The zone in which the launch feed starts a new day.
 FEED_TIME_ZONE = "America/Los_Angeles"
@@ -62,6 +63,10 @@ class AlertRules:
     def __post_init__(self) -> None:
         if not self.thresholds or min(self.thresholds) <= 0 or len(set(self.thresholds)) < len(self.thresholds):
             raise ValueError(f"thresholds must be distinct positive numbers, not {self.thresholds}")
+        try:
+            ZoneInfo(self.time_zone)
+        except ZoneInfoNotFoundError:
+            raise ValueError(f"unknown time zone {self.time_zone}") from None
 
     def templates_for(self, tier: int) -> Sequence[str]:
         """The templates among which a message for ``tier`` is chosen."""

@@ -13,6 +13,10 @@ class Folder:
         self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._parse(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether the path is there and is a folder."""
+        return self._files.isDirectory(self._parse(self.path))
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name is inside."""
         return self._files.exists(self._inside(name))

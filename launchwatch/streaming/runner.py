@@ -21,6 +21,8 @@ from launchwatch.sources.tables import Table
 
 def read_stream(spark: SparkSession, table: Table, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream under the table's declared schema."""
+    if not Folder(spark, folder).exists():
+        raise NotADirectoryError(f"a stream needs a folder for files to land in, which {folder} is not")
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -42,7 +44,6 @@ def replay(store: TableStore, table: Table, columns: Sequence[str] | None = None
         folder = f"{scratch_folder(store.spark, table.name)}/data"
         rows.select(*columns, part).write.parquet(folder, partitionBy="part")
         files = len(Folder(store.spark, folder).find("part=*/*.parquet"))
-        folder = f"{folder}/part=*"
     return read_stream(store.spark, table, folder, math.ceil(files / batches)).select(*columns)
 
 

@@ -250,3 +250,17 @@ def test_the_command_line_runs_jobs_and_queries(spark, launch_day, tmp_path, cap
 
     cli.main(["list"])
     assert "alerts_due: Today's products" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("job alert --time-zone Mars/Base", "unknown time zone"),
+        ("job alert --as-of 2024-03-11T20:00", "give an offset"),
+        ("stream alerts", "a stream needs a folder"),
+    ],
+)
+def test_the_command_line_explains_misuse(launch_day, tmp_path, capsys, command, complaint):
+    with pytest.raises(SystemExit):
+        cli.main([*command.split(), "--input", launch_day, "--output", str(tmp_path / "out")])
+    assert complaint in capsys.readouterr().err
