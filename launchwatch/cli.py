@@ -146,7 +146,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running and look for files at this interval, such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="read at most this many files in one batch")
-    stream.add_argument("--max-lateness", help="trending, sessions, mailing-list: free state after, say, '3 days'")
     stream.set_defaults(run=_run_stream)
 
     query = commands.add_parser("query", parents=[shared], help="show or save the result of a query")

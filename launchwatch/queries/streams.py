@@ -64,7 +64,7 @@ def stream_poll_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken stretches in which each product was polled."""
     store = trial_store(spark, data_dir)
     activity.start_sessions(store, replay(store, POST_POLLS, _VOTES)).awaitTermination()
-    return activity.poll_sessions(store)
+    return store.read(activity.POLL_SESSIONS)
 
 
 def stream_redirect_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,9 @@ from launchwatch.sources.tables import Table
 
 _log = logging.getLogger(__name__)
 
-# After this many partial writes a table is written whole again, which keeps reading it cheap.
-MAX_PARTIAL_WRITES = 16
+# Beyond these numbers of partial writes a table is written whole again, which keeps reading it cheap.
+MAX_SUPERSEDING_WRITES = 16
+MAX_PARTIAL_WRITES = 1_000
 
 _WHOLE, _ADDED, _NEWER = "whole", "added", "newer"
 _COMMITS = "commits/[0-9]*"
@@ -126,8 +127,7 @@ class TableStore:
 
     def _write(self, change: Change, draft: str) -> None:
         table, rows, kind = change.table, change.rows, change.kind
-        # A table's first write is whole too, so that the output folder does not depend on the input folder.
-        if kind != _WHOLE and not 0 < len(_live_parts(self._output, table)) <= MAX_PARTIAL_WRITES:
+        if kind != _WHOLE and _needs_whole_copy(_live_parts(self._output, table)):
             kept = self.read(table)
             if kind == _NEWER:
                 kept = spread_join(kept, rows.select(*table.key).distinct(), table.key, "left_anti")
@@ -149,5 +149,11 @@ def _live_parts(folder: Folder | None, table: Table) -> list[str]:
     return parts[_last_whole(parts) :]
 
 
+def _needs_whole_copy(parts: list[str]) -> bool:
+    """A table's first write is whole too, so that the output folder's copy does not depend on the input folder."""
+    superseding = sum(part.endswith(_NEWER) for part in parts)
+    return not parts or superseding >= MAX_SUPERSEDING_WRITES or len(parts) > MAX_PARTIAL_WRITES
+
+
 def _last_whole(parts: list[str]) -> int:
     return max((position for position, part in enumerate(parts) if part.endswith(_WHOLE)), default=0)

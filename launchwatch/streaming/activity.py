@@ -1,43 +1,52 @@
 """Watching the feed: which launches rise, when polling pauses, and how fast redirects are answered."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from launchwatch.functions.days import HOUR, SECOND, elapsed
+from launchwatch.functions.days import HOUR, SECOND, elapsed, floor_time
 from launchwatch.operators.joins import spread_join
-from launchwatch.operators.keyed import earliest, latest, top_per_key
+from launchwatch.operators.keyed import OBSERVED, top_per_key
 from launchwatch.operators.timeline import Timeline, min_after
 from launchwatch.session import materialize
-from launchwatch.sources.store import TableStore, supersede
+from launchwatch.sources.store import TableStore, append, supersede
 from launchwatch.sources.tables import PRODUCTS, Table
 from launchwatch.steps.ingest import counted, identified
 from launchwatch.steps.lookups import REDIRECT, of_service
-from launchwatch.streaming.runner import drop_copies, start_stream, within_lateness
-
-# A longer pause between two polls of a product ends its session.
-SESSION_GAP = 3 * HOUR
+from launchwatch.streaming.runner import first_deliveries, span_of, start_stream
 
+# Each batch's first and last poll per product and hour. Hours are counted from 1970.
+_POLL = "struct<observed_at:timestamp,seq:bigint,votes_count:bigint>"
 HOURLY_VOTES = Table(
     "hourly_votes",
-    {"product_id": "bigint", "hour_start": "timestamp", "opening_votes": "bigint", "closing_votes": "bigint"},
-    ("product_id", "hour_start"),
+    {"product_id": "bigint", "hour": "bigint", "opening": _POLL, "closing": _POLL},
+    ("product_id", "hour"),
+)
+# One row per window, so that a late poll can also leave a window without leaders.
+WINDOW_LEADERS = Table(
+    "window_leaders",
+    {"hour": "bigint", "leaders": "array<struct<place:int,product_id:bigint,gain:bigint,votes_count:bigint>>"},
+    ("hour",),
 )
-POLL_SPANS = Table(
-    "poll_spans",
+
+# Keyed by the product alone: a late poll can join two sessions, so all of a product's are replaced together.
+POLL_SESSIONS = Table(
+    "poll_sessions",
     {
         "product_id": "bigint",
-        "span_start": "timestamp",
         "first_observed": "timestamp",
         "last_observed": "timestamp",
         "polls": "bigint",
         "peak_votes": "bigint",
     },
-    ("product_id", "span_start"),
+    PRODUCTS.key,
 )
+COUNTED_POLLS = Table("counted_polls", {"seq": "bigint"}, ("seq",))
 
 # When each link was first polled for a product, and each time it was answered. The subject is the product's id
-# for a poll and the delivery number for an answer.
+# for a poll and the delivery number for an answer. A late poll adds a row with an earlier time.
 LINK_EVENTS = Table(
     "link_events",
     {"redirect_url": "string", "is_answer": "int", "subject": "bigint", "observed_at": "timestamp"},
@@ -57,74 +66,87 @@ REDIRECT_LATENCY = Table(
 
 
 def start_trending(
-    store: TableStore, polls: DataFrame, every: str | None = None, max_lateness: str | None = None
+    store: TableStore, polls: DataFrame, window_hours: int = 3, places: int = 10, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each product's first and last votes per hour, from which ``trending`` reads windows of any length."""
-    hours = (
-        within_lateness(counted(polls), max_lateness)
-        .groupBy("product_id", F.window("observed_at", "1 hour"))
-        .agg(earliest(["votes_count"]).alias("opening"), latest(["votes_count"]).alias("closing"))
-        .select("product_id", "window.start", "opening.votes_count", "closing.votes_count")
-        .toDF(*HOURLY_VOTES.columns)
-    )
-    return start_stream(store, "trending", hours, lambda rows: store.commit(supersede(HOURLY_VOTES, rows)), every)
-
+    """Keep, for the window that starts at each whole UTC hour, the products that gained the most votes in it.
 
-def trending(store: TableStore, window_hours: int = 3, places: int = 10) -> DataFrame:
-    """For the window that starts at each whole hour, the products that gained the most votes in it."""
-    window_start = f"timestamp_micros(unix_micros(hour_start) - back * {HOUR}) AS window_start"
-    gains = (
-        store.read(HOURLY_VOTES)
-        .selectExpr("*", f"explode(sequence(0, {window_hours - 1:d})) AS back")
-        .groupBy(F.expr(window_start), "product_id")
-        .agg(
-            F.expr("max_by(closing_votes, hour_start) - min_by(opening_votes, hour_start) AS gain"),
-            F.expr("max_by(closing_votes, hour_start) AS votes_count"),
+    A batch ranks again only the windows between its earliest and its latest poll.
+    """
+    reach = window_hours - 1
+
+    def by_hour(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("product_id", "hour").agg(F.min("poll").alias("opening"), F.max("poll").alias("closing"))
+
+    def rank(hours: DataFrame) -> None:
+        first, last = span_of(hours, "hour")
+        known = store.read(HOURLY_VOTES).where(F.col("hour").between(first - reach, last + reach))
+        leaders = _window_leaders(known.unionByName(hours), window_hours, places)
+        store.commit(
+            append(HOURLY_VOTES, hours),
+            supersede(WINDOW_LEADERS, leaders.where(F.col("hour").between(first - reach, last))),
         )
-    )
-    leaders = top_per_key(gains.where("gain > 0"), "window_start", [F.desc("gain"), "product_id"], places)
-    return leaders.select("window_start", "place", "product_id", "gain", "votes_count")
 
+    votes = counted(polls).selectExpr(
+        "product_id",
+        f"floor(unix_seconds(observed_at) / {HOUR // SECOND}) AS hour",
+        "struct(observed_at, seq, votes_count) AS poll",
+    )
+    return start_stream(store, "trending", votes, rank, every, condense=by_hour)
 
-def start_sessions(
-    store: TableStore, polls: DataFrame, every: str | None = None, max_lateness: str | None = None
-) -> StreamingQuery:
-    """Keep each product's polls totalled per span of time, from which ``poll_sessions`` reads the sessions.
 
-    A span is as long as the gap that ends a session, so it never holds parts of two.
-    """
-    spans = (
-        drop_copies(within_lateness(identified(polls), max_lateness))
-        .groupBy("product_id", F.window("observed_at", f"{SESSION_GAP // SECOND} seconds"))
-        .agg(
-            F.expr("min(observed_at) AS first_observed"),
-            F.expr("max(observed_at) AS last_observed"),
-            F.expr("count(*) AS polls"),
-            F.expr("max(votes_count) AS peak_votes"),
-        )
-        .withColumn("span_start", F.col("window.start"))
-        .drop("window")
-    )
-    return start_stream(store, "sessions", spans, lambda rows: store.commit(supersede(POLL_SPANS, rows)), every)
+def trending(store: TableStore) -> DataFrame:
+    """The leaders that the stream keeps, one row per window and place."""
+    return store.read(WINDOW_LEADERS).selectExpr(f"timestamp_micros(hour * {HOUR}) AS window_start", "inline(leaders)")
 
 
-def poll_sessions(store: TableStore) -> DataFrame:
-    """The unbroken stretches in which each product was polled. A late poll can join two of them."""
-    spans = Window.partitionBy("product_id").orderBy("span_start")
-    pause = elapsed(F.lag("last_observed").over(spans), "first_observed", 1)
-    return (
-        store.read(POLL_SPANS)
-        .withColumn("after_gap", pause > SESSION_GAP)
-        .withColumn("session", F.count_if("after_gap").over(spans))
-        .groupBy("product_id", "session")
+def _window_leaders(hours: DataFrame, window_hours: int, places: int) -> DataFrame:
+    gains = (
+        hours.groupBy("product_id", "hour")
+        .agg(F.expr("min(opening).votes_count AS opening"), F.expr("max(closing).votes_count AS closing"))
+        .selectExpr("*", f"explode(sequence(0, {window_hours - 1:d})) AS position")
+        .groupBy("product_id", F.expr("hour - position AS hour"))
         .agg(
-            F.expr("min(first_observed) AS first_observed"),
-            F.expr("max(last_observed) AS last_observed"),
-            F.expr("sum(polls) AS polls"),
-            F.expr("max(peak_votes) AS peak_votes"),
+            F.expr("max_by(closing, position) - min_by(opening, position) AS gain"),
+            F.expr("max_by(closing, position) AS votes_count"),
         )
-        .drop("session")
     )
+    leaders = "sort_array(collect_list(struct(place, product_id, gain, votes_count)) FILTER (WHERE gain > 0))"
+    best = top_per_key(gains, "hour", [F.desc("gain"), "product_id"], places)
+    return best.groupBy("hour").agg(F.expr(f"{leaders} AS leaders"))
+
+
+def start_sessions(store: TableStore, polls: DataFrame, gap_hours: int = 3, every: str | None = None) -> StreamingQuery:
+    """Keep ``poll_sessions``: the stretches in which a product was polled without a pause of over ``gap_hours``."""
+    gap = gap_hours * HOUR
+    totals = [
+        F.expr("min(first_observed) AS first_observed"),
+        F.expr("max(last_observed) AS last_observed"),
+        F.expr("sum(polls) AS polls"),
+        F.expr("max(peak_votes) AS peak_votes"),
+    ]
+    in_order = Window.partitionBy("product_id").orderBy("first_observed")
+    polled_until = F.max("last_observed").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    def extend(fresh: DataFrame) -> None:
+        # A span as long as the gap never holds parts of two sessions, which leaves few rows even for a hot product.
+        spans = (
+            fresh.select("product_id", "observed_at", "observed_at", F.lit(1), "votes_count")
+            .toDF(*POLL_SESSIONS.columns)
+            .groupBy("product_id", floor_time("first_observed", gap).alias("span"))
+            .agg(*totals)
+        )
+        known = store.read(POLL_SESSIONS).join(fresh.select("product_id").distinct(), "product_id", "left_semi")
+        sessions = (
+            known.unionByName(spans.drop("span"))
+            .withColumn("after_pause", elapsed(polled_until, "first_observed", gap) > 1)
+            .withColumn("session", F.count_if("after_pause").over(in_order))
+            .groupBy("product_id", "session")
+            .agg(*totals)
+        )
+        store.commit(supersede(POLL_SESSIONS, sessions.drop("session")), append(COUNTED_POLLS, fresh.select("seq")))
+
+    votes = identified(polls).select("product_id", *OBSERVED, "votes_count")
+    return start_stream(store, "sessions", votes, extend, every, partial(first_deliveries, store, COUNTED_POLLS))
 
 
 def start_redirect_latency(
@@ -147,18 +169,27 @@ def start_redirect_latency(
     answers = of_service(link_lookups, REDIRECT).selectExpr(
         "request_url AS redirect_url", "1 AS is_answer", "seq AS subject", "observed_at"
     )
-    events = sightings.unionByName(answers).groupBy(*LINK_EVENTS.key).agg(F.expr("min(observed_at) AS observed_at"))
 
-    def pair_up(changed: DataFrame) -> None:
-        resolved = store.read(PRODUCTS).where("url_attempted").selectExpr("0 AS is_answer", "product_id AS subject")
-        changed = changed.join(resolved, ["is_answer", "subject"], "left_anti")
-        touched = changed.select("redirect_url").distinct()
+    def first_of_each(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*LINK_EVENTS.key).agg(F.expr("min(observed_at) AS observed_at"))
+
+    def pair_up(arrived: DataFrame) -> None:
+        resolved = store.read(PRODUCTS).where("url_attempted").selectExpr("product_id AS subject")
+        unresolved = spread_join(arrived.where("is_answer = 0"), resolved, "subject", "left_anti")
+        touched = arrived.select("redirect_url").distinct()
         known = spread_join(store.read(LINK_EVENTS), touched, "redirect_url", "left_semi")
-        current = known.unionByName(changed).groupBy(*LINK_EVENTS.key).agg(F.expr("min(observed_at) AS observed_at"))
-        waits = _waits(materialize(current), within_seconds)
-        store.commit(supersede(LINK_EVENTS, changed), supersede(REDIRECT_LATENCY, waits))
+        events = materialize(
+            known.selectExpr("*", "observed_at AS known_at")
+            .unionByName(unresolved.unionByName(arrived.where("is_answer = 1")), allowMissingColumns=True)
+            .groupBy(*LINK_EVENTS.key)
+            .agg(F.expr("min(observed_at) AS observed_at"), F.expr("min(known_at) AS known_at"))
+        )
+        store.commit(
+            append(LINK_EVENTS, events.where("observed_at IS DISTINCT FROM known_at").drop("known_at")),
+            supersede(REDIRECT_LATENCY, _waits(events, within_seconds)),
+        )
 
-    return start_stream(store, "redirect_latency", events, pair_up, every)
+    return start_stream(store, "redirect_latency", sightings.unionByName(answers), pair_up, every, first_of_each)
 
 
 def _waits(events: DataFrame, within_seconds: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Keeping stakeholders' profiles and the mailing list current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,9 +12,9 @@ from launchwatch.operators.joins import spread_join
 from launchwatch.operators.keyed import latest_per_key
 from launchwatch.rules import SOCIAL_HOST
 from launchwatch.sources.responses import usable_documents
-from launchwatch.sources.store import TableStore, supersede
+from launchwatch.sources.store import TableStore, append, supersede
 from launchwatch.sources.tables import STAKEHOLDERS, Table
-from launchwatch.streaming.runner import drop_copies, start_stream, within_lateness
+from launchwatch.streaming.runner import first_deliveries, start_stream
 
 PROFILE_REFRESHES = Table("profile_refreshes", {"user_id": "bigint", "refreshed_at": "timestamp"}, ("user_id",))
 MAILING_LIST = Table(
@@ -20,6 +22,7 @@ MAILING_LIST = Table(
     {"address": "string", "submissions": "bigint", "first_signup": "timestamp", "last_signup": "timestamp"},
     ("address",),
 )
+COUNTED_SIGNUPS = Table("counted_signups", {"seq": "bigint"}, ("seq",))
 
 
 def start_profile_refresh(
@@ -47,20 +50,23 @@ def refreshed_stakeholders(store: TableStore) -> DataFrame:
     return rows.select(*STAKEHOLDERS.columns, "refreshed_at")
 
 
-def start_mailing_list(
-    store: TableStore, signups: DataFrame, every: str | None = None, max_lateness: str | None = None
-) -> StreamingQuery:
+def start_mailing_list(store: TableStore, signups: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``mailing_list`` at one row per address that visitors have typed, whatever its case."""
-    addresses = (
-        drop_copies(within_lateness(signups, max_lateness))
-        .select(F.explode(mail_addresses("email")).alias("address"), "observed_at")
-        .groupBy("address")
-        .agg(
-            F.expr("count(*) AS submissions"),
-            F.expr("min(observed_at) AS first_signup"),
-            F.expr("max(observed_at) AS last_signup"),
+
+    def add(fresh: DataFrame) -> None:
+        typed = fresh.select(F.explode(mail_addresses("email")), F.lit(1), "observed_at", "observed_at").toDF(
+            *MAILING_LIST.columns
         )
-    )
-    return start_stream(
-        store, "mailing_list", addresses, lambda rows: store.commit(supersede(MAILING_LIST, rows)), every
-    )
+        known = store.read(MAILING_LIST).join(typed.select("address").distinct(), "address", "left_semi")
+        merged = (
+            known.unionByName(typed)
+            .groupBy("address")
+            .agg(
+                F.expr("sum(submissions) AS submissions"),
+                F.expr("min(first_signup) AS first_signup"),
+                F.expr("max(last_signup) AS last_signup"),
+            )
+        )
+        store.commit(supersede(MAILING_LIST, merged), append(COUNTED_SIGNUPS, fresh.select("seq")))
+
+    return start_stream(store, "mailing_list", signups, add, every, partial(first_deliveries, store, COUNTED_SIGNUPS))

@@ -1,9 +1,12 @@
 """Reading landed files as streams, and running a stream into a ``TableStore``.
 
-Deliveries can be late by any amount, so the streams set no watermark unless asked to. Instead each keeps a
-small state per key that does not depend on the order of arrival, such as the latest poll. Spark passes on only
-the keys that a batch changed, and these replace their rows in a written table. Writing the same rows twice is
-harmless, so a batch that is replayed after a stop changes nothing.
+Deliveries can be late by any amount and must still count, so no stream sets a watermark. Each reduces its input
+to something that does not depend on the order of arrival instead. What is kept per product or person, such as
+the latest poll, is a streaming aggregate in Spark's state store. What grows with time, such as figures per hour,
+would never leave that store, and goes into written tables of which a batch reads only the part it needs.
+
+A batch's tables are written in one commit and applying a batch twice changes nothing, so a stream can be stopped
+at any moment.
 """
 
 import math
@@ -39,25 +42,26 @@ def replay(store: TableStore, table: Table, columns: Sequence[str] | None = None
     columns = columns or table.columns
     files = len(rows.inputFiles())
     if files < batches:
-        first, last = rows.agg(F.min("seq"), F.max("seq")).first()
-        part = F.expr(f"width_bucket(seq, {first or 0}, {last or 0} + 1D, {batches}) AS part")
+        first, last = span_of(rows, "seq")
+        part = F.expr(f"width_bucket(seq, {first}, {last} + 1D, {batches}) AS part")
         folder = f"{scratch_folder(store.spark, table.name)}/data"
         rows.select(*columns, part).write.parquet(folder, partitionBy="part")
         files = len(Folder(store.spark, folder).find("part=*/*.parquet"))
     return read_stream(store.spark, table, folder, math.ceil(files / batches)).select(*columns)
 
 
-def within_lateness(rows: DataFrame, max_lateness: str | None) -> DataFrame:
-    """Where lateness has a known bound, such as '3 days', let Spark forget deliveries and hours older than that.
+def span_of(rows: DataFrame, column: str) -> tuple[int, int]:
+    """The least and the greatest value of an integer column; an empty range if there are no rows."""
+    return tuple(rows.selectExpr(f"coalesce(min({column}), 1)", f"coalesce(max({column}), 0)").first())
 
-    A row that is later still is then dropped. Without a bound all state is kept and every row counts.
-    """
-    return rows.withWatermark("observed_at", max_lateness) if max_lateness else rows
 
+def first_deliveries(store: TableStore, seen: Table, batch: DataFrame) -> DataFrame:
+    """The rows of a batch whose ``seq`` is not yet in the table ``seen``, each once.
 
-def drop_copies(rows: DataFrame) -> DataFrame:
-    """Pass on each delivery once. The time is part of the key so that a watermark can free the state."""
-    return rows.dropDuplicates(["seq", "observed_at"])
+    Delivery numbers rise, so the range of the batch's own lets the scan skip nearly all of that table.
+    """
+    earlier = store.read(seen).where(F.col("seq").between(*span_of(batch, "seq")))
+    return batch.dropDuplicates(["seq"]).join(earlier, "seq", "left_anti")
 
 
 def start_stream(

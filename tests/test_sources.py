@@ -45,8 +45,9 @@ def test_rows_that_do_not_fit_are_refused(spark, schema):
         replace(COMPANIES, frame(spark, schema, []))
 
 
-def test_partial_writes_add_up_and_are_consolidated(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTIAL_WRITES", 3)
+@pytest.mark.parametrize(("limit", "value"), [("MAX_PARTIAL_WRITES", 3), ("MAX_SUPERSEDING_WRITES", 2)])
+def test_partial_writes_add_up_and_are_consolidated(spark, store, monkeypatch, limit, value):
+    monkeypatch.setattr(store_module, limit, value)
     expected = {1: "a", 2: "b"}
     writes = [(supersede, 1, "c"), (append, 3, ""), (supersede, 3, None), (supersede, 3, "d"), (supersede, 2, "e")]
     for change, key, doc in [*writes, (append, 4, "f")]:

@@ -1,6 +1,5 @@
 """The streams, with shuffled deliveries, restarts and replayed batches."""
 
-import random
 from collections import Counter
 from datetime import date
 from functools import partial
@@ -90,7 +89,7 @@ STREAMS = {
     "stream_alerts": (alerts.start_alerts, [POST_POLLS], reading(alerts.LIVE_ALERTS)),
     "stream_outbox": (alerts.start_outbox, [POST_POLLS], reading(alerts.LIVE_OUTBOX)),
     "stream_trending": (activity.start_trending, [POST_POLLS], activity.trending),
-    "stream_poll_sessions": (activity.start_sessions, [POST_POLLS], activity.poll_sessions),
+    "stream_poll_sessions": (activity.start_sessions, [POST_POLLS], reading(activity.POLL_SESSIONS)),
     "stream_redirect_latency": (
         activity.start_redirect_latency,
         [POST_POLLS, LINK_LOOKUPS],
@@ -111,15 +110,20 @@ def test_order_restarts_and_replays_do_not_change_the_result(spark, awkward_dir,
     assert_matches_statement(result(stream.store), name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["stream_trending", "stream_poll_sessions", "stream_mailing_list"])
-def test_a_bound_on_lateness_that_holds_does_not_change_the_result(spark, awkward_dir, tmp_path, name):
-    start, [table], result = STREAMS[name]
-    draw = random.Random(1)
-    rows = sorted(awkward_tables()[table.name], key=lambda row: row["observed_at"].timestamp() + draw.random() * 7_000)
-    stream = Deliveries(spark, awkward_dir, tmp_path, partial(start, max_lateness="2 hours"), table)
-    stream.deliver(rows[: len(rows) // 2])
-    stream.deliver(rows[len(rows) // 2 :])
-    assert_matches_statement(result(stream.store), name, awkward_dir)
+def test_a_late_poll_joins_two_sessions_and_a_copy_counts_once(spark, empty_dir, tmp_path):
+    stream = Deliveries(spark, empty_dir, tmp_path, activity.start_sessions, POST_POLLS)
+    stream.deliver([poll(1, 1, 5), poll(2, 7, None)])
+    assert stream.store.read(activity.POLL_SESSIONS).count() == 2
+    stream.deliver([poll(2, 7, None), poll(3, 4, 9)])
+    assert_rows(stream.store.read(activity.POLL_SESSIONS), [(1, at(1), at(7), 3, 9)])
+
+
+def test_a_late_poll_can_empty_a_window_and_leaves_the_others_alone(spark, empty_dir, tmp_path):
+    stream = Deliveries(spark, empty_dir, tmp_path, activity.start_trending, POST_POLLS)
+    stream.deliver([poll(1, 1, 10), poll(2, 3.5, 30), poll(3, 4.5, 35), poll(4, 6.5, 60)])
+    stream.deliver([poll(5, 2, 90)])
+    gains = activity.trending(stream.store).select("window_start", "gain")
+    assert_rows(gains, [(at(0), 80), (at(1), 20), (at(3), 5), (at(4), 25)])
 
 
 def assert_first_seen_fits(rows, data_dir):
