@@ -15,7 +15,7 @@ def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     the join. A side that turns out small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    detached = {key: F.expr(f"greatest({key}, {key})") for key in keys}
+    detached = {key: F.expr(f"greatest({key}, NULL)") for key in keys}
     return left.withColumns(detached).join(right.withColumns(detached), keys, how).withColumns(detached)
 
 

@@ -101,13 +101,18 @@ class Timeline:
 
     def fold(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold. Folding the result again, filtered or not, does not shuffle it again."""
-        if not self._cuts:
-            return rows.selectExpr("*", *(self._merged(name, fold, self._key, "NULL") for name, fold in folds.items()))
-        rows = self._sliced(rows)
-        # At most one row per cut and hot key, so its size follows the number of partitions, not of rows.
-        others = F.broadcast(self._other_slices(rows, folds))
-        merged = [self._merged(name, fold, f"{self._key}, _slice", f"_{name}") for name, fold in folds.items()]
-        return rows.join(others, [self._key, "_slice"], "left").selectExpr(*rows.columns, *merged)
+        partition = [self._key, "_slice"] if self._cuts else [self._key]
+        rows = self._sliced(rows) if self._cuts else rows
+        own = [f"{_running(fold, fold.value, partition, self._order)} AS {name}" for name, fold in folds.items()]
+        folded = rows.selectExpr("*", *own)
+        if self._cuts:
+            # At most one row per cut and hot key, so its size follows the number of partitions, not of rows.
+            folded = folded.join(F.broadcast(self._other_slices(rows, folds)), partition, "left")
+        merged = (
+            f"{fold.merge.format(own=name, others=f'_{name}' if self._cuts else 'NULL')} AS {name}"
+            for name, fold in folds.items()
+        )
+        return folded.selectExpr(*rows.columns, *merged)
 
     def _sample(self, rows: DataFrame) -> list[list[int]]:
         """Sorted positions: a fixed number per shuffle partition, however many rows there are."""
@@ -139,7 +144,7 @@ class Timeline:
     def _other_slices(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """Per slice of a hot key, each fold over the key's slices before it, or after it."""
         totals = [F.expr(f"{self._total(fold)} AS _{name}") for name, fold in folds.items()]
-        running = [f"{_running(fold, f'_{name}', self._key, ['_slice'])} AS _{name}" for name, fold in folds.items()]
+        running = [f"{_running(fold, f'_{name}', [self._key], ['_slice'])} AS _{name}" for name, fold in folds.items()]
         slices = rows.where(self._is_hot()).groupBy(self._key, "_slice").agg(*totals)
         return slices.selectExpr(self._key, "_slice", *running)
 
@@ -148,15 +153,11 @@ class Timeline:
             return f"{'min_by' if fold.backward else 'max_by'}({fold.value}, struct({', '.join(self._order)}))"
         return f"{fold.function}({fold.value})"
 
-    def _merged(self, name: str, fold: Fold, partition: str, others: str) -> str:
-        own = _running(fold, fold.value, partition, self._order)
-        return f"{fold.merge.format(own=own, others=others)} AS {name}"
-
 
-def _running(fold: Fold, value: str, partition: str, order: Sequence[str]) -> str:
+def _running(fold: Fold, value: str, partition: Sequence[str], order: Sequence[str]) -> str:
     ordering = ", ".join(f"{column} DESC" if fold.backward else column for column in order)
     frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"{fold.function}({value}) OVER (PARTITION BY {partition} ORDER BY {ordering} {frame})"
+    return f"{fold.function}({value}) OVER (PARTITION BY {', '.join(partition)} ORDER BY {ordering} {frame})"
 
 
 def versions(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from launchwatch.rules import DIRECTORY_PREFIX, SOCIAL_HOST, STAKEHOLDER_ROLES
 from launchwatch.session import materialize
-from launchwatch.sources.store import TableStore, append, replace
+from launchwatch.sources.store import TableStore, append, replace, update
 from launchwatch.sources.tables import (
     API_RESPONSES,
     COMPANIES,
@@ -21,6 +21,8 @@ from launchwatch.sources.tables import (
 )
 from launchwatch.steps import matching, stakeholders
 
+_CHANGED = "outcome != 'kept'"
+
 
 def run_match(store: TableStore, directory_prefix: str = DIRECTORY_PREFIX) -> None:
     """Give every unexamined product a link: to the company with its domain, or to none as a remembered miss.
@@ -33,7 +35,7 @@ def run_match(store: TableStore, directory_prefix: str = DIRECTORY_PREFIX) -> No
         matching.company_candidates(pending, store.read(SEARCHES), responses, directory_prefix), links
     )
     companies = matching.upsert_companies(store.read(COMPANIES), matching.matched_responses(responses, added))
-    store.commit(replace(COMPANIES, companies.drop("outcome")), append(PRODUCT_LINKS, added.drop("company_seq")))
+    store.commit(update(COMPANIES, companies, _CHANGED), append(PRODUCT_LINKS, added.drop("company_seq")))
 
 
 def run_stakeholder_refresh(
@@ -69,7 +71,7 @@ def run_stakeholder_backlog(
 
     people = materialize(stakeholders.company_people(pending, role_lists, responses, roles, social_host))
     merged = stakeholders.upsert_stakeholders(store.read(STAKEHOLDERS), people.where("doc IS NOT NULL"))
-    store.commit(replace(STAKEHOLDERS, merged.drop("outcome")), append(STAKEHOLDER_ATTEMPTS, worked))
+    store.commit(update(STAKEHOLDERS, merged, _CHANGED), append(STAKEHOLDER_ATTEMPTS, worked))
 
     totals = people.groupBy("company_id").agg(
         F.expr("count(*) AS eligible"), F.expr("count(doc) AS saved"), F.expr("count(handle) AS with_handle")

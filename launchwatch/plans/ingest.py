@@ -11,7 +11,7 @@ from launchwatch.rules import FEED_TIME_ZONE
 from launchwatch.session import concurrently, materialize
 from launchwatch.sources.feed_files import read_feed_pages
 from launchwatch.sources.responses import unpack_posts
-from launchwatch.sources.store import Change, TableStore, append, replace, supersede
+from launchwatch.sources.store import Change, TableStore, append, supersede, update
 from launchwatch.sources.tables import COUNTS, LINK_LOOKUPS, LISTING, POST_POLLS, PRODUCT_COUNTS, PRODUCTS, Table
 from launchwatch.steps import ingest
 
@@ -48,9 +48,9 @@ def run_ingest(store: TableStore) -> None:
 
     Polls without a product id are set aside in ``rejected_polls``.
     """
-    polls = store.read(POST_POLLS)
-    rejected = absent_from(polls.where("product_id IS NULL").distinct(), store.read(REJECTED_POLLS), ["seq"])
-    store.commit(*_next_tables(store, materialize(ingest.summarize_polls(polls))), append(REJECTED_POLLS, rejected))
+    summary, nameless = ingest.sort_out_polls(store.read(POST_POLLS))
+    rejected = absent_from(nameless, store.read(REJECTED_POLLS), REJECTED_POLLS.key)
+    store.commit(*_next_tables(store, summary), append(REJECTED_POLLS, rejected))
 
 
 def run_backfill(
@@ -77,7 +77,8 @@ def run_backfill(
 
 def run_url_resolution(store: TableStore) -> None:
     """Resolve the sites of stored products that are still pending, without reading any polls."""
-    store.commit(replace(PRODUCTS, ingest.resolve_urls(store.read(PRODUCTS), store.read(LINK_LOOKUPS))))
+    products = ingest.resolve_urls(store.read(PRODUCTS), store.read(LINK_LOOKUPS))
+    store.commit(update(PRODUCTS, products, changed="outcome = 'updated'"))
 
 
 def run_daily_ingest(store: TableStore, max_days: int | None = None) -> None:
@@ -117,11 +118,12 @@ def run_daily_ingest(store: TableStore, max_days: int | None = None) -> None:
 
 
 def _next_tables(store: TableStore, summary: DataFrame) -> list[Change]:
-    products = ingest.insert_new_products(store.read(PRODUCTS), summary).drop("is_new")
+    products = ingest.insert_new_products(store.read(PRODUCTS), summary)
+    products = ingest.resolve_urls(products, store.read(LINK_LOOKUPS))
     counts = ingest.upsert_counts(store.read(PRODUCT_COUNTS), summary)
     return [
-        replace(PRODUCTS, ingest.resolve_urls(products, store.read(LINK_LOOKUPS))),
-        replace(PRODUCT_COUNTS, counts.select(*PRODUCT_COUNTS.columns)),
+        update(PRODUCTS, products, changed="is_new OR outcome = 'updated'"),
+        update(PRODUCT_COUNTS, counts, changed="outcome IN ('inserted', 'changed')"),
     ]
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from launchwatch.functions.documents import once
 from launchwatch.functions.urls import domain_key, origin
 from launchwatch.operators.chains import follow_chains
 from launchwatch.operators.joins import spread_join
@@ -17,7 +18,7 @@ def rematch_misses(products: DataFrame, links: DataFrame, companies: DataFrame)
     """For products stored as permanent misses, every company that has their domain after all."""
     misses = links.groupBy("product_id").agg(F.expr("count(company_id) AS matches")).where("matches = 0")
     missed = products.join(misses, "product_id", "left_semi").select(
-        "product_id", domain_key("product_url").alias("domain_key")
+        "product_id", once(domain_key("product_url")).alias("domain_key")
     )
     domains = materialize(_company_domains(companies).toDF("company_id", "domain_key"))
     sizes = domains.groupBy("domain_key").agg(F.expr("count(*) AS candidates"))

@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 TERMINATOR = ";"
 
+# Readers drop a byte order mark at the start of a file, so a typed one that lands there needs another before it.
+_STARTS_FILE = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
+_ENTRY = rf"if({_STARTS_FILE} AND startswith(email, '\uFEFF'), '\uFEFF' || email, email)"
+
 
 def append_signups(signups: DataFrame, folder: str) -> None:
     """Add each submission to the log as typed. Absent addresses are rejected; empty and repeated ones are kept."""
     submissions = signups.where("email IS NOT NULL").select("seq", "email").distinct()
-    submissions.select("email").write.mode("append").text(folder, lineSep=TERMINATOR)
+    submissions.selectExpr(_ENTRY).write.mode("append").text(folder, lineSep=TERMINATOR)
 
 
 def read_signup_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,11 +39,12 @@ _COMMIT_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -3),
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to be written to a table. Made by ``replace``, ``append`` and ``supersede``."""
+    """Rows to be written to a table. Made by ``replace``, ``append``, ``supersede`` and ``update``."""
 
     table: Table
     rows: DataFrame
     kind: str
+    result: DataFrame | None = None
 
 
 def replace(table: Table, rows: DataFrame) -> Change:
@@ -61,6 +62,12 @@ def supersede(table: Table, rows: DataFrame) -> Change:
     return Change(table, table.checked(rows), _NEWER)
 
 
+def update(table: Table, result: DataFrame, changed: str) -> Change:
+    """``result`` holds the whole next table, but only the rows that meet the condition ``changed`` need writing."""
+    rows = result.where(changed).selectExpr(*table.columns)
+    return Change(table, table.checked(rows), _NEWER, result.selectExpr(*table.columns))
+
+
 class TableStore:
     """The tables of an input folder, as changed by the commits in an output folder.
 
@@ -126,13 +133,18 @@ class TableStore:
         _log.info("commit %d in %s: %s", number, self.output.path, ", ".join(change.table.name for change in changes))
 
     def _write(self, change: Change, draft: str) -> None:
-        table, rows, kind = change.table, change.rows, change.kind
-        if kind != _WHOLE and _needs_whole_copy(_live_parts(self._output, table)):
-            kept = self.read(table)
-            if kind == _NEWER:
-                kept = spread_join(kept, rows.select(*table.key).distinct(), table.key, "left_anti")
-            rows, kind = rows.unionByName(kept), _WHOLE
-        rows.write.parquet(f"{self.output.path}/{draft}/{table.name}.{kind}")
+        rows, kind = change.rows, change.kind
+        if kind != _WHOLE and _needs_whole_copy(_live_parts(self._output, change.table)):
+            rows, kind = self._result_of(change), _WHOLE
+        rows.write.parquet(f"{self.output.path}/{draft}/{change.table.name}.{kind}")
+
+    def _result_of(self, change: Change) -> DataFrame:
+        if change.result is not None:
+            return change.result
+        kept, key = self.read(change.table), change.table.key
+        if change.kind == _NEWER:
+            kept = spread_join(kept, change.rows.select(*key).distinct(), key, "left_anti")
+        return change.rows.unionByName(kept)
 
     def _input_parts(self, table: Table) -> list[str]:
         if table in self._ignored:

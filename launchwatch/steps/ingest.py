@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchwatch.operators.keyed import OBSERVED, earliest, insert_absent, latest, update_matched, upsert
+from launchwatch.session import materialize
 from launchwatch.sources.tables import COUNTS, LISTING, PRODUCT_COUNTS, PRODUCTS
 from launchwatch.steps.lookups import redirect_origins
 
@@ -23,7 +24,7 @@ def counted(polls: DataFrame) -> DataFrame:
 def summarize_polls(polls: DataFrame, order: Sequence[str] = OBSERVED) -> DataFrame:
     """One row per product, with the struct ``listing`` from its first poll and ``counts`` from its last.
 
-    This is all that ingest needs, so the polls are read and reduced only once. It works on a stream too.
+    This is all that the product and count tables need of the polls. It works on a stream too.
     """
     return (
         identified(polls)
@@ -32,6 +33,16 @@ def summarize_polls(polls: DataFrame, order: Sequence[str] = OBSERVED) -> DataFr
     )
 
 
+def sort_out_polls(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The result of ``summarize_polls`` and each poll that names no product, from a single read of the polls."""
+    delivery = F.expr("if(product_id IS NULL, struct(seq, observed_at, feed_day), NULL) AS delivery")
+    groups = materialize(
+        polls.groupBy("product_id", delivery).agg(earliest(LISTING).alias("listing"), latest(COUNTS).alias("counts"))
+    )
+    nameless = groups.where("product_id IS NULL").select("delivery.*", "product_id", "listing.*", "counts.*")
+    return identified(groups).drop("delivery"), nameless
+
+
 def as_products(summary: DataFrame) -> DataFrame:
     """Summarized polls as rows of the product table whose site is yet to be resolved."""
     return summary.selectExpr("product_id", "listing.*", "string(NULL) AS product_url", "false AS url_attempted")
@@ -69,11 +80,11 @@ def already_attempted(batch: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def resolve_urls(products: DataFrame, link_lookups: DataFrame) -> DataFrame:
-    """All products, after following one redirect for those still pending.
+    """All products after following one redirect for those still pending, with ``outcome`` 'updated' or 'kept'.
 
     URL and mark change in the same row, so a product is never marked without its URL. An answer that has no
     host still counts as an attempt; a product without an answer stays pending.
     """
     answers = redirect_origins(link_lookups).withColumn("url_attempted", F.lit(True))
-    resolved = update_matched(pending_url(products), answers, ["redirect_url"]).drop("outcome")
-    return products.where("url_attempted").unionByName(resolved)
+    resolved = update_matched(pending_url(products), answers, ["redirect_url"])
+    return products.where("url_attempted").withColumn("outcome", F.lit("kept")).unionByName(resolved)

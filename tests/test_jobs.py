@@ -35,6 +35,7 @@ from launchwatch.sources.tables import (
 )
 from launchwatch.steps.alerts import alerts_due, keep_due, product_board
 from launchwatch.steps.stakeholders import SEAT, upsert_stakeholders
+from tests.awkward import awkward_tables
 from tests.support import assert_matches_statement, assert_rows, at, bag, frame, snapshot, write_input
 
 ACME = json.dumps({"id": 7, "company_url": "http://www.acme.example/about"})
@@ -136,6 +137,22 @@ def test_a_cycle_stopped_in_every_job_and_then_repeated_ends_like_a_single_run(n
     assert {path: path.read_bytes() for path in Path(awkward_dir).iterdir()} == inputs
 
 
+def test_two_ingests_end_like_one_and_the_second_writes_only_changes(spark, new_store, awkward_dir, tmp_path):
+    tables = awkward_tables()
+    early = [poll for poll in tables["post_polls"] if poll["observed_at"] < at(-30)]
+    stepwise = new_store(write_input(tmp_path / "in", **tables | {"post_polls": early}))
+    at_once = new_store(awkward_dir)
+    ingest.run_ingest(stepwise)
+    write_input(tmp_path / "in", **tables)
+    for store in (stepwise, at_once):
+        ingest.run_ingest(store)
+    assert snapshot(stepwise, PRODUCTS, PRODUCT_COUNTS) == snapshot(at_once, PRODUCTS, PRODUCT_COUNTS)
+    nameless = at_once.read(POST_POLLS).where("product_id IS NULL").distinct()
+    assert bag(stepwise.read(ingest.REJECTED_POLLS)) == bag(nameless)
+    written = spark.read.parquet(*stepwise.output.find("commits/00000002/products.*"))
+    assert 0 < written.count() < stepwise.read(PRODUCTS).count() / 4
+
+
 def test_the_outbox_takes_no_message_twice_even_if_the_ledger_is_lost(spark, new_store, awkward_dir):
     store = new_store(awkward_dir)
     ledger = store.read(NOTIFICATIONS)

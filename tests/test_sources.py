@@ -97,6 +97,11 @@ def test_the_signup_log_keeps_what_it_holds(spark, tmp_path):
     assert_rows(read_signup_log(spark, str(tmp_path)), zip(entries))
 
 
+def test_a_typed_byte_order_mark_survives_at_the_start_of_a_file(spark, tmp_path):
+    append_signups(frame(spark, SIGNUPS.schema, [(1, at(0), "\ufeffa"), (2, at(0), "\ufeffb")]), str(tmp_path))
+    assert_rows(read_signup_log(spark, str(tmp_path)), [("\ufeffa",), ("\ufeffb",)])
+
+
 def test_archiving_a_day_again_replaces_only_that_day(spark, tmp_path):
     def polls(*deliveries):
         rows = [{"seq": seq, "observed_at": at(0), "feed_day": date(2024, 3, day)} for seq, day in deliveries]
