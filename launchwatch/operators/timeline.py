@@ -21,48 +21,61 @@ MIN_SLICE_ROWS = 1_000
 # A key is cut after each run of this many samples. More of them make the slices more even.
 _SAMPLES_PER_SLICE = 8
 
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_NEAREST = "coalesce({own}, {others})"
+_ADD = "coalesce({own}, 0) + coalesce({others}, 0)"
+
 
 @dataclass(frozen=True)
 class Fold:
-    """A value taken from all rows of the same key before each row, or after it.
+    """A ``value`` taken from the rows of the same key before each row, or after it, as three SQL templates.
 
-    ``function`` is the aggregate, and ``merge`` joins its result for the row's own slice with that for the others.
+    ``window`` takes it from the other rows of a slice, ``total`` sums up a whole slice, and ``merge`` joins the
+    result for a row's own slice with that for the other slices.
     """
 
-    function: str
     value: str
+    window: str
+    total: str
     merge: str
-    backward: bool = False
+
+    def over(self, value: str, partition: Sequence[str], order: Sequence[str]) -> str:
+        """The window expression, applied to ``value``."""
+        start = f"PARTITION BY {', '.join(partition)} ORDER BY "
+        backwards = ", ".join(f"{column} DESC" for column in order)
+        return self.window.format(value=value, forwards=start + ", ".join(order), backwards=start + backwards)
 
 
 def row_before(*columns: str) -> Fold:
     """A struct of ``columns`` from the previous row, null for a key's first row."""
-    return Fold("last", f"struct({', '.join(columns)})", "coalesce({own}, {others})")
+    return Fold(f"struct({', '.join(columns)})", "lag({value}) OVER ({forwards})", "max_by({value}, {at})", _NEAREST)
 
 
 def row_after(*columns: str) -> Fold:
     """A struct of ``columns`` from the next row, null for a key's last row."""
-    return Fold("last", f"struct({', '.join(columns)})", "coalesce({own}, {others})", backward=True)
+    return Fold(f"struct({', '.join(columns)})", "lead({value}) OVER ({forwards})", "min_by({value}, {at})", _NEAREST)
 
 
 def count_before() -> Fold:
     """The number of earlier rows."""
-    return Fold("sum", "1", "coalesce({own}, 0) + coalesce({others}, 0)")
+    return Fold("1", f"sum({{value}}) OVER ({{forwards}} {_EARLIER})", "sum({value})", _ADD)
 
 
 def count_after() -> Fold:
-    """The number of later rows."""
-    return Fold("sum", "1", "coalesce({own}, 0) + coalesce({others}, 0)", backward=True)
+    """The number of later rows. Counting them as the rest of the total saves sorting the rows backwards."""
+    rest = f"sum({{value}}) OVER ({{forwards}} {_ALL}) - sum({{value}}) OVER ({{forwards}} ROWS UNBOUNDED PRECEDING)"
+    return Fold("1", rest, "sum({value})", _ADD)
 
 
 def max_before(column: str) -> Fold:
     """The greatest value in the earlier rows."""
-    return Fold("max", column, "greatest({own}, {others})")
+    return Fold(column, f"max({{value}}) OVER ({{forwards}} {_EARLIER})", "max({value})", "greatest({own}, {others})")
 
 
 def min_after(column: str) -> Fold:
     """The smallest value in the later rows."""
-    return Fold("min", column, "least({own}, {others})", backward=True)
+    return Fold(column, f"min({{value}}) OVER ({{backwards}} {_EARLIER})", "min({value})", "least({own}, {others})")
 
 
 class Timeline:
@@ -103,7 +116,7 @@ class Timeline:
         """Add one column per fold. Folding the result again, filtered or not, does not shuffle it again."""
         partition = [self._key, "_slice"] if self._cuts else [self._key]
         rows = self._sliced(rows) if self._cuts else rows
-        own = [f"{_running(fold, fold.value, partition, self._order)} AS {name}" for name, fold in folds.items()]
+        own = [f"{fold.over(fold.value, partition, self._order)} AS {name}" for name, fold in folds.items()]
         folded = rows.selectExpr("*", *own)
         if self._cuts:
             # At most one row per cut and hot key, so its size follows the number of partitions, not of rows.
@@ -143,22 +156,12 @@ class Timeline:
 
     def _other_slices(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
         """Per slice of a hot key, each fold over the key's slices before it, or after it."""
-        totals = [F.expr(f"{self._total(fold)} AS _{name}") for name, fold in folds.items()]
-        running = [f"{_running(fold, f'_{name}', [self._key], ['_slice'])} AS _{name}" for name, fold in folds.items()]
+        at = f"struct({', '.join(self._order)})"
+        totals = [F.expr(f"{fold.total.format(value=fold.value, at=at)} AS _{name}") for name, fold in folds.items()]
+        running = [f"{fold.over(f'_{name}', [self._key], ['_slice'])} AS _{name}" for name, fold in folds.items()]
         slices = rows.where(self._is_hot()).groupBy(self._key, "_slice").agg(*totals)
         return slices.selectExpr(self._key, "_slice", *running)
 
-    def _total(self, fold: Fold) -> str:
-        if fold.function == "last":
-            return f"{'min_by' if fold.backward else 'max_by'}({fold.value}, struct({', '.join(self._order)}))"
-        return f"{fold.function}({fold.value})"
-
-
-def _running(fold: Fold, value: str, partition: Sequence[str], order: Sequence[str]) -> str:
-    ordering = ", ".join(f"{column} DESC" if fold.backward else column for column in order)
-    frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return f"{fold.function}({value}) OVER (PARTITION BY {', '.join(partition)} ORDER BY {ordering} {frame})"
-
 
 def versions(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Collapse each key's runs of equal ``values`` into validity intervals over the first ``order`` column.

@@ -43,7 +43,7 @@ def replay(store: TableStore, table: Table, columns: Sequence[str] | None = None
     files = len(rows.inputFiles())
     if files < batches:
         first, last = span_of(rows, "seq")
-        part = F.expr(f"width_bucket(seq, {first}, {last} + 1D, {batches}) AS part")
+        part = F.expr(f"(CAST(seq AS decimal(20)) - ({first})) * {batches} DIV {max(last - first, 0) + 1} AS part")
         folder = f"{scratch_folder(store.spark, table.name)}/data"
         rows.select(*columns, part).write.parquet(folder, partitionBy="part")
         files = len(Folder(store.spark, folder).find("part=*/*.parquet"))

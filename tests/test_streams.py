@@ -1,6 +1,7 @@
 """The streams, with shuffled deliveries, restarts and replayed batches."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 
@@ -100,14 +101,24 @@ STREAMS = {
 }
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_order_restarts_and_replays_do_not_change_the_result(spark, awkward_dir, tmp_path, name):
-    start, tables, result = STREAMS[name]
+@pytest.fixture(scope="module")
+def disturbed(spark, awkward_dir, tmp_path_factory):
+    """Each stream's result after three deliveries in random order, with a crash in the second."""
     rows = awkward_tables()
-    stream = Deliveries(spark, awkward_dir, tmp_path, start, *tables)
-    for part in range(3):
-        stream.deliver(*(rows[table.name][part::3] for table in tables), crash=part == 1)
-    assert_matches_statement(result(stream.store), name, awkward_dir)
+
+    def run(folder, start, tables, result):
+        stream = Deliveries(spark, awkward_dir, folder, start, *tables)
+        for part in range(3):
+            stream.deliver(*(rows[table.name][part::3] for table in tables), crash=part == 1)
+        return result(stream.store)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, tmp_path_factory.mktemp(name), *stream) for name, stream in STREAMS.items()}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_order_restarts_and_replays_do_not_change_the_result(disturbed, awkward_dir, name):
+    assert_matches_statement(disturbed[name].result(), name, awkward_dir)
 
 
 def test_a_late_poll_joins_two_sessions_and_a_copy_counts_once(spark, empty_dir, tmp_path):
