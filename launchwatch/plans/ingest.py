@@ -64,6 +64,7 @@ def run_backfill(
     """Ingest the raw feed files of a range of days, by default all, and return the ids of the products in them.
 
     Broken lines, bodies without a list of posts and posts without an id are set aside in ``rejected_posts``.
+    Stored counts carry no time and are overwritten even by old files, so backfill before ingesting newer polls.
     """
     days = [None if back is None else feed_day_at(as_of, time_zone, back) for back in (from_days_ago, to_days_ago)]
     posts = unpack_posts(read_feed_pages(store.spark, feed_dir, *days))
@@ -86,6 +87,7 @@ def run_daily_ingest(store: TableStore, max_days: int | None = None) -> None:
 
     Each day's products, counts and log row are one commit, so a day is finished exactly if it is in the log.
     The backlog is read and compared with the stored tables once; a day then only writes its own changes.
+    A finished day is not looked at again, so use this for days whose polls have all landed.
     """
     polls = store.read(POST_POLLS)
     backlog = absent_from(polls.select("feed_day").distinct(), store.read(INGEST_LOG), INGEST_LOG.key)

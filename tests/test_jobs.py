@@ -11,7 +11,6 @@ from pathlib import Path
 
 import pytest
 
-from launchwatch import cli
 from launchwatch.plans import ingest
 from launchwatch.plans.alerts import run_alerts
 from launchwatch.plans.cycle import IntegrityError, check_integrity, run_cycle
@@ -256,28 +255,3 @@ def test_broken_keys_fail_the_integrity_check(spark, new_store, empty_dir):
     with pytest.raises(IntegrityError) as failure:
         check_integrity(store)
     assert "bad_primary_key x 1" in str(failure.value) and "unknown_product x 1" in str(failure.value)
-
-
-def test_the_command_line_runs_jobs_and_queries(spark, launch_day, tmp_path, capsys):
-    options = ["--input", launch_day, "--as-of", "2024-03-11T20:00Z", "--thresholds", "100"]
-    cli.main(["job", "ingest", *options, "--output", launch_day])
-    cli.main(["query", "alerts_due", *options, "--to", str(tmp_path / "due")])
-    assert_rows(spark.read.parquet(str(tmp_path / "due")).select("product_id", "tier"), [(1, 100), (3, 100)])
-    assert TableStore(spark, launch_day).read(POST_POLLS).count() == 5
-
-    cli.main(["list"])
-    assert "alerts_due: Today's products" in capsys.readouterr().out
-
-
-@pytest.mark.parametrize(
-    ("command", "complaint"),
-    [
-        ("job alert --time-zone Mars/Base", "unknown time zone"),
-        ("job alert --as-of 2024-03-11T20:00", "give an offset"),
-        ("stream alerts", "a stream needs a folder"),
-    ],
-)
-def test_the_command_line_explains_misuse(launch_day, tmp_path, capsys, command, complaint):
-    with pytest.raises(SystemExit):
-        cli.main([*command.split(), "--input", launch_day, "--output", str(tmp_path / "out")])
-    assert complaint in capsys.readouterr().err

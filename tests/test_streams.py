@@ -121,6 +121,22 @@ def test_order_restarts_and_replays_do_not_change_the_result(disturbed, awkward_
     assert_matches_statement(disturbed[name].result(), name, awkward_dir)
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, empty_dir, tmp_path):
+    store, landing = TableStore(spark, empty_dir, str(tmp_path / "out")), tmp_path / "polls"
+    landing.mkdir()
+    stream = alerts.start_alerts(store, read_stream(spark, POST_POLLS, str(landing)), every="200 milliseconds")
+    try:
+        for seq, votes in enumerate([60, 130]):
+            write_rows(tmp_path / "arriving.parquet", POST_POLLS, [poll(seq, 1, votes)])
+            (tmp_path / "arriving.parquet").rename(landing / f"{seq}.parquet")
+            # The first wait can end with a look for files that began before this one landed.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(store.read(alerts.LIVE_ALERTS).select("tier", "votes_count"), [(50, 60), (100, 130)])
+
+
 def test_a_late_poll_joins_two_sessions_and_a_copy_counts_once(spark, empty_dir, tmp_path):
     stream = Deliveries(spark, empty_dir, tmp_path, activity.start_sessions, POST_POLLS)
     stream.deliver([poll(1, 1, 5), poll(2, 7, None)])
