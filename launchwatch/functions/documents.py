@@ -17,11 +17,6 @@ def json_object(text: Column | str, fields: str) -> Column:
     return F.transform(F.array(pair), lambda both: F.when((F.size(both) == 2) & both[1].isNull(), both[0]))[0]
 
 
-def once(value: Column) -> Column:
-    """Select a costly value so that later filters on it reuse it instead of computing it again."""
-    return F.explode(F.array(value))
-
-
 def poster_id(poster: Column | str) -> Column:
     """The integer id in a launch's poster JSON, or null."""
     return json_object(poster, "id bigint")["id"]

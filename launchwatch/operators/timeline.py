@@ -113,7 +113,10 @@ class Timeline:
         return self._sliced(self.thin_out(rows).drop("copies")).repartition(self._key, "_slice").distinct()
 
     def fold(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold. Folding the result again, filtered or not, does not shuffle it again."""
+        """Add one column per fold.
+
+        Where there are cuts the result also keeps ``_slice``, so that folding it again needs no second shuffle.
+        """
         partition = [self._key, "_slice"] if self._cuts else [self._key]
         rows = self._sliced(rows) if self._cuts else rows
         own = [f"{fold.over(fold.value, partition, self._order)} AS {name}" for name, fold in folds.items()]

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchwatch.functions.days import HOUR, elapsed
-from launchwatch.functions.documents import once, poster_id
+from launchwatch.functions.documents import poster_id
+from launchwatch.functions.reuse import once
 from launchwatch.functions.urls import domain_key
 from launchwatch.steps.ingest import counted
 from launchwatch.steps.lookups import REDIRECT, of_service

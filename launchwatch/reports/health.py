@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchwatch.functions.days import SECOND, elapsed, local_date
-from launchwatch.functions.documents import json_object, once
+from launchwatch.functions.documents import json_object
+from launchwatch.functions.reuse import once
 from launchwatch.operators.joins import flag_present
 from launchwatch.operators.keyed import earliest_per_key, insert_absent, latest_per_key
 from launchwatch.operators.timeline import Timeline, max_before

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchwatch.functions.days import local_date
-from launchwatch.functions.documents import once, poster_id
+from launchwatch.functions.documents import poster_id
+from launchwatch.functions.reuse import once
 from launchwatch.functions.tiers import vote_tier
 from launchwatch.functions.urls import domain_key
 from launchwatch.operators.timeline import Timeline, count_after, count_before, row_before

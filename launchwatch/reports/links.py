@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchwatch.functions.documents import once
+from launchwatch.functions.reuse import once
 from launchwatch.functions.urls import domain_key, origin
 from launchwatch.operators.chains import follow_chains
 from launchwatch.operators.joins import spread_join

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchwatch.functions.days import iso_date, iso_instant
-from launchwatch.functions.documents import json_object, once, poster_id
+from launchwatch.functions.documents import json_object, poster_id
+from launchwatch.functions.reuse import once
 from launchwatch.operators.keyed import OBSERVED, latest_per_key
 
 FEED_ENDPOINT = "posts"

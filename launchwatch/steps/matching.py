@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchwatch.functions.documents import json_object, once
+from launchwatch.functions.documents import json_object
+from launchwatch.functions.reuse import once
 from launchwatch.functions.urls import bare_site, directory_slug, domain_key, is_top_level
 from launchwatch.operators.joins import spread_join
 from launchwatch.operators.keyed import OBSERVED, absent_from, latest_per_key, upsert
