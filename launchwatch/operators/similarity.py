@@ -18,9 +18,9 @@ from launchwatch.functions.text import jaccard, squeezed, trigrams
 from launchwatch.operators.joins import spread_join
 from launchwatch.session import materialize
 
-# Each further trigram in a signature makes chance meetings about ten times rarer and signatures about twice as
-# many. These are the numbers of names from which a third, fourth and fifth trigram pay off.
-_WIDEN_FROM = (10**7, 2 * 10**8, 4 * 10**9)
+# A third trigram in each signature makes chance meetings four times rarer and the signatures over twice as many.
+# Meetings grow with the square of the names, so that pays off from about this many.
+_WIDEN_FROM = 50_000_000
 
 # A name so long that it would have more signatures than this uses narrower ones.
 _SIGNATURE_BUDGET = 250
@@ -48,8 +48,7 @@ def similar_names(
         )
     )
     if width is None:
-        total = names.count()
-        width = 2 + sum(total >= step for step in _WIDEN_FROM)
+        width = 2 if names.count() < _WIDEN_FROM else 3
     left_names, right_names = names.where("is_left"), names.where("NOT is_left")
 
     pairs = _candidates(left_names, right_names, threshold - _SLACK, width)
