@@ -46,11 +46,20 @@ def one_per_id(rows: DataFrame) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.max(F.struct("*")).alias("row")).select("row.*")
 
 
+def join_texts(docs: DataFrame, facts: DataFrame, on: str | list[str] | Column = "doc_id", how: str = "inner") -> DataFrame:
+    """Join rows that hold text with narrow rows about them, by a key that is spread evenly.
+
+    The narrow side grows with the corpus, so it is never broadcast. It is hashed per partition, which spares Spark
+    from sorting the text.
+    """
+    return docs.join(facts.hint("shuffle_hash"), on, how)
+
+
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` except those with the ``doc_id``, null or not, and the ``text_hash`` of an unwanted one."""
     unwanted = unwanted.select(F.struct("doc_id", "text_hash").alias("row"))
     row = F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(text_of()).alias("text_hash"))
-    return docs.join(unwanted, row == unwanted["row"], "left_anti")
+    return join_texts(docs, unwanted, row == unwanted["row"], "left_anti")
 
 
 def text_bytes(docs: DataFrame) -> int:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchwatch.llm.arrays import RollingHash, changes, chunks, flat_bytes
-from launchwatch.llm.corpus import one_per_id, settle, text_bytes, texts, with_computed
+from launchwatch.llm.corpus import join_texts, one_per_id, settle, text_bytes, texts, with_computed
 from launchwatch.llm.repeats import occurrences, repeated_keys
 from launchwatch.llm.run_index import RunIndex
 from launchwatch.llm.spans import gaps, merge_spans, with_spans
@@ -92,7 +92,7 @@ def _passages(docs: DataFrame, pieces: DataFrame, min_bytes: int, anchor_bytes:
     housed = spread_join(repeated, homes, "key").withColumn("stretch", F.expr(f"start div {_WIDE_HOME}"))
     ranges = merge_spans(housed.repartition("doc_id"), "doc_id", "stretch", "home")
     ranges = ranges.groupBy("doc_id").agg(F.expr("collect_list(struct(home, start, end)) AS ranges"))
-    located = with_computed(docs.join(ranges, "doc_id"), data="cast(text AS binary)")
+    located = with_computed(join_texts(docs, ranges), data="cast(text AS binary)")
     located = located.select("doc_id", "data", F.inline("ranges"))
     return located.selectExpr("home", "doc_id", "start", "end", "substring(data, start + 1, end - start) AS text")
 
@@ -122,7 +122,7 @@ def _collapse(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
     copies = passages.groupBy("home", "digest").agg(F.count("*").alias("copies"), first).where("copies > 1")
     copied = settle(spread_join(passages.drop("text"), copies, ["home", "digest"]).drop("digest", "copies"))
     later = copied.where("struct(doc_id, start) != first")
-    distinct = passages.join(later, ["home", "doc_id", "start"], "left_anti").drop("digest")
+    distinct = join_texts(passages, later, ["home", "doc_id", "start"], "left_anti").drop("digest")
     return copied.select("doc_id", "start", "end"), distinct
 
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchwatch.llm.corpus import one_per_id, settle, texts, with_computed, with_offsets, words
+from launchwatch.llm.corpus import join_texts, one_per_id, settle, texts, with_computed, with_offsets, words
 from launchwatch.operators.joins import spread_join
 
 _SHUFFLE_ROUNDS = 48
@@ -44,14 +44,14 @@ class Mixture:
         wanted = self.pieces.groupBy("doc_id").agg(F.expr("collect_list(struct(*)) AS pieces"))
         cut = """inline(transform(pieces, piece -> struct(
             piece.shard, piece.slot, piece.at, slice(words, piece.first_word + 1, piece.n_words) AS words)))"""
-        filled = with_computed(one_per_id(texts(docs)).join(wanted, "doc_id"), words=words()).selectExpr(cut)
+        filled = with_computed(join_texts(one_per_id(texts(docs)), wanted), words=words()).selectExpr(cut)
         in_order = F.expr("flatten(sort_array(collect_list(struct(at, words))).words) AS words")
         return filled.groupBy("shard", "slot").agg(in_order)
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """The mix in uncut rows of ``docs``: each as often as its middle word is taken, so never if it has no word."""
         middles = self.pieces.where("first_word <= size div 2 AND size div 2 < first_word + n_words")
-        return one_per_id(docs).join(middles.select("doc_id"), "doc_id").to(docs.schema)
+        return join_texts(one_per_id(docs), middles.select("doc_id")).to(docs.schema)
 
 
 def cycling_weights(*cycle: float) -> Column:

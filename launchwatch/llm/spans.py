@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from launchwatch.llm.corpus import join_texts
+
 
 def merge_spans(spans: DataFrame, *keys: str) -> DataFrame:
     """The maximal spans that overlapping or touching ones make up, within each value of ``keys``."""
@@ -19,7 +21,7 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     merged = merge_spans(spans, "doc_id").groupBy("doc_id")
     listed = merged.agg(F.expr("sort_array(collect_list(struct(start, end))) AS spans"))
     return (
-        docs.join(listed, "doc_id", "left")
+        join_texts(docs, listed, how="left")
         .withColumn("spans", F.expr("coalesce(spans, array())"))
         .withColumn("n_removed", F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)"))
     )

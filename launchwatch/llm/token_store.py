@@ -102,7 +102,7 @@ class TokenStore:
         keys = keys.selectExpr("bigint(doc_id)", "bigint(copy)" if "copy" in keys.columns else "0L AS copy").dropna()
         parts = _with_index_part(keys, self.index_parts).groupBy("part")
         places = parts.applyInArrow(look_up, "doc_id long, copy long, shard int, offset long, length int")
-        places = places.repartitionById(len(self.shard_starts), "shard").sortWithinPartitions("shard", "offset")
+        places = places.repartitionById(len(self.shard_starts) or 1, "shard").sortWithinPartitions("shard", "offset")
         return places.mapInArrow(read, "doc_id long, copy long, shard int, start long, n_tokens long, ids binary")
 
     def _index(self, part: int) -> tuple[PerfectHash, np.ndarray]:
