@@ -31,7 +31,7 @@ log = logging.getLogger(__name__)
 class LanguageModel:
     """The classifier. Its logits for a text of n bytes are multiplied by ``gain * n / (n + half_bytes)``.
 
-    That makes scores read as probabilities for short and long texts alike. Scores below ``min_score`` are rejected.
+    That makes scores read as probabilities for short and long texts alike. Scores up to ``min_score`` are rejected.
     """
 
     languages: tuple[str, ...]
@@ -51,8 +51,8 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of at most ``max_examples`` distinct rows, shared evenly by the languages.
 
     Rows without a ``lang`` or without a letter teach nothing. With no other row, the model calls everything
-    undetermined. A fifth of the examples is held back to calibrate the scores, and to find the lowest score at which
-    ``target_precision`` of the accepted texts, cut to many lengths, are right.
+    undetermined. A fifth of the examples is held back to calibrate the scores, and to find the score above which
+    ``target_precision`` of them are right, whichever length they are cut to.
     """
     examples = _examples(labelled, max_examples, seed)
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
@@ -92,7 +92,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             has_letter = pc.match_substring_regex(chunk["text"], r"\pL").to_numpy(zero_copy_only=False)
             language = np.where(has_letter, np.array(model.languages, object)[chances.argmax(axis=1)], UNDETERMINED)
             score = chances.max(axis=1) * (language != UNDETERMINED)
-            columns = [chunk["doc_id"], pa.array(language, pa.string()), score, (score > 0) & (score >= model.min_score)]
+            columns = [chunk["doc_id"], pa.array(language, pa.string()), score, score > model.min_score]
             yield pa.record_batch(columns, ["doc_id", "lang_pred", "score", "accepted"])
 
     return texts(docs).mapInArrow(identify, "doc_id long, lang_pred string, score double, accepted boolean")
@@ -159,9 +159,16 @@ def _calibrate(
     grid = (replace(model, gain=2 ** (gain / 2), half_bytes=4.0**half) for gain in range(-8, 7) for half in range(5))
     model = min(grid, key=surprise)
     chances = model.probabilities(logits, sizes)
-    order = np.argsort(-chances.max(axis=1), kind="stable")
-    precision = np.cumsum(chances.argmax(axis=1)[order] == labels[order]) / np.arange(1, len(order) + 1)
-    return replace(model, min_score=float(chances.max(axis=1)[order][precision >= target_precision].min(initial=1)))
+    scores, right = chances.max(axis=1).reshape(cut.shape), (chances.argmax(axis=1) == labels).reshape(cut.shape)
+    return replace(model, min_score=max(_last_rejected(*length, target_precision) for length in zip(scores, right)))
+
+
+def _last_rejected(scores: np.ndarray, right: np.ndarray, target_precision: float) -> float:
+    """The highest score that has to be rejected for the rest to reach the precision; 0 if none has to."""
+    order = np.argsort(-scores, kind="stable")
+    counts = np.arange(1, len(order) + 1)
+    accepted = counts[np.cumsum(right[order]) >= target_precision * counts].max(initial=0)
+    return float(np.append(scores[order], 0)[accepted])
 
 
 def _letters(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
