@@ -1,18 +1,20 @@
 """Flagging launches whose votes look bought.
 
 An honest launch gains votes fastest at the start and slows down from there; bought votes arrive all at once.
-Each step of a vote curve is compared with the product's own pace so far. How that ratio is spread at each age
-is learned from all launches, with quantiles, so that the cheats among them do not widen what counts as normal.
+Each step from one poll to the next is compared with the product's own pace so far, and the votes that it had at
+its first poll with its pace just after. How that ratio is spread at each age is learned from all launches, with
+quantiles, so that the cheats among them do not widen what counts as normal.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchwatch.functions.days import HOUR, SECOND, elapsed, floor_time
+from launchwatch.functions.days import HOUR, SECOND, elapsed
 from launchwatch.functions.tiers import vote_tier
-from launchwatch.operators.keyed import earliest, latest, latest_per_key
+from launchwatch.operators.keyed import OBSERVED, latest_per_key
+from launchwatch.operators.timeline import Timeline, max_before, min_after, row_after, row_before
 from launchwatch.rules import THRESHOLDS
 from launchwatch.session import materialize
 from launchwatch.steps.ingest import counted
@@ -31,67 +33,74 @@ _MIN_SPREAD = 0.2
 def suspicious_vote_bursts(
     polls: DataFrame, min_score: float = 3.5, min_excess_votes: int = 15, thresholds: Sequence[int] = THRESHOLDS
 ) -> DataFrame:
-    """Each product's most unusual step, and whether it is ``suspicious``. Products seen in one hour only have none.
+    """The most unusual step of each product that has votes, and whether it is ``suspicious``.
 
     ``score`` is the number of standard deviations by which the step's ``gain`` exceeds the ``expected_gain``.
     ``tier_gained`` is the alert tier that the step reached, and ``fell_back`` tells that votes were later removed.
+    A product with a single poll has no pace to compare with, so its score is null and it is not suspicious.
     """
     steps = materialize(vote_steps(polls))
     # One row per age band, of which there is a fixed number.
     normal = F.broadcast(normal_surges(steps))
+    expected = f"(gain_at_pace + {_SMOOTHING}) * exp(typical) - {_SMOOTHING}"
     scored = (
-        steps.join(normal, "age_band")
+        steps.join(normal, "age_band", "left")
         .withColumn("tier", vote_tier("votes_count", thresholds))
         .selectExpr(
             "product_id",
             "observed_at AS burst_at",
             "votes_count",
             "gain",
-            f"greatest((gain_at_pace + {_SMOOTHING}) * exp(typical) - {_SMOOTHING}, 0) AS expected_gain",
+            f"nvl2(surge, greatest({expected}, 0), NULL) AS expected_gain",
             "(surge - typical) / spread AS score",
             "if(votes_count - gain <= tier, tier, NULL) AS tier_gained",
             "coalesce(lowest_after < votes_count, false) AS fell_back",
         )
         .withColumn("suspicious", F.expr(f"score >= {min_score} AND gain - expected_gain >= {min_excess_votes}"))
+        .fillna(False, ["suspicious"])
     )
     return latest_per_key(scored, ["product_id"], scored.columns[1:], order=["suspicious", "score", "burst_at"])
 
 
 def vote_steps(polls: DataFrame) -> DataFrame:
-    """The steps between a product's last polls of successive hours, each with its ``surge``.
+    """The step that led to each poll, from the poll before it or from the launch, with its ``surge``.
 
     The surge is the logarithm of the gain over the gain that the product's average pace so far would have brought.
     A few votes say little about a pace, so it is taken at the upper end of what they are consistent with.
     Gains count from the highest earlier count, so that recovering from a dip is not mistaken for a burst.
     """
-    hours = (
-        counted(polls)
-        .where("votes_count >= 0")
-        .groupBy("product_id", floor_time("observed_at").alias("hour"))
-        .agg(
-            earliest(["least(observed_at, created_at) AS at"]).alias("start"),
-            latest(["observed_at", "votes_count"]).alias("closing"),
-        )
+    # The start is negated so that the greatest value before a row is the earliest start.
+    columns = "greatest(votes_count, 0) AS votes_count", "-unix_micros(least(observed_at, created_at)) AS start"
+    votes = materialize(counted(polls).selectExpr("product_id", *OBSERVED, *columns))
+    timeline = Timeline(votes, "product_id", OBSERVED)
+    steps = timeline.fold(
+        timeline.distinct(votes),
+        before=row_before("observed_at"),
+        after=row_after("observed_at", "votes_count"),
+        peak_before=max_before("votes_count"),
+        start_before=max_before("start"),
+        lowest_after=min_after("votes_count"),
     )
-    curve = Window.partitionBy("product_id").orderBy("hour")
-    before = curve.rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy("product_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    since = F.lag("closing.observed_at").over(curve)
+    launched = F.timestamp_micros(-F.greatest("start", "start_before"))
+    band = f"least(floor(log2(greatest({{}}, 1))), {_LAST_AGE_BAND})"
+    pace = "try_divide(pow(sqrt({} + 1) + 1, 2), {})"
+    pace_so_far, pace_after = pace.format("peak_before", "age"), pace.format("abs(after.votes_count - votes_count)", "wait")
     return (
-        hours.select(
-            "product_id",
-            "closing.*",
-            F.max("closing.votes_count").over(before).alias("peak_before"),
-            F.min("closing.votes_count").over(after).alias("lowest_after"),
-            F.greatest(elapsed(F.first("start.at").over(curve), since, HOUR), F.lit(SECOND / HOUR)).alias("age"),
-            elapsed(since, "closing.observed_at", HOUR).alias("duration"),
+        steps.select(
+            "*",
+            F.greatest(elapsed(launched, "before.observed_at", HOUR), F.lit(SECOND / HOUR)).alias("age"),
+            elapsed(F.coalesce("before.observed_at", launched), "observed_at", HOUR).alias("duration"),
+            elapsed("observed_at", "after.observed_at", HOUR).alias("wait"),
         )
-        .where("peak_before IS NOT NULL")
         .selectExpr(
-            "*",
-            "greatest(votes_count - peak_before, 0) AS gain",
-            "pow(sqrt(peak_before + 1) + 1, 2) / age * duration AS gain_at_pace",
-            f"least(floor(log2(greatest(age, 1))), {_LAST_AGE_BAND}) AS age_band",
+            "product_id",
+            "observed_at",
+            "votes_count",
+            "lowest_after",
+            "greatest(votes_count - coalesce(peak_before, 0), 0) AS gain",
+            f"nvl2(before, {pace_so_far} * duration, {pace_after} * nullif(duration, 0)) AS gain_at_pace",
+            # First steps have bands of their own, by how long they took.
+            f"nvl2(before, {band.format('age')}, -1 - {band.format('duration')}) AS age_band",
         )
         .withColumn("surge", F.expr(f"ln((gain + {_SMOOTHING}D) / (gain_at_pace + {_SMOOTHING}))"))
     )

@@ -1,8 +1,9 @@
 """Naming a product's company from text alone, for launches whose site reveals nothing.
 
-A company goes by its brand, the rarest word of its name. A product's candidates are the companies whose brand
-resembles a word of its name, and the company with most launches, which is right for app store pages. A logistic
-model, trained on the confirmed links, then weighs name, tagline and popularity. URLs play no part.
+Every word of a company's name is a clue to it, and a word that many companies have is also combined with each other
+word of the name and the pitch. A product's candidates are the companies that its name and tagline have a clue to,
+and the company with most launches, which is right for app store pages. A logistic model, trained on the confirmed
+links, then weighs the rarity of the clues, name, tagline and popularity. URLs play no part.
 """
 
 from datetime import datetime
@@ -18,12 +19,16 @@ from launchwatch.operators.similarity import similar_names
 from launchwatch.session import materialize
 from launchwatch.steps.matching import describe_companies, linked_companies
 
-# The trigram similarity from which a word resembles a brand.
-BRAND_SIMILARITY = 0.6
+# The trigram similarity from which a word of a product's name resembles one of a company's.
+WORD_SIMILARITY = 0.6
+
+# A clue that more companies than this have cannot tell them apart.
+COMMON_FROM = 20
 
 _FEATURES = (
     "similarity",
     "similarity = 0",
+    "rarity",
     "name_overlap",
     "pitch_overlap",
     "if(similarity = 0, 0, log1p(other_launches))",
@@ -65,39 +70,47 @@ def _company_texts(companies: DataFrame, truth: DataFrame) -> DataFrame:
     return texts.join(launches, "company_id", "left").fillna(0, ["launches"])
 
 
-def _brands(companies: DataFrame) -> DataFrame:
-    uses = companies.selectExpr("company_id", "explode(company_words) AS brand")
-    counted = spread_join(uses, uses.groupBy("brand").count(), "brand")
-    return counted.groupBy("company_id").agg(F.expr("min_by(brand, struct(count, -length(brand), brand)) AS brand"))
-
+def _clues(companies: DataFrame) -> DataFrame:
+    """The companies that each name ``word`` points to, alone or with a ``hint``, and how many ``holders`` it has.
 
-def _candidates(products: DataFrame, companies: DataFrame) -> DataFrame:
-    """Product, company and the ``similarity`` of the company's brand to the product's name.
-
-    Where companies share a brand, each word of their pitches speaks for the most popular one that uses it, and
-    the empty word for the most popular of all. Namesakes are thus told apart without being paired with everybody.
+    A rare clue points to all its holders. All that a common one can say is that the most popular of its holders is
+    the likeliest; the others are reached through their rarer words and combinations.
     """
-    nominees = materialize(
-        companies.join(_brands(companies), "company_id")
-        .selectExpr("brand", "company_id", "launches", "explode(array_append(pitch_words, '')) AS hint")
-        .groupBy("brand", "hint")
-        .agg(F.expr(f"{_MOST_LAUNCHES} AS company_id"))
-    )
-    resembling = similar_names(
-        materialize(products.selectExpr("product_id", "tagline_words", "explode(product_words) AS word")),
-        nominees.where("hint = ''").select("brand"),
-        "word",
-        "brand",
-        BRAND_SIMILARITY,
+
+    def with_holders(clues: DataFrame) -> DataFrame:
+        counts = clues.groupBy("word", "hint").agg(F.expr("count(*) AS holders"), F.expr(f"{_MOST_LAUNCHES} AS best"))
+        return spread_join(clues, counts, ["word", "hint"])
+
+    alone = companies.selectExpr("company_id", "launches", "explode(company_words) AS word", "'' AS hint")
+    alone = materialize(with_holders(alone))
+    combined = (
+        alone.where(f"holders > {COMMON_FROM}")
+        .join(companies.drop("launches"), "company_id")
+        .selectExpr("company_id", "launches", "word", "explode(array_union(company_words, pitch_words)) AS hint")
+        .where("hint != word")
     )
-    hinted = resembling.selectExpr("*", "explode(array_append(tagline_words, '')) AS hint")
+    clues = alone.unionByName(with_holders(combined)).where(f"holders <= {COMMON_FROM} OR company_id = best")
+    return materialize(clues.select("word", "hint", "company_id", "holders"))
+
+
+def _candidates(products: DataFrame, companies: DataFrame) -> DataFrame:
+    """Product, company, the ``similarity`` of their closest name words, and the ``rarity`` of their best clue."""
+    clues = _clues(companies)
+    known = clues.where("hint = ''").selectExpr("word", f"holders > {COMMON_FROM} AS is_common").distinct()
+    typed = materialize(products.selectExpr("product_id", "explode(product_words) AS typed"))
+    # Words that are too short or too foreign to have trigrams can still be equal.
+    equal = spread_join(typed.withColumn("word", F.col("typed")), known, "word").withColumn("similarity", F.lit(1.0))
+    resembling = similar_names(typed, known, "typed", "word", WORD_SIMILARITY).where("typed != word").unionByName(equal)
+    hints = "explode(array_append(if(is_common, array_union(product_words, tagline_words), array()), '')) AS hint"
+    hinted = resembling.join(products, "product_id").selectExpr("product_id", "word", "similarity", hints)
     favourite = F.lit(companies.selectExpr(_MOST_LAUNCHES).first()[0]).cast("bigint")
     return (
-        hinted.join(nominees, ["brand", "hint"])
-        .select("product_id", "company_id", "similarity")
-        .union(products.select("product_id", favourite, F.lit(0.0)))
+        hinted.join(clues, ["word", "hint"])
+        # A product has many combinations, and some of them are bound to be rare by chance.
+        .selectExpr("product_id", "company_id", "similarity", f"if(hint = '', 1, 1 / {COMMON_FROM}) / holders AS rarity")
+        .union(products.select("product_id", favourite, F.lit(0.0), F.lit(0.0)))
         .groupBy("product_id", "company_id")
-        .agg(F.expr("max(similarity) AS similarity"))
+        .agg(F.expr("max(similarity) AS similarity"), F.expr("sqrt(max(rarity)) AS rarity"))
     )
 
 

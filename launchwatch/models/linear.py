@@ -1,5 +1,6 @@
 """Linear and logistic models, trained with Spark ML and scored as plain column expressions."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -7,6 +8,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_log = logging.getLogger(__name__)
+
 # Just enough of a penalty to keep the weights finite where the labels can be separated perfectly.
 _RIDGE = 1e-3
 
@@ -31,6 +34,7 @@ def _fit(examples: DataFrame, features: Sequence[str], label: str, family: str)
     rows = examples.select(array_to_vector(values).alias("features"), F.expr(f"double({label}) AS label")).persist()
     try:
         if not rows.selectExpr("min(label) < max(label)").first()[0]:
+            _log.warning("the examples hold nothing to learn about %s, so a fixed rule is used instead", label)
             return None
         model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-3).fit(rows)
     finally:

@@ -5,6 +5,7 @@ clustered instead, by the words that stand near them far more often than chance
 belongs to the cluster that its words speak for most strongly.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -14,17 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchwatch.functions.text import words
+from launchwatch.operators.joins import spread_join
 from launchwatch.operators.keyed import top_per_key
-from launchwatch.operators.numbering import number_rows
 from launchwatch.rules import THRESHOLDS
 from launchwatch.session import concurrently, materialize
 
-# The model knows at most this many words, which also bounds everything that is broadcast here.
-VOCABULARY_SIZE = 4_096
+_log = logging.getLogger(__name__)
+
+# A word's neighbours are hashed into a vector of this length, however many words there are.
+_DIMENSIONS = 512
 
 # A rarer word is a brand, and one in a greater share of all launches says nothing about their category.
 _MIN_USES = 5
-_MIN_WORD_SHARE = 0.001
 _MAX_WORD_SHARE = 0.15
 
 # Two words belong together if they stand this close in this many launches, and this much more often than by chance.
@@ -68,6 +70,7 @@ def learn_word_topics(texts: DataFrame, topics: int) -> DataFrame:
     contexts = materialize(_word_contexts(texts))
     known_words = contexts.count()
     if known_words < 2 or topics < 2:
+        _log.warning("%d telling words cannot be split into %d topics, so there is only one", known_words, topics)
         return contexts.selectExpr("word", "1 AS topic_id", "evidence", "weight")
 
     def attempt(seed: int):
@@ -76,14 +79,13 @@ def learn_word_topics(texts: DataFrame, topics: int) -> DataFrame:
 
     models = concurrently(texts.sparkSession, *map(attempt, range(_CLUSTERING_ATTEMPTS)))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(contexts).selectExpr("word", "prediction + 1 AS topic_id", "evidence", "weight")
+    return materialize(best.transform(contexts).selectExpr("word", "prediction + 1 AS topic_id", "evidence", "weight"))
 
 
 def assign_topics(texts: DataFrame, word_topics: DataFrame) -> DataFrame:
     """Each product's ``topic_id``, 0 if none of its words is in the model."""
     chosen = (
-        texts.selectExpr("product_id", "explode(array_distinct(words)) AS word")
-        .join(F.broadcast(word_topics), "word")
+        spread_join(texts.selectExpr("product_id", "explode(array_distinct(words)) AS word"), word_topics, "word")
         .groupBy("product_id", "topic_id")
         .agg(F.expr("sum(weight) AS support"))
         .groupBy("product_id")
@@ -93,50 +95,52 @@ def assign_topics(texts: DataFrame, word_topics: DataFrame) -> DataFrame:
 
 
 def _vocabulary(texts: DataFrame, launches: int) -> DataFrame:
-    """The commonest words that could name a category, with their number of ``uses`` and an ``index`` from 1."""
-    frequent = (
+    """All words that could name a category, with their number of ``uses``."""
+    return (
         texts.selectExpr("explode(array_distinct(words)) AS word")
         .groupBy("word")
         .agg(F.expr("count(*) AS uses"))
-        .where(f"uses BETWEEN {max(_MIN_USES, _MIN_WORD_SHARE * launches)}D AND {_MAX_WORD_SHARE * launches}D")
+        .where(f"uses BETWEEN {_MIN_USES} AND {_MAX_WORD_SHARE * launches}D")
         .where(~F.col("word").rlike(rf"^(\d+|{'|'.join(StopWordsRemover.loadDefaultStopWords('english'))})$"))
     )
-    return number_rows(frequent, [F.desc("uses"), "word"], "index").where(f"index <= {VOCABULARY_SIZE}")
 
 
-def _meetings(texts: DataFrame, vocabulary: DataFrame, launches: int) -> DataFrame:
+def _meetings(texts: DataFrame) -> DataFrame:
     """The words that meet more often than by chance, with the ``surprise`` of it as a Poisson log-likelihood ratio."""
-    neighbours = vocabulary.toDF("neighbour", "neighbour_uses", "neighbour_index")
-    return (
+    launches = texts.count()
+    vocabulary = materialize(_vocabulary(texts, launches))
+    pairs = (
         texts.selectExpr("array_distinct(words) AS words")
         .selectExpr("words", "posexplode(words) AS (at, one)")
         .selectExpr("one", f"explode(slice(words, at + 2, {_NEIGHBOURS})) AS other")
         .selectExpr("stack(2, one, other, other, one) AS (word, neighbour)")
-        .join(F.broadcast(vocabulary), "word")
-        .join(F.broadcast(neighbours), "neighbour")
-        .groupBy("word", "uses", "index", "neighbour_uses", "neighbour_index")
+        .groupBy("word", "neighbour")
         .agg(F.expr("count(*) AS met"))
+        .where(f"met >= {_MIN_MEETINGS}")
+    )
+    return (
+        spread_join(spread_join(pairs, vocabulary, "word"), vocabulary.toDF("neighbour", "neighbour_uses"), "neighbour")
         .withColumn("chance", F.expr(f"uses / {launches} * neighbour_uses"))
-        .where(f"met >= {_MIN_MEETINGS} AND met >= {_MIN_LIFT} * chance")
+        .where(f"met >= {_MIN_LIFT} * chance")
         .withColumn("surprise", F.expr("met * ln(met / chance) - met + chance"))
     )
 
 
 def _word_contexts(texts: DataFrame) -> DataFrame:
-    """Per word, a vector of how surprisingly often it meets each other word."""
-    launches = texts.count()
-    vocabulary = _vocabulary(texts, launches)
+    """Per word, a hashed vector of how surprisingly often it meets each other word."""
+    meetings = materialize(_meetings(texts))
+    totals = meetings.groupBy("word", "uses").agg(F.expr("max(surprise) AS closest"), F.expr("sum(surprise) AS evidence"))
     # A word counts as its own closest neighbour, so that two words which only meet each other look alike.
-    component = "sqrt(if(at = index, closest, coalesce(met[at], 0)))"
-    vector = array_to_vector(F.expr(f"transform(sequence(1L, {vocabulary.count()}L), at -> {component})"))
+    neighbours = meetings.select("word", "neighbour", "surprise").union(totals.select("word", "word", "closest"))
+    components = (
+        neighbours.groupBy("word", F.expr(f"pmod(hash(neighbour), {_DIMENSIONS}) AS at"))
+        .agg(F.expr("sum(sqrt(surprise)) AS component"))
+        .groupBy("word")
+        .agg(F.expr("map_from_entries(collect_list((at, component))) AS components"))
+    )
+    vector = array_to_vector(F.expr(f"transform(sequence(0, {_DIMENSIONS - 1}), at -> coalesce(components[at], 0))"))
     return (
-        _meetings(texts, vocabulary, launches)
-        .groupBy("word", "uses", "index")
-        .agg(
-            F.expr("map_from_entries(collect_list((neighbour_index, surprise))) AS met"),
-            F.expr("max(surprise) AS closest"),
-            F.expr("sum(surprise) AS evidence"),
-        )
+        totals.join(components, "word")
         .select("word", "evidence", F.expr("evidence / uses AS weight"), vector.alias("features"))
         .sortWithinPartitions("word")
     )

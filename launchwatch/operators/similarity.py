@@ -18,10 +18,6 @@ from launchwatch.functions.text import jaccard, squeezed, trigrams
 from launchwatch.operators.joins import spread_join
 from launchwatch.session import materialize
 
-# A third trigram in each signature makes chance meetings four times rarer and the signatures over twice as many.
-# Meetings grow with the square of the names, so that pays off from about this many.
-_WIDEN_FROM = 50_000_000
-
 # A name so long that it would have more signatures than this uses narrower ones.
 _SIGNATURE_BUDGET = 250
 
@@ -30,12 +26,13 @@ _SLACK = 1e-9
 
 
 def similar_names(
-    left: DataFrame, right: DataFrame, left_name: str, right_name: str, threshold: float, width: int | None = None
+    left: DataFrame, right: DataFrame, left_name: str, right_name: str, threshold: float, width: int = 2
 ) -> DataFrame:
     """All pairs of a left and a right row whose names have a ``similarity`` of at least ``threshold``.
 
     Names are compared in lower case, on ``a-z`` and ``0-9`` only. The two sides have no column name in common.
-    ``width``, the trigrams per signature, affects only the speed and by default follows the number of names.
+    ``width``, the trigrams per signature, affects only the speed: a third makes chance meetings four times rarer
+    and the signatures over twice as many.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -47,8 +44,6 @@ def similar_names(
             .distinct()
         )
     )
-    if width is None:
-        width = 2 if names.count() < _WIDEN_FROM else 3
     left_names, right_names = names.where("is_left"), names.where("NOT is_left")
 
     pairs = _candidates(left_names, right_names, threshold - _SLACK, width)

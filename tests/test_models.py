@@ -1,5 +1,6 @@
 """The models: accuracy on launches they have not seen, and that they use only what they may."""
 
+import json
 import math
 import random
 from collections import Counter
@@ -15,7 +16,7 @@ from launchwatch.queries import models
 from launchwatch.queries.base import read
 from launchwatch.queries.statements import statement
 from launchwatch.sources.tables import COMPANIES, POST_POLLS, PRODUCT_LINKS, PRODUCTS
-from tests.support import at, database, frame, sample_dir
+from tests.support import assert_rows, at, database, frame, sample_dir
 
 SPLIT = models.DEFAULT_SPLIT
 TRAIN_BEFORE = SPLIT - timedelta(days=1)
@@ -97,6 +98,26 @@ def test_urls_and_later_links_do_not_inform_a_company_match(spark):
     assert blind == pytest.approx(full, rel=1e-6)
 
 
+@pytest.mark.parametrize("namesakes", [0, 3 * company_match.COMMON_FROM])
+def test_any_word_of_a_name_leads_to_the_company_even_if_a_namesake_is_more_popular(spark, namesakes):
+    draw = random.Random(3)
+    brands, others, pitches = (["".join(draw.choices("abcdefghijklmnop", k=8)) for _ in range(200)] for _ in range(3))
+    known = [(f"{brands[n // 2]} {others[n]}", pitches[n]) for n in range(60)]
+    known += [("Acme Zyxwv", "maps"), ("Acme Qrstu", "recipes"), ("星帳", None)]
+    known += [(f"Acme {others[100 + n]}", pitches[100 + n]) for n in range(namesakes)]
+    trained = [*range(60), *[*range(0, 62, 2)] * 4]
+    asked = [("Acme", None), ("Acme", "recipes"), ("Acme Qrstu", None), ("星帳", None)]
+    rows = [(n, TRAIN_BEFORE, known[each][0][: 8 if n % 4 < 2 else 99], known[each][1] * (n % 3 == 0)) for n, each in enumerate(trained)]
+    rows += [(1000 + n, SPLIT, *texts) for n, texts in enumerate(asked)]
+    matched = company_match.learned_company_match(
+        frame(spark, "product_id bigint, created_at timestamp, product_name string, tagline string", rows),
+        frame(spark, PRODUCT_LINKS.schema, [(n, n, each) for n, each in enumerate(trained)]),
+        frame(spark, COMPANIES.schema, enumerate(json.dumps({"name": name, "pitch": pitch}) for name, pitch in known)),
+        SPLIT,
+    )
+    assert [row.company_id for row in matched.orderBy("product_id").collect()] == [60, 61, 61, 62]
+
+
 def test_planted_bursts_are_flagged_and_honest_launches_are_not(spark):
     draw = random.Random(1)
     bought = {product_id: draw.uniform(6, 18) for product_id in range(15)}
@@ -115,6 +136,36 @@ def test_planted_bursts_are_flagged_and_honest_launches_are_not(spark):
         assert row["tier_gained"] and not row["fell_back"]
 
 
+def test_votes_bought_in_the_first_hour_or_removed_within_an_hour_are_flagged(spark):
+    draw = random.Random(4)
+    bought = {0: (0.0, 99), 1: (0.5, 99), 2: (5.1, 5.5)}
+    rows = [(999, None, at(1), -1, 500)]
+    for product_id in range(300):
+        final, pace = draw.uniform(10, 100 if product_id in bought else 900), draw.uniform(2, 9)
+        start, end = bought.get(product_id, (0, 0))
+        for hours in (0.3, 0.7, 1.5, 2.5, 4, 5.05, 5.3, 5.8, 8, 12):
+            votes = int(final * (1 - math.exp(-hours / pace))) + 150 * (start <= hours < end)
+            rows.append((product_id, at(0), at(hours), len(rows), votes))
+    schema = "product_id bigint, created_at timestamp, observed_at timestamp, seq bigint, votes_count bigint"
+    scored = bursts.suspicious_vote_bursts(frame(spark, schema, rows))
+    assert scored.where("NOT suspicious").count() == 298
+    flagged = scored.where("suspicious").select("product_id", "burst_at", "fell_back")
+    assert_rows(flagged, [(0, at(0.3), False), (1, at(0.7), False), (2, at(5.3), True)])
+
+
+def test_every_sample_product_with_votes_is_scored(spark, folder):
+    with_votes = database(folder).sql(f"SELECT DISTINCT product_id FROM ({statement('vote_polls')})").fetchall()
+    scored = models.suspicious_vote_bursts(spark, folder).toArrow()
+    assert_rows(scored.select(["product_id"]), with_votes)
+    assert 0 < np.mean(scored["suspicious"].to_numpy()) < 0.08
+
+
+def test_no_word_is_left_out_of_the_topics_however_many_launches_there_are(spark):
+    niche = "if(id < 50, array('beehive', 'pollen'), array('kind' || id % 2500, 'sort' || id % 2500)) AS words"
+    learned = topics.learn_word_topics(spark.range(100_000).selectExpr("id AS product_id", niche), 12)
+    assert learned.count() == 5002 and learned.where("word IN ('beehive', 'pollen')").count() == 2
+
+
 def test_planted_topics_are_found_despite_shared_phrasing(spark):
     draw = random.Random(2)
     nouns = [[f"{theme}{letter}" for letter in "abcdef"] for theme in ("cook", "code", "trip", "song", "cash", "game")]
