@@ -11,10 +11,16 @@ def json_object(text: Column | str, fields: str) -> Column:
 
     A field of the wrong type is null and spares the others. ``from_json`` alone would accept trailing junk and
     salvage parts of a cut-off text, so the text is decoded as the first element of a two-element array: the
-    parser reaches the second element only if the first is whole.
+    parser reaches the second element only if the first is whole. That element holds a hash of the text, which the
+    text cannot supply itself.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{fields}>>", _STANDARD_JSON)
-    return F.transform(F.array(pair), lambda both: F.when((F.size(both) == 2) & both[1].isNull(), both[0]))[0]
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":'), F.xxhash64(text).cast("string"), F.lit("}]"))
+    pair = F.from_json(wrapped, f"array<struct<{fields}, _end bigint>>", _STANDARD_JSON)
+
+    def first_if_whole(both: Column) -> Column:
+        return F.when((F.size(both) == 2) & (both[1]["_end"] == F.xxhash64(text)), both[0].dropFields("_end"))
+
+    return F.transform(F.array(pair), first_if_whole)[0]
 
 
 def poster_id(poster: Column | str) -> Column:

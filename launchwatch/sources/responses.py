@@ -18,6 +18,13 @@ POST_FIELDS = """
     redirect_url string, screenshot_url variant, `current_user` variant, maker_inside variant, `user` variant,
     votes_count bigint, comments_count bigint
 """
+# As text, a string that quotes an object looks like the object. Only the rare page with such a string is read again.
+_QUOTED_POSTS = r"""
+    if(body RLIKE r'[\[,]\s*" *[{\\]',
+       transform(try_variant_get(try_parse_json(body), '$.posts', 'array<variant>'),
+                 post -> schema_of_variant(post) = 'STRING'),
+       NULL)
+"""
 DOCUMENT_FIELDS = "id bigint, name string, company_url string, social_url string"
 
 
@@ -29,13 +36,15 @@ def unpack_posts(pages: DataFrame) -> DataFrame:
     posts = (
         pages.select("*", once(json_object("body", PAGE_FIELDS)["posts"]).alias("posts"))
         .withColumn("is_page", F.expr("posts IS NOT NULL"))
+        .withColumn("quoted", F.expr(_QUOTED_POSTS))
         .selectExpr("*", "posexplode(coalesce(posts, array(body))) AS (position, text)")
         .withColumn("post_index", F.expr("if(is_page, position, NULL)"))
-        .drop("body", "posts", "is_page", "position")
+        .withColumn("is_post", F.expr("is_page AND get(quoted, position) IS NOT TRUE"))
+        .drop("body", "posts", "is_page", "position", "quoted")
     )
-    post = F.when(F.col("post_index").isNotNull(), json_object("text", POST_FIELDS))
+    post = F.when(F.col("is_post"), json_object("text", POST_FIELDS))
     return posts.select("*", once(post).alias("post")).select(
-        *posts.columns,
+        *posts.drop("is_post").columns,
         F.col("post.id").alias("product_id"),
         F.col("post.name").alias("product_name"),
         "post.tagline",
