@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchwatch.operators.chains import follow_chains
-from launchwatch.operators.joins import spread_join
+from launchwatch.operators.joins import among, spread_join
 from launchwatch.session import materialize
 
 
@@ -15,25 +15,37 @@ def nearest_source(arcs: DataFrame, sources: DataFrame) -> DataFrame:
     (``node``, ``label``) each source once. Of equally near sources the smallest label wins.
 
     Distances spread outwards from the nodes that improved in the last pass until none does. Stretches without a
-    fork are bridged beforehand, so the number of passes follows the forks on a path and not its length.
+    fork are bridged beforehand, so the number of passes follows the forks on a path and not its length. A pass
+    writes only the nodes that it improved.
     """
     roads = materialize(_bridge_stretches(arcs, sources))
-    best = materialize(sources.selectExpr("node", "struct(0L AS distance, label) AS found", "true AS improved"))
-    while not (improved := best.where("improved")).isEmpty():
-        near = _offers(improved, roads).groupBy("node").agg(F.expr("min(offer) AS found"))
-        offers = near.withColumnRenamed("found", "offer").unionByName(_offers(near, roads))
-        best = materialize(
-            best.unionByName(offers, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.expr("min(found) AS known"), F.expr("min(coalesce(offer, found)) AS found"))
-            .selectExpr("node", "found", "NOT (found <=> known) AS improved")
-        )
-    return best.select("node", "found.*")
+    reached = frontier = materialize(sources.selectExpr("node", "struct(0L AS distance, label) AS found"))
+    while not frontier.isEmpty():
+        near = _best(_offers(frontier, roads))
+        offers = _best(near.unionByName(_offers(near, roads)))
+        known = _best(among(reached, "node", offers)).withColumnRenamed("found", "known")
+        frontier = materialize(offers.join(known, "node", "left").where("known IS NULL OR found < known").drop("known"))
+        reached = arcs.sparkSession.read.schema(reached.schema).parquet(*reached.inputFiles(), *frontier.inputFiles())
+    return _best(reached).select("node", "found.*")
+
+
+def without_twins(memberships: DataFrame, member: str, group: str) -> DataFrame:
+    """Distinct memberships, keeping only one of the members that are in exactly the same groups.
+
+    The others open no path between groups that this one does not, but would make each of their groups a fork.
+    """
+    digest = ", ".join(f"bit_xor(xxhash64({group}, {seed}))" for seed in range(2))
+    digests = memberships.groupBy(member).agg(F.expr(f"array(count(*), {digest}) AS digest"))
+    return among(memberships, member, digests.groupBy("digest").agg(F.min(member).alias(member)))
+
+
+def _best(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min("found").alias("found"))
 
 
 def _offers(reached: DataFrame, roads: DataFrame) -> DataFrame:
     return spread_join(roads, reached, "node").selectExpr(
-        "neighbour AS node", "struct(found.distance + length AS distance, found.label) AS offer"
+        "neighbour AS node", "struct(found.distance + length AS distance, found.label) AS found"
     )
 
 

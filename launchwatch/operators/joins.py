@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from launchwatch.session import materialize
+
+# A many-to-many join pairs up about this many rows of each side in one place.
+BLOCK_ROWS = 128
+
 
 def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys, null included, adaptive execution is free to split over many tasks.
@@ -19,6 +24,40 @@ def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return left.withColumns(detached).join(right.withColumns(detached), keys, how).withColumns(detached)
 
 
+def pair_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """An inner equi-join for keys that may be hot on both sides.
+
+    Adaptive execution sizes tasks by what they read, and such a key reads little but yields very much. Each side's
+    rows of a hot key are therefore dealt into blocks, and every pair of blocks is joined on its own.
+    """
+    sides = left.selectExpr(on, "true AS is_left").unionByName(right.selectExpr(on, "false AS is_left"))
+    blocks = sides.groupBy(on).agg(
+        F.expr(f"ceil(count_if(is_left) / {BLOCK_ROWS}) AS _left"),
+        F.expr(f"ceil(count_if(NOT is_left) / {BLOCK_ROWS}) AS _right"),
+    )
+    hot = materialize(blocks.where(f"{on} IS NOT NULL AND _left * _right > 1"))
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            spread_join(rows.where(f"{on} IS NOT NULL"), hot, on, "left")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({own}, 1)")))
+            .withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))"))
+            .repartition(partitions, on, "_left", "_right")
+        )
+
+    paired = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), [on, "_left", "_right"])
+    return paired.drop("_left", "_right")
+
+
+def among(rows: DataFrame, column: str, wanted: DataFrame, value: str | None = None) -> DataFrame:
+    """The rows whose ``column`` is a ``value`` of ``wanted``, by default its column of the same name.
+
+    Applied before a lookup table is decoded or reduced, this makes that work follow the keys that are asked for.
+    """
+    return spread_join(rows, wanted.selectExpr(f"{value or column} AS {column}").distinct(), column, "left_semi")
+
+
 def flag_present(rows: DataFrame, others: DataFrame, on: str, flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether some row of ``others`` has the same, non-null value of ``on``."""
     present = others.select(on).distinct().selectExpr(on, f"true AS {flag}")

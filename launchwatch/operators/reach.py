@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchwatch.operators.joins import spread_join
+from launchwatch.operators.joins import pair_join, spread_join
 from launchwatch.session import materialize
 
 
@@ -34,7 +34,7 @@ def split_reach(ties: DataFrame, members: DataFrame, owner: str, group: str, mem
         f"{group} != _main"
     )
     extra = (
-        spread_join(other_ties, members, group)
+        pair_join(other_ties, members, group)
         .drop(group)
         .distinct()
         .join(members.selectExpr(f"{group} AS _main", member), ["_main", member], "left_anti")

@@ -14,6 +14,8 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from launchwatch.session import materialize
+
 # Slices average this fraction of a shuffle partition, but are not made smaller than is worth a cut.
 SLICES_PER_PARTITION = 4
 MIN_SLICE_ROWS = 1_000
@@ -81,7 +83,8 @@ def min_after(column: str) -> Fold:
 class Timeline:
     """An order of the rows within each ``key``, with the hot keys of ``rows`` cut into slices.
 
-    The key is never null, and the ``order`` columns are integers or timestamps that are never null.
+    The key is never null, and the ``order`` columns are integers or timestamps that are never null. The rows are
+    read several times, so write a narrow projection of a wide or costly input first.
     """
 
     def __init__(self, rows: DataFrame, key: str, order: Sequence[str]) -> None:
@@ -172,7 +175,7 @@ def versions(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[s
     Returns the key, ``version_number``, the values, ``valid_from``, ``valid_to`` and the run's ``observations``.
     Null equals null, and rows that are equal in key, order and values count once.
     """
-    rows = rows.select(key, *order, *values)
+    rows = materialize(rows.select(key, *order, *values))
     timeline = Timeline(rows, key, order)
     starts = timeline.fold(timeline.distinct(rows), before=row_before(*values), remaining=count_after()).where(
         f"before IS NULL OR before != struct({', '.join(values)})"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from launchwatch.functions.reuse import once
 from launchwatch.functions.urls import domain_key, origin
 from launchwatch.operators.chains import follow_chains
-from launchwatch.operators.joins import spread_join
+from launchwatch.operators.joins import pair_join, spread_join
 from launchwatch.operators.keyed import absent_from
 from launchwatch.operators.similarity import similar_names
 from launchwatch.session import materialize
@@ -22,7 +22,7 @@ def rematch_misses(products: DataFrame, links: DataFrame, companies: DataFrame)
     )
     domains = materialize(_company_domains(companies).toDF("company_id", "domain_key"))
     sizes = domains.groupBy("domain_key").agg(F.expr("count(*) AS candidates"))
-    found = spread_join(spread_join(missed, sizes, "domain_key"), domains, "domain_key")
+    found = pair_join(spread_join(missed, sizes, "domain_key"), domains, "domain_key")
     return found.select("product_id", "company_id", "domain_key", "candidates")
 
 

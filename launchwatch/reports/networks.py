@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from launchwatch.functions.urls import domain_key
 from launchwatch.operators.components import connected_components, shared_value_edges
-from launchwatch.operators.distances import nearest_source
+from launchwatch.operators.distances import nearest_source, without_twins
 from launchwatch.operators.joins import flag_present, spread_join
 from launchwatch.operators.overlaps import repeated_pairs
 from launchwatch.operators.pagerank import bipartite_pagerank
@@ -71,9 +71,8 @@ def introduction_distance(company_roles: DataFrame, notifications: DataFrame, li
 
     company, person = "struct(true AS is_company, company_id AS id)", "struct(false AS is_company, user_id AS id)"
     sources = held.where("is_contact").groupBy(F.expr(f"{company} AS node")).agg(F.expr("min(user_id) AS label"))
-    arcs = held.where("is_connector AND NOT is_contact").selectExpr(
-        f"stack(2, {company}, {person}, {person}, {company}) AS (node, neighbour)"
-    )
+    connectors = without_twins(held.where("is_connector AND NOT is_contact"), "user_id", "company_id")
+    arcs = materialize(connectors.selectExpr(f"stack(2, {company}, {person}, {person}, {company}) AS (node, neighbour)"))
     reached_companies = nearest_source(arcs, sources).where("node.is_company")
     introductions = reached_companies.selectExpr(
         "node.id AS company_id", "struct(int(distance DIV 2) + 1 AS hops, label AS contact_id) AS path"

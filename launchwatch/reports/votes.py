@@ -28,7 +28,7 @@ def count_history(polls: DataFrame) -> DataFrame:
 
 def vote_drops(polls: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
     """Every poll with fewer votes than the one before, and whether that undid a threshold."""
-    votes = _votes(polls)
+    votes = materialize(_votes(polls))
     timeline = Timeline(votes, "product_id", OBSERVED)
     # A repeated delivery follows its twin and so is never a drop.
     return (

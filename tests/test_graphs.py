@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from launchwatch.operators.chains import follow_chains
 from launchwatch.operators.components import connected_components
@@ -144,3 +145,17 @@ def test_influence_of_the_sample_stakeholders(spark):
     folder = sample_dir("sf0.01")
     edges = database(folder).sql(f"SELECT user_id, company_id FROM ({statement('seats')})").fetchall()
     assert_close_to_exact_pagerank(stakeholder_influence(spark, folder).collect(), edges)
+
+
+def test_a_long_chain_of_companies_that_share_two_people_takes_few_passes(spark, tmp_path, monkeypatch):
+    def people(company_id):
+        ids = range(2 * company_id + 1, 2 * company_id + 5)
+        return [{"role_id": 1, "role_name": "founder", "person": {"user_id": each}} for each in ids]
+
+    role_lists = [(company_id, at(0), company_id, people(company_id)) for company_id in range(1000)]
+    folder = write_input(tmp_path, company_roles=role_lists, product_links=[(1, 1, 0)], notifications=[(1, 1, None)])
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args, **options: writes.append(write(*args, **options)))
+    expected = [(each, 0, each) for each in range(1, 5)] + [(each, (each - 3) // 2, 3) for each in range(5, 2003)]
+    assert_rows(all_queries()["introduction_distance"](spark, folder), expected)
+    assert len(writes) < 30

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from launchwatch.operators import keyed, timeline
-from launchwatch.operators.joins import spread_join
+from launchwatch.operators.joins import pair_join, spread_join
 from launchwatch.operators.numbering import assign_serial_ids, number_rows
 from launchwatch.operators.reach import count_reach, split_reach
 from launchwatch.operators.similarity import similar_names
@@ -161,3 +161,14 @@ def test_similar_names_finds_exactly_the_similar_pairs(spark, threshold, width):
     ]
     sides = frame(spark, "i int, one string", enumerate(left)), frame(spark, "j int, other string", enumerate(right))
     assert_rows(similar_names(*sides, "one", "other", threshold, width).select("i", "j", "similarity"), expected)
+
+
+def test_a_key_that_is_hot_on_both_sides_is_paired_up_evenly(spark, settings):
+    settings(**{"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 1 THEN id END AS company"
+    left, right = (spark.range(6000).selectExpr(f"id AS {name}", key) for name in ("product", "person"))
+    figures = F.count("*"), F.expr("bit_xor(xxhash64(product, person))")
+    paired = pair_join(left, right, "company")
+    assert paired.agg(*figures).first() == left.join(right, "company").agg(*figures).first()
+    made = [row["count"] for row in paired.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(made) == 8 and max(made) < 2 * sum(made) / len(made)
