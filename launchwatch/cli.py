@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from launchwatch.plans import alerts, cycle, enrich, ingest, upkeep
 from launchwatch.queries.catalog import all_queries
-from launchwatch.rules import DIRECTORY_PREFIX, FEED_TIME_ZONE, SOCIAL_HOST, THRESHOLDS, AlertRules
+from launchwatch.rules import DIRECTORY_PREFIX, FEED_TIME_ZONE, SEND_INTERVAL_SECONDS, SOCIAL_HOST, THRESHOLDS, AlertRules
 from launchwatch.session import build_session
 from launchwatch.sources.feed_files import land_feed_pages
 from launchwatch.sources.poll_archive import archive_polls
 from launchwatch.sources.signup_log import append_signups
 from launchwatch.sources.store import TableStore
-from launchwatch.sources.tables import API_RESPONSES, LINK_LOOKUPS, POST_POLLS, SIGNUPS, Table
+from launchwatch.sources.tables import API_RESPONSES, LINK_LOOKUPS, POST_POLLS, QUEUED_MESSAGES, SIGNUPS, Table
 from launchwatch.streaming import activity, people
 from launchwatch.streaming import alerts as alert_streams
 from launchwatch.streaming import ingest as ingest_streams
@@ -35,6 +35,7 @@ JOBS: dict[str, Callable[[TableStore, argparse.Namespace], object]] = {
     "stakeholders": lambda store, args: enrich.run_stakeholder_refresh(store, social_host=args.social_host),
     "stakeholder-backlog": lambda store, args: enrich.run_stakeholder_backlog(store, social_host=args.social_host),
     "alert": lambda store, args: alerts.run_alerts(store, args.as_of, args.rules),
+    "queue": lambda store, args: alerts.run_alerts(store, args.as_of, args.rules, QUEUED_MESSAGES),
     "hourly-history": lambda store, args: alerts.run_hourly_history(store, args.rules),
     "cycle": lambda store, args: cycle.run_cycle(
         store, args.as_of, args.rules, args.directory_prefix, args.social_host
@@ -74,7 +75,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("launchwatch").setLevel(logging.INFO)
     try:
-        args.rules = AlertRules(args.time_zone, args.thresholds)
+        args.rules = AlertRules(args.time_zone, args.thresholds, args.spacing)
     except ValueError as error:
         parser.error(str(error))
     try:
@@ -125,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="run time (default: now)")
     shared.add_argument("--time-zone", default=FEED_TIME_ZONE, help="zone of the feed's days (default: %(default)s)")
     shared.add_argument("--thresholds", type=int, nargs="+", default=THRESHOLDS, help="votes that raise an alert")
+    shared.add_argument("--spacing", type=int, default=SEND_INTERVAL_SECONDS, help="seconds between two messages")
     shared.add_argument("--social-host", default=SOCIAL_HOST, help="host of the social profiles")
     writing = argparse.ArgumentParser(add_help=False, parents=[shared])
     writing.add_argument("--output", required=True, help="folder that takes the changed tables; may be the input")

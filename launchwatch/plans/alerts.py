@@ -28,11 +28,13 @@ HOURLY_NOTIFICATIONS = Table(
 )
 
 
-def run_alerts(store: TableStore, as_of: datetime, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+def run_alerts(
+    store: TableStore, as_of: datetime, rules: AlertRules = DEFAULT_RULES, outbox: Table = OUTBOX
+) -> DataFrame:
     """Queue a message for the stakeholders of every product that is due at ``as_of``, and return those products.
 
     Every alert is recorded, whether or not anyone could be reached. Outbox and ledger are written in one commit,
-    so a stop can neither lose a message nor repeat one.
+    so a stop can neither lose a message nor repeat one. ``outbox`` is ``OUTBOX`` or ``QUEUED_MESSAGES``.
     """
     notifications = store.read(NOTIFICATIONS)
     due = materialize(alerts_due(store.read(PRODUCTS), store.read(PRODUCT_COUNTS), notifications, as_of, rules))
@@ -41,10 +43,10 @@ def run_alerts(store: TableStore, as_of: datetime, rules: AlertRules = DEFAULT_R
     )
     queued, recorded = concurrently(
         store.spark,
-        lambda: new_outbox_rows(messages, store.read(OUTBOX), as_of, rules.send_interval_seconds),
+        lambda: new_outbox_rows(messages, store.read(outbox), as_of, rules.send_interval_seconds),
         lambda: new_notifications(due, notifications),
     )
-    store.commit(append(OUTBOX, queued), append(NOTIFICATIONS, recorded))
+    store.commit(append(outbox, queued), append(NOTIFICATIONS, recorded))
     return due
 
 

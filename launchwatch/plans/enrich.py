@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from launchwatch.rules import DIRECTORY_PREFIX, SOCIAL_HOST, STAKEHOLDER_ROLES
 from launchwatch.session import materialize
-from launchwatch.sources.store import TableStore, append, replace, update
+from launchwatch.sources.store import TableStore, append, update
 from launchwatch.sources.tables import (
     API_RESPONSES,
     COMPANIES,
@@ -48,9 +48,10 @@ def run_stakeholder_refresh(
     pending = stakeholders.pending_stakeholders(store.read(COMPANIES), store.read(STAKEHOLDER_ATTEMPTS))
     role_lists, responses = store.read(COMPANY_ROLES), store.read(API_RESPONSES)
     people = materialize(stakeholders.company_people(pending, role_lists, responses, roles, social_host))
-    merged = stakeholders.upsert_stakeholders(store.read(STAKEHOLDERS), people.where("doc IS NOT NULL"))
-    store.commit(replace(STAKEHOLDERS, merged.drop("outcome")))
-    return merged
+    stored = store.read(STAKEHOLDERS).selectExpr("*", "struct(doc, handle) AS before")
+    merged = stakeholders.upsert_stakeholders(stored, people.where("doc IS NOT NULL"))
+    store.commit(update(STAKEHOLDERS, merged, changed="NOT before <=> struct(doc, handle)"))
+    return merged.drop("before")
 
 
 def run_stakeholder_backlog(

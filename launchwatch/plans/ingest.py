@@ -6,15 +6,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchwatch.functions.days import feed_day_at
-from launchwatch.operators.keyed import OBSERVED, absent_from, earliest, latest
+from launchwatch.operators.joins import among
+from launchwatch.operators.keyed import OBSERVED, absent_from
 from launchwatch.rules import FEED_TIME_ZONE
-from launchwatch.session import concurrently, materialize
+from launchwatch.session import materialize
 from launchwatch.sources.feed_files import read_feed_pages
 from launchwatch.sources.responses import unpack_posts
 from launchwatch.sources.store import Change, TableStore, append, supersede, update
-from launchwatch.sources.tables import COUNTS, LINK_LOOKUPS, LISTING, POST_POLLS, PRODUCT_COUNTS, PRODUCTS, Table
+from launchwatch.sources.tables import (
+    COUNT_SOURCES,
+    LINK_LOOKUPS,
+    LISTING,
+    POST_POLLS,
+    PRODUCT_COUNTS,
+    PRODUCTS,
+    Table,
+)
 from launchwatch.steps import ingest
 
+# The poll files that ingest has applied. A file that is written anew under the same name counts as another.
+APPLIED_FILES = Table(
+    "applied_files", {"path": "string", "size": "bigint", "modified_at": "timestamp"}, ("path", "size", "modified_at")
+)
 REJECTED_POLLS = Table("rejected_polls", POST_POLLS.types, POST_POLLS.key)
 REJECTED_POSTS = Table(
     "rejected_posts",
@@ -25,10 +38,6 @@ _REJECTION_REASON = """
     CASE WHEN broken_line IS NOT NULL THEN 'broken_line' WHEN post_index IS NULL THEN 'broken_body' ELSE 'no_id' END
 """
 
-# The poll that each product's stored counts came from.
-COUNT_SOURCES = Table(
-    "count_sources", {"product_id": "bigint", "observed_at": "timestamp", "seq": "bigint"}, ("product_id",)
-)
 INGEST_LOG = Table(
     "ingest_log",
     {
@@ -44,13 +53,31 @@ INGEST_LOG = Table(
 
 
 def run_ingest(store: TableStore) -> None:
-    """Apply all landed polls to the products and counts, and resolve each product's site once.
+    """Apply the poll files that no earlier run has applied, and resolve each product's site once.
 
-    Polls without a product id are set aside in ``rejected_polls``.
+    Polls count however old they are, but an older one overwrites no count. Products are summarized from the narrow
+    columns, and text is kept only of a new product's first poll. Polls without an id go to ``rejected_polls``.
     """
-    summary, nameless = ingest.sort_out_polls(store.read(POST_POLLS))
-    rejected = absent_from(nameless, store.read(REJECTED_POLLS), REJECTED_POLLS.key)
-    store.commit(*_next_tables(store, summary), append(REJECTED_POLLS, rejected))
+    files = materialize(absent_from(store.landed_files(POST_POLLS), store.read(APPLIED_FILES), APPLIED_FILES.key))
+    polls = store.read_files(POST_POLLS, [file.path for file in files.collect()])
+    summary = ingest.summarize_polls(polls).drop("listing")
+    summary = materialize(ingest.with_newer_counts(summary, store.read(COUNT_SOURCES)))
+    first_polls = among(polls, "seq", summary.join(store.read(PRODUCTS), "product_id", "left_anti"), "first_poll.seq")
+    listings = materialize(first_polls.select("product_id", F.struct(*LISTING).alias("listing")).distinct())
+    rejected = absent_from(polls.where("product_id IS NULL").distinct(), store.read(REJECTED_POLLS), POST_POLLS.key)
+    store.commit(
+        _product_changes(store, listings),
+        *count_changes(summary),
+        append(REJECTED_POLLS, rejected),
+        append(APPLIED_FILES, files),
+    )
+
+
+def count_changes(summary: DataFrame) -> list[Change]:
+    """Store the counts of the summarized products that are marked ``is_newer``, and which poll they came from."""
+    newer = summary.where("is_newer")
+    sources = newer.select("product_id", "last_poll.*")
+    return [supersede(PRODUCT_COUNTS, ingest.as_counts(newer)), supersede(COUNT_SOURCES, sources)]
 
 
 def run_backfill(
@@ -64,15 +91,16 @@ def run_backfill(
     """Ingest the raw feed files of a range of days, by default all, and return the ids of the products in them.
 
     Broken lines, bodies without a list of posts and posts without an id are set aside in ``rejected_posts``.
-    Stored counts carry no time and are overwritten even by old files, so backfill before ingesting newer polls.
+    Counts that a job took from a later poll are not overwritten.
     """
     days = [None if back is None else feed_day_at(as_of, time_zone, back) for back in (from_days_ago, to_days_ago)]
     posts = unpack_posts(read_feed_pages(store.spark, feed_dir, *days))
-    posts = materialize(posts.withColumn("text", F.expr("if(product_id IS NULL, coalesce(broken_line, text), NULL)")))
-    summary = materialize(ingest.summarize_polls(posts, order=(*OBSERVED, "post_index")))
-    unusable = posts.where("product_id IS NULL").withColumn("reason", F.expr(_REJECTION_REASON))
-    rejected = unusable.select(*REJECTED_POSTS.columns).subtract(store.read(REJECTED_POSTS))
-    store.commit(*_next_tables(store, summary), append(REJECTED_POSTS, rejected))
+    rejection = f"struct(feed_day, seq, post_index, {_REJECTION_REASON} AS reason, coalesce(broken_line, text) AS text)"
+    groups = posts.groupBy("product_id", F.expr(f"if(product_id IS NULL, {rejection}, NULL) AS rejection"))
+    groups = materialize(groups.agg(*ingest.poll_summary(order=(*OBSERVED, "post_index"))))
+    summary = ingest.with_newer_counts(ingest.identified(groups), store.read(COUNT_SOURCES))
+    rejected = groups.where("product_id IS NULL").select("rejection.*").subtract(store.read(REJECTED_POSTS))
+    store.commit(_product_changes(store, summary), *count_changes(summary), append(REJECTED_POSTS, rejected))
     return summary.select("product_id")
 
 
@@ -83,50 +111,49 @@ def run_url_resolution(store: TableStore) -> None:
 
 
 def run_daily_ingest(store: TableStore, max_days: int | None = None) -> None:
-    """Work off the feed days that are not in ``ingest_log``, oldest first, and stop after ``max_days`` if given.
+    """Work off the feed days with polls that ``ingest_log`` has not counted, oldest first, at most ``max_days``.
 
-    Each day's products, counts and log row are one commit, so a day is finished exactly if it is in the log.
-    The backlog is read and compared with the stored tables once; a day then only writes its own changes.
-    A finished day is not looked at again, so use this for days whose polls have all landed.
+    Each day's products, counts and log row are one commit, so a stop leaves no day half done. A day is reopened
+    when more of its polls land, and its log row then adds up what all its runs inserted and wrote. The backlog is
+    read and compared with the stored tables once; a day then only writes its own changes.
     """
     polls = store.read(POST_POLLS)
-    backlog = absent_from(polls.select("feed_day").distinct(), store.read(INGEST_LOG), INGEST_LOG.key)
-    days = sorted(row.feed_day for row in backlog.collect())[:max_days]
+    logged = store.read(INGEST_LOG).selectExpr("feed_day", "struct(*) AS logged")
+    volumes = _daily_volumes(polls).join(logged, "feed_day", "left")
+    volumes = materialize(volumes.where("polls > coalesce(logged.polls, 0)"))
+    days = sorted(row.feed_day for row in volumes.collect())[:max_days]
     if not days:
         return
-    polls = polls.where(F.col("feed_day").isin(days))
-    changes, volumes = concurrently(
-        store.spark,
-        lambda: materialize(_daily_changes(store, polls), partition_by="feed_day"),
-        lambda: materialize(_daily_volumes(polls)),
-    )
+    changes = materialize(_daily_changes(store, polls.where(F.col("feed_day").isin(days))), partition_by="feed_day")
     effects = changes.groupBy("feed_day").agg(
-        F.expr("count(*) AS products_seen"),
-        F.expr("count_if(is_new) AS products_inserted"),
-        F.expr("count_if(is_newer) AS counts_written"),
+        F.expr("count(*) AS seen"), F.expr("count_if(is_new) AS inserted"), F.expr("count_if(is_newer) AS written")
+    )
+    log = materialize(
+        volumes.join(effects, "feed_day", "left")
+        .fillna(0)
+        .selectExpr(
+            "feed_day",
+            "polls",
+            "rejected",
+            "seen AS products_seen",
+            "inserted + coalesce(logged.products_inserted, 0) AS products_inserted",
+            "written + coalesce(logged.counts_written, 0) AS counts_written",
+        )
     )
-    log = materialize(volumes.join(effects, "feed_day", "left").fillna(0))
 
     for day in days:
         is_today = F.col("feed_day") == day
         today = changes.where(is_today)
-        newer = today.where("is_newer")
         store.commit(
             append(PRODUCTS, ingest.as_products(today.where("is_new"))),
-            supersede(PRODUCT_COUNTS, ingest.as_counts(newer)),
-            supersede(COUNT_SOURCES, newer.select("product_id", "source.*")),
-            append(INGEST_LOG, log.where(is_today)),
+            *count_changes(today),
+            supersede(INGEST_LOG, log.where(is_today)),
         )
 
 
-def _next_tables(store: TableStore, summary: DataFrame) -> list[Change]:
-    products = ingest.insert_new_products(store.read(PRODUCTS), summary)
-    products = ingest.resolve_urls(products, store.read(LINK_LOOKUPS))
-    counts = ingest.upsert_counts(store.read(PRODUCT_COUNTS), summary)
-    return [
-        update(PRODUCTS, products, changed="is_new OR outcome = 'updated'"),
-        update(PRODUCT_COUNTS, counts, changed="outcome IN ('inserted', 'changed')"),
-    ]
+def _product_changes(store: TableStore, listings: DataFrame) -> Change:
+    products = ingest.resolve_urls(ingest.insert_new_products(store.read(PRODUCTS), listings), store.read(LINK_LOOKUPS))
+    return update(PRODUCTS, products, changed="is_new OR outcome = 'updated'")
 
 
 def _daily_volumes(polls: DataFrame) -> DataFrame:
@@ -136,21 +163,16 @@ def _daily_volumes(polls: DataFrame) -> DataFrame:
 
 def _daily_changes(store: TableStore, polls: DataFrame) -> DataFrame:
     """Per feed day and product: whether that day brings the product (``is_new``) and later counts (``is_newer``)."""
-    summary = (
-        ingest.identified(polls)
-        .groupBy("feed_day", "product_id")
-        .agg(earliest(LISTING).alias("listing"), latest(COUNTS).alias("counts"), latest(OBSERVED).alias("source"))
-    )
+    summary = ingest.identified(polls).groupBy("feed_day", "product_id").agg(*ingest.poll_summary())
     stored = store.read(PRODUCTS).selectExpr("product_id", "true AS is_stored")
-    sources = store.read(COUNT_SOURCES).select("product_id", F.struct(*OBSERVED).alias("stored_source"))
     earlier_days = Window.partitionBy("product_id").orderBy("feed_day").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        summary.join(stored, "product_id", "left")
-        .join(sources, "product_id", "left")
-        .withColumn("earlier_source", F.max("source").over(earlier_days))
+        ingest.with_newer_counts(summary, store.read(COUNT_SOURCES))
+        .join(stored, "product_id", "left")
+        .withColumn("earlier_poll", F.max("last_poll").over(earlier_days))
         .selectExpr(
             *summary.columns,
-            "is_stored IS NULL AND earlier_source IS NULL AS is_new",
-            "coalesce(source > greatest(stored_source, earlier_source), true) AS is_newer",
+            "is_stored IS NULL AND earlier_poll IS NULL AS is_new",
+            "is_newer AND coalesce(last_poll > earlier_poll, true) AS is_newer",
         )
     )

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+from launchwatch.plans.ingest import APPLIED_FILES, INGEST_LOG, REJECTED_POLLS, REJECTED_POSTS
 from launchwatch.reports.estimates import daily_reach_sketches
 from launchwatch.reports.votes import count_history
 from launchwatch.sources.store import TableStore, replace, supersede
 from launchwatch.sources.tables import (
+    APPLICATION_TABLES,
     COMPANIES,
     COMPANY_ROLES,
+    COUNT_SOURCES,
     COUNTS,
     LINK_LOOKUPS,
     NOTIFICATIONS,
@@ -15,12 +18,14 @@ from launchwatch.sources.tables import (
     PRODUCT_COUNTS,
     PRODUCT_LINKS,
     PRODUCTS,
+    QUEUED_MESSAGES,
     SEARCHES,
     STAKEHOLDER_ATTEMPTS,
     STAKEHOLDERS,
     Table,
 )
 from launchwatch.steps.lookups import REDIRECT, SHORTEN, compact, of_service
+from launchwatch.streaming import activity, alerts, ingest, people
 
 
 def _compacted(name: str, landed: Table, request: str) -> Table:
@@ -57,9 +62,22 @@ COUNT_HISTORY = Table(
 )
 REACH_SKETCHES = Table("reach_sketches", {"feed_day": "date", "products": "binary", "posters": "binary"}, ("feed_day",))
 
+# The tables to which jobs and streams write only changes.
+_WRITTEN_IN_PARTS = (
+    *APPLICATION_TABLES,
+    *(COUNT_SOURCES, QUEUED_MESSAGES, REACH_SKETCHES),
+    *(APPLIED_FILES, INGEST_LOG, REJECTED_POLLS, REJECTED_POSTS),
+    *(ingest.STREAMED_PRODUCTS, ingest.FIRST_SEEN),
+    *(alerts.LIVE_ALERTS, alerts.LIVE_OUTBOX, alerts.STREAMED_ENTRIES),
+    *(people.PROFILE_REFRESHES, people.MAILING_LIST, people.COUNTED_SIGNUPS),
+    *(activity.HOURLY_VOTES, activity.WINDOW_LEADERS, activity.POLL_SESSIONS, activity.COUNTED_POLLS),
+    *(activity.LINK_EVENTS, activity.REDIRECT_LATENCY),
+)
+
 
 def run_compaction(store: TableStore) -> None:
-    """Write each kind of lookup as a table that holds only the latest answer to each request."""
+    """Merge each stored table's changes into one copy, and write each kind of lookup with one answer per request."""
+    store.consolidate(_WRITTEN_IN_PARTS)
     link_lookups = store.read(LINK_LOOKUPS)
     answers: dict[str, DataFrame] = {
         REDIRECT: of_service(link_lookups, REDIRECT),

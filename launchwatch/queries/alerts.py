@@ -1,6 +1,6 @@
 """Vote alerts: the jobs, each of their steps on its own, and reports."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,11 @@ from launchwatch.functions.days import day_start, local_date
 from launchwatch.functions.tiers import vote_tier
 from launchwatch.plans.alerts import HOURLY_NOTIFICATIONS, run_alerts, run_hourly_history
 from launchwatch.plans.cycle import check_integrity, run_cycle
+from launchwatch.plans.rehearsal import rehearse_schedule
 from launchwatch.queries.base import DEFAULT_AS_OF, read, trial_store, with_is_new
 from launchwatch.reports import alerts as reports
 from launchwatch.rules import DEFAULT_RULES, FEED_TIME_ZONE, AlertRules
+from launchwatch.session import materialize, scratch_folder
 from launchwatch.sources.store import append
 from launchwatch.sources.tables import (
     APPLICATION_TABLES,
@@ -23,6 +25,7 @@ from launchwatch.sources.tables import (
     PRODUCT_COUNTS,
     PRODUCT_LINKS,
     PRODUCTS,
+    QUEUED_MESSAGES,
     STAKEHOLDERS,
 )
 from launchwatch.steps import alerts, outbox
@@ -40,6 +43,16 @@ def alert_job(
     return store.read(OUTBOX)
 
 
+def outbox_sink_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
+) -> DataFrame:
+    """The sender's queue after the due messages that it lacks are added behind those still waiting."""
+    store = trial_store(spark, data_dir)
+    before = store.read(QUEUED_MESSAGES)
+    run_alerts(store, as_of, rules, outbox=QUEUED_MESSAGES)
+    return with_is_new(store.read(QUEUED_MESSAGES), before, "message_id")
+
+
 def full_cycle_job(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -52,6 +65,14 @@ def full_cycle_job(
     return reports.product_standing(*tables, raised, store.read(OUTBOX), rules.thresholds)
 
 
+def incremental_cycle_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
+) -> DataFrame:
+    """Each product after three cycles, four hours apart, of which each reads only the polls that landed for it."""
+    run_times = [as_of - timedelta(hours=hours) for hours in (8, 4, 0)]
+    return rehearse_schedule(spark, data_dir, scratch_folder(spark, "trial"), run_times, rules)
+
+
 def cold_start_job(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -183,7 +204,7 @@ def send_slots(
 ) -> DataFrame:
     """The time at which each due message is to be sent."""
     messages = _messages(spark, data_dir, as_of, rules).select(*OUTBOX.key)
-    return outbox.assign_send_slots(messages, as_of, rules.send_interval_seconds)
+    return outbox.assign_send_slots(messages, as_of, rules.send_interval_seconds).drop("slot")
 
 
 def outbox_sink(
@@ -213,6 +234,14 @@ def repeated_alerts(spark: SparkSession, data_dir: str, rules: AlertRules = DEFA
     return reports.repeated_alerts(*read(spark, data_dir, NOTIFICATIONS, *_AUDIENCE_TABLES), rules.thresholds)
 
 
+def delivery_audit(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
+) -> DataFrame:
+    """Who was told of each alert, who never was, and who was told twice."""
+    tables = read(spark, data_dir, NOTIFICATIONS, *_AUDIENCE_TABLES, QUEUED_MESSAGES)
+    return reports.delivery_audit(*tables, as_of, rules.thresholds)
+
+
 def recipient_load(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """How many alerts each handle receives."""
     return reports.recipient_load(*read(spark, data_dir, NOTIFICATIONS, PRODUCTS, *_AUDIENCE_TABLES), rules)
@@ -228,5 +257,5 @@ def _due(spark: SparkSession, data_dir: str, as_of: datetime, rules: AlertRules)
 
 
 def _messages(spark: SparkSession, data_dir: str, as_of: datetime, rules: AlertRules) -> DataFrame:
-    due = _due(spark, data_dir, as_of, rules)
+    due = materialize(_due(spark, data_dir, as_of, rules))
     return outbox.compose_messages(due, *read(spark, data_dir, *_AUDIENCE_TABLES, LINK_LOOKUPS), rules)

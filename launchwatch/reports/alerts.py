@@ -5,17 +5,19 @@ and many people costs their sum and not their product.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchwatch.functions.days import local_date
 from launchwatch.functions.tiers import vote_tier
-from launchwatch.operators.joins import flag_present, spread_join
+from launchwatch.operators.joins import flag_present, pair_join, spread_join
 from launchwatch.operators.numbering import number_rows
 from launchwatch.operators.reach import count_reach, split_reach
 from launchwatch.rules import DEFAULT_RULES, THRESHOLDS, AlertRules
 from launchwatch.session import materialize
+from launchwatch.sources.tables import OUTBOX
 from launchwatch.steps.alerts import distinct_notifications, high_water, polls_in_time, with_notified_votes
 from launchwatch.steps.ingest import counted
 from launchwatch.steps.lookups import short_links
@@ -193,6 +195,43 @@ def threshold_sweep(
     )
 
 
+def delivery_audit(
+    notifications: DataFrame,
+    links: DataFrame,
+    stakeholders: DataFrame,
+    messages: DataFrame,
+    as_of: datetime,
+    thresholds: Sequence[int] = THRESHOLDS,
+) -> DataFrame:
+    """Each message that the ledger owes or the outbox holds: how often it was ``queued`` and ``sent``, and why.
+
+    Alerts are recorded whether or not their messages go out, so only this comparison shows who was never told or
+    told twice. Messages that lack a product, tier or handle are ignored.
+    """
+    alerts = materialize(_with_tier(notifications, thresholds).select("product_id", "tier").distinct())
+    owed = pair_join(spread_join(alerts, linked_companies(links), "product_id"), company_handles(stakeholders), "company_id")
+    entries = owed.selectExpr(*OUTBOX.key, "true AS is_owed").unionByName(
+        messages.dropna(subset=OUTBOX.key).select(*OUTBOX.key, "send_at", "sent_at"), allowMissingColumns=True
+    )
+    totals = entries.groupBy(*OUTBOX.key).agg(
+        F.expr("any(is_owed) AS is_owed"),
+        F.expr("count_if(is_owed IS NULL) AS queued"),
+        F.expr("count(sent_at) AS sent"),
+        (F.max("send_at") > as_of).alias("is_waiting"),
+    )
+    outcome = """
+        CASE WHEN is_recorded IS NULL THEN 'unrecorded'
+             WHEN is_owed IS NULL THEN 'not_owed'
+             WHEN queued = 0 THEN 'never_queued'
+             WHEN sent > 1 THEN 'repeated'
+             WHEN sent = 1 THEN 'sent'
+             WHEN is_waiting THEN 'waiting'
+             ELSE 'lost' END
+    """
+    audited = spread_join(totals, alerts.selectExpr("*", "true AS is_recorded"), alerts.columns, "left")
+    return audited.selectExpr(*OUTBOX.key, "queued", "sent", f"{outcome} AS outcome")
+
+
 def _with_tier(notifications: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     entries = notifications.withColumn("tier", vote_tier("num_votes", thresholds))
     return entries.where("product_id IS NOT NULL AND tier IS NOT NULL")

@@ -42,14 +42,14 @@ class Folder:
 class TemporaryFolder(Folder):
     """A new, uniquely named folder in ``parent``. It is removed when the application ends, or discarded sooner."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        name = f"launchwatch-{uuid.uuid4().hex}"
-        Folder(spark, parent).make(name)
-        super().__init__(spark, f"{parent}/{name}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "launchwatch") -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        Folder(spark, parent).make(self.name)
+        super().__init__(spark, f"{parent}/{self.name}")
         self._made = self._parse(self.path)
         self._files.deleteOnExit(self._made)
 
     def discard(self) -> None:
-        """Remove the folder and what was written into it."""
+        """Remove the folder and what was written into it, unless it has been renamed."""
         self._files.delete(self._made, True)
         self._files.cancelDeleteOnExit(self._made)

@@ -2,19 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from launchwatch.session import materialize
+from launchwatch.sources.folders import Folder, TemporaryFolder
+
 TERMINATOR = ";"
 
+# Where a run lists its submissions. The underscore hides the list from readers of the text.
+_LOGGED = "_logged/seqs"
+
 # Readers drop a byte order mark at the start of a file, so a typed one that lands there needs another before it.
 _STARTS_FILE = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
 _ENTRY = rf"if({_STARTS_FILE} AND startswith(email, '\uFEFF'), '\uFEFF' || email, email)"
 
 
 def append_signups(signups: DataFrame, folder: str) -> None:
-    """Add each submission to the log as typed. Absent addresses are rejected; empty and repeated ones are kept."""
-    submissions = signups.where("email IS NOT NULL").select("seq", "email").distinct()
-    submissions.selectExpr(_ENTRY).write.mode("append").text(folder, lineSep=TERMINATOR)
+    """Add each submission that the log lacks, as typed. Absent addresses are rejected; empty and repeated ones stay.
+
+    A run's entries and the list of their ``seq`` values appear together, as one new folder in the log's.
+    """
+    spark, log = signups.sparkSession, Folder(signups.sparkSession, folder)
+    submissions = signups.where("email IS NOT NULL").select("seq", "email")
+    if logged := log.find(f"run-*/{_LOGGED}"):
+        submissions = submissions.join(spark.read.parquet(*logged), "seq", "left_anti")
+    submissions = materialize(submissions.distinct())
+    draft = TemporaryFolder(spark, folder, "_draft")
+    try:
+        if not submissions.isEmpty():
+            submissions.selectExpr(_ENTRY).write.mode("append").text(draft.path, lineSep=TERMINATOR)
+            submissions.select("seq").write.parquet(f"{draft.path}/{_LOGGED}")
+            log.rename(draft.name, f"run-{len(logged) + 1:08d}")
+    finally:
+        draft.discard()
 
 
 def read_signup_log(spark: SparkSession, folder: str) -> DataFrame:
     """One row per ``entry``. The format has no escaping, so a typed semicolon splits its submission."""
-    return spark.read.text(folder, lineSep=TERMINATOR).toDF("entry")
+    return spark.read.text(folder, lineSep=TERMINATOR, recursiveFileLookup=True).toDF("entry")

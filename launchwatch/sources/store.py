@@ -9,12 +9,12 @@ place, so a job writes all the tables it changes into one new, numbered folder::
 
 The folder gets its number by a rename once everything in it is written. A job that stops halfway has
 therefore changed nothing, and nothing is ever overwritten. One job at a time may write to an output folder.
+After a table's first write only changed rows are written, and nothing if there are none, until ``consolidate``.
 """
 
 import logging
-import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,15 +23,11 @@ from pyspark.sql import functions as F
 
 from launchwatch.operators.joins import spread_join
 from launchwatch.session import concurrently
-from launchwatch.sources.folders import Folder
+from launchwatch.sources.folders import Folder, TemporaryFolder
 from launchwatch.sources.tables import Table
 
 _log = logging.getLogger(__name__)
 
-# Beyond these numbers of partial writes a table is written whole again, which keeps reading it cheap.
-MAX_SUPERSEDING_WRITES = 16
-MAX_PARTIAL_WRITES = 1_000
-
 _WHOLE, _ADDED, _NEWER = "whole", "added", "newer"
 _COMMITS = "commits/[0-9]*"
 _COMMIT_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1)"
@@ -58,7 +54,7 @@ def append(table: Table, rows: DataFrame) -> Change:
 
 
 def supersede(table: Table, rows: DataFrame) -> Change:
-    """``rows`` are added to the table, and earlier rows with one of their keys leave it."""
+    """``rows`` are added to the table, and earlier rows with one of their values of its ``unit`` leave it."""
     return Change(table, table.checked(rows), _NEWER)
 
 
@@ -72,16 +68,23 @@ class TableStore:
     """The tables of an input folder, as changed by the commits in an output folder.
 
     The input folder may itself be the output of earlier runs, or the same folder as the output. The stored
-    tables in ``ignore`` are not taken from it, so that they start empty.
+    tables in ``ignore`` are not taken from it, so that they start empty. ``landing`` names other folders for
+    landed tables, by table name.
     """
 
     def __init__(
-        self, spark: SparkSession, input_dir: str, output_dir: str | None = None, ignore: Sequence[Table] = ()
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        output_dir: str | None = None,
+        ignore: Sequence[Table] = (),
+        landing: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self._input = Folder(spark, input_dir)
         self._output = Folder(spark, output_dir) if output_dir else None
         self._ignored = ignore
+        self._landing = landing or {}
 
     @property
     def output(self) -> Folder:
@@ -92,7 +95,7 @@ class TableStore:
 
     def input_path(self, table: Table) -> str:
         """The file or folder of ``table`` in the input folder."""
-        return f"{self._input.path}/{table.name}.parquet"
+        return self._landing.get(table.name, f"{self._input.path}/{table.name}.parquet")
 
     def has_written(self, table: Table) -> bool:
         """Whether some commit in the output folder holds ``table``."""
@@ -109,13 +112,32 @@ class TableStore:
         newer = [part for part in parts if part.endswith(_NEWER)]
         if not newer:
             return rows
-        newest = self._scan(table, newer).groupBy(*table.key).agg(F.expr(f"max({_COMMIT_OF_ROW}) AS _newest"))
+        newest = self._scan(table, newer).groupBy(*table.unit).agg(F.expr(f"max({_COMMIT_OF_ROW}) AS _newest"))
         return (
-            spread_join(rows.selectExpr("*", f"{_COMMIT_OF_ROW} AS _commit"), newest, table.key, "left")
+            spread_join(rows.selectExpr("*", f"{_COMMIT_OF_ROW} AS _commit"), newest, table.unit, "left")
             .where("_newest IS NULL OR _commit >= _newest")
             .selectExpr(*table.columns)
         )
 
+    def landed_files(self, table: Table) -> DataFrame:
+        """The ``path``, ``size`` and ``modified_at`` of each file of a landed table. None of them is opened."""
+        listing = self.spark.read.format("binaryFile").load(self.input_path(table))
+        return listing.selectExpr("path", "length AS size", "modificationTime AS modified_at")
+
+    def read_files(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the files of a landed table."""
+        if not paths:
+            return table.empty(self.spark)
+        reader = self.spark.read.schema(table.schema)
+        if Folder(self.spark, self.input_path(table)).exists():
+            reader = reader.option("basePath", self.input_path(table))
+        return reader.parquet(*paths).select(*table.columns)
+
+    def consolidate(self, tables: Iterable[Table]) -> None:
+        """Write those of ``tables`` whole that consist of several parts, which makes reading them cheap again."""
+        parted = [table for table in tables if len(_live_parts(self._output, table)) > 1]
+        self.commit(*(replace(table, self.read(table)) for table in parted))
+
     def superseded_folders(self) -> list[str]:
         """The table folders in the output that a later whole copy has replaced, for a retention job to remove."""
         by_table = defaultdict(list)
@@ -125,23 +147,37 @@ class TableStore:
 
     def commit(self, *changes: Change) -> None:
         """Write changes to different tables so that readers see either all of them or none."""
-        earlier = self.output.find(_COMMITS)
-        number = int(earlier[-1].rsplit("/", 1)[1]) + 1 if earlier else 1
-        draft = f"commits/_draft-{uuid.uuid4().hex}"
-        concurrently(self.spark, *(partial(self._write, change, draft) for change in changes))
-        self.output.rename(draft, f"commits/{number:08d}")
-        _log.info("commit %d in %s: %s", number, self.output.path, ", ".join(change.table.name for change in changes))
-
-    def _write(self, change: Change, draft: str) -> None:
+        draft = TemporaryFolder(self.spark, f"{self.output.path}/commits", "_draft")
+        try:
+            written = concurrently(self.spark, *(partial(self._write, change, draft) for change in changes))
+            if any(written):
+                earlier = self.output.find(_COMMITS)
+                number = int(earlier[-1].rsplit("/", 1)[1]) + 1 if earlier else 1
+                self.output.rename(f"commits/{draft.name}", f"commits/{number:08d}")
+                _log.info("commit %d in %s: %s", number, self.output.path, ", ".join(filter(None, written)))
+        finally:
+            draft.discard()
+
+    def _write(self, change: Change, draft: Folder) -> str | None:
+        """Write a change into the draft and return the name of its folder, unless it changes nothing."""
         rows, kind = change.rows, change.kind
-        if kind != _WHOLE and _needs_whole_copy(_live_parts(self._output, change.table)):
+        # A table's first write is whole, so that the output folder's copy does not depend on the input folder.
+        if kind != _WHOLE and not self.has_written(change.table):
             rows, kind = self._result_of(change), _WHOLE
-        rows.write.parquet(f"{self.output.path}/{draft}/{change.table.name}.{kind}")
+        part, name = TemporaryFolder(self.spark, draft.path), f"{change.table.name}.{kind}"
+        try:
+            rows.write.parquet(part.path, mode="append")
+            if kind != _WHOLE and self._scan(change.table, [part.path]).isEmpty():
+                return None
+            draft.rename(part.name, name)
+            return name
+        finally:
+            part.discard()
 
     def _result_of(self, change: Change) -> DataFrame:
         if change.result is not None:
             return change.result
-        kept, key = self.read(change.table), change.table.key
+        kept, key = self.read(change.table), change.table.unit
         if change.kind == _NEWER:
             kept = spread_join(kept, change.rows.select(*key).distinct(), key, "left_anti")
         return change.rows.unionByName(kept)
@@ -161,11 +197,5 @@ def _live_parts(folder: Folder | None, table: Table) -> list[str]:
     return parts[_last_whole(parts) :]
 
 
-def _needs_whole_copy(parts: list[str]) -> bool:
-    """A table's first write is whole too, so that the output folder's copy does not depend on the input folder."""
-    superseding = sum(part.endswith(_NEWER) for part in parts)
-    return not parts or superseding >= MAX_SUPERSEDING_WRITES or len(parts) > MAX_PARTIAL_WRITES
-
-
 def _last_whole(parts: list[str]) -> int:
     return max((position for position, part in enumerate(parts) if part.endswith(_WHOLE)), default=0)

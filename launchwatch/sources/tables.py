@@ -11,12 +11,19 @@ class Table:
     """A table's name, column types and key.
 
     A ``landed`` table is delivered from outside and must exist; any other reads as empty until it is written.
+    Rows are superseded by their key, or all those with one value of ``replaced_by`` together.
     """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...]
     landed: bool = False
+    replaced_by: tuple[str, ...] = ()
+
+    @property
+    def unit(self) -> tuple[str, ...]:
+        """The columns that say which earlier rows a superseding write replaces."""
+        return self.replaced_by or self.key
 
     @property
     def columns(self) -> list[str]:
@@ -78,13 +85,20 @@ SIGNUPS = _landed("signups", email="string")
 
 PRODUCTS = _stored("products", product_id="bigint", **LISTING, product_url="string", url_attempted="boolean")
 PRODUCT_COUNTS = _stored("product_counts", product_id="bigint", comments_count="bigint", votes_count="bigint")
+# The poll that each product's stored counts came from, so that an older one that lands late cannot overwrite them.
+COUNT_SOURCES = _stored("count_sources", product_id="bigint", observed_at="timestamp", seq="bigint")
 COMPANIES = _stored("companies", company_id="bigint", doc="string")
 PRODUCT_LINKS = _stored("product_links", link_id="bigint", product_id="bigint", company_id="bigint")
 STAKEHOLDERS = _stored(
     "stakeholders", stakeholder_id="bigint", company_id="bigint", user_id="bigint", doc="string", handle="string"
 )
 STAKEHOLDER_ATTEMPTS = _stored("stakeholder_attempts", company_id="bigint")
-NOTIFICATIONS = _stored("notifications", notification_id="bigint", product_id="bigint", num_votes="bigint")
+NOTIFICATIONS = Table(
+    "notifications",
+    {"notification_id": "bigint", "product_id": "bigint", "num_votes": "bigint"},
+    ("notification_id",),
+    replaced_by=("product_id",),
+)
 OUTBOX = Table(
     "outbox",
     {
@@ -98,6 +112,14 @@ OUTBOX = Table(
     },
     ("product_id", "tier", "handle"),
 )
+# The outbox in the form that a sender keeps: numbered, and with the time at which each message was posted.
+QUEUED_MESSAGES = _stored(
+    "queued_messages",
+    message_id="bigint",
+    **{column: kind for column, kind in OUTBOX.types.items() if column != "send_at"},
+    send_at="timestamp",
+    sent_at="timestamp",
+)
 
 APPLICATION_TABLES = (
     PRODUCTS,

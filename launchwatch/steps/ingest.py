@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from launchwatch.operators.joins import among
 from launchwatch.operators.keyed import OBSERVED, earliest, insert_absent, latest, update_matched, upsert
-from launchwatch.session import materialize
 from launchwatch.sources.tables import COUNTS, LISTING, PRODUCT_COUNTS, PRODUCTS
 from launchwatch.steps.lookups import redirect_origins
 
@@ -21,26 +21,26 @@ def counted(polls: DataFrame) -> DataFrame:
     return polls.where("product_id IS NOT NULL AND votes_count IS NOT NULL")
 
 
-def summarize_polls(polls: DataFrame, order: Sequence[str] = OBSERVED) -> DataFrame:
-    """One row per product, with the struct ``listing`` from its first poll and ``counts`` from its last.
+def poll_summary(order: Sequence[str] = OBSERVED) -> list[Column]:
+    """Aggregates: the ``listing`` of the first poll, the ``counts`` of the last, and which polls those were."""
+    return [
+        earliest(LISTING, order).alias("listing"),
+        latest(COUNTS, order).alias("counts"),
+        F.min(F.struct(*OBSERVED)).alias("first_poll"),
+        F.max(F.struct(*OBSERVED)).alias("last_poll"),
+    ]
 
-    This is all that the product and count tables need of the polls. It works on a stream too.
-    """
-    return (
-        identified(polls)
-        .groupBy("product_id")
-        .agg(earliest(LISTING, order).alias("listing"), latest(COUNTS, order).alias("counts"))
-    )
 
+def summarize_polls(polls: DataFrame) -> DataFrame:
+    """One ``poll_summary`` per product. This is all that the product and count tables need of the polls."""
+    return identified(polls).groupBy("product_id").agg(*poll_summary())
 
-def sort_out_polls(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The result of ``summarize_polls`` and each poll that names no product, from a single read of the polls."""
-    delivery = F.expr("if(product_id IS NULL, struct(seq, observed_at, feed_day), NULL) AS delivery")
-    groups = materialize(
-        polls.groupBy("product_id", delivery).agg(earliest(LISTING).alias("listing"), latest(COUNTS).alias("counts"))
-    )
-    nameless = groups.where("product_id IS NULL").select("delivery.*", "product_id", "listing.*", "counts.*")
-    return identified(groups).drop("delivery"), nameless
+
+def with_newer_counts(summary: DataFrame, count_sources: DataFrame) -> DataFrame:
+    """Add ``is_newer``: whether a product's last poll is later than the one that its stored counts came from."""
+    sources = count_sources.select("product_id", F.struct(*OBSERVED).alias("source"))
+    compared = summary.join(sources, "product_id", "left")
+    return compared.selectExpr(*summary.columns, "coalesce(last_poll > source, true) AS is_newer")
 
 
 def as_products(summary: DataFrame) -> DataFrame:
@@ -85,6 +85,7 @@ def resolve_urls(products: DataFrame, link_lookups: DataFrame) -> DataFrame:
     URL and mark change in the same row, so a product is never marked without its URL. An answer that has no
     host still counts as an attempt; a product without an answer stays pending.
     """
-    answers = redirect_origins(link_lookups).withColumn("url_attempted", F.lit(True))
+    asked = among(link_lookups, "request_url", pending_url(products), "redirect_url")
+    answers = redirect_origins(asked).withColumn("url_attempted", F.lit(True))
     resolved = update_matched(pending_url(products), answers, ["redirect_url"])
     return products.where("url_attempted").withColumn("outcome", F.lit("kept")).unionByName(resolved)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from launchwatch.functions.documents import json_object
 from launchwatch.functions.reuse import once
 from launchwatch.functions.urls import bare_site, directory_slug, domain_key, is_top_level
-from launchwatch.operators.joins import spread_join
+from launchwatch.operators.joins import among, spread_join
 from launchwatch.operators.keyed import OBSERVED, absent_from, latest_per_key, upsert
 from launchwatch.operators.numbering import assign_serial_ids
 from launchwatch.rules import DIRECTORY_PREFIX
+from launchwatch.session import materialize
 from launchwatch.sources.responses import usable_documents
 from launchwatch.sources.tables import COMPANIES
 
@@ -68,19 +69,23 @@ def company_candidates(
 
     ``outcome`` is 'match' or names the step at which the trail ends; no second hit is tried. ``company_seq`` is
     the delivery that holds the company's document, which is too large to be carried along for every product.
+    Each step decodes only the answers to the requests that the step before it led to.
     """
-    slugs = latest_per_key(usable_documents(responses, "slug"), ["request_key"], ["doc_id"]).selectExpr(
-        "request_key AS slug", "string(doc_id) AS company_request"
-    )
+    trail = materialize(products.selectExpr("product_id", "nullif(product_url, '') AS search_text"))
+    hits = first_valid_hits(among(searches, "search_text", trail), prefix)
+    trail = materialize(spread_join(trail, hits, "search_text", "left"))
+
+    slugs = usable_documents(among(responses, "request_key", trail, "slug"), "slug")
+    slugs = latest_per_key(slugs, ["request_key"], ["doc_id"])
+    slugs = slugs.selectExpr("request_key AS slug", "string(doc_id) AS company_request")
+    trail = materialize(spread_join(trail, slugs, "slug", "left"))
+
+    companies = usable_documents(among(responses, "request_key", trail, "company_request"), "company")
     companies = (
-        latest_per_key(usable_documents(responses, "company"), ["request_key"], ["seq", "doc_id", "doc_url"])
+        latest_per_key(companies, ["request_key"], ["seq", "doc_id", "doc_url"])
         .toDF("company_request", "company_seq", "company_id", "company_url")
         .withColumn("company_domain", domain_key("company_url"))
     )
-
-    trail = products.selectExpr("product_id", "nullif(product_url, '') AS search_text")
-    trail = spread_join(trail, first_valid_hits(searches, prefix), "search_text", "left")
-    trail = spread_join(trail, slugs, "slug", "left")
     trail = spread_join(trail, companies, "company_request", "left")
     return trail.withColumn("product_domain", bare_site("search_text")).selectExpr(
         "product_id", "slug", "company_id", "company_url", "company_domain", "company_seq", f"{_OUTCOME} AS outcome"
@@ -99,7 +104,7 @@ def new_links(candidates: DataFrame, links: DataFrame) -> DataFrame:
 
 def matched_responses(responses: DataFrame, links: DataFrame) -> DataFrame:
     """The responses whose documents confirmed the given new links."""
-    return spread_join(responses, links.selectExpr("company_seq AS seq").distinct(), "seq", "left_semi")
+    return among(responses, "seq", links, "company_seq")
 
 
 def upsert_companies(companies: DataFrame, responses: DataFrame) -> DataFrame:

@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 from launchwatch.functions.days import SECOND
 from launchwatch.functions.messages import pick_template, render_message
-from launchwatch.operators.joins import spread_join
+from launchwatch.operators.joins import among, pair_join, spread_join
+from launchwatch.operators.keyed import absent_from
 from launchwatch.operators.numbering import number_rows
 from launchwatch.rules import DEFAULT_RULES, SEND_INTERVAL_SECONDS, AlertRules
+from launchwatch.session import materialize
 from launchwatch.sources.tables import OUTBOX
 from launchwatch.steps.lookups import short_links
-from launchwatch.steps.matching import linked_companies
 from launchwatch.steps.stakeholders import company_handles
 
 
 def attach_short_links(alerts: DataFrame, link_lookups: DataFrame) -> DataFrame:
     """Add the ``short_url`` of each alert's ``redirect_url``. Alerts without one get no message and drop out."""
-    return spread_join(alerts, short_links(link_lookups), "redirect_url").drop("redirect_url")
+    answers = short_links(among(link_lookups, "request_url", alerts, "redirect_url"))
+    return spread_join(alerts, answers, "redirect_url").drop("redirect_url")
 
 
 def attach_recipients(alerts: DataFrame, links: DataFrame, stakeholders: DataFrame) -> DataFrame:
     """One row per alert and distinct ``handle`` at the product's companies."""
-    at_companies = spread_join(alerts, linked_companies(links), "product_id")
-    return spread_join(at_companies, company_handles(stakeholders), "company_id").drop("company_id").distinct()
+    at_companies = materialize(spread_join(alerts, links.select("product_id", "company_id"), "product_id").distinct())
+    handles = company_handles(among(stakeholders, "company_id", at_companies))
+    return pair_join(at_companies, handles, "company_id").drop("company_id").distinct()
 
 
 def compose_messages(
@@ -42,17 +45,24 @@ def compose_messages(
     )
 
 
-def assign_send_slots(messages: DataFrame, as_of: datetime, interval_seconds: int = SEND_INTERVAL_SECONDS) -> DataFrame:
-    """Add ``send_at``: one interval after ``as_of`` for the first message, two for the second, and so on."""
+def assign_send_slots(messages: DataFrame, start: datetime, interval_seconds: int = SEND_INTERVAL_SECONDS) -> DataFrame:
+    """Add ``slot``, counting from 1, and ``send_at``: that many intervals after ``start``."""
     delay = F.col("slot") * (interval_seconds * SECOND)
-    send_at = F.timestamp_micros(F.unix_micros(F.lit(as_of)) + delay)
-    return number_rows(messages, OUTBOX.key, "slot").withColumn("send_at", send_at).drop("slot")
+    send_at = F.timestamp_micros(F.unix_micros(F.lit(start)) + delay)
+    return number_rows(messages, OUTBOX.key, "slot").withColumn("send_at", send_at)
 
 
 def new_outbox_rows(
     messages: DataFrame, outbox: DataFrame, as_of: datetime, interval_seconds: int = SEND_INTERVAL_SECONDS
 ) -> DataFrame:
-    """The messages that the outbox does not hold yet, paced from ``as_of``."""
+    """The messages that the outbox does not hold yet, paced from ``as_of`` or its last ``send_at`` if that is later.
+
+    The rows have the outbox's columns. If it has ``message_id`` and ``sent_at``, ids continue and nothing is sent.
+    """
     content = [column for column in OUTBOX.columns if column != "send_at"]
-    unsent = messages.select(*content).join(outbox, list(OUTBOX.key), "left_anti")
-    return assign_send_slots(unsent, as_of, interval_seconds)
+    unsent = absent_from(messages.select(*content), outbox, OUTBOX.key)
+    last_id = "coalesce(max(message_id), 0)" if "message_id" in outbox.columns else "0"
+    [last] = outbox.select(F.greatest(F.max("send_at"), F.lit(as_of)), F.expr(last_id)).toArrow().to_pylist()
+    start, last_id = last.values()
+    numbered = {"message_id": F.col("slot") + last_id, "sent_at": F.lit(None).cast("timestamp")}
+    return assign_send_slots(unsent, start, interval_seconds).withColumns(numbered).select(*outbox.columns)

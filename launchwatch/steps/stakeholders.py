@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from launchwatch.functions.urls import social_handle
-from launchwatch.operators.joins import spread_join
+from launchwatch.operators.joins import among, pair_join, spread_join
 from launchwatch.operators.keyed import absent_from, latest_per_key, update_matched
 from launchwatch.operators.numbering import assign_serial_ids
 from launchwatch.operators.reach import count_reach
 from launchwatch.rules import SOCIAL_HOST, STAKEHOLDER_ROLES
+from launchwatch.session import materialize
 from launchwatch.sources.responses import usable_documents
 from launchwatch.steps.matching import linked_companies
 
@@ -65,9 +66,9 @@ def company_people(
     host: str = SOCIAL_HOST,
 ) -> DataFrame:
     """The eligible people of the given companies with their profile's ``doc`` and ``handle``, null without one."""
-    people = seats(company_roles, roles).join(companies.select("company_id"), "company_id")
-    requests = people.selectExpr("*", "string(user_id) AS request_key")
-    answers = profiles(responses, host).select("request_key", "doc", "handle")
+    people = seats(among(company_roles, "company_id", companies), roles)
+    requests = materialize(people.selectExpr("*", "string(user_id) AS request_key"))
+    answers = profiles(among(responses, "request_key", requests), host).select("request_key", "doc", "handle")
     return spread_join(requests, answers, "request_key", "left").drop("request_key")
 
 
@@ -77,7 +78,8 @@ def upsert_stakeholders(stakeholders: DataFrame, incoming: DataFrame, key: Seque
     Stored rows are refreshed in place and keep their ids, new people get the next ids, and nobody is removed.
     """
     added = assign_serial_ids(absent_from(incoming, stakeholders, key), stakeholders, "stakeholder_id", key)
-    return update_matched(stakeholders, incoming, key).unionByName(added.selectExpr("*", "'inserted' AS outcome"))
+    inserted = added.selectExpr("*", "'inserted' AS outcome")
+    return update_matched(stakeholders, incoming, key).unionByName(inserted, allowMissingColumns=True)
 
 
 def reachable(stakeholders: DataFrame) -> DataFrame:
@@ -93,7 +95,7 @@ def company_handles(stakeholders: DataFrame) -> DataFrame:
 def product_stakeholders(products: DataFrame, links: DataFrame, stakeholders: DataFrame) -> DataFrame:
     """One row per link of a known product and stakeholder of its company, saying whether they are ``reachable``."""
     named = links.join(products.select("product_id", "product_name"), "product_id")
-    return named.join(stakeholders, "company_id").selectExpr(
+    return pair_join(named, stakeholders.select("stakeholder_id", *SEAT, "handle"), "company_id").selectExpr(
         "link_id",
         "stakeholder_id",
         "product_id",

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from launchwatch.functions.tiers import vote_tier
-from launchwatch.operators.keyed import absent_from
+from launchwatch.operators.joins import among
+from launchwatch.operators.numbering import assign_serial_ids
 from launchwatch.rules import DEFAULT_RULES, AlertRules
-from launchwatch.sources.store import TableStore, append, replace, supersede
+from launchwatch.session import concurrently, materialize
+from launchwatch.sources.store import TableStore, replace, supersede
 from launchwatch.sources.tables import LINK_LOOKUPS, NOTIFICATIONS, OUTBOX, PRODUCT_LINKS, PRODUCTS, STAKEHOLDERS, Table
 from launchwatch.steps.alerts import (
+    LEDGER_ENTRY,
     first_crossings,
     high_water,
-    new_notifications,
     polls_in_time,
     replay_alerts,
     with_notified_votes,
@@ -36,6 +37,8 @@ LIVE_OUTBOX = Table(
 
 # The ledger's high-water marks when the outbox stream first started, before it added entries of its own.
 STARTING_MARKS = Table("starting_marks", {"product_id": "bigint", "notified_votes": "bigint"}, PRODUCTS.key)
+# The ledger entries that the outbox stream made. Only these may be corrected or withdrawn by a late poll.
+STREAMED_ENTRIES = Table("streamed_entries", NOTIFICATIONS.types, PRODUCTS.key)
 
 
 def start_alerts(
@@ -55,28 +58,45 @@ def start_outbox(
 ) -> StreamingQuery:
     """Keep ``live_outbox`` at one message per alert and stakeholder, continuing from the stored ledger.
 
-    Each alert is entered in the ledger when it is first raised, reached or not. A late poll that only corrects
-    an alert's votes changes its messages but is not a second alert.
+    Each alert is entered in the ledger, reached or not. When a late poll corrects or withdraws an alert, its entry
+    changes in the same commit as its messages, so the ledger does not depend on how the polls were cut into batches.
     """
     if not store.has_written(STARTING_MARKS):
         store.commit(replace(STARTING_MARKS, high_water(store.read(NOTIFICATIONS))))
     marks = store.read(STARTING_MARKS)
 
     def update(crossings: DataFrame) -> None:
-        alerts = replay_alerts(with_notified_votes(crossings, marks), rules.thresholds)
+        alerts = replay_alerts(with_notified_votes(crossings, among(marks, "product_id", crossings)), rules.thresholds)
+        alerts = materialize(alerts)
         named = alerts.join(store.read(PRODUCTS).select("product_id", "product_name", "redirect_url"), "product_id")
-        messages = compose_messages(
-            named, store.read(PRODUCT_LINKS), store.read(STAKEHOLDERS), store.read(LINK_LOOKUPS), rules
+        messages, entries = concurrently(
+            store.spark,
+            lambda: compose_messages(named, *map(store.read, (PRODUCT_LINKS, STAKEHOLDERS, LINK_LOOKUPS)), rules),
+            lambda: _ledger_entries(store, alerts),
         )
-        ledger = store.read(NOTIFICATIONS)
-        recorded = ledger.withColumn("tier", vote_tier("num_votes", rules.thresholds))
         store.commit(
             supersede(LIVE_OUTBOX, messages.select(*LIVE_OUTBOX.columns)),
-            append(NOTIFICATIONS, new_notifications(absent_from(alerts, recorded, ["product_id", "tier"]), ledger)),
+            supersede(NOTIFICATIONS, entries.drop("is_streamed")),
+            supersede(STREAMED_ENTRIES, entries.where("is_streamed").drop("is_streamed")),
         )
 
     return start_stream(store, "outbox", _crossings(polls, rules), update, every)
 
 
+def _ledger_entries(store: TableStore, alerts: DataFrame) -> DataFrame:
+    """All that the ledger is to hold for the alerts' products: what others entered, and the alerts as they stand."""
+    ledger = store.read(NOTIFICATIONS)
+    streamed = among(store.read(STREAMED_ENTRIES), "product_id", alerts).selectExpr("*", "true AS is_streamed")
+    wanted = alerts.selectExpr("product_id", "votes_count AS num_votes", "true AS is_wanted")
+    kept = materialize(
+        among(ledger, "product_id", alerts)
+        .join(streamed, NOTIFICATIONS.columns, "left")
+        .join(wanted, list(LEDGER_ENTRY), "left")
+        .where("is_streamed IS NULL OR is_wanted")
+    )
+    missing = wanted.join(kept, list(LEDGER_ENTRY), "left_anti").withColumn("is_streamed", F.lit(True))
+    return kept.unionByName(assign_serial_ids(missing, ledger, "notification_id", LEDGER_ENTRY)).drop("is_wanted")
+
+
 def _crossings(polls: DataFrame, rules: AlertRules) -> DataFrame:
     return first_crossings(polls_in_time(polls, rules.time_zone), rules.thresholds)

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from launchwatch.operators.joins import spread_join
-from launchwatch.operators.keyed import earliest_per_key
+from launchwatch.operators.joins import among, spread_join
+from launchwatch.operators.keyed import OBSERVED, earliest_per_key
+from launchwatch.plans.ingest import count_changes
 from launchwatch.session import materialize
 from launchwatch.sources.store import TableStore, append, supersede
-from launchwatch.sources.tables import LINK_LOOKUPS, LISTING, PRODUCT_COUNTS, PRODUCTS, Table
-from launchwatch.steps.ingest import as_counts, as_products, identified, summarize_polls
+from launchwatch.sources.tables import COUNT_SOURCES, LINK_LOOKUPS, PRODUCTS, Table
+from launchwatch.steps.ingest import identified, summarize_polls, with_newer_counts
 from launchwatch.steps.lookups import redirect_origins
 from launchwatch.streaming.runner import start_stream
 
-# The products that the stream itself inserted. Only these may be corrected by a late poll.
-STREAMED_PRODUCTS = Table("streamed_products", {"product_id": "bigint"}, PRODUCTS.key)
+# The products that the stream itself inserted, and from which poll. Only these may be corrected by an earlier one.
+STREAMED_PRODUCTS = Table("streamed_products", COUNT_SOURCES.types, PRODUCTS.key)
 
 FIRST_SEEN = Table(
     "first_seen",
@@ -30,24 +31,30 @@ FIRST_SEEN = Table(
 
 
 def start_ingest(store: TableStore, polls: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Fold polls into the product and count tables, with the same result as ingesting them all at once."""
+    """Fold polls into the product and count tables, with the same result as ingesting them all at once.
+
+    A late, earlier poll corrects a streamed product's listing. Its site stays resolved unless the link changes.
+    """
 
     def merge(summary: DataFrame) -> None:
-        stored = store.read(PRODUCTS).select("product_id", F.struct(*LISTING).alias("stored"))
-        streamed = store.read(STREAMED_PRODUCTS).selectExpr("product_id", "true AS is_streamed")
-        listed = materialize(
-            summary.join(stored, "product_id", "left")
-            .join(streamed, "product_id", "left")
-            .where("stored IS NULL OR (is_streamed AND stored != listing)")
-            .selectExpr("product_id", "listing", "stored IS NULL AS is_new")
+        tables = PRODUCTS, STREAMED_PRODUCTS, COUNT_SOURCES
+        stored, streamed, sources = (among(store.read(table), "product_id", summary) for table in tables)
+        stored = stored.selectExpr("product_id", "struct(redirect_url, product_url, url_attempted) AS site")
+        streamed = streamed.select("product_id", F.struct(*OBSERVED).alias("listed_from"))
+        compared = summary.join(stored, "product_id", "left").join(streamed, "product_id", "left")
+        compared = materialize(with_newer_counts(compared, sources))
+        listed = compared.where("site IS NULL OR first_poll < listed_from")
+        products = listed.withColumn("site", F.expr("if(site.redirect_url <=> listing.redirect_url, site, NULL)"))
+        products = products.selectExpr(
+            "product_id", "listing.*", "site.product_url", "site.url_attempted IS TRUE AS url_attempted"
         )
         store.commit(
-            supersede(PRODUCTS, as_products(listed)),
-            append(STREAMED_PRODUCTS, listed.where("is_new").select("product_id")),
-            supersede(PRODUCT_COUNTS, as_counts(summary)),
+            supersede(PRODUCTS, products),
+            supersede(STREAMED_PRODUCTS, listed.select("product_id", "first_poll.*")),
+            *count_changes(compared),
         )
 
-    return start_stream(store, "ingest", summarize_polls(polls), merge, every)
+    return start_stream(store, "ingest", polls, merge, every, condense=summarize_polls)
 
 
 def start_first_seen(store: TableStore, polls: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -61,12 +68,14 @@ def start_first_seen(store: TableStore, polls: DataFrame, every: str | None = No
         return earliest_per_key(batch, PRODUCTS.key, ["redirect_url"], order=["seq"])
 
     def pass_on(arrived: DataFrame) -> None:
-        unseen = (
-            arrived.join(store.read(FIRST_SEEN), "product_id", "left_anti")
-            .join(store.read(PRODUCTS).select("product_id", "url_attempted"), "product_id", "left")
+        passed, stored = (among(store.read(table), "product_id", arrived) for table in (FIRST_SEEN, PRODUCTS))
+        unseen = materialize(
+            arrived.join(passed, "product_id", "left_anti")
+            .join(stored.select("product_id", "url_attempted"), "product_id", "left")
             .where("url_attempted IS NOT TRUE")
         )
-        answers = redirect_origins(store.read(LINK_LOOKUPS)).selectExpr("*", "true AS answered")
+        asked = among(store.read(LINK_LOOKUPS), "request_url", unseen, "redirect_url")
+        answers = redirect_origins(asked).selectExpr("*", "true AS answered")
         resolved = spread_join(unseen, answers, "redirect_url", "left").selectExpr(
             "product_id",
             "url_attempted IS NOT NULL AS is_stored",

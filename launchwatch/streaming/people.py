@@ -8,15 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from launchwatch.functions.text import mail_addresses
 from launchwatch.functions.urls import social_handle
-from launchwatch.operators.joins import spread_join
-from launchwatch.operators.keyed import latest_per_key
+from launchwatch.operators.joins import among, spread_join
+from launchwatch.operators.keyed import OBSERVED, latest_per_key
 from launchwatch.rules import SOCIAL_HOST
+from launchwatch.session import materialize
 from launchwatch.sources.responses import usable_documents
 from launchwatch.sources.store import TableStore, append, supersede
 from launchwatch.sources.tables import STAKEHOLDERS, Table
 from launchwatch.streaming.runner import first_deliveries, start_stream
 
-PROFILE_REFRESHES = Table("profile_refreshes", {"user_id": "bigint", "refreshed_at": "timestamp"}, ("user_id",))
+# The response that each person's profile came from, so that an older one that lands late cannot overwrite it.
+PROFILE_REFRESHES = Table(
+    "profile_refreshes", {"user_id": "bigint", "refreshed_at": "timestamp", "seq": "bigint"}, ("user_id",)
+)
 MAILING_LIST = Table(
     "mailing_list",
     {"address": "string", "submissions": "bigint", "first_signup": "timestamp", "last_signup": "timestamp"},
@@ -29,19 +33,23 @@ def start_profile_refresh(
     store: TableStore, responses: DataFrame, social_host: str = SOCIAL_HOST, every: str | None = None
 ) -> StreamingQuery:
     """Give all stored rows of a person their latest profile and handle. Nobody is added or removed."""
-    profiles = latest_per_key(usable_documents(responses, "user"), ["doc_id"], ["observed_at", "doc", "doc_url"])
 
-    def merge(changed: DataFrame) -> None:
-        rows = spread_join(store.read(STAKEHOLDERS).drop("doc", "handle"), changed.drop("refreshed_at"), "user_id")
-        store.commit(supersede(STAKEHOLDERS, rows), supersede(PROFILE_REFRESHES, changed.drop("doc", "handle")))
+    def latest_profiles(batch: DataFrame) -> DataFrame:
+        profiles = latest_per_key(usable_documents(batch, "user"), ["doc_id"], [*OBSERVED, "doc", "doc_url"])
+        profiles = profiles.withColumn("doc_url", social_handle("doc_url", social_host))
+        return profiles.toDF(*PROFILE_REFRESHES.columns, "doc", "handle")
+
+    def merge(profiles: DataFrame) -> None:
+        applied = among(store.read(PROFILE_REFRESHES), "user_id", profiles)
+        newer = materialize(
+            profiles.join(applied.selectExpr("user_id", "struct(refreshed_at, seq) AS applied"), "user_id", "left")
+            .where("applied IS NULL OR applied < struct(refreshed_at, seq)")
+            .drop("applied")
+        )
+        rows = spread_join(store.read(STAKEHOLDERS).drop("doc", "handle"), newer.drop("refreshed_at", "seq"), "user_id")
+        store.commit(supersede(STAKEHOLDERS, rows), supersede(PROFILE_REFRESHES, newer.drop("doc", "handle")))
 
-    changes = profiles.select(
-        F.expr("doc_id AS user_id"),
-        F.expr("observed_at AS refreshed_at"),
-        "doc",
-        social_handle("doc_url", social_host).alias("handle"),
-    )
-    return start_stream(store, "profile_refresh", changes, merge, every)
+    return start_stream(store, "profile_refresh", responses, merge, every, condense=latest_profiles)
 
 
 def refreshed_stakeholders(store: TableStore) -> DataFrame:

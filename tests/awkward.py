@@ -32,6 +32,8 @@ BROKEN_BODIES = [
     '{"id":1}}',
     '{"id":1} trailing',
     '{"id":1},{"id":2}',
+    '{"id":2},null] junk',
+    '{"id":2},{"_end":null}] junk',
     '{"id":1,"name":{"cut":',
     "{'id':1}",
     '{"id":"1"}',
@@ -118,7 +120,7 @@ class _Maker:
             "user": self.pick([None, "bob", {}, {"username": 'q"é', "id": 2**33}]),
             "votes_count": self.pick([*VOTES, "many"]),
         }
-        return self.sometimes(post, [None, 5])
+        return self.sometimes(post, [None, 5, json.dumps(post)])
 
     def response(self) -> dict:
         endpoint = self.pick(["posts", "slug", "company", "user", "user", "status"])
@@ -160,6 +162,16 @@ class _Maker:
         product_id = self.sometimes(self.skewed(PRODUCT_IDS))
         return {"feed_day": self.day(), "product_id": product_id, **self.listing(), **self.counts()}
 
+    def message(self, message_id: int) -> dict:
+        return {
+            "message_id": message_id,
+            "product_id": self.sometimes(self.skewed(PRODUCT_IDS)),
+            "tier": self.pick([None, 50, 100, 200]),
+            "handle": self.pick(HANDLES),
+            "send_at": self.sometimes(self.instant()),
+            "sent_at": self.pick([None, self.instant()]),
+        }
+
     def landed(self, size: int, make) -> list[dict]:
         rows = [{"seq": 2**33 + 7 * index, "observed_at": self.instant(), **make()} for index in range(size)]
         rows += self.random.choices(rows, k=size // 5)
@@ -195,4 +207,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "product_links": make.serial(300, PRODUCT_IDS, [None, None, 99, *COMPANY_IDS]),
         "stakeholders": make.serial(90, COMPANY_IDS, USER_IDS, ["{}"], HANDLES),
         "notifications": make.serial(300, PRODUCT_IDS, VOTES),
+        "queued_messages": [make.message(3 * index) for index in range(600)],
     }

@@ -30,6 +30,7 @@ INPUT_TABLES = (
     tables.PRODUCT_LINKS,
     tables.STAKEHOLDERS,
     tables.NOTIFICATIONS,
+    tables.QUEUED_MESSAGES,
 )
 
 # The start of the feed's day 2024-03-11, on which the default run time falls.
@@ -43,6 +44,8 @@ def at(hours: float) -> datetime:
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

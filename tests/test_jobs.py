@@ -35,7 +35,7 @@ from launchwatch.sources.tables import (
 from launchwatch.steps.alerts import alerts_due, keep_due, product_board
 from launchwatch.steps.stakeholders import SEAT, upsert_stakeholders
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_statement, assert_rows, at, bag, frame, snapshot, write_input
+from tests.support import assert_matches_statement, assert_rows, at, bag, frame, snapshot, write_input, write_rows
 
 ACME = json.dumps({"id": 7, "company_url": "http://www.acme.example/about"})
 
@@ -44,6 +44,11 @@ def landed(*rows):
     return [(seq, at(1), *row) for seq, row in enumerate(rows)]
 
 
+def poll(seq, hours, product_id, votes):
+    fixed = {"feed_day": date(2024, 3, 11), "created_at": at(1)}
+    return {"seq": seq, "observed_at": at(hours), "product_id": product_id, "votes_count": votes, **fixed}
+
+
 @pytest.fixture
 def launch_day(tmp_path):
     """Products 1 and 2 are by one company, whose second search hit would be right for 3. Product 4 has no site."""
@@ -128,9 +133,9 @@ def test_a_cycle_stopped_in_every_job_and_then_repeated_ends_like_a_single_run(n
     for further_jobs in (0, 1, 1, 1):
         with stopped_after(stopped, further_jobs):
             run_cycle(stopped, DEFAULT_AS_OF)
-    for cycles, as_of in enumerate([DEFAULT_AS_OF, DEFAULT_AS_OF + timedelta(minutes=5)], start=1):
+    for as_of in (DEFAULT_AS_OF, DEFAULT_AS_OF + timedelta(minutes=5)):
         run_cycle(stopped, as_of)
-        assert len(stopped.output.find("commits/0*")) == 4 * cycles
+        assert len(stopped.output.find("commits/0*")) == 4
         assert snapshot(stopped) == snapshot(straight)
         assert snapshot(stopped, ingest.REJECTED_POLLS) == snapshot(straight, ingest.REJECTED_POLLS)
     assert {path: path.read_bytes() for path in Path(awkward_dir).iterdir()} == inputs
@@ -152,6 +157,36 @@ def test_two_ingests_end_like_one_and_the_second_writes_only_changes(spark, new_
     assert 0 < written.count() < stepwise.read(PRODUCTS).count() / 4
 
 
+@pytest.mark.parametrize("job", [ingest.run_ingest, ingest.run_daily_ingest])
+def test_late_polls_count_but_overwrite_no_later_count(spark, empty_dir, tmp_path, monkeypatch, job):
+    landing = tmp_path / "new polls"
+    store = TableStore(spark, empty_dir, str(tmp_path / "out"), landing={POST_POLLS.name: str(landing)})
+    read, read_files = [], store.read_files
+    monkeypatch.setattr(store, "read_files", lambda table, paths: read.extend(paths) or read_files(table, paths))
+    write_rows(landing / "1.parquet", POST_POLLS, [poll(1, 5, 1, 50), poll(2, 5, 2, 20)])
+    job(store)
+    write_rows(landing / "2.parquet", POST_POLLS, [poll(3, 4, 1, 40), poll(4, 6, 2, 25), poll(5, 2, 3, 7)])
+    job(store)
+    job(store)
+
+    assert_rows(store.read(PRODUCTS).select("product_id"), zip([1, 2, 3]))
+    assert_rows(store.read(PRODUCT_COUNTS), [(1, None, 50), (2, None, 25), (3, None, 7)])
+    assert len(store.output.find("commits/0*")) == 2
+    if job is ingest.run_ingest:
+        assert [Path(path).name for path in read] == ["1.parquet", "2.parquet"]
+    else:
+        assert_rows(store.read(ingest.INGEST_LOG), [(date(2024, 3, 11), 5, 0, 3, 3, 4)])
+
+
+def test_two_alert_runs_never_share_a_send_slot(spark, new_store, launch_day):
+    store = new_store(launch_day)
+    run_cycle(store, DEFAULT_AS_OF)
+    store.commit(replace(PRODUCT_COUNTS, frame(spark, PRODUCT_COUNTS.schema, [(1, 0, 201)])))
+    run_alerts(store, DEFAULT_AS_OF + timedelta(seconds=10))
+    slots = [(tier, DEFAULT_AS_OF + timedelta(seconds=10 * slot)) for slot, tier in enumerate([100, 100, 200, 200], 1)]
+    assert_rows(store.read(OUTBOX).select("tier", "send_at"), slots)
+
+
 def test_the_outbox_takes_no_message_twice_even_if_the_ledger_is_lost(spark, new_store, awkward_dir):
     store = new_store(awkward_dir)
     ledger = store.read(NOTIFICATIONS)

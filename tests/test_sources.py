@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from launchwatch.session import concurrently, materialize, scratch_folder, scratch_scope
-from launchwatch.sources import store as store_module
 from launchwatch.sources.feed_files import land_feed_pages, read_feed_pages
 from launchwatch.sources.poll_archive import archive_polls, read_archive, read_days_ago
+from launchwatch.sources.responses import feed_posts, usable_documents
 from launchwatch.sources.signup_log import append_signups, read_signup_log
 from launchwatch.sources.store import TableStore, append, replace, supersede
 from launchwatch.sources.tables import API_RESPONSES, COMPANIES, OUTBOX, POST_POLLS, SIGNUPS, STAKEHOLDER_ATTEMPTS
@@ -45,17 +45,26 @@ def test_rows_that_do_not_fit_are_refused(spark, schema):
         replace(COMPANIES, frame(spark, schema, []))
 
 
-@pytest.mark.parametrize(("limit", "value"), [("MAX_PARTIAL_WRITES", 3), ("MAX_SUPERSEDING_WRITES", 2)])
-def test_partial_writes_add_up_and_are_consolidated(spark, store, monkeypatch, limit, value):
-    monkeypatch.setattr(store_module, limit, value)
+def test_partial_writes_add_up_until_they_are_consolidated(spark, store):
     expected = {1: "a", 2: "b"}
     writes = [(supersede, 1, "c"), (append, 3, ""), (supersede, 3, None), (supersede, 3, "d"), (supersede, 2, "e")]
     for change, key, doc in [*writes, (append, 4, "f")]:
         store.commit(change(COMPANIES, companies(spark, (key, doc))))
         expected[key] = doc
         assert_rows(store.read(COMPANIES), expected.items())
-    assert len(store.output.find("commits/*/companies.whole")) == 2
-    assert store.superseded_folders() == store.output.find("commits/0000000[1-4]/*")
+    assert len(store.output.find("commits/*/companies.whole")) == 1
+    for _ in range(2):
+        store.consolidate([COMPANIES, OUTBOX])
+        assert_rows(store.read(COMPANIES), expected.items())
+        assert store.superseded_folders() == store.output.find("commits/0000000[1-6]/*")
+
+
+def test_an_empty_change_writes_nothing(spark, store):
+    store.commit(append(COMPANIES, companies(spark, (3, "c"))))
+    store.commit(supersede(COMPANIES, companies(spark)))
+    store.commit(append(COMPANIES, companies(spark)), append(STAKEHOLDER_ATTEMPTS, spark.range(1).toDF("company_id")))
+    written = [path.split("commits/")[1] for path in store.output.find("commits/*/*")]
+    assert written == ["00000001/companies.whole", "00000002/stakeholder_attempts.whole"]
 
 
 def test_a_commit_that_fails_in_one_table_changes_none(spark, store):
@@ -87,11 +96,11 @@ def test_a_cluster_needs_a_shared_scratch_folder():
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
 
 
-def test_the_signup_log_keeps_what_it_holds(spark, tmp_path):
+def test_the_signup_log_keeps_what_it_holds_and_takes_no_submission_twice(spark, tmp_path):
     # The addresses are made up for the test.
     first = [(1, at(0), "a@x.example"), (1, at(0), "a@x.example"), (2, at(0), ""), (3, at(0), None)]
     second = [(4, at(1), "b;c"), (5, at(1), "é\r\n;"), (6, at(1), "a@x.example")]
-    for rows in (first, second):
+    for rows in ([], first, first + second, second):
         append_signups(frame(spark, SIGNUPS.schema, rows), str(tmp_path))
     entries = ["a@x.example", "", "b", "c", "é\r\n", "", "a@x.example"]
     assert_rows(read_signup_log(spark, str(tmp_path)), zip(entries))
@@ -125,3 +134,13 @@ def test_feed_files_keep_bodies_and_times_exactly(spark, tmp_path):
     assert {path.name for path in tmp_path.glob("feed_day=*")} == {"feed_day=2024-03-10", "feed_day=2024-03-11"}
     pages = read_feed_pages(spark, str(tmp_path), last_day=date(2024, 3, 10))
     assert_rows(pages, [(1, seen, body, None, date(2024, 3, 10))])
+
+
+def test_text_that_only_looks_like_an_object_gives_no_document_and_no_product(spark):
+    # These bodies are broken on purpose.
+    page = r'{"posts": ["{\"id\": 1}", {"id": 2}, " {\"id\": 3}", "\u007b\"id\": 4}"]}'
+    bodies = [("user", '{"id":2},null] junk'), ("posts", '{"posts":[{"id":5}]},null] junk'), ("posts", page)]
+    rows = [(seq, at(0), endpoint, "2024-03-10", body) for seq, (endpoint, body) in enumerate(bodies)]
+    responses = frame(spark, API_RESPONSES.schema, rows)
+    assert usable_documents(responses, "user").isEmpty()
+    assert_rows(feed_posts(responses).select("post_index", "product_id"), enumerate([None, 2, None, None]))

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from launchwatch.plans.ingest import run_url_resolution
 from launchwatch.queries.statements import statement
 from launchwatch.queries.streams import stream_first_seen
 from launchwatch.sources.store import TableStore
@@ -199,7 +200,34 @@ def test_a_late_poll_withdraws_a_tier_and_its_messages(spark, tmp_path):
     for turn, (polls, messages) in enumerate(deliveries):
         stream.deliver(polls, crash=turn == 1)
         assert_rows(stream.store.read(alerts.LIVE_OUTBOX).select("tier", "votes_count"), messages)
-    assert_rows(stream.store.read(NOTIFICATIONS), [(40, 3, 60), (41, 1, 150), (42, 2, 70), (43, 1, 100)])
+        ledger = stream.store.read(NOTIFICATIONS)
+        assert_rows(ledger.drop("notification_id"), [(3, 60), (2, 70), *((1, votes) for _, votes in messages)])
+    assert_rows(ledger, [(40, 3, 60), (42, 2, 70), (44, 1, 60), (45, 1, 150)])
+
+
+def test_the_ledger_does_not_depend_on_batch_cuts_or_crashes(spark, awkward_dir, tmp_path):
+    polls = awkward_tables()["post_polls"]
+    whole, cut = (Deliveries(spark, awkward_dir, tmp_path / name, alerts.start_outbox, POST_POLLS) for name in "ab")
+    stored = bag(whole.store.read(NOTIFICATIONS))
+    whole.deliver(polls)
+    for part in range(3):
+        cut.deliver(polls[part::3], crash=part == 1)
+    at_once, in_parts = (stream.store.read(NOTIFICATIONS) for stream in (whole, cut))
+    assert stored < bag(in_parts) and set(bag(in_parts.select("notification_id")).values()) == {1}
+    assert bag(in_parts.drop("notification_id")) == bag(at_once.drop("notification_id"))
+
+
+def test_a_late_poll_corrects_a_listing_and_keeps_its_site_unless_the_link_changes(spark, tmp_path):
+    folder = write_input(tmp_path / "in", link_lookups=[(1, at(0), "redirect", "r/1", "https://acme.example")])
+    stream = Deliveries(spark, folder, tmp_path, ingest.start_ingest, POST_POLLS)
+    stream.deliver([poll(1, 5, 9), poll(2, 5, 9, product_id=2)])
+    run_url_resolution(stream.store)
+    stream.deliver([poll(3, 4, 1) | {"tagline": "first"}, poll(4, 4, 1, product_id=2) | {"redirect_url": "r/2"}])
+    sites = stream.store.read(PRODUCTS).select("product_id", "tagline", "product_url", "url_attempted")
+    assert_rows(sites, [(1, "first", "https://acme.example", True), (2, None, None, False)])
+    written = [path.rsplit("/", 1)[1] for path in stream.store.output.find("commits/00000003/*")]
+    assert written == ["products.newer", "streamed_products.newer"]
+    assert not stream.store.output.holds("streams/ingest/state")
 
 
 @pytest.mark.parametrize("files", [1, 6])
