@@ -58,7 +58,7 @@ def fit_language_model(
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
     if not len(labels):
         log.warning("no labelled text to learn languages from")
-        return LanguageModel((UNDETERMINED,), np.zeros((1 << _BUCKET_BITS, 1), np.float32), np.zeros((1, 1), np.float32))
+        return LanguageModel((UNDETERMINED,), np.zeros((1 << _BUCKET_BITS, 1)), np.zeros((1, 1)))
     subwords = pc.list_flatten(examples["subwords"]).to_numpy().reshape(len(labels), -1, len(_SUBWORD_BYTES))
     sizes = examples["size"].to_numpy()
 
@@ -99,7 +99,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _examples(labelled: DataFrame, max_examples: int, seed: int) -> pa.Table:
-    """The ``lang``, ``size`` and ``subwords`` of the sampled rows, in a random order that partitioning cannot change."""
+    """The ``lang``, ``size`` and ``subwords`` of the sampled rows, in an order that partitioning cannot change."""
     rows = labelled.select(F.col("lang").cast("string"), text_of().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     rows = rows.withColumn("draw", F.xxhash64("text", "lang", F.lit(seed)))

@@ -161,7 +161,7 @@ def _draw_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     bundles = sources.where("n_draws > 0").selectExpr(
         "*", f"explode(sequence(0L, n_draws - 1, {_TICKETS_PER_ROW}L)) AS bundle"
     )
-    spread = bundles.repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_id", "bundle")
+    spread = _spread(bundles, "source_id", "bundle")
     tickets = spread.selectExpr("*", f"explode(sequence(bundle, least(bundle + {_TICKETS_PER_ROW}, n_draws) - 1)) AS n")
     place = permute(F.expr("first_ticket + n"), F.col("n_tickets"), F.lit(seed))
     return tickets.withColumn("place", place).groupBy(F.expr(f"place div {shard_blocks} AS shard"), "source_id").count()
@@ -172,20 +172,20 @@ def _fill_slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: i
     so_far = F.sum("count").over(Window.partitionBy("source_id").orderBy("shard"))
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("source_id", "draw", F.lit(seed)), "source_id", "draw")
     key = F.xxhash64("source", "epoch", F.lit(seed))
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shuffled = permute(F.col("turn"), F.col("n_full"), F.col("key"))
     return (
-        counts.withColumn("so_far", so_far)
-        .join(sources, "source_id")
-        .repartition(partitions, "shard")
+        _spread(counts.withColumn("so_far", so_far).join(sources, "source_id"), "shard")
         .withColumn("draw", F.expr("explode(sequence(so_far - count, so_far - 1))"))
         .withColumns({"epoch": F.expr("int(draw div n_blocks)"), "turn": F.expr("draw % n_blocks")})
         .withColumns({"slot": F.row_number().over(in_shard) - 1, "key": key})
         # A source's last block may be short. It ends each pass, so the words drawn so far follow from the turn.
         .withColumn("n_full", F.expr(f"source_size div {block_words}"))
-        .withColumn(
-            "block",
-            F.when(F.expr("turn < n_full"), permute(F.col("turn"), F.col("n_full"), F.col("key"))).otherwise(F.col("turn")),
-        )
+        .withColumn("block", F.when(F.expr("turn < n_full"), shuffled).otherwise(F.col("turn")))
         .withColumn("length", F.expr(f"least({block_words}, quota - epoch * source_size - turn * {block_words})"))
         .select("shard", "slot", "source_id", "epoch", "block", "length")
     )
+
+
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply. Left to itself, Spark would size the tasks by what they read."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

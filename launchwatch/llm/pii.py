@@ -72,7 +72,7 @@ def pattern_spans(text: str) -> list[Span]:
     8 to 15 digits after a plus. A match that fails its check is not tried again in a shorter form.
     """
     checks = (("ip", _IP, _is_address), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
-    numbers = ((kind, *match.span()) for kind, form, check in checks for match in form.finditer(text) if check(match[0]))
+    numbers = ((kind, *each.span()) for kind, form, check in checks for each in form.finditer(text) if check(each[0]))
     return [*_emails(text), *numbers]
 
 

@@ -56,7 +56,8 @@ class SpanModel:
         for first, length, features in tokens.candidates():
             scores = self.weights[features].sum(axis=1)
             index, kind = np.nonzero(scores > hopeless)
-            segments += zip(*(each.tolist() for each in (first[index], first[index] + length, kind, scores[index, kind])))
+            columns = first[index], first[index] + length, kind, scores[index, kind]
+            segments += zip(*(column.tolist() for column in columns))
         found: list[list[Span]] = [[] for _ in texts]
         for first, end, kind in best_segments(segments, self.transitions):
             found[tokens.row[first]].append((self.kinds[kind], int(tokens.start[first]), int(tokens.end[end - 1])))

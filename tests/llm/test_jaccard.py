@@ -37,7 +37,8 @@ def families():
     texts += [prose(20, 400)[start : start + 100] for start in range(0, 300, 6)]
     texts += [edited(prose(21, 90), draw.randint(1, 4), draw) for _ in range(120)]
     texts += [prose(22, 60) + prose(100 + seed, draw.randint(1, 30)) for seed in range(60)]
-    return numbered([*ODD_TEXTS, *ODD_TEXTS, "ONE", "école", "École", *map(" ".join, texts), "\n".join(texts[-1]).upper()])
+    recased = ["ONE", "école", "École", "\n".join(texts[-1]).upper()]
+    return numbered([*ODD_TEXTS, *ODD_TEXTS, *recased, *map(" ".join, texts)])
 
 
 @pytest.mark.parametrize(("width", "threshold", "count_links"), [(4, 0.85, False), (5, 0.8, True)])

@@ -19,7 +19,8 @@ def corpus():
     draw = random.Random(5)
     sources = ["hot"] * 150 + ["Zed"] * 40 + ["é"] * 3 + ["ｚ", "\U0001d4b5", ""] + [None] * 30
     texts = [" ".join(f"{n}:{place}" for place in range(draw.randint(1, 120))) for n in range(len(sources))]
-    return [*((n, texts[n], None, source) for n, source in enumerate(sources)), (-1, None, None, "a"), (-2, "", None, "é")]
+    wordless = [(-1, None, None, "a"), (-2, "", None, "é")]
+    return [(n, texts[n], None, source) for n, source in enumerate(sources)] + wordless
 
 
 def assert_on_target(taken, rows):

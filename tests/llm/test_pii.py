@@ -39,7 +39,8 @@ def labellings(tokens, longest, kinds, first=0):
         return
     yield from labellings(tokens, longest, kinds, first + 1)
     for end in range(first + 1, min(first + longest, tokens) + 1):
-        yield from ([(first, end, kind), *rest] for kind in range(kinds) for rest in labellings(tokens, longest, kinds, end))
+        for rest in labellings(tokens, longest, kinds, end):
+            yield from ([(first, end, kind), *rest] for kind in range(kinds))
 
 
 @pytest.mark.parametrize("seed", range(8))
@@ -58,7 +59,7 @@ def test_the_dynamic_programs_agree_with_listing_all_labellings(seed):
             pairs[pair] += weight
     for found, expected in zip(marginals(scores, transitions), (segments, pairs)):
         assert found == pytest.approx(expected / sum(weights.values()))
-    scored = [(at, at + more + 1, kind, score) for (_, at, more, kind), score in np.ndenumerate(scores) if at + more < 6]
+    scored = [(at, at + n + 1, kind, score) for (_, at, n, kind), score in np.ndenumerate(scores) if at + n < 6]
     assert tuple(best_segments(scored, transitions)) == max(weights, key=weights.get)
 
 
@@ -87,7 +88,8 @@ HARMLESS = [
 
 def test_personal_data_is_masked_and_everything_else_is_left_alone(spark):
     long = " ".join(["so much filler"] * 20_000)
-    masked = MASKED | {text: text or "" for text in (*ODD_TEXTS, *HARMLESS)} | {f"{long} a@b.example": f"{long} [EMAIL]"}
+    masked = MASKED | {text: text or "" for text in (*ODD_TEXTS, *HARMLESS)}
+    masked[f"{long} a@b.example"] = f"{long} [EMAIL]"
     ids = [None, 1, 1]
     docs = documents(spark, [(doc_id, text, None, None) for text in masked for doc_id in ids])
     found = pii.find_personal_data(docs, mask=True).select("doc_id", "text")
@@ -95,7 +97,8 @@ def test_personal_data_is_masked_and_everything_else_is_left_alone(spark):
 
 
 def test_a_model_learns_a_kind_of_ones_own(spark):
-    rows = [(f"ticket AB-{n} of {n % 90} is open", [{"kind": "ticket", "start": 7, "end": 13}]) for n in range(100, 300)]
+    spans = [{"kind": "ticket", "start": 7, "end": 13}]
+    rows = [(f"ticket AB-{n} of {n % 90} is open", spans) for n in range(100, 300)]
     model = pii.fit_span_model(frame(spark, "text string, spans array<struct<kind:string,start:int,end:int>>", rows))
     assert model.spans(["the ticket AB-777 of 5 is shut"]) == [[("ticket", 11, 17)]]
 

@@ -53,7 +53,8 @@ def test_what_is_written_is_read_back_by_key(spark, tmp_path, name, end_id):
     table = documents(spark, [(*row, None, None) for row in rows])
     write_token_store(table, str(folder), tokenizer_file(name), end_id, keys_per_index=2)
 
-    stored = sorted([*((doc_id, 0, text or "") for doc_id, text in docs.items()), (5, 0, "a"), (5, 1, "b"), (5, 2, "b")])
+    copies = [(5, 0, "a"), (5, 1, "b"), (5, 2, "b")]
+    stored = sorted([(doc_id, 0, text or "") for doc_id, text in docs.items()] + copies)
     ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, end_id] for *_, text in stored]
     store = TokenStore.open(folder.as_uri())
     assert_rows(
