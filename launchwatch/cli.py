@@ -11,7 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from launchwatch.plans import alerts, cycle, enrich, ingest, upkeep
 from launchwatch.queries.catalog import all_queries
-from launchwatch.rules import DIRECTORY_PREFIX, FEED_TIME_ZONE, SEND_INTERVAL_SECONDS, SOCIAL_HOST, THRESHOLDS, AlertRules
+from launchwatch.rules import (
+    DIRECTORY_PREFIX,
+    FEED_TIME_ZONE,
+    SEND_INTERVAL_SECONDS,
+    SOCIAL_HOST,
+    THRESHOLDS,
+    AlertRules,
+)
 from launchwatch.session import build_session
 from launchwatch.sources.feed_files import land_feed_pages
 from launchwatch.sources.poll_archive import archive_polls

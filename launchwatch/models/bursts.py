@@ -82,9 +82,7 @@ def vote_steps(polls: DataFrame) -> DataFrame:
         lowest_after=min_after("votes_count"),
     )
     launched = F.timestamp_micros(-F.greatest("start", "start_before"))
-    band = f"least(floor(log2(greatest({{}}, 1))), {_LAST_AGE_BAND})"
-    pace = "try_divide(pow(sqrt({} + 1) + 1, 2), {})"
-    pace_so_far, pace_after = pace.format("peak_before", "age"), pace.format("abs(after.votes_count - votes_count)", "wait")
+    pace_so_far, pace_after = _pace("peak_before", "age"), _pace("abs(after.votes_count - votes_count)", "wait")
     return (
         steps.select(
             "*",
@@ -100,7 +98,7 @@ def vote_steps(polls: DataFrame) -> DataFrame:
             "greatest(votes_count - coalesce(peak_before, 0), 0) AS gain",
             f"nvl2(before, {pace_so_far} * duration, {pace_after} * nullif(duration, 0)) AS gain_at_pace",
             # First steps have bands of their own, by how long they took.
-            f"nvl2(before, {band.format('age')}, -1 - {band.format('duration')}) AS age_band",
+            f"nvl2(before, {_band('age')}, -1 - {_band('duration')}) AS age_band",
         )
         .withColumn("surge", F.expr(f"ln((gain + {_SMOOTHING}D) / (gain_at_pace + {_SMOOTHING}))"))
     )
@@ -111,3 +109,11 @@ def normal_surges(steps: DataFrame) -> DataFrame:
     quantiles = steps.groupBy("age_band").agg(F.percentile_approx("surge", [0.5, 0.9]).alias("surges"))
     spread = f"greatest((surges[1] - surges[0]) / {_NORMAL_P90}, {_MIN_SPREAD})"
     return quantiles.selectExpr("age_band", "surges[0] AS typical", f"{spread} AS spread")
+
+
+def _pace(votes: str, hours: str) -> str:
+    return f"try_divide(pow(sqrt({votes} + 1) + 1, 2), {hours})"
+
+
+def _band(hours: str) -> str:
+    return f"least(floor(log2(greatest({hours}, 1))), {_LAST_AGE_BAND})"

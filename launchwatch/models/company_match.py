@@ -104,10 +104,11 @@ def _candidates(products: DataFrame, companies: DataFrame) -> DataFrame:
     hints = "explode(array_append(if(is_common, array_union(product_words, tagline_words), array()), '')) AS hint"
     hinted = resembling.join(products, "product_id").selectExpr("product_id", "word", "similarity", hints)
     favourite = F.lit(companies.selectExpr(_MOST_LAUNCHES).first()[0]).cast("bigint")
+    # A product has many combinations, and some of them are bound to be rare by chance.
+    rarity = f"if(hint = '', 1, 1 / {COMMON_FROM}) / holders"
     return (
         hinted.join(clues, ["word", "hint"])
-        # A product has many combinations, and some of them are bound to be rare by chance.
-        .selectExpr("product_id", "company_id", "similarity", f"if(hint = '', 1, 1 / {COMMON_FROM}) / holders AS rarity")
+        .selectExpr("product_id", "company_id", "similarity", f"{rarity} AS rarity")
         .union(products.select("product_id", favourite, F.lit(0.0), F.lit(0.0)))
         .groupBy("product_id", "company_id")
         .agg(F.expr("max(similarity) AS similarity"), F.expr("sqrt(max(rarity)) AS rarity"))

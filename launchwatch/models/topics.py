@@ -129,7 +129,9 @@ def _meetings(texts: DataFrame) -> DataFrame:
 def _word_contexts(texts: DataFrame) -> DataFrame:
     """Per word, a hashed vector of how surprisingly often it meets each other word."""
     meetings = materialize(_meetings(texts))
-    totals = meetings.groupBy("word", "uses").agg(F.expr("max(surprise) AS closest"), F.expr("sum(surprise) AS evidence"))
+    totals = meetings.groupBy("word", "uses").agg(
+        F.expr("max(surprise) AS closest"), F.expr("sum(surprise) AS evidence")
+    )
     # A word counts as its own closest neighbour, so that two words which only meet each other look alike.
     neighbours = meetings.select("word", "neighbour", "surprise").union(totals.select("word", "word", "closest"))
     components = (

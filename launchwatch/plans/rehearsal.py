@@ -22,7 +22,11 @@ from launchwatch.sources.tables import (
 
 
 def rehearse_schedule(
-    spark: SparkSession, input_dir: str, output_dir: str, run_times: Sequence[datetime], rules: AlertRules = DEFAULT_RULES
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    run_times: Sequence[datetime],
+    rules: AlertRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Land the polls anew in a new ``output_dir``, one delivery per run time, and run a cycle after each.
 

@@ -2,7 +2,9 @@
 -- It reads and renews finished (runs), arrivals, queued and raised, and takes the deliveries from all_polls.
 WITH post_polls AS MATERIALIZED (SELECT * FROM all_polls WHERE run <= (SELECT runs + 1 FROM finished)),
 ingested AS MATERIALIZED ${ingest_job},
-next_arrivals AS MATERIALIZED (FROM arrivals UNION ALL SELECT product_id, runs + 1 FROM ingested, finished WHERE is_new),
+next_arrivals AS MATERIALIZED (
+    FROM arrivals UNION ALL SELECT product_id, runs + 1 FROM ingested, finished WHERE is_new
+),
 next_finished AS MATERIALIZED (SELECT runs + 1 AS runs FROM finished)
 SELECT * FROM (
     WITH products AS (SELECT * EXCLUDE (is_new, votes_count, comments_count) FROM ingested),

@@ -209,7 +209,8 @@ def delivery_audit(
     told twice. Messages that lack a product, tier or handle are ignored.
     """
     alerts = materialize(_with_tier(notifications, thresholds).select("product_id", "tier").distinct())
-    owed = pair_join(spread_join(alerts, linked_companies(links), "product_id"), company_handles(stakeholders), "company_id")
+    at_companies = spread_join(alerts, linked_companies(links), "product_id")
+    owed = pair_join(at_companies, company_handles(stakeholders), "company_id")
     entries = owed.selectExpr(*OUTBOX.key, "true AS is_owed").unionByName(
         messages.dropna(subset=OUTBOX.key).select(*OUTBOX.key, "send_at", "sent_at"), allowMissingColumns=True
     )

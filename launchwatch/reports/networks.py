@@ -72,8 +72,8 @@ def introduction_distance(company_roles: DataFrame, notifications: DataFrame, li
     company, person = "struct(true AS is_company, company_id AS id)", "struct(false AS is_company, user_id AS id)"
     sources = held.where("is_contact").groupBy(F.expr(f"{company} AS node")).agg(F.expr("min(user_id) AS label"))
     connectors = without_twins(held.where("is_connector AND NOT is_contact"), "user_id", "company_id")
-    arcs = materialize(connectors.selectExpr(f"stack(2, {company}, {person}, {person}, {company}) AS (node, neighbour)"))
-    reached_companies = nearest_source(arcs, sources).where("node.is_company")
+    arcs = connectors.selectExpr(f"stack(2, {company}, {person}, {person}, {company}) AS (node, neighbour)")
+    reached_companies = nearest_source(materialize(arcs), sources).where("node.is_company")
     introductions = reached_companies.selectExpr(
         "node.id AS company_id", "struct(int(distance DIV 2) + 1 AS hops, label AS contact_id) AS path"
     )

@@ -107,7 +107,10 @@ def test_any_word_of_a_name_leads_to_the_company_even_if_a_namesake_is_more_popu
     known += [(f"Acme {others[100 + n]}", pitches[100 + n]) for n in range(namesakes)]
     trained = [*range(60), *[*range(0, 62, 2)] * 4]
     asked = [("Acme", None), ("Acme", "recipes"), ("Acme Qrstu", None), ("星帳", None)]
-    rows = [(n, TRAIN_BEFORE, known[each][0][: 8 if n % 4 < 2 else 99], known[each][1] * (n % 3 == 0)) for n, each in enumerate(trained)]
+    rows = [
+        (n, TRAIN_BEFORE, name.split()[0] if n % 4 < 2 else name, None if n % 3 else pitch)
+        for n, (name, pitch) in enumerate(known[each] for each in trained)
+    ]
     rows += [(1000 + n, SPLIT, *texts) for n, texts in enumerate(asked)]
     matched = company_match.learned_company_match(
         frame(spark, "product_id bigint, created_at timestamp, product_name string, tagline string", rows),

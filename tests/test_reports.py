@@ -95,7 +95,7 @@ CASES = {
     "pending_work": (
         {
             "products": [product(1, product_url="https://a.example"), product(2, url_attempted=False), product(3)],
-            "post_polls": [poll(1, 2, 4, 0, redirect_url="later"), poll(2, 1, 4, 0, redirect_url="r"), poll(3, 1, 1, 0)],
+            "post_polls": [poll(1, 2, 4, 0, redirect_url="s"), poll(2, 1, 4, 0, redirect_url="r"), poll(3, 1, 1, 0)],
             "link_lookups": [(1, at(0), "redirect", "r", None)],
             "product_links": [(1, 3, None)],
             "searches": [(1, at(0), "https://a.example", None)],
@@ -161,7 +161,11 @@ CASES = {
                 )
             ]
         },
-        [(SHORT_DAY, 1, 3, None, 20, 0, 0.5), (SHORT_DAY, 2, 2, None, 10, 0, 0.25), (SHORT_DAY, 3, 1, None, 10, None, 0.25)],
+        [
+            (SHORT_DAY, 1, 3, None, 20, 0, 0.5),
+            (SHORT_DAY, 2, 2, None, 10, 0, 0.25),
+            (SHORT_DAY, 3, 1, None, 10, None, 0.25),
+        ],
     ),
     "relaunch_history": (
         {
@@ -171,7 +175,11 @@ CASES = {
             ],
             "product_counts": [(3, 0, 30), (1, 0, 20)],
         },
-        [(3, "a.example", 1, 3, None, None, None), (1, "a.example", 2, 3, 3, 2, -10), (2, "a.example", 3, 3, 1, 0, None)],
+        [
+            (3, "a.example", 1, 3, None, None, None),
+            (1, "a.example", 2, 3, 3, 2, -10),
+            (2, "a.example", 3, 3, 1, 0, None),
+        ],
     ),
     "poster_track_record": (
         {
@@ -211,7 +219,7 @@ CASES = {
         [(2, 2, "advisor", 7, at(3), "removed"), (2, 2, "board_member", 7, at(3), "added")],
     ),
     "handle_history": (
-        {"api_responses": [profile(n, n, url) for n, url in enumerate(["ann", "http://social.example/ann", "Ann", ""])]},
+        {"api_responses": [profile(n, n, url) for n, url in enumerate(["ann", "social.example/ann", "Ann", ""])]},
         [(1, 1, "ann", at(0), at(2)), (1, 2, "Ann", at(2), at(3)), (1, 3, None, at(3), None)],
     ),
     "stakeholder_portfolios": (
@@ -287,7 +295,8 @@ CASES = {
     "response_health": (
         {
             "api_responses": [
-                *((n, at(0), "user", "1", body) for n, body in enumerate([None, "", " ", "[]", '{"id":0}', '{"id":1}'])),
+                *((n, at(0), "user", "1", body) for n, body in enumerate([None, "", " ", "[]", '{"id":0}'])),
+                (8, at(0), "user", "1", '{"id":1}'),
                 *[(9, at(-7.5), "posts", "a", '{"posts":[]}')] * 2,
                 (10, at(-7.5), "posts", "b", '{"posts":[null]}'),
             ]
