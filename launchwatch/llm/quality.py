@@ -19,6 +19,9 @@ BAD, ABSTAIN, GOOD = range(3)
 # Documents outside these limits are rejected whatever the votes.
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 
+# A word that is not plain.
+_ODD_WORD = r"(?<!\S)(?!\p{P}?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+\p{P}{0,2}(?!\S))\S+"
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -114,9 +117,15 @@ def measure(docs: DataFrame) -> DataFrame:
     """
     rows = with_computed(
         texts(docs),
-        hashes=F.transform(words(), lambda word: F.xxhash64(word)),
+        words=words(),
+        word_chars=F.length(F.concat_ws("", "words")),
+        # Little is left without small letters and spaces, so counting other characters in that is cheap.
+        unusual=F.regexp_replace("text", r"[a-z\x20\x09-\x0D]+", ""),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-        windows="transform(slice(hashes, 8, size(hashes)), (last, start) -> xxhash64(slice(hashes, start + 1, 8)))",
+        hashes="transform(words, word -> xxhash64(word))",
+        twos=_doubled("hashes", 1),
+        fours=_doubled("twos", 2),
+        windows=_doubled("fours", 4),
         # Few texts repeat a window at all, so only those pay for sorting.
         ranked="""if(size(array_distinct(windows)) = size(windows), array(),
                      sort_array(transform(windows, (hash, start) -> struct(hash, start))))""",
@@ -125,17 +134,17 @@ def measure(docs: DataFrame) -> DataFrame:
     )
     counts = {
         "n_words": F.size("hashes"),
-        "word_chars": _length_without(r"[\x20\x09-\x0D]+"),
-        "n_symbols": _length_without("[^#*$%&|<>]+"),
+        "word_chars": F.col("word_chars"),
+        "n_symbols": _count_unusual(but="[^#*$%&|<>]+"),
         "n_dup_lines": F.expr("size(lines) - size(array_distinct(lines))"),
         "n_repeat_words": F.expr(
             """aggregate(transform(repeats, (start, place) -> least(8, get(repeats, place + 1) - start)),
                          0, (total, covered) -> total + covered)"""
         ),
-        "n_letters": _length_without(r"\P{L}+"),
-        "n_capitals": _length_without(r"\P{Lu}+"),
-        "n_stops": _length_without("[^.!?]+"),
-        "n_plain_words": F.regexp_count("text", F.lit(r"(?<!\S)\p{P}?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+\p{P}{0,2}(?!\S)")),
+        "n_letters": F.col("word_chars") - _count_unusual(but=r"\p{L}+"),
+        "n_capitals": _count_unusual(but=r"\P{Lu}+"),
+        "n_stops": _count_unusual(but="[^.!?]+"),
+        "n_plain_words": F.size("words") - F.regexp_count("text", F.lit(_ODD_WORD)),
         "n_distinct": F.size(F.array_distinct("hashes")),
         "n_echoes": F.expr("size(filter(hashes, (hash, place) -> hash = get(hashes, place - 1)))"),
         "n_lines": F.size("lines"),
@@ -164,5 +173,10 @@ def fit_vote_model(patterns: Mapping[tuple[int, ...], int], rules: Sequence[Rule
     return model
 
 
-def _length_without(pattern: str) -> Column:
-    return F.length(F.regexp_replace("text", pattern, ""))
+def _doubled(hashes: str, width: int) -> str:
+    """SQL for the hashes of all windows of twice ``width`` words, from those of ``width`` words."""
+    return f"transform(slice({hashes}, {width + 1}, size({hashes})), (second, at) -> xxhash64({hashes}[at], second))"
+
+
+def _count_unusual(but: str) -> Column:
+    return F.length(F.regexp_replace("unusual", but, ""))
