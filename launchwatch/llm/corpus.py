@@ -1,5 +1,6 @@
 """What a document and a word are, and the DataFrame steps that the operators share."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -38,15 +39,19 @@ def words(text: Column | str = "text") -> Column:
 def one_per_id(rows: DataFrame) -> DataFrame:
     """One row per document: rows without a ``doc_id`` are left out, and of those that share one the greatest stays.
 
-    Rows are compared column by column. The usual table, whose ids are unique, costs only a look at the ids.
+    Rows are compared column by column, skipping maps and variants, which have no order. The usual table, whose ids
+    are unique, costs only a look at the ids.
     """
     rows = rows.where("doc_id IS NOT NULL")
     if rows.groupBy("doc_id").count().where("count > 1").isEmpty():
         return rows
-    return rows.groupBy("doc_id").agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    ordered = [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if not re.search(r"map<|variant", kind)]
+    return rows.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct(*ordered)).alias("row")).select("row.*")
 
 
-def join_texts(docs: DataFrame, facts: DataFrame, on: str | list[str] | Column = "doc_id", how: str = "inner") -> DataFrame:
+def join_texts(
+    docs: DataFrame, facts: DataFrame, on: str | list[str] | Column = "doc_id", how: str = "inner"
+) -> DataFrame:
     """Join rows that hold text with narrow rows about them, by a key that is spread evenly.
 
     The narrow side grows with the corpus, so it is never broadcast. It is hashed per partition, which spares Spark

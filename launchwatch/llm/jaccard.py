@@ -163,7 +163,7 @@ def _seats(sets: DataFrame) -> DataFrame:
 
 
 def _blocks(seats: DataFrame) -> DataFrame:
-    """Deal each pool into ``n_blocks``. Members known to be ``connected`` to each other come after ``n_open`` blocks."""
+    """Deal each pool into ``n_blocks``. Members already ``connected`` come after the first ``n_open`` blocks."""
     weight = f"greatest(size(shingles), {BLOCK_SIDE})"
     counts = seats.groupBy("pool").agg(
         F.expr(f"ceil(sum(if(connected, 0, {weight})) / {BLOCK_SIDE**2}) AS n_open"),
@@ -184,7 +184,7 @@ def _tiles(blocks: DataFrame) -> DataFrame:
 
 
 def _compare(tiles: DataFrame, least: Fraction, count_links: bool = False) -> DataFrame:
-    grouped = tiles.select("pool", "low", "high", "block", "doc_id", "copies", "pools", "shingles")
+    grouped = tiles.select("pool", "low", "high", "doc_id", "shingles", *(["block", "copies", "pools"] * count_links))
     return grouped.groupBy("pool", "low", "high").applyInArrow(
         lambda tile: _links_in_tile(tile, least, count_links), "doc_id long, reaches long, n_links long"
     )

@@ -52,8 +52,8 @@ def test_groups_and_links_are_those_of_all_pairs(spark, monkeypatch, width, thre
 def test_a_pair_exactly_at_the_threshold_links_and_the_smallest_id_stays(spark):
     one, other = prose(1, 24), prose(2, 24)
     docs = documents(spark, dict(enumerate(map(" ".join, [one, one[:20], other, other[:19], one, [], []]))))
-    kept = jaccard.drop_near_duplicates(docs.union(docs), shingle_words=5, threshold=0.8)
-    assert_rows(kept, docs.where("doc_id IN (0, 2, 3, 5, 6)").collect())
+    kept = jaccard.drop_near_duplicates(docs.union(docs).selectExpr("*", "map(1, 2) AS unordered"))
+    assert_rows(kept.drop("unordered"), docs.where("doc_id IN (0, 2, 3, 5, 6)").collect())
 
 
 def test_a_large_connected_family_is_not_compared_pair_by_pair(spark, monkeypatch):
