@@ -35,7 +35,7 @@ from launchwatch.llm.tokenizing import Encoder
 _SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<i4"), ("offset", "<i8"), ("length", "<i4")])
 _PART_SEED, _FINGERPRINT_SEED = 1001, 1002
 # A task encodes about this many bytes of text, or returns about this many ids, at a time.
-_AT_A_TIME = 1 << 22
+_AT_A_TIME = 1 << 21
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,9 @@ from tokenizers import Tokenizer
 
 from launchwatch.llm.arrays import NOT_SPACE, flat_bytes, look_up, offsets_of, runs
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 750_000
+# The library's result for even one word takes about a kilobyte, so only this many exist at a time.
+_BATCH = 512
 
 _LETTERS = bytes(byte < 128 and chr(byte).isalpha() for byte in range(256))
 _MARKS = bytes(byte in b".,;:!?#$%&*" for byte in range(256))
@@ -54,8 +56,11 @@ class Encoder:
         return ids, offsets[word_offsets]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        return [
+            array("I", encoding.ids).tobytes()
+            for first in range(0, len(texts), _BATCH)
+            for encoding in self._tokenizer.encode_batch_fast(texts[first : first + _BATCH], add_special_tokens=False)
+        ]
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
