@@ -92,9 +92,10 @@ def mix_sources(
     touched = F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")
     contents = packed.where("size > 0").withColumn("block", F.explode(touched))
 
-    slots = _fill_slots(_draw_counts(sources, shard_blocks, seed), sources, block_words, seed)
+    slots = _fill_slots(_draw_counts(sources, shard_blocks, seed), block_words, seed)
     pieces = (
-        slots.join(contents, ["source_id", "block"])
+        # Spark estimates the slots at the size of the sources that they grew from, and would broadcast them.
+        contents.join(slots.hint("merge"), ["source_id", "block"])
         .withColumn("low", F.expr(f"greatest(start, block * {block_words})"))
         .withColumn("n_words", F.expr(f"int(least(start + size, block * {block_words} + length) - low)"))
         .where("n_words > 0")
@@ -164,17 +165,18 @@ def _draw_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     spread = _spread(bundles, "source_id", "bundle")
     tickets = spread.selectExpr("*", f"explode(sequence(bundle, least(bundle + {_TICKETS_PER_ROW}, n_draws) - 1)) AS n")
     place = permute(F.expr("first_ticket + n"), F.col("n_tickets"), F.lit(seed))
-    return tickets.withColumn("place", place).groupBy(F.expr(f"place div {shard_blocks} AS shard"), "source_id").count()
+    drawn = tickets.withColumn("place", place).withColumn("shard", F.expr(f"place div {shard_blocks}"))
+    return drawn.groupBy("shard", "source_id", "source", "source_size", "quota", "n_blocks").count()
 
 
-def _fill_slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
+def _fill_slots(counts: DataFrame, block_words: int, seed: int) -> DataFrame:
     """Each (``shard``, ``slot``) with the source's ``block`` that fills it, and the ``length`` taken of that."""
     so_far = F.sum("count").over(Window.partitionBy("source_id").orderBy("shard"))
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("source_id", "draw", F.lit(seed)), "source_id", "draw")
     key = F.xxhash64("source", "epoch", F.lit(seed))
     shuffled = permute(F.col("turn"), F.col("n_full"), F.col("key"))
     return (
-        _spread(counts.withColumn("so_far", so_far).join(sources, "source_id"), "shard")
+        _spread(counts.withColumn("so_far", so_far), "shard")
         .withColumn("draw", F.expr("explode(sequence(so_far - count, so_far - 1))"))
         .withColumns({"epoch": F.expr("int(draw div n_blocks)"), "turn": F.expr("draw % n_blocks")})
         .withColumns({"slot": F.row_number().over(in_shard) - 1, "key": key})
