@@ -12,7 +12,7 @@ from launchwatch.llm.span_features import TITLES
 FORMATS = {
     "email": (
         "{word}<|#|.##|.{word}|_{word}|+{word}|-{word}>@{word}<|#|-{word}><||.{word}>.<com|org|net|de|fr|io|{word}>",
-        "{word}<|##|.{word}> <at|AT|@> {word}<|#> <dot|DOT> <com|org|net|de|{word} dot com>",
+        "{word}<|##|.{word}| dot {word}> <at|AT|@> {word}<|#> <dot|DOT> <com|org|net|de|{word} dot com>",
         "{word}<|##|.{word}>< [at] | (at) |[at]|(at)>{word}< [dot] | (dot) |[dot]|(dot)><com|org|net|de>",
     ),
     "ip": (
@@ -41,6 +41,7 @@ HARMLESS = (
     "<1#|%>:##<|:##| pm>",
     "<$|€|>%<|#|##>.<#|##>",
     "<$|>%#,###<|,###|.##>",
+    "%<|#|##>< ###|.###| 000 000>",
     "<version|Version|v|release|section|{WORD}-{WORD}> %<|.#|.#|.#.#|.##.#>",
     "%##.%###.#.%##",
     "<page|pages|room|No.|chapter|line> %<|#><|-%##>",
@@ -61,7 +62,7 @@ LEADS = {
     "secret": "<token|TOKEN|key|secret|password|api_key>< = \"|=|: | = '>",
 }
 _TRAILS = "<||||||||.|.|,|,|;|!|!!|?|)|\"|***|$$$|{sign}>"
-_FILLERS = "<{word}|{word}|{word}|{Word}|{WORD}|the|of|and|in|at|to|a|is|de|la|der|und>"
+_FILLERS = "<{word}|{word}|{word}|{Word}|{WORD}|the|of|and|in|at|to|from|number|a|is|de|la|der|und>"
 
 
 def made_up_examples(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:
