@@ -21,6 +21,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes plans noticeably slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A cycle or a stream batch runs hundreds of generated classes. These two let the next one reuse them.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # These apply unless the caller or the cluster has chosen otherwise.
