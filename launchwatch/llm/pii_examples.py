@@ -48,6 +48,8 @@ HARMLESS = (
     "%#<th|st|kg|km| km|x%#| + %# = %#>",
     "<{word}|{WORD}><%|%#|-%#>",
     "<[%#]|(%)|(19##)|% % %|%# %# %# %#>",
+    "<https://|http://www.|>{word}<|#>.<com|org|de>/{word}<|/%###|/{word}/%####><?{word}=%|-%.html|/%>",
+    "<{word}_%#.{word}|{word}.{word}(%, %#)|{word}[%] = %.######|{hex7}>",
     "ISBN 978-#-###-#####-#",
     "<@{word}|{word} @ %|the dot|dot|a dot at|Dr|Mr and Mrs {word}>",
 )

@@ -83,6 +83,7 @@ HARMLESS = [
     "In 1998 about 4,500 people paid $19.99 for version 2.0.",
     "The meeting on 2024-03-11 starts at 10:30, see pages 12-19.",
     "The population grew from 12 500 to 13 400 between 1990 and 2000.",
+    "See https://docs.example.com/a/123456?x=9 and commit 3f2a9c1.",
     "Licensed under the Apache License, Version 2.0.",
 ]
 
