@@ -51,7 +51,8 @@ class Mixture:
     def whole_documents(self, docs: DataFrame) -> DataFrame:
         """The mix in uncut rows of ``docs``: each as often as its middle word is taken, so never if it has no word."""
         middles = self.pieces.where("first_word <= size div 2 AND size div 2 < first_word + n_words")
-        return join_texts(one_per_id(docs), middles.select("doc_id")).to(docs.schema)
+        docs = one_per_id(docs)
+        return join_texts(docs, middles.select("doc_id")).to(docs.schema)
 
 
 def cycling_weights(*cycle: float) -> Column:

@@ -14,6 +14,7 @@ FEATURE_BITS = 17
 # Titles that announce a name, and the word that marks a spelled-out address.
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
 _CUES = (*TITLES, "dot", "DOT")
+# Words that a shape names, instead of saying only how they are written: the cues, "at" and kinds of street.
 _KEPT_IN_SHAPES = {*_CUES, "at", "AT", "Street", "Avenue", "Road", "Lane", "Drive", "Boulevard", "St", "Ave", "Rd"}
 
 # A segment must hold one of these. Prose between them can only be outside, so it needs no scoring.

@@ -53,7 +53,7 @@ def test_sources_give_their_targets_in_full_blocks(spark):
     assert by_document == Counter({row.doc_id: row.taken for row in taken})
 
     middles = {row[0]: used[f"{row[0]}:{len(plain.words(row[1])) // 2}"] for row in rows}
-    assert bag(mixture.whole_documents(docs)) == Counter({row: middles[row[0]] for row in bag(docs)})
+    assert bag(mixture.whole_documents(docs.union(docs))) == Counter({row: middles[row[0]] for row in bag(docs)})
 
 
 def test_the_seed_decides_and_partitioning_repeats_and_missing_ids_do_not(spark, settings):
