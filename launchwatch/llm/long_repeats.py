@@ -82,7 +82,7 @@ def _passages(docs: DataFrame, pieces: DataFrame, min_bytes: int, anchor_bytes:
                 hashes = roll(data[low : low + _SCAN_BYTES + min_bytes - 1])
                 key, row, start, count = _anchor_runs(hashes, offsets - low, min_bytes, choices)
                 doc_id, shift = chunk["doc_id"].to_numpy()[row], chunk["start"].to_numpy()[row]
-                yield occurrences(key, doc_id, shift + start, count + min_bytes - 1)
+                yield occurrences(key, doc_id, shift + start, count)
 
     pieces = pieces.select("doc_id", "start", "text")
     repeated = repeated_keys(pieces, anchors, expected=2 * text_bytes(pieces) // (choices + 1))
@@ -90,7 +90,9 @@ def _passages(docs: DataFrame, pieces: DataFrame, min_bytes: int, anchor_bytes:
     homes = repeated.groupBy("key").agg(F.expr(f"min(xxhash64(doc_id, start div {home_bytes})) AS home"))
     # Passages end where a document's next wide stretch begins, so that a very long repeat is not one huge passage.
     housed = spread_join(repeated, homes, "key").withColumn("stretch", F.expr(f"start div {_WIDE_HOME}"))
+    # Merging the strings' starts, not their bytes, keeps each string in one passage, where it cannot meet itself.
     ranges = merge_spans(housed.repartition("doc_id"), "doc_id", "stretch", "home")
+    ranges = ranges.withColumn("end", F.col("end") + (min_bytes - 1))
     ranges = ranges.groupBy("doc_id").agg(F.expr("collect_list(struct(home, start, end)) AS ranges"))
     located = with_computed(join_texts(docs, ranges), data="cast(text AS binary)")
     located = located.select("doc_id", "data", F.inline("ranges"))
