@@ -32,6 +32,7 @@ INDEX_BYTES, CROWDED_BYTES = 1 << 16, 1 << 20
 
 # The length of the stretch of a document that is one home, at first and for crowded homes.
 _WIDE_HOME, _NARROW_HOME = 1 << 16, 16
+_LEAST_STRETCH = 128
 _SCAN_BYTES = 1 << 16
 # UTF-8 never has this byte.
 _SEPARATOR = 0xFF
@@ -73,6 +74,8 @@ def long_repeat_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
 def _passages(docs: DataFrame, pieces: DataFrame, min_bytes: int, anchor_bytes: int, home_bytes: int) -> DataFrame:
     """The passages (``home``, ``doc_id``, ``start``, ``end``, ``text``) that hold all possible repeats in ``pieces``."""
     choices = min_bytes - anchor_bytes + 1
+    # Passages are cut after about this many strings. Periodic text of every length then yields the same few.
+    stretch = max(home_bytes, _LEAST_STRETCH)
 
     def anchors(batches):
         roll = RollingHash(anchor_bytes)
@@ -80,7 +83,7 @@ def _passages(docs: DataFrame, pieces: DataFrame, min_bytes: int, anchor_bytes:
             data, offsets = flat_bytes(chunk["text"])
             for low in range(0, len(data) - min_bytes + 1, _SCAN_BYTES):
                 hashes = roll(data[low : low + _SCAN_BYTES + min_bytes - 1])
-                key, row, start, count = _anchor_runs(hashes, offsets - low, min_bytes, choices)
+                key, row, start, count = _anchor_runs(hashes, offsets - low, min_bytes, choices, stretch)
                 doc_id, shift = chunk["doc_id"].to_numpy()[row], chunk["start"].to_numpy()[row]
                 yield occurrences(key, doc_id, shift + start, count)
 
@@ -88,8 +91,7 @@ def _passages(docs: DataFrame, pieces: DataFrame, min_bytes: int, anchor_bytes:
     repeated = repeated_keys(pieces, anchors, expected=2 * text_bytes(pieces) // (choices + 1))
     repeated = settle(repeated.selectExpr("key", "doc_id", "start", "start + length AS end"))
     homes = repeated.groupBy("key").agg(F.expr(f"min(xxhash64(doc_id, start div {home_bytes})) AS home"))
-    # Passages end where a document's next wide stretch begins, so that a very long repeat is not one huge passage.
-    housed = spread_join(repeated, homes, "key").withColumn("stretch", F.expr(f"start div {_WIDE_HOME}"))
+    housed = spread_join(repeated, homes, "key").withColumn("stretch", F.expr(f"start div {stretch}"))
     # Merging the strings' starts, not their bytes, keeps each string in one passage, where it cannot meet itself.
     ranges = merge_spans(housed.repartition("doc_id"), "doc_id", "stretch", "home")
     ranges = ranges.withColumn("end", F.col("end") + (min_bytes - 1))
@@ -99,13 +101,16 @@ def _passages(docs: DataFrame, pieces: DataFrame, min_bytes: int, anchor_bytes:
     return located.selectExpr("home", "doc_id", "start", "end", "substring(data, start + 1, end - start) AS text")
 
 
-def _anchor_runs(hashes: np.ndarray, offsets: np.ndarray, min_bytes: int, choices: int) -> tuple[np.ndarray, ...]:
+def _anchor_runs(
+    hashes: np.ndarray, offsets: np.ndarray, min_bytes: int, choices: int, longest: int
+) -> tuple[np.ndarray, ...]:
     """The runs of strings whose least of ``choices`` hashes is the same: that hash, row, first start and count."""
     least, covered = hashes, 1
     while covered < choices:
         step = min(covered, choices - covered)
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     opens = changes(least)
+    opens[::longest] = True
     opens[offsets[(offsets >= 0) & (offsets < len(least))]] = True
 
     # In periodic text an anchor hands over to an equal one. The run is cut there once, which makes it a repeat.
