@@ -13,8 +13,6 @@ Boilerplate in very many different surroundings would crowd one home. The passag
 steps again with the whole string as its anchor and tiny homes, each of which can have only a few distinct passages.
 """
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,20 +57,26 @@ def long_repeat_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     """Byte spans (``doc_id``, ``start``, ``end``), not yet merged, that cover exactly the repeated strings."""
     if min_bytes < 1:
         raise ValueError("a repeat needs at least one byte")
-    whole = docs.selectExpr("doc_id", "0 AS start", "text")
-    copied, distinct = _collapse(_passages(docs, whole, min_bytes, min_bytes - min_bytes // 5, _WIDE_HOME))
+    copied, distinct = _collapse(_passages(docs, min_bytes, min_bytes - min_bytes // 5, _WIDE_HOME))
     sizes = distinct.groupBy("home").agg(F.expr("sum(end - start) AS size"))
     crowded = settle(sizes.where(F.col("size") > CROWDED_BYTES))
-    found = [copied, _matches(spread_join(distinct, crowded, "home", "left_anti"), min_bytes)]
+    found = copied.union(_matches(spread_join(distinct, crowded, "home", "left_anti"), min_bytes))
     if not crowded.isEmpty():
-        again = spread_join(distinct, crowded, "home", "left_semi")
-        copied, distinct = _collapse(_passages(docs, again, min_bytes, min_bytes, _NARROW_HOME))
-        found += [copied, _matches(distinct, min_bytes)]
-    return settle(reduce(DataFrame.unionByName, found))
+        found = found.union(_crowded_matches(spread_join(distinct, crowded, "home", "left_semi"), min_bytes))
+    return settle(found)
+
+
+def _crowded_matches(passages: DataFrame, min_bytes: int) -> DataFrame:
+    """The long matches among passages, which for this purpose are documents of their own."""
+    numbered = settle(passages.withColumn("number", F.monotonically_increasing_id()))
+    as_docs = numbered.selectExpr("number AS doc_id", "text")
+    copied, distinct = _collapse(_passages(as_docs, min_bytes, min_bytes, _NARROW_HOME))
+    found = copied.union(_matches(distinct, min_bytes)).toDF("number", "low", "high")
+    return found.join(numbered, "number").selectExpr("doc_id", "start + low AS start", "start + high AS end")
 
 
-def _passages(docs: DataFrame, pieces: DataFrame, min_bytes: int, anchor_bytes: int, home_bytes: int) -> DataFrame:
-    """The passages (``home``, ``doc_id``, ``start``, ``end``, ``text``) that hold all possible repeats in ``pieces``."""
+def _passages(docs: DataFrame, min_bytes: int, anchor_bytes: int, home_bytes: int) -> DataFrame:
+    """The passages (``home``, ``doc_id``, ``start``, ``end``, ``text``) that hold all possible repeats."""
     choices = min_bytes - anchor_bytes + 1
     # Passages are cut after about this many strings. Periodic text of every length then yields the same few.
     stretch = max(home_bytes, _LEAST_STRETCH)
@@ -84,11 +88,9 @@ def _passages(docs: DataFrame, pieces: DataFrame, min_bytes: int, anchor_bytes:
             for low in range(0, len(data) - min_bytes + 1, _SCAN_BYTES):
                 hashes = roll(data[low : low + _SCAN_BYTES + min_bytes - 1])
                 key, row, start, count = _anchor_runs(hashes, offsets - low, min_bytes, choices, stretch)
-                doc_id, shift = chunk["doc_id"].to_numpy()[row], chunk["start"].to_numpy()[row]
-                yield occurrences(key, doc_id, shift + start, count)
+                yield occurrences(key, chunk["doc_id"].to_numpy()[row], start, count)
 
-    pieces = pieces.select("doc_id", "start", "text")
-    repeated = repeated_keys(pieces, anchors, expected=2 * text_bytes(pieces) // (choices + 1))
+    repeated = repeated_keys(docs, anchors, expected=2 * text_bytes(docs) // (choices + 1))
     repeated = settle(repeated.selectExpr("key", "doc_id", "start", "start + length AS end"))
     homes = repeated.groupBy("key").agg(F.expr(f"min(xxhash64(doc_id, start div {home_bytes})) AS home"))
     housed = spread_join(repeated, homes, "key").withColumn("stretch", F.expr(f"start div {stretch}"))
