@@ -2,7 +2,7 @@
 
 A labelling cuts a text into segments: single tokens that are outside, and entities of up to ``MAX_TOKENS`` tokens.
 Its score is the sum of the weights of each entity's features for its kind, plus a transition weight wherever one
-entity directly follows another. Outside is the reference, with all its weights fixed at 0.
+entity directly follows another. Outside is the baseline, with all its weights fixed at 0.
 """
 
 from collections import defaultdict

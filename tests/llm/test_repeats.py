@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from launchwatch.llm import long_repeats, queries, repeats
 from launchwatch.llm.run_index import RunIndex, suffix_array
@@ -92,3 +93,21 @@ def test_the_index_of_many_copies_is_hardly_larger_than_that_of_one():
     text = " ".join(prose(5, 200)).encode() + b"\xff"
     one, many = (len(RunIndex.build(np.frombuffer(text * copies, np.uint8)).heads) for copies in (1, 50))
     assert many <= one + 4
+
+
+def test_no_index_has_to_hold_all_surroundings_of_boilerplate_or_all_lengths_of_a_rule(spark, monkeypatch):
+    boilerplate, indexed, matches = " ".join(prose(6, 65)), [], long_repeats._matches
+    docs = numbered([f"{n} {boilerplate} {n}" for n in range(1500)] + ["-" * n + "." for n in range(400, 1500)])
+    monkeypatch.setattr(long_repeats, "CROWDED_BYTES", 200_000)
+    monkeypatch.setattr(long_repeats, "_matches", lambda rows, size: indexed.append(rows) or matches(rows, size))
+    found = long_repeats.remove_long_repeats(documents(spark, docs)).select("doc_id", "n_bytes", "n_removed")
+    assert_rows(found, [row[:3] for row in plain.without_long_repeats(docs, 400)])
+    for passages in indexed:
+        assert passages.groupBy("home").agg(F.expr("sum(end - start) AS size")).where("size > 200000").isEmpty()
+
+
+def test_a_string_is_in_one_passage_at_most_and_so_never_matches_itself(spark):
+    draw = random.Random(9)
+    docs = numbered(["".join(draw.choices("ab", k=300)) for _ in range(100)])
+    found = long_repeats.remove_long_repeats(documents(spark, docs), 20).select("doc_id", "n_bytes", "n_removed")
+    assert_rows(found, [row[:3] for row in plain.without_long_repeats(docs, 20)])
