@@ -15,7 +15,7 @@ steps again with the whole string as its anchor and tiny homes, each of which ca
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchwatch.llm.arrays import RollingHash, changes, chunks, flat_bytes
@@ -47,10 +47,16 @@ def remove_long_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     that share one count once.
     """
     docs = one_per_id(texts(docs))
-    marked = with_computed(with_spans(docs, long_repeat_spans(docs, min_bytes)), data="cast(text AS binary)")
-    pieces = F.transform(gaps("spans", "length(data)"), lambda gap: F.substring("data", gap.start + 1, gap.length))
-    kept = F.concat_ws("", pieces.cast("array<string>")).cast("binary")
-    return marked.select("doc_id", F.expr("bigint(length(data)) AS n_bytes"), "n_removed", "spans", kept.alias("kept"))
+
+    def without_spans(data: Column) -> Column:
+        pieces = F.transform(gaps("spans", "n_bytes"), lambda gap: F.substring(data, gap.start + 1, gap.length))
+        return F.concat_ws("", pieces.cast("array<string>")).cast("binary")
+
+    # As a lambda's argument, the bytes are not copied anew for every gap.
+    kept = F.transform(F.array(F.col("text").cast("binary")), without_spans)[0]
+    marked = with_spans(docs, long_repeat_spans(docs, min_bytes))
+    marked = marked.withColumn("n_bytes", F.octet_length("text").cast("long"))
+    return marked.select("doc_id", "n_bytes", "n_removed", "spans", kept.alias("kept"))
 
 
 def long_repeat_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
