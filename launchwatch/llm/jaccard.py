@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchwatch.llm.arrays import changes, chunks, expand, mix
-from launchwatch.llm.corpus import one_per_id, settle, texts
+from launchwatch.llm.corpus import join_texts, one_per_id, settle, texts
 from launchwatch.llm.partenum import PartEnum, shingle_sets
 from launchwatch.llm.repeats import occurrences, repeated_keys
 from launchwatch.operators.components import connected_components
@@ -48,7 +48,7 @@ def similar_groups(
 
     members = _equal_sets(docs, shingle_words)
     representatives = members.where("doc_id = representative AND n_shingles > 0")
-    pools = _pools(docs.join(representatives, "doc_id", "left_semi"), representatives, shingle_words, least)
+    pools = _pools(join_texts(docs, representatives, how="left_semi"), representatives, shingle_words, least)
     sets = _pooled_sets(docs, pools.join(members.select("doc_id", "copies"), "doc_id"), shingle_words)
     if count_links:
         links = settle(_compare(_tiles(_blocks(_seats(sets))), least, count_links))
@@ -69,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     """Keep of each group of ``similar_groups`` the document with the smallest id, once and with all its columns."""
     docs = one_per_id(docs)
     others = similar_groups(docs, shingle_words, threshold).where("doc_id != component_id")
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti")
+    return join_texts(docs, others.select("doc_id"), how="left_anti").to(docs.schema)
 
 
 def _equal_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -126,7 +126,7 @@ def _pooled_sets(docs: DataFrame, pooled: DataFrame, width: int) -> DataFrame:
             sets = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
             yield chunk.drop_columns("text").append_column("shingles", sets)
 
-    chosen = docs.join(pooled, "doc_id").select("doc_id", "copies", "pools", "text")
+    chosen = join_texts(docs, pooled).select("doc_id", "copies", "pools", "text")
     return settle(chosen.mapInArrow(shingled, "doc_id long, copies long, pools array<long>, shingles array<long>"))
 
 
