@@ -7,6 +7,7 @@ bit-sampling LSH can find (Zhang and Zhang, KDD 2017).
 """
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 
@@ -72,7 +73,7 @@ class EditIndex:
 
     def search(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """The verified matches in ragged texts, as (text, item, edits, the word before which the match ends)."""
-        item, start = np.divmod(np.unique(np.concatenate([np.empty(0, np.int64), *self._collisions(words)])), 1 << 32)
+        item, start = np.divmod(np.unique(np.concatenate(list(self._collisions(words)))), 1 << 32)
         row = np.searchsorted(offsets, start, side="right") - 1
         low = np.maximum(start - self.lengths[item], offsets[row])
         high = np.minimum(start + 2 * self.lengths[item], offsets[row + 1])
@@ -86,16 +87,28 @@ class EditIndex:
         """``item << 32 | start`` for the windows that share a key with an item."""
         padded = np.concatenate([words, np.zeros(max(self._tables), np.uint64)])
         strange = offsets_of(~self._known_pairs[self._pairs(padded)])
-        for width, (keys, owners, allowed) in self._tables.items():
+        for width, (_, _, allowed) in self._tables.items():
             # An edit brings in two word pairs at most, so no match starts where more are foreign to all items.
             starts = np.flatnonzero(strange[width - 1 :][: len(words)] - strange[: len(words)] <= 2 * allowed)
-            step = _SLAB // (self.walks * _TABLES)
-            for slab in (starts[first : first + step] for first in range(0, len(starts), step)):
-                probes = self._keys(padded, slab, width).ravel()
-                first = np.searchsorted(keys, probes)
-                hits = np.flatnonzero(keys.take(first, mode="clip") == probes)
-                hit, place = expand(np.searchsorted(keys, probes[hits], side="right") - first[hits])
-                yield np.unique(owners[first[hits][hit] + place].astype(np.int64) << 32 | slab[hits[hit] % len(slab)])
+            # Repetitive text has few different windows. Their repeats matter only if the first one collides.
+            contents = reduce(lambda so_far, step: mix(so_far) + padded[starts + step], range(1, width), padded[starts])
+            _, firsts, groups = np.unique(contents, return_index=True, return_inverse=True)
+            yield (collisions := self._probe(padded, starts[firsts], width))
+            repeats = np.isin(starts[firsts], collisions % (1 << 32))[groups]
+            repeats[firsts] = False
+            yield self._probe(padded, starts[repeats], width)
+
+    def _probe(self, words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+        keys, owners, _ = self._tables[width]
+        step, found = _SLAB // (self.walks * _TABLES), [np.empty(0, np.int64)]
+        for slab in (starts[first : first + step] for first in range(0, len(starts), step)):
+            probes = self._keys(words, slab, width).ravel()
+            first = np.searchsorted(keys, probes)
+            hits = np.flatnonzero(keys.take(first, mode="clip") == probes)
+            hit, place = expand(np.searchsorted(keys, probes[hits], side="right") - first[hits])
+            items = owners[first[hits][hit] + place].astype(np.int64)
+            found.append(np.unique(items << 32 | slab[hits[hit] % len(slab)]))
+        return np.concatenate(found)
 
     def _keys(self, words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
         """The key of each window in each table of each walk. A walk needs two steps per word on average."""
