@@ -165,7 +165,7 @@ def test_every_sample_product_with_votes_is_scored(spark, folder):
 
 def test_no_word_is_left_out_of_the_topics_however_many_launches_there_are(spark):
     niche = "if(id < 50, array('beehive', 'pollen'), array('kind' || id % 2500, 'sort' || id % 2500)) AS words"
-    learned = topics.learn_word_topics(spark.range(100_000).selectExpr("id AS product_id", niche), 12)
+    learned = topics.learn_word_topics(spark.range(100_000).selectExpr("id AS product_id", niche), 3)
     assert learned.count() == 5002 and learned.where("word IN ('beehive', 'pollen')").count() == 2
 
 
