@@ -146,7 +146,7 @@ def write_token_store(
     ranged = docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
     places = settle(
         ranged.mapInArrow(
-            lambda batches: _write_shard(batches, folder, Encoder(definition), end_id, id_type),
+            lambda batches: _write_shard(batches, folder, definition, end_id, id_type),
             "doc_id long, copy long, shard int, offset long, length int",
         )
     )
@@ -162,15 +162,20 @@ def write_token_store(
     return TokenStore.open(folder)
 
 
-def _write_shard(batches, folder: str, encode: Encoder, end_id: int, id_type: str) -> Iterator[pa.RecordBatch]:
+def _write_shard(batches, folder: str, tokenizer: str, end_id: int, id_type: str) -> Iterator[pa.RecordBatch]:
     """Write one sorted range of documents, and yield where each one went."""
     shard, doc_ids, lengths = TaskContext.get().partitionId(), [np.empty(0, np.int64)], [np.empty(0, np.int32)]
+    encode = Encoder(tokenizer)
     with _new_file(folder, f"shard-{shard:06}.ids") as file:
         for chunk in chunks(batches, _AT_A_TIME):
             ids, offsets = encode(chunk["text"])
             file.write(np.insert(ids, offsets[1:], end_id).astype(id_type))
             doc_ids.append(np.array(chunk["doc_id"]))
             lengths.append(np.diff(offsets).astype(np.int32) + 1)
+    # Workers live on for later tasks, and would otherwise keep the encoder's memory from the executor.
+    del encode
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
     doc_id, length = np.concatenate(doc_ids), np.concatenate(lengths)
     copy = np.arange(len(doc_id)) - np.searchsorted(doc_id, doc_id)
