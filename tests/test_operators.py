@@ -138,7 +138,7 @@ def test_reach_counts_each_member_once_without_listing_the_largest_group(spark):
     assert split_reach(*frames, "owner", "team", "member").extra.count() < sum(map(len, reached.values())) / 50
 
 
-@pytest.mark.parametrize(("threshold", "width"), [(0.6, None), (0.6, 1), (0.6, 4), (0.3, 3), (1.0, 2)])
+@pytest.mark.parametrize(("threshold", "width"), [(0.6, 2), (0.6, 1), (0.6, 4), (0.3, 3), (1.0, 2)])
 def test_similar_names_finds_exactly_the_similar_pairs(spark, threshold, width):
     draw = random.Random(4)
     stems = ["".join(draw.choices("abcdefgh", k=size)) for size in [*range(2, 24), 30, 50, 55, 60, 90, 330, 500]]
