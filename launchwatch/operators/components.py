@@ -16,24 +16,26 @@ def shared_value_edges(rows: DataFrame, node: str, value: str) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component`` under the edges (``a``, ``b``), named by its least node, and ``size``.
+    """Each ``node`` with its ``component`` under the edges (``a``, ``b``), named by its least node, and ``size``."""
+    labelled = materialize(_relabel(nodes.selectExpr("node", "node AS component"), "component", merged_nodes(edges)))
+    sizes = labelled.groupBy("component").agg(F.expr("count(*) AS size"))
+    return spread_join(labelled, sizes, "component").select("node", "component", "size")
+
+
+def merged_nodes(edges: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Each ``node`` that the edges (``a``, ``b``) connect with a smaller one, and the least of those as ``component``.
+
+    Given the result for some ``earlier`` edges, this extends it, and iterates only over the components that change.
 
     In each pass every node points at its smallest neighbour, if that is smaller than itself, and is merged into
     the node at which these pointers end. A node that neither merges nor takes in another has a smaller neighbour
     afterwards, so every two passes at least halve the graph. Hubs and long chains mostly vanish in one.
     """
-    merges = []
-    while not (edges := _simple(edges)).isEmpty():
+    merged = merge = edges.selectExpr("b AS node", "a AS component").limit(0) if earlier is None else earlier
+    while not (edges := _simple(_relabel(_relabel(edges, "a", merge), "b", merge))).isEmpty():
         merge = follow_chains(edges.groupBy("b").agg(F.min("a")).toDF("node", "next")).drop("hops")
-        merges.append(merge)
-        edges = _relabel(_relabel(edges, "a", merge), "b", merge)
-
-    labelled = nodes.selectExpr("node", "node AS component")
-    for merge in merges:
-        labelled = _relabel(labelled, "component", merge)
-    labelled = materialize(labelled)
-    sizes = labelled.groupBy("component").agg(F.expr("count(*) AS size"))
-    return spread_join(labelled, sizes, "component").select("node", "component", "size")
+        merged = _relabel(merged, "component", merge).union(merge)
+    return merged
 
 
 def _simple(edges: DataFrame) -> DataFrame:

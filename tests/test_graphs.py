@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from launchwatch.operators.chains import follow_chains
-from launchwatch.operators.components import connected_components
+from launchwatch.operators.components import connected_components, merged_nodes
 from launchwatch.operators.distances import nearest_source
 from launchwatch.operators.overlaps import repeated_pairs
 from launchwatch.operators.pagerank import bipartite_pagerank
@@ -159,3 +159,13 @@ def test_a_long_chain_of_companies_that_share_two_people_takes_few_passes(spark,
     expected = [(each, 0, each) for each in range(1, 5)] + [(each, (each - 3) // 2, 3) for each in range(5, 2003)]
     assert_rows(all_queries()["introduction_distance"](spark, folder), expected)
     assert len(writes) < 30
+
+
+def test_later_edges_merge_earlier_components_and_leave_the_others_alone(spark):
+    def edges(*pairs):
+        return frame(spark, "a bigint, b bigint", pairs)
+
+    earlier = merged_nodes(edges((2, 3), (5, 4), (7, 8), (10, 11), (12, 12)))
+    assert_rows(earlier, [(3, 2), (5, 4), (8, 7), (11, 10)])
+    merged = merged_nodes(edges((3, 8), (8, 5), (5, 1), (11, 10), (13, 14), (None, 3)), earlier)
+    assert_rows(merged, [*((node, 1) for node in (2, 3, 4, 5, 7, 8)), (11, 10), (14, 13)])
