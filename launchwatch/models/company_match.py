@@ -1,9 +1,9 @@
 """Naming a product's company from text alone, for launches whose site reveals nothing.
 
 Every word of a company's name is a clue to it, and a word that many companies have is also combined with each other
-word of the name and the pitch. A product's candidates are the companies that its name and tagline have a clue to,
-and the company with most launches, which is right for app store pages. A logistic model, trained on the confirmed
-links, then weighs the rarity of the clues, name, tagline and popularity. URLs play no part.
+word of the name and the pitch, and with the name as a whole. A product's candidates are the companies that its name
+and tagline have a clue to, and the company with most launches, which is right for app store pages. A logistic model,
+trained on the confirmed links, then weighs the rarity of the clues, name, tagline and popularity. URLs play no part.
 """
 
 from datetime import datetime
@@ -70,6 +70,11 @@ def _company_texts(companies: DataFrame, truth: DataFrame) -> DataFrame:
     return texts.join(launches, "company_id", "left").fillna(0, ["launches"])
 
 
+def _hints(name: str, description: str) -> str:
+    """SQL for what a common word is combined with: each word of the two arrays, and '=' with the whole name."""
+    return f"array_append(array_union({name}, {description}), '=' || concat_ws(' ', sort_array({name})))"
+
+
 def _clues(companies: DataFrame) -> DataFrame:
     """The companies that each name ``word`` points to, alone or with a ``hint``, and how many ``holders`` it has.
 
@@ -86,7 +91,7 @@ def _clues(companies: DataFrame) -> DataFrame:
     combined = (
         alone.where(f"holders > {COMMON_FROM}")
         .join(companies.drop("launches"), "company_id")
-        .selectExpr("company_id", "launches", "word", "explode(array_union(company_words, pitch_words)) AS hint")
+        .selectExpr("company_id", "launches", "word", f"explode({_hints('company_words', 'pitch_words')}) AS hint")
         .where("hint != word")
     )
     clues = alone.unionByName(with_holders(combined)).where(f"holders <= {COMMON_FROM} OR company_id = best")
@@ -101,11 +106,11 @@ def _candidates(products: DataFrame, companies: DataFrame) -> DataFrame:
     # Words that are too short or too foreign to have trigrams can still be equal.
     equal = spread_join(typed.withColumn("word", F.col("typed")), known, "word").withColumn("similarity", F.lit(1.0))
     resembling = similar_names(typed, known, "typed", "word", WORD_SIMILARITY).where("typed != word").unionByName(equal)
-    hints = "explode(array_append(if(is_common, array_union(product_words, tagline_words), array()), '')) AS hint"
+    hints = f"explode(array_append(if(is_common, {_hints('product_words', 'tagline_words')}, array()), '')) AS hint"
     hinted = resembling.join(products, "product_id").selectExpr("product_id", "word", "similarity", hints)
     favourite = F.lit(companies.selectExpr(_MOST_LAUNCHES).first()[0]).cast("bigint")
-    # A product has many combinations, and some of them are bound to be rare by chance.
-    rarity = f"if(hint = '', 1, 1 / {COMMON_FROM}) / holders"
+    # A product has many pairs of words, and some of them are bound to be rare by chance.
+    rarity = f"if(hint = '' OR startswith(hint, '='), 1, 1 / {COMMON_FROM}) / holders"
     return (
         hinted.join(clues, ["word", "hint"])
         .selectExpr("product_id", "company_id", "similarity", f"{rarity} AS rarity")

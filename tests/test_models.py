@@ -105,8 +105,9 @@ def test_any_word_of_a_name_leads_to_the_company_even_if_a_namesake_is_more_popu
     known = [(f"{brands[n // 2]} {others[n]}", pitches[n]) for n in range(60)]
     known += [("Acme Zyxwv", "maps"), ("Acme Qrstu", "recipes"), ("星帳", None)]
     known += [(f"Acme {others[100 + n]}", pitches[100 + n]) for n in range(namesakes)]
+    known += [*((f"Nova {others[100 + n]}", None) for n in range(namesakes)), ("Nova", None)]
     trained = [*range(60), *[*range(0, 62, 2)] * 4]
-    asked = [("Acme", None), ("Acme", "recipes"), ("Acme Qrstu", None), ("星帳", None)]
+    asked = [("Acme", None), ("Acme", "recipes"), ("Acme Qrstu", None), ("星帳", None), ("Nova", None)]
     rows = [
         (n, TRAIN_BEFORE, name.split()[0] if n % 4 < 2 else name, None if n % 3 else pitch)
         for n, (name, pitch) in enumerate(known[each] for each in trained)
@@ -118,7 +119,7 @@ def test_any_word_of_a_name_leads_to_the_company_even_if_a_namesake_is_more_popu
         frame(spark, COMPANIES.schema, enumerate(json.dumps({"name": name, "pitch": pitch}) for name, pitch in known)),
         SPLIT,
     )
-    assert [row.company_id for row in matched.orderBy("product_id").collect()] == [60, 61, 61, 62]
+    assert [row.company_id for row in matched.orderBy("product_id").collect()] == [60, 61, 61, 62, len(known) - 1]
 
 
 def test_planted_bursts_are_flagged_and_honest_launches_are_not(spark):
