@@ -1,7 +1,8 @@
 """What a document and a word are, and the DataFrame steps that the operators share."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -78,12 +79,19 @@ def text_bytes(docs: DataFrame) -> int:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch folder, release the shuffle files that led to them, and read them back."""
-    settings = rows.sparkSession.conf
+    with settling(rows.sparkSession):
+        return materialize(rows)
+
+
+@contextmanager
+def settling(spark: SparkSession) -> Iterator[None]:
+    """Within the block, each write releases its shuffle files, and Python tasks get their rows in small batches."""
+    settings = spark.conf
     before = {name: settings.get(name) for name in _WHILE_SETTLING}
     try:
         for name, value in _WHILE_SETTLING.items():
             settings.set(name, value)
-        return materialize(rows)
+        yield
     finally:
         for name, value in before.items():
             settings.set(name, value)

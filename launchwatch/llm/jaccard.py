@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchwatch.llm.arrays import changes, chunks, expand, mix
-from launchwatch.llm.corpus import join_texts, one_per_id, settle, texts
+from launchwatch.llm.corpus import join_texts, one_per_id, settle, settling, texts
 from launchwatch.llm.partenum import PartEnum, shingle_sets
 from launchwatch.llm.repeats import occurrences, repeated_keys
-from launchwatch.operators.components import connected_components
+from launchwatch.operators.components import merged_nodes
 from launchwatch.operators.joins import spread_join
 
 # A block holds about this many sets of up to this many shingles, or fewer larger ones.
@@ -49,12 +49,12 @@ def similar_groups(
     members = _equal_sets(docs, shingle_words)
     representatives = members.where("doc_id = representative AND n_shingles > 0")
     pools = _pools(join_texts(docs, representatives, how="left_semi"), representatives, shingle_words, least)
-    sets = _pooled_sets(docs, pools.join(members.select("doc_id", "copies"), "doc_id"), shingle_words)
     if count_links:
+        sets = _pooled_sets(docs, pools.join(members.select("doc_id", "copies"), "doc_id"), shingle_words)
         links = settle(_compare(_tiles(_blocks(_seats(sets))), least, count_links))
         components = _components(links)
     else:
-        components = _connect(sets, least)
+        components = _connect(_pooled_sets(docs, pools, shingle_words), least)
 
     grouped = spread_join(members, components.withColumnRenamed("doc_id", "representative"), "representative", "left")
     columns = ["doc_id", "n_shingles", "coalesce(component, representative) AS component_id"]
@@ -109,9 +109,9 @@ def _pools(docs: DataFrame, sizes: DataFrame, width: int, least: Fraction) -> Da
     commonest = Window.partitionBy("doc_id", "band").orderBy(F.desc("holders"), "pool")
     kept = (
         spread_join(shared, holders, "signature")
-        .groupBy("doc_id", "band", "spare", "holders", "pool")
-        .count()
-        .withColumn("so_far", F.sum("count").over(commonest))
+        # One shuffle serves both the ranking and the removal of repeats below.
+        .repartition("doc_id")
+        .withColumn("so_far", F.count("*").over(commonest))
         .where("so_far > spare")
     )
     seats = settle(kept.select("pool", "doc_id").distinct())
@@ -126,27 +126,28 @@ def _pooled_sets(docs: DataFrame, pooled: DataFrame, width: int) -> DataFrame:
             sets = pa.ListArray.from_arrays(offsets.astype(np.int32), shingles.view(np.int64))
             yield chunk.drop_columns("text").append_column("shingles", sets)
 
-    chosen = join_texts(docs, pooled).select("doc_id", "copies", "pools", "text")
-    return settle(chosen.mapInArrow(shingled, "doc_id long, copies long, pools array<long>, shingles array<long>"))
+    chosen = join_texts(docs, pooled).select(*pooled.columns, "text")
+    carried = ", ".join(f"{name} {kind}" for name, kind in pooled.dtypes)
+    return settle(chosen.mapInArrow(shingled, f"{carried}, shingles array<long>"))
 
 
 def _connect(sets: DataFrame, least: Fraction) -> DataFrame:
     """The components of the links. Each block is first compared with the next, which settles most pools."""
     blocks = _blocks(_seats(sets))
     chain = blocks.withColumn("low", F.expr("explode(array_distinct(array(greatest(block - 1, 0), block)))"))
-    links = settle(_compare(chain.withColumn("high", F.col("low") + 1), least))
-    components = _components(links)
+    components = _components(_compare(chain.withColumn("high", F.col("low") + 1), least))
 
     crowded = settle(blocks.where("n_blocks > 2").select("pool", "doc_id"))
     if crowded.isEmpty():
         return components
     sets = _with_enough_in_common(sets.join(crowded, "doc_id", "left_semi"), least)
     seats = crowded.join(sets, "doc_id").join(components, "doc_id", "left")
-    sizes = seats.where("component IS NOT NULL").groupBy("pool", "component").count()
+    seats = seats.withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = seats.groupBy("pool", "component").count().where("count > 1")
     largest = sizes.groupBy("pool").agg(F.expr("max(struct(count, component)).component AS largest"))
     seats = spread_join(seats, largest, "pool", "left")
     tiles = _tiles(_blocks(seats.withColumn("connected", F.expr("coalesce(component = largest, false)"))))
-    return _components(links.unionByName(settle(_compare(tiles, least))))
+    return _components(_compare(tiles, least), earlier=components)
 
 
 def _with_enough_in_common(sets: DataFrame, least: Fraction) -> DataFrame:
@@ -169,7 +170,9 @@ def _blocks(seats: DataFrame) -> DataFrame:
         F.expr(f"ceil(sum(if(connected, 0, {weight})) / {BLOCK_SIDE**2}) AS n_open"),
         F.expr(f"ceil(sum(if(connected, {weight}, 0)) / {BLOCK_SIDE**2}) AS n_closed"),
     )
-    return spread_join(seats, settle(counts), "pool").selectExpr(
+    # Nearly every pool is one open block. Listing only the others mostly spares the sets a shuffle.
+    divided = settle(counts.where("n_open != 1 OR n_closed != 0"))
+    return spread_join(seats, divided, "pool", "left").fillna({"n_open": 1, "n_closed": 0}).selectExpr(
         "*",
         "n_open + n_closed AS n_blocks",
         "if(connected, n_open + pmod(xxhash64(doc_id), n_closed), pmod(xxhash64(doc_id), n_open)) AS block",
@@ -190,10 +193,12 @@ def _compare(tiles: DataFrame, least: Fraction, count_links: bool = False) -> Da
     )
 
 
-def _components(links: DataFrame) -> DataFrame:
-    nodes = links.selectExpr("doc_id AS node").distinct()
-    found = connected_components(nodes, links.selectExpr("doc_id AS a", "reaches AS b"))
-    return found.selectExpr("node AS doc_id", "component")
+def _components(links: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The ``component`` of each ``doc_id`` that reaches a smaller one, by the links and the ``earlier`` components."""
+    edges = links.selectExpr("doc_id AS a", "reaches AS b")
+    with settling(links.sparkSession):
+        merged = merged_nodes(edges, None if earlier is None else earlier.toDF("node", "component"))
+    return merged.toDF("doc_id", "component")
 
 
 def _links_in_tile(tile: pa.Table, least: Fraction, count_links: bool) -> pa.Table:
