@@ -4,16 +4,19 @@ Every word of a company's name is a clue to it, and a word that many companies h
 word of the name and the pitch, and with the name as a whole. A product's candidates are the companies that its name
 and tagline have a clue to, and the company with most launches, which is right for app store pages. A logistic model,
 trained on the confirmed links, then weighs the rarity of the clues, name, tagline and popularity. URLs play no part.
+
+The model learns from each product's shortlist: the holders of its rare clues and the most popular holder of each
+common one. The answer is the best of all candidates. One goes unscored only if a bound proves that it cannot win.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchwatch.functions.text import jaccard, words
 from launchwatch.models.linear import fit_logistic
-from launchwatch.operators.joins import spread_join
+from launchwatch.operators.joins import pair_join, spread_join
 from launchwatch.operators.keyed import latest_per_key
 from launchwatch.operators.similarity import similar_names
 from launchwatch.session import materialize
@@ -34,6 +37,10 @@ _FEATURES = (
     "if(similarity = 0, 0, log1p(other_launches))",
 )
 _MOST_LAUNCHES = "max_by(company_id, struct(launches, ~company_id))"
+_PRODUCT_TEXT = ["product_words", "tagline_words"]
+
+# Keeps rounding error from tightening a bound.
+_SLACK = 1e-9
 
 
 def learned_company_match(products: DataFrame, links: DataFrame, companies: DataFrame, split_at: datetime) -> DataFrame:
@@ -44,28 +51,40 @@ def learned_company_match(products: DataFrame, links: DataFrame, companies: Data
     products = products.select(
         "product_id",
         (F.col("created_at") < split_at).alias("is_training"),
-        F.array_distinct(words("product_name")).alias("product_words"),
-        F.array_distinct(words("tagline")).alias("tagline_words"),
+        _word_set("product_name").alias("product_words"),
+        _word_set("tagline").alias("tagline_words"),
     )
     training_links = links.join(products.where("is_training"), "product_id", "left_semi")
     truth = materialize(linked_companies(spread_join(training_links, companies, "company_id", "left_semi")))
     upcoming = products.where("NOT is_training")
-    examined = upcoming.unionByName(products.join(truth.select("product_id").distinct(), "product_id", "left_semi"))
+    # Products with equal texts are scored once, under the smallest of their ids.
+    asked = materialize(upcoming.groupBy("is_training", *_PRODUCT_TEXT).agg(F.min("product_id").alias("product_id")))
+    examined = asked.unionByName(products.join(truth.select("product_id").distinct(), "product_id", "left_semi"))
     companies = materialize(_company_texts(companies, truth))
 
-    pairs = materialize(_with_evidence(_candidates(examined, companies), examined, companies, truth))
+    clues = _clues(companies)
+    leads = _leads(examined, clues)
+    pairs = materialize(_with_evidence(_shortlist(examined, companies, leads, clues), examined, companies, truth))
     confidence = fit_logistic(pairs.where("is_training"), _FEATURES, "is_true", untrained=F.col("similarity"))
-    scored = pairs.where("NOT is_training").withColumn("confidence", confidence).where("confidence > 0")
+    listed = pairs.where("NOT is_training")
+    others = _other_holders(_open_words(listed, asked, leads, confidence), listed, companies, leads, clues)
+    scored = listed.unionByName(_with_evidence(others, asked, companies, truth))
+    scored = scored.withColumn("confidence", confidence).where("confidence > 0")
     best = latest_per_key(scored, ["product_id"], ["company_id", "confidence"], order=["confidence", "~company_id"])
-    return upcoming.select("product_id").join(best, "product_id", "left").fillna(0.0, ["confidence"])
+    answers = spread_join(upcoming, asked.join(best, "product_id").drop("product_id"), _PRODUCT_TEXT, "left")
+    return answers.select("product_id", "company_id", "confidence").fillna(0.0, ["confidence"])
+
+
+def _word_set(text: str) -> Column:
+    return F.sort_array(F.array_distinct(words(text)))
 
 
 def _company_texts(companies: DataFrame, truth: DataFrame) -> DataFrame:
     launches = truth.groupBy("company_id").agg(F.expr("count(*) AS launches"))
     texts = describe_companies(companies).select(
         "company_id",
-        F.array_distinct(words("company_name")).alias("company_words"),
-        F.array_distinct(words("pitch")).alias("pitch_words"),
+        _word_set("company_name").alias("company_words"),
+        _word_set("pitch").alias("pitch_words"),
     )
     return texts.join(launches, "company_id", "left").fillna(0, ["launches"])
 
@@ -76,10 +95,9 @@ def _hints(name: str, description: str) -> str:
 
 
 def _clues(companies: DataFrame) -> DataFrame:
-    """The companies that each name ``word`` points to, alone or with a ``hint``, and how many ``holders`` it has.
+    """Every holder of each ``clue``, a name ``word`` alone or with a ``hint``, and how many ``holders`` it has.
 
-    A rare clue points to all its holders. All that a common one can say is that the most popular of its holders is
-    the likeliest; the others are reached through their rarer words and combinations.
+    ``best`` is the holder with most launches.
     """
 
     def with_holders(clues: DataFrame) -> DataFrame:
@@ -94,30 +112,83 @@ def _clues(companies: DataFrame) -> DataFrame:
         .selectExpr("company_id", "launches", "word", f"explode({_hints('company_words', 'pitch_words')}) AS hint")
         .where("hint != word")
     )
-    clues = alone.unionByName(with_holders(combined)).where(f"holders <= {COMMON_FROM} OR company_id = best")
-    return materialize(clues.select("word", "hint", "company_id", "holders"))
+    return materialize(alone.unionByName(with_holders(combined)).withColumn("clue", F.expr("word || ' ' || hint")))
 
 
-def _candidates(products: DataFrame, companies: DataFrame) -> DataFrame:
-    """Product, company, the ``similarity`` of their closest name words, and the ``rarity`` of their best clue."""
-    clues = _clues(companies)
-    known = clues.where("hint = ''").selectExpr("word", f"holders > {COMMON_FROM} AS is_common").distinct()
+def _leads(products: DataFrame, clues: DataFrame) -> DataFrame:
+    """Each product's clues, with the ``similarity`` of the name word, their ``rarity`` and their ``most_launches``."""
+    clues = clues.where("company_id = best").selectExpr("word", "hint", "clue", "holders", "launches AS most_launches")
+    known = clues.where("hint = ''").selectExpr("word", f"holders > {COMMON_FROM} AS is_common")
     typed = materialize(products.selectExpr("product_id", "explode(product_words) AS typed"))
     # Words that are too short or too foreign to have trigrams can still be equal.
     equal = spread_join(typed.withColumn("word", F.col("typed")), known, "word").withColumn("similarity", F.lit(1.0))
     resembling = similar_names(typed, known, "typed", "word", WORD_SIMILARITY).where("typed != word").unionByName(equal)
     hints = f"explode(array_append(if(is_common, {_hints('product_words', 'tagline_words')}, array()), '')) AS hint"
     hinted = resembling.join(products, "product_id").selectExpr("product_id", "word", "similarity", hints)
-    favourite = F.lit(companies.selectExpr(_MOST_LAUNCHES).first()[0]).cast("bigint")
     # A product has many pairs of words, and some of them are bound to be rare by chance.
     rarity = f"if(hint = '' OR startswith(hint, '='), 1, 1 / {COMMON_FROM}) / holders"
-    return (
-        hinted.join(clues, ["word", "hint"])
-        .selectExpr("product_id", "company_id", "similarity", f"{rarity} AS rarity")
-        .union(products.select("product_id", favourite, F.lit(0.0), F.lit(0.0)))
-        .groupBy("product_id", "company_id")
-        .agg(F.expr("max(similarity) AS similarity"), F.expr("sqrt(max(rarity)) AS rarity"))
+    return materialize(spread_join(hinted, clues, ["word", "hint"]).withColumn("rarity", F.expr(f"sqrt({rarity})")))
+
+
+def _strongest(shared: DataFrame) -> DataFrame:
+    """Product, company, the ``similarity`` of their closest name words, and the ``rarity`` of their best clue."""
+    pairs = shared.groupBy("product_id", "company_id")
+    return pairs.agg(F.expr("max(similarity) AS similarity"), F.expr("max(rarity) AS rarity"))
+
+
+def _common_clues(pairs: DataFrame, leads: DataFrame, clues: DataFrame) -> DataFrame:
+    """The ``similarity`` and ``rarity`` of each common clue that the product and company of a pair share."""
+    common = f"holders > {COMMON_FROM}"
+    sought = spread_join(pairs.select("product_id", "company_id"), leads.where(common), "product_id")
+    shared = sought.join(clues.where(common), ["clue", "company_id"], "left_semi")
+    return shared.select("product_id", "company_id", "similarity", "rarity")
+
+
+def _shortlist(products: DataFrame, companies: DataFrame, leads: DataFrame, clues: DataFrame) -> DataFrame:
+    """The candidates that are scored first, each with the strongest of all clues that lead to it."""
+    favourite = F.lit(companies.selectExpr(_MOST_LAUNCHES).first()[0]).cast("bigint")
+    leading = clues.where(f"holders <= {COMMON_FROM} OR company_id = best").select("clue", "company_id")
+    shared = spread_join(leads, leading, "clue").select("product_id", "company_id", "similarity", "rarity")
+    pairs = materialize(_strongest(shared.union(products.select("product_id", favourite, F.lit(0.0), F.lit(0.0)))))
+    return _strongest(pairs.unionByName(_common_clues(pairs, leads, clues)))
+
+
+def _open_words(listed: DataFrame, products: DataFrame, leads: DataFrame, confidence: Column) -> DataFrame:
+    """Each product with every common ``word`` of which a holder may reach the best of the ``listed`` candidates.
+
+    An unlisted holder shares no rare clue with the product, so all that their texts can share is that word and the
+    hints that are common with it. The confidence is monotonic in each piece of evidence, and so is greatest at a
+    corner of their ranges.
+    """
+    common = leads.where(f"holders > {COMMON_FROM}")
+    by_product = common.groupBy("product_id").agg(
+        F.expr("array(min(similarity), max(similarity)) AS similarities"), F.expr("max(rarity) AS rarest")
+    )
+    by_word = common.groupBy("product_id", "word").agg(
+        F.expr("array_append(collect_set(hint), word) AS shareable"), F.expr("max(most_launches) AS most_launches")
     )
+    to_beat = listed.groupBy("product_id").agg(F.max(confidence).alias("to_beat"))
+    overlaps = "array(0D, size(array_intersect({0}, shareable)) / greatest(size({0}), 1))"
+    ranges = {
+        "similarity": "similarities",
+        "rarity": "array(0D, rarest)",
+        "name_overlap": overlaps.format("product_words"),
+        "pitch_overlap": overlaps.format("tagline_words"),
+        "other_launches": "array(0L, most_launches)",
+    }
+    corners = by_word.join(by_product, "product_id").join(products, "product_id").join(to_beat, "product_id")
+    for name, ends in ranges.items():
+        corners = corners.withColumn(name, F.expr(f"explode(array_distinct({ends}))"))
+    return materialize(corners.where(confidence + _SLACK >= F.col("to_beat")).select("product_id", "word").distinct())
+
+
+def _other_holders(
+    open_words: DataFrame, listed: DataFrame, companies: DataFrame, leads: DataFrame, clues: DataFrame
+) -> DataFrame:
+    """The candidates that hold an open word and are not ``listed``. Of those that must tie, the smallest id wins."""
+    unlike = companies.groupBy("company_words", "pitch_words", "launches").agg(F.min("company_id").alias("company_id"))
+    pairs = pair_join(open_words, unlike.selectExpr("company_id", "explode(company_words) AS word"), "word")
+    return _strongest(_common_clues(pairs.join(listed, ["product_id", "company_id"], "left_anti"), leads, clues))
 
 
 def _with_evidence(candidates: DataFrame, products: DataFrame, companies: DataFrame, truth: DataFrame) -> DataFrame:

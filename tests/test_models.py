@@ -122,6 +122,52 @@ def test_any_word_of_a_name_leads_to_the_company_even_if_a_namesake_is_more_popu
     assert [row.company_id for row in matched.orderBy("product_id").collect()] == [60, 61, 61, 62, len(known) - 1]
 
 
+@pytest.mark.parametrize("holders", [company_match.COMMON_FROM + 1, 300])
+def test_the_best_holder_of_a_common_word_wins_without_a_rarer_clue(spark, holders):
+    draw = random.Random(5)
+    made_up = iter(lambda: "".join(draw.choices("abcdefghijklmnop", k=8)), None)
+
+    def longer(brand):
+        return " ".join([brand, *(next(made_up) for _ in range(4))])
+
+    brands = [next(made_up) for _ in range(30)]
+    known = [*(f"{brand} {next(made_up)}" for brand in brands), *map(longer, brands)]
+    known += [*(longer("Nova") for _ in range(holders - 1)), "Nova Labs"]
+    trained = [*enumerate(brands), *((n, known[n]) for n in range(30, 61))]
+    rows = [*((n, TRAIN_BEFORE, name, None) for n, name in trained), *((n, SPLIT, "Nova", None) for n in (1000, 1001))]
+    matched = company_match.learned_company_match(
+        frame(spark, "product_id bigint, created_at timestamp, product_name string, tagline string", rows),
+        frame(spark, PRODUCT_LINKS.schema, [(n, n, n) for n, _ in trained]),
+        frame(spark, COMPANIES.schema, enumerate(json.dumps({"name": name}) for name in known)),
+        SPLIT,
+    )
+    assert_rows(matched.select("product_id", "company_id"), [(1000, len(known) - 1), (1001, len(known) - 1)])
+
+
+def test_the_bound_on_company_scores_loses_no_winner(spark, monkeypatch):
+    draw = random.Random(6)
+
+    def text(stem):
+        return " ".join(f"{stem}{letter}" for letter in draw.sample("abcdef", draw.randint(1, 3)))
+
+    known = [(text("brand"), text("use")) for _ in range(300)]
+    rows = [(n, TRAIN_BEFORE, *known[n % 90]) for n in range(150)]
+    rows += [(1000 + n, SPLIT, text("brand"), text("use")) for n in range(40)]
+    tables = (
+        frame(spark, "product_id bigint, created_at timestamp, product_name string, tagline string", rows),
+        frame(spark, PRODUCT_LINKS.schema, [(n, n, n % 90) for n in range(150)]),
+        frame(spark, COMPANIES.schema, enumerate(json.dumps({"name": name, "pitch": pitch}) for name, pitch in known)),
+    )
+    pruned = {row[:2]: row.confidence for row in company_match.learned_company_match(*tables, SPLIT).collect()}
+
+    def all_words(listed, products, leads, confidence):
+        return leads.select("product_id", "word").distinct()
+
+    monkeypatch.setattr(company_match, "_open_words", all_words)
+    every = {row[:2]: row.confidence for row in company_match.learned_company_match(*tables, SPLIT).collect()}
+    assert pruned == pytest.approx(every, rel=1e-6)
+
+
 def test_planted_bursts_are_flagged_and_honest_launches_are_not(spark):
     draw = random.Random(1)
     bought = {product_id: draw.uniform(6, 18) for product_id in range(15)}
