@@ -5,7 +5,6 @@ from collections.abc import Iterator, Sequence
 from functools import cache
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,6 @@ from launchwatch.llm.arrays import chunks
 from launchwatch.llm.corpus import text_of, texts
 from launchwatch.llm.pii_examples import made_up_examples
 from launchwatch.llm.semi_crf import Span, SpanModel
-from launchwatch.llm.span_features import ANCHOR
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
@@ -39,13 +37,11 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None, mask: bo
 
     def find(batches):
         for chunk in chunks(batches, 1 << 21):
-            anchored = pc.match_substring_regex(chunk["text"], ANCHOR)
-            suspects = chunk["text"].filter(anchored).to_pylist()
-            found = iter(map(_combine, map(pattern_spans, suspects), model.spans(suspects)))
-            spans = [next(found) if is_suspect else [] for is_suspect in anchored.to_pylist()]
+            values = chunk["text"].to_pylist()
+            spans = list(map(_combine, map(pattern_spans, values), model.spans(values)))
             columns = {"doc_id": chunk["doc_id"], "spans": pa.array(spans, _SPANS)}
             if mask:
-                columns["text"] = pa.array(map(_masked, chunk["text"].to_pylist(), spans), pa.string())
+                columns["text"] = pa.array(map(_masked, values, spans), pa.string())
             yield pa.record_batch(columns)
 
     schema = "doc_id long, spans array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"

@@ -29,7 +29,15 @@ FORMATS = {
     ),
     "national_id": ("###-##-####",),
     "account": ("<DE|FR|ES|GB|NL>##< #### #### #### #### ##|##################| #### #### #### #### ####>",),
-    "secret": ("{hex32}", "{hex40}", "{hex64}", "<sk|pk|key|ghp><_|-|_live_>{code}", "{code}", "{CODE}"),
+    "secret": (
+        "{hex32}",
+        "{hex40}",
+        "{hex64}",
+        "<sk|pk|key|ghp><_|-|_live_><{code}|{code}|{letters}>",
+        "{code}",
+        "{CODE}",
+        "{letters}",
+    ),
     "name": (f"<{'|'.join(TITLES)}><.|> {{Word}}<| {{Word}}>",),
     "address": ("%<|#|##|###> {Word}<| {Word}> <Street|Avenue|Road|Lane|Drive|Boulevard|St|Ave|Rd>",),
 }
@@ -50,6 +58,7 @@ HARMLESS = (
     "<[%#]|(%)|(19##)|% % %|%# %# %# %#>",
     "<https://|http://www.|>{word}<|#>.<com|org|de>/{word}<|/%###|/{word}/%####><?{word}=%|-%.html|/%>",
     "<{word}_%#.{word}|{word}.{word}(%, %#)|{word}[%] = %.######|{hex7}>",
+    "<get|set|{word}>{Word}{Word}<|{Word}>",
     "ISBN 978-#-###-#####-#",
     "<@{word}|{word} @ %|the dot|dot|a dot at|Dr|Mr and Mrs {word}>",
 )
@@ -88,7 +97,7 @@ def _sentence(chance: random.Random) -> tuple[str, list[Span]]:
             kind = chance.choices(list(FORMATS), [len(formats) + 1 for formats in FORMATS.values()])[0]
             text += _fill(LEADS.get(kind, "") if chance.random() < 0.3 else "<|||||||(|\">", chance)
             value = _fill(chance.choice(FORMATS[kind]), chance)
-            value = value.upper() if kind in ("email", "secret") and chance.random() < 0.1 else value
+            value = value.upper() if kind in ("email", "secret", "name") and chance.random() < 0.1 else value
             spans.append((kind, len(text), len(text) + len(value)))
             text += value
         text += _fill(_TRAILS, chance) + " "
@@ -109,7 +118,9 @@ def _part(name: str, chance: random.Random) -> str:
     if name.startswith("hex"):
         return "".join(chance.choices("0123456789abcdef", k=int(name[3:])))
     if name.lower() == "code":
-        value = "".join(chance.choices(string.ascii_letters + string.digits, k=chance.randint(19, 40))) + "7"
+        value = "".join(chance.choices(string.ascii_letters + string.digits, k=chance.randint(20, 41)))
+    elif name == "letters":
+        value = "".join(chance.choices(string.ascii_letters, k=chance.randint(20, 41)))
     else:
         value = "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9)))
     return value.upper() if name.isupper() else value.title() if name.istitle() else value

@@ -18,6 +18,8 @@ Span = tuple[str, int, int]
 
 _BATCH, _LEARNING_RATE = 40, 0.3
 _IMPOSSIBLE = -1e4
+# Keeps rounding error in a sum of weights from tightening a bound.
+_SLACK = 1e-3
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class SpanModel:
     def fit(cls, examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 1) -> "SpanModel":
         """Maximise the conditional likelihood of short labelled texts, such as sentences, by AdaGrad.
 
-        A labelled span that is no candidate, because it is too long, has no anchor or splits a token, is ignored.
+        A labelled span that is no candidate, because it is too long or splits a token, is ignored.
         """
         kinds = tuple(sorted({kind for _, spans in examples for kind, _, _ in spans}))
         if not kinds:
@@ -53,7 +55,7 @@ class SpanModel:
         # A segment that loses more than its two transitions can gain is worse than leaving its tokens outside.
         hopeless = -2 * max(self.transitions.max(), 0)
         segments = []
-        for first, length, features in tokens.candidates():
+        for first, length, features in tokens.candidates(self.weights.max(axis=1), hopeless - _SLACK):
             scores = self.weights[features].sum(axis=1)
             index, kind = np.nonzero(scores > hopeless)
             columns = first[index], first[index] + length, kind, scores[index, kind]

@@ -3,6 +3,7 @@
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -11,16 +12,15 @@ from launchwatch.llm.arrays import mix
 MAX_TOKENS = 16
 FEATURE_BITS = 17
 
-# Titles that announce a name, and the word that marks a spelled-out address.
+# Titles that announce a name.
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
-_CUES = (*TITLES, "dot", "DOT")
-# Words that a shape names, instead of saying only how they are written: the cues, "at" and kinds of street.
-_KEPT_IN_SHAPES = {*_CUES, "at", "AT", "Street", "Avenue", "Road", "Lane", "Drive", "Boulevard", "St", "Ave", "Rd"}
+_TITLE_FORMS = {*TITLES, *map(str.upper, TITLES)}
+# Words that a shape names, instead of saying only how they are written: spelled-out signs and kinds of street.
+_KEPT_IN_SHAPES = {
+    *("dot", "DOT", "at", "AT"),
+    *("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard", "St", "Ave", "Rd"),
+}
 
-# A segment must hold one of these. Prose between them can only be outside, so it needs no scoring.
-ANCHOR = rf"[0-9@]|\b(?:{'|'.join(_CUES)})\b"
-
-_ANCHORS = re.compile(ANCHOR, re.ASCII)
 _TOKENS = re.compile(r"\s*(?:[^\W_]+|\S)")
 _CONTEXT = 3
 _SLAB = 1 << 13
@@ -28,66 +28,78 @@ _SIGNS = "@.-+:/(_,"
 
 
 class Tokens:
-    """The tokens near the anchors of some texts, end to end: runs of letters and digits, and single other signs.
+    """The tokens of some texts, end to end: runs of letters and digits, and single other signs.
 
     ``row``, ``start`` and ``end`` place each in its text, in code points. A few blanks with the row -1 part texts.
     """
 
     def __init__(self, texts: Sequence[str]) -> None:
-        blank = np.tile([-1, 0, 0, 0], (_CONTEXT, 1))
+        blank = np.tile([-1, 0, 0], (_CONTEXT, 1))
         places, pieces = [blank], ["\n"] * _CONTEXT
         for row, text in enumerate(texts):
             tokens = _TOKENS.findall(text.rstrip())
             ends = np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))
-            anchors = np.unique(np.searchsorted(ends, [each.start() for each in _ANCHORS.finditer(text)], side="right"))
-            reach = MAX_TOKENS + _CONTEXT - 1
-            every = np.arange(len(tokens))
-            near = every[np.searchsorted(anchors, every - reach) < np.searchsorted(anchors, every + reach + 1)]
-            kept = [tokens[index] for index in near.tolist()]
-            starts = ends[near] - np.array([len(token.lstrip()) for token in kept], np.int64)
-            places += [np.column_stack([np.full(len(near), row), starts, ends[near], np.isin(near, anchors)]), blank]
-            pieces += [*(f"\n{token}" for token in kept[:1]), *kept[1:], *["\n"] * _CONTEXT]
-        self.row, self.start, self.end, self._anchored = np.concatenate(places).T
-        numbers: dict[str, int] = {}
-        numbered = [numbers.setdefault(piece, len(numbers)) for piece in pieces]
-        self._columns = np.array([_describe(piece) for piece in numbers], np.uint64).T[:, numbered]
-
-    def candidates(self) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
-        """The segments with an anchor, in batches: their first tokens, their common length, their hashed features."""
-        word, shape, kind, spaced, digits, traits = self._columns
-        spaced_shape, spaced_kind = shape * 3 + spaced, kind * 3 + spaced
-        for low in range(0, len(self.row), _SLAB):
-            first = low + np.flatnonzero(self.row[low : low + _SLAB] >= 0)
-            # What is known of each segment so far: its shapes, its classes, spaces, digits, traits and anchors.
-            known = np.stack([shape[first], kind[first], 0 * spaced[first], digits[first], traits[first]])
-            anchored = self._anchored[first] > 0
+            starts = ends - np.fromiter(map(len, map(str.lstrip, tokens)), np.int64, len(tokens))
+            places += [np.column_stack([np.full(len(tokens), row), starts, ends]), blank]
+            pieces += [*(f"\n{token}" for token in tokens[:1]), *tokens[1:], *["\n"] * _CONTEXT]
+        self.row, self.start, self.end = np.concatenate(places).T
+        numbers = {piece: number for number, piece in enumerate(dict.fromkeys(pieces))}
+        numbered = np.fromiter(map(numbers.get, pieces), np.int64, len(pieces))
+        self._columns = np.array([_describe(piece) for piece in numbers], np.uint64).T.take(numbered, axis=1)
+
+    def candidates(
+        self, ceilings: np.ndarray | None = None, floor: float = 0.0
+    ) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+        """All segments of up to ``MAX_TOKENS``, in batches: first tokens, common length and hashed features.
+
+        Given ``ceilings``, the most that each feature can add to a score, those that cannot reach ``floor`` are
+        left out.
+        """
+        for low in range(_CONTEXT, len(self.row), _SLAB):
+            count = min(_SLAB, len(self.row) - low)
+            around = np.minimum(np.arange(low - _CONTEXT, low + count + MAX_TOKENS + 1), len(self.row) - 1)
+            word, shape, kind, spaced, digits, traits = self._columns.take(around, axis=1)
+            spaced_shape, spaced_kind, in_text = shape * 3 + spaced, kind * 3 + spaced, self.row[around] >= 0
+            # The templates that look only at one end of a segment are hashed once per token.
+            opening = {
+                8: (kind, spaced, np.roll(kind, 1)),
+                10: (spaced, np.roll(spaced_kind, 1), np.roll(kind, 2)),
+                **{11 + back: (np.roll(word, back),) for back in range(1, _CONTEXT + 1)},
+            }
+            following = np.roll(spaced_kind, -1)
+            closing = {7: (word,), 9: (kind, following), 11: (following, np.roll(following, -1))}
+
+            head = slice(_CONTEXT, _CONTEXT + count)
+            shapes, kinds, n_digits, all_traits = shape[head], kind[head], digits[head], traits[head]
+            spaces, whole = 0 * spaced[head], in_text[head]
             for length in range(1, MAX_TOKENS + 1):
-                head, (shapes, kinds, spaces, n_digits, all_traits) = first[anchored], known[:, anchored]
-                tail = head + length - 1
-                templates = [
-                    (np.full(len(head), length, np.uint64), np.minimum(spaces, 2)),
-                    (shapes,),
-                    (kinds, all_traits),
-                    (np.minimum(n_digits, 24), all_traits),
-                    (all_traits, np.minimum(spaces, 4)),
-                    (shape[head], spaced_shape[np.minimum(head + 1, tail)]),
-                    (shape[tail], spaced[tail], shape[np.maximum(tail - 1, head)]),
-                    (word[tail],),
-                    (kind[head], spaced[head], kind[head - 1]),
-                    (kind[tail], spaced_kind[tail + 1]),
-                    (spaced[head], spaced_kind[head - 1], kind[head - 2]),
-                    (spaced_kind[tail + 1], spaced_kind[tail + 2]),
-                    *((word[head - back],) for back in range(1, _CONTEXT + 1)),
-                ]
-                yield head, length, np.column_stack([_bucket(*each) for each in enumerate(templates)])
-
-                growing = self.row[first + length] >= 0
-                first, known, added = first[growing], known[:, growing], first[growing] + length
-                anchored = anchored[growing] | (self._anchored[added] > 0)
-                known[0], known[1] = mix(known[0]) + spaced_shape[added], mix(known[1]) + spaced_kind[added]
-                known[2] += spaced[added]
-                known[3] += digits[added]
-                known[4] |= traits[added]
+                tail = slice(head.start + length - 1, head.stop + length - 1)
+                if length > 1:
+                    shapes, kinds = mix(shapes) + spaced_shape[tail], mix(kinds) + spaced_kind[tail]
+                    spaces, n_digits = spaces + spaced[tail], n_digits + digits[tail]
+                    all_traits, whole = all_traits | traits[tail], whole & in_text[tail]
+                if length <= 2:
+                    at_head = _buckets(opening | {5: (shape, np.roll(spaced_shape, 1 - length))})
+                    at_tail = _buckets(closing | {6: (shape, spaced, np.roll(shape, length - 1))})
+                    if ceilings is not None:
+                        head_most, tail_most = ceilings.take(at_head).sum(axis=0), ceilings.take(at_tail).sum(axis=0)
+                spanning = {
+                    0: (np.full(1, length, np.uint64), np.minimum(spaces, 2)),
+                    1: (shapes,),
+                    2: (kinds, all_traits),
+                    3: (np.minimum(n_digits, 24), all_traits),
+                    4: (all_traits, np.minimum(spaces, 4)),
+                }
+                inside, kept = _buckets(spanning), whole
+                if ceilings is not None:
+                    kept = whole & (head_most[head] + tail_most[tail] + ceilings.take(inside).sum(axis=0) >= floor)
+                first = np.flatnonzero(kept)
+                features = [each[:, first] for each in (inside, at_head[:, head], at_tail[:, tail])]
+                yield low + first, length, np.concatenate(features).T
+
+
+def _buckets(templates: dict[int, Sequence[np.ndarray]]) -> np.ndarray:
+    return np.stack([_bucket(*each) for each in templates.items()])
 
 
 def _bucket(template: int, parts: Sequence[np.ndarray]) -> np.ndarray:
@@ -100,11 +112,16 @@ def _bucket(template: int, parts: Sequence[np.ndarray]) -> np.ndarray:
 def _describe(piece: str) -> tuple[int, ...]:
     """A token's word, shape and class as hashes, whether a space precedes it, its digits, and a bit per trait."""
     token = piece.lstrip()
-    digits = sum(map(str.isdigit, token))
+    digits = 0 if token.isalpha() else sum(map(str.isdigit, token))
     if token.isascii() and token.isdigit():
         kind, shape = "number", f"{min(digits, 24)} digits{' from 0' * (token[0] == '0')}"
+    elif token in _TITLE_FORMS:
+        kind = shape = "title"
     elif token in _KEPT_IN_SHAPES:
-        kind = shape = "title" if token in TITLES else token.lower()
+        kind = shape = token.lower()
+    elif len(token) >= 16 and token.isascii() and token.isalpha() and not (token[1:].islower() or token.isupper()):
+        # About half of a random key is capitals, and much less of a name in camel case.
+        kind, shape = "long code", f"letters {min(8 * sum(map(str.isupper, token)) // len(token), 3)}"
     elif token.isalpha():
         kind, shape = "word", "small" if token.islower() else "capitals" if token.isupper() else "capitalised"
     elif token.isalnum():
@@ -113,6 +130,12 @@ def _describe(piece: str) -> tuple[int, ...]:
     else:
         kind, shape = token if token in _SIGNS else "sign", token
     exceeds_byte = kind == "number" and (digits > 3 or int(token) > 255)
-    facts = (*(token == sign for sign in _SIGNS), *(kind == each for each in ("word", "sign", "dot")), exceeds_byte)
-    hashes = (zlib.crc32(each.encode()) for each in (token.lower() if not digits else kind, shape, kind))
-    return *hashes, token != piece, digits, sum(fact << bit for bit, fact in enumerate(facts))
+    shape_hash, kind_hash, traits = _describe_form(shape, kind, exceeds_byte)
+    word_hash = kind_hash if digits else zlib.crc32(token.lower().encode())
+    return word_hash, shape_hash, kind_hash, token != piece, digits, traits
+
+
+@lru_cache(maxsize=1 << 12)
+def _describe_form(shape: str, kind: str, exceeds_byte: bool) -> tuple[int, int, int]:
+    facts = (*(kind == each for each in (*_SIGNS, "word", "sign", "dot")), exceeds_byte)
+    return zlib.crc32(shape.encode()), zlib.crc32(kind.encode()), sum(fact << bit for bit, fact in enumerate(facts))

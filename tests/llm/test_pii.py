@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from launchwatch.llm import pii, queries
 from launchwatch.llm.pii_examples import made_up_examples
 from launchwatch.llm.semi_crf import best_segments, marginals
+from launchwatch.llm.span_features import MAX_TOKENS, Tokens
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, sample_texts
 from tests.support import assert_rows, frame, sample_dir
@@ -105,6 +106,38 @@ def test_a_model_learns_a_kind_of_ones_own(spark):
     assert model.spans(["the ticket AB-777 of 5 is shut"]) == [[("ticket", 11, 17)]]
 
 
+def test_names_in_capitals_and_keys_without_a_digit_are_masked(spark):
+    # The name and the key are made up for the test.
+    masked = {
+        "we met DR. ANN LEE at noon": "we met [NAME] at noon",
+        "use the key qZxRtBnWkLpVsHdGmYcJ for now": "use the key [SECRET] for now",
+        "then call addDocumentListener again": "then call addDocumentListener again",
+    }
+    found = pii.find_personal_data(documents(spark, dict(enumerate(masked))), mask=True)
+    assert_rows(found.select("doc_id", "text"), list(enumerate(masked.values())))
+
+
+def test_a_model_learns_spans_of_plain_words(spark):
+    # The names are made up for the test.
+    names = [f"{first}ara {last}olt" for first in "BCDFGHJKLMNPRST" for last in "BCDFGHJKLMNPRST"]
+    rows = [(f"we ask {name} for help", [{"kind": "name", "start": 7, "end": 16}]) for name in names]
+    model = pii.fit_span_model(frame(spark, "text string, spans array<struct<kind:string,start:int,end:int>>", rows))
+    found = pii.find_personal_data(documents(spark, {1: "we ask Ann Lee for help"}), model, mask=True)
+    assert found.first().text == "we ask [NAME] for help"
+
+
+def test_the_bound_on_segment_scores_loses_no_segment_that_reaches_it():
+    weights, tokens = pii.default_model().weights, Tokens([text for text, _ in made_up_examples(600, seed=5)])
+
+    def reaching(batches):
+        return {(at, n) for first, n, cells in batches for at in first[weights[cells].sum(axis=1).max(axis=1) > -3]}
+
+    assert reaching(tokens.candidates(weights.max(axis=1), -3)) == reaching(tokens.candidates())
+    sizes = np.bincount(tokens.row[tokens.row >= 0])
+    every = np.maximum(sizes[:, None] - np.arange(MAX_TOKENS), 0).sum()
+    assert sum(len(first) for first, _, _ in tokens.candidates()) == every
+
+
 def test_no_documents_have_no_personal_data(spark):
     assert pii.find_personal_data(documents(spark, [])).isEmpty()
 
