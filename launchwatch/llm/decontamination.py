@@ -1,4 +1,4 @@
-"""Finding the documents that quote a benchmark, exactly or with some words changed."""
+"""Finding the documents that quote a benchmark's items, whole or in part, exactly or with some words changed."""
 
 import logging
 from collections.abc import Iterator
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from launchwatch.llm.arrays import chunks, offsets_of, word_hashes
 from launchwatch.llm.corpus import settle, text_bytes, text_of, texts, without_rows
-from launchwatch.llm.edit_search import EditIndex
+from launchwatch.llm.edit_search import EditIndex, QuotationIndex
 
 _WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _LEAKS = "doc_id long, text_hash long, item_id string, item_words long, edits long, end_word long"
@@ -30,34 +30,48 @@ class LeakRules:
     the item. Case and punctuation are ignored. Items of fewer than ``min_item_words`` are too common to tell
     anything. Exact copies are always found, and ``target_recall`` of those with all the edits allowed. The
     benchmark is indexed in blocks of about ``block_bytes``, each of which costs one pass over the corpus.
+
+    A document quotes part of an item if it leaks, in the same sense, a piece of ``piece_words`` words. The pieces
+    overlap by half, so by default any 20 consecutive words of an item are always found.
     """
 
     max_edit_rate: float = 0.15
     target_recall: float = 0.98
     min_item_words: int = 5
     block_bytes: int = 1 << 21
+    piece_words: int = 14
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_edit_rate < 0.5 or self.min_item_words < 1:
-            raise ValueError("fewer than half of an item's words may be edited, and an item needs a word")
+        if not 0 <= self.max_edit_rate < 0.5 or min(self.min_item_words, self.piece_words) < 1:
+            raise ValueError("fewer than half of an item's words may be edited, and an item or piece needs a word")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """One row per leaked passage, each verified by its exact edit distance.
+    """One row per passage that leaks a whole item, each verified by its exact edit distance.
 
     The columns are the document's ``doc_id`` and ``text_hash``, the ``item_id`` as a string, the ``item_words``,
     the ``edits`` and the ``end_word`` of the passage. ``benchmark`` has ``item_id`` and ``text``. Null, empty and
     repeated items add nothing. Every row of ``docs`` is searched whole, whatever its id; null texts leak nothing.
     """
-    docs = texts(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    found = [settle(_search(docs, *block)) for block in _indexed_blocks(benchmark, rules)]
-    return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], _LEAKS)
+    return _search_blocks(docs, _indexed_blocks(benchmark, rules))
+
+
+def find_quotations(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The rows of ``find_leaks``, and one for each document and item that it quotes only in part.
+
+    ``edits`` is always the distance from the whole item, so it counts the words that a part leaves out.
+    """
+    blocks = (
+        (QuotationIndex(index, rules.piece_words, rules.max_edit_rate, rules.target_recall), item_ids)
+        for index, item_ids in _indexed_blocks(benchmark, rules)
+    )
+    return _search_blocks(docs, blocks)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, which, and with how few edits."""
     row = F.struct("doc_id", "text_hash").alias("row")
-    leaks = find_leaks(docs, benchmark, rules).groupBy(row)
+    leaks = find_quotations(docs, benchmark, rules).groupBy(row)
     leaks = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.min("edits").alias("min_edits"))
     rows = texts(docs).withColumn("text_hash", F.xxhash64("text")).select(row)
     return rows.join(leaks, "row", "left").selectExpr(
@@ -70,8 +84,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows without a leak, with all their columns."""
-    return without_rows(docs, find_leaks(docs, benchmark, rules))
+    """The rows that quote no item, whole or in part, with all their columns."""
+    return without_rows(docs, find_quotations(docs, benchmark, rules))
 
 
 def plain_words(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -99,7 +113,13 @@ def _indexed_blocks(benchmark: DataFrame, rules: LeakRules) -> Iterator[tuple[Ed
             yield index, block["item_id"].combine_chunks().filter(telling)
 
 
-def _search(docs: DataFrame, index: EditIndex, item_ids: pa.Array) -> DataFrame:
+def _search_blocks(docs: DataFrame, blocks: Iterator[tuple[EditIndex | QuotationIndex, pa.Array]]) -> DataFrame:
+    docs = texts(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    found = [settle(_search(docs, *block)) for block in blocks]
+    return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], _LEAKS)
+
+
+def _search(docs: DataFrame, index: EditIndex | QuotationIndex, item_ids: pa.Array) -> DataFrame:
     def search(batches):
         for chunk in chunks(batches, _SEARCH_BYTES):
             matches = np.array(list(index.search(*plain_words(chunk["text"]))), np.int64)

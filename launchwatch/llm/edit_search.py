@@ -6,6 +6,7 @@ an edit has put out of step soon fall back into it, so a small edit distance bec
 bit-sampling LSH can find (Zhang and Zhang, KDD 2017).
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -131,6 +132,38 @@ class EditIndex:
         return self._items[self._offsets[item] : self._offsets[item + 1]].tolist()
 
 
+class QuotationIndex:
+    """Finds the items of ``whole``, and also their parts, through an index of pieces of ``piece_words`` words.
+
+    The pieces overlap by half, so an exact copy of one and a half times as many words always holds one.
+    """
+
+    def __init__(self, whole: EditIndex, piece_words: int, edit_rate: float, recall: float) -> None:
+        self._whole, self.lengths = whole, whole.lengths
+        step, spare = (piece_words + 1) // 2, whole.lengths - piece_words
+        self._owners, number = expand(np.where(spare > 0, -(-spare // step) + 1, 0))
+        starts = whole._offsets[self._owners] + np.minimum(number * step, spare[self._owners])
+        pieces = whole._items[starts[:, None] + np.arange(piece_words)].ravel()
+        offsets = np.arange(len(starts) + 1) * piece_words
+        self._pieces = EditIndex.reaching(recall, pieces, offsets, edit_rate) if len(starts) else None
+
+    def search(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Like ``EditIndex.search``, plus one match for each text and item of which only parts are found there.
+
+        Its edits are those from the whole item too, so they count the words that are missing.
+        """
+        matches = list(self._whole.search(words, offsets))
+        yield from matches
+        quoted, ends = {match[:2] for match in matches}, defaultdict(list)
+        for row, piece, _, end in self._pieces.search(words, offsets) if self._pieces else ():
+            ends[row, int(self._owners[piece])].append(end)
+        for row, item in sorted(ends.keys() - quoted):
+            text, pattern = words[offsets[row] : offsets[row + 1]], self._whole._item(item)
+            low, high = max(min(ends[row, item]) - 2 * len(pattern), 0), max(ends[row, item]) + 2 * len(pattern)
+            edits, end = closest_substring(pattern, text[low:high].tolist())
+            yield row, item, edits, low + end
+
+
 def closest_substring(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     """The least edit distance from ``pattern`` to a substring of ``text``, and where the first such substring ends.
 

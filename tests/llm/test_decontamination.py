@@ -43,6 +43,17 @@ def test_edited_items_are_found_at_the_target_recall_and_nothing_else_is(spark,
     assert len(found) >= 0.97 * len(close)
 
 
+def test_a_long_part_of_an_item_contaminates_wherever_it_starts(spark):
+    item = prose(1, 59)
+    parts = [item, item[:50], item[9:], *(item[start : start + 20] for start in range(40))]
+    passages = enumerate([*parts, item[20:28]])
+    docs = documents(spark, {n: " ".join(["before"] * 30 + words + ["after"] * 30) for n, words in passages})
+    items = benchmark(spark, [(7, " ".join(item))])
+    quoting = [(n, True, 1, "7", len(item) - len(part)) for n, part in enumerate(parts)]
+    assert_rows(flag_contaminated(docs, items), [*quoting, (len(parts), False, 0, "", None)])
+    assert_rows(drop_contaminated(docs, items).select("doc_id"), [(len(parts),)])
+
+
 def test_case_punctuation_and_odd_rows_make_no_difference(spark):
     item, signs = "Wie groß ist die Straße, die zur École führt?", "这是一个很长的问题吗"
     items = benchmark(spark, [(1, item), (1, item), (None, signs), (3, None), (4, ""), (5, "one"), (6, "?!")])
