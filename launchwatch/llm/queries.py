@@ -22,8 +22,11 @@ TOKENIZER_NAME, END_ID = "word_bpe_49k.json", 1
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of documents connected by a Jaccard similarity of 0.85 or more between their four-word shingles."""
-    return similar_groups(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    """The groups of documents connected by a Jaccard similarity of 0.85 or more between their four-word shingles.
+
+    ``n_links`` is the number of other documents that each one is that similar to.
+    """
+    return similar_groups(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85, count_links=True)
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:

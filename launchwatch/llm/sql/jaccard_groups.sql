@@ -1,4 +1,5 @@
--- Each document's number of four-word shingles, and the smallest id that it reaches by similarities of 0.85 or more.
+-- Each document's number of four-word shingles, the smallest id that it reaches by similarities of 0.85 or more,
+-- and the number of other documents that it is that similar to.
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
@@ -22,5 +23,6 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT doc_id, b FROM reached JOIN links ON a = other_id
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id
+SELECT doc_id, len(shingles) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
 FROM sets JOIN (SELECT doc_id, min(other_id) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+LEFT JOIN (SELECT a AS doc_id, count(*) AS n_links FROM links WHERE a != b GROUP BY a) USING (doc_id)

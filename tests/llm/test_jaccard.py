@@ -71,3 +71,11 @@ def test_no_documents_have_no_groups(spark):
 
 def test_the_sample_has_the_groups_that_sql_finds(spark):
     assert_matches_statement(queries.jaccard_groups(spark, sample_dir("sf0.01")), "jaccard_groups")
+
+
+def test_the_query_counts_each_documents_links(spark, tmp_path):
+    words = [f"word{n}" for n in range(120)]
+    chain = {doc_id: " ".join(words[start : start + 100]) for doc_id, start in enumerate([0, 0, 6, 12])}
+    documents(spark, chain | {4: "alone", 5: None}).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.jaccard_groups(spark, str(tmp_path)).select("doc_id", "component_id", "n_links")
+    assert_rows(found, [(0, 0, 2), (1, 0, 2), (2, 0, 3), (3, 0, 1), (4, 4, 0), (5, 5, 0)])
