@@ -1,7 +1,7 @@
 """Identifying languages with averaged embeddings of hashed subwords and a linear softmax (Joulin et al., EACL 2017)."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,8 +18,7 @@ MAX_LANGUAGES = 1000
 
 _SUBWORD_BYTES = (2, 3, 4, 5)
 _BUCKET_BITS, _DIMENSIONS = 17, 16
-# An example is the subwords of this many stretches of this many bytes, spread evenly over its whole text.
-_STRETCHES, _STRETCH_BYTES = 8, 32
+_STRETCH_BYTES = 32
 _STEPS, _BATCH, _LEARNING_RATE = 1200, 32, 0.5
 
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
@@ -46,15 +45,27 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame, max_examples: int = 8000, target_precision: float = 0.99, seed: int = 0
+    labelled: DataFrame,
+    max_examples: int = 8000,
+    target_precision: float = 0.99,
+    seed: int = 0,
+    example_bytes: int = 256,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_examples`` distinct rows, shared evenly by the languages.
 
     Rows without a ``lang`` or without a letter teach nothing. With no other row, the model calls everything
     undetermined. A fifth of the examples is held back to calibrate the scores, and to find the score above which
-    ``target_precision`` of them are right, whichever length they are cut to.
+    ``target_precision`` of them are right, both as whole texts and cut to shorter lengths.
+
+    The weights are learned from ``example_bytes`` of each example, in stretches of 32 bytes spread evenly over its
+    text. Each of these bytes takes 16 bytes of memory while the model is fitted.
     """
-    examples = _examples(labelled, max_examples, seed)
+    if example_bytes < 1 or example_bytes % _STRETCH_BYTES:
+        raise ValueError(f"example_bytes must be a positive multiple of {_STRETCH_BYTES}")
+    rows = labelled.select(F.col("lang").cast("string"), text_of().alias("text"))
+    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = rows.withColumn("draw", F.xxhash64("text", "lang", F.lit(seed)))
+    examples = _examples(rows, max_examples, example_bytes)
     languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
     if not len(labels):
         log.warning("no labelled text to learn languages from")
@@ -67,7 +78,8 @@ def fit_language_model(
         held_back[np.flatnonzero(labels == label)[4::5]] = True
     model = LanguageModel(tuple(languages), *_descend(subwords[~held_back], labels[~held_back], seed))
     checked = held_back if held_back.any() else ~held_back
-    return _calibrate(model, subwords[checked], labels[checked], sizes[checked], target_precision)
+    whole = _whole_logits(model, rows, examples["draw"].to_numpy()[checked])
+    return _calibrate(model, subwords[checked], whole, labels[checked], sizes[checked], target_precision)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -76,19 +88,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text is looked at, all of it. A text that is null or has no letter is ``und`` with a score of 0. Rows
     with a null or repeated id are treated like any other.
     """
-    # Averaging and the linear layer commute, so a subword needs no more numbers than there are languages.
-    folded = len(model.languages) <= _DIMENSIONS
-    table = np.ascontiguousarray((model.embeddings @ model.weights if folded else model.embeddings).T)
+    read = _reader(model)
     model = replace(model, embeddings=None)
 
     def identify(batches):
         for chunk in chunks(batches, 1 << 17):
-            eights, bounds = _letters(chunk["text"])
-            sums = np.zeros((len(table), len(bounds)))
-            for buckets in _buckets(eights):
-                sums += [np.add.reduceat(column.take(buckets), bounds.ravel())[::2] for column in table]
-            sizes = bounds[:, 1] - bounds[:, 0]
-            chances = model.probabilities((sums / sizes).T if folded else (sums / sizes).T @ model.weights, sizes)
+            chances = model.probabilities(*read(chunk["text"]))
             has_letter = pc.match_substring_regex(chunk["text"], r"\pL").to_numpy(zero_copy_only=False)
             language = np.where(has_letter, np.array(model.languages, object)[chances.argmax(axis=1)], UNDETERMINED)
             score = chances.max(axis=1) * (language != UNDETERMINED)
@@ -98,11 +103,39 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts(docs).mapInArrow(identify, "doc_id long, lang_pred string, score double, accepted boolean")
 
 
-def _examples(labelled: DataFrame, max_examples: int, seed: int) -> pa.Table:
-    """The ``lang``, ``size`` and ``subwords`` of the sampled rows, in an order that partitioning cannot change."""
-    rows = labelled.select(F.col("lang").cast("string"), text_of().alias("text"))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = rows.withColumn("draw", F.xxhash64("text", "lang", F.lit(seed)))
+def _reader(model: LanguageModel) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to their logits, by all their subwords, and their sizes."""
+    # Averaging and the linear layer commute, so a subword needs no more numbers than there are languages.
+    folded, weights = len(model.languages) <= _DIMENSIONS, model.weights
+    table = np.ascontiguousarray((model.embeddings @ weights if folded else model.embeddings).T)
+
+    def read(values):
+        eights, bounds = _letters(values)
+        sums = np.zeros((len(table), len(bounds)))
+        for buckets in _buckets(eights):
+            sums += [np.add.reduceat(column.take(buckets), bounds.ravel())[::2] for column in table]
+        sizes = bounds[:, 1] - bounds[:, 0]
+        return (sums / sizes).T if folded else (sums / sizes).T @ weights, sizes
+
+    return read
+
+
+def _whole_logits(model: LanguageModel, rows: DataFrame, draws: np.ndarray) -> np.ndarray:
+    """The logits of the whole text of the row with each ``draw``. The texts stay on the executors."""
+    read = _reader(model)
+
+    def score(batches):
+        for chunk in chunks(batches, 1 << 17):
+            yield pa.record_batch([chunk["draw"], pa.array(read(chunk["text"])[0].tolist())], ["draw", "logits"])
+
+    wanted = rows.sparkSession.createDataFrame(pa.table({"draw": draws}))
+    scored = rows.join(F.broadcast(wanted), "draw", "left_semi").mapInArrow(score, "draw long, logits array<double>")
+    logits = dict(scored.dropDuplicates(["draw"]).collect())
+    return np.array([logits[draw] for draw in draws.tolist()])
+
+
+def _examples(rows: DataFrame, max_examples: int, example_bytes: int) -> pa.Table:
+    """The sampled rows' ``lang``, ``draw``, ``size`` and ``subwords``, in an order that partitioning cannot change."""
     counts = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} different values of lang")
@@ -116,13 +149,13 @@ def _examples(labelled: DataFrame, max_examples: int, seed: int) -> pa.Table:
         for chunk in chunks(batches):
             eights, bounds = _letters(chunk["text"])
             sizes = bounds[:, 1:] - bounds[:, :1]
-            stretch, step = np.divmod(np.arange(_STRETCHES * _STRETCH_BYTES), _STRETCH_BYTES)
-            places = bounds[:, :1] + (sizes * stretch // _STRETCHES + step) % sizes
+            stretch, step = np.divmod(np.arange(example_bytes), _STRETCH_BYTES)
+            places = bounds[:, :1] + (sizes * stretch // (example_bytes // _STRETCH_BYTES) + step) % sizes
             subwords = np.stack(list(_buckets(eights[places])), axis=2).astype(np.int32).reshape(len(sizes), -1)
-            columns = [chunk["lang"], chunk["turn"], sizes.ravel(), pa.array(list(subwords))]
-            yield pa.record_batch(columns, ["lang", "turn", "size", "subwords"])
+            columns = [chunk["lang"], chunk["draw"], chunk["turn"], sizes.ravel(), pa.array(list(subwords))]
+            yield pa.record_batch(columns, ["lang", "draw", "turn", "size", "subwords"])
 
-    examples = chosen.mapInArrow(sample, "lang string, turn double, size long, subwords array<int>")
+    examples = chosen.mapInArrow(sample, "lang string, draw long, turn double, size long, subwords array<int>")
     return examples.orderBy("turn", "lang").limit(max_examples).toArrow()
 
 
@@ -131,10 +164,10 @@ def _descend(subwords: np.ndarray, labels: np.ndarray, seed: int) -> tuple[np.nd
     random, n_labels = np.random.default_rng(seed), labels.max() + 1
     embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
     weights = random.normal(size=(_DIMENSIONS, n_labels)).astype(np.float32)
-    stretches = subwords.reshape(len(labels), _STRETCHES, -1)
+    stretches = subwords.reshape(len(labels), -1, _STRETCH_BYTES * len(_SUBWORD_BYTES))
     for rate in np.linspace(_LEARNING_RATE, 0, min(_STEPS, 100 + len(labels)), dtype=np.float32):
         batch = random.integers(len(labels), size=_BATCH)
-        seen = stretches[batch, random.integers(_STRETCHES, size=_BATCH)]
+        seen = stretches[batch, random.integers(stretches.shape[1], size=_BATCH)]
         hidden = embeddings[seen].mean(axis=1)
         error = _softmax(hidden @ weights)
         error[np.arange(_BATCH), labels[batch]] -= 1
@@ -146,11 +179,18 @@ def _descend(subwords: np.ndarray, labels: np.ndarray, seed: int) -> tuple[np.nd
 
 
 def _calibrate(
-    model: LanguageModel, subwords: np.ndarray, labels: np.ndarray, sizes: np.ndarray, target_precision: float
+    model: LanguageModel,
+    subwords: np.ndarray,
+    whole: np.ndarray,
+    labels: np.ndarray,
+    sizes: np.ndarray,
+    target_precision: float,
 ) -> LanguageModel:
+    """Fit the scores to the examples cut to each power of two, and to the logits of their ``whole`` texts."""
     running = (model.embeddings @ model.weights)[subwords].sum(axis=2).cumsum(axis=1)
     cut = np.minimum(sizes, 2 ** np.arange(2, subwords.shape[1].bit_length())[:, None])
     logits = (running[np.arange(len(labels)), cut - 1] / cut[..., None]).reshape(cut.size, -1).astype(np.float64)
+    logits, cut = np.vstack([logits, whole]), np.vstack([cut, sizes])
     labels, sizes = np.tile(labels, len(cut)), cut.ravel()
 
     def surprise(candidate: LanguageModel) -> float:

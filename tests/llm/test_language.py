@@ -38,6 +38,20 @@ def test_scores_are_calibrated_and_doubtful_snippets_are_rejected(spark):
     assert found.accepted.mean() > 0.7
 
 
+def test_scores_are_calibrated_on_whole_texts(spark):
+    # Made-up texts, each of which looks like its own language only at the start of every eighth.
+    words = {"ab": "aba ", "xy": "xyx "}
+    rows = [
+        (n, (words[own] * 10 + words[other] * 90) * 8 + str(n), own, None)
+        for n, (own, other) in enumerate([("ab", "xy"), ("xy", "ab")] * 50)
+    ]
+    docs = documents(spark, rows)
+    found = identify_languages(docs, fit_language_model(docs)).join(docs, "doc_id")
+    assert found.where("accepted AND lang_pred != lang").isEmpty()
+    found = identify_languages(docs, fit_language_model(docs, example_bytes=3200)).join(docs, "doc_id")
+    assert found.where("lang_pred != lang").isEmpty()
+
+
 def test_a_few_examples_suffice_and_the_whole_text_counts(spark):
     taught = [(1, "aba ab baa", "ab", None), (2, "xyx yy xy", "xy", None), (3, None, "no", None), (4, "12", "no", None)]
     model = fit_language_model(documents(spark, [*taught, *taught, (None, "aba", None, None)]))
