@@ -1,4 +1,4 @@
-"""Each corpus operator as a function of ``(spark, data_dir)``: run over ``documents``, with a digest per document."""
+"""Each corpus operator as a function of ``(spark, data_dir)``: run over its whole table, with a digest per row."""
 
 import os
 
@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from launchwatch.llm.corpus import read_table
 from launchwatch.llm.decontamination import flag_contaminated
+from launchwatch.llm.importance import Features, resample
 from launchwatch.llm.jaccard import similar_groups
 from launchwatch.llm.language import fit_language_model, identify_languages
 from launchwatch.llm.long_repeats import remove_long_repeats
 from launchwatch.llm.mixing import cycling_weights, mix_sources
 from launchwatch.llm.pii import PATTERN_KINDS, find_personal_data
 from launchwatch.llm.quality import judge_quality
+from launchwatch.llm.secret_scan import BASE_RULES, find_secrets
 from launchwatch.llm.sharding import assign_shards
 from launchwatch.llm.substrings import remove_repeated_windows
 from launchwatch.llm.token_store import write_token_store
+from launchwatch.llm.vector_codes import encode_vectors, fit_codebooks, with_group_error
 from launchwatch.session import scratch_folder
 
 TOKENIZER_NAME, END_ID = "word_bpe_49k.json", 1
@@ -36,17 +39,13 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest of what the patterns find, and all spans."""
-
-    def listed(spans: Column) -> Column:
-        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
-
     certain = F.filter("spans", lambda span: span.by_pattern)
     count = "bigint(size(filter(spans, span -> span.by_pattern AND span.kind = '{0}'))) AS n_{0}"
     return find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.expr(count.format(kind)) for kind in PATTERN_KINDS),
-        F.sha2(listed(certain), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        F.sha2(_listed(certain), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
     )
 
 
@@ -96,6 +95,32 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality")
 
 
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the ``embeddings`` as eight indexes into codebooks of 16 entries, with its error and that of its label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = fit_codebooks(vectors, parts=8, entries=16, rounds=6, scale=4096)
+    codes = with_group_error(encode_vectors(vectors, codebooks, carry=["label"]), "label", "label_error")
+    digest = f"'{codebooks.sha256()}' AS codebooks_sha256"
+    return codes.selectExpr("vec_id", "lower(hex(code)) AS code", "error", "label_error", digest)
+
+
+def importance_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble those of ``benchmark``, and its rank if it is in the tenth drawn."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resample(docs, target, share=0.1, features=Features(max_words=1, buckets=10_000), min_words=20, seed=2024)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document: counts and a digest of what the base rules find, and all spans."""
+    kinds = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in kinds),
+        F.sha2(_listed(F.filter("spans", lambda span: span.kind.isin(kinds))), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
 def stored_tokens(docs: DataFrame, folder: str | None = None, tokenizer_file: str | None = None) -> DataFrame:
     """Write a token store and read all of it back through its index, as one checksum per document.
 
@@ -106,3 +131,7 @@ def stored_tokens(docs: DataFrame, folder: str | None = None, tokenizer_file: st
     store = write_token_store(docs, folder or scratch_folder(spark, "tokens"), tokenizer_file, END_ID)
     read_back = store.fetch(store.keys(spark))
     return read_back.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32", "copy")
+
+
+def _listed(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))

@@ -4,5 +4,5 @@ from importlib.resources import files
 
 
 def statement(name: str) -> str:
-    """The DuckDB statement of this name, over the view ``documents``."""
+    """The DuckDB statement of this name, over the views ``documents`` and ``benchmark``."""
     return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

@@ -81,6 +81,9 @@ def tokenizer_file(name):
 
 
 def assert_matches_statement(actual, name, scale="sf0.01"):
-    expected = duckdb.connect().register("documents", sample_table("documents", scale)).sql(statement(name))
+    tables = duckdb.connect()
+    for table in ("documents", "benchmark"):
+        tables.register(table, sample_table(table, scale))
+    expected = tables.sql(statement(name))
     assert actual.columns == expected.columns
     assert_rows(actual, bag(expected.to_arrow_table()).elements())
