@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from launchwatch.plans import alerts, cycle, enrich, ingest, upkeep
+from launchwatch.plans import alerts, cycle, enrich, ingest, keyed_access, outbox, refresh, upkeep
 from launchwatch.queries.catalog import all_queries
 from launchwatch.rules import (
     DIRECTORY_PREFIX,
@@ -20,18 +20,20 @@ from launchwatch.rules import (
     AlertRules,
 )
 from launchwatch.session import build_session
+from launchwatch.sources.backlog import Admission
 from launchwatch.sources.feed_files import land_feed_pages
 from launchwatch.sources.poll_archive import archive_polls
 from launchwatch.sources.signup_log import append_signups
 from launchwatch.sources.store import TableStore
-from launchwatch.sources.tables import API_RESPONSES, LINK_LOOKUPS, POST_POLLS, QUEUED_MESSAGES, SIGNUPS, Table
+from launchwatch.sources.tables import API_RESPONSES, LINK_LOOKUPS, POST_POLLS, SIGNUPS, Table
 from launchwatch.streaming import activity, people
 from launchwatch.streaming import alerts as alert_streams
 from launchwatch.streaming import ingest as ingest_streams
 from launchwatch.streaming.runner import read_stream
 
 JOBS: dict[str, Callable[[TableStore, argparse.Namespace], object]] = {
-    "ingest": lambda store, args: ingest.run_ingest(store),
+    "ingest": lambda store, args: ingest.run_ingest(store, args.admission),
+    "apply-batch": lambda store, args: keyed_access.apply_batch(store, args.batch_number, store.read(POST_POLLS)),
     "daily-ingest": lambda store, args: ingest.run_daily_ingest(store, args.max_days),
     "land-feed": lambda store, args: land_feed_pages(store.read(API_RESPONSES), _feed_dir(args)),
     "backfill": lambda store, args: ingest.run_backfill(
@@ -39,13 +41,16 @@ JOBS: dict[str, Callable[[TableStore, argparse.Namespace], object]] = {
     ),
     "resolve-urls": lambda store, args: ingest.run_url_resolution(store),
     "match": lambda store, args: enrich.run_match(store, args.directory_prefix),
-    "stakeholders": lambda store, args: enrich.run_stakeholder_refresh(store, social_host=args.social_host),
+    "stakeholders": lambda store, args: refresh.run_stakeholder_refresh(store, social_host=args.social_host),
     "stakeholder-backlog": lambda store, args: enrich.run_stakeholder_backlog(store, social_host=args.social_host),
     "alert": lambda store, args: alerts.run_alerts(store, args.as_of, args.rules),
-    "queue": lambda store, args: alerts.run_alerts(store, args.as_of, args.rules, QUEUED_MESSAGES),
+    "queue": lambda store, args: alerts.run_alerts(store, args.as_of, args.rules),
+    "dispatch": lambda store, args: outbox.run_dispatch(
+        store, args.handover or f"{args.output}/handover", args.as_of, args.rules
+    ),
     "hourly-history": lambda store, args: alerts.run_hourly_history(store, args.rules),
     "cycle": lambda store, args: cycle.run_cycle(
-        store, args.as_of, args.rules, args.directory_prefix, args.social_host
+        store, args.as_of, args.rules, args.directory_prefix, args.social_host, args.admission
     ),
     "check": lambda store, args: cycle.check_integrity(store),
     "compact": lambda store, args: upkeep.run_compaction(store),
@@ -79,12 +84,19 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+    if args.command == "job" and args.name == "apply-batch" and args.batch_number is None:
+        parser.error("apply-batch needs a --batch-number")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("launchwatch").setLevel(logging.INFO)
     try:
         args.rules = AlertRules(args.time_zone, args.thresholds, args.spacing)
+        if args.command == "job":
+            args.admission = Admission(args.max_files, args.max_bytes)
     except ValueError as error:
         parser.error(str(error))
+    # A stream that is given no run time takes that of each batch.
+    if args.as_of is None and args.command != "stream":
+        args.as_of = datetime.now(UTC)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
     except (cycle.IntegrityError, NotADirectoryError) as error:
@@ -92,7 +104,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    JOBS[args.name](TableStore(spark, args.input, args.output), args)
+    landing = {POST_POLLS.name: args.polls} if args.polls else None
+    JOBS[args.name](TableStore(spark, args.input, args.output, landing=landing), args)
+
+
+def _show_products(spark: SparkSession, args: argparse.Namespace) -> None:
+    products = keyed_access.read_products(TableStore(spark, args.input), args.ids)
+    products.orderBy("product_id").show(len(args.ids), truncate=100, vertical=True)
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,7 +148,7 @@ def _instant(text: str) -> datetime:
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--input", required=True, help="folder of the landed and the stored tables; only read")
-    shared.add_argument("--as-of", type=_instant, default=datetime.now(UTC), help="run time (default: now)")
+    shared.add_argument("--as-of", type=_instant, help="run time (default: now)")
     shared.add_argument("--time-zone", default=FEED_TIME_ZONE, help="zone of the feed's days (default: %(default)s)")
     shared.add_argument("--thresholds", type=int, nargs="+", default=THRESHOLDS, help="votes that raise an alert")
     shared.add_argument("--spacing", type=int, default=SEND_INTERVAL_SECONDS, help="seconds between two messages")
@@ -144,6 +162,11 @@ def _parser() -> argparse.ArgumentParser:
 
     job = commands.add_parser("job", parents=[writing], help="run a batch job")
     job.add_argument("name", choices=JOBS)
+    job.add_argument("--polls", help="file or folder of the polls (default: INPUT/post_polls.parquet)")
+    job.add_argument("--max-files", type=int, default=Admission.max_files, help="ingest: files in one commit")
+    job.add_argument("--max-bytes", type=int, default=Admission.max_bytes, help="ingest: their size in one commit")
+    job.add_argument("--batch-number", type=int, help="apply-batch: the number under which the polls are logged")
+    job.add_argument("--handover", help="dispatch: folder that the sender reads (default: OUTPUT/handover)")
     job.add_argument("--directory-prefix", default=DIRECTORY_PREFIX, help="match: what company pages start with")
     job.add_argument("--max-days", type=int, help="daily-ingest: stop after this many feed days")
     job.add_argument("--feed", help="land-feed, backfill: folder of the raw feed files (default: OUTPUT/feed)")
@@ -157,6 +180,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="read at most this many files in one batch")
     stream.set_defaults(run=_run_stream)
 
+    get = commands.add_parser("get", parents=[shared], help="show stored products and their counts by id")
+    get.add_argument("ids", type=int, nargs="+")
+    get.set_defaults(run=_show_products)
+
     query = commands.add_parser("query", parents=[shared], help="show or save the result of a query")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--split-at", type=_instant, default=argparse.SUPPRESS, help="models: learn up to this time")

@@ -1,6 +1,6 @@
 """Calendar days and whole hours. Nothing here depends on the session's time zone or on the clock."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -22,6 +22,11 @@ def in_zone(as_of: datetime, time_zone: str) -> datetime:
     return as_of.astimezone(ZoneInfo(time_zone))
 
 
+def micros_of(instant: datetime) -> int:
+    """The microseconds from the start of 1970 to an instant."""
+    return (in_zone(instant, "UTC") - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
+
+
 def feed_day_at(as_of: datetime, time_zone: str, days_back: int = 0) -> date:
     """The local date ``days_back`` calendar days before the instant ``as_of``."""
     return in_zone(as_of, time_zone).date() - timedelta(days=days_back)

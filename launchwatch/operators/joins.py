@@ -28,15 +28,19 @@ def pair_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """An inner equi-join for keys that may be hot on both sides.
 
     Adaptive execution sizes tasks by what they read, and such a key reads little but yields very much. Each side's
-    rows of a hot key are therefore dealt into blocks, and every pair of blocks is joined on its own.
+    rows of a hot key are therefore dealt into blocks, and every pair of blocks is joined on its own. If ``right``
+    is within the session's broadcast limit, it is enough to deal out ``left``, and nothing has to be counted first.
     """
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if _fits_broadcast(right):
+        return left.repartition(partitions, F.xxhash64(*left.columns)).join(F.broadcast(right), on)
+
     sides = left.selectExpr(on, "true AS is_left").unionByName(right.selectExpr(on, "false AS is_left"))
     blocks = sides.groupBy(on).agg(
         F.expr(f"ceil(count_if(is_left) / {BLOCK_ROWS}) AS _left"),
         F.expr(f"ceil(count_if(NOT is_left) / {BLOCK_ROWS}) AS _right"),
     )
     hot = materialize(blocks.where(f"{on} IS NOT NULL AND _left * _right > 1"))
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -55,10 +59,21 @@ def among(rows: DataFrame, column: str, wanted: DataFrame, value: str | None = N
 
     Applied before a lookup table is decoded or reduced, this makes that work follow the keys that are asked for.
     """
-    return spread_join(rows, wanted.selectExpr(f"{value or column} AS {column}").distinct(), column, "left_semi")
+    return spread_join(rows, as_key_set(wanted.selectExpr(f"{value or column} AS {column}")), column, "left_semi")
+
+
+def as_key_set(keys: DataFrame) -> DataFrame:
+    """The right side of a semi or anti join: broadcast as it is if it is small enough, and otherwise without repeats."""
+    return F.broadcast(keys) if _fits_broadcast(keys) else keys.distinct()
 
 
 def flag_present(rows: DataFrame, others: DataFrame, on: str, flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether some row of ``others`` has the same, non-null value of ``on``."""
     present = others.select(on).distinct().selectExpr(on, f"true AS {flag}")
     return spread_join(rows, present, on, "left").withColumn(flag, F.expr(f"{flag} IS NOT NULL"))
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows' size, as Spark derives it from that of their files, is one that it would broadcast itself."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

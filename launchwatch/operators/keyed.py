@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from launchwatch.operators.joins import spread_join
+from launchwatch.operators.joins import as_key_set, spread_join
 
 # What "earliest" and "latest" mean for landed rows. Deliveries can be late, so seq only breaks ties.
 OBSERVED = ("observed_at", "seq")
@@ -39,6 +39,13 @@ def latest_per_key(
     return rows.groupBy(*key).agg(latest(columns, order).alias("_row")).selectExpr(*key, "_row.*")
 
 
+def later_than(rows: DataFrame, applied: DataFrame, key: str) -> DataFrame:
+    """The rows that were observed after their key's one row in ``applied``, or whose key has none."""
+    observed = f"struct({', '.join(OBSERVED)})"
+    compared = spread_join(rows, applied.selectExpr(key, f"{observed} AS _applied"), key, "left")
+    return compared.where(f"_applied.seq IS NULL OR {observed} > _applied").selectExpr(*rows.columns)
+
+
 def top_per_key(rows: DataFrame, key: str, order: Sequence[Column | str], limit: int) -> DataFrame:
     """Each key's first ``limit`` rows with their ``place``. Spark applies the limit before the shuffle too."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
@@ -47,7 +54,7 @@ def top_per_key(rows: DataFrame, key: str, order: Sequence[Column | str], limit:
 
 def absent_from(incoming: DataFrame, current: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not in ``current``, however often ``current`` repeats a key."""
-    return incoming.join(current.select(*key).distinct(), list(key), "left_anti")
+    return incoming.join(as_key_set(current.selectExpr(*key)), list(key), "left_anti")
 
 
 def insert_absent(current: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,35 +1,55 @@
-"""Gapless row numbers over a whole table, without gathering it in one task."""
+"""Gapless row numbers and paced turns over a whole table, without gathering it in one task.
+
+Each task takes one range of the order, and what the ranges before it carry over comes from a row per range. The
+ranges are written out first, so that a retried task cannot see other ranges than the ones that were summed up.
+"""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchwatch.session import materialize
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0) -> DataFrame:
-    """Add the column ``name``, counting from ``after + 1`` in ``order``, which must have no ties.
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after: int | None = 0) -> DataFrame:
+    """Add the column ``name``, counting on from ``after``, or from 1, in ``order``, which must have no ties."""
+    return _numbered(rows, order, name, after or 0).drop("_range")
+
+
+def assign_serial_ids(new_rows: DataFrame, stored: DataFrame, id_column: str, order: Sequence[str]) -> DataFrame:
+    """Give new rows the ids that follow the largest stored one, without gaps, in ``order``."""
+    return number_rows(new_rows, order, id_column, after=stored.agg(F.max(id_column)).first()[0])
+
 
-    Each task numbers one range of the order, and each range is then shifted by the sizes of those before it.
-    The ranges are written out first, so that a retried task cannot see other ranges than the ones counted.
+def pace(rows: DataFrame, order: Sequence[str], ready: Column, gap: int, opening: int, name: str) -> DataFrame:
+    """Add ``name``: the earliest turn that is before neither ``opening`` nor ``ready``, and ``gap`` after the last.
+
+    That looks like a loop over the rows in ``order``. But the turn of row n is n gaps after the greatest value of
+    ``ready - k * gap`` among the rows k up to n, which is a running maximum.
     """
+    numbered = _numbered(rows, order, "_turn", after=-1).withColumn("_lead", ready - F.col("_turn") * gap)
+    leads = dict(numbered.groupBy("_range").agg(F.max("_lead")).collect())
+    carried = accumulate((leads.get(index, opening) for index in range(max(leads, default=0))), max, initial=opening)
+    so_far = F.max("_lead").over(Window.partitionBy("_range").orderBy("_turn"))
+    turn = F.greatest(so_far, F.expr(_of_range(carried))) + F.col("_turn") * gap
+    return numbered.select(*rows.columns, turn.alias(name))
+
+
+def _numbered(rows: DataFrame, order: Sequence[Column | str], name: str, after: int) -> DataFrame:
     ranged = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _mark")
     )
-    # One row per shuffle partition.
     ranges = sorted(ranged.groupBy("_range").agg(F.min("_mark"), F.count("*")).collect())
     shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
     for index, first_mark, size in ranges:
         shifts[index] = after + 1 - first_mark
         after += size
-    shift = f"array({', '.join(f'{each}L' for each in shifts)})[_range]"
-    return ranged.selectExpr(*rows.columns, f"_mark + {shift} AS {name}")
+    return ranged.selectExpr(*rows.columns, "_range", f"_mark + {_of_range(shifts)} AS {name}")
 
 
-def assign_serial_ids(new_rows: DataFrame, stored: DataFrame, id_column: str, order: Sequence[str]) -> DataFrame:
-    """Give new rows the ids that follow the largest stored one, without gaps, in ``order``."""
-    largest = stored.agg(F.max(id_column)).first()[0]
-    return number_rows(new_rows, order, id_column, after=largest or 0)
+def _of_range(values) -> str:
+    return f"array({', '.join(f'{each}L' for each in values)})[_range]"

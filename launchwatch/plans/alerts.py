@@ -4,23 +4,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from launchwatch.functions.days import day_cutoff
 from launchwatch.operators.numbering import number_rows
+from launchwatch.plans.outbox import rows_to_queue
 from launchwatch.rules import DEFAULT_RULES, AlertRules
 from launchwatch.session import concurrently, materialize
+from launchwatch.sources.ranges import After, Keys
 from launchwatch.sources.store import TableStore, append, replace
-from launchwatch.sources.tables import (
-    LINK_LOOKUPS,
-    NOTIFICATIONS,
-    OUTBOX,
-    POST_POLLS,
-    PRODUCT_COUNTS,
-    PRODUCT_LINKS,
-    PRODUCTS,
-    STAKEHOLDERS,
-    Table,
-)
-from launchwatch.steps.alerts import alerts_due, hourly_alerts, new_notifications
-from launchwatch.steps.outbox import compose_messages, new_outbox_rows
+from launchwatch.sources.tables import NOTIFICATIONS, POST_POLLS, PRODUCT_COUNTS, PRODUCTS, QUEUED_MESSAGES, Table
+from launchwatch.steps.alerts import LEDGER_ENTRY, alerts_due, hourly_alerts
 
 # The notification ledger as hourly runs would have written it, with the tier and run of each entry.
 HOURLY_NOTIFICATIONS = Table(
@@ -29,27 +21,31 @@ HOURLY_NOTIFICATIONS = Table(
 
 
 def run_alerts(
-    store: TableStore, as_of: datetime, rules: AlertRules = DEFAULT_RULES, outbox: Table = OUTBOX
+    store: TableStore, as_of: datetime, rules: AlertRules = DEFAULT_RULES, producer: str = "queue"
 ) -> DataFrame:
     """Queue a message for the stakeholders of every product that is due at ``as_of``, and return those products.
 
     Every alert is recorded, whether or not anyone could be reached. Outbox and ledger are written in one commit,
-    so a stop can neither lose a message nor repeat one. ``outbox`` is ``OUTBOX`` or ``QUEUED_MESSAGES``.
+    so a stop can neither lose a message nor repeat one. Today's products are read from the copy that is sorted by
+    time, and all else is looked up for them alone, so the launches of earlier days cost nothing.
     """
-    notifications = store.read(NOTIFICATIONS)
-    due = materialize(alerts_due(store.read(PRODUCTS), store.read(PRODUCT_COUNTS), notifications, as_of, rules))
-    messages = compose_messages(
-        due, store.read(PRODUCT_LINKS), store.read(STAKEHOLDERS), store.read(LINK_LOOKUPS), rules
-    )
+    today = store.lookup(PRODUCTS, After(day_cutoff(as_of, rules.time_zone)), by="created_at")
+    ids = Keys(today, "product_id")
+    due = alerts_due(today, store.lookup(PRODUCT_COUNTS, ids), store.lookup(NOTIFICATIONS, ids), as_of, rules)
+    due = materialize(due)
     queued, recorded = concurrently(
-        store.spark,
-        lambda: new_outbox_rows(messages, store.read(outbox), as_of, rules.send_interval_seconds),
-        lambda: new_notifications(due, notifications),
+        store.spark, lambda: rows_to_queue(store, due, as_of, producer, rules), lambda: ledger_entries(store, due)
     )
-    store.commit(append(outbox, queued), append(NOTIFICATIONS, recorded))
+    store.commit(append(QUEUED_MESSAGES, queued), append(NOTIFICATIONS, recorded))
     return due
 
 
+def ledger_entries(store: TableStore, alerts: DataFrame) -> DataFrame:
+    """The rows that record new alerts in ``notifications``, under the next serial ids."""
+    entries = alerts.selectExpr("product_id", "votes_count AS num_votes")
+    return number_rows(entries, LEDGER_ENTRY, "notification_id", store.greatest(NOTIFICATIONS)["notification_id"])
+
+
 def run_hourly_history(store: TableStore, rules: AlertRules = DEFAULT_RULES) -> None:
     """Write ``hourly_notifications``: the ledger that hourly ingest and alert runs over all polls come to."""
     alerts = hourly_alerts(store.read(POST_POLLS), rules).withColumnRenamed("votes_count", "num_votes")

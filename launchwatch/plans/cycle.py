@@ -6,11 +6,13 @@ from functools import partial
 
 from launchwatch.functions.days import in_zone
 from launchwatch.plans.alerts import run_alerts
-from launchwatch.plans.enrich import run_match, run_stakeholder_refresh
+from launchwatch.plans.enrich import run_match
 from launchwatch.plans.ingest import run_ingest
+from launchwatch.plans.refresh import run_stakeholder_refresh
 from launchwatch.reports.integrity import AUDITED_TABLES, broken_constraints
 from launchwatch.rules import DEFAULT_RULES, DIRECTORY_PREFIX, SOCIAL_HOST, AlertRules
 from launchwatch.session import scratch_scope
+from launchwatch.sources.backlog import Admission
 from launchwatch.sources.store import TableStore
 
 _log = logging.getLogger(__name__)
@@ -26,6 +28,7 @@ def run_cycle(
     rules: AlertRules = DEFAULT_RULES,
     directory_prefix: str = DIRECTORY_PREFIX,
     social_host: str = SOCIAL_HOST,
+    admission: Admission = Admission(),
 ) -> None:
     """Ingest, match, refresh the stakeholders and alert, each job reading what the one before it committed.
 
@@ -33,10 +36,10 @@ def run_cycle(
     A job that had committed but was not yet marked as finished runs again and changes nothing.
     """
     jobs = {
-        "ingest": partial(run_ingest, store),
+        "ingest": partial(run_ingest, store, admission),
         "match": partial(run_match, store, directory_prefix),
         "stakeholders": partial(run_stakeholder_refresh, store, social_host=social_host),
-        "alert": partial(run_alerts, store, as_of, rules),
+        "alert": partial(run_alerts, store, as_of, rules, producer="cycle"),
     }
     cycle = f"cycles/{in_zone(as_of, 'UTC'):%Y%m%dT%H%M%S.%fZ}"
     for name, job in jobs.items():

@@ -8,50 +8,47 @@ from pyspark.sql import functions as F
 
 from launchwatch.rules import DIRECTORY_PREFIX, SOCIAL_HOST, STAKEHOLDER_ROLES
 from launchwatch.session import materialize
-from launchwatch.sources.store import TableStore, append, update
+from launchwatch.sources.answers import COMPANY_DOCUMENTS, SEARCH_HITS, SLUGS, Answers
+from launchwatch.sources.ranges import Keys
+from launchwatch.sources.store import TableStore, append, supersede, update
 from launchwatch.sources.tables import (
     API_RESPONSES,
     COMPANIES,
     COMPANY_ROLES,
     PRODUCT_LINKS,
     PRODUCTS,
-    SEARCHES,
     STAKEHOLDER_ATTEMPTS,
     STAKEHOLDERS,
 )
 from launchwatch.steps import matching, stakeholders
 
-_CHANGED = "outcome != 'kept'"
+_BOOKMARK = "match"
 
 
 def run_match(store: TableStore, directory_prefix: str = DIRECTORY_PREFIX) -> None:
     """Give every unexamined product a link: to the company with its domain, or to none as a remembered miss.
 
-    A miss is never retried, so run this after ingest and after the searches and responses have landed.
+    A miss is never retried, so run this after ingest and after the searches and responses have landed. A repeat run
+    considers only the products written since the last one. Answers come from the compacted snapshots and the files
+    that have landed since, so no older file is opened.
     """
-    links, responses = store.read(PRODUCT_LINKS), store.read(API_RESPONSES)
-    pending = matching.pending_company(store.read(PRODUCTS), links)
-    added = matching.new_links(
-        matching.company_candidates(pending, store.read(SEARCHES), responses, directory_prefix), links
+    written = store.changed_since(_BOOKMARK, PRODUCTS)
+    if written is None or store.changed_since(_BOOKMARK, PRODUCT_LINKS) is None:
+        pending = matching.pending_company(store.read(PRODUCTS), store.read(PRODUCT_LINKS))
+    else:
+        links = store.lookup(PRODUCT_LINKS, Keys(written, "product_id"))
+        pending = materialize(matching.pending_company(written.select("product_id", "product_url"), links))
+        if pending.isEmpty():
+            return
+    searches, slugs, documents = map(Answers(store).of, (SEARCH_HITS, SLUGS, COMPANY_DOCUMENTS))
+    candidates = matching.company_candidates(pending, searches, slugs, documents, directory_prefix)
+    added = matching.new_links(candidates, store.greatest(PRODUCT_LINKS)["link_id"])
+    store.commit(
+        supersede(COMPANIES, matching.company_documents(matching.matched_responses(documents, added))),
+        append(PRODUCT_LINKS, added.selectExpr(*PRODUCT_LINKS.columns)),
+        bookmark=_BOOKMARK,
+        even_if_empty=True,
     )
-    companies = matching.upsert_companies(store.read(COMPANIES), matching.matched_responses(responses, added))
-    store.commit(update(COMPANIES, companies, _CHANGED), append(PRODUCT_LINKS, added.drop("company_seq")))
-
-
-def run_stakeholder_refresh(
-    store: TableStore, roles: Sequence[str] = STAKEHOLDER_ROLES, social_host: str = SOCIAL_HOST
-) -> DataFrame:
-    """Merge the current people of all companies outside the attempt ledger into the stakeholder table.
-
-    Returns the next table with each row's ``outcome``. The ledger is left alone, so the next run refreshes again.
-    """
-    pending = stakeholders.pending_stakeholders(store.read(COMPANIES), store.read(STAKEHOLDER_ATTEMPTS))
-    role_lists, responses = store.read(COMPANY_ROLES), store.read(API_RESPONSES)
-    people = materialize(stakeholders.company_people(pending, role_lists, responses, roles, social_host))
-    stored = store.read(STAKEHOLDERS).selectExpr("*", "struct(doc, handle) AS before")
-    merged = stakeholders.upsert_stakeholders(stored, people.where("doc IS NOT NULL"))
-    store.commit(update(STAKEHOLDERS, merged, changed="NOT before <=> struct(doc, handle)"))
-    return merged.drop("before")
 
 
 def run_stakeholder_backlog(
@@ -72,7 +69,7 @@ def run_stakeholder_backlog(
 
     people = materialize(stakeholders.company_people(pending, role_lists, responses, roles, social_host))
     merged = stakeholders.upsert_stakeholders(store.read(STAKEHOLDERS), people.where("doc IS NOT NULL"))
-    store.commit(update(STAKEHOLDERS, merged, _CHANGED), append(STAKEHOLDER_ATTEMPTS, worked))
+    store.commit(update(STAKEHOLDERS, merged, "outcome != 'kept'"), append(STAKEHOLDER_ATTEMPTS, worked))
 
     totals = people.groupBy("company_id").agg(
         F.expr("count(*) AS eligible"), F.expr("count(doc) AS saved"), F.expr("count(handle) AS with_handle")

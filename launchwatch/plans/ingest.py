@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchwatch.functions.days import feed_day_at
-from launchwatch.operators.joins import among
 from launchwatch.operators.keyed import OBSERVED, absent_from
 from launchwatch.rules import FEED_TIME_ZONE
-from launchwatch.session import materialize
+from launchwatch.session import materialize, scratch_scope
+from launchwatch.sources.answers import REDIRECTS, Answers
+from launchwatch.sources.backlog import Admission, FileGroup, file_groups, file_ledger, rows_in, unlisted_files
 from launchwatch.sources.feed_files import read_feed_pages
+from launchwatch.sources.ranges import Keys
 from launchwatch.sources.responses import unpack_posts
-from launchwatch.sources.store import Change, TableStore, append, supersede, update
+from launchwatch.sources.store import Change, TableStore, append, replace, supersede, update
 from launchwatch.sources.tables import (
     COUNT_SOURCES,
     LINK_LOOKUPS,
@@ -21,14 +23,24 @@ from launchwatch.sources.tables import (
     PRODUCT_COUNTS,
     PRODUCTS,
     Table,
+    keyed_table,
 )
 from launchwatch.steps import ingest
 
-# The poll files that ingest has applied. A file that is written anew under the same name counts as another.
-APPLIED_FILES = Table(
-    "applied_files", {"path": "string", "size": "bigint", "modified_at": "timestamp"}, ("path", "size", "modified_at")
+APPLIED_FILES = file_ledger("applied_files")
+# The products that an unfinished backlog has inserted, and from which poll. A later group may hold an earlier one.
+PROVISIONAL_LISTINGS = keyed_table("provisional_listings", **COUNT_SOURCES.types)
+# The links that had no answer when their product was last tried, and the lookup files that were there by then.
+AWAITED_REDIRECTS = Table(
+    "awaited_redirects",
+    {"redirect_url": "string", "product_id": "bigint"},
+    ("redirect_url", "product_id"),
+    sorted_by=("redirect_url",),
 )
-REJECTED_POLLS = Table("rejected_polls", POST_POLLS.types, POST_POLLS.key)
+CONSULTED_FILES = file_ledger("consulted_files")
+_SITES_BOOKMARK = "sites"
+
+REJECTED_POLLS = keyed_table("rejected_polls", **POST_POLLS.types)
 REJECTED_POSTS = Table(
     "rejected_posts",
     {"feed_day": "date", "seq": "bigint", "post_index": "int", "reason": "string", "text": "string"},
@@ -52,27 +64,85 @@ INGEST_LOG = Table(
 )
 
 
-def run_ingest(store: TableStore) -> None:
+def run_ingest(store: TableStore, admission: Admission = Admission()) -> None:
     """Apply the poll files that no earlier run has applied, and resolve each product's site once.
 
-    Polls count however old they are, but an older one overwrites no count. Products are summarized from the narrow
-    columns, and text is kept only of a new product's first poll. Polls without an id go to ``rejected_polls``.
+    Polls count however old they are, but an older one overwrites no count. Polls without an id go to
+    ``rejected_polls``. A backlog is committed in successive groups of files, so a stop loses one group's work at
+    most. The tables end the same however it is cut: until its last group, an earlier poll can still correct the
+    listing of a product that it brought.
     """
-    files = materialize(absent_from(store.landed_files(POST_POLLS), store.read(APPLIED_FILES), APPLIED_FILES.key))
-    polls = store.read_files(POST_POLLS, [file.path for file in files.collect()])
-    summary = ingest.summarize_polls(polls).drop("listing")
-    summary = materialize(ingest.with_newer_counts(summary, store.read(COUNT_SOURCES)))
-    first_polls = among(polls, "seq", summary.join(store.read(PRODUCTS), "product_id", "left_anti"), "first_poll.seq")
-    listings = materialize(first_polls.select("product_id", F.struct(*LISTING).alias("listing")).distinct())
-    rejected = absent_from(polls.where("product_id IS NULL").distinct(), store.read(REJECTED_POLLS), POST_POLLS.key)
-    store.commit(
-        _product_changes(store, listings),
-        *count_changes(summary),
+    for group in file_groups(store, POST_POLLS, APPLIED_FILES, admission):
+        with scratch_scope(store.spark):
+            _apply_group(store, group)
+
+
+def _apply_group(store: TableStore, group: FileGroup) -> None:
+    # Products are summarized from the narrow columns, and text is kept only of the polls that become listings.
+    polls = group.rows
+    summary = materialize(ingest.summarize_polls(polls).drop("listing"))
+    ids = Keys(summary, "product_id")
+    wanted = to_be_listed(store, summary, ids, PROVISIONAL_LISTINGS)
+    first_polls = wanted.selectExpr("product_id", "first_poll.seq", "site")
+    listings = polls.select("seq", F.struct(*LISTING).alias("listing")).join(first_polls, "seq").distinct()
+
+    nameless = polls.where("product_id IS NULL")
+    rejected = absent_from(nameless.distinct(), store.lookup(REJECTED_POLLS, Keys(nameless, "seq")), POST_POLLS.key)
+    changes = [
+        *count_changes(newer_counts(store, summary, ids)),
         append(REJECTED_POLLS, rejected),
-        append(APPLIED_FILES, files),
+        append(APPLIED_FILES, group.entries),
+    ]
+    if not group.is_last:
+        changes.append(supersede(PROVISIONAL_LISTINGS, wanted.select("product_id", "first_poll.*")))
+    elif not store.read(PROVISIONAL_LISTINGS).isEmpty():
+        changes.append(replace(PROVISIONAL_LISTINGS, PROVISIONAL_LISTINGS.empty(store.spark)))
+    commit_products(store, listings, *changes)
+
+
+def to_be_listed(store: TableStore, summary: DataFrame, ids: Keys, provisional: Table | None = None) -> DataFrame:
+    """The summaries of unseen products, and of those for which the table ``provisional`` names a later poll."""
+    sources = store.lookup(provisional, ids) if provisional else COUNT_SOURCES.empty(store.spark)
+    return ingest.unlisted(summary, store.lookup(PRODUCTS, ids), sources)
+
+
+def newer_counts(store: TableStore, summary: DataFrame, ids: Keys) -> DataFrame:
+    """The summaries, each marked ``is_newer`` unless the stored counts came from the same or a later poll."""
+    return ingest.with_newer_counts(summary, store.lookup(COUNT_SOURCES, ids))
+
+
+def commit_products(store: TableStore, listings: DataFrame, *others: Change) -> None:
+    """Commit the products that are ``to_be_listed``, every site that can be resolved now, and ``others`` with them."""
+    written = store.changed_since(_SITES_BOOKMARK, PRODUCTS)
+    files = unlisted_files(store, LINK_LOOKUPS, CONSULTED_FILES)
+    if written is None:
+        waiting = store.read(PRODUCTS)
+    else:
+        files = materialize(files)
+        waiting = _worth_another_try(store, written, rows_in(store, LINK_LOOKUPS, files))
+    both = ingest.as_relisted(listings).selectExpr("*", "true AS is_listed")
+    both = materialize(both.unionByName(ingest.pending_url(waiting).selectExpr("*", "false AS is_listed")))
+    listed = both.where("is_listed")
+    tried = listed.unionByName(both.where("NOT is_listed").join(listed, "product_id", "left_anti"))
+    answers = Answers(store).of(REDIRECTS)(Keys(ingest.pending_url(both), "redirect_url"))
+    tried = materialize(ingest.resolve_urls(tried, answers))
+    store.commit(
+        supersede(PRODUCTS, tried.where("is_listed OR outcome = 'updated'").selectExpr(*PRODUCTS.columns)),
+        supersede(AWAITED_REDIRECTS, ingest.pending_url(tried).selectExpr(*AWAITED_REDIRECTS.columns).dropna()),
+        append(CONSULTED_FILES, files),
+        *others,
+        bookmark=_SITES_BOOKMARK,
+        even_if_empty=written is None,
     )
 
 
+def _worth_another_try(store: TableStore, written: DataFrame, landed: DataFrame) -> DataFrame:
+    """The products that other jobs have ``written`` without a site, and those whose awaited answer has ``landed``."""
+    answered = store.lookup(AWAITED_REDIRECTS, Keys(landed.where(REDIRECTS.condition), "request_url"))
+    ids = answered.select("product_id").union(ingest.pending_url(written).select("product_id"))
+    return store.lookup(PRODUCTS, Keys(ids, "product_id"))
+
+
 def count_changes(summary: DataFrame) -> list[Change]:
     """Store the counts of the summarized products that are marked ``is_newer``, and which poll they came from."""
     newer = summary.where("is_newer")
@@ -98,16 +168,19 @@ def run_backfill(
     rejection = f"struct(feed_day, seq, post_index, {_REJECTION_REASON} AS reason, coalesce(broken_line, text) AS text)"
     groups = posts.groupBy("product_id", F.expr(f"if(product_id IS NULL, {rejection}, NULL) AS rejection"))
     groups = materialize(groups.agg(*ingest.poll_summary(order=(*OBSERVED, "post_index"))))
-    summary = ingest.with_newer_counts(ingest.identified(groups), store.read(COUNT_SOURCES))
+    summary = ingest.identified(groups)
+    ids = Keys(summary, "product_id")
     rejected = groups.where("product_id IS NULL").select("rejection.*").subtract(store.read(REJECTED_POSTS))
-    store.commit(_product_changes(store, summary), *count_changes(summary), append(REJECTED_POSTS, rejected))
+    counts = count_changes(newer_counts(store, summary, ids))
+    commit_products(store, to_be_listed(store, summary, ids), *counts, append(REJECTED_POSTS, rejected))
     return summary.select("product_id")
 
 
 def run_url_resolution(store: TableStore) -> None:
     """Resolve the sites of stored products that are still pending, without reading any polls."""
-    products = ingest.resolve_urls(store.read(PRODUCTS), store.read(LINK_LOOKUPS))
-    store.commit(update(PRODUCTS, products, changed="outcome = 'updated'"))
+    products = store.read(PRODUCTS)
+    answers = Answers(store).of(REDIRECTS)(Keys(ingest.pending_url(products), "redirect_url"))
+    store.commit(update(PRODUCTS, ingest.resolve_urls(products, answers), changed="outcome = 'updated'"))
 
 
 def run_daily_ingest(store: TableStore, max_days: int | None = None) -> None:
@@ -151,11 +224,6 @@ def run_daily_ingest(store: TableStore, max_days: int | None = None) -> None:
         )
 
 
-def _product_changes(store: TableStore, listings: DataFrame) -> Change:
-    products = ingest.resolve_urls(ingest.insert_new_products(store.read(PRODUCTS), listings), store.read(LINK_LOOKUPS))
-    return update(PRODUCTS, products, changed="is_new OR outcome = 'updated'")
-
-
 def _daily_volumes(polls: DataFrame) -> DataFrame:
     deliveries = polls.selectExpr("feed_day", "seq", "product_id IS NULL AS is_rejected").distinct()
     return deliveries.groupBy("feed_day").agg(F.expr("count(*) AS polls"), F.expr("count_if(is_rejected) AS rejected"))

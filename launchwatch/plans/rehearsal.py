@@ -13,11 +13,11 @@ from launchwatch.sources.store import TableStore
 from launchwatch.sources.tables import (
     COUNT_SOURCES,
     NOTIFICATIONS,
-    OUTBOX,
     POST_POLLS,
     PRODUCT_COUNTS,
     PRODUCT_LINKS,
     PRODUCTS,
+    QUEUED_MESSAGES,
 )
 
 
@@ -30,12 +30,12 @@ def rehearse_schedule(
 ) -> DataFrame:
     """Land the polls anew in a new ``output_dir``, one delivery per run time, and run a cycle after each.
 
-    A delivery ends before the first ``seq`` observed after its run time, and the last one takes the rest. Returns
-    each product as the last run left it, with the numbers of the run that inserted it and of the run that received
-    its latest poll (0 for none), and the votes of the alerts that the runs recorded.
+    The outbox starts empty. A delivery ends before the first ``seq`` observed after its run time, and the last one
+    takes the rest. Returns each product as the last run left it, with the numbers of the run that inserted it and of
+    the run that received its latest poll (0 for none), and the votes of the alerts that the runs recorded.
     """
     polls, landing = TableStore(spark, input_dir).read(POST_POLLS), f"{output_dir}/{POST_POLLS.name}.parquet"
-    store = TableStore(spark, input_dir, output_dir, landing={POST_POLLS.name: landing})
+    store = TableStore(spark, input_dir, output_dir, ignore=[QUEUED_MESSAGES], landing={POST_POLLS.name: landing})
     ends = polls.select(*(F.min(F.when(F.col("observed_at") > time, F.col("seq"))) for time in run_times)).first()
 
     def state() -> list[DataFrame]:
@@ -54,7 +54,7 @@ def rehearse_schedule(
         store.read(PRODUCTS).select("product_id", "product_name", "product_url"),
         store.read(PRODUCT_COUNTS).select("product_id", "votes_count"),
         store.read(PRODUCT_LINKS).groupBy("product_id").agg(F.expr("min(company_id) AS company_id")),
-        store.read(OUTBOX).groupBy("product_id").agg(F.expr("count(*) AS messages")),
+        store.read(QUEUED_MESSAGES).groupBy("product_id").agg(F.expr("count(*) AS messages")),
         inserted.withColumnRenamed("run", "inserted_run"),
         counted.groupBy("product_id").agg(F.expr("max(run) AS counts_run")),
         recorded.where("run > 0")

@@ -1,45 +1,34 @@
 """Housekeeping: compacting landed lookups, exporting the stored tables and keeping histories."""
 
-from pyspark.sql import DataFrame
-
-from launchwatch.plans.ingest import APPLIED_FILES, INGEST_LOG, REJECTED_POLLS, REJECTED_POSTS
+from launchwatch.plans import keyed_access, refresh, snapshots
+from launchwatch.plans.ingest import (
+    APPLIED_FILES,
+    AWAITED_REDIRECTS,
+    CONSULTED_FILES,
+    INGEST_LOG,
+    REJECTED_POLLS,
+    REJECTED_POSTS,
+)
+from launchwatch.plans.outbox import DISPATCH_LOG
 from launchwatch.reports.estimates import daily_reach_sketches
 from launchwatch.reports.votes import count_history
 from launchwatch.sources.store import TableStore, replace, supersede
 from launchwatch.sources.tables import (
     APPLICATION_TABLES,
     COMPANIES,
-    COMPANY_ROLES,
     COUNT_SOURCES,
     COUNTS,
-    LINK_LOOKUPS,
     NOTIFICATIONS,
     POST_POLLS,
     PRODUCT_COUNTS,
     PRODUCT_LINKS,
     PRODUCTS,
-    QUEUED_MESSAGES,
-    SEARCHES,
     STAKEHOLDER_ATTEMPTS,
     STAKEHOLDERS,
     Table,
 )
-from launchwatch.steps.lookups import REDIRECT, SHORTEN, compact, of_service
 from launchwatch.streaming import activity, alerts, ingest, people
 
-
-def _compacted(name: str, landed: Table, request: str) -> Table:
-    return Table(name, {**landed.types, "superseded": "bigint"}, (request,))
-
-
-# The compacted table of each kind of lookup, keyed by its request.
-COMPACTED = {
-    REDIRECT: _compacted("latest_redirects", LINK_LOOKUPS, "request_url"),
-    SHORTEN: _compacted("latest_short_links", LINK_LOOKUPS, "request_url"),
-    "search": _compacted("latest_searches", SEARCHES, "search_text"),
-    "roles": _compacted("latest_roles", COMPANY_ROLES, "company_id"),
-}
-
 # In an export the URL ledger is a table of its own instead of a column of the products.
 EXPORTED_PRODUCTS = Table(
     PRODUCTS.name, {column: kind for column, kind in PRODUCTS.types.items() if column != "url_attempted"}, PRODUCTS.key
@@ -65,10 +54,13 @@ REACH_SKETCHES = Table("reach_sketches", {"feed_day": "date", "products": "binar
 # The tables to which jobs and streams write only changes.
 _WRITTEN_IN_PARTS = (
     *APPLICATION_TABLES,
-    *(COUNT_SOURCES, QUEUED_MESSAGES, REACH_SKETCHES),
-    *(APPLIED_FILES, INGEST_LOG, REJECTED_POLLS, REJECTED_POSTS),
+    *snapshots.STATE_TABLES,
+    *refresh.STATE_TABLES,
+    *keyed_access.STATE_TABLES,
+    *(COUNT_SOURCES, DISPATCH_LOG, REACH_SKETCHES),
+    *(APPLIED_FILES, AWAITED_REDIRECTS, CONSULTED_FILES, INGEST_LOG, REJECTED_POLLS, REJECTED_POSTS),
     *(ingest.STREAMED_PRODUCTS, ingest.FIRST_SEEN),
-    *(alerts.LIVE_ALERTS, alerts.LIVE_OUTBOX, alerts.STREAMED_ENTRIES),
+    *(alerts.LIVE_ALERTS, alerts.ALERT_CROSSINGS, alerts.OUTBOX_CROSSINGS, alerts.STREAMED_ENTRIES),
     *(people.PROFILE_REFRESHES, people.MAILING_LIST, people.COUNTED_SIGNUPS),
     *(activity.HOURLY_VOTES, activity.WINDOW_LEADERS, activity.POLL_SESSIONS, activity.COUNTED_POLLS),
     *(activity.LINK_EVENTS, activity.REDIRECT_LATENCY),
@@ -76,16 +68,9 @@ _WRITTEN_IN_PARTS = (
 
 
 def run_compaction(store: TableStore) -> None:
-    """Merge each stored table's changes into one copy, and write each kind of lookup with one answer per request."""
+    """Fold the newly landed answers into their snapshots, and merge each table's changes into one sorted copy."""
+    snapshots.compact_answers(store, *snapshots.ANSWER_TABLES)
     store.consolidate(_WRITTEN_IN_PARTS)
-    link_lookups = store.read(LINK_LOOKUPS)
-    answers: dict[str, DataFrame] = {
-        REDIRECT: of_service(link_lookups, REDIRECT),
-        SHORTEN: of_service(link_lookups, SHORTEN),
-        "search": store.read(SEARCHES),
-        "roles": store.read(COMPANY_ROLES),
-    }
-    store.commit(*(replace(table, compact(answers[kind], *table.key)) for kind, table in COMPACTED.items()))
 
 
 def run_export(store: TableStore, export_dir: str) -> TableStore:

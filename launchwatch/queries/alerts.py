@@ -9,18 +9,19 @@ from launchwatch.functions.days import day_start, local_date
 from launchwatch.functions.tiers import vote_tier
 from launchwatch.plans.alerts import HOURLY_NOTIFICATIONS, run_alerts, run_hourly_history
 from launchwatch.plans.cycle import check_integrity, run_cycle
+from launchwatch.plans.outbox import messages_for, rows_to_queue, run_dispatch
 from launchwatch.plans.rehearsal import rehearse_schedule
 from launchwatch.queries.base import DEFAULT_AS_OF, read, trial_store, with_is_new
 from launchwatch.reports import alerts as reports
 from launchwatch.rules import DEFAULT_RULES, FEED_TIME_ZONE, AlertRules
 from launchwatch.session import materialize, scratch_folder
-from launchwatch.sources.store import append
+from launchwatch.sources.ranges import Keys
+from launchwatch.sources.store import ALL_STORED_TABLES, TableStore, append
 from launchwatch.sources.tables import (
-    APPLICATION_TABLES,
     COUNTS,
     LINK_LOOKUPS,
+    MESSAGE_KEY,
     NOTIFICATIONS,
-    OUTBOX,
     POST_POLLS,
     PRODUCT_COUNTS,
     PRODUCT_LINKS,
@@ -29,40 +30,64 @@ from launchwatch.sources.tables import (
     STAKEHOLDERS,
 )
 from launchwatch.steps import alerts, outbox
+from launchwatch.streaming.alerts import POLL_COLUMNS, start_outbox
+from launchwatch.streaming.runner import replay
 
 _BOARD_TABLES = (PRODUCTS, PRODUCT_COUNTS, NOTIFICATIONS)
 _AUDIENCE_TABLES = (PRODUCT_LINKS, STAKEHOLDERS)
+_PACED_MESSAGE = (*MESSAGE_KEY, "votes_count", "short_url", "send_at", "message")
 
 
 def alert_job(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The outbox after the stakeholders of today's products that passed a threshold are queued for a message."""
-    store = trial_store(spark, data_dir)
+    """An empty outbox after the stakeholders of today's products that passed a threshold are queued for a message."""
+    store = trial_store(spark, data_dir, ignore=[QUEUED_MESSAGES])
     run_alerts(store, as_of, rules)
-    return store.read(OUTBOX)
+    return store.read(QUEUED_MESSAGES).select(*_PACED_MESSAGE)
 
 
 def outbox_sink_job(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The sender's queue after the due messages that it lacks are added behind those still waiting."""
+    """The stored outbox after the due messages that it lacks are added behind those still waiting."""
     store = trial_store(spark, data_dir)
     before = store.read(QUEUED_MESSAGES)
-    run_alerts(store, as_of, rules, outbox=QUEUED_MESSAGES)
-    return with_is_new(store.read(QUEUED_MESSAGES), before, "message_id")
+    run_alerts(store, as_of, rules)
+    return with_is_new(store.read(QUEUED_MESSAGES).drop("producer"), before, "message_id")
 
 
-def full_cycle_job(
+def shared_outbox_job(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Where each product stands after ingest, matching, stakeholder refresh and alerting."""
+    """What an alert run, a full cycle and the poll stream add, one after another, to the outbox that they share."""
     store = trial_store(spark, data_dir)
+    before = store.read(QUEUED_MESSAGES)
+    run_alerts(store, as_of, rules)
+    run_cycle(store, as_of, rules)
+    start_outbox(store, replay(store, POST_POLLS, POLL_COLUMNS), rules, as_of=as_of).awaitTermination()
+    added = store.read(QUEUED_MESSAGES).join(before, "message_id", "left_anti")
+    return added.select(*MESSAGE_KEY, "producer", "votes_count", "short_url", "message", "send_at")
+
+
+def outbox_dispatch_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
+) -> DataFrame:
+    """What becomes of each waiting message when the outbox is drained to the sender, and when it goes out."""
+    drained = run_dispatch(trial_store(spark, data_dir), scratch_folder(spark, "handover"), as_of, rules)
+    return drained.select("message_id", *MESSAGE_KEY, "send_at", "outcome", "sent_at")
+
+
+def full_cycle_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
+) -> DataFrame:
+    """Where each product stands after ingest, matching, stakeholder refresh and alerting into an empty outbox."""
+    store = trial_store(spark, data_dir, ignore=[QUEUED_MESSAGES])
     ledger_before = store.read(NOTIFICATIONS)
     run_cycle(store, as_of, rules)
     raised = store.read(NOTIFICATIONS).join(ledger_before, "notification_id", "left_anti")
     tables = map(store.read, (PRODUCTS, PRODUCT_COUNTS, *_AUDIENCE_TABLES))
-    return reports.product_standing(*tables, raised, store.read(OUTBOX), rules.thresholds)
+    return reports.product_standing(*tables, raised, store.read(QUEUED_MESSAGES), rules.thresholds)
 
 
 def incremental_cycle_job(
@@ -77,11 +102,11 @@ def cold_start_job(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """The first outbox of an application that is built, and checked, from the landed data alone."""
-    store = trial_store(spark, data_dir, ignore=APPLICATION_TABLES)
+    store = trial_store(spark, data_dir, ignore=ALL_STORED_TABLES)
     run_cycle(store, as_of, rules)
     check_integrity(store)
-    linked = store.read(OUTBOX).join(store.read(PRODUCT_LINKS), "product_id")
-    return linked.select(*OUTBOX.key, "company_id", "link_id", "votes_count", "short_url", "send_at")
+    linked = store.read(QUEUED_MESSAGES).join(store.read(PRODUCT_LINKS), "product_id")
+    return linked.select(*MESSAGE_KEY, "company_id", "link_id", "votes_count", "short_url", "send_at")
 
 
 def scheduled_alert_runs(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
@@ -189,33 +214,32 @@ def pick_templates(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """The wording chosen for each due message."""
-    return _messages(spark, data_dir, as_of, rules).select(*OUTBOX.key, "template")
+    return _messages(spark, data_dir, as_of, rules).select(*MESSAGE_KEY, "template")
 
 
 def render_messages(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """The text of each due message."""
-    return _messages(spark, data_dir, as_of, rules).select(*OUTBOX.key, "message")
+    return _messages(spark, data_dir, as_of, rules).select(*MESSAGE_KEY, "message")
 
 
 def send_slots(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
     """The time at which each due message is to be sent."""
-    messages = _messages(spark, data_dir, as_of, rules).select(*OUTBOX.key)
+    messages = _messages(spark, data_dir, as_of, rules).select(*MESSAGE_KEY)
     return outbox.assign_send_slots(messages, as_of, rules.send_interval_seconds).drop("slot")
 
 
 def outbox_sink(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, rules: AlertRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The outbox after the due messages that it lacks are added, without any entry in the ledger."""
-    store = trial_store(spark, data_dir)
-    messages = _messages(spark, data_dir, as_of, rules)
-    queued = outbox.new_outbox_rows(messages, store.read(OUTBOX), as_of, rules.send_interval_seconds)
-    store.commit(append(OUTBOX, queued))
-    return store.read(OUTBOX)
+    """An empty outbox after the due messages are added, without any entry in the ledger."""
+    store = trial_store(spark, data_dir, ignore=[QUEUED_MESSAGES])
+    due = materialize(_due(spark, data_dir, as_of, rules))
+    store.commit(append(QUEUED_MESSAGES, rows_to_queue(store, due, as_of, "queue", rules)))
+    return store.read(QUEUED_MESSAGES).select(*_PACED_MESSAGE)
 
 
 def alert_reach_funnel(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
@@ -258,4 +282,4 @@ def _due(spark: SparkSession, data_dir: str, as_of: datetime, rules: AlertRules)
 
 def _messages(spark: SparkSession, data_dir: str, as_of: datetime, rules: AlertRules) -> DataFrame:
     due = materialize(_due(spark, data_dir, as_of, rules))
-    return outbox.compose_messages(due, *read(spark, data_dir, *_AUDIENCE_TABLES, LINK_LOOKUPS), rules)
+    return messages_for(TableStore(spark, data_dir), due, Keys(due, "product_id"), rules)

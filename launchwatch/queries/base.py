@@ -1,6 +1,6 @@
 """What the queries share."""
 
-from collections.abc import Sequence
+from collections.abc import Container
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     return [store.read(table) for table in tables]
 
 
-def trial_store(spark: SparkSession, data_dir: str, ignore: Sequence[Table] = ()) -> TableStore:
+def trial_store(spark: SparkSession, data_dir: str, ignore: Container[Table] = ()) -> TableStore:
     """The tables of a folder, with a new scratch folder to take the changes."""
     return TableStore(spark, data_dir, scratch_folder(spark, "trial"), ignore)
 

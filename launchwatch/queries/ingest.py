@@ -9,6 +9,7 @@ from launchwatch.functions.days import feed_day_at
 from launchwatch.functions.urls import domain_key, origin
 from launchwatch.operators import keyed
 from launchwatch.operators.joins import spread_join
+from launchwatch.plans import keyed_access
 from launchwatch.plans.ingest import INGEST_LOG, run_backfill, run_daily_ingest, run_ingest, run_url_resolution
 from launchwatch.queries.base import DEFAULT_AS_OF, read, trial_store, with_is_new
 from launchwatch.reports.health import archive_overview
@@ -20,6 +21,7 @@ from launchwatch.sources.responses import feed_posts
 from launchwatch.sources.store import replace
 from launchwatch.sources.tables import (
     API_RESPONSES,
+    COUNT_SOURCES,
     COUNTS,
     LINK_LOOKUPS,
     LISTING,
@@ -45,6 +47,15 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def keyed_access_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log after the polls are applied by key, as a bulk load and then as two batches of ten."""
+    store = trial_store(spark, data_dir, ignore=[COUNT_SOURCES, *keyed_access.STATE_TABLES])
+    keyed_access.prepare_for_keys(store)
+    for number, polls in enumerate(keyed_access.bulk_and_trickles(store.read(POST_POLLS)), 1):
+        keyed_access.apply_batch(store, number, polls)
+    return store.read(keyed_access.CHANGE_LOG)
+
+
 def feed_backfill_job(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The products of the feed's archive, after its pages are landed as JSON files and loaded from there."""
     store, feed_dir = trial_store(spark, data_dir), scratch_folder(spark, "feed")

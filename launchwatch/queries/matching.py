@@ -9,8 +9,9 @@ from launchwatch.plans.enrich import run_match
 from launchwatch.queries.base import read, trial_store, with_is_new
 from launchwatch.reports import links as link_reports
 from launchwatch.session import materialize
+from launchwatch.sources.answers import COMPANY_DOCUMENTS, SEARCH_HITS, SLUGS, Answers
 from launchwatch.sources.responses import DIRECTORY_ENDPOINTS, latest_documents
-from launchwatch.sources.store import replace
+from launchwatch.sources.store import TableStore, replace
 from launchwatch.sources.tables import API_RESPONSES, COMPANIES, LINK_LOOKUPS, PRODUCT_LINKS, PRODUCTS, SEARCHES
 from launchwatch.steps import matching
 
@@ -78,8 +79,8 @@ def assign_serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links that the next match run adds, without a company for a miss."""
-    added = matching.new_links(_candidates(spark, data_dir), *read(spark, data_dir, PRODUCT_LINKS))
-    return added.select(*PRODUCT_LINKS.columns)
+    last_id = TableStore(spark, data_dir).greatest(PRODUCT_LINKS)["link_id"]
+    return matching.new_links(_candidates(spark, data_dir), last_id).select(*PRODUCT_LINKS.columns)
 
 
 def upsert_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,8 +112,8 @@ def redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    pending = products_pending_company(spark, data_dir)
-    return matching.company_candidates(pending, *read(spark, data_dir, SEARCHES, API_RESPONSES))
+    answers = map(Answers(TableStore(spark, data_dir)).of, (SEARCH_HITS, SLUGS, COMPANY_DOCUMENTS))
+    return matching.company_candidates(products_pending_company(spark, data_dir), *answers)
 
 
 def _linkage(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -4,7 +4,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchwatch.plans.enrich import run_stakeholder_backlog, run_stakeholder_refresh
+from launchwatch.plans.enrich import run_stakeholder_backlog
+from launchwatch.plans.refresh import run_stakeholder_refresh
 from launchwatch.queries.base import read, trial_store
 from launchwatch.reports import networks, people
 from launchwatch.session import materialize

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchwatch.queries.base import trial_store, with_is_new
+from launchwatch.queries.base import DEFAULT_AS_OF, trial_store, with_is_new
 from launchwatch.rules import DEFAULT_RULES, AlertRules
 from launchwatch.sources.tables import (
     API_RESPONSES,
@@ -11,8 +11,10 @@ from launchwatch.sources.tables import (
     POST_POLLS,
     PRODUCT_COUNTS,
     PRODUCTS,
+    QUEUED_MESSAGES,
     SIGNUPS,
 )
+from launchwatch.steps.outbox import MESSAGE_CONTENT
 from launchwatch.streaming import activity, alerts, ingest, people
 from launchwatch.streaming.runner import replay
 
@@ -42,15 +44,16 @@ def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_alerts(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
     """The alerts raised poll by poll."""
     store = trial_store(spark, data_dir)
-    alerts.start_alerts(store, replay(store, POST_POLLS, (*_VOTES, "created_at")), rules).awaitTermination()
+    alerts.start_alerts(store, replay(store, POST_POLLS, alerts.POLL_COLUMNS), rules).awaitTermination()
     return store.read(alerts.LIVE_ALERTS)
 
 
 def stream_outbox(spark: SparkSession, data_dir: str, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
-    """The messages that the poll stream brings, continuing from the stored ledger."""
-    store = trial_store(spark, data_dir)
-    alerts.start_outbox(store, replay(store, POST_POLLS, (*_VOTES, "created_at")), rules).awaitTermination()
-    return store.read(alerts.LIVE_OUTBOX)
+    """The messages that the poll stream brings to an empty outbox, continuing from the stored ledger."""
+    store = trial_store(spark, data_dir, ignore=[QUEUED_MESSAGES, alerts.OUTBOX_CROSSINGS, alerts.STREAMED_ENTRIES])
+    polls = replay(store, POST_POLLS, alerts.POLL_COLUMNS)
+    alerts.start_outbox(store, polls, rules, as_of=DEFAULT_AS_OF).awaitTermination()
+    return store.read(QUEUED_MESSAGES).select(*MESSAGE_CONTENT)
 
 
 def stream_trending(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchwatch.plans.upkeep import COMPACTED, EXPORTED_TABLES, run_compaction, run_export
+from launchwatch.plans.snapshots import compact_answers
+from launchwatch.plans.upkeep import EXPORTED_TABLES, run_export
 from launchwatch.queries.base import read, trial_store
 from launchwatch.reports import health, integrity
 from launchwatch.session import scratch_folder
+from launchwatch.sources.answers import REDIRECTS, ROLE_LISTS, SEARCH_HITS, SHORT_LINKS
 from launchwatch.sources.signup_log import append_signups, read_signup_log
 from launchwatch.sources.store import TableStore
 from launchwatch.sources.tables import (
@@ -48,12 +50,13 @@ def table_io(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer that compaction keeps for each request, and how many others it supersedes."""
     store = trial_store(spark, data_dir)
-    run_compaction(store)
+    compact_answers(store, LINK_LOOKUPS, SEARCHES, COMPANY_ROLES)
+    kinds = {"redirect": REDIRECTS, "shorten": SHORT_LINKS, "search": SEARCH_HITS, "roles": ROLE_LISTS}
     kept = (
-        store.read(table).selectExpr(
-            f"'{kind}' AS lookup_kind", f"string({table.key[0]}) AS request_key", "seq", "observed_at", "superseded"
+        store.read(kind.snapshot).selectExpr(
+            f"'{name}' AS lookup_kind", f"string({kind.request}) AS request_key", "seq", "observed_at", "superseded"
         )
-        for kind, table in COMPACTED.items()
+        for name, kind in kinds.items()
     )
     return reduce(DataFrame.unionByName, kept)
 

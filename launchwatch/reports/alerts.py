@@ -17,7 +17,7 @@ from launchwatch.operators.numbering import number_rows
 from launchwatch.operators.reach import count_reach, split_reach
 from launchwatch.rules import DEFAULT_RULES, THRESHOLDS, AlertRules
 from launchwatch.session import materialize
-from launchwatch.sources.tables import OUTBOX
+from launchwatch.sources.tables import MESSAGE_KEY
 from launchwatch.steps.alerts import distinct_notifications, high_water, polls_in_time, with_notified_votes
 from launchwatch.steps.ingest import counted
 from launchwatch.steps.lookups import short_links
@@ -211,10 +211,10 @@ def delivery_audit(
     alerts = materialize(_with_tier(notifications, thresholds).select("product_id", "tier").distinct())
     at_companies = spread_join(alerts, linked_companies(links), "product_id")
     owed = pair_join(at_companies, company_handles(stakeholders), "company_id")
-    entries = owed.selectExpr(*OUTBOX.key, "true AS is_owed").unionByName(
-        messages.dropna(subset=OUTBOX.key).select(*OUTBOX.key, "send_at", "sent_at"), allowMissingColumns=True
+    entries = owed.selectExpr(*MESSAGE_KEY, "true AS is_owed").unionByName(
+        messages.dropna(subset=MESSAGE_KEY).select(*MESSAGE_KEY, "send_at", "sent_at"), allowMissingColumns=True
     )
-    totals = entries.groupBy(*OUTBOX.key).agg(
+    totals = entries.groupBy(*MESSAGE_KEY).agg(
         F.expr("any(is_owed) AS is_owed"),
         F.expr("count_if(is_owed IS NULL) AS queued"),
         F.expr("count(sent_at) AS sent"),
@@ -230,7 +230,7 @@ def delivery_audit(
              ELSE 'lost' END
     """
     audited = spread_join(totals, alerts.selectExpr("*", "true AS is_recorded"), alerts.columns, "left")
-    return audited.selectExpr(*OUTBOX.key, "queued", "sent", f"{outcome} AS outcome")
+    return audited.selectExpr(*MESSAGE_KEY, "queued", "sent", f"{outcome} AS outcome")
 
 
 def _with_tier(notifications: DataFrame, thresholds: Sequence[int]) -> DataFrame:

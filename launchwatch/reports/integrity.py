@@ -10,16 +10,16 @@ from launchwatch.operators.joins import spread_join
 from launchwatch.sources.tables import (
     COMPANIES,
     NOTIFICATIONS,
-    OUTBOX,
     PRODUCT_COUNTS,
     PRODUCT_LINKS,
     PRODUCTS,
+    QUEUED_MESSAGES,
     STAKEHOLDERS,
     Table,
 )
 
 STORED_TABLES = (PRODUCTS, PRODUCT_COUNTS, COMPANIES, PRODUCT_LINKS, STAKEHOLDERS, NOTIFICATIONS)
-AUDITED_TABLES = (*STORED_TABLES, OUTBOX)
+AUDITED_TABLES = (*STORED_TABLES, QUEUED_MESSAGES)
 
 # What should identify a row in each table that is keyed by a serial id.
 NATURAL_KEYS = (
@@ -65,7 +65,7 @@ def broken_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
         has_null = " OR ".join(f"{column} IS NULL" for column in table.key)
         faulty = tables[table.name].groupBy(*table.key).count().where(f"count > 1 OR {has_null}")
         findings.append(_finding(faulty, table, "bad_primary_key"))
-    for child, parent, violation in (*FOREIGN_KEYS, (OUTBOX, PRODUCTS, "unknown_product")):
+    for child, parent, violation in (*FOREIGN_KEYS, (QUEUED_MESSAGES, PRODUCTS, "unknown_product")):
         findings.append(_finding(_orphans(tables[child.name], tables[parent.name], *parent.key), child, violation))
     return reduce(DataFrame.unionByName, findings).groupBy("table_name", "violation").agg(F.expr("count(*) AS keys"))
 

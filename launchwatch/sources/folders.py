@@ -25,6 +25,10 @@ class Folder:
         """The full paths inside that match a glob pattern, sorted."""
         return sorted(entry.getPath().toString() for entry in self._files.globStatus(self._inside(pattern)) or [])
 
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._files.getContentSummary(self._parse(self.path)).getLength()
+
     def make(self, name: str) -> None:
         """Make a folder inside, with its parents, unless it is there."""
         if not self._files.mkdirs(self._inside(name)):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchwatch.session import materialize
+from launchwatch.session import concurrently
 from launchwatch.sources.folders import Folder, TemporaryFolder
 
 TERMINATOR = ";"
@@ -24,12 +24,16 @@ def append_signups(signups: DataFrame, folder: str) -> None:
     submissions = signups.where("email IS NOT NULL").select("seq", "email")
     if logged := log.find(f"run-*/{_LOGGED}"):
         submissions = submissions.join(spark.read.parquet(*logged), "seq", "left_anti")
-    submissions = materialize(submissions.distinct())
+    submissions = submissions.distinct()
     draft = TemporaryFolder(spark, folder, "_draft")
     try:
-        if not submissions.isEmpty():
-            submissions.selectExpr(_ENTRY).write.mode("append").text(draft.path, lineSep=TERMINATOR)
-            submissions.select("seq").write.parquet(f"{draft.path}/{_LOGGED}")
+        concurrently(
+            spark,
+            lambda: submissions.selectExpr(_ENTRY).write.mode("append").text(draft.path, lineSep=TERMINATOR),
+            lambda: submissions.select("seq").write.parquet(f"{draft.path}/{_LOGGED}"),
+        )
+        # Even an empty entry has its terminator.
+        if any(Folder(spark, file).size() for file in draft.find("part-*")):
             log.rename(draft.name, f"run-{len(logged) + 1:08d}")
     finally:
         draft.discard()

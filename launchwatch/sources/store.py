@@ -3,34 +3,41 @@
 An input folder holds each table as ``NAME.parquet`` and is never changed. Spark cannot update Parquet in
 place, so a job writes all the tables it changes into one new, numbered folder::
 
-    OUTPUT/commits/00000001/products.whole/         the whole table
-    OUTPUT/commits/00000002/product_links.added/    rows on top of the earlier ones
-    OUTPUT/commits/00000003/product_counts.newer/   rows in place of the earlier ones with the same key
+    OUTPUT/commits/00000001/products.whole/             the whole table
+    OUTPUT/commits/00000002/products.added/             rows on top of the earlier ones
+    OUTPUT/commits/00000003/products.newer/             rows in place of the earlier ones with the same key
+    OUTPUT/commits/00000004/products.00000003.whole/    one copy of the table as commit 3 left it
 
 The folder gets its number by a rename once everything in it is written. A job that stops halfway has
 therefore changed nothing, and nothing is ever overwritten. One job at a time may write to an output folder.
 After a table's first write only changed rows are written, and nothing if there are none, until ``consolidate``.
+Whatever is large is laid out in key ranges, so that ``lookup`` costs what is asked for and not what is stored.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from launchwatch.operators.joins import spread_join
-from launchwatch.session import concurrently
+from launchwatch.session import concurrently, materialize
+from launchwatch.sources import ranges
 from launchwatch.sources.folders import Folder, TemporaryFolder
+from launchwatch.sources.ranges import After, Keys, RangedFolder
 from launchwatch.sources.tables import Table
 
 _log = logging.getLogger(__name__)
 
 _WHOLE, _ADDED, _NEWER = "whole", "added", "newer"
 _COMMITS = "commits/[0-9]*"
-_COMMIT_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 1)"
+_COMMIT_OF_ROW = "left(substring_index(_metadata.file_path, '/commits/', -1), 8) AS _commit"
+
+# A folder of Parquet files without rows is smaller than this.
+_SURELY_FILLED_BYTES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -53,9 +60,12 @@ def append(table: Table, rows: DataFrame) -> Change:
     return Change(table, table.checked(rows), _ADDED)
 
 
-def supersede(table: Table, rows: DataFrame) -> Change:
-    """``rows`` are added to the table, and earlier rows with one of their values of its ``unit`` leave it."""
-    return Change(table, table.checked(rows), _NEWER)
+def supersede(table: Table, rows: DataFrame, removed: DataFrame | None = None) -> Change:
+    """``rows`` are added to the table. Earlier rows with the key of one of them, or of a ``removed`` row, leave it."""
+    rows = table.checked(rows)
+    if removed is not None:
+        rows = rows.unionByName(table.checked(removed).selectExpr("*", "true AS _removed"), allowMissingColumns=True)
+    return Change(table, rows, _NEWER)
 
 
 def update(table: Table, result: DataFrame, changed: str) -> Change:
@@ -64,6 +74,15 @@ def update(table: Table, result: DataFrame, changed: str) -> Change:
     return Change(table, table.checked(rows), _NEWER, result.selectExpr(*table.columns))
 
 
+class _EveryTable:
+    def __contains__(self, table: object) -> bool:
+        return True
+
+
+# For a store that is to take nothing but landed data from its input folder.
+ALL_STORED_TABLES = _EveryTable()
+
+
 class TableStore:
     """The tables of an input folder, as changed by the commits in an output folder.
 
@@ -77,7 +96,7 @@ class TableStore:
         spark: SparkSession,
         input_dir: str,
         output_dir: str | None = None,
-        ignore: Sequence[Table] = (),
+        ignore: Container[Table] = (),
         landing: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
@@ -85,6 +104,7 @@ class TableStore:
         self._output = Folder(spark, output_dir) if output_dir else None
         self._ignored = ignore
         self._landing = landing or {}
+        self._opened: dict[str, dict[str, RangedFolder]] = {}
 
     @property
     def output(self) -> Folder:
@@ -101,23 +121,58 @@ class TableStore:
         """Whether some commit in the output folder holds ``table``."""
         return bool(_live_parts(self._output, table))
 
+    def has(self, table: Table) -> bool:
+        """Whether a stored table has been written at all, to the input or the output folder."""
+        return bool(self._parts(table))
+
     def read(self, table: Table) -> DataFrame:
         """The table as it stands now, under its declared schema. Later commits do not affect the result."""
         if table.landed:
             return self._scan(table, [self.input_path(table)])
-        parts = _live_parts(self._output, table) or self._input_parts(table)
+        return self._read_parts(table, self._parts(table))
+
+    def lookup(self, table: Table, wanted: Keys | After, by: str | None = None) -> DataFrame:
+        """The rows of ``read`` with a wanted value in the column ``by``, by default the first of ``sorted_by``.
+
+        A column that is looked up by ``Keys`` must be the same in all versions of a row.
+        """
+        column, parts = by or table.sorted_by[0], self._open(table)
         if not parts:
             return table.empty(self.spark)
-        rows = self._scan(table, parts)
-        newer = [part for part in parts if part.endswith(_NEWER)]
+        rows = self._select(table, parts.values(), column, wanted)
+        newer = [part for path, part in parts.items() if path.endswith(_NEWER)]
         if not newer:
-            return rows
-        newest = self._scan(table, newer).groupBy(*table.unit).agg(F.expr(f"max({_COMMIT_OF_ROW}) AS _newest"))
-        return (
-            spread_join(rows.selectExpr("*", f"{_COMMIT_OF_ROW} AS _commit"), newest, table.unit, "left")
-            .where("_newest IS NULL OR _commit >= _newest")
-            .selectExpr(*table.columns)
-        )
+            return rows.selectExpr(*table.columns)
+        if isinstance(wanted, After):
+            # The version that supersedes a row may have another time, so it is looked for by the key.
+            rows, column = materialize(rows), table.sorted_by[0]
+            wanted = Keys(rows, column)
+        return _current(table, rows, self._select(table, newer, column, wanted))
+
+    def greatest(self, table: Table) -> dict[str, object]:
+        """For each ``rising`` column, the greatest value written since the table's last whole copy, or None."""
+        parts = self._open(table)
+        if not parts:
+            return dict.fromkeys(table.rising)
+        ranged = {path: part.peaks() for path, part in parts.items() if part.is_sorted_by(table.sorted_by[0])}
+        others = self._scan(table, [path for path in parts if path not in ranged]).selectExpr(*table.rising)
+        values = reduce(DataFrame.union, ranged.values(), others)
+        return values.selectExpr(*(f"max({name}) AS {name}" for name in table.rising)).toArrow().to_pylist()[0]
+
+    def changed_since(self, bookmark: str, table: Table) -> DataFrame | None:
+        """The rows that may have been added or superseded after the last commit with this bookmark.
+
+        That is None if there is no such commit, or if the table has been replaced as a whole since. A bookmark is a
+        job's name, followed by ``=`` and its settings if its results depend on some.
+        """
+        marks = self.output.find(f"{_COMMITS}/_{bookmark.partition('=')[0]}*")
+        if not marks or not marks[-1].endswith(f"/_{bookmark}"):
+            return None
+        unseen = [part for part in _live_parts(self._output, table) if _version(part) > _version(marks[-1])]
+        if any(part.endswith(_WHOLE) for part in unseen):
+            return None
+        # A table that another writer keeps in the input folder can change without a commit here.
+        return self._read_parts(table, unseen) if self.has_written(table) else self.read(table)
 
     def landed_files(self, table: Table) -> DataFrame:
         """The ``path``, ``size`` and ``modified_at`` of each file of a landed table. None of them is opened."""
@@ -131,12 +186,18 @@ class TableStore:
         reader = self.spark.read.schema(table.schema)
         if Folder(self.spark, self.input_path(table)).exists():
             reader = reader.option("basePath", self.input_path(table))
-        return reader.parquet(*paths).select(*table.columns)
+        return reader.parquet(*paths).selectExpr(*table.columns)
 
     def consolidate(self, tables: Iterable[Table]) -> None:
-        """Write those of ``tables`` whole that consist of several parts, which makes reading them cheap again."""
-        parted = [table for table in tables if len(_live_parts(self._output, table)) > 1]
-        self.commit(*(replace(table, self.read(table)) for table in parted))
+        """Write one copy, laid out for access by key, of the ``tables`` that are in parts or still plain input."""
+        copies = []
+        for table in tables:
+            parts = self._parts(table)
+            if len(_live_parts(self._output, table)) > 1:
+                copies.append(Change(table, self.read(table), f"{_version(parts[-1])}.{_WHOLE}"))
+            elif table.sorted_by and parts and parts[0].endswith(".parquet"):
+                copies.append(replace(table, self.read(table)))
+        self.commit(*copies)
 
     def superseded_folders(self) -> list[str]:
         """The table folders in the output that a later whole copy has replaced, for a retention job to remove."""
@@ -145,12 +206,17 @@ class TableStore:
             by_table[part.rsplit("/", 1)[1].split(".")[0]].append(part)
         return sorted(part for parts in by_table.values() for part in parts[: _last_whole(parts)])
 
-    def commit(self, *changes: Change) -> None:
-        """Write changes to different tables so that readers see either all of them or none."""
+    def commit(self, *changes: Change, bookmark: str | None = None, even_if_empty: bool = False) -> None:
+        """Write changes to different tables so that readers see either all of them or none.
+
+        With a ``bookmark`` a job notes that it has dealt with all earlier commits, for ``changed_since``.
+        """
         draft = TemporaryFolder(self.spark, f"{self.output.path}/commits", "_draft")
         try:
             written = concurrently(self.spark, *(partial(self._write, change, draft) for change in changes))
-            if any(written):
+            if bookmark:
+                draft.make(f"_{bookmark}")
+            if even_if_empty or any(written):
                 earlier = self.output.find(_COMMITS)
                 number = int(earlier[-1].rsplit("/", 1)[1]) + 1 if earlier else 1
                 self.output.rename(f"commits/{draft.name}", f"commits/{number:08d}")
@@ -160,16 +226,20 @@ class TableStore:
 
     def _write(self, change: Change, draft: Folder) -> str | None:
         """Write a change into the draft and return the name of its folder, unless it changes nothing."""
-        rows, kind = change.rows, change.kind
+        table, rows, kind = change.table, change.rows, change.kind
         # A table's first write is whole, so that the output folder's copy does not depend on the input folder.
-        if kind != _WHOLE and not self.has_written(change.table):
+        if not kind.endswith(_WHOLE) and not self.has_written(table):
             rows, kind = self._result_of(change), _WHOLE
-        part, name = TemporaryFolder(self.spark, draft.path), f"{change.table.name}.{kind}"
+        part, name = TemporaryFolder(self.spark, draft.path), f"{table.name}.{kind}"
         try:
-            rows.write.parquet(part.path, mode="append")
-            if kind != _WHOLE and self._scan(change.table, [part.path]).isEmpty():
+            ranges.write_unranged(rows, table, part.path)
+            size, read_back = part.size(), partial(self.spark.read.schema(rows.schema).parquet, part.path)
+            if not kind.endswith(_WHOLE) and size < _SURELY_FILLED_BYTES and read_back().isEmpty():
                 return None
-            draft.rename(part.name, name)
+            if table.sorted_by and size > ranges.UNRANGED_BYTES:
+                ranges.write_ranged(read_back(), table, f"{draft.path}/{name}", size)
+            else:
+                draft.rename(part.name, name)
             return name
         finally:
             part.discard()
@@ -177,18 +247,56 @@ class TableStore:
     def _result_of(self, change: Change) -> DataFrame:
         if change.result is not None:
             return change.result
-        kept, key = self.read(change.table), change.table.unit
+        rows, kept, key = change.rows, self.read(change.table), change.table.key
         if change.kind == _NEWER:
-            kept = spread_join(kept, change.rows.select(*key).distinct(), key, "left_anti")
-        return change.rows.unionByName(kept)
-
-    def _input_parts(self, table: Table) -> list[str]:
-        if table in self._ignored:
-            return []
+            kept = spread_join(kept, rows.select(*key).distinct(), key, "left_anti")
+        if "_removed" in rows.columns:
+            rows = rows.where("_removed IS NULL").drop("_removed")
+        return rows.unionByName(kept)
+
+    def _parts(self, table: Table) -> list[str]:
+        written = _live_parts(self._output, table)
+        if written or table in self._ignored:
+            return written
         return _live_parts(self._input, table) or self._input.find(f"{table.name}.parquet")
 
+    def _open(self, table: Table) -> dict[str, RangedFolder]:
+        """The table's parts by path. They never change, so the ranges of each are read only once."""
+        known = self._opened.get(table.name, {})
+        parts = {path: known.get(path) or RangedFolder(self.spark, table, path) for path in self._parts(table)}
+        self._opened[table.name] = parts
+        return parts
+
+    def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
+        newer = [part for part in parts if part.endswith(_NEWER)]
+        if not newer:
+            return self._scan(table, parts)
+        return _current(table, self._versions(table, parts), self._versions(table, newer))
+
+    def _select(self, table: Table, parts: Iterable[RangedFolder], column: str, wanted: Keys | After) -> DataFrame:
+        paths = [path for part in parts for path in part.paths(column, wanted)]
+        rows = self._versions(table, paths, **ranges.PAGE_READING)
+        return wanted.narrow(rows, column, is_sorted=any(part.is_sorted_by(column) for part in parts))
+
     def _scan(self, table: Table, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return self.spark.read.schema(table.schema).parquet(*paths) if paths else table.empty(self.spark)
+
+    def _versions(self, table: Table, paths: list[str], **options: object) -> DataFrame:
+        """The rows in some paths, each with its ``_commit`` and whether it stands for a ``_removed`` one."""
+        if not paths:
+            return table.empty(self.spark).selectExpr("*", "true AS _removed", "'' AS _commit")
+        reader = self.spark.read.schema(f"{table.schema}, _removed boolean").options(**options)
+        return reader.parquet(*paths).selectExpr("*", _COMMIT_OF_ROW)
+
+
+def _current(table: Table, versions: DataFrame, superseding: DataFrame) -> DataFrame:
+    """The versions of rows that no later commit has superseded or removed."""
+    newest = superseding.groupBy(*table.key).agg(F.expr("max(_commit) AS _newest"))
+    return (
+        spread_join(versions, newest, table.key, "left")
+        .where("_removed IS NULL AND (_newest IS NULL OR _commit >= _newest)")
+        .selectExpr(*table.columns)
+    )
 
 
 def _live_parts(folder: Folder | None, table: Table) -> list[str]:
@@ -199,3 +307,9 @@ def _live_parts(folder: Folder | None, table: Table) -> list[str]:
 
 def _last_whole(parts: list[str]) -> int:
     return max((position for position, part in enumerate(parts) if part.endswith(_WHOLE)), default=0)
+
+
+def _version(path: str) -> str:
+    """The number of the commit that a folder is in or, if it is a mere copy, of the one whose state it shows."""
+    commit, name = path.split("/")[-2:]
+    return name.split(".")[1] if name.count(".") == 2 else commit

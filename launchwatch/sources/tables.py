@@ -11,19 +11,16 @@ class Table:
     """A table's name, column types and key.
 
     A ``landed`` table is delivered from outside and must exist; any other reads as empty until it is written.
-    Rows are superseded by their key, or all those with one value of ``replaced_by`` together.
+    Rows are superseded by their key. ``sorted_by`` names the columns by which jobs look rows up, and ``rising``
+    those whose greatest value they continue from.
     """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...]
     landed: bool = False
-    replaced_by: tuple[str, ...] = ()
-
-    @property
-    def unit(self) -> tuple[str, ...]:
-        """The columns that say which earlier rows a superseding write replaces."""
-        return self.replaced_by or self.key
+    sorted_by: tuple[str, ...] = ()
+    rising: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -52,9 +49,16 @@ def _landed(name: str, **types: str) -> Table:
     return Table(name, {"seq": "bigint", "observed_at": "timestamp", **types}, ("seq",), landed=True)
 
 
-def _stored(name: str, **types: str) -> Table:
-    """A table of the application, keyed by its first column."""
-    return Table(name, types, (next(iter(types)),))
+def keyed_table(name: str, **types: str) -> Table:
+    """A stored table that is keyed and looked up by its first column."""
+    key = (next(iter(types)),)
+    return Table(name, types, key, sorted_by=key)
+
+
+def _serial(name: str, sorted_by: tuple[str, ...], **types: str) -> Table:
+    """A stored table whose first column is a serial id, and which is looked up by others."""
+    key = (next(iter(types)),)
+    return Table(name, types, key, sorted_by=sorted_by, rising=key)
 
 
 # What the feed says about a product. The last four hold JSON text.
@@ -83,42 +87,53 @@ COMPANY_ROLES = _landed(
 )
 SIGNUPS = _landed("signups", email="string")
 
-PRODUCTS = _stored("products", product_id="bigint", **LISTING, product_url="string", url_attempted="boolean")
-PRODUCT_COUNTS = _stored("product_counts", product_id="bigint", comments_count="bigint", votes_count="bigint")
+PRODUCTS = Table(
+    "products",
+    {"product_id": "bigint", **LISTING, "product_url": "string", "url_attempted": "boolean"},
+    ("product_id",),
+    sorted_by=("product_id", "created_at"),
+)
+PRODUCT_COUNTS = keyed_table("product_counts", product_id="bigint", comments_count="bigint", votes_count="bigint")
 # The poll that each product's stored counts came from, so that an older one that lands late cannot overwrite them.
-COUNT_SOURCES = _stored("count_sources", product_id="bigint", observed_at="timestamp", seq="bigint")
-COMPANIES = _stored("companies", company_id="bigint", doc="string")
-PRODUCT_LINKS = _stored("product_links", link_id="bigint", product_id="bigint", company_id="bigint")
-STAKEHOLDERS = _stored(
-    "stakeholders", stakeholder_id="bigint", company_id="bigint", user_id="bigint", doc="string", handle="string"
+COUNT_SOURCES = keyed_table("count_sources", product_id="bigint", observed_at="timestamp", seq="bigint")
+COMPANIES = keyed_table("companies", company_id="bigint", doc="string")
+PRODUCT_LINKS = _serial("product_links", PRODUCTS.key, link_id="bigint", product_id="bigint", company_id="bigint")
+STAKEHOLDERS = _serial(
+    "stakeholders",
+    ("company_id", "user_id"),
+    stakeholder_id="bigint",
+    company_id="bigint",
+    user_id="bigint",
+    doc="string",
+    handle="string",
 )
-STAKEHOLDER_ATTEMPTS = _stored("stakeholder_attempts", company_id="bigint")
-NOTIFICATIONS = Table(
-    "notifications",
-    {"notification_id": "bigint", "product_id": "bigint", "num_votes": "bigint"},
-    ("notification_id",),
-    replaced_by=("product_id",),
+STAKEHOLDER_ATTEMPTS = keyed_table("stakeholder_attempts", company_id="bigint")
+NOTIFICATIONS = _serial(
+    "notifications", PRODUCTS.key, notification_id="bigint", product_id="bigint", num_votes="bigint"
 )
-OUTBOX = Table(
-    "outbox",
+
+# What makes two messages the same: nobody is told twice that a product has reached a tier.
+MESSAGE_KEY = ("product_id", "tier", "handle")
+
+# The one outbox. Each message has the time at which it is due, that at which it was handed to the sender, and the
+# ``producer`` that queued it, which is null in a queue that was taken over from elsewhere.
+QUEUED_MESSAGES = Table(
+    "queued_messages",
     {
+        "message_id": "bigint",
         "product_id": "bigint",
         "tier": "bigint",
         "handle": "string",
         "votes_count": "bigint",
         "short_url": "string",
-        "send_at": "timestamp",
         "message": "string",
+        "send_at": "timestamp",
+        "sent_at": "timestamp",
+        "producer": "string",
     },
-    ("product_id", "tier", "handle"),
-)
-# The outbox in the form that a sender keeps: numbered, and with the time at which each message was posted.
-QUEUED_MESSAGES = _stored(
-    "queued_messages",
-    message_id="bigint",
-    **{column: kind for column, kind in OUTBOX.types.items() if column != "send_at"},
-    send_at="timestamp",
-    sent_at="timestamp",
+    ("message_id",),
+    sorted_by=PRODUCTS.key,
+    rising=("message_id", "send_at", "sent_at"),
 )
 
 APPLICATION_TABLES = (
@@ -129,5 +144,5 @@ APPLICATION_TABLES = (
     STAKEHOLDERS,
     STAKEHOLDER_ATTEMPTS,
     NOTIFICATIONS,
-    OUTBOX,
+    QUEUED_MESSAGES,
 )

@@ -88,10 +88,23 @@ def first_above(threshold: int) -> Column:
     return F.expr(f"min(struct(observed_at, seq, votes_count)) FILTER (WHERE votes_count > {threshold:d})")
 
 
-def first_crossings(observations: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
-    """Per product, its first observation above each threshold, as ``above_50`` and so on. Works on a stream too."""
+def first_crossings(observations: DataFrame, thresholds: Sequence[int] = THRESHOLDS, *others: Column) -> DataFrame:
+    """Per product, its first observation above each threshold, as ``above_50`` and so on, and ``others`` aggregated."""
     popular = observations.where(F.col("votes_count") > min(thresholds))
-    return popular.groupBy("product_id").agg(*(first_above(each).alias(f"above_{each}") for each in thresholds))
+    firsts = (first_above(each).alias(f"above_{each}") for each in thresholds)
+    return popular.groupBy("product_id").agg(*firsts, *others)
+
+
+def decisive_polls(crossings: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
+    """The observations that are first crossings, each once. They give the same crossings as all of a product's."""
+    return crossings.selectExpr("product_id", f"inline(array_distinct({_crossed(thresholds)}))")
+
+
+def moved_crossings(earlier: DataFrame, fresh: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
+    """The ``first_crossings`` of the products for which ``fresh`` observations add to the ``earlier`` decisive ones."""
+    both = fresh.unionByName(earlier.selectExpr("*", "seq AS known"), allowMissingColumns=True)
+    crossings = first_crossings(both, thresholds, F.collect_set("known").alias("known"))
+    return crossings.where(f"size(array_except({_crossed(thresholds)}.seq, known)) > 0").drop("known")
 
 
 def replay_alerts(crossings: DataFrame, thresholds: Sequence[int] = THRESHOLDS) -> DataFrame:
@@ -106,8 +119,7 @@ def replay_alerts(crossings: DataFrame, thresholds: Sequence[int] = THRESHOLDS)
         crossings = crossings.withColumn(f"above_{threshold}", F.expr(raised)).withColumn(
             "notified_votes", F.expr(f"coalesce(above_{threshold}.votes_count, notified_votes)")
         )
-    raised = F.array_compact(F.array(*(f"above_{threshold}" for threshold in thresholds)))
-    return crossings.select("product_id", F.inline(raised)).select(
+    return crossings.selectExpr("product_id", f"inline({_crossed(thresholds)})").select(
         "product_id", vote_tier("votes_count", thresholds).alias("tier"), "votes_count", *OBSERVED
     )
 
@@ -129,3 +141,7 @@ def hourly_alerts(polls: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFr
     crossings = first_crossings(polls_in_time(runs, rules.time_zone), rules.thresholds)
     alerts = replay_alerts(crossings.withColumn("notified_votes", F.lit(0)), rules.thresholds)
     return alerts.selectExpr("product_id", "tier", "observed_at AS run_at", "votes_count")
+
+
+def _crossed(thresholds: Sequence[int]) -> str:
+    return f"array_compact(array({', '.join(f'above_{each}' for each in thresholds)}))"

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchwatch.operators.joins import among
 from launchwatch.operators.keyed import OBSERVED, earliest, insert_absent, latest, update_matched, upsert
 from launchwatch.sources.tables import COUNTS, LISTING, PRODUCT_COUNTS, PRODUCTS
 from launchwatch.steps.lookups import redirect_origins
@@ -48,6 +47,23 @@ def as_products(summary: DataFrame) -> DataFrame:
     return summary.selectExpr("product_id", "listing.*", "string(NULL) AS product_url", "false AS url_attempted")
 
 
+def unlisted(summary: DataFrame, products: DataFrame, provisional: DataFrame) -> DataFrame:
+    """The summaries whose listing has to be stored, each with the ``site`` that its product had, if any.
+
+    Those are of unseen products, and of products whose listing is ``provisional`` and came from a later poll.
+    """
+    sites = products.selectExpr("product_id", "struct(redirect_url, product_url, url_attempted) AS site")
+    sources = provisional.select("product_id", F.struct(*OBSERVED).alias("listed_from"))
+    compared = summary.join(sites, "product_id", "left").join(sources, "product_id", "left")
+    return compared.where("site IS NULL OR first_poll < listed_from").drop("listed_from")
+
+
+def as_relisted(listings: DataFrame) -> DataFrame:
+    """``unlisted`` summaries as rows of the product table. A site stays resolved unless the link has changed."""
+    listings = listings.withColumn("site", F.expr("if(site.redirect_url <=> listing.redirect_url, site, NULL)"))
+    return listings.selectExpr("product_id", "listing.*", "site.product_url", "site.url_attempted IS TRUE url_attempted")
+
+
 def as_counts(summary: DataFrame) -> DataFrame:
     """Summarized polls as rows of the count table."""
     return summary.select("product_id", "counts.*")
@@ -85,7 +101,6 @@ def resolve_urls(products: DataFrame, link_lookups: DataFrame) -> DataFrame:
     URL and mark change in the same row, so a product is never marked without its URL. An answer that has no
     host still counts as an attempt; a product without an answer stays pending.
     """
-    asked = among(link_lookups, "request_url", pending_url(products), "redirect_url")
-    answers = redirect_origins(asked).withColumn("url_attempted", F.lit(True))
+    answers = redirect_origins(link_lookups).withColumn("url_attempted", F.lit(True))
     resolved = update_matched(pending_url(products), answers, ["redirect_url"])
     return products.where("url_attempted").withColumn("outcome", F.lit("kept")).unionByName(resolved)

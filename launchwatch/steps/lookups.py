@@ -33,11 +33,12 @@ def short_links(link_lookups: DataFrame) -> DataFrame:
     return answers.selectExpr("request_url AS redirect_url", "target_url AS short_url")
 
 
-def compact(answers: DataFrame, request: str) -> DataFrame:
-    """Each request's latest answer, whole, with the number of other deliveries that it ``superseded``."""
+def compact(answers: DataFrame, earlier: DataFrame, request: str) -> DataFrame:
+    """Each request's latest answer, whole, with the number of other deliveries that it ``superseded``.
+
+    ``earlier`` is the result of compacting other deliveries before.
+    """
     others = [column for column in answers.columns if column != request]
-    return (
-        answers.groupBy(request)
-        .agg(latest(others).alias("kept"), F.expr("count(DISTINCT seq) - 1 AS superseded"))
-        .select(request, "kept.*", "superseded")
-    )
+    superseded = F.expr("count(DISTINCT seq) - 1 + coalesce(max(superseded), 0) AS superseded")
+    both = answers.unionByName(earlier, allowMissingColumns=True)
+    return both.groupBy(request).agg(latest(others).alias("kept"), superseded).select(request, "kept.*", "superseded")

@@ -8,9 +8,10 @@ from launchwatch.functions.reuse import once
 from launchwatch.functions.urls import bare_site, directory_slug, domain_key, is_top_level
 from launchwatch.operators.joins import among, spread_join
 from launchwatch.operators.keyed import OBSERVED, absent_from, latest_per_key, upsert
-from launchwatch.operators.numbering import assign_serial_ids
+from launchwatch.operators.numbering import number_rows
 from launchwatch.rules import DIRECTORY_PREFIX
 from launchwatch.session import materialize
+from launchwatch.sources.ranges import Keys, Lookup
 from launchwatch.sources.responses import usable_documents
 from launchwatch.sources.tables import COMPANIES
 
@@ -63,54 +64,53 @@ def first_valid_hits(searches: DataFrame, prefix: str = DIRECTORY_PREFIX) -> Dat
 
 
 def company_candidates(
-    products: DataFrame, searches: DataFrame, responses: DataFrame, prefix: str = DIRECTORY_PREFIX
+    products: DataFrame, searches: Lookup, slug_answers: Lookup, documents: Lookup, prefix: str = DIRECTORY_PREFIX
 ) -> DataFrame:
     """Follow each product from its site to a search hit, a slug and a company, and compare the two domains.
 
-    ``outcome`` is 'match' or names the step at which the trail ends; no second hit is tried. ``company_seq`` is
-    the delivery that holds the company's document, which is too large to be carried along for every product.
-    Each step decodes only the answers to the requests that the step before it led to.
+    ``outcome`` is 'match' or names the step at which the trail ends; no second hit is tried. ``company_request`` and
+    ``company_seq`` lead to the company's document, which is too large to be carried along for every product.
+    Each step looks up and decodes only the answers to the requests that the step before it led to.
     """
-    trail = materialize(products.selectExpr("product_id", "nullif(product_url, '') AS search_text"))
-    hits = first_valid_hits(among(searches, "search_text", trail), prefix)
-    trail = materialize(spread_join(trail, hits, "search_text", "left"))
+    trail = products.selectExpr("product_id", "nullif(product_url, '') AS search_text")
+    hits = materialize(first_valid_hits(searches(Keys(trail, "search_text")), prefix).drop("hit_rank"))
 
-    slugs = usable_documents(among(responses, "request_key", trail, "slug"), "slug")
-    slugs = latest_per_key(slugs, ["request_key"], ["doc_id"])
-    slugs = slugs.selectExpr("request_key AS slug", "string(doc_id) AS company_request")
-    trail = materialize(spread_join(trail, slugs, "slug", "left"))
+    slugs = latest_per_key(usable_documents(slug_answers(Keys(hits, "slug")), "slug"), ["request_key"], ["doc_id"])
+    slugs = materialize(slugs.selectExpr("request_key AS slug", "string(doc_id) AS company_request"))
 
-    companies = usable_documents(among(responses, "request_key", trail, "company_request"), "company")
+    companies = usable_documents(documents(Keys(slugs, "company_request")), "company")
     companies = (
         latest_per_key(companies, ["request_key"], ["seq", "doc_id", "doc_url"])
         .toDF("company_request", "company_seq", "company_id", "company_url")
         .withColumn("company_domain", domain_key("company_url"))
     )
-    trail = spread_join(trail, companies, "company_request", "left")
-    return trail.withColumn("product_domain", bare_site("search_text")).selectExpr(
-        "product_id", "slug", "company_id", "company_url", "company_domain", "company_seq", f"{_OUTCOME} AS outcome"
-    )
+    for answers in (hits, slugs, companies):
+        trail = spread_join(trail, answers, answers.columns[0], "left")
+    found = "slug", "company_id", "company_url", "company_domain", "company_request", "company_seq"
+    trail = trail.withColumn("product_domain", bare_site("search_text"))
+    return trail.selectExpr("product_id", *found, f"{_OUTCOME} AS outcome")
 
 
-def new_links(candidates: DataFrame, links: DataFrame) -> DataFrame:
+def new_links(candidates: DataFrame, last_link_id: int | None) -> DataFrame:
     """One link per examined product under the next serial id, without a company unless it is a match."""
-    verdicts = candidates.selectExpr(
-        "product_id",
-        "if(outcome = 'match', company_id, NULL) AS company_id",
-        "if(outcome = 'match', company_seq, NULL) AS company_seq",
-    )
-    return assign_serial_ids(verdicts, links, "link_id", ["product_id"])
+    company = (f"if(outcome = 'match', company_{name}, NULL) AS company_{name}" for name in ("id", "request", "seq"))
+    return number_rows(candidates.selectExpr("product_id", *company), ["product_id"], "link_id", after=last_link_id)
 
 
-def matched_responses(responses: DataFrame, links: DataFrame) -> DataFrame:
+def matched_responses(documents: Lookup, links: DataFrame) -> DataFrame:
     """The responses whose documents confirmed the given new links."""
-    return among(responses, "seq", links, "company_seq")
+    return among(documents(Keys(links, "company_request")), "seq", links, "company_seq")
+
+
+def company_documents(responses: DataFrame) -> DataFrame:
+    """The latest usable ``doc`` of each ``company_id`` among the responses."""
+    documents = usable_documents(responses, "company").selectExpr("doc_id AS company_id", "doc", *OBSERVED)
+    return latest_per_key(documents, COMPANIES.key, ["doc"])
 
 
 def upsert_companies(companies: DataFrame, responses: DataFrame) -> DataFrame:
     """The next company table, with ``outcome``: each id's latest usable document replaces the stored one."""
-    documents = usable_documents(responses, "company").selectExpr("doc_id AS company_id", "doc", *OBSERVED)
-    return upsert(companies, latest_per_key(documents, COMPANIES.key, ["doc"]), COMPANIES.key).drop("previous")
+    return upsert(companies, company_documents(responses), COMPANIES.key).drop("previous")
 
 
 def describe_companies(companies: DataFrame) -> DataFrame:

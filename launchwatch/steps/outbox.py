@@ -1,39 +1,54 @@
-"""From alerts to the messages that a sender picks up from the outbox."""
+"""From alerts to the messages in the outbox, and from there to the sender."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchwatch.functions.days import SECOND
+from launchwatch.functions.days import SECOND, day_cutoff, micros_of
 from launchwatch.functions.messages import pick_template, render_message
-from launchwatch.operators.joins import among, pair_join, spread_join
+from launchwatch.operators.joins import pair_join, spread_join
 from launchwatch.operators.keyed import absent_from
-from launchwatch.operators.numbering import number_rows
+from launchwatch.operators.numbering import number_rows, pace
 from launchwatch.rules import DEFAULT_RULES, SEND_INTERVAL_SECONDS, AlertRules
 from launchwatch.session import materialize
-from launchwatch.sources.tables import OUTBOX
+from launchwatch.sources.ranges import Keys, Lookup
+from launchwatch.sources.tables import MESSAGE_KEY, QUEUED_MESSAGES
 from launchwatch.steps.lookups import short_links
 from launchwatch.steps.stakeholders import company_handles
 
+MESSAGE_CONTENT = (*MESSAGE_KEY, "votes_count", "short_url", "message")
+
+_SENDING_ORDER = ("send_at", "message_id")
+_IS_USABLE = "product_id IS NOT NULL AND tier IS NOT NULL AND send_at IS NOT NULL AND handle != '' AND message != ''"
+
+
+@dataclass(frozen=True)
+class QueueEnd:
+    """The greatest id, slot and time of sending that the outbox has seen; None where it has seen none."""
+
+    message_id: int | None = None
+    send_at: datetime | None = None
+    sent_at: datetime | None = None
+
 
 def attach_short_links(alerts: DataFrame, link_lookups: DataFrame) -> DataFrame:
     """Add the ``short_url`` of each alert's ``redirect_url``. Alerts without one get no message and drop out."""
-    answers = short_links(among(link_lookups, "request_url", alerts, "redirect_url"))
-    return spread_join(alerts, answers, "redirect_url").drop("redirect_url")
+    return spread_join(alerts, short_links(link_lookups), "redirect_url").drop("redirect_url")
 
 
-def attach_recipients(alerts: DataFrame, links: DataFrame, stakeholders: DataFrame) -> DataFrame:
-    """One row per alert and distinct ``handle`` at the product's companies."""
+def attach_recipients(alerts: DataFrame, links: DataFrame, stakeholders: Lookup) -> DataFrame:
+    """One row per alert and distinct ``handle`` at the product's companies, whose stakeholders are looked up."""
     at_companies = materialize(spread_join(alerts, links.select("product_id", "company_id"), "product_id").distinct())
-    handles = company_handles(among(stakeholders, "company_id", at_companies))
+    handles = company_handles(stakeholders(Keys(at_companies, "company_id")))
     return pair_join(at_companies, handles, "company_id").drop("company_id").distinct()
 
 
 def compose_messages(
     alerts: DataFrame,
     links: DataFrame,
-    stakeholders: DataFrame,
+    stakeholders: Lookup,
     link_lookups: DataFrame,
     rules: AlertRules = DEFAULT_RULES,
 ) -> DataFrame:
@@ -47,22 +62,54 @@ def compose_messages(
 
 def assign_send_slots(messages: DataFrame, start: datetime, interval_seconds: int = SEND_INTERVAL_SECONDS) -> DataFrame:
     """Add ``slot``, counting from 1, and ``send_at``: that many intervals after ``start``."""
-    delay = F.col("slot") * (interval_seconds * SECOND)
-    send_at = F.timestamp_micros(F.unix_micros(F.lit(start)) + delay)
-    return number_rows(messages, OUTBOX.key, "slot").withColumn("send_at", send_at)
+    send_at = F.expr(f"timestamp_micros({micros_of(start)}L + slot * {interval_seconds * SECOND}L)")
+    return number_rows(messages, MESSAGE_KEY, "slot").withColumn("send_at", send_at)
 
 
 def new_outbox_rows(
-    messages: DataFrame, outbox: DataFrame, as_of: datetime, interval_seconds: int = SEND_INTERVAL_SECONDS
+    messages: DataFrame,
+    queued: DataFrame,
+    end: QueueEnd,
+    as_of: datetime,
+    producer: str,
+    interval_seconds: int = SEND_INTERVAL_SECONDS,
+) -> DataFrame:
+    """The messages that are not ``queued`` yet, as outbox rows under the next ids and in the next free slots.
+
+    The slots begin after ``as_of``, or after the last one given if that is later.
+    """
+    missing = absent_from(messages.selectExpr(*MESSAGE_CONTENT), queued, MESSAGE_KEY)
+    return (
+        assign_send_slots(missing, max(as_of, end.send_at or as_of), interval_seconds)
+        .selectExpr("*", f"slot + {end.message_id or 0}L AS message_id", "timestamp(NULL) AS sent_at")
+        .withColumn("producer", F.lit(producer))
+        .selectExpr(*QUEUED_MESSAGES.columns)
+    )
+
+
+def judge_waiting(waiting: DataFrame, sent: DataFrame, start: datetime, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+    """Add to each waiting message its ``outcome``, the first that applies:
+
+    'unusable' if it lacks a product, tier, recipient, text or slot; 'expired' if it was due before the day of
+    ``start``; 'duplicate' if the same has been ``sent`` or goes out before it; otherwise 'posted'.
+    """
+    is_stale = F.col("send_at") <= day_cutoff(start, rules.time_zone)
+    fault = F.when(F.expr(f"({_IS_USABLE}) IS NOT TRUE"), "unusable").when(is_stale, "expired")
+    place = f"struct({', '.join(_SENDING_ORDER)})"
+    firsts = waiting.where(fault.isNull()).groupBy(*MESSAGE_KEY).agg(F.expr(f"min({place}).message_id AS message_id"))
+    going = absent_from(firsts, sent, MESSAGE_KEY).selectExpr("message_id", "'posted' AS outcome")
+    judged = waiting.join(going, "message_id", "left")
+    return judged.withColumn("outcome", F.coalesce(fault, F.col("outcome"), F.lit("duplicate")))
+
+
+def assign_sending_times(
+    messages: DataFrame, end: QueueEnd, start: datetime, interval_seconds: int = SEND_INTERVAL_SECONDS
 ) -> DataFrame:
-    """The messages that the outbox does not hold yet, paced from ``as_of`` or its last ``send_at`` if that is later.
+    """Set ``sent_at``: as early as ``start``, the message's slot and the pause after the last message allow.
 
-    The rows have the outbox's columns. If it has ``message_id`` and ``sent_at``, ids continue and nothing is sent.
+    Runs that overlapped may have given two messages one slot, and a sender that was down finds many overdue.
     """
-    content = [column for column in OUTBOX.columns if column != "send_at"]
-    unsent = absent_from(messages.select(*content), outbox, OUTBOX.key)
-    last_id = "coalesce(max(message_id), 0)" if "message_id" in outbox.columns else "0"
-    [last] = outbox.select(F.greatest(F.max("send_at"), F.lit(as_of)), F.expr(last_id)).toArrow().to_pylist()
-    start, last_id = last.values()
-    numbered = {"message_id": F.col("slot") + last_id, "sent_at": F.lit(None).cast("timestamp")}
-    return assign_send_slots(unsent, start, interval_seconds).withColumns(numbered).select(*outbox.columns)
+    gap = interval_seconds * SECOND
+    opening = max(micros_of(start), micros_of(end.sent_at) + gap) if end.sent_at else micros_of(start)
+    paced = pace(messages.drop("sent_at"), _SENDING_ORDER, F.unix_micros("send_at"), gap, opening, "sent_at")
+    return paced.withColumn("sent_at", F.timestamp_micros("sent_at")).selectExpr(*messages.columns)

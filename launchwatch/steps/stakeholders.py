@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from launchwatch.functions.urls import social_handle
 from launchwatch.operators.joins import among, pair_join, spread_join
-from launchwatch.operators.keyed import absent_from, latest_per_key, update_matched
+from launchwatch.operators.keyed import OBSERVED, absent_from, latest_per_key, update_matched
 from launchwatch.operators.numbering import assign_serial_ids
 from launchwatch.operators.reach import count_reach
 from launchwatch.rules import SOCIAL_HOST, STAKEHOLDER_ROLES
@@ -30,12 +30,8 @@ def eligible_entries(role_lists: DataFrame, roles: Sequence[str] = STAKEHOLDER_R
     The directory writes a missing id as null or 0.
     """
     others = [column for column in role_lists.columns if column != "startup_roles"]
-    return (
-        role_lists.selectExpr(*others, "inline(startup_roles)")
-        .selectExpr(*others, "person.user_id", "role_name", "role_id")
-        .where(F.col("role_name").isin(*roles))
-        .where("role_id != 0 AND user_id != 0")
-    )
+    entries = role_lists.select(*others, F.inline(_eligible(roles)))
+    return entries.selectExpr(*others, "person.user_id", "role_name", "role_id")
 
 
 def eligible_roles(company_roles: DataFrame, roles: Sequence[str] = STAKEHOLDER_ROLES) -> DataFrame:
@@ -49,6 +45,25 @@ def seats(company_roles: DataFrame, roles: Sequence[str] = STAKEHOLDER_ROLES) ->
     return eligible_roles(company_roles, roles).select(*SEAT).distinct()
 
 
+def rosters(company_roles: DataFrame, roles: Sequence[str] = STAKEHOLDER_ROLES) -> DataFrame:
+    """Per company, which list is its latest and the distinct ``user_ids`` of the eligible people in it."""
+    latest = latest_per_key(company_roles, ["company_id"], [*OBSERVED, "startup_roles"])
+    return latest.select("company_id", *OBSERVED, F.array_distinct(_eligible(roles).person.user_id).alias("user_ids"))
+
+
+def with_requested_user(responses: DataFrame) -> DataFrame:
+    """The responses whose request is an id in plain decimal form, with that ``user_id``."""
+    numbered = responses.withColumn("user_id", F.expr("try_cast(request_key AS bigint)"))
+    return numbered.where("string(user_id) = request_key")
+
+
+def requested_profiles(responses: DataFrame, host: str = SOCIAL_HOST) -> DataFrame:
+    """Per ``user_id`` asked for, which usable response is the latest, with its ``doc`` and ``handle``."""
+    documents = with_requested_user(usable_documents(responses, "user"))
+    latest = latest_per_key(documents, ["user_id"], [*OBSERVED, "doc", "doc_url"])
+    return latest.withColumn("handle", social_handle("doc_url", host)).drop("doc_url")
+
+
 def profiles(responses: DataFrame, host: str = SOCIAL_HOST) -> DataFrame:
     """Per ``request_key``, the latest usable profile: ``user_id``, ``social_url``, ``doc`` and ``handle``."""
     return (
@@ -111,3 +126,10 @@ def audiences(links: DataFrame, stakeholders: DataFrame) -> DataFrame:
     return count_reach(
         linked_companies(links), company_handles(stakeholders), "product_id", "company_id", "handle", "audience"
     )
+
+
+def _eligible(roles: Sequence[str]) -> Column:
+    def counts(entry: Column) -> Column:
+        return entry.role_name.isin(*roles) & (entry.role_id != 0) & (entry.person.user_id != 0)
+
+    return F.filter("startup_roles", counts)

@@ -1,44 +1,51 @@
 """Raising alerts poll by poll.
 
-A product's state is its first poll above each threshold. That is enough to replay its alerts exactly, however
-many polls it has and however late one of them arrives.
+A product's first poll above each threshold is enough to replay its alerts exactly, however many polls it has and
+however late one of them arrives. Those few polls are kept in a table that is sorted by product, and a batch looks up
+only its own products. Nothing stays in Spark's state store, so a stream holds as little after years as on its
+first day, and a poll that is years late is served like any other.
 """
 
+from collections.abc import Callable
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from launchwatch.operators.joins import among
-from launchwatch.operators.numbering import assign_serial_ids
+from launchwatch.functions.tiers import vote_tier
+from launchwatch.operators.joins import spread_join
+from launchwatch.plans.alerts import ledger_entries
+from launchwatch.plans.outbox import rows_to_queue
 from launchwatch.rules import DEFAULT_RULES, AlertRules
 from launchwatch.session import concurrently, materialize
-from launchwatch.sources.store import TableStore, replace, supersede
-from launchwatch.sources.tables import LINK_LOOKUPS, NOTIFICATIONS, OUTBOX, PRODUCT_LINKS, PRODUCTS, STAKEHOLDERS, Table
+from launchwatch.sources.ranges import Keys
+from launchwatch.sources.store import Change, TableStore, supersede
+from launchwatch.sources.tables import NOTIFICATIONS, PRODUCTS, QUEUED_MESSAGES, Table, keyed_table
 from launchwatch.steps.alerts import (
-    LEDGER_ENTRY,
+    decisive_polls,
     first_crossings,
     high_water,
+    moved_crossings,
     polls_in_time,
     replay_alerts,
     with_notified_votes,
 )
-from launchwatch.steps.outbox import compose_messages
 from launchwatch.streaming.runner import start_stream
 
-# Both tables are keyed by the product alone: a late poll can withdraw a tier, so all its rows are replaced together.
-LIVE_ALERTS = Table(
-    "live_alerts",
-    {"product_id": "bigint", "tier": "bigint", "votes_count": "bigint", "observed_at": "timestamp", "seq": "bigint"},
-    PRODUCTS.key,
-)
-LIVE_OUTBOX = Table(
-    "live_outbox", {column: kind for column, kind in OUTBOX.types.items() if column != "send_at"}, PRODUCTS.key
-)
+PRODUCER = "stream"
+
+# All that these streams read of a poll.
+POLL_COLUMNS = ("seq", "observed_at", "product_id", "votes_count", "created_at")
+
+# These are keyed by the product alone: a late poll can withdraw a row, so all of a product's are replaced together.
+_POLL = {"votes_count": "bigint", "observed_at": "timestamp", "seq": "bigint"}
+LIVE_ALERTS = keyed_table("live_alerts", product_id="bigint", tier="bigint", **_POLL)
+ALERT_CROSSINGS = keyed_table("alert_crossings", product_id="bigint", **_POLL)
+OUTBOX_CROSSINGS = keyed_table("outbox_crossings", product_id="bigint", **_POLL)
 
-# The ledger's high-water marks when the outbox stream first started, before it added entries of its own.
-STARTING_MARKS = Table("starting_marks", {"product_id": "bigint", "notified_votes": "bigint"}, PRODUCTS.key)
 # The ledger entries that the outbox stream made. Only these may be corrected or withdrawn by a late poll.
-STREAMED_ENTRIES = Table("streamed_entries", NOTIFICATIONS.types, PRODUCTS.key)
+STREAMED_ENTRIES = Table("streamed_entries", NOTIFICATIONS.types, NOTIFICATIONS.key, sorted_by=PRODUCTS.key)
 
 
 def start_alerts(
@@ -46,57 +53,88 @@ def start_alerts(
 ) -> StreamingQuery:
     """Keep ``live_alerts`` equal to the alerts that checking every poll in time order raises."""
 
-    def update(crossings: DataFrame) -> None:
+    def replayed(crossings: DataFrame) -> list[Change]:
         alerts = replay_alerts(crossings.withColumn("notified_votes", F.lit(0)), rules.thresholds)
-        store.commit(supersede(LIVE_ALERTS, alerts))
+        return [supersede(LIVE_ALERTS, alerts)]
 
-    return start_stream(store, "alerts", _crossings(polls, rules), update, every)
+    return _follow_crossings(store, "alerts", ALERT_CROSSINGS, polls, replayed, rules, every)
 
 
 def start_outbox(
-    store: TableStore, polls: DataFrame, rules: AlertRules = DEFAULT_RULES, every: str | None = None
+    store: TableStore,
+    polls: DataFrame,
+    rules: AlertRules = DEFAULT_RULES,
+    every: str | None = None,
+    as_of: datetime | None = None,
 ) -> StreamingQuery:
-    """Keep ``live_outbox`` at one message per alert and stakeholder, continuing from the stored ledger.
+    """Queue one paced message per alert and stakeholder, sharing outbox and ledger with the batch jobs.
+
+    Each batch continues from the ledger as it stands, so it repeats nothing that another run has recorded since. Its
+    slots follow ``as_of``, by default the time of the batch, and those given before.
 
-    Each alert is entered in the ledger, reached or not. When a late poll corrects or withdraws an alert, its entry
-    changes in the same commit as its messages, so the ledger does not depend on how the polls were cut into batches.
+    A late poll can correct or withdraw an alert of the stream's own; its messages and its entry then change in one
+    commit. An alert is final once one of its messages has gone out, or another run has recorded a higher one.
     """
-    if not store.has_written(STARTING_MARKS):
-        store.commit(replace(STARTING_MARKS, high_water(store.read(NOTIFICATIONS))))
-    marks = store.read(STARTING_MARKS)
-
-    def update(crossings: DataFrame) -> None:
-        alerts = replay_alerts(with_notified_votes(crossings, among(marks, "product_id", crossings)), rules.thresholds)
-        alerts = materialize(alerts)
-        named = alerts.join(store.read(PRODUCTS).select("product_id", "product_name", "redirect_url"), "product_id")
-        messages, entries = concurrently(
+
+    def revised(crossings: DataFrame) -> list[Change]:
+        products = Keys(crossings, "product_id")
+        own = store.lookup(QUEUED_MESSAGES, products).where(F.col("producer") == PRODUCER)
+        revisions = materialize(_revisions(store, crossings, products, own.where("sent_at IS NOT NULL"), rules))
+        names = store.lookup(PRODUCTS, products).select("product_id", "product_name", "redirect_url")
+        raised = revisions.where("num_votes IS NULL").select("product_id", "tier", "votes_count").join(names, "product_id")
+        added, entered = concurrently(
             store.spark,
-            lambda: compose_messages(named, *map(store.read, (PRODUCT_LINKS, STAKEHOLDERS, LINK_LOOKUPS)), rules),
-            lambda: _ledger_entries(store, alerts),
-        )
-        store.commit(
-            supersede(LIVE_OUTBOX, messages.select(*LIVE_OUTBOX.columns)),
-            supersede(NOTIFICATIONS, entries.drop("is_streamed")),
-            supersede(STREAMED_ENTRIES, entries.where("is_streamed").drop("is_streamed")),
+            lambda: rows_to_queue(store, materialize(raised), as_of or datetime.now(UTC), PRODUCER, rules),
+            lambda: ledger_entries(store, revisions.where("votes_count IS NOT NULL")),
         )
+        outdated = revisions.where("num_votes IS NOT NULL")
+        touched = spread_join(own.drop("votes_count"), outdated, ["product_id", "tier"]).select(*own.columns)
+        corrected, withdrawn = touched.where("votes_count IS NOT NULL"), touched.where("votes_count IS NULL")
+        struck = outdated.select(*NOTIFICATIONS.columns)
+        return [
+            supersede(QUEUED_MESSAGES, added.unionByName(corrected), removed=withdrawn),
+            *(supersede(ledger, entered, removed=struck) for ledger in (NOTIFICATIONS, STREAMED_ENTRIES)),
+        ]
+
+    return _follow_crossings(store, "outbox", OUTBOX_CROSSINGS, polls, revised, rules, every)
+
+
+def _follow_crossings(
+    store: TableStore,
+    name: str,
+    memory: Table,
+    polls: DataFrame,
+    consequences: Callable[[DataFrame], list[Change]],
+    rules: AlertRules,
+    every: str | None,
+) -> StreamingQuery:
+    """Commit the ``consequences`` of the first crossings that each batch moves, together with those crossings."""
+    thresholds = rules.thresholds
 
-    return start_stream(store, "outbox", _crossings(polls, rules), update, every)
+    def candidates(batch: DataFrame) -> DataFrame:
+        return decisive_polls(first_crossings(polls_in_time(batch, rules.time_zone), thresholds), thresholds)
 
+    def merge(found: DataFrame) -> None:
+        moved = materialize(moved_crossings(store.lookup(memory, Keys(found, "product_id")), found, thresholds))
+        if not moved.isEmpty():
+            store.commit(supersede(memory, decisive_polls(moved, thresholds)), *consequences(moved))
 
-def _ledger_entries(store: TableStore, alerts: DataFrame) -> DataFrame:
-    """All that the ledger is to hold for the alerts' products: what others entered, and the alerts as they stand."""
-    ledger = store.read(NOTIFICATIONS)
-    streamed = among(store.read(STREAMED_ENTRIES), "product_id", alerts).selectExpr("*", "true AS is_streamed")
-    wanted = alerts.selectExpr("product_id", "votes_count AS num_votes", "true AS is_wanted")
-    kept = materialize(
-        among(ledger, "product_id", alerts)
-        .join(streamed, NOTIFICATIONS.columns, "left")
-        .join(wanted, list(LEDGER_ENTRY), "left")
-        .where("is_streamed IS NULL OR is_wanted")
-    )
-    missing = wanted.join(kept, list(LEDGER_ENTRY), "left_anti").withColumn("is_streamed", F.lit(True))
-    return kept.unionByName(assign_serial_ids(missing, ledger, "notification_id", LEDGER_ENTRY)).drop("is_wanted")
+    return start_stream(store, name, polls, merge, every, condense=candidates)
 
 
-def _crossings(polls: DataFrame, rules: AlertRules) -> DataFrame:
-    return first_crossings(polls_in_time(polls, rules.time_zone), rules.thresholds)
+def _revisions(store: TableStore, crossings: DataFrame, products: Keys, sent: DataFrame, rules: AlertRules) -> DataFrame:
+    """Per product and ``tier`` where they differ: the open entry's ``num_votes`` and the replay's ``votes_count``.
+
+    The first is null for a new alert, and the second for a withdrawn one.
+    """
+    streamed = store.lookup(STREAMED_ENTRIES, products)
+    by_others = store.lookup(NOTIFICATIONS, products).join(streamed, "notification_id", "left_anti")
+    final = by_others.select("product_id", "num_votes").union(sent.select("product_id", "votes_count"))
+    marked = with_notified_votes(crossings, high_water(final))
+    still_open = (
+        streamed.join(marked.select("product_id", "notified_votes"), "product_id")
+        .where("num_votes > notified_votes")
+        .select(*streamed.columns, vote_tier("num_votes", rules.thresholds).alias("tier"))
+    )
+    alerts = replay_alerts(marked, rules.thresholds).select("product_id", "tier", "votes_count")
+    return still_open.join(alerts, ["product_id", "tier"], "full").where("NOT num_votes <=> votes_count")

@@ -1,32 +1,31 @@
 """Ingesting polls as they land."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from launchwatch.operators.joins import among, spread_join
-from launchwatch.operators.keyed import OBSERVED, earliest_per_key
-from launchwatch.plans.ingest import count_changes
-from launchwatch.session import materialize
+from launchwatch.operators.joins import spread_join
+from launchwatch.operators.keyed import earliest_per_key
+from launchwatch.plans.ingest import count_changes, newer_counts, to_be_listed
+from launchwatch.plans.snapshots import compact_answers
+from launchwatch.session import materialize, scratch_scope
+from launchwatch.sources.answers import REDIRECTS, Answers
+from launchwatch.sources.ranges import Keys
 from launchwatch.sources.store import TableStore, append, supersede
-from launchwatch.sources.tables import COUNT_SOURCES, LINK_LOOKUPS, PRODUCTS, Table
-from launchwatch.steps.ingest import identified, summarize_polls, with_newer_counts
+from launchwatch.sources.tables import COUNT_SOURCES, LINK_LOOKUPS, PRODUCTS, keyed_table
+from launchwatch.steps.ingest import as_relisted, identified, summarize_polls
 from launchwatch.steps.lookups import redirect_origins
 from launchwatch.streaming.runner import start_stream
 
 # The products that the stream itself inserted, and from which poll. Only these may be corrected by an earlier one.
-STREAMED_PRODUCTS = Table("streamed_products", COUNT_SOURCES.types, PRODUCTS.key)
+STREAMED_PRODUCTS = keyed_table("streamed_products", **COUNT_SOURCES.types)
 
-FIRST_SEEN = Table(
+FIRST_SEEN = keyed_table(
     "first_seen",
-    {
-        "product_id": "bigint",
-        "is_stored": "boolean",
-        "redirect_url": "string",
-        "answered": "boolean",
-        "product_url": "string",
-    },
-    PRODUCTS.key,
+    product_id="bigint",
+    is_stored="boolean",
+    redirect_url="string",
+    answered="boolean",
+    product_url="string",
 )
 
 
@@ -34,24 +33,16 @@ def start_ingest(store: TableStore, polls: DataFrame, every: str | None = None)
     """Fold polls into the product and count tables, with the same result as ingesting them all at once.
 
     A late, earlier poll corrects a streamed product's listing. Its site stays resolved unless the link changes.
+    The first batch writes the tables sorted by product, and each later one reads and writes only its own products.
     """
 
     def merge(summary: DataFrame) -> None:
-        tables = PRODUCTS, STREAMED_PRODUCTS, COUNT_SOURCES
-        stored, streamed, sources = (among(store.read(table), "product_id", summary) for table in tables)
-        stored = stored.selectExpr("product_id", "struct(redirect_url, product_url, url_attempted) AS site")
-        streamed = streamed.select("product_id", F.struct(*OBSERVED).alias("listed_from"))
-        compared = summary.join(stored, "product_id", "left").join(streamed, "product_id", "left")
-        compared = materialize(with_newer_counts(compared, sources))
-        listed = compared.where("site IS NULL OR first_poll < listed_from")
-        products = listed.withColumn("site", F.expr("if(site.redirect_url <=> listing.redirect_url, site, NULL)"))
-        products = products.selectExpr(
-            "product_id", "listing.*", "site.product_url", "site.url_attempted IS TRUE AS url_attempted"
-        )
+        ids = Keys(summary, "product_id")
+        listed = materialize(to_be_listed(store, summary, ids, provisional=STREAMED_PRODUCTS))
         store.commit(
-            supersede(PRODUCTS, products),
+            supersede(PRODUCTS, as_relisted(listed)),
             supersede(STREAMED_PRODUCTS, listed.select("product_id", "first_poll.*")),
-            *count_changes(compared),
+            *count_changes(newer_counts(store, summary, ids)),
         )
 
     return start_stream(store, "ingest", polls, merge, every, condense=summarize_polls)
@@ -61,20 +52,24 @@ def start_first_seen(store: TableStore, polls: DataFrame, every: str | None = No
     """Append each product whose site is not resolved to ``first_seen`` once, with what its redirect leads to.
 
     The table itself remembers which products were passed on. A streaming ``dropDuplicates`` would do that too,
-    but it sends every poll of a pinned product to the same task.
+    but it sends every poll of a pinned product to the same task. The redirects that have landed are compacted at
+    the start. A batch then finds its links in that sorted snapshot, and filters the scan of later files by them.
     """
+    with scratch_scope(store.spark):
+        compact_answers(store, LINK_LOOKUPS)
 
     def first_arrivals(batch: DataFrame) -> DataFrame:
         return earliest_per_key(batch, PRODUCTS.key, ["redirect_url"], order=["seq"])
 
     def pass_on(arrived: DataFrame) -> None:
-        passed, stored = (among(store.read(table), "product_id", arrived) for table in (FIRST_SEEN, PRODUCTS))
+        ids = Keys(arrived, "product_id")
+        passed, stored = (store.lookup(table, ids) for table in (FIRST_SEEN, PRODUCTS))
         unseen = materialize(
             arrived.join(passed, "product_id", "left_anti")
             .join(stored.select("product_id", "url_attempted"), "product_id", "left")
             .where("url_attempted IS NOT TRUE")
         )
-        asked = among(store.read(LINK_LOOKUPS), "request_url", unseen, "redirect_url")
+        asked = Answers(store).of(REDIRECTS)(Keys(unseen, "redirect_url"))
         answers = redirect_origins(asked).selectExpr("*", "true AS answered")
         resolved = spread_join(unseen, answers, "redirect_url", "left").selectExpr(
             "product_id",

@@ -8,19 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from launchwatch.functions.text import mail_addresses
 from launchwatch.functions.urls import social_handle
-from launchwatch.operators.joins import among, spread_join
+from launchwatch.operators.joins import spread_join
 from launchwatch.operators.keyed import OBSERVED, latest_per_key
 from launchwatch.rules import SOCIAL_HOST
 from launchwatch.session import materialize
+from launchwatch.sources.ranges import Keys
 from launchwatch.sources.responses import usable_documents
 from launchwatch.sources.store import TableStore, append, supersede
-from launchwatch.sources.tables import STAKEHOLDERS, Table
+from launchwatch.sources.tables import STAKEHOLDERS, Table, keyed_table
 from launchwatch.streaming.runner import first_deliveries, start_stream
 
 # The response that each person's profile came from, so that an older one that lands late cannot overwrite it.
-PROFILE_REFRESHES = Table(
-    "profile_refreshes", {"user_id": "bigint", "refreshed_at": "timestamp", "seq": "bigint"}, ("user_id",)
-)
+PROFILE_REFRESHES = keyed_table("profile_refreshes", user_id="bigint", refreshed_at="timestamp", seq="bigint")
 MAILING_LIST = Table(
     "mailing_list",
     {"address": "string", "submissions": "bigint", "first_signup": "timestamp", "last_signup": "timestamp"},
@@ -40,13 +39,14 @@ def start_profile_refresh(
         return profiles.toDF(*PROFILE_REFRESHES.columns, "doc", "handle")
 
     def merge(profiles: DataFrame) -> None:
-        applied = among(store.read(PROFILE_REFRESHES), "user_id", profiles)
+        ids = Keys(profiles, "user_id")
+        applied, stored = (store.lookup(table, ids, by="user_id") for table in (PROFILE_REFRESHES, STAKEHOLDERS))
         newer = materialize(
             profiles.join(applied.selectExpr("user_id", "struct(refreshed_at, seq) AS applied"), "user_id", "left")
             .where("applied IS NULL OR applied < struct(refreshed_at, seq)")
             .drop("applied")
         )
-        rows = spread_join(store.read(STAKEHOLDERS).drop("doc", "handle"), newer.drop("refreshed_at", "seq"), "user_id")
+        rows = spread_join(stored.drop("doc", "handle"), newer.drop("refreshed_at", "seq"), "user_id")
         store.commit(supersede(STAKEHOLDERS, rows), supersede(PROFILE_REFRESHES, newer.drop("doc", "handle")))
 
     return start_stream(store, "profile_refresh", responses, merge, every, condense=latest_profiles)

@@ -1,9 +1,8 @@
 """Reading landed files as streams, and running a stream into a ``TableStore``.
 
 Deliveries can be late by any amount and must still count, so no stream sets a watermark. Each reduces its input
-to something that does not depend on the order of arrival instead. The alert streams keep three polls' times and
-votes per popular product as a streaming aggregate. All others keep nothing in Spark's state store: they compare
-each batch with written tables, of which they take only the rows for the batch's keys.
+to something that does not depend on the order of arrival instead. None keeps anything in Spark's state store: they
+compare each batch with written tables, of which they take only the rows for the batch's keys.
 
 A batch's tables are written in one commit and applying a batch twice changes nothing, so a stream can be stopped
 at any moment.

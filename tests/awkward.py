@@ -168,6 +168,7 @@ class _Maker:
             "product_id": self.sometimes(self.skewed(PRODUCT_IDS)),
             "tier": self.pick([None, 50, 100, 200]),
             "handle": self.pick(HANDLES),
+            "message": ("hello", "hi", "", "hey", None)[message_id % 5],
             "send_at": self.sometimes(self.instant()),
             "sent_at": self.pick([None, self.instant()]),
         }

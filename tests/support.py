@@ -3,7 +3,9 @@
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -68,6 +70,36 @@ def write_input(folder: Path, **rows: Iterable[tuple | Mapping]) -> str:
     return str(folder)
 
 
+class Landing:
+    """An input folder with the given stored tables, in which each delivery lands as a further file."""
+
+    def __init__(self, spark: SparkSession, folder: Path, **stored: Iterable[tuple | Mapping]) -> None:
+        self.folder, self._spark, self._numbers = folder, spark, count()
+        for table in INPUT_TABLES:
+            path = folder / f"{table.name}.parquet"
+            write_rows(path / "empty.parquet" if table.landed else path, table, stored.get(table.name, []))
+
+    def deliver(self, table: tables.Table, *rows: tuple | Mapping) -> None:
+        """Land rows as one file."""
+        write_rows(self.folder / f"{table.name}.parquet" / f"{next(self._numbers):04}.parquet", table, rows)
+
+    def spoil(self, *of: tables.Table) -> None:
+        """Overwrite the files landed so far with zeros, keeping sizes and times, so that opening one fails a job."""
+        for file in (file for table in of for file in (self.folder / f"{table.name}.parquet").iterdir()):
+            before = file.stat()
+            file.write_bytes(bytes(before.st_size))
+            os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    def store(self, name: str = "out") -> TableStore:
+        """The folder's tables, with the output folder of this name."""
+        return TableStore(self._spark, str(self.folder), str(self.folder / name))
+
+
+def commits(store: TableStore) -> int:
+    """The number of commits in the output folder."""
+    return len(store.output.find("commits/0*"))
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each input table."""
     connection = duckdb.connect()
@@ -101,6 +133,21 @@ def snapshot(store: TableStore, *of: tables.Table) -> dict[str, Counter]:
     return {table.name: bag(store.read(table)) for table in of or tables.APPLICATION_TABLES}
 
 
+@contextmanager
+def stopped_after(store: TableStore, commits: int):
+    """Let the job write everything for one more commit than given, and stop it just before that takes effect."""
+    rename, made = store.output.rename, count()
+
+    def rename_or_stop(old, new):
+        if next(made) == commits:
+            raise KeyboardInterrupt
+        rename(old, new)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(store.output, "rename", rename_or_stop)
+        yield
+
+
 def _arrow(schema: str, rows: Iterable[tuple | Mapping]) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     records = [row if isinstance(row, Mapping) else dict(zip(arrow_schema.names, row, strict=True)) for row in rows]

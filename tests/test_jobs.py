@@ -4,7 +4,6 @@ The products, people and broken files here are made up for the tests.
 """
 
 import json
-from contextlib import contextmanager
 from datetime import date, timedelta
 from itertools import count
 from pathlib import Path
@@ -14,28 +13,42 @@ import pytest
 from launchwatch.plans import ingest
 from launchwatch.plans.alerts import run_alerts
 from launchwatch.plans.cycle import IntegrityError, check_integrity, run_cycle
-from launchwatch.plans.enrich import run_stakeholder_backlog, run_stakeholder_refresh
-from launchwatch.plans.upkeep import COMPACTED, run_compaction
+from launchwatch.plans.enrich import run_stakeholder_backlog
+from launchwatch.plans.refresh import run_stakeholder_refresh
+from launchwatch.plans.upkeep import run_compaction
+from launchwatch.queries.alerts import cold_start_job
 from launchwatch.queries.base import DEFAULT_AS_OF
 from launchwatch.rules import AlertRules
+from launchwatch.sources.answers import ROLE_LISTS
 from launchwatch.sources.feed_files import land_feed_pages
 from launchwatch.sources.store import TableStore, replace
 from launchwatch.sources.tables import (
     API_RESPONSES,
     COMPANIES,
     COMPANY_ROLES,
+    MESSAGE_KEY,
     NOTIFICATIONS,
-    OUTBOX,
     POST_POLLS,
     PRODUCT_COUNTS,
     PRODUCT_LINKS,
     PRODUCTS,
+    QUEUED_MESSAGES,
     STAKEHOLDERS,
 )
 from launchwatch.steps.alerts import alerts_due, keep_due, product_board
 from launchwatch.steps.stakeholders import SEAT, upsert_stakeholders
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_statement, assert_rows, at, bag, frame, snapshot, write_input, write_rows
+from tests.support import (
+    assert_matches_statement,
+    assert_rows,
+    at,
+    bag,
+    frame,
+    snapshot,
+    stopped_after,
+    write_input,
+    write_rows,
+)
 
 ACME = json.dumps({"id": 7, "company_url": "http://www.acme.example/about"})
 
@@ -93,21 +106,6 @@ def new_store(spark, tmp_path):
     return lambda input_dir: TableStore(spark, input_dir, str(tmp_path / f"out-{next(numbers)}"))
 
 
-@contextmanager
-def stopped_after(store, commits):
-    """Let the job write everything for one more commit than given, and stop it just before that takes effect."""
-    rename, made = store.output.rename, count()
-
-    def rename_or_stop(old, new):
-        if next(made) == commits:
-            raise KeyboardInterrupt
-        rename(old, new)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(store.output, "rename", rename_or_stop)
-        yield
-
-
 def test_a_launch_day_from_polls_to_messages(new_store, launch_day):
     store = new_store(launch_day)
     run_cycle(store, DEFAULT_AS_OF)
@@ -118,14 +116,21 @@ def test_a_launch_day_from_polls_to_messages(new_store, launch_day):
     assert_rows(store.read(PRODUCT_LINKS), [(1, 1, 7), (2, 2, 7), (3, 3, None), (4, 4, None)])
     assert_rows(store.read(STAKEHOLDERS).drop("doc"), [(1, 7, 1, "ann"), (2, 7, 2, "bob")])
     assert_rows(store.read(NOTIFICATIONS), [(1, 1, 101), (2, 2, 60), (3, 3, 250)])
-    outbox = store.read(OUTBOX)
+    outbox = store.read(QUEUED_MESSAGES)
     slots = [DEFAULT_AS_OF + timedelta(seconds=seconds) for seconds in (10, 20)]
-    assert_rows(outbox.select(*OUTBOX.key, "send_at"), [(1, 100, "ann", slots[0]), (1, 100, "bob", slots[1])])
+    assert_rows(outbox.select(*MESSAGE_KEY, "send_at"), [(1, 100, "ann", slots[0]), (1, 100, "bob", slots[1])])
     for row in outbox.collect():
         assert row.message.startswith(f"@{row.handle} ")
         assert "A$&B" in row.message and "https://s.example/1" in row.message
 
 
+def test_a_cold_start_takes_nothing_over_from_a_cycle_that_ran_in_place(spark, launch_day):
+    run_cycle(TableStore(spark, launch_day, launch_day), DEFAULT_AS_OF)
+    slots = {"ann": DEFAULT_AS_OF + timedelta(seconds=10), "bob": DEFAULT_AS_OF + timedelta(seconds=20)}
+    expected = [(1, 100, handle, 7, 1, 101, "https://s.example/1", slot) for handle, slot in slots.items()]
+    assert_rows(cold_start_job(spark, launch_day), expected)
+
+
 def test_a_cycle_stopped_in_every_job_and_then_repeated_ends_like_a_single_run(new_store, awkward_dir):
     inputs = {path: path.read_bytes() for path in Path(awkward_dir).iterdir()}
     straight, stopped = new_store(awkward_dir), new_store(awkward_dir)
@@ -184,17 +189,17 @@ def test_two_alert_runs_never_share_a_send_slot(spark, new_store, launch_day):
     store.commit(replace(PRODUCT_COUNTS, frame(spark, PRODUCT_COUNTS.schema, [(1, 0, 201)])))
     run_alerts(store, DEFAULT_AS_OF + timedelta(seconds=10))
     slots = [(tier, DEFAULT_AS_OF + timedelta(seconds=10 * slot)) for slot, tier in enumerate([100, 100, 200, 200], 1)]
-    assert_rows(store.read(OUTBOX).select("tier", "send_at"), slots)
+    assert_rows(store.read(QUEUED_MESSAGES).select("tier", "send_at"), slots)
 
 
 def test_the_outbox_takes_no_message_twice_even_if_the_ledger_is_lost(spark, new_store, awkward_dir):
     store = new_store(awkward_dir)
     ledger = store.read(NOTIFICATIONS)
     run_alerts(store, DEFAULT_AS_OF)
-    sent = bag(store.read(OUTBOX))
+    sent = bag(store.read(QUEUED_MESSAGES))
     store.commit(replace(NOTIFICATIONS, ledger))
     run_alerts(store, DEFAULT_AS_OF + timedelta(hours=1))
-    assert sent and bag(store.read(OUTBOX)) == sent
+    assert sent and bag(store.read(QUEUED_MESSAGES)) == sent
 
 
 def test_due_tiers(spark):
@@ -280,7 +285,7 @@ def test_stakeholders_are_merged_per_person_or_per_company(spark, key, expected)
 def test_compaction_keeps_nested_values(new_store, awkward_dir):
     store = new_store(awkward_dir)
     run_compaction(store)
-    kept = bag(store.read(COMPACTED["roles"]).drop("superseded"))
+    kept = bag(store.read(ROLE_LISTS.snapshot).drop("superseded"))
     assert kept and kept <= bag(store.read(COMPANY_ROLES))
 
 

@@ -163,8 +163,9 @@ def test_similar_names_finds_exactly_the_similar_pairs(spark, threshold, width):
     assert_rows(similar_names(*sides, "one", "other", threshold, width).select("i", "j", "similarity"), expected)
 
 
-def test_a_key_that_is_hot_on_both_sides_is_paired_up_evenly(spark, settings):
-    settings(**{"spark.sql.autoBroadcastJoinThreshold": "-1"})
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_key_that_is_hot_on_both_sides_is_paired_up_evenly(spark, settings, broadcast_limit):
+    settings(**{"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id > 1 THEN id END AS company"
     left, right = (spark.range(6000).selectExpr(f"id AS {name}", key) for name in ("product", "person"))
     figures = F.count("*"), F.expr("bit_xor(xxhash64(product, person))")

@@ -15,7 +15,14 @@ from launchwatch.sources.poll_archive import archive_polls, read_archive, read_d
 from launchwatch.sources.responses import feed_posts, usable_documents
 from launchwatch.sources.signup_log import append_signups, read_signup_log
 from launchwatch.sources.store import TableStore, append, replace, supersede
-from launchwatch.sources.tables import API_RESPONSES, COMPANIES, OUTBOX, POST_POLLS, SIGNUPS, STAKEHOLDER_ATTEMPTS
+from launchwatch.sources.tables import (
+    API_RESPONSES,
+    COMPANIES,
+    COUNT_SOURCES,
+    POST_POLLS,
+    SIGNUPS,
+    STAKEHOLDER_ATTEMPTS,
+)
 from tests.support import assert_rows, at, bag, frame, write_input
 
 
@@ -29,9 +36,9 @@ def companies(spark, *rows):
 
 
 def test_a_stored_table_that_was_never_written_is_empty(store):
-    outbox = store.read(OUTBOX)
-    assert outbox.dtypes == list(OUTBOX.types.items())
-    assert outbox.count() == 0
+    sources = store.read(COUNT_SOURCES)
+    assert sources.dtypes == list(COUNT_SOURCES.types.items())
+    assert sources.count() == 0
 
 
 def test_a_missing_landed_table_is_an_error(spark, tmp_path):
@@ -54,7 +61,7 @@ def test_partial_writes_add_up_until_they_are_consolidated(spark, store):
         assert_rows(store.read(COMPANIES), expected.items())
     assert len(store.output.find("commits/*/companies.whole")) == 1
     for _ in range(2):
-        store.consolidate([COMPANIES, OUTBOX])
+        store.consolidate([COMPANIES, COUNT_SOURCES])
         assert_rows(store.read(COMPANIES), expected.items())
         assert store.superseded_folders() == store.output.find("commits/0000000[1-6]/*")
 

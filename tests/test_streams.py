@@ -23,9 +23,11 @@ from launchwatch.sources.tables import (
     POST_POLLS,
     PRODUCT_COUNTS,
     PRODUCTS,
+    QUEUED_MESSAGES,
     SIGNUPS,
 )
 from launchwatch.steps.alerts import first_crossings, replay_alerts
+from launchwatch.steps.outbox import MESSAGE_CONTENT
 from launchwatch.streaming import activity, alerts, ingest, people
 from launchwatch.streaming.runner import read_stream, replay, start_stream
 from tests.awkward import awkward_tables
@@ -82,14 +84,14 @@ def ingested(store):
     return with_counts.select("product_id", "is_new", "product_name", "created_at", "redirect_url", *COUNTS)
 
 
-def reading(table):
-    return lambda store: store.read(table)
+def reading(table, *columns):
+    return lambda store: store.read(table).select(*columns or table.columns)
 
 
 STREAMS = {
     "stream_ingest": (ingest.start_ingest, [POST_POLLS], ingested),
     "stream_alerts": (alerts.start_alerts, [POST_POLLS], reading(alerts.LIVE_ALERTS)),
-    "stream_outbox": (alerts.start_outbox, [POST_POLLS], reading(alerts.LIVE_OUTBOX)),
+    "stream_outbox": (alerts.start_outbox, [POST_POLLS], reading(QUEUED_MESSAGES, *MESSAGE_CONTENT)),
     "stream_trending": (activity.start_trending, [POST_POLLS], activity.trending),
     "stream_poll_sessions": (activity.start_sessions, [POST_POLLS], reading(activity.POLL_SESSIONS)),
     "stream_redirect_latency": (
@@ -199,12 +201,22 @@ def test_a_late_poll_withdraws_a_tier_and_its_messages(spark, tmp_path):
     ]
     for turn, (polls, messages) in enumerate(deliveries):
         stream.deliver(polls, crash=turn == 1)
-        assert_rows(stream.store.read(alerts.LIVE_OUTBOX).select("tier", "votes_count"), messages)
+        assert_rows(stream.store.read(QUEUED_MESSAGES).select("tier", "votes_count"), messages)
         ledger = stream.store.read(NOTIFICATIONS)
         assert_rows(ledger.drop("notification_id"), [(3, 60), (2, 70), *((1, votes) for _, votes in messages)])
     assert_rows(ledger, [(40, 3, 60), (42, 2, 70), (44, 1, 60), (45, 1, 150)])
 
 
+def test_many_days_leave_no_state_and_a_poll_of_the_first_still_counts(spark, empty_dir, tmp_path):
+    stream = Deliveries(spark, empty_dir, tmp_path, alerts.start_alerts, POST_POLLS)
+    stream.deliver([poll(day, 24 * day + 5, 150, day) | {"created_at": at(24 * day + 2)} for day in range(200)])
+    stream.deliver([poll(900, 3, 60, product_id=0), poll(901, 6, 160, product_id=0)])
+    raised = stream.store.read(alerts.LIVE_ALERTS).select("product_id", "tier", "votes_count")
+    assert_rows(raised, [(0, 50, 60), *((day, 100, 150) for day in range(200))])
+    assert spark.read.parquet(*stream.store.output.find("commits/00000002/alert_crossings.*")).count() == 2
+    assert not stream.store.output.holds("streams/alerts/state")
+
+
 def test_the_ledger_does_not_depend_on_batch_cuts_or_crashes(spark, awkward_dir, tmp_path):
     polls = awkward_tables()["post_polls"]
     whole, cut = (Deliveries(spark, awkward_dir, tmp_path / name, alerts.start_outbox, POST_POLLS) for name in "ab")
