@@ -13,6 +13,10 @@ class Folder:
         self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._parse(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path in full, with the file system on which Spark would look for it."""
+        return self._files.makeQualified(self._parse(self.path)).toString()
+
     def exists(self) -> bool:
         """Whether the path is there and is a folder."""
         return self._files.isDirectory(self._parse(self.path))
