@@ -25,11 +25,11 @@ _log = logging.getLogger(__name__)
 # A word's neighbours are hashed into a vector of this length, however many words there are.
 _DIMENSIONS = 512
 
-# A rarer word is a brand, and one in a greater share of all launches says nothing about their category.
+# A rarer word is a brand.
 _MIN_USES = 5
-_MAX_WORD_SHARE = 0.15
 
-# Two words belong together if they stand this close in this many launches, and this much more often than by chance.
+# Two words belong together if they stand this close in this many launches, and if one is this much more likely there
+# than in the launches without the other. That ratio can be high even for the words of a very large category.
 _NEIGHBOURS = 4
 _MIN_MEETINGS = 2
 _MIN_LIFT = 2.5
@@ -94,13 +94,13 @@ def assign_topics(texts: DataFrame, word_topics: DataFrame) -> DataFrame:
     return texts.select("product_id").join(chosen, "product_id", "left").fillna(0, ["topic_id"])
 
 
-def _vocabulary(texts: DataFrame, launches: int) -> DataFrame:
+def _vocabulary(texts: DataFrame) -> DataFrame:
     """All words that could name a category, with their number of ``uses``."""
     return (
         texts.selectExpr("explode(array_distinct(words)) AS word")
         .groupBy("word")
         .agg(F.expr("count(*) AS uses"))
-        .where(f"uses BETWEEN {_MIN_USES} AND {_MAX_WORD_SHARE * launches}D")
+        .where(f"uses >= {_MIN_USES}")
         .where(~F.col("word").rlike(rf"^(\d+|{'|'.join(StopWordsRemover.loadDefaultStopWords('english'))})$"))
     )
 
@@ -108,7 +108,7 @@ def _vocabulary(texts: DataFrame, launches: int) -> DataFrame:
 def _meetings(texts: DataFrame) -> DataFrame:
     """The words that meet more often than by chance, with the ``surprise`` of it as a Poisson log-likelihood ratio."""
     launches = texts.count()
-    vocabulary = materialize(_vocabulary(texts, launches))
+    vocabulary = materialize(_vocabulary(texts))
     pairs = (
         texts.selectExpr("array_distinct(words) AS words")
         .selectExpr("words", "posexplode(words) AS (at, one)")
@@ -121,7 +121,7 @@ def _meetings(texts: DataFrame) -> DataFrame:
     return (
         spread_join(spread_join(pairs, vocabulary, "word"), vocabulary.toDF("neighbour", "neighbour_uses"), "neighbour")
         .withColumn("chance", F.expr(f"uses / {launches} * neighbour_uses"))
-        .where(f"met >= {_MIN_LIFT} * chance")
+        .where(f"met > chance AND met / uses * ({launches} - uses) >= {_MIN_LIFT} * (neighbour_uses - met)")
         .withColumn("surprise", F.expr("met * ln(met / chance) - met + chance"))
     )
 
