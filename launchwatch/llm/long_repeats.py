@@ -7,7 +7,8 @@ No task can index a whole corpus, so it is dealt into many small indexes in a wa
 2. Each repeated anchor has a *home*: one stretch of one document in which it occurs. Neighbouring strings with the
    same home form a *passage*, so a home gathers the variants of one piece of text. Such repetitive collections
    are what a run-length index is small for.
-3. Each home's distinct passages are indexed, and their matching statistics mark the long matches byte by byte.
+3. Each home's passages are indexed and streamed against their index, and the matching statistics mark the long
+   matches byte by byte. Of equal passages two are indexed, and the further ones take over the marks.
 
 Boilerplate in very many different surroundings would crowd one home. The passages of such a home go through the
 steps again with the whole string as its anchor and tiny homes, each of which can have only a few distinct passages.
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchwatch.llm.arrays import RollingHash, changes, chunks, flat_bytes
+from launchwatch.llm.arrays import RollingHash, changes, chunks, flat_bytes, runs
 from launchwatch.llm.corpus import join_texts, one_per_id, settle, text_bytes, texts, with_computed
 from launchwatch.llm.repeats import occurrences, repeated_keys
 from launchwatch.llm.run_index import RunIndex
@@ -44,7 +45,7 @@ def remove_long_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     remaining bytes, as binary because a cut may fall inside a character.
 
     A null or empty text has no bytes, and a short one is kept whole. Rows without an id are left out, and rows
-    that share one count once.
+    that share one count once. A very long text is scanned in pieces and cut into passages, so no index holds it whole.
     """
     docs = one_per_id(texts(docs))
 
@@ -63,22 +64,23 @@ def long_repeat_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     """Byte spans (``doc_id``, ``start``, ``end``), not yet merged, that cover exactly the repeated strings."""
     if min_bytes < 1:
         raise ValueError("a repeat needs at least one byte")
-    copied, distinct = _collapse(_passages(docs, min_bytes, min_bytes - min_bytes // 5, _WIDE_HOME))
+    later, distinct = _collapse(_passages(docs, min_bytes, min_bytes - min_bytes // 5, _WIDE_HOME))
     sizes = distinct.groupBy("home").agg(F.expr("sum(end - start) AS size"))
     crowded = settle(sizes.where(F.col("size") > CROWDED_BYTES))
-    found = copied.union(_matches(spread_join(distinct, crowded, "home", "left_anti"), min_bytes))
+    found = _matches(spread_join(distinct, crowded, "home", "left_anti"), min_bytes)
     if not crowded.isEmpty():
         found = found.union(_crowded_matches(spread_join(distinct, crowded, "home", "left_semi"), min_bytes))
-    return settle(found)
+    return _in_all_copies(found, later)
 
 
 def _crowded_matches(passages: DataFrame, min_bytes: int) -> DataFrame:
     """The long matches among passages, which for this purpose are documents of their own."""
+    passages = passages.selectExpr("doc_id", "start", "explode(array_repeat(text, if(twice, 2, 1))) AS text")
     numbered = settle(passages.withColumn("number", F.monotonically_increasing_id()))
     as_docs = numbered.selectExpr("number AS doc_id", "text")
-    copied, distinct = _collapse(_passages(as_docs, min_bytes, min_bytes, _NARROW_HOME))
-    found = copied.union(_matches(distinct, min_bytes)).toDF("number", "low", "high")
-    return found.join(numbered, "number").selectExpr("doc_id", "start + low AS start", "start + high AS end")
+    later, distinct = _collapse(_passages(as_docs, min_bytes, min_bytes, _NARROW_HOME))
+    found = _in_all_copies(_matches(distinct, min_bytes), later).toDF("number", "low", "high")
+    return found.join(numbered, "number").select("doc_id", "start", "low", "high")
 
 
 def _passages(docs: DataFrame, min_bytes: int, anchor_bytes: int, home_bytes: int) -> DataFrame:
@@ -131,33 +133,42 @@ def _anchor_runs(
 
 
 def _collapse(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The spans of passages that have an exact copy in their home, and one of each home's distinct passages."""
+    """Where each passage lies that equals a ``first`` one of its home, and the others, to be indexed ``twice`` if so."""
     passages = settle(passages.withColumn("digest", F.unhex(F.sha2("text", 256))))
     first = F.expr("min(struct(doc_id, start)) AS first")
     copies = passages.groupBy("home", "digest").agg(F.count("*").alias("copies"), first).where("copies > 1")
-    copied = settle(spread_join(passages.drop("text"), copies, ["home", "digest"]).drop("digest", "copies"))
-    later = copied.where("struct(doc_id, start) != first")
-    distinct = join_texts(passages, later, ["home", "doc_id", "start"], "left_anti").drop("digest")
-    return copied.select("doc_id", "start", "end"), distinct
+    copied = settle(spread_join(passages, copies, ["home", "digest"]).select("doc_id", "start", "first"))
+    is_later = "struct(doc_id, start) != first"
+    distinct = join_texts(passages, copied, ["doc_id", "start"], "left").where(f"({is_later}) IS NOT TRUE")
+    return copied.where(is_later), distinct.selectExpr("home", "doc_id", "start", "end", "text", "first IS NOT NULL twice")
+
+
+def _in_all_copies(marks: DataFrame, later: DataFrame) -> DataFrame:
+    """Marks within passages as spans of their documents, and of those that hold ``later`` copies of the passages."""
+    marks = settle(marks)
+    copied = spread_join(later, marks.selectExpr("struct(doc_id, start) AS first", "low", "high"), "first").drop("first")
+    return marks.unionByName(copied).selectExpr("doc_id", "start + low AS start", "start + high AS end")
 
 
 def _matches(passages: DataFrame, min_bytes: int) -> DataFrame:
-    """The spans of the long matches within each home. Some may be found between homes too, and are just as true."""
-    indexes = (passages.agg(F.expr("sum(end - start)")).first()[0] or 0) // INDEX_BYTES + 1
+    """The long matches, from ``low`` to ``high`` in each passage. Some may be between homes, and are just as true."""
+    indexes = (passages.agg(F.expr("sum((end - start) * if(twice, 2, 1))")).first()[0] or 0) // INDEX_BYTES + 1
 
     def mark(shard: pa.Table) -> pa.Table:
-        data, offsets = flat_bytes(shard["text"].combine_chunks())
+        values = shard["text"].combine_chunks()
+        data, offsets = flat_bytes(pa.concat_arrays([values, values.filter(shard["twice"].combine_chunks())]))
         text = np.insert(data, offsets[1:], _SEPARATOR)
-        offsets = offsets + np.arange(len(offsets))
-        reach = np.arange(len(text)) + RunIndex.build(text).matching_statistics(text)
-        reach = np.minimum(reach, np.repeat(offsets[1:] - 1, np.diff(offsets)))
-        start = np.flatnonzero(changes(reach) & (reach - np.arange(len(text)) >= min_bytes))
-        row = np.searchsorted(offsets, start, side="right") - 1
-        shift = shard["start"].to_numpy()[row] - offsets[row]
-        start, end = (start + shift).astype(np.int32), (reach[start] + shift).astype(np.int32)
-        return pa.table({"doc_id": shard["doc_id"].to_numpy()[row], "start": start, "end": end})
-
-    shards = passages.select(F.pmod("home", F.lit(indexes)).alias("shard"), "doc_id", "start", "text")
+        is_long = RunIndex.build(text, min_bytes).matching_statistics(text) >= min_bytes
+
+        offsets = (offsets + np.arange(len(offsets)))[: len(shard) + 1]
+        room = np.repeat(offsets[1:] - 1, np.diff(offsets)) - np.arange(offsets[-1])
+        first, count = runs(is_long[: offsets[-1]] & (room >= min_bytes), offsets)
+        row = np.searchsorted(offsets, first, side="right") - 1
+        low, high = (np.int32(each - offsets[row]) for each in (first, first + count - 1 + min_bytes))
+        return pa.table({"doc_id": shard["doc_id"].take(row), "start": shard["start"].take(row), "low": low, "high": high})
+
+    shards = passages.select(F.pmod("home", F.lit(indexes)).alias("shard"), "doc_id", "start", "text", "twice")
     # Indexing costs far more per byte than Spark assumes when it sizes tasks.
     tasks = max(indexes // 64, passages.sparkSession.sparkContext.defaultParallelism)
-    return shards.repartition(tasks, "shard").groupBy("shard").applyInArrow(mark, "doc_id long, start int, end int")
+    grouped = shards.repartition(tasks, "shard").groupBy("shard")
+    return grouped.applyInArrow(mark, "doc_id long, start int, low int, high int")

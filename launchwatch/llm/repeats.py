@@ -3,22 +3,29 @@
 Most such hashes are unique, so a Spark row for each would cost several times the corpus. Instead each task packs
 its occurrences into one compressed block per hash bucket, Spark groups the blocks by bucket, and only the
 occurrences that prove to be repeated become rows.
+
+Blocks pay off only while each holds many occurrences. So beyond ``FAN_OUT`` buckets they travel in two hops: first to
+a range of buckets, and from there to the bucket itself.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from launchwatch.llm.arrays import changes, mix
 
 # An occurrence of ``key`` in a document. What ``start`` and ``length`` measure is up to the caller.
 _OCCURRENCE = np.dtype([("key", "u8"), ("doc_id", "i8"), ("start", "i4"), ("length", "i4"), ("state", "u1")])
+_RELAYED = np.dtype([("found", _OCCURRENCE), ("place", "u4")])
 _ALONE, _FIRST, _LATER = range(3)
 
 # Occurrences that a task holds at a time, before and after the shuffle.
 _HELD, _PER_BUCKET = 1 << 20, 1 << 18
+FAN_OUT = 1 << 13
 
 Occurrences = tuple[np.ndarray, np.ndarray]
 
@@ -45,6 +52,7 @@ def repeated_keys(
     so a key that is everywhere does not crowd its bucket.
     """
     buckets = max(expected // _PER_BUCKET + 1, 4 * rows.sparkSession.sparkContext.defaultParallelism)
+    width = 1 if buckets <= FAN_OUT else math.isqrt(buckets) + 1
 
     def deal(batches):
         held, count = [], 0
@@ -52,21 +60,53 @@ def repeated_keys(
             held.append(part)
             count += len(part[0])
             if count >= _HELD:
-                yield _blocks(held, buckets)
+                yield _blocks(held, buckets, width)
                 held, count = [], 0
         if count:
-            yield _blocks(held, buckets)
+            yield _blocks(held, buckets, width)
+
+    blocks = rows.mapInArrow(deal, "bucket long, count long, block binary")
+    grouped = (blocks if width == 1 else _relayed(blocks, buckets, width)).groupBy("bucket")
+    return grouped.applyInArrow(_repeats_in_bucket, "key long, doc_id long, start int, length int, is_first boolean")
+
+
+def _relayed(blocks: DataFrame, buckets: int, width: int) -> DataFrame:
+    """The blocks of ranges of ``width`` buckets, repacked by bucket. Any number of tasks may share a range."""
+
+    def repacked(held: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        ranges, counts, packed = zip(*held)
+        relayed = _unpack(counts, packed, _RELAYED)
+        return _pack(relayed["found"].copy(), np.repeat(ranges, counts) * width + relayed["place"])
+
+    def relay(batches):
+        held, count = [], 0
+        for block in (block for batch in batches for block in zip(*batch.to_pydict().values())):
+            held.append(block)
+            if (count := count + block[1]) >= _HELD:
+                yield repacked(held)
+                held, count = [], 0
+        if held:
+            yield repacked(held)
 
-    blocks = rows.mapInArrow(deal, "bucket long, count long, block binary").groupBy("bucket")
-    return blocks.applyInArrow(_repeats_in_bucket, "key long, doc_id long, start int, length int, is_first boolean")
+    lanes = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")) * width // buckets + 1
+    dealt = blocks.repartition("bucket", F.pmod(F.xxhash64("block"), F.lit(lanes)))
+    return dealt.sortWithinPartitions("bucket").mapInArrow(relay, blocks.schema)
 
 
-def _blocks(held: list[Occurrences], buckets: int) -> pa.RecordBatch:
+def _blocks(held: list[Occurrences], buckets: int, width: int = 1) -> pa.RecordBatch:
     found, route = map(np.concatenate, zip(*held))
     first, later = _repeats(found, np.arange(len(found)))
     found["state"][first], found["state"][later] = _FIRST, _LATER
     route[later] = mix(found["doc_id"][later] + (found["start"][later] >> 16))
     bucket = ((route >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+    if width == 1:
+        return _pack(found, bucket)
+    relayed = np.empty(len(found), _RELAYED)
+    relayed["found"], relayed["place"] = found, bucket % width
+    return _pack(relayed, bucket // width)
+
+
+def _pack(found: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(bucket, kind="stable")
     bucket, records = bucket[order], np.take(found.view(np.uint8).reshape(len(found), -1), order, axis=0)
     starts = np.flatnonzero(changes(bucket))
@@ -76,12 +116,16 @@ def _blocks(held: list[Occurrences], buckets: int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": bucket[starts].astype(np.int64), "count": list(map(len, parts)), "block": packed})
 
 
-def _repeats_in_bucket(blocks: pa.Table) -> pa.Table:
+def _unpack(counts: Iterable[int], blocks: Iterable[bytes], layout: np.dtype) -> np.ndarray:
     planes = [
-        np.frombuffer(pa.decompress(block, count * _OCCURRENCE.itemsize, "zstd"), np.uint8).reshape(-1, count)
-        for count, block in zip(blocks["count"].to_pylist(), blocks["block"].to_pylist())
+        np.frombuffer(pa.decompress(block, count * layout.itemsize, "zstd"), np.uint8).reshape(-1, count)
+        for count, block in zip(counts, blocks)
     ]
-    found = np.ascontiguousarray(np.hstack(planes).T).view(_OCCURRENCE).ravel()
+    return np.ascontiguousarray(np.hstack(planes).T).view(layout).ravel()
+
+
+def _repeats_in_bucket(blocks: pa.Table) -> pa.Table:
+    found = _unpack(blocks["count"].to_pylist(), blocks["block"].to_pylist(), _OCCURRENCE)
     first, later = _repeats(found, np.flatnonzero(found["state"] != _LATER))
     found["state"][first], found["state"][later] = _FIRST, _LATER
     repeated = np.flatnonzero(found["state"] != _ALONE)

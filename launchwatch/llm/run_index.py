@@ -1,47 +1,81 @@
 """A run-length compressed Burrows-Wheeler transform with suffix samples at the ends of its runs (an r-index).
 
-See Gagie, Navarro and Prezza (JACM 2020), and Kärkkäinen, Manzini and Puglisi (CPM 2009) for the fact that only the
-matches at run ends have to be measured.
+See Gagie, Navarro and Prezza (JACM 2020) for the index, and Boucher et al. (DCC 2021) for streaming matching
+statistics against it.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from launchwatch.llm.arrays import changes, eight_bytes
+from launchwatch.llm.arrays import changes, eight_bytes, offsets_of
+
+# A text is streamed in lanes of this many bytes, which numpy advances side by side.
+_LANE_BYTES = 128
 
 
 @dataclass(frozen=True)
 class RunIndex:
-    """Per run of the transform: its byte, its length, and the text positions of its first and last suffix."""
+    """The transform of a text whose empty suffix is row 0, with match lengths known up to ``limit``.
+
+    Per run there are its byte in ``heads``, its length, and the text positions of its first and last suffix. A step
+    back through the text sends each run to consecutive rows. ``seams`` has, in the order of those rows, the common
+    prefix of each two runs' samples where they come to meet. ``lanes`` has, for every ``_LANE_BYTES``-th suffix from
+    the end, its row and its common prefixes with the rows above and below.
+    """
 
     heads: np.ndarray
     lengths: np.ndarray
     first_samples: np.ndarray
     last_samples: np.ndarray
+    seams: np.ndarray
+    lanes: np.ndarray
+    limit: int
 
     @classmethod
-    def build(cls, text: np.ndarray) -> "RunIndex":
+    def build(cls, text: np.ndarray, limit: int | None = None) -> "RunIndex":
         """Index non-empty bytes that do not end in a zero. The suffix that is the whole text has the head -1."""
-        suffixes = suffix_array(text)
+        size, limit = len(text), limit or len(text)
+        suffixes = np.insert(suffix_array(text), 0, size)
         transform = np.insert(text.astype(np.int16), 0, -1)[suffixes]
         firsts = np.flatnonzero(changes(transform))
-        lengths = np.diff(firsts, append=len(text))
-        return cls(transform[firsts], lengths, suffixes[firsts], suffixes[firsts + lengths - 1])
+        heads, lengths = transform[firsts], np.diff(firsts, append=size + 1)
+        samples = suffixes[firsts], suffixes[firsts + lengths - 1]
+
+        order = np.argsort(heads, kind="stable")
+        tops, bottoms = ((each[order] - 1) % (size + 1) for each in samples)
+        seams = np.pad(_common_prefix(text, bottoms[:-1], tops[1:], limit), 1)
+
+        rows = np.flatnonzero((size - suffixes) % _LANE_BYTES == 0)
+        rows = rows[np.argsort(-suffixes[rows])]
+        shared = (_common_prefix(text, suffixes[rows], suffixes.take(rows + by, mode="wrap"), limit) for by in (-1, 1))
+        numbers = lengths, *samples, seams, np.stack([rows, *shared])
+        return cls(heads, *(each.astype(np.int32) for each in numbers), limit)
 
     def matching_statistics(self, text: np.ndarray) -> np.ndarray:
         """For each position of the indexed text, the length of the longest string there that also starts elsewhere.
 
-        The best partner of a suffix is next to it in sorted order. Inside a run, neighbours are preceded by the
-        same byte, so their match is only the rest of one that began a byte earlier. Matches therefore begin where
-        two runs meet. Those are measured between the samples, and one pass along the text carries them forward.
+        The text is streamed backwards, and never compared with itself. Each byte is ranked among the runs of that
+        byte, which leads to the row of the next longer suffix (the LF step). A suffix's best partners are the rows
+        above and below. Inside a run they make the same step, so both matches grow by one. At an end of the run the
+        partner on that side becomes another run's sample, and the match is the seam between the two.
         """
-        above, below = self.last_samples[:-1], self.first_samples[1:]
-        common = _common_prefix(text, above, below)
-        reach = np.arange(len(text))
-        reach[above] += common
-        reach[below] = np.maximum(reach[below], below + common)
-        return np.maximum.accumulate(reach) - np.arange(len(text))
+        order = np.argsort(self.heads, kind="stable")
+        starts, targets = offsets_of(self.lengths)[order], offsets_of(self.lengths[order])
+        keys = self.heads[order].astype(np.int64) << 32 | starts
+
+        row, above, below = self.lanes
+        stream = np.zeros((len(row), _LANE_BYTES), np.int64)
+        stream.ravel()[: len(text)] = text[::-1]
+        longest = np.empty((_LANE_BYTES, len(row)), np.int32)
+        for step, byte in enumerate(stream.T << 32):
+            run = np.searchsorted(keys, byte | row, side="right") - 1
+            top = targets[run]
+            row = top + row - starts[run]
+            above = np.where(row > top, above + 1, self.seams[run])
+            below = np.where(row + 1 < targets[run + 1], below + 1, self.seams[run + 1])
+            np.maximum(above, below, out=longest[step])
+        return np.minimum(longest.T.ravel()[len(text) - 1 :: -1], self.limit)
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -74,10 +108,10 @@ def _sort_together(keys: np.ndarray, values: np.ndarray, value_bits: int) -> tup
     return packed >> value_bits, packed & (1 << value_bits) - 1
 
 
-def _common_prefix(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The length of the common prefix of each pair of suffixes. The fewer pairs still agree, the longer the stride."""
+def _common_prefix(text: np.ndarray, left: np.ndarray, right: np.ndarray, most: int) -> np.ndarray:
+    """The common prefix of each pair of suffixes, up to ``most``. The fewer pairs still agree, the longer the stride."""
     eights = eight_bytes(text)
-    limit = len(text) - np.maximum(left, right)
+    limit = np.minimum(len(text) - np.maximum(left, right), most)
     common = _equal_bytes(eights[left] ^ eights[right])
     agreeing = np.flatnonzero((common == 8) & (limit > 8))
     stride = 1

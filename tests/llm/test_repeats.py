@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -40,8 +41,9 @@ def repetitive():
     return numbered([*ODD_TEXTS, " ".join(long), " ".join(long[9000:21_000] + prose(4, 50) + long[:70]), *texts])
 
 
-@pytest.mark.parametrize("window", [1, 9, 20])
-def test_windows_seen_before_are_removed(spark, monkeypatch, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(1, 8192), (9, 8192), (20, 8192), (9, 4)])
+def test_windows_seen_before_are_removed(spark, monkeypatch, window, fan_out):
+    monkeypatch.setattr(repeats, "FAN_OUT", fan_out)
     monkeypatch.setattr(repeats, "_HELD", 1000)
     docs = repetitive()
     found = remove_repeated_windows(with_odd_rows(spark, docs), window)
@@ -67,6 +69,15 @@ def test_a_key_that_is_everywhere_does_not_crowd_its_bucket():
     assert max(repeats._blocks([everywhere], buckets=64)["count"].to_pylist()) < 1500
 
 
+def test_an_occurrence_costs_about_as_much_among_the_buckets_of_100_terabytes():
+    keys, place = np.random.default_rng(0).integers(2**64, size=1 << 20, dtype=np.uint64), np.arange(1 << 20)
+
+    def size(buckets, width):
+        return repeats._blocks([repeats.occurrences(keys, place // 400, place % 400, 20)], buckets, width).nbytes
+
+    assert max(size(8000**2, width=8000), size(8000, width=1)) < 1.5 * size(320, width=1)
+
+
 def test_the_sample_keeps_the_words_that_sql_keeps(spark):
     assert_matches_statement(queries.repeated_windows(spark, sample_dir("sf0.01")), "repeated_windows")
 
@@ -84,9 +95,20 @@ def test_the_index_holds_the_transform_and_gives_the_matching_statistics(pieces)
     data, order = np.frombuffer(text, np.uint8), sorted(range(len(text)), key=lambda start: text[start:])
     assert suffix_array(data).tolist() == order
     index = RunIndex.build(data)
-    assert np.repeat(index.heads, index.lengths).tolist() == [text[start - 1] if start else -1 for start in order]
+    transform = [text[start - 1] if start else -1 for start in (len(text), *order)]
+    assert np.repeat(index.heads, index.lengths).tolist() == transform
     shared = [0, *(len(os.path.commonprefix([text[a:], text[b:]])) for a, b in zip(order, order[1:])), 0]
     assert index.matching_statistics(data)[order].tolist() == list(map(max, shared, shared[1:]))
+    assert (RunIndex.build(data, 9).matching_statistics(data) == np.minimum(index.matching_statistics(data), 9)).all()
+
+
+@pytest.mark.parametrize("part", ["heads", "lengths", "seams"])
+def test_the_statistics_come_from_the_runs(part):
+    words = prose(5, 200)
+    text = np.frombuffer(" ".join(words + edited(words, 9, random.Random(1))).encode(), np.uint8)
+    index = RunIndex.build(text)
+    corrupted = replace(index, **{part: np.roll(getattr(index, part), 1)})
+    assert (corrupted.matching_statistics(text) != index.matching_statistics(text)).mean() > 0.2
 
 
 def test_the_index_of_many_copies_is_hardly_larger_than_that_of_one():
