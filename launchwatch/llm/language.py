@@ -10,8 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from launchwatch.llm.arrays import chunks, eight_bytes, flat_bytes, mix
-from launchwatch.llm.corpus import text_of, texts
+from launchwatch.llm.arrays import chunks, eight_bytes, expand, flat_bytes, mix
+from launchwatch.llm.corpus import settle, text_of, texts
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -19,7 +19,9 @@ MAX_LANGUAGES = 1000
 _SUBWORD_BYTES = (2, 3, 4, 5)
 _BUCKET_BITS, _DIMENSIONS = 17, 16
 _STRETCH_BYTES = 32
-_STEPS, _BATCH, _LEARNING_RATE = 1200, 32, 0.5
+_LEAST_STEPS, _BATCH, _LEARNING_RATE = 300, 32, 0.5
+# The examples are dealt to a task for every so many of them, up to a number of tasks.
+_EXAMPLES_PER_TASK, _MAX_TASKS = 1000, 16
 
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
 
@@ -45,55 +47,53 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame,
-    max_examples: int = 8000,
-    target_precision: float = 0.99,
-    seed: int = 0,
-    example_bytes: int = 256,
+    labelled: DataFrame, max_examples: int = 8000, target_precision: float = 0.99, seed: int = 0, epochs: int = 1
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of at most ``max_examples`` distinct rows, shared evenly by the languages.
 
+    Each of the ``epochs`` covers every subword of every example, and very little text is gone through more often.
+    The examples stay on the executors: a few tasks descend from the same start, and their models are averaged.
+
     Rows without a ``lang`` or without a letter teach nothing. With no other row, the model calls everything
     undetermined. A fifth of the examples is held back to calibrate the scores, and to find the score above which
     ``target_precision`` of them are right, both as whole texts and cut to shorter lengths.
-
-    The weights are learned from ``example_bytes`` of each example, in stretches of 32 bytes spread evenly over its
-    text. Each of these bytes takes 16 bytes of memory while the model is fitted.
     """
-    if example_bytes < 1 or example_bytes % _STRETCH_BYTES:
-        raise ValueError(f"example_bytes must be a positive multiple of {_STRETCH_BYTES}")
+    if epochs < 1:
+        raise ValueError("learning takes at least one epoch")
     rows = labelled.select(F.col("lang").cast("string"), text_of().alias("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = rows.withColumn("draw", F.xxhash64("text", "lang", F.lit(seed)))
-    examples = _examples(rows, max_examples, example_bytes)
-    languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
+    sampled = _sample(rows.withColumn("draw", F.xxhash64("text", "lang", F.lit(seed))), max_examples)
+    chosen = sampled.orderBy("turn", "lang").select("lang", "draw").limit(max_examples).toArrow()
+    languages, labels = np.unique(chosen["lang"].to_numpy(), return_inverse=True)
     if not len(labels):
         log.warning("no labelled text to learn languages from")
         return LanguageModel((UNDETERMINED,), np.zeros((1 << _BUCKET_BITS, 1)), np.zeros((1, 1)))
-    subwords = pc.list_flatten(examples["subwords"]).to_numpy().reshape(len(labels), -1, len(_SUBWORD_BYTES))
-    sizes = examples["size"].to_numpy()
 
-    held_back = np.zeros(len(labels), bool)
-    for label in range(len(languages)):
-        held_back[np.flatnonzero(labels == label)[4::5]] = True
-    model = LanguageModel(tuple(languages), *_descend(subwords[~held_back], labels[~held_back], seed))
-    checked = held_back if held_back.any() else ~held_back
-    whole = _whole_logits(model, rows, examples["draw"].to_numpy()[checked])
-    return _calibrate(model, subwords[checked], whole, labels[checked], sizes[checked], target_precision)
+    by_language, (labels, place) = np.argsort(labels, kind="stable"), expand(np.bincount(labels))
+    held_back = place % 5 == 4
+    tasks = min(len(labels) // _EXAMPLES_PER_TASK or 1, _MAX_TASKS)
+    roles = {"label": labels, "held_back": held_back, "task": np.int32(np.cumsum(~held_back) % tasks)}
+    roles = labelled.sparkSession.createDataFrame(pa.table({"draw": chosen["draw"].take(by_language), **roles}))
+    examples = sampled.join(F.broadcast(roles), "draw")
+
+    taught = examples.where("NOT held_back").repartitionById(tasks, "task").sortWithinPartitions("draw")
+    model = LanguageModel(tuple(languages), *_averaged_descent(taught, len(languages), epochs, seed))
+    return _calibrate(model, examples.where("held_back") if held_back.any() else examples, target_precision)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id``, likeliest language ``lang_pred``, its ``score``, and whether that is ``accepted``.
 
-    Only the text is looked at, all of it. A text that is null or has no letter is ``und`` with a score of 0. Rows
-    with a null or repeated id are treated like any other.
+    Only the text is looked at, all of it. A text that is null or has no letter is ``und`` with a score of 0. Of
+    equally likely languages the first in code point order wins. Rows with a null or repeated id are treated like any
+    other. A task needs about 40 bytes of memory per byte of the longest text.
     """
     read = _reader(model)
     model = replace(model, embeddings=None)
 
     def identify(batches):
         for chunk in chunks(batches, 1 << 17):
-            chances = model.probabilities(*read(chunk["text"]))
+            chances = model.probabilities(*read(*_letters(chunk["text"])))
             has_letter = pc.match_substring_regex(chunk["text"], r"\pL").to_numpy(zero_copy_only=False)
             language = np.where(has_letter, np.array(model.languages, object)[chances.argmax(axis=1)], UNDETERMINED)
             score = chances.max(axis=1) * (language != UNDETERMINED)
@@ -103,16 +103,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts(docs).mapInArrow(identify, "doc_id long, lang_pred string, score double, accepted boolean")
 
 
-def _reader(model: LanguageModel) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """A function from texts to their logits, by all their subwords, and their sizes."""
+def _reader(model: LanguageModel) -> Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """A function from the ``_letters`` of texts to their logits, by all their subwords, and their sizes."""
     # Averaging and the linear layer commute, so a subword needs no more numbers than there are languages.
     folded, weights = len(model.languages) <= _DIMENSIONS, model.weights
     table = np.ascontiguousarray((model.embeddings @ weights if folded else model.embeddings).T)
 
-    def read(values):
-        eights, bounds = _letters(values)
+    def read(eights, bounds):
         sums = np.zeros((len(table), len(bounds)))
-        for buckets in _buckets(eights):
+        for buckets in _buckets(eights.copy()):
             sums += [np.add.reduceat(column.take(buckets), bounds.ravel())[::2] for column in table]
         sizes = bounds[:, 1] - bounds[:, 0]
         return (sums / sizes).T if folded else (sums / sizes).T @ weights, sizes
@@ -120,22 +119,8 @@ def _reader(model: LanguageModel) -> Callable[[pa.Array], tuple[np.ndarray, np.n
     return read
 
 
-def _whole_logits(model: LanguageModel, rows: DataFrame, draws: np.ndarray) -> np.ndarray:
-    """The logits of the whole text of the row with each ``draw``. The texts stay on the executors."""
-    read = _reader(model)
-
-    def score(batches):
-        for chunk in chunks(batches, 1 << 17):
-            yield pa.record_batch([chunk["draw"], pa.array(read(chunk["text"])[0].tolist())], ["draw", "logits"])
-
-    wanted = rows.sparkSession.createDataFrame(pa.table({"draw": draws}))
-    scored = rows.join(F.broadcast(wanted), "draw", "left_semi").mapInArrow(score, "draw long, logits array<double>")
-    logits = dict(scored.dropDuplicates(["draw"]).collect())
-    return np.array([logits[draw] for draw in draws.tolist()])
-
-
-def _examples(rows: DataFrame, max_examples: int, example_bytes: int) -> pa.Table:
-    """The sampled rows' ``lang``, ``draw``, ``size`` and ``subwords``, in an order that partitioning cannot change."""
+def _sample(rows: DataFrame, max_examples: int) -> DataFrame:
+    """About ``max_examples`` distinct rows, each with a ``turn`` that partitioning cannot change."""
     counts = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect()
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} different values of lang")
@@ -143,34 +128,43 @@ def _examples(rows: DataFrame, max_examples: int, example_bytes: int) -> pa.Tabl
     # A row's turn is about its rank in its language, so taking the lowest turns takes evenly from all of them.
     count = F.create_map(*(F.lit(value) for row in counts or [("", 0)] for value in row))[F.col("lang")]
     rows = rows.withColumn("turn", (F.col("draw") / 2.0**64 + 0.5) * count)
-    chosen = rows.where(F.col("turn") <= max_examples / max(len(counts), 1)).dropDuplicates(["draw"])
+    return settle(rows.where(F.col("turn") <= max_examples / max(len(counts), 1)).dropDuplicates(["draw"]))
 
-    def sample(batches):
-        for chunk in chunks(batches):
-            eights, bounds = _letters(chunk["text"])
-            sizes = bounds[:, 1:] - bounds[:, :1]
-            stretch, step = np.divmod(np.arange(example_bytes), _STRETCH_BYTES)
-            places = bounds[:, :1] + (sizes * stretch // (example_bytes // _STRETCH_BYTES) + step) % sizes
-            subwords = np.stack(list(_buckets(eights[places])), axis=2).astype(np.int32).reshape(len(sizes), -1)
-            columns = [chunk["lang"], chunk["draw"], chunk["turn"], sizes.ravel(), pa.array(list(subwords))]
-            yield pa.record_batch(columns, ["lang", "draw", "turn", "size", "subwords"])
 
-    examples = chosen.mapInArrow(sample, "lang string, draw long, turn double, size long, subwords array<int>")
-    return examples.orderBy("turn", "lang").limit(max_examples).toArrow()
+def _averaged_descent(examples: DataFrame, n_labels: int, epochs: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of the embeddings and of the weights that each partition of the examples leads to."""
+
+    def learn(batches):
+        if batches := list(batches):
+            rows = pa.Table.from_batches(batches)
+            learned = _descend(rows["text"].combine_chunks(), rows["label"].to_numpy(), n_labels, epochs, seed)
+            yield pa.record_batch([[each.astype(np.float16).tobytes()] for each in learned], ["embeddings", "weights"])
+
+    models = examples.select("text", "label").mapInArrow(learn, "embeddings binary, weights binary").collect()
+    means = [sum(np.frombuffer(each, np.float16).astype(np.float32) for each in part) / len(models) for part in zip(*models)]
+    return means[0].reshape(-1, _DIMENSIONS), means[1].reshape(_DIMENSIONS, -1)
 
 
-def _descend(subwords: np.ndarray, labels: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Stochastic gradient descent on the cross entropy. Each step sees one stretch of a few examples."""
-    random, n_labels = np.random.default_rng(seed), labels.max() + 1
+def _descend(values: pa.Array, labels: np.ndarray, n_labels: int, epochs: int, seed: int) -> tuple[np.ndarray, ...]:
+    """Stochastic gradient descent on the cross entropy. The texts are cut into stretches, of which a step sees a few."""
+    eights, bounds = _letters(values)
+    sizes = bounds[:, 1] - bounds[:, 0]
+    row, number = expand(-(-sizes // _STRETCH_BYTES))
+    per_epoch = -(-len(row) // _BATCH)
+    epochs = max(epochs, -(-_LEAST_STEPS // per_epoch))
+
+    random = np.random.default_rng(seed)
     embeddings = np.zeros((1 << _BUCKET_BITS, _DIMENSIONS), np.float32)
     weights = random.normal(size=(_DIMENSIONS, n_labels)).astype(np.float32)
-    stretches = subwords.reshape(len(labels), -1, _STRETCH_BYTES * len(_SUBWORD_BYTES))
-    for rate in np.linspace(_LEARNING_RATE, 0, min(_STEPS, 100 + len(labels)), dtype=np.float32):
-        batch = random.integers(len(labels), size=_BATCH)
-        seen = stretches[batch, random.integers(stretches.shape[1], size=_BATCH)]
-        hidden = embeddings[seen].mean(axis=1)
+    batches = (batch for _ in range(epochs) for batch in np.array_split(random.permutation(len(row)), per_epoch))
+    for rate, batch in zip(np.linspace(_LEARNING_RATE, 0, epochs * per_epoch + 1, dtype=np.float32), batches):
+        # A text's last stretch is filled up from its start.
+        text = row[batch, None]
+        places = bounds[text, 0] + (number[batch, None] * _STRETCH_BYTES + np.arange(_STRETCH_BYTES)) % sizes[text]
+        seen = np.hstack(list(_buckets(eights[places])))
+        hidden = np.full(seen.shape[1], 1 / seen.shape[1], np.float32) @ embeddings.take(seen, axis=0)
         error = _softmax(hidden @ weights)
-        error[np.arange(_BATCH), labels[batch]] -= 1
+        error[np.arange(len(batch)), labels[row[batch]]] -= 1
         change = np.repeat(rate * error @ weights.T / seen.shape[1], seen.shape[1], axis=0)
         cells = seen.reshape(-1, 1) * _DIMENSIONS + np.arange(_DIMENSIONS)
         np.subtract.at(embeddings.reshape(-1), cells.ravel(), change.ravel())
@@ -178,20 +172,23 @@ def _descend(subwords: np.ndarray, labels: np.ndarray, seed: int) -> tuple[np.nd
     return embeddings, weights
 
 
-def _calibrate(
-    model: LanguageModel,
-    subwords: np.ndarray,
-    whole: np.ndarray,
-    labels: np.ndarray,
-    sizes: np.ndarray,
-    target_precision: float,
-) -> LanguageModel:
-    """Fit the scores to the examples cut to each power of two, and to the logits of their ``whole`` texts."""
-    running = (model.embeddings @ model.weights)[subwords].sum(axis=2).cumsum(axis=1)
-    cut = np.minimum(sizes, 2 ** np.arange(2, subwords.shape[1].bit_length())[:, None])
-    logits = (running[np.arange(len(labels)), cut - 1] / cut[..., None]).reshape(cut.size, -1).astype(np.float64)
-    logits, cut = np.vstack([logits, whole]), np.vstack([cut, sizes])
-    labels, sizes = np.tile(labels, len(cut)), cut.ravel()
+def _calibrate(model: LanguageModel, examples: DataFrame, target_precision: float) -> LanguageModel:
+    """Fit the scores to the logits of the examples, whole and cut to each power of two from 4 to 256 bytes."""
+    read, lengths = _reader(model), [*(2**power for power in range(2, 9)), 2**62]
+
+    def score(batches):
+        for chunk in chunks(batches, 1 << 17):
+            eights, bounds = _letters(chunk["text"])
+            for length in lengths:
+                logits, sizes = read(eights, np.minimum(bounds, bounds[:, :1] + length))
+                columns = [np.full(len(chunk), length), chunk["draw"], chunk["label"], sizes, logits.tolist()]
+                yield pa.record_batch(columns, ["length", "draw", "label", "size", "logits"])
+
+    schema = "length long, draw long, label long, size long, logits array<double>"
+    scored = examples.select("draw", "label", "text").mapInArrow(score, schema).toArrow()
+    scored = scored.sort_by([("length", "ascending"), ("draw", "ascending")])
+    labels, sizes = scored["label"].to_numpy(), scored["size"].to_numpy()
+    logits = pc.list_flatten(scored["logits"]).to_numpy().reshape(len(labels), -1)
 
     def surprise(candidate: LanguageModel) -> float:
         return -np.log(candidate.probabilities(logits, sizes)[np.arange(len(labels)), labels] + 1e-12).sum()
@@ -199,7 +196,7 @@ def _calibrate(
     grid = (replace(model, gain=2 ** (gain / 2), half_bytes=4.0**half) for gain in range(-8, 7) for half in range(5))
     model = min(grid, key=surprise)
     chances = model.probabilities(logits, sizes)
-    scores, right = chances.max(axis=1).reshape(cut.shape), (chances.argmax(axis=1) == labels).reshape(cut.shape)
+    scores, right = (each.reshape(len(lengths), -1) for each in (chances.max(axis=1), chances.argmax(axis=1) == labels))
     return replace(model, min_score=max(_last_rejected(*length, target_precision) for length in zip(scores, right)))
 
 
@@ -223,7 +220,7 @@ def _letters(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     gap = max(_SUBWORD_BYTES)
     data = np.insert(data[~surplus], np.repeat(offsets[1:], gap), 32)
     bounds = np.column_stack([offsets[:-1], offsets[1:]]) + gap * np.arange(len(values))[:, None]
-    return eight_bytes(data).copy(), bounds
+    return eight_bytes(data), bounds
 
 
 def _buckets(eights: np.ndarray) -> Iterator[np.ndarray]:

@@ -1,14 +1,18 @@
 """Language identification, on texts that the model has not seen."""
 
 import random
+import re
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from launchwatch.llm import queries
+from launchwatch.llm.arrays import mix
 from launchwatch.llm.corpus import read_table
-from launchwatch.llm.language import fit_language_model, identify_languages
-from tests.llm.corpora import ODD_TEXTS, documents, sample_table
+from launchwatch.llm.language import LanguageModel, fit_language_model, identify_languages
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table
 from tests.support import assert_rows, bag, sample_dir
 
 
@@ -38,7 +42,7 @@ def test_scores_are_calibrated_and_doubtful_snippets_are_rejected(spark):
     assert found.accepted.mean() > 0.7
 
 
-def test_scores_are_calibrated_on_whole_texts(spark):
+def test_the_model_learns_from_whole_texts(spark):
     # Made-up texts, each of which looks like its own language only at the start of every eighth.
     words = {"ab": "aba ", "xy": "xyx "}
     rows = [
@@ -47,8 +51,6 @@ def test_scores_are_calibrated_on_whole_texts(spark):
     ]
     docs = documents(spark, rows)
     found = identify_languages(docs, fit_language_model(docs)).join(docs, "doc_id")
-    assert found.where("accepted AND lang_pred != lang").isEmpty()
-    found = identify_languages(docs, fit_language_model(docs, example_bytes=3200)).join(docs, "doc_id")
     assert found.where("lang_pred != lang").isEmpty()
 
 
@@ -76,3 +78,23 @@ def test_without_examples_everything_is_undetermined(spark):
     model = fit_language_model(documents(spark, []))
     assert_rows(identify_languages(documents(spark, {1: "text"}), model), [(1, "und", 0.0, False)])
     assert identify_languages(documents(spark, []), model).isEmpty()
+
+
+def test_scores_are_those_of_averaging_subword_by_subword_and_ties_go_to_the_first_language(spark):
+    draw = np.random.default_rng(0)
+    model = LanguageModel(("aa", "bb", "cc"), draw.normal(size=(1 << 17, 16)), draw.normal(size=(16, 3)))
+    docs, expected = dict(enumerate(["a", "Größe, 12  ÉCOLE!", " ".join(prose(1, 300))])), []
+    multipliers = (mix(np.arange(2, 6)) | 1).tolist()
+    for doc_id, text in docs.items():
+        data = re.sub(rb"[^a-z\x80-\xff]+", b" ", b" " + text.lower().encode())
+        buckets = [
+            int.from_bytes(data[at : at + length].ljust(length), "little") * multiplier % 2**64 >> 47
+            for at in range(len(data))
+            for length, multiplier in enumerate(multipliers, 2)
+        ]
+        odds = np.exp(model.embeddings[buckets].sum(axis=0) / len(data) @ model.weights)
+        expected.append((doc_id, model.languages[odds.argmax()], round(odds.max() / odds.sum(), 6)))
+    found = identify_languages(documents(spark, docs), model)
+    assert_rows(found.selectExpr("doc_id", "lang_pred", "round(score, 6)"), expected)
+    tied = identify_languages(documents(spark, docs), replace(model, weights=0 * model.weights))
+    assert_rows(tied.select("lang_pred"), [("aa",)] * 3)
