@@ -4,15 +4,17 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from launchwatch.llm.arrays import chunks, offsets_of, word_hashes
-from launchwatch.llm.corpus import settle, text_bytes, text_of, texts, without_rows
+from launchwatch.llm.arrays import chunks, word_hashes
+from launchwatch.llm.corpus import settle, text_bytes, text_of, texts
 from launchwatch.llm.edit_search import EditIndex, QuotationIndex
 
 _WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
@@ -27,9 +29,12 @@ class LeakRules:
     """What counts as a leak, and how surely it is found.
 
     A document leaks an item if it has a passage that ``max_edit_rate`` word edits per word of the item turn into
-    the item. Case and punctuation are ignored. Items of fewer than ``min_item_words`` are too common to tell
-    anything. Exact copies are always found, and ``target_recall`` of those with all the edits allowed. The
-    benchmark is indexed in blocks of about ``block_bytes``, each of which costs one pass over the corpus.
+    the item. Case and punctuation are ignored. Exact copies are always found, and ``target_recall`` of those with
+    all the edits allowed. Every item is searched for, and one too short for an edit must match exactly.
+
+    The benchmark is indexed in blocks of about ``block_bytes``, whose indexes are some 35 times as large. One pass
+    over the corpus splits each text into words once and probes up to ``blocks_per_pass`` of them, which bounds what
+    is broadcast. A task has one index in memory at a time.
 
     A document quotes part of an item if it leaks, in the same sense, a piece of ``piece_words`` words. The pieces
     overlap by half, so by default any 20 consecutive words of an item are always found.
@@ -37,13 +42,13 @@ class LeakRules:
 
     max_edit_rate: float = 0.15
     target_recall: float = 0.98
-    min_item_words: int = 5
     block_bytes: int = 1 << 21
     piece_words: int = 14
+    blocks_per_pass: int = 16
 
     def __post_init__(self) -> None:
-        if not 0 <= self.max_edit_rate < 0.5 or min(self.min_item_words, self.piece_words) < 1:
-            raise ValueError("fewer than half of an item's words may be edited, and an item or piece needs a word")
+        if not 0 <= self.max_edit_rate < 0.5 or min(self.piece_words, self.block_bytes, self.blocks_per_pass) < 1:
+            raise ValueError("fewer than half of an item's words may be edited, and all sizes must be positive")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -52,8 +57,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     The columns are the document's ``doc_id`` and ``text_hash``, the ``item_id`` as a string, the ``item_words``,
     the ``edits`` and the ``end_word`` of the passage. ``benchmark`` has ``item_id`` and ``text``. Null, empty and
     repeated items add nothing. Every row of ``docs`` is searched whole, whatever its id; null texts leak nothing.
+    A task needs about 40 bytes of memory per byte of the longest text.
     """
-    return _search_blocks(docs, _indexed_blocks(benchmark, rules))
+    return _search_all(docs, _passes(benchmark, rules, in_part=False))
 
 
 def find_quotations(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -61,18 +67,17 @@ def find_quotations(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = Le
 
     ``edits`` is always the distance from the whole item, so it counts the words that a part leaves out.
     """
-    blocks = (
-        (QuotationIndex(index, rules.piece_words, rules.max_edit_rate, rules.target_recall), item_ids)
-        for index, item_ids in _indexed_blocks(benchmark, rules)
-    )
-    return _search_blocks(docs, blocks)
+    return _search_all(docs, _passes(benchmark, rules, in_part=True))
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, which, and with how few edits."""
+    """Each row's ``doc_id``, whether it is ``contaminated``, by how many items, which, and with how few edits.
+
+    ``max_item_words`` is the length of the longest of those items. A hit on a very short one may well be chance.
+    """
     row = F.struct("doc_id", "text_hash").alias("row")
-    leaks = find_quotations(docs, benchmark, rules).groupBy(row)
-    leaks = leaks.agg(F.sort_array(F.collect_set("item_id")).alias("items"), F.min("edits").alias("min_edits"))
+    figures = "sort_array(collect_set(item_id)) AS items", "min(edits) AS min_edits", "max(item_words) max_item_words"
+    leaks = find_quotations(docs, benchmark, rules).groupBy(row).agg(*map(F.expr, figures))
     rows = texts(docs).withColumn("text_hash", F.xxhash64("text")).select(row)
     return rows.join(leaks, "row", "left").selectExpr(
         "row.doc_id",
@@ -80,12 +85,20 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
         "bigint(coalesce(array_size(items), 0)) AS n_items",
         "concat_ws(',', items) AS item_ids",
         "min_edits",
+        "max_item_words",
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows that quote no item, whole or in part, with all their columns."""
-    return without_rows(docs, find_quotations(docs, benchmark, rules))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), min_item_words: int = 1
+) -> DataFrame:
+    """The rows that quote no item, whole or in part, with all their columns. They are filtered as they are read.
+
+    Raise ``min_item_words`` to let documents stay that quote only items so short as to be everyday phrases.
+    """
+    for number, blocks in enumerate(_passes(benchmark, rules, in_part=True)):
+        docs = (settle(docs) if number else docs).where(_is_clean(blocks, min_item_words))
+    return docs
 
 
 def plain_words(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,35 +110,65 @@ def plain_words(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(values, _WORD_BYTES)
 
 
-def _indexed_blocks(benchmark: DataFrame, rules: LeakRules) -> Iterator[tuple[EditIndex, pa.Array]]:
+def _passes(benchmark: DataFrame, rules: LeakRules, in_part: bool) -> Iterator[list[Broadcast]]:
+    """For each pass over the corpus, its broadcast pairs of an index and the ids of the items in it."""
+    blocks = map(benchmark.sparkSession.sparkContext.broadcast, _indexed_blocks(benchmark, rules, in_part))
+    while some := list(islice(blocks, rules.blocks_per_pass)):
+        yield some
+
+
+def _indexed_blocks(benchmark: DataFrame, rules: LeakRules, in_part: bool) -> Iterator[bytes]:
     items = settle(benchmark.select(F.col("item_id").cast("string"), text_of().alias("text")).distinct())
     blocks = text_bytes(items) // rules.block_bytes + 1
     for number in range(blocks):
         block = items.where(f"text != '' AND pmod(xxhash64(item_id, text), {blocks}) = {number}").toArrow()
         block = block.sort_by([("text", "ascending"), ("item_id", "ascending")])
         words, offsets = plain_words(block["text"].combine_chunks())
-        lengths = np.diff(offsets)
-        telling = lengths >= rules.min_item_words
-        if telling.any():
-            words, offsets = words[np.repeat(telling, lengths)], offsets_of(lengths[telling])
-            index = EditIndex.reaching(rules.target_recall, words, offsets, rules.max_edit_rate)
-            log.info("indexed %d of %d benchmark items with %d walks", telling.sum(), len(block), index.walks)
-            yield index, block["item_id"].combine_chunks().filter(telling)
-
-
-def _search_blocks(docs: DataFrame, blocks: Iterator[tuple[EditIndex | QuotationIndex, pa.Array]]) -> DataFrame:
-    docs = texts(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    found = [settle(_search(docs, *block)) for block in blocks]
+        if len(words):
+            index = EditIndex.reaching(rules.target_recall, words, np.unique(offsets), rules.max_edit_rate)
+            log.info("indexed %d benchmark items with %d walks", len(index.lengths), index.walks)
+            if in_part:
+                index = QuotationIndex(index, rules.piece_words, rules.max_edit_rate, rules.target_recall)
+            # Unlike a broadcast's own pickler, this one sends the classes along.
+            yield cloudpickle.dumps((index, block["item_id"].combine_chunks().filter(np.diff(offsets) > 0)))
+
+
+def _matches(values: pa.Array, blocks: list[Broadcast]) -> Iterator[tuple]:
+    """Per block, the ``row``, ``item_id``, ``item_words``, ``edits`` and ``end_word`` of the matches in the texts."""
+    words = plain_words(values)
+    for block in blocks:
+        # Unlike ``value``, this keeps no copy in the worker.
+        index, item_ids = cloudpickle.loads(block.load_from_path(block._path))
+        row, item, edits, end = np.array(list(index.search(*words)), np.int64).reshape(-1, 4).T
+        yield row, item_ids.take(item), index.lengths[item], edits, end
+
+
+def _is_clean(blocks: list[Broadcast], min_item_words: int) -> Column:
+    @F.arrow_udf("boolean")
+    def is_clean(values: pa.Array) -> pa.Array:
+        clean = np.ones(len(values), bool)
+        for chunk in chunks([pa.record_batch({"text": values, "row": np.arange(len(values))})], _SEARCH_BYTES):
+            for row, _, item_words, *_ in _matches(chunk["text"], blocks):
+                clean[chunk["row"].to_numpy()[row[item_words >= min_item_words]]] = False
+        return pa.array(clean)
+
+    return is_clean(text_of())
+
+
+def _search_all(docs: DataFrame, passes: Iterator[list[Broadcast]]) -> DataFrame:
+    docs, found = texts(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), []
+    for blocks in passes:
+        found.append(settle(_search(docs, blocks)))
+        for block in blocks:
+            block.unpersist()
     return reduce(DataFrame.unionByName, found) if found else docs.sparkSession.createDataFrame([], _LEAKS)
 
 
-def _search(docs: DataFrame, index: EditIndex | QuotationIndex, item_ids: pa.Array) -> DataFrame:
+def _search(docs: DataFrame, blocks: list[Broadcast]) -> DataFrame:
     def search(batches):
         for chunk in chunks(batches, _SEARCH_BYTES):
-            matches = np.array(list(index.search(*plain_words(chunk["text"]))), np.int64)
-            row, item, edits, end = matches.reshape(-1, 4).T
-            columns = [chunk["doc_id"].take(row), chunk["text_hash"].take(row), item_ids.take(item)]
-            names = ["doc_id", "text_hash", "item_id", "item_words", "edits", "end_word"]
-            yield pa.record_batch([*columns, index.lengths[item], edits, end], names)
+            for row, *match in _matches(chunk["text"], blocks):
+                names = ["doc_id", "text_hash", "item_id", "item_words", "edits", "end_word"]
+                yield pa.record_batch([chunk["doc_id"].take(row), chunk["text_hash"].take(row), *match], names)
 
     return docs.mapInArrow(search, _LEAKS)

@@ -61,7 +61,9 @@ class EditIndex:
     def measure_recall(self) -> float:
         """The share found of copies of the items with random substitutions, insertions and deletions."""
         random = np.random.default_rng(0)
-        chosen, copies = random.integers(len(self.lengths), size=_TRIALS).tolist(), []
+        # Items too short for an edit are always found, and would only flatter the figure.
+        editable = np.flatnonzero(self.allowed >= min(self.allowed.max(), 1))
+        chosen, copies = editable[random.integers(len(editable), size=_TRIALS)].tolist(), []
         for item in chosen:
             copy = self._item(item)
             for stranger in random.integers(2**63, size=self.allowed[item]).tolist():

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from launchwatch.llm import queries
+from launchwatch.llm import decontamination, queries
 from launchwatch.llm.decontamination import LeakRules, drop_contaminated, find_leaks, flag_contaminated
 from launchwatch.llm.edit_search import closest_substring
 from tests.llm import plain
@@ -49,16 +49,16 @@ def test_a_long_part_of_an_item_contaminates_wherever_it_starts(spark):
     passages = enumerate([*parts, item[20:28]])
     docs = documents(spark, {n: " ".join(["before"] * 30 + words + ["after"] * 30) for n, words in passages})
     items = benchmark(spark, [(7, " ".join(item))])
-    quoting = [(n, True, 1, "7", len(item) - len(part)) for n, part in enumerate(parts)]
-    assert_rows(flag_contaminated(docs, items), [*quoting, (len(parts), False, 0, "", None)])
+    quoting = [(n, True, 1, "7", len(item) - len(part), 59) for n, part in enumerate(parts)]
+    assert_rows(flag_contaminated(docs, items), [*quoting, (len(parts), False, 0, "", None, None)])
     assert_rows(drop_contaminated(docs, items).select("doc_id"), [(len(parts),)])
 
 
 def test_case_punctuation_and_odd_rows_make_no_difference(spark):
     item, signs = "Wie groß ist die Straße, die zur École führt?", "这是一个很长的问题吗"
     items = benchmark(spark, [(1, item), (1, item), (None, signs), (3, None), (4, ""), (5, "one"), (6, "?!")])
-    leaking = [item.upper(), f"{'la ' * 400_000}«{item.replace(' ', ' | ')}»", f"他问{signs}。"]
-    clean = [*ODD_TEXTS, item[:20], item[20:]]
+    leaking = [item.upper(), f"{'la ' * 400_000}«{item.replace(' ', ' | ')}»", f"他问{signs}。", "one"]
+    clean = [*(text for text in ODD_TEXTS if text != "one"), item[:20], item[20:]]
     rows = [(doc_id, text, None, None) for text in (*clean, *leaking) for doc_id in (None, 1, 1)]
     flags = flag_contaminated(documents(spark, rows), items).select("doc_id", "contaminated")
     assert_rows(flags, [(row[0], row[1] in leaking) for row in rows])
@@ -66,9 +66,39 @@ def test_case_punctuation_and_odd_rows_make_no_difference(spark):
     assert_rows(drop_contaminated(documents(spark, rows), items), kept.collect())
 
 
+def test_a_short_item_must_match_exactly_and_the_caller_decides_whether_it_counts(spark):
+    items = benchmark(spark, [(1, "Who wrote Zarathustra Unbound?"), (2, "Yes."), (3, "not at all")])
+    texts = ["They asked: who wrote 'Zarathustra unbound' first?", "Who wrote Zarathustra?", "Oh yes", "not at", "all"]
+    docs = documents(spark, dict(enumerate(texts)))
+    hits = flag_contaminated(docs, items).where("contaminated").select("doc_id", "item_ids", "max_item_words")
+    assert_rows(hits, [(0, "1", 4), (2, "2", 1)])
+    assert_rows(drop_contaminated(docs, items, min_item_words=4).select("doc_id"), zip([1, 2, 3, 4]))
+
+
+def test_ten_blocks_take_one_pass_without_a_shuffle_and_find_what_comparing_everything_does(spark):
+    draw = random.Random(5)
+    items = [draw.choices(prose(0, 6), k=draw.randint(5, 13)) for _ in range(40)]
+    texts = [draw.choices(prose(0, 6), k=30) + items[doc_id % 40] * (doc_id % 3 == 0) for doc_id in range(90)]
+    docs = documents(spark, dict(enumerate(map(" ".join, texts))))
+    table = benchmark(spark, enumerate(map(" ".join, items)))
+    rules = LeakRules(block_bytes=decontamination.text_bytes(table) // 9)
+    close = {
+        (doc_id, str(item_id), distance)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (distance := plain.substring_distance(item, text)) <= 0.15 * len(item)
+    }
+    kept = drop_contaminated(docs, table, rules)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "hashpartitioning" not in plan
+    dropped = set(range(90)) - {row.doc_id for row in kept.collect()}
+    assert {leak[0] for leak in close if not leak[2]} <= dropped <= {leak[0] for leak in close}
+    assert len(dropped) >= 0.9 * len({leak[0] for leak in close})
+
+
 def test_either_table_may_be_empty(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, [(1, "a b c d e")])).isEmpty()
-    assert_rows(flag_contaminated(documents(spark, {1: "a"}), benchmark(spark, [])), [(1, False, 0, "", None)])
+    assert_rows(flag_contaminated(documents(spark, {1: "a"}), benchmark(spark, [])), [(1, False, 0, "", None, None)])
 
 
 def test_the_sample_documents_that_quote_an_item_are_flagged(spark):
