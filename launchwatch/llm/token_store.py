@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from itertools import accumulate
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,14 @@ from launchwatch.llm.arrays import changes, chunks
 from launchwatch.llm.corpus import settle, text_bytes, texts
 from launchwatch.llm.perfect_hash import PerfectHash, hash_keys
 from launchwatch.llm.tokenizing import Encoder
+from launchwatch.sources.folders import Folder
 
 _SLOT = np.dtype([("fingerprint", "<u8"), ("shard", "<i4"), ("offset", "<i8"), ("length", "<i4")])
 _PART_SEED, _FINGERPRINT_SEED = 1001, 1002
 # A task encodes about this many bytes of text, or returns about this many ids, at a time.
 _AT_A_TIME = 1 << 21
+# Reading this many unwanted ids is cheaper than a further request.
+_READ_THROUGH = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -50,8 +54,10 @@ class TokenStore:
 
     @classmethod
     def open(cls, folder: str) -> "TokenStore":
-        """The store that was written to a folder."""
-        return cls(str(folder), **json.loads(_read(folder, "manifest.json")))
+        """The store that was written to a folder. Without a scheme it is where Spark would look, or else local."""
+        spark = SparkSession.getActiveSession()
+        folder = Folder(spark, folder).uri() if spark else str(folder)
+        return cls(folder, **json.loads(_read(folder, "manifest.json")))
 
     def get(self, doc_id: int, copy: int = 0) -> np.ndarray | None:
         """One document's ids, or None for an unknown key, without Spark: one index lookup and one ranged read."""
@@ -60,7 +66,7 @@ class TokenStore:
         if part not in self._loaded:
             self._loaded[part] = self._index(part)
         for _, shard, offset, length in _locate(*self._loaded[part], key)[1].tolist():
-            return next(self._payloads(shard, [(offset, length)]))
+            return next(self._payloads(shard, np.array([offset]), np.array([length])))
         return None
 
     def keys(self, spark: SparkSession) -> DataFrame:
@@ -93,7 +99,7 @@ class TokenStore:
                 shard, offset, length = (batch[name].to_numpy() for name in ("shard", "offset", "length"))
                 firsts = np.flatnonzero(changes(shard, np.cumsum(length) // _AT_A_TIME)).tolist()
                 for rows in map(slice, firsts, [*firsts[1:], len(batch)]):
-                    payloads = store._payloads(shard[rows.start], zip(offset[rows].tolist(), length[rows].tolist()))
+                    payloads = store._payloads(shard[rows.start], offset[rows], length[rows])
                     ids = pa.array([payload.astype("<u4").tobytes() for payload in payloads], pa.binary())
                     start = offset[rows] + store.shard_starts[shard[rows.start]]
                     columns = [*batch[rows].columns[:3], start, length[rows].astype(np.int64), ids]
@@ -110,12 +116,15 @@ class TokenStore:
         slots = arrays.pop("slots")
         return PerfectHash(**arrays), slots
 
-    def _payloads(self, shard: int, places) -> Iterator[np.ndarray]:
+    def _payloads(self, shard: int, offsets: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+        """The ids at ascending places of a shard. Places that lie close together are fetched by one read."""
         files, path = _file_system(self.folder)
-        width = np.dtype(self.id_type).itemsize
+        width, ends = np.dtype(self.id_type).itemsize, offsets + lengths
+        cuts = np.flatnonzero((offsets[1:] - ends[:-1] > _READ_THROUGH) | changes(offsets // _AT_A_TIME)[1:]) + 1
         with files.open_input_file(f"{path}/shard-{shard:06}.ids") as file:
-            for offset, length in places:
-                yield np.frombuffer(file.read_at(length * width, offset * width), self.id_type)
+            for lows, highs in zip(np.split(offsets, cuts), np.split(ends, cuts)):
+                ids = np.frombuffer(file.read_at((highs[-1] - lows[0]) * width, lows[0] * width), self.id_type)
+                yield from (ids[low:high] for low, high in zip(lows - lows[0], highs - lows[0]))
 
 
 def write_token_store(
@@ -131,8 +140,10 @@ def write_token_store(
     Ids take two bytes if the vocabulary allows, else four. A null or empty text is stored as the end id alone.
     Rows without an id are left out. Rows that share one, as in an upsampled mix, are all stored, as copies 0, 1, ...
     in the order of their texts. Every file appears by a rename and a retried task writes the same bytes, so losing
-    an executor does no harm.
+    an executor does no harm. A ``folder`` without a scheme is on Spark's default file system. A text is encoded
+    whole, so a task's memory grows with the longest.
     """
+    folder = Folder(docs.sparkSession, folder).uri()
     files, path = _file_system(folder)
     files.create_dir(path)
     if files.get_file_info(FileSelector(path)):
@@ -227,7 +238,7 @@ def _with_index_part(keyed: DataFrame, parts: int) -> DataFrame:
 
 def _file_system(folder: str) -> tuple[FileSystem, str]:
     folder = re.sub("^s3[an]:", "s3:", str(folder))
-    return FileSystem.from_uri(folder if re.match(r"\w+:/", folder) else os.path.abspath(folder))
+    return FileSystem.from_uri(quote(folder, "/:@") if re.match(r"\w+:/", folder) else os.path.abspath(folder))
 
 
 def _read(folder: str, name: str) -> bytes:

@@ -2,6 +2,7 @@
 
 import zlib
 from itertools import accumulate
+from unittest.mock import MagicMock
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from launchwatch.llm import queries
+from launchwatch.llm import queries, token_store
 from launchwatch.llm.perfect_hash import PerfectHash
 from launchwatch.llm.token_store import TokenStore, write_token_store
 from launchwatch.llm.tokenizing import Encoder
@@ -85,3 +86,16 @@ def test_the_sample_is_stored_in_order(spark, by_word):
     checksums = [zlib.crc32(np.array(each, "<u4").tobytes()) for each in ids]
     expected = zip(docs, accumulate(map(len, ids), initial=0), map(len, ids), checksums)
     assert_rows(queries.token_files(spark, sample_dir("sf0.001")).drop("copy"), expected)
+
+
+def test_a_path_without_a_scheme_is_qualified_and_neighbours_share_a_read(spark, tmp_path, monkeypatch):
+    docs = documents(spark, {doc_id: "some words" for doc_id in range(200)})
+    store = write_token_store(docs, str(tmp_path / "my 100%"), tokenizer_file(queries.TOKENIZER_NAME), end_id=1)
+    assert store.folder == f"file:{tmp_path}/my 100%" and (tmp_path / "my 100%" / "manifest.json").exists()
+
+    file = MagicMock()
+    file.__enter__().read_at.side_effect = pa.BufferReader(np.arange(60_000, dtype="<u2").tobytes()).read_at
+    monkeypatch.setattr(token_store, "_file_system", lambda folder: (MagicMock(open_input_file=lambda _: file), folder))
+    payloads = store._payloads(0, np.array([0, 2, 2, 9, 50_000]), np.array([2, 1, 1, 1, 2]))
+    assert [ids.tolist() for ids in payloads] == [[0, 1], [2], [2], [9], [50_000, 50_001]]
+    assert file.__enter__().read_at.call_count == 2
