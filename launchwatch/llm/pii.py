@@ -31,7 +31,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None, mask: bo
     of the same kind overlaps. Spans are sorted by kind, those of the patterns first, and then by start. With
     ``mask``, ``text`` is returned too, with the kind in brackets in place of each span.
 
-    A null text counts as empty and has no spans. Rows with a null or repeated id are treated like any other.
+    A null text counts as empty and has no spans. Rows with a null or repeated id are treated like any other. A very
+    long text is scored in windows, and needs memory only for a few copies of itself. Without a ``model`` the default
+    one is trained first, which takes some seconds in each process; ``SpanModel.save`` and ``load`` spare that.
     """
     model = model or default_model()
 
@@ -54,9 +56,15 @@ def default_model() -> SpanModel:
     return SpanModel.fit(made_up_examples(8000))
 
 
-def fit_span_model(labelled: DataFrame, max_examples: int = 20_000, epochs: int = 3) -> SpanModel:
-    """Train on at most ``max_examples`` sentences of your own: ``text`` with ``spans`` (kind, start, end)."""
-    rows = labelled.select(text_of().alias("text"), "spans").orderBy(F.xxhash64("text")).limit(max_examples).collect()
+def fit_span_model(labelled: DataFrame, max_examples: int = 20_000, epochs: int = 3, max_chars: int = 2000) -> SpanModel:
+    """Train on at most ``max_examples`` sentences of your own: ``text`` with ``spans`` (kind, start, end).
+
+    Raises ``ValueError`` if none has a span, as in an empty table, or if one is longer than ``max_chars``.
+    """
+    sample = labelled.select(text_of().alias("text"), "spans").orderBy(F.xxhash64("text")).limit(max_examples)
+    if not sample.where(F.length("text") > max_chars).isEmpty():
+        raise ValueError(f"split the labelled texts into sentences of at most {max_chars} characters")
+    rows = sample.collect()
     examples = [(text, [(span.kind, span.start, span.end) for span in spans or []]) for text, spans in rows]
     return SpanModel.fit(examples, epochs)
 

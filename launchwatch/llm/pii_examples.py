@@ -5,7 +5,7 @@ import re
 import string
 
 from launchwatch.llm.semi_crf import Span
-from launchwatch.llm.span_features import TITLES
+from launchwatch.llm.span_features import GIVEN_NAMES, TITLES
 
 # Formats of each kind, and of numbers that are nobody's data. ``#`` is a digit, ``%`` a digit but 0, ``<a|b>`` one
 # of the alternatives, and ``{name}`` a value that ``_part`` makes.
@@ -24,7 +24,7 @@ FORMATS = {
     "phone": (
         "+<1|%#> <(###) ###-####|### ### ####|###-###-####|## #######|# ## ## ## ##>",
         "+%##########",
-        "<(###) ###-####|###-###-####|###.###.####|%## ### ####|1-###-###-####>",
+        "<(###) ###-####|###-###-####|###.###.####|1-###-###-####>",
         "0<%# #######|%## ### ####|% ## ## ## ##|%##/#######|%### ######>",
     ),
     "national_id": ("###-##-####",),
@@ -38,8 +38,14 @@ FORMATS = {
         "{CODE}",
         "{letters}",
     ),
-    "name": (f"<{'|'.join(TITLES)}><.|> {{Word}}<| {{Word}}>",),
-    "address": ("%<|#|##|###> {Word}<| {Word}> <Street|Avenue|Road|Lane|Drive|Boulevard|St|Ave|Rd>",),
+    "name": (
+        f"<{'|'.join(TITLES)}><.|> <{{Word}}|{{Word}} {{Word}}|{{given}} {{Word}}>",
+        "{given}<|||| {given}| {initial}.> {Word}<||||-{Word}>",
+    ),
+    "address": (
+        "%<|#|##|###> {Word}<| {Word}> <Street|Avenue|Road|Lane|Drive|Boulevard|St|Ave|Rd>",
+        "{Word}<straße|strasse|gasse|allee|platz|weg> %<|#><|, %#### {Word}>",
+    ),
 }
 HARMLESS = (
     "%<|#|##|###|####|#####|######|#######>",
@@ -59,6 +65,9 @@ HARMLESS = (
     "<https://|http://www.|>{word}<|#>.<com|org|de>/{word}<|/%###|/{word}/%####><?{word}=%|-%.html|/%>",
     "<{word}_%#.{word}|{word}.{word}(%, %#)|{word}[%] = %.######|{hex7}>",
     "<get|set|{word}>{Word}{Word}<|{Word}>",
+    "%<|#>.<##########|###############|################|####################>",
+    "<results|scores|values|counts|sizes|totals|{word}><:| of| were> %## %## %###<| %##| %# %###>",
+    "%<|#|##> %## %## %###<| %#>",
     "ISBN 978-#-###-#####-#",
     "<@{word}|{word} @ %|the dot|dot|a dot at|Dr|Mr and Mrs {word}>",
 )
@@ -72,6 +81,8 @@ LEADS = {
     "account": "<IBAN|account> ",
     "secret": "<token|TOKEN|key|secret|password|api_key>< = \"|=|: | = '>",
 }
+# Formats that are personal data only after such a word.
+LED_FORMATS = {"phone": ("%## ### ####", "%## %## %###")}
 _TRAILS = "<||||||||.|.|,|,|;|!|!!|?|)|\"|***|$$$|{sign}>"
 _FILLERS = "<{word}|{word}|{word}|{Word}|{WORD}|the|of|and|in|at|to|from|number|a|is|de|la|der|und>"
 
@@ -95,8 +106,9 @@ def _sentence(chance: random.Random) -> tuple[str, list[Span]]:
             text += _fill(chance.choice(HARMLESS), chance)
         else:
             kind = chance.choices(list(FORMATS), [len(formats) + 1 for formats in FORMATS.values()])[0]
-            text += _fill(LEADS.get(kind, "") if chance.random() < 0.3 else "<|||||||(|\">", chance)
-            value = _fill(chance.choice(FORMATS[kind]), chance)
+            is_led = chance.random() < 0.3
+            text += _fill(LEADS.get(kind, "") if is_led else "<|||||||(|\">", chance)
+            value = _fill(chance.choice(FORMATS[kind] + LED_FORMATS.get(kind, ()) * is_led), chance)
             value = value.upper() if kind in ("email", "secret", "name") and chance.random() < 0.1 else value
             spans.append((kind, len(text), len(text) + len(value)))
             text += value
@@ -113,6 +125,8 @@ def _fill(form: str, chance: random.Random) -> str:
 def _part(name: str, chance: random.Random) -> str:
     if name == "byte":
         return str(chance.choice((chance.randrange(256), chance.randrange(256), chance.randrange(10))))
+    if name in ("given", "initial"):
+        return chance.choice(GIVEN_NAMES if name == "given" else string.ascii_uppercase)
     if name == "sign":
         return chance.choice(("###", "%%%", "&&&", " |", " -", ":"))
     if name.startswith("hex"):

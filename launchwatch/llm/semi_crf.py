@@ -6,12 +6,13 @@ entity directly follows another. Outside is the baseline, with all its weights f
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
+from itertools import accumulate, groupby
 
 import numpy as np
 
-from launchwatch.llm.span_features import FEATURE_BITS, MAX_TOKENS, Tokens
+from launchwatch.llm.span_features import FEATURE_BITS, MAX_TOKENS, Tokens, windows
 
 # A kind with the code points at which it starts and before which it ends.
 Span = tuple[str, int, int]
@@ -20,6 +21,8 @@ _BATCH, _LEARNING_RATE = 40, 0.3
 _IMPOSSIBLE = -1e4
 # Keeps rounding error in a sum of weights from tightening a bound.
 _SLACK = 1e-3
+# Characters that are scored at a time.
+_AT_A_TIME = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -49,21 +52,46 @@ class SpanModel:
             model.transitions[:] += _LEARNING_RATE * transition_slopes / np.sqrt(transition_squares)
         return model
 
+    @classmethod
+    def load(cls, file) -> "SpanModel":
+        """The model that ``save`` wrote to a local path or an open binary file."""
+        with np.load(file) as saved:
+            return cls(tuple(saved["kinds"].tolist()), saved["weights"], saved["transitions"])
+
+    def save(self, file) -> None:
+        """Keep the model for later processes, as an ``.npz`` file."""
+        np.savez_compressed(file, **asdict(self))
+
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The entities of each text's best labelling."""
-        tokens = Tokens(texts)
+        """The entities of each text's best labelling. Of equally good ones, that whose last entity ends first wins.
+
+        Long texts are scored in overlapping windows, which changes no result.
+        """
+        pieces = [(row, *window) for row, text in enumerate(texts) for window in windows(text)]
+        turns = (done // _AT_A_TIME for done in accumulate(high - low for _, low, _, _, high in pieces))
+        segments, starts = [[] for _ in texts], {}
+        for _, batch in groupby(zip(turns, pieces), key=lambda pair: pair[0]):
+            for row, start, *segment in self._promising(texts, [piece for _, piece in batch]):
+                segments[row].append(tuple(segment))
+                starts[row, segment[0]] = start
+        return [
+            [(self.kinds[kind], starts[row, after], end) for after, end, kind in best_segments(each, self.transitions)]
+            for row, each in enumerate(segments)
+        ]
+
+    def _promising(self, texts: Sequence[str], pieces: list[tuple[int, ...]]) -> Iterator[tuple]:
+        """The segments that could be chosen: row, start, end of the token before, end, kind and score."""
+        tokens = Tokens([texts[row][low:high] for row, low, _, _, high in pieces])
+        pieces = np.array(pieces)
         # A segment that loses more than its two transitions can gain is worse than leaving its tokens outside.
         hopeless = -2 * max(self.transitions.max(), 0)
-        segments = []
         for first, length, features in tokens.candidates(self.weights.max(axis=1), hopeless - _SLACK):
             scores = self.weights[features].sum(axis=1)
-            index, kind = np.nonzero(scores > hopeless)
-            columns = first[index], first[index] + length, kind, scores[index, kind]
-            segments += zip(*(column.tolist() for column in columns))
-        found: list[list[Span]] = [[] for _ in texts]
-        for first, end, kind in best_segments(segments, self.transitions):
-            found[tokens.row[first]].append((self.kinds[kind], int(tokens.start[first]), int(tokens.end[end - 1])))
-        return found
+            row, shift, low, high, _ = pieces[tokens.row[first]].T
+            start, after, end = shift + (tokens.start[first], tokens.end[first - 1], tokens.end[first + length - 1])
+            index, kind = np.nonzero((scores > hopeless) & ((low <= start) & (start < high))[:, None])
+            columns = row[index], start[index], after[index], end[index], kind, scores[index, kind]
+            yield from zip(*(column.tolist() for column in columns))
 
     def _gradient(self, examples) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Observed minus expected counts: the features concerned, their counts by kind, and those of transitions."""

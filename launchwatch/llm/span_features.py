@@ -3,7 +3,6 @@
 import re
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
 
 import numpy as np
 
@@ -20,11 +19,28 @@ _KEPT_IN_SHAPES = {
     *("dot", "DOT", "at", "AT"),
     *("Street", "Avenue", "Road", "Lane", "Drive", "Boulevard", "St", "Ave", "Rd"),
 }
+_STREET_ENDINGS = ("straße", "strasse", "gasse", "allee", "platz", "weg")
+# Common given names in English, German, French and Spanish, which announce a name that has no title.
+GIVEN_NAMES = """
+    Adam Alejandro Alex Alice Amanda Ana Andrea Andreas Andrew Angela Ann Anna Anne Anthony Antonio Barbara Ben Brian
+    Camille Carlos Carmen Catherine Charles Charlotte Chris Christian Christine Claire Claudia Daniel David Diego Elena
+    Elizabeth Emily Emma Eric Fernando Francisco François Frank George Hannah Hans Helen Isabel Isabelle Jacques James
+    Jane Javier Jean Jennifer Jessica John Jorge Joseph José Juan Julia Julie Jürgen Karen Karl Kevin Klaus Laura Linda
+    Lisa Louis Lucas Lucía Luis Manuel Margaret Maria Marie Martin Mary María Matthew Michael Michel Michelle Miguel
+    Monika Nancy Nathalie Nicolas Nicole Oliver Olivia Pablo Patricia Paul Pedro Peter Petra Philippe Pierre Rachel
+    Richard Robert Sabine Sandra Sarah Sofia Sophie Stefan Stephen Steven Susan Thomas Ursula William Wolfgang
+""".split()
+_GIVEN_FORMS = {*GIVEN_NAMES, *map(str.upper, GIVEN_NAMES)}
 
 _TOKENS = re.compile(r"\s*(?:[^\W_]+|\S)")
+# More tokens than a segment and its context have.
+_TOKEN_GROUPS = re.compile(r"(?:\s*+(?:[^\W_]++|\S)){1,32}")
+_GROUPS_PER_WINDOW = 1 << 11
 _CONTEXT = 3
 _SLAB = 1 << 13
 _SIGNS = "@.-+:/(_,"
+_MULTIPLIERS = mix(np.arange(64)).reshape(-1, 4) | 1
+_BASE = _MULTIPLIERS[-1, -1]
 
 
 class Tokens:
@@ -45,7 +61,8 @@ class Tokens:
         self.row, self.start, self.end = np.concatenate(places).T
         numbers = {piece: number for number, piece in enumerate(dict.fromkeys(pieces))}
         numbered = np.fromiter(map(numbers.get, pieces), np.int64, len(pieces))
-        self._columns = np.array([_describe(piece) for piece in numbers], np.uint64).T.take(numbered, axis=1)
+        forms: dict[tuple, tuple] = {}
+        self._columns = np.array([_describe(piece, forms) for piece in numbers], np.uint64).T.take(numbered, axis=1)
 
     def candidates(
         self, ceilings: np.ndarray | None = None, floor: float = 0.0
@@ -75,7 +92,7 @@ class Tokens:
             for length in range(1, MAX_TOKENS + 1):
                 tail = slice(head.start + length - 1, head.stop + length - 1)
                 if length > 1:
-                    shapes, kinds = mix(shapes) + spaced_shape[tail], mix(kinds) + spaced_kind[tail]
+                    shapes, kinds = shapes * _BASE + spaced_shape[tail], kinds * _BASE + spaced_kind[tail]
                     spaces, n_digits = spaces + spaced[tail], n_digits + digits[tail]
                     all_traits, whole = all_traits | traits[tail], whole & in_text[tail]
                 if length <= 2:
@@ -98,18 +115,28 @@ class Tokens:
                 yield low + first, length, np.concatenate(features).T
 
 
+def windows(text: str) -> Iterator[tuple[int, int, int, int]]:
+    """Cut a text between tokens. Of each four places, the middle two bound a piece and the outer two its context."""
+    if len(text) <= 32 * _GROUPS_PER_WINDOW:
+        yield 0, 0, len(text), len(text)
+        return
+    cuts = [0, *(group.end() for group in _TOKEN_GROUPS.finditer(text.rstrip()))]
+    for first in range(0, len(cuts) - 1, _GROUPS_PER_WINDOW):
+        places = max(first - 1, 0), first, first + _GROUPS_PER_WINDOW, first + _GROUPS_PER_WINDOW + 1
+        yield tuple(cuts[min(place, len(cuts) - 1)] for place in places)
+
+
 def _buckets(templates: dict[int, Sequence[np.ndarray]]) -> np.ndarray:
     return np.stack([_bucket(*each) for each in templates.items()])
 
 
 def _bucket(template: int, parts: Sequence[np.ndarray]) -> np.ndarray:
-    hashes = 0
-    for part in parts:
-        hashes = mix(hashes + part, template)
-    return (hashes >> 64 - FEATURE_BITS).astype(np.int32)
+    """Multiply-shift hashing, with an odd multiplier for each template and part."""
+    hashes = sum((part * each for part, each in zip(parts, _MULTIPLIERS[template, 1:])), _MULTIPLIERS[template, 0])
+    return (hashes >> 64 - FEATURE_BITS).view(np.int64)
 
 
-def _describe(piece: str) -> tuple[int, ...]:
+def _describe(piece: str, forms: dict[tuple, tuple]) -> tuple[int, ...]:
     """A token's word, shape and class as hashes, whether a space precedes it, its digits, and a bit per trait."""
     token = piece.lstrip()
     digits = 0 if token.isalpha() else sum(map(str.isdigit, token))
@@ -117,6 +144,10 @@ def _describe(piece: str) -> tuple[int, ...]:
         kind, shape = "number", f"{min(digits, 24)} digits{' from 0' * (token[0] == '0')}"
     elif token in _TITLE_FORMS:
         kind = shape = "title"
+    elif token in _GIVEN_FORMS:
+        kind = shape = "given name"
+    elif token.endswith(_STREET_ENDINGS) and token.istitle():
+        kind = shape = "street name"
     elif token in _KEPT_IN_SHAPES:
         kind = shape = token.lower()
     elif len(token) >= 16 and token.isascii() and token.isalpha() and not (token[1:].islower() or token.isupper()):
@@ -129,13 +160,12 @@ def _describe(piece: str) -> tuple[int, ...]:
         shape = f"{'hex' if re.fullmatch('[0-9a-fA-F]+', token) else 'code'} {min(len(token) // 5, 6)}"
     else:
         kind, shape = token if token in _SIGNS else "sign", token
-    exceeds_byte = kind == "number" and (digits > 3 or int(token) > 255)
-    shape_hash, kind_hash, traits = _describe_form(shape, kind, exceeds_byte)
+    form = shape, kind, kind == "number" and (digits > 3 or int(token) > 255)
+    shape_hash, kind_hash, traits = forms.get(form) or forms.setdefault(form, _describe_form(*form))
     word_hash = kind_hash if digits else zlib.crc32(token.lower().encode())
     return word_hash, shape_hash, kind_hash, token != piece, digits, traits
 
 
-@lru_cache(maxsize=1 << 12)
 def _describe_form(shape: str, kind: str, exceeds_byte: bool) -> tuple[int, int, int]:
-    facts = (*(kind == each for each in (*_SIGNS, "word", "sign", "dot")), exceeds_byte)
+    facts = (*(kind == each for each in (*_SIGNS, "word", "sign", "dot", "title", "given name")), exceeds_byte)
     return zlib.crc32(shape.encode()), zlib.crc32(kind.encode()), sum(fact << bit for bit, fact in enumerate(facts))

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import re
 import time
 from collections import Counter
 
@@ -10,9 +11,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from launchwatch.llm import pii, queries
+from launchwatch.llm import pii, queries, span_features
 from launchwatch.llm.pii_examples import made_up_examples
-from launchwatch.llm.semi_crf import best_segments, marginals
+from launchwatch.llm.semi_crf import SpanModel, best_segments, marginals
 from launchwatch.llm.span_features import MAX_TOKENS, Tokens
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, sample_texts
@@ -152,3 +153,52 @@ def test_the_sample_keeps_all_pattern_spans_and_gains_only_keys_and_mistyped_car
         assert [span for span in row.spans.split(",") if span in listed] == listed
         added.update(span.split(":")[0] for span in row.spans.split(",") if span and span not in listed)
     assert not docs and set(added) == {"secret", "card"}
+
+
+# Written by hand, not by the generator that the default model learns from. Entities are marked as [kind|text].
+HANDWRITTEN = """
+The lease was signed by [name|John Smith] and witnessed by [name|Maria Garcia] on 3 May 2021.
+Please ask [name|Dr. Okonkwo] to ring me back on [phone|(415) 555-0134] before noon.
+[name|Priya Raman] chaired the meeting, and [name|Chen Wei] took the minutes.
+Wir wohnen seit 2019 in der [address|Hauptstraße 12, 10115 Berlin] und sind zufrieden.
+Send the parcel to [address|221 Baker Street], not to the office.
+Son cabinet se trouve au [address|14 rue des Lilas] depuis mars.
+You can reach the editor as [email|jane dot roe at example dot org] most days.
+My number changed to [phone|030 1234567], sorry for the trouble!
+The login came from [ip|2001:0db8:85a3::7334] at 04:12 this morning.
+Refund it to IBAN [account|DE00 1234 5678 9012 3456 78] by Friday, thanks.
+The form listed [national_id|000-12-3456] next to [name|Mrs. Adeyemi] in block letters.
+I paid with [card|3700 123456 12345] and never got a receipt.
+Gestern hat [name|Klaus Brandt] den Vertrag mit [name|Frau Özdemir] besprochen.
+Pi begins 3.1415926535897932 and e begins 2.718281828459045, as every student learns.
+The results were 120 340 5600 for the three runs.
+Revenue rose from $12,400 to $15,950 between 2018 and 2020, or about 28.6%.
+Upgrade to version 3.12.1 and see chapter 7, pages 112-140.
+New York and San Francisco both voted on Tuesday, the Supreme Court said.
+The ferry to Victoria Island leaves at 10:45 from pier 3.
+"""
+
+
+def test_precision_and_recall_on_handwritten_text():
+    texts, marked = [], set()
+    for row, line in enumerate(HANDWRITTEN.strip().splitlines()):
+        while entity := re.search(r"\[(\w+)\|(.*?)]", line):
+            marked.add((row, entity[1], entity.start(), entity.start() + len(entity[2])))
+            line = line[: entity.start()] + entity[2] + line[entity.end() :]
+        texts.append(line)
+    found = {(row, *span) for row, spans in enumerate(pii.default_model().spans(texts)) for span in spans}
+    assert len(found & marked) >= 0.9 * len(found) and len(found & marked) >= 0.75 * len(marked)
+
+
+def test_windows_and_a_saved_copy_give_the_same_spans(monkeypatch, tmp_path):
+    texts = [" ".join(text for text, _ in made_up_examples(300, seed=8)), " " * 99]
+    whole = pii.default_model().spans(texts)
+    pii.default_model().save(tmp_path / "model.npz")
+    monkeypatch.setattr(span_features, "_GROUPS_PER_WINDOW", 2)
+    assert len(whole[0]) > 300 and SpanModel.load(tmp_path / "model.npz").spans(texts) == whole
+
+
+@pytest.mark.parametrize(("rows", "complaint"), [([], "no labelled span"), ([("x " * 5000, [])], "into sentences")])
+def test_training_needs_short_texts_and_a_span(spark, rows, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        pii.fit_span_model(frame(spark, "text string, spans array<struct<kind: string, start: int, end: int>>", rows))
