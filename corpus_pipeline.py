@@ -8,10 +8,11 @@ whatever those are called, and no rows if they are given none.
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from launchwatch.llm.corpus import read_table, settle
+from launchwatch.llm.corpus import read_table, staged
 from launchwatch.llm.decontamination import drop_contaminated
 from launchwatch.llm.jaccard import drop_near_duplicates
 from launchwatch.llm.mixing import cycling_weights, mix_sources
@@ -57,10 +58,9 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``. Without a ``token_folder``, the files last only as long as the session."""
     *filters, (_, write) = STAGES
-    docs = read_table(spark, data_dir, "documents")
-    for _, stage in filters:
-        docs = settle(stage(spark, docs, data_dir))
-    return write(spark, docs, data_dir, token_folder)
+    stages = (partial(stage, spark, data_dir=data_dir) for _, stage in filters)
+    with staged(read_table(spark, data_dir, "documents"), stages) as docs:
+        return write(spark, docs, data_dir, token_folder)
 
 
 if __name__ == "__main__":

@@ -1,14 +1,16 @@
 """What a document and a word are, and the DataFrame steps that the operators share."""
 
 import re
-from collections.abc import Iterator, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from launchwatch.functions.reuse import once
-from launchwatch.session import materialize
+from launchwatch.session import materialize, scratch_folder, scratch_scope
+from launchwatch.sources.folders import TemporaryFolder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -17,6 +19,9 @@ _WHILE_SETTLING = {
     # A batch of texts exists several times over on its way to a Python task, and mostly outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
+# Per session: the settings to restore, and how many blocks of any thread are open that need them changed.
+_settling: dict[SparkSession, tuple[dict[str, str], int]] = {}
+_settling_lock = threading.Lock()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,15 +91,42 @@ def settle(rows: DataFrame) -> DataFrame:
 @contextmanager
 def settling(spark: SparkSession) -> Iterator[None]:
     """Within the block, each write releases its shuffle files, and Python tasks get their rows in small batches."""
-    settings = spark.conf
-    before = {name: settings.get(name) for name in _WHILE_SETTLING}
-    try:
+    with _settling_lock:
+        before, blocks = _settling.get(spark) or ({name: spark.conf.get(name) for name in _WHILE_SETTLING}, 0)
+        _settling[spark] = before, blocks + 1
         for name, value in _WHILE_SETTLING.items():
-            settings.set(name, value)
+            spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in before.items():
-            settings.set(name, value)
+        with _settling_lock:
+            if (blocks := _settling.pop(spark)[1]) > 1:
+                _settling[spark] = before, blocks - 1
+            else:
+                for name, value in before.items():
+                    spark.conf.set(name, value)
+
+
+@contextmanager
+def staged(docs: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> Iterator[DataFrame]:
+    """The documents after all stages, each of which reads the written result of the one before. Use them in the block.
+
+    A stage's working data is removed once its result is written, and that result once the next one is.
+    """
+    spark, previous = docs.sparkSession, None
+    parent = scratch_folder(spark, "stages")
+    for stage in stages:
+        folder = TemporaryFolder(spark, parent)
+        with scratch_scope(spark):
+            kept = stage(docs)
+            with settling(spark):
+                kept.write.parquet(folder.path, mode="append")
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.schema(kept.schema).parquet(folder.path), folder
+    yield docs
+    if previous:
+        previous.discard()
 
 
 def with_computed(rows: DataFrame, **columns: Column | str) -> DataFrame:

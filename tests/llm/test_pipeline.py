@@ -1,9 +1,15 @@
 """The stages one after another, on planted cases that are made up for the tests."""
 
+from contextlib import ExitStack
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
+from launchwatch.llm.corpus import settle, settling, staged
 from launchwatch.llm.token_store import TokenStore
+from launchwatch.session import concurrently
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sentences
 from tests.support import bag, frame
 
@@ -47,3 +53,38 @@ def test_a_run_leaves_a_store_of_what_survived(spark, tmp_path, texts):
     stored = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "tokens")).collect()
     assert sorted(row.doc_id for row in stored) == sorted({1, 4} & set(texts))
     assert all(len(TokenStore.open(str(tmp_path / "tokens")).get(row.doc_id)) == row.n_tokens for row in stored)
+
+
+def test_the_later_stages_cope_with_the_texts_that_the_first_would_remove(spark, tmp_path):
+    write_tables(spark, tmp_path, dict(enumerate(ODD_TEXTS)))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+
+    def ids_after(stage):
+        return lambda: sorted(row.doc_id for row in stage(spark, docs, str(tmp_path)).select("doc_id").collect())
+
+    everything = list(range(len(ODD_TEXTS)))
+    kept = concurrently(spark, *(ids_after(stage) for _, stage in corpus_pipeline.STAGES[1:]))
+    assert kept == [everything, everything, everything[3:], everything]
+
+
+def test_finished_stages_free_their_data(spark):
+    made = []
+
+    def stage(docs):
+        working = settle(docs)
+        made.extend(docs.inputFiles() + working.inputFiles())
+        return working
+
+    with staged(spark.range(5), [stage, stage]) as docs:
+        assert made and not any(Path(urlparse(file).path).exists() for file in made)
+        assert docs.count() == 5
+
+
+def test_overlapping_blocks_keep_their_settings_and_restore_the_callers(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, first = spark.conf.get(setting), ExitStack()
+    first.enter_context(settling(spark))
+    with settling(spark):
+        first.close()
+        assert spark.conf.get(setting) != before
+    assert spark.conf.get(setting) == before
