@@ -28,12 +28,15 @@ _DIMENSIONS = 512
 # A rarer word is a brand.
 _MIN_USES = 5
 
-# Two words belong together if they stand this close in this many launches, and if one is this much more likely there
-# than in the launches without the other. That ratio can be high even for the words of a very large category.
+# Two words belong together if they stand this close in this many launches, and this much more often than by chance.
 _NEIGHBOURS = 4
 _MIN_MEETINGS = 2
 _MIN_LIFT = 2.5
 
+# The words of a category with half the launches cannot meet more than twice as often as by chance. So for two words
+# that are each in this share of the launches a smaller lift will do, if it is this many standard deviations.
+_COMMON_SHARE, _MIN_COMMON_LIFT, _MIN_DEVIATIONS = 0.05, 1.2, 2
+
 _CLUSTERING_ATTEMPTS = 3
 _WORDS_SHOWN = 8
 
@@ -118,10 +121,12 @@ def _meetings(texts: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS met"))
         .where(f"met >= {_MIN_MEETINGS}")
     )
+    are_common = f"least(uses, neighbour_uses) >= {_COMMON_SHARE * launches}D"
+    enough_if_common = f"greatest({_MIN_COMMON_LIFT} * chance, chance + {_MIN_DEVIATIONS} * sqrt(chance))"
     return (
         spread_join(spread_join(pairs, vocabulary, "word"), vocabulary.toDF("neighbour", "neighbour_uses"), "neighbour")
         .withColumn("chance", F.expr(f"uses / {launches} * neighbour_uses"))
-        .where(f"met > chance AND met / uses * ({launches} - uses) >= {_MIN_LIFT} * (neighbour_uses - met)")
+        .where(f"met >= {_MIN_LIFT} * chance OR ({are_common} AND met >= {enough_if_common})")
         .withColumn("surprise", F.expr("met * ln(met / chance) - met + chance"))
     )
 

@@ -43,7 +43,7 @@ _SMALL_PAGES = {
 }
 
 # After each jump a mounted file system reads ahead 64 KB, many times a page. Its shared instance ignores options.
-PAGE_READING = {"io.file.buffer.size": 4096, "fs.file.impl.disable.cache": True}
+PAGE_READING = {"io.file.buffer.size": 512, "fs.file.impl.disable.cache": True}
 
 # Hexadecimal text that sorts like the value. Of a string it keeps the start, so it may tie where the strings do not.
 _ORDINALS = {
