@@ -24,6 +24,14 @@ def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return left.withColumns(detached).join(right.withColumns(detached), keys, how).withColumns(detached)
 
 
+def follow(rows: DataFrame, *lookups: DataFrame) -> DataFrame:
+    """Left-join a chain of lookups, each on its first column, so that hot keys can be split as in ``spread_join``."""
+    for lookup in lookups:
+        key, *others = lookup.columns
+        rows = rows.join(lookup.selectExpr(f"greatest({key}, NULL) AS {key}", *others), key, "left")
+    return rows
+
+
 def pair_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     """An inner equi-join for keys that may be hot on both sides.
 
@@ -59,7 +67,10 @@ def among(rows: DataFrame, column: str, wanted: DataFrame, value: str | None = N
 
     Applied before a lookup table is decoded or reduced, this makes that work follow the keys that are asked for.
     """
-    return spread_join(rows, as_key_set(wanted.selectExpr(f"{value or column} AS {column}")), column, "left_semi")
+    keys = wanted.selectExpr(f"{value or column} AS {column}")
+    if _fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), column, "left_semi")
+    return spread_join(rows, keys.distinct(), column, "left_semi")
 
 
 def as_key_set(keys: DataFrame) -> DataFrame:
@@ -76,4 +87,4 @@ def flag_present(rows: DataFrame, others: DataFrame, on: str, flag: str) -> Data
 def _fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' size, as Spark derives it from that of their files, is one that it would broadcast itself."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= limit

@@ -33,7 +33,8 @@ def run_match(store: TableStore, directory_prefix: str = DIRECTORY_PREFIX) -> No
     that have landed since, so no older file is opened.
     """
     written = store.changed_since(_BOOKMARK, PRODUCTS)
-    if written is None or store.changed_since(_BOOKMARK, PRODUCT_LINKS) is None:
+    starts_over = written is None or store.changed_since(_BOOKMARK, PRODUCT_LINKS) is None
+    if starts_over:
         pending = matching.pending_company(store.read(PRODUCTS), store.read(PRODUCT_LINKS))
     else:
         links = store.lookup(PRODUCT_LINKS, Keys(written, "product_id"))
@@ -41,7 +42,7 @@ def run_match(store: TableStore, directory_prefix: str = DIRECTORY_PREFIX) -> No
         if pending.isEmpty():
             return
     searches, slugs, documents = map(Answers(store).of, (SEARCH_HITS, SLUGS, COMPANY_DOCUMENTS))
-    candidates = matching.company_candidates(pending, searches, slugs, documents, directory_prefix)
+    candidates = matching.company_candidates(pending, searches, slugs, documents, directory_prefix, bulk=starts_over)
     added = matching.new_links(candidates, store.greatest(PRODUCT_LINKS)["link_id"])
     store.commit(
         supersede(COMPANIES, matching.company_documents(matching.matched_responses(documents, added))),

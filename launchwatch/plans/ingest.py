@@ -120,11 +120,13 @@ def commit_products(store: TableStore, listings: DataFrame, *others: Change) ->
     else:
         files = materialize(files)
         waiting = _worth_another_try(store, written, rows_in(store, LINK_LOOKUPS, files))
-    both = ingest.as_relisted(listings).selectExpr("*", "true AS is_listed")
-    both = materialize(both.unionByName(ingest.pending_url(waiting).selectExpr("*", "false AS is_listed")))
-    listed = both.where("is_listed")
-    tried = listed.unionByName(both.where("NOT is_listed").join(listed, "product_id", "left_anti"))
-    answers = Answers(store).of(REDIRECTS)(Keys(ingest.pending_url(both), "redirect_url"))
+    waiting = ingest.pending_url(waiting).selectExpr("*", "false AS is_listed")
+    tried = materialize(ingest.as_relisted(listings).selectExpr("*", "true AS is_listed").unionByName(waiting))
+    answers = Answers(store).of(REDIRECTS)(Keys(ingest.pending_url(tried), "redirect_url", bulk=written is None))
+    if store.has(PROVISIONAL_LISTINGS):
+        # A corrected listing takes the place of the one that was waiting.
+        listed = tried.where("is_listed")
+        tried = listed.unionByName(tried.where("NOT is_listed").join(listed, "product_id", "left_anti"))
     tried = materialize(ingest.resolve_urls(tried, answers))
     store.commit(
         supersede(PRODUCTS, tried.where("is_listed OR outcome = 'updated'").selectExpr(*PRODUCTS.columns)),

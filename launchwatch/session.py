@@ -13,7 +13,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from launchwatch.sources.folders import TemporaryFolder
+from launchwatch.sources.folders import UNMARKED, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -80,7 +80,7 @@ def materialize(rows: DataFrame, partition_by: str | None = None, session: Spark
     """
     spark = session or rows.sparkSession
     path = f"{_scratch(spark).path}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**UNMARKED).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

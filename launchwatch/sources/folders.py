@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Writer options for a folder that nobody reads before it is complete, and that therefore needs no marker file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 
 class Folder:
     """The few folder operations that the DataFrame reader and writer do not offer."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from launchwatch.functions.days import micros_of
 from launchwatch.operators.joins import among
-from launchwatch.sources.folders import Folder
+from launchwatch.sources.folders import UNMARKED, Folder
 from launchwatch.sources.tables import Table
 
 # Rows that take up more than the first size are dealt into key ranges of about the second.
@@ -35,9 +35,10 @@ LISTED_KEYS, _LISTED_BYTES = 256, 4096
 # Spark hands a longer list to Parquet in a form that is compared with the statistics only by its two ends.
 _COMPARED_ONE_BY_ONE = 10
 
-# A page is the least that can be read, and a column's dictionary is read along with any of its pages.
+# A page is the least that can be read, and a column's dictionary is read along with any of its pages. Row
+# groups stay fairly large, because each task reads a footer that describes all of them.
 _SMALL_PAGES = {
-    "parquet.block.row.count.limit": 16_384,
+    "parquet.block.row.count.limit": 65_536,
     "parquet.page.row.count.limit": 256,
     "parquet.dictionary.page.size": 2048,
 }
@@ -61,10 +62,12 @@ class Keys:
     """The integers or strings in one column of some rows, to be looked up in tables. Nulls match nothing.
 
     The rows are read more than once, so they should be written ones. However many keys there are, a lookup gives
-    the same rows; their number only decides how much of the table can be skipped.
+    the same rows; their number only decides how much of the table can be skipped. With ``bulk``, as for the keys of
+    a whole table, no job is spent on finding out whether they are few.
     """
 
-    def __init__(self, rows: DataFrame, column: str) -> None:
+    def __init__(self, rows: DataFrame, column: str, bulk: bool = False) -> None:
+        self._bulk = bulk
         self._type = "string" if dict(rows.dtypes)[column] == "string" else "bigint"
         self._values = rows.where(f"{column} IS NOT NULL").selectExpr(f"{self._type}({column}) AS value")
 
@@ -100,6 +103,8 @@ class Keys:
     @cached_property
     def _listed(self) -> dict[str, str] | None:
         """Each key's SQL literal and ordinal, unless they are too many or too long to be listed."""
+        if self._bulk:
+            return None
         found = self._values.selectExpr(_LITERALS[self._type], self._ordinal).take(LISTED_KEYS + 1)
         listed = dict(found)
         return None if len(found) > LISTED_KEYS or None in listed else listed
@@ -164,10 +169,9 @@ class RangedFolder:
 
 def write_unranged(rows: DataFrame, table: Table, path: str) -> None:
     """Write rows without a shuffle. If the table is read by key, each file is sorted and has small pages."""
-    if table.sorted_by:
-        rows.sortWithinPartitions(table.sorted_by[0]).write.options(**_SMALL_PAGES).parquet(path, mode="append")
-    else:
-        rows.write.parquet(path, mode="append")
+    key = table.sorted_by[:1]
+    writer = rows.sortWithinPartitions(*key).write.options(**_SMALL_PAGES) if key else rows.write
+    writer.options(**UNMARKED).parquet(path, mode="append")
 
 
 def write_ranged(rows: DataFrame, table: Table, path: str, size: int) -> None:

@@ -23,7 +23,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from launchwatch.operators.joins import spread_join
+from launchwatch.operators.joins import as_key_set, spread_join
 from launchwatch.session import concurrently, materialize
 from launchwatch.sources import ranges
 from launchwatch.sources.folders import Folder, TemporaryFolder
@@ -247,11 +247,14 @@ class TableStore:
     def _result_of(self, change: Change) -> DataFrame:
         if change.result is not None:
             return change.result
-        rows, kept, key = change.rows, self.read(change.table), change.table.key
-        if change.kind == _NEWER:
-            kept = spread_join(kept, rows.select(*key).distinct(), key, "left_anti")
+        table, rows = change.table, change.rows
         if "_removed" in rows.columns:
             rows = rows.where("_removed IS NULL").drop("_removed")
+        if not self.has(table):
+            return rows
+        kept = self.read(table)
+        if change.kind == _NEWER:
+            kept = spread_join(kept, as_key_set(change.rows.selectExpr(*table.key)), table.key, "left_anti")
         return rows.unionByName(kept)
 
     def _parts(self, table: Table) -> list[str]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from launchwatch.functions.documents import json_object
 from launchwatch.functions.reuse import once
 from launchwatch.functions.urls import bare_site, directory_slug, domain_key, is_top_level
-from launchwatch.operators.joins import among, spread_join
+from launchwatch.operators.joins import among, follow
 from launchwatch.operators.keyed import OBSERVED, absent_from, latest_per_key, upsert
 from launchwatch.operators.numbering import number_rows
 from launchwatch.rules import DIRECTORY_PREFIX
@@ -64,30 +64,36 @@ def first_valid_hits(searches: DataFrame, prefix: str = DIRECTORY_PREFIX) -> Dat
 
 
 def company_candidates(
-    products: DataFrame, searches: Lookup, slug_answers: Lookup, documents: Lookup, prefix: str = DIRECTORY_PREFIX
+    products: DataFrame,
+    searches: Lookup,
+    slug_answers: Lookup,
+    documents: Lookup,
+    prefix: str = DIRECTORY_PREFIX,
+    bulk: bool = True,
 ) -> DataFrame:
     """Follow each product from its site to a search hit, a slug and a company, and compare the two domains.
 
     ``outcome`` is 'match' or names the step at which the trail ends; no second hit is tried. ``company_request`` and
     ``company_seq`` lead to the company's document, which is too large to be carried along for every product.
-    Each step looks up and decodes only the answers to the requests that the step before it led to.
+    Each step looks up and decodes only the answers to the requests that the step before it led to. In ``bulk`` that
+    is a single plan. Otherwise each step is written out, so that a few requests can go into the next one's scan.
     """
+    cut = (lambda rows: rows) if bulk else materialize
     trail = products.selectExpr("product_id", "nullif(product_url, '') AS search_text")
-    hits = materialize(first_valid_hits(searches(Keys(trail, "search_text")), prefix).drop("hit_rank"))
+    hits = cut(first_valid_hits(searches(Keys(trail, "search_text", bulk)), prefix))
 
-    slugs = latest_per_key(usable_documents(slug_answers(Keys(hits, "slug")), "slug"), ["request_key"], ["doc_id"])
-    slugs = materialize(slugs.selectExpr("request_key AS slug", "string(doc_id) AS company_request"))
+    slugs = usable_documents(slug_answers(Keys(hits, "slug", bulk)), "slug")
+    slugs = latest_per_key(slugs, ["request_key"], ["doc_id"])
+    slugs = cut(slugs.selectExpr("request_key AS slug", "string(doc_id) AS company_request"))
 
-    companies = usable_documents(documents(Keys(slugs, "company_request")), "company")
+    companies = usable_documents(documents(Keys(slugs, "company_request", bulk)), "company")
     companies = (
         latest_per_key(companies, ["request_key"], ["seq", "doc_id", "doc_url"])
         .toDF("company_request", "company_seq", "company_id", "company_url")
         .withColumn("company_domain", domain_key("company_url"))
     )
-    for answers in (hits, slugs, companies):
-        trail = spread_join(trail, answers, answers.columns[0], "left")
     found = "slug", "company_id", "company_url", "company_domain", "company_request", "company_seq"
-    trail = trail.withColumn("product_domain", bare_site("search_text"))
+    trail = follow(trail, hits, slugs, companies).withColumn("product_domain", bare_site("search_text"))
     return trail.selectExpr("product_id", *found, f"{_OUTCOME} AS outcome")
 
 

@@ -36,7 +36,7 @@ def profile(seq, hours, url):
 
 
 def message(message_id, tier, handle, due, sent=None):
-    return message_id, 1, tier, handle, None, None, None, at(due), sent and at(sent)
+    return message_id, 1, tier, handle, None, None, None, at(due), sent and at(sent), None
 
 
 # Product 1 reaches ann, through both its companies, and Ann.
@@ -303,9 +303,88 @@ CASES = {
         },
         [("user", TODAY, 6, 1, 2, 2, 1, 1), ("posts", SHORT_DAY, 2, 2, 0, 0, 1, 1)],
     ),
+    "scheduled_alert_runs": (
+        {
+            "post_polls": [
+                poll(1, 1.2, 1, 120, created_at=at(1)),
+                poll(2, 2, 1, 60),
+                poll(3, 2.5, 1, 250),
+                poll(4, 2.6, 1, None),
+                poll(5, 3.5, 1, 201),
+                poll(6, 23.5, 2, 99, created_at=at(1)),
+            ]
+        },
+        [(1, 50, at(2), 60), (1, 200, at(4), 201)],
+    ),
+    "hourly_rank_history": (
+        {"post_polls": [poll(1, 21.5, 1, 5), poll(2, 22, 2, 9), poll(3, 22.5, 1, 9), poll(4, 24, 3, 10)]},
+        [
+            (TODAY, at(hour), *standing)
+            for hour, board in {
+                22: [(1, 5, 2, None), (2, 9, 1, None)],
+                23: [(1, 9, 1, 1), (2, 9, 1, 0)],
+                24: [(1, 9, 2, -1), (2, 9, 2, -1), (3, 10, 1, None)],
+            }.items()
+            for standing in board
+        ],
+    ),
+    "threshold_sweep": (
+        {**AUDIENCE, "post_polls": [*FALLING, poll(20, 1, 2, 50)]},
+        [(TODAY, 25, 2, 1.0, 2), *((TODAY, votes, 1, 0.5, 2) for votes in (50, 75, 100))]
+        + [(TODAY, votes, 0, 0.0, 0) for votes in range(125, 501, 25)],
+    ),
+    "alert_reach_funnel": (
+        {
+            "products": [product(key, created_at=at(-1), redirect_url=f"r/{key}") for key in range(1, 8)],
+            "product_counts": [*((key, 0, 100) for key in range(1, 7)), (7, 0, 50)],
+            "product_links": [*AUDIENCE["product_links"], (4, 3, 9), (5, 4, 10), (6, 5, 7)],
+            "stakeholders": [*AUDIENCE["stakeholders"], (5, 10, 4, None, "")],
+            "link_lookups": [(1, at(0), "shorten", "r/1", "s"), (2, at(0), "shorten", "r/5", "")],
+        },
+        [(SHORT_DAY, 50, 6, 5, 4, 3, 2, 1, 2)],
+    ),
+    "ignored_edits": (
+        {
+            "products": [product(1, product_name="Nova", tagline="", viewer="a"), product(2, product_name="Unpolled")],
+            "post_polls": [poll(2, 1, 1, 0, poster="{}"), poll(1, 2, 1, 0, product_name="nova", viewer="b")],
+        },
+        [(1, "product_name", "Nova", "nova", at(2)), (1, "tagline", "", None, at(2))],
+    ),
+    # The runs are at hours 5, 9 and 13. The second gets a poll older than any of the first, and a new product.
+    "incremental_cycle_job": (
+        {
+            **AUDIENCE,
+            "products": [product(3, product_name="stored")],
+            "link_lookups": [(1, at(0), "shorten", "r", "s"), (2, at(0), "redirect", "r", "http://a.example/x")],
+            "post_polls": [
+                poll(1, 4, 1, 60, product_name="first", created_at=at(1), redirect_url="r"),
+                poll(2, 6, 2, 300, created_at=at(1)),
+                poll(3, 2, 1, 150, product_name="earlier"),
+                poll(4, 10, 1, 210),
+            ],
+        },
+        [
+            (1, "first", "http://a.example", 210, 7, 4, 1, 3, (60, 210)),
+            (2, None, None, 300, None, 0, 2, 2, (300,)),
+            (3, "stored", None, None, None, 0, 0, 0, ()),
+        ],
+    ),
 }
 
 
+def test_an_export_is_profiled_as_worked_out_by_hand(spark, tmp_path):
+    products = [product(1, tagline=""), product(2, tagline=""), product(3, tagline="x"), product(4, url_attempted=False)]
+    profile = all_queries()["table_io"](spark, write_input(tmp_path, products=products))
+    assert_rows(
+        profile.where("column_name IN ('tagline', 'url_attempted') OR table_name LIKE '%attempts'"),
+        [
+            ("products", "tagline", 4, 1, 2),
+            ("url_attempts", "product_id", 3, 0, 3),
+            ("stakeholder_attempts", "company_id", 0, 0, 0),
+        ],
+    )
+
+
 @pytest.fixture(scope="module")
 def results(spark, tmp_path_factory):
     def run(name, folder):
