@@ -55,9 +55,12 @@ class TokenStore:
     @classmethod
     def open(cls, folder: str) -> "TokenStore":
         """The store that was written to a folder. Without a scheme it is where Spark would look, or else local."""
-        spark = SparkSession.getActiveSession()
-        folder = Folder(spark, folder).uri() if spark else str(folder)
-        return cls(folder, **json.loads(_read(folder, "manifest.json")))
+        if spark := SparkSession.getActiveSession():
+            # This class travels to executors with the globals that it names, and they may lack the package.
+            from launchwatch.sources import folders
+
+            folder = folders.Folder(spark, folder).uri()
+        return cls(str(folder), **json.loads(_read(folder, "manifest.json")))
 
     def get(self, doc_id: int, copy: int = 0) -> np.ndarray | None:
         """One document's ids, or None for an unknown key, without Spark: one index lookup and one ranged read."""
