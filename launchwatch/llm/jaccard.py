@@ -5,6 +5,9 @@
 3. All holders of a signature join the *pool* of its smallest holder, so every similar pair shares a pool.
 4. Pools are cut into blocks, and tasks compare the sets of two blocks exactly. They emit only enough links to
    connect what they found, so no step writes a row per pair.
+
+Jaccard distance is a metric, so all sets within half the allowed distance of some pivot link with each other. When
+links are counted, such a *ball* around the centre of each crowded pool is counted by its size and never paired up.
 """
 
 from fractions import Fraction
@@ -17,14 +20,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchwatch.llm.arrays import changes, chunks, expand, mix
-from launchwatch.llm.corpus import join_texts, one_per_id, settle, settling, texts
+from launchwatch.llm.corpus import join_texts, one_per_id, settle, settling, texts, with_computed
 from launchwatch.llm.partenum import PartEnum, shingle_sets
 from launchwatch.llm.repeats import occurrences, repeated_keys
 from launchwatch.operators.components import merged_nodes
 from launchwatch.operators.joins import spread_join
+from launchwatch.operators.keyed import top_per_key
 
 # A block holds about this many sets of up to this many shingles, or fewer larger ones.
 BLOCK_SIDE = 512
+_PIVOT_VOTERS = 9
 
 
 def similar_groups(
@@ -37,9 +42,9 @@ def similar_groups(
     null or has no words has an empty set and links with nothing. Rows without an id are left out, and rows that
     share one count once. Shingles are compared by 64-bit hashes, and only between the sets of one pool.
 
-    ``count_links`` adds ``n_links``, the number of other documents that each one links with. That needs every
-    pair of a pool compared. Without it, pairs already known to be connected are skipped, and a large family of
-    near copies costs in proportion to its size.
+    ``count_links`` adds ``n_links``, the number of other documents that each one links with. For that, the members of
+    a pool that lie outside its ball are compared with all others. Without it, pairs already known to be connected
+    are skipped. A text's set is held whole, at eight bytes per word and some ten times that while it is signed.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
@@ -51,7 +56,7 @@ def similar_groups(
     pools = _pools(join_texts(docs, representatives, how="left_semi"), representatives, shingle_words, least)
     if count_links:
         sets = _pooled_sets(docs, pools.join(members.select("doc_id", "copies"), "doc_id"), shingle_words)
-        links = settle(_compare(_tiles(_blocks(_seats(sets))), least, count_links))
+        links = _counted_links(sets, least)
         components = _components(links)
     else:
         components = _connect(_pooled_sets(docs, pools, shingle_words), least)
@@ -131,6 +136,43 @@ def _pooled_sets(docs: DataFrame, pooled: DataFrame, width: int) -> DataFrame:
     return settle(chosen.mapInArrow(shingled, f"{carried}, shingles array<long>"))
 
 
+def _counted_links(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Enough links to connect all that is connected, with ``n_links`` that add up to each document's own."""
+    sizes = _seats(sets).groupBy("pool").count()
+    crowded = settle(sizes.where(f"count > {BLOCK_SIDE}").select("pool"))
+    if crowded.isEmpty():
+        return settle(_compare(_tiles(_blocks(_seats(sets).withColumn("ball", F.col("doc_id")))), least, True))
+
+    members = spread_join(_seats(sets).select("pool", "doc_id"), crowded, "pool", "left_semi")
+    balls = _balls(sets, members.groupBy("doc_id").agg(F.min("pool").alias("pivot")), least)
+    shares = balls.select(F.explode("pools").alias("pool"), "ball").groupBy("pool", "ball").count()
+    largest = settle(shares.groupBy("pool").agg(F.expr("max(struct(count, ball)).ball AS largest")))
+    seats = spread_join(_seats(sets.join(balls.select("doc_id", "ball"), "doc_id", "left")), largest, "pool", "left")
+    seats = seats.withColumns({"connected": F.expr("(ball = largest) IS TRUE"), "ball": F.coalesce("ball", "doc_id")})
+    return settle(_compare(_tiles(_blocks(seats)), least, True).union(balls.select("doc_id", "ball", "n_links")))
+
+
+def _balls(sets: DataFrame, pivots: DataFrame, least: Fraction) -> DataFrame:
+    """The sets near their ``pivot``, each with the smallest id in its ``ball`` and its ``n_links`` within that.
+
+    Any set would do as a pivot. What most of a few members have in common is near the centre of a family.
+    """
+
+    def centre(members: pa.Table) -> pa.Table:
+        shingles, holders = np.unique(pc.list_flatten(members["shingles"]).to_numpy(), return_counts=True)
+        return pa.table({"pivot": members["pivot"][:1], "centre": [shingles[2 * holders > len(members)]]})
+
+    sets = settle(sets.join(pivots, "doc_id"))
+    voters = top_per_key(sets, "pivot", [F.xxhash64("doc_id")], _PIVOT_VOTERS).groupBy("pivot")
+    centres = settle(voters.applyInArrow(centre, "pivot long, centre array<long>"))
+    measured = with_computed(spread_join(sets, centres, "pivot"), common="size(array_intersect(shingles, centre))")
+    near = (1 + least) / 2
+    is_inside = f"common * {near.denominator}L >= (size(shingles) + size(centre) - common) * {near.numerator}L"
+    inside = settle(measured.where(is_inside).select("pivot", "doc_id", "copies", "pools"))
+    totals = inside.groupBy("pivot").agg(F.min("doc_id").alias("ball"), F.sum("copies").alias("total"))
+    return settle(spread_join(inside, totals, "pivot").selectExpr("doc_id", "pools", "ball", "total - copies n_links"))
+
+
 def _connect(sets: DataFrame, least: Fraction) -> DataFrame:
     """The components of the links. Each block is first compared with the next, which settles most pools."""
     blocks = _blocks(_seats(sets))
@@ -187,7 +229,8 @@ def _tiles(blocks: DataFrame) -> DataFrame:
 
 
 def _compare(tiles: DataFrame, least: Fraction, count_links: bool = False) -> DataFrame:
-    grouped = tiles.select("pool", "low", "high", "doc_id", "shingles", *(["block", "copies", "pools"] * count_links))
+    for_counting = ["block", "copies", "pools", "ball"] * count_links
+    grouped = tiles.select("pool", "low", "high", "doc_id", "shingles", *for_counting)
     return grouped.groupBy("pool", "low", "high").applyInArrow(
         lambda tile: _links_in_tile(tile, least, count_links), "doc_id long, reaches long, n_links long"
     )
@@ -215,11 +258,13 @@ def _links_in_tile(tile: pa.Table, least: Fraction, count_links: bool) -> pa.Tab
 
     n_links = np.zeros(len(tile), np.int64)
     if count_links:
-        # A pair is counted once: in the first pool that it shares, and there in the tile of its two blocks.
+        # A pair is counted once: in its ball, or else in the first pool that it shares and the tile of its blocks.
         pools, block = pc.list_flatten(tile["pools"]).to_numpy(), tile["block"].to_numpy()
         earlier = pools < tile["pool"][0].as_py()
         row = expand(pc.list_value_length(tile["pools"]).to_numpy())[0]
         here = (block[:, None] == block) == (tile["low"][0] == tile["high"][0])
+        ball = tile["ball"].to_numpy()
+        here &= ball[:, None] != ball
         counted = linked & here & (_overlaps(row[earlier], pools[earlier], len(tile)) == 0)
         n_links = counted @ tile["copies"].to_numpy()
     found = linked.any(axis=1)

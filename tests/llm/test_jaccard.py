@@ -65,8 +65,21 @@ def test_a_large_connected_family_is_not_compared_pair_by_pair(spark, monkeypatc
     assert sum(tiles.count() for tiles in compared) < 30 * 3000
 
 
-def test_no_documents_have_no_groups(spark):
-    assert jaccard.similar_groups(documents(spark, [])).isEmpty()
+def test_counting_the_links_of_twice_the_family_sends_about_twice_the_sets(spark, monkeypatch):
+    compared, compare = [], jaccard._compare
+    monkeypatch.setattr(jaccard, "_compare", lambda tiles, *more: compared.append(tiles) or compare(tiles, *more))
+    for size in (2000, 4000):
+        draw, words = random.Random(1), prose(3, 200)
+        family = [edited(words, 1, draw) for _ in range(size)] + [words[:177]]
+        found = jaccard.similar_groups(documents(spark, dict(enumerate(map(" ".join, family)))), count_links=True)
+        assert_rows(found.groupBy("component_id", "n_links").count(), [(0, size, size + 1)])
+    smaller, larger = (tiles.count() for tiles in compared)
+    assert larger <= 2.3 * smaller
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_no_documents_have_no_groups(spark, count_links):
+    assert jaccard.similar_groups(documents(spark, []), count_links=count_links).isEmpty()
 
 
 def test_the_sample_has_the_groups_that_sql_finds(spark):
