@@ -55,6 +55,13 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
         firsts = np.flatnonzero(changes(offsets[:-1] // size)).tolist()
         for first, end in zip(firsts, [*firsts[1:], batch.num_rows]):
             yield batch.slice(first, end - first)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back. Workers live on for later tasks, and would otherwise keep it from the executor."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

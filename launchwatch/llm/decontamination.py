@@ -19,7 +19,7 @@ from launchwatch.llm.edit_search import EditIndex, QuotationIndex
 
 _WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _LEAKS = "doc_id long, text_hash long, item_id string, item_words long, edits long, end_word long"
-_SEARCH_BYTES = 1 << 22
+_SEARCH_BYTES = 1 << 20
 
 log = logging.getLogger(__name__)
 

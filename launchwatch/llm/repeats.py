@@ -94,7 +94,9 @@ def _relayed(blocks: DataFrame, buckets: int, width: int) -> DataFrame:
 
 
 def _blocks(held: list[Occurrences], buckets: int, width: int = 1) -> pa.RecordBatch:
+    """One block for each range of ``width`` buckets. ``held`` is emptied, so that nothing is in memory twice."""
     found, route = map(np.concatenate, zip(*held))
+    held.clear()
     first, later = _repeats(found, np.arange(len(found)))
     found["state"][first], found["state"][later] = _FIRST, _LATER
     route[later] = mix(found["doc_id"][later] + (found["start"][later] >> 16))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from launchwatch.llm.arrays import changes, chunks
+from launchwatch.llm.arrays import changes, chunks, release_memory
 from launchwatch.llm.corpus import settle, text_bytes, texts
 from launchwatch.llm.perfect_hash import PerfectHash, hash_keys
 from launchwatch.llm.tokenizing import Encoder
@@ -186,10 +186,8 @@ def _write_shard(batches, folder: str, tokenizer: str, end_id: int, id_type: str
             file.write(np.insert(ids, offsets[1:], end_id).astype(id_type))
             doc_ids.append(np.array(chunk["doc_id"]))
             lengths.append(np.diff(offsets).astype(np.int32) + 1)
-    # Workers live on for later tasks, and would otherwise keep the encoder's memory from the executor.
     del encode
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+    release_memory()
 
     doc_id, length = np.concatenate(doc_ids), np.concatenate(lengths)
     copy = np.arange(len(doc_id)) - np.searchsorted(doc_id, doc_id)
