@@ -78,9 +78,13 @@ def apply_batch(store: TableStore, batch_number: int, polls: DataFrame) -> None:
         summary = materialize(summarize_polls(polls))
         ids = Keys(summary, "product_id")
         counted = newer_counts(store, summary, ids)
-        found = _read(store, ids).selectExpr("product_id", "url_attempted was_attempted", "votes_count previous_votes")
-        before = counted.selectExpr(f"{batch_number:d} AS batch_number", "product_id", "is_newer AS counts_written")
-        last_batch = replace(_LAST_BATCH, before.join(found, "product_id", "left"))
+        before = (
+            counted.selectExpr(f"{batch_number:d} AS batch_number", "product_id", "is_newer")
+            .join(store.lookup(PRODUCTS, ids), "product_id", "left")
+            .join(store.lookup(PRODUCT_COUNTS, ids), "product_id", "left")
+            .select("batch_number", "product_id", "url_attempted", "is_newer", "votes_count")
+        )
+        last_batch = replace(_LAST_BATCH, before.toDF(*_LAST_BATCH.columns))
         commit_products(store, to_be_listed(store, summary, ids), *count_changes(counted), last_batch)
         _complete_log(store)
 

@@ -30,13 +30,17 @@ def compact_answers(store: TableStore, *tables: Table) -> None:
     Snapshots and the ledger of files change in one commit, so a lookup sees every answer through the one or the
     other. Only the requests that were answered anew are read from the snapshots and written to them.
     """
-    plans = concurrently(store.spark, *(partial(_plan, store, table) for table in tables))
-    files = reduce(DataFrame.union, (files for files, _ in plans))
-    store.commit(append(COMPACTED_FILES, files), *(change for _, changes in plans for change in changes))
+    plans = list(filter(None, concurrently(store.spark, *(partial(_plan, store, table) for table in tables))))
+    if plans:
+        files = reduce(DataFrame.union, (files for files, _ in plans))
+        store.commit(append(COMPACTED_FILES, files), *(change for _, changes in plans for change in changes))
 
 
-def _plan(store: TableStore, landed: Table) -> tuple[DataFrame, list[Change]]:
+def _plan(store: TableStore, landed: Table) -> tuple[DataFrame, list[Change]] | None:
+    """A landed table's new files, if it has any, and the changes that they bring."""
     files = materialize(unlisted_files(store, landed, COMPACTED_FILES))
+    if files.isEmpty():
+        return None
     rows, counted = rows_in(store, landed, files), _counted(landed)
     fresh = rows.join(store.lookup(counted, Keys(rows, "seq")), "seq", "left_anti")
     merged = [_merge(store, kind, fresh) for kind in ANSWER_KINDS if kind.landed == landed]

@@ -45,10 +45,10 @@ from tests.support import (
 
 
 class Deliveries:
-    """Lands rows as files, and starts a stream anew for each delivery."""
+    """Lands rows as files, and starts a stream anew for each delivery. The outbox starts empty."""
 
     def __init__(self, spark, input_dir, folder, start, *tables):
-        self.store = TableStore(spark, input_dir, str(folder / "out"))
+        self.store = TableStore(spark, input_dir, str(folder / "out"), ignore=[QUEUED_MESSAGES])
         self._folder, self._start, self._tables, self._landed = folder, start, tables, 0
 
     def deliver(self, *rows_per_table, crash=False):
