@@ -62,7 +62,7 @@ class NgramTable:
 
 
 def xxhash64(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """XXH64 with seed 0 of each slice. The short ones are hashed side by side, and the rare long ones by the library."""
+    """XXH64 with seed 0 of each slice. Short ones are hashed side by side, and the rare long ones by the library."""
     eights, places = eight_bytes(data), starts.copy()
     hashes = lengths.astype(np.uint64) + _P5
     remaining = np.where(lengths < _STRIPE_BYTES, lengths, 0)

@@ -141,12 +141,12 @@ def _averaged_descent(examples: DataFrame, n_labels: int, epochs: int, seed: int
             yield pa.record_batch([[each.astype(np.float16).tobytes()] for each in learned], ["embeddings", "weights"])
 
     models = examples.select("text", "label").mapInArrow(learn, "embeddings binary, weights binary").collect()
-    means = [sum(np.frombuffer(each, np.float16).astype(np.float32) for each in part) / len(models) for part in zip(*models)]
-    return means[0].reshape(-1, _DIMENSIONS), means[1].reshape(_DIMENSIONS, -1)
+    sums = [sum(np.frombuffer(each, np.float16).astype(np.float32) for each in part) for part in zip(*models)]
+    return sums[0].reshape(-1, _DIMENSIONS) / len(models), sums[1].reshape(_DIMENSIONS, -1) / len(models)
 
 
 def _descend(values: pa.Array, labels: np.ndarray, n_labels: int, epochs: int, seed: int) -> tuple[np.ndarray, ...]:
-    """Stochastic gradient descent on the cross entropy. The texts are cut into stretches, of which a step sees a few."""
+    """Stochastic gradient descent on the cross entropy. Texts are cut into stretches, of which a step sees a few."""
     eights, bounds = _letters(values)
     sizes = bounds[:, 1] - bounds[:, 0]
     row, number = expand(-(-sizes // _STRETCH_BYTES))

@@ -133,21 +133,22 @@ def _anchor_runs(
 
 
 def _collapse(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Where each passage lies that equals a ``first`` one of its home, and the others, to be indexed ``twice`` if so."""
+    """The places of later copies of a ``first`` passage, and the other passages; one with copies counts ``twice``."""
     passages = settle(passages.withColumn("digest", F.unhex(F.sha2("text", 256))))
     first = F.expr("min(struct(doc_id, start)) AS first")
     copies = passages.groupBy("home", "digest").agg(F.count("*").alias("copies"), first).where("copies > 1")
     copied = settle(spread_join(passages, copies, ["home", "digest"]).select("doc_id", "start", "first"))
     is_later = "struct(doc_id, start) != first"
     distinct = join_texts(passages, copied, ["doc_id", "start"], "left").where(f"({is_later}) IS NOT TRUE")
-    return copied.where(is_later), distinct.selectExpr("home", "doc_id", "start", "end", "text", "first IS NOT NULL twice")
+    distinct = distinct.selectExpr("home", "doc_id", "start", "end", "text", "first IS NOT NULL AS twice")
+    return copied.where(is_later), distinct
 
 
 def _in_all_copies(marks: DataFrame, later: DataFrame) -> DataFrame:
     """Marks within passages as spans of their documents, and of those that hold ``later`` copies of the passages."""
     marks = settle(marks)
-    copied = spread_join(later, marks.selectExpr("struct(doc_id, start) AS first", "low", "high"), "first").drop("first")
-    return marks.unionByName(copied).selectExpr("doc_id", "start + low AS start", "start + high AS end")
+    copied = spread_join(later, marks.selectExpr("struct(doc_id, start) AS first", "low", "high"), "first")
+    return marks.unionByName(copied.drop("first")).selectExpr("doc_id", "start + low AS start", "start + high AS end")
 
 
 def _matches(passages: DataFrame, min_bytes: int) -> DataFrame:
@@ -165,7 +166,7 @@ def _matches(passages: DataFrame, min_bytes: int) -> DataFrame:
         first, count = runs(is_long[: offsets[-1]] & (room >= min_bytes), offsets)
         row = np.searchsorted(offsets, first, side="right") - 1
         low, high = (np.int32(each - offsets[row]) for each in (first, first + count - 1 + min_bytes))
-        return pa.table({"doc_id": shard["doc_id"].take(row), "start": shard["start"].take(row), "low": low, "high": high})
+        return pa.table({name: shard[name].take(row) for name in ("doc_id", "start")} | {"low": low, "high": high})
 
     shards = passages.select(F.pmod("home", F.lit(indexes)).alias("shard"), "doc_id", "start", "text", "twice")
     # Indexing costs far more per byte than Spark assumes when it sizes tasks.

@@ -56,7 +56,9 @@ def default_model() -> SpanModel:
     return SpanModel.fit(made_up_examples(8000))
 
 
-def fit_span_model(labelled: DataFrame, max_examples: int = 20_000, epochs: int = 3, max_chars: int = 2000) -> SpanModel:
+def fit_span_model(
+    labelled: DataFrame, max_examples: int = 20_000, epochs: int = 3, max_chars: int = 2000
+) -> SpanModel:
     """Train on at most ``max_examples`` sentences of your own: ``text`` with ``spans`` (kind, start, end).
 
     Raises ``ValueError`` if none has a span, as in an empty table, or if one is longer than ``max_chars``.

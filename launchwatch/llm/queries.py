@@ -96,7 +96,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each of the ``embeddings`` as eight indexes into codebooks of 16 entries, with its error and that of its label."""
+    """Each of the ``embeddings`` as eight indexes into codebooks of 16 entries, with its own and its label's error."""
     vectors = read_table(spark, data_dir, "embeddings")
     codebooks = fit_codebooks(vectors, parts=8, entries=16, rounds=6, scale=4096)
     codes = with_group_error(encode_vectors(vectors, codebooks, carry=["label"]), "label", "label_error")

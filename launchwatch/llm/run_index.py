@@ -109,7 +109,7 @@ def _sort_together(keys: np.ndarray, values: np.ndarray, value_bits: int) -> tup
 
 
 def _common_prefix(text: np.ndarray, left: np.ndarray, right: np.ndarray, most: int) -> np.ndarray:
-    """The common prefix of each pair of suffixes, up to ``most``. The fewer pairs still agree, the longer the stride."""
+    """The common prefix of each pair of suffixes, up to ``most``. The fewer still agree, the longer the stride."""
     eights = eight_bytes(text)
     limit = np.minimum(len(text) - np.maximum(left, right), most)
     common = _equal_bytes(eights[left] ^ eights[right])

@@ -31,15 +31,17 @@ gains AS (
     SELECT
         bucket,
         floor(1000 * ln(((t + 1) * (sum(s) OVER () + 10000)) / ((s + 1) * (sum(t) OVER () + 10000))))::BIGINT AS gain
-    FROM (SELECT bucket, count_if(NOT is_target)::DOUBLE AS s, count_if(is_target)::DOUBLE AS t FROM features GROUP BY 1)
+    FROM (
+        SELECT bucket, count_if(NOT is_target)::DOUBLE AS s, count_if(is_target)::DOUBLE AS t FROM features GROUP BY 1
+    )
 ),
 scored AS (
     SELECT
         doc_id,
         coalesce(n, 0) AS n_features,
         coalesce(floor(total / n), 0)::BIGINT AS weight,
-        weight + floor(-1000 * ln(-ln((('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296)))::BIGINT
-            AS score
+        (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296 AS uniform,
+        weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score
     FROM documents
     LEFT JOIN (SELECT doc_id, count(*) AS n, sum(gain) AS total FROM features JOIN gains USING (bucket) GROUP BY 1)
         USING (doc_id)

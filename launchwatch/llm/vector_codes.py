@@ -59,7 +59,7 @@ class Codebooks:
 def fit_codebooks(
     vectors: DataFrame, parts: int = 8, entries: int = 256, rounds: int = 10, scale: int = 4096
 ) -> Codebooks:
-    """Learn a codebook for each of the equal ``parts`` of the vectors from all rows, with components ``floor(scale * x)``.
+    """Learn from all rows a codebook for each of the vectors' equal ``parts``, with components ``floor(scale * x)``.
 
     Each starts as that part of the rows with the smallest ids; null ids come last and equal ids go by their vectors.
     A round assigns every part to its nearest entry, the first of equally near ones, and moves each entry to the
