@@ -74,7 +74,7 @@ def among(rows: DataFrame, column: str, wanted: DataFrame, value: str | None = N
 
 
 def as_key_set(keys: DataFrame) -> DataFrame:
-    """The right side of a semi or anti join: broadcast as it is if it is small enough, and otherwise without repeats."""
+    """The right side of a semi or anti join: broadcast as it is if small enough, and otherwise without repeats."""
     return F.broadcast(keys) if _fits_broadcast(keys) else keys.distinct()
 
 

@@ -15,7 +15,7 @@ from launchwatch.session import materialize, scratch_scope
 from launchwatch.sources.ranges import Keys
 from launchwatch.sources.store import TableStore, append, replace
 from launchwatch.sources.tables import LINK_LOOKUPS, PRODUCT_COUNTS, PRODUCTS, Table, keyed_table
-from launchwatch.steps.ingest import identified, pending_url, summarize_polls
+from launchwatch.steps.ingest import identified, summarize_polls
 
 # For each batch and each product polled in it: what the batch did, and the stored values before and after.
 CHANGE_LOG = Table(
@@ -90,7 +90,7 @@ def apply_batch(store: TableStore, batch_number: int, polls: DataFrame) -> None:
 
 
 def bulk_and_trickles(polls: DataFrame, size: int = 10) -> list[DataFrame]:
-    """The polls as a bulk load and two small batches: the ``size`` products to appear last, then the last deliveries."""
+    """The polls as a bulk load and two small batches: the last ``size`` products, then the last deliveries."""
     polls = identified(polls)
     last_seqs = polls.select("seq").distinct().orderBy(F.desc("seq")).take(size)
     is_last = F.col("seq").isin([row.seq for row in last_seqs])

@@ -61,7 +61,8 @@ def unlisted(summary: DataFrame, products: DataFrame, provisional: DataFrame) ->
 def as_relisted(listings: DataFrame) -> DataFrame:
     """``unlisted`` summaries as rows of the product table. A site stays resolved unless the link has changed."""
     listings = listings.withColumn("site", F.expr("if(site.redirect_url <=> listing.redirect_url, site, NULL)"))
-    return listings.selectExpr("product_id", "listing.*", "site.product_url", "site.url_attempted IS TRUE url_attempted")
+    site = "site.product_url", "site.url_attempted IS TRUE AS url_attempted"
+    return listings.selectExpr("product_id", "listing.*", *site)
 
 
 def as_counts(summary: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def start_outbox(
         own = store.lookup(QUEUED_MESSAGES, products).where(F.col("producer") == PRODUCER)
         revisions = materialize(_revisions(store, crossings, products, own.where("sent_at IS NOT NULL"), rules))
         names = store.lookup(PRODUCTS, products).select("product_id", "product_name", "redirect_url")
-        raised = revisions.where("num_votes IS NULL").select("product_id", "tier", "votes_count").join(names, "product_id")
+        raised = revisions.where("num_votes IS NULL").join(names, "product_id").drop("notification_id", "num_votes")
         added, entered = concurrently(
             store.spark,
             lambda: rows_to_queue(store, materialize(raised), as_of or datetime.now(UTC), PRODUCER, rules),
@@ -122,7 +122,9 @@ def _follow_crossings(
     return start_stream(store, name, polls, merge, every, condense=candidates)
 
 
-def _revisions(store: TableStore, crossings: DataFrame, products: Keys, sent: DataFrame, rules: AlertRules) -> DataFrame:
+def _revisions(
+    store: TableStore, crossings: DataFrame, products: Keys, sent: DataFrame, rules: AlertRules
+) -> DataFrame:
     """Per product and ``tier`` where they differ: the open entry's ``num_votes`` and the replay's ``votes_count``.
 
     The first is null for a new alert, and the second for a withdrawn one.

@@ -232,7 +232,8 @@ def test_planted_topics_are_found_despite_shared_phrasing(spark):
 @pytest.mark.parametrize("launches", [30, 2000])
 def test_a_category_with_two_fifths_of_the_launches_gets_its_own_topic(spark, launches):
     draw, themes = random.Random(3), [("cook", "cook", "code", "trip", "song")[n % 5] for n in range(launches)]
-    taglines = [["app", *(theme + letter for letter in draw.sample("abcdef"[: 2 + launches // 500], 2))] for theme in themes]
+    letters = "ab" if launches == 30 else "abcdef"
+    taglines = [["app", *(theme + letter for letter in draw.sample(letters, 2))] for theme in themes]
     texts = frame(spark, "product_id int, words array<string>", enumerate(taglines))
     assigned = topics.assign_topics(texts, topics.learn_word_topics(texts, 4)).collect()
     assert sorted(topic for _, topic in {(themes[n], topic) for n, topic in assigned}) == [1, 2, 3, 4]

@@ -19,7 +19,17 @@ from launchwatch.sources.store import TableStore, supersede
 from launchwatch.sources.tables import LINK_LOOKUPS, NOTIFICATIONS, POST_POLLS, PRODUCT_COUNTS, QUEUED_MESSAGES
 from launchwatch.streaming.alerts import start_outbox
 from launchwatch.streaming.runner import read_stream
-from tests.support import Landing, assert_matches_statement, assert_rows, at, bag, commits, frame, sample_dir, stopped_after
+from tests.support import (
+    Landing,
+    assert_matches_statement,
+    assert_rows,
+    at,
+    bag,
+    commits,
+    frame,
+    sample_dir,
+    stopped_after,
+)
 
 
 def after(seconds):
@@ -75,8 +85,8 @@ def test_whichever_producer_comes_first_each_message_is_queued_once(spark, tmp_p
         audit = [(key, tier, "ann", 1, 0, "waiting") for key, tier in enumerate([50, 100, 200], 1)]
         assert_rows(delivery_audit(spark, str(landing.folder)), audit)
 
-    orders = (run_stream, run_cycle, run_alerts), (run_cycle, run_alerts, run_stream), (run_alerts, run_stream, run_cycle)
-    concurrently(spark, *(partial(run, *order) for order in orders))
+    order = [run_stream, run_cycle, run_alerts]
+    concurrently(spark, *(partial(run, *order[first:], *order[:first]) for first in range(3)))
 
 
 def test_a_resumed_stream_respects_what_was_recorded_or_sent_meanwhile(spark, tmp_path):

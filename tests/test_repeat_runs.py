@@ -165,7 +165,7 @@ def test_a_product_gets_its_site_when_the_answer_lands_without_another_poll(spar
 def test_keyed_batches_are_logged_once_wherever_they_stop(spark, tmp_path, commits_before_stop):
     stored = {"product_id": 1, "redirect_url": "r/1", "url_attempted": False}
     landing = Landing(spark, tmp_path, products=[stored], product_counts=[(1, 0, 5)])
-    landing.deliver(LINK_LOOKUPS, (1, at(0), "redirect", "r/1", "http://a.example/x"), (2, at(0), "redirect", "r/3", ""))
+    landing.deliver(LINK_LOOKUPS, (1, at(0), "redirect", "r/1", "http://a.example"), (2, at(0), "redirect", "r/3", ""))
     store = landing.store()
     first = frame(spark, POST_POLLS.schema, [poll(1, 5, 1, 50), poll(2, 5, 2, 20), poll(3, 5, None, 9)])
     second = frame(spark, POST_POLLS.schema, [poll(4, 4, 1, 40), poll(5, 6, 2, None), poll(6, 6, 3, 7)])

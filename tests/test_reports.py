@@ -373,7 +373,7 @@ CASES = {
 
 
 def test_an_export_is_profiled_as_worked_out_by_hand(spark, tmp_path):
-    products = [product(1, tagline=""), product(2, tagline=""), product(3, tagline="x"), product(4, url_attempted=False)]
+    products = [product(n, tagline=text) for n, text in enumerate(["", "", "x"])] + [product(4, url_attempted=False)]
     profile = all_queries()["table_io"](spark, write_input(tmp_path, products=products))
     assert_rows(
         profile.where("column_name IN ('tagline', 'url_attempted') OR table_name LIKE '%attempts'"),
