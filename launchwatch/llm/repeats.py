@@ -25,7 +25,8 @@ _ALONE, _FIRST, _LATER = range(3)
 
 # Occurrences that a task holds at a time, before and after the shuffle.
 _HELD, _PER_BUCKET = 1 << 20, 1 << 18
-FAN_OUT = 1 << 13
+# With more buckets, blocks are so small that one hop costs more than two with full ones.
+FAN_OUT = 1 << 17
 
 Occurrences = tuple[np.ndarray, np.ndarray]
 
