@@ -1,7 +1,9 @@
 """The candidate segments of texts that may be personal data, and their whole-span features."""
 
+import itertools
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -32,7 +34,8 @@ GIVEN_NAMES = """
 """.split()
 _GIVEN_FORMS = {*GIVEN_NAMES, *map(str.upper, GIVEN_NAMES)}
 
-_TOKENS = re.compile(r"\s*(?:[^\W_]+|\S)")
+# The second alternative covers the first, which is only quicker for the commonest words.
+_TOKENS = re.compile(r" [a-z]++(?!\w)|\s*+(?:[^\W_]++|\S)")
 # More tokens than a segment and its context have.
 _TOKEN_GROUPS = re.compile(r"(?:\s*+(?:[^\W_]++|\S)){1,32}")
 _GROUPS_PER_WINDOW = 1 << 11
@@ -50,19 +53,22 @@ class Tokens:
     """
 
     def __init__(self, texts: Sequence[str]) -> None:
-        blank = np.tile([-1, 0, 0], (_CONTEXT, 1))
-        places, pieces = [blank], ["\n"] * _CONTEXT
-        for row, text in enumerate(texts):
-            tokens = _TOKENS.findall(text.rstrip())
-            ends = np.cumsum(np.fromiter(map(len, tokens), np.int64, len(tokens)))
-            starts = ends - np.fromiter(map(len, map(str.lstrip, tokens)), np.int64, len(tokens))
-            places += [np.column_stack([np.full(len(tokens), row), starts, ends]), blank]
-            pieces += [*(f"\n{token}" for token in tokens[:1]), *tokens[1:], *["\n"] * _CONTEXT]
-        self.row, self.start, self.end = np.concatenate(places).T
-        numbers = {piece: number for number, piece in enumerate(dict.fromkeys(pieces))}
-        numbered = np.fromiter(map(numbers.get, pieces), np.int64, len(pieces))
-        forms: dict[tuple, tuple] = {}
-        self._columns = np.array([_describe(piece, forms) for piece in numbers], np.uint64).T.take(numbered, axis=1)
+        # A line break before each text makes its first token a spaced one.
+        pieces, firsts = ["\n"] * _CONTEXT, []
+        for text in texts:
+            firsts.append(len(pieces))
+            pieces += _TOKENS.findall("\n" + text.rstrip())
+            pieces += ["\n"] * _CONTEXT
+        numbers, forms = defaultdict(itertools.count().__next__), {}
+        numbered = np.fromiter(map(numbers.__getitem__, pieces), np.int64, len(pieces))
+        described = itertools.chain.from_iterable(_describe(piece, forms) for piece in numbers)
+        columns = np.fromiter(described, np.int64).reshape(len(numbers), -1).T.copy().take(numbered, axis=1)
+        (lengths, widths), self._columns = columns[:2], columns[2:].view(np.uint64)
+
+        reach, sizes = np.cumsum(lengths), np.diff([0, *firsts, len(pieces)])
+        self.row = np.where(widths > 0, np.repeat(np.arange(-1, len(texts)), sizes), -1)
+        self.end = (reach - np.repeat((reach - lengths)[[0, *firsts]] + 1, sizes)) * (widths > 0)
+        self.start = self.end - widths
 
     def candidates(
         self, ceilings: np.ndarray | None = None, floor: float = 0.0
@@ -110,9 +116,9 @@ class Tokens:
                 inside, kept = _buckets(spanning), whole
                 if ceilings is not None:
                     kept = whole & (head_most[head] + tail_most[tail] + ceilings.take(inside).sum(axis=0) >= floor)
-                first = np.flatnonzero(kept)
-                features = [each[:, first] for each in (inside, at_head[:, head], at_tail[:, tail])]
-                yield low + first, length, np.concatenate(features).T
+                if len(first := np.flatnonzero(kept)) or ceilings is None:
+                    features = [each[:, first] for each in (inside, at_head[:, head], at_tail[:, tail])]
+                    yield low + first, length, np.concatenate(features).T
 
 
 def windows(text: str) -> Iterator[tuple[int, int, int, int]]:
@@ -137,8 +143,11 @@ def _bucket(template: int, parts: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def _describe(piece: str, forms: dict[tuple, tuple]) -> tuple[int, ...]:
-    """A token's word, shape and class as hashes, whether a space precedes it, its digits, and a bit per trait."""
+    """A token's length with and without its spaces, hashes of word, shape and class, spacing, digits and traits."""
     token = piece.lstrip()
+    if token.isalpha() and token.islower() and token not in _KEPT_IN_SHAPES:
+        shape, kind, traits = _SMALL_WORD
+        return len(piece), len(token), zlib.crc32(token.encode()), shape, kind, token != piece, 0, traits
     digits = 0 if token.isalpha() else sum(map(str.isdigit, token))
     if token.isascii() and token.isdigit():
         kind, shape = "number", f"{min(digits, 24)} digits{' from 0' * (token[0] == '0')}"
@@ -163,9 +172,12 @@ def _describe(piece: str, forms: dict[tuple, tuple]) -> tuple[int, ...]:
     form = shape, kind, kind == "number" and (digits > 3 or int(token) > 255)
     shape_hash, kind_hash, traits = forms.get(form) or forms.setdefault(form, _describe_form(*form))
     word_hash = kind_hash if digits else zlib.crc32(token.lower().encode())
-    return word_hash, shape_hash, kind_hash, token != piece, digits, traits
+    return len(piece), len(token), word_hash, shape_hash, kind_hash, token != piece, digits, traits
 
 
 def _describe_form(shape: str, kind: str, exceeds_byte: bool) -> tuple[int, int, int]:
     facts = (*(kind == each for each in (*_SIGNS, "word", "sign", "dot", "title", "given name")), exceeds_byte)
     return zlib.crc32(shape.encode()), zlib.crc32(kind.encode()), sum(fact << bit for bit, fact in enumerate(facts))
+
+
+_SMALL_WORD = _describe_form("small", "word", False)
