@@ -34,7 +34,7 @@ from launchwatch.streaming.runner import read_stream
 JOBS: dict[str, Callable[[TableStore, argparse.Namespace], object]] = {
     "ingest": lambda store, args: ingest.run_ingest(store, args.admission),
     "apply-batch": lambda store, args: keyed_access.apply_batch(store, args.batch_number, store.read(POST_POLLS)),
-    "daily-ingest": lambda store, args: ingest.run_daily_ingest(store, args.max_days),
+    "daily-ingest": lambda store, args: ingest.run_daily_ingest(store, args.max_days, args.admission),
     "land-feed": lambda store, args: land_feed_pages(store.read(API_RESPONSES), _feed_dir(args)),
     "backfill": lambda store, args: ingest.run_backfill(
         store, _feed_dir(args), args.as_of, args.from_days_ago, args.to_days_ago, args.time_zone

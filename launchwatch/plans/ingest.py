@@ -1,6 +1,6 @@
 """Loading the launch feed: from polls, from raw files of past days, and one feed day at a time."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,6 +62,8 @@ INGEST_LOG = Table(
     },
     ("feed_day",),
 )
+# The poll files of which the log has counted every row.
+LOGGED_FILES = file_ledger("logged_files")
 
 
 def run_ingest(store: TableStore, admission: Admission = Admission()) -> None:
@@ -185,20 +187,26 @@ def run_url_resolution(store: TableStore) -> None:
     store.commit(update(PRODUCTS, ingest.resolve_urls(products, answers), changed="outcome = 'updated'"))
 
 
-def run_daily_ingest(store: TableStore, max_days: int | None = None) -> None:
+def run_daily_ingest(store: TableStore, max_days: int | None = None, admission: Admission = Admission()) -> None:
     """Work off the feed days with polls that ``ingest_log`` has not counted, oldest first, at most ``max_days``.
 
     Each day's products, counts and log row are one commit, so a stop leaves no day half done. A day is reopened
     when more of its polls land, and its log row then adds up what all its runs inserted and wrote. The backlog is
-    read and compared with the stored tables once; a day then only writes its own changes.
+    read and compared by key with the stored tables once; a day then only writes its own changes. Only the days that
+    occur in newly landed files are counted again, so a run without any opens no poll file.
     """
-    polls = store.read(POST_POLLS)
+    touched_days, files = _newly_landed(store, admission)
+    if not touched_days:
+        return
+    polls = store.read(POST_POLLS).where(F.col("feed_day").isin(touched_days))
     logged = store.read(INGEST_LOG).selectExpr("feed_day", "struct(*) AS logged")
     volumes = _daily_volumes(polls).join(logged, "feed_day", "left")
     volumes = materialize(volumes.where("polls > coalesce(logged.polls, 0)"))
-    days = sorted(row.feed_day for row in volumes.collect())[:max_days]
-    if not days:
+    open_days = sorted(row.feed_day for row in volumes.collect())
+    if not open_days:
+        store.commit(append(LOGGED_FILES, files))
         return
+    days = open_days[:max_days]
     changes = materialize(_daily_changes(store, polls.where(F.col("feed_day").isin(days))), partition_by="feed_day")
     effects = changes.groupBy("feed_day").agg(
         F.expr("count(*) AS seen"), F.expr("count_if(is_new) AS inserted"), F.expr("count_if(is_newer) AS written")
@@ -223,9 +231,19 @@ def run_daily_ingest(store: TableStore, max_days: int | None = None) -> None:
             append(PRODUCTS, ingest.as_products(today.where("is_new"))),
             *count_changes(today),
             supersede(INGEST_LOG, log.where(is_today)),
+            *([append(LOGGED_FILES, files)] if day == open_days[-1] else []),
         )
 
 
+def _newly_landed(store: TableStore, admission: Admission) -> tuple[list[date], DataFrame]:
+    """The feed days in the poll files that are not logged in full, and those files' entries for the ledger."""
+    days, files = set(), LOGGED_FILES.empty(store.spark)
+    for group in file_groups(store, POST_POLLS, LOGGED_FILES, admission):
+        days.update(row.feed_day for row in group.rows.select("feed_day").distinct().collect())
+        files = files.unionByName(group.entries)
+    return sorted(days), files
+
+
 def _daily_volumes(polls: DataFrame) -> DataFrame:
     deliveries = polls.selectExpr("feed_day", "seq", "product_id IS NULL AS is_rejected").distinct()
     return deliveries.groupBy("feed_day").agg(F.expr("count(*) AS polls"), F.expr("count_if(is_rejected) AS rejected"))
@@ -234,10 +252,11 @@ def _daily_volumes(polls: DataFrame) -> DataFrame:
 def _daily_changes(store: TableStore, polls: DataFrame) -> DataFrame:
     """Per feed day and product: whether that day brings the product (``is_new``) and later counts (``is_newer``)."""
     summary = ingest.identified(polls).groupBy("feed_day", "product_id").agg(*ingest.poll_summary())
-    stored = store.read(PRODUCTS).selectExpr("product_id", "true AS is_stored")
+    ids = Keys(materialize(polls.select("product_id").distinct()), "product_id")
+    stored = store.lookup(PRODUCTS, ids).selectExpr("product_id", "true AS is_stored")
     earlier_days = Window.partitionBy("product_id").orderBy("feed_day").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        ingest.with_newer_counts(summary, store.read(COUNT_SOURCES))
+        newer_counts(store, summary, ids)
         .join(stored, "product_id", "left")
         .withColumn("earlier_poll", F.max("last_poll").over(earlier_days))
         .selectExpr(

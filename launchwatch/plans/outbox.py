@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from launchwatch.functions.days import feed_day_at
 from launchwatch.rules import DEFAULT_RULES, AlertRules
 from launchwatch.session import concurrently, materialize
 from launchwatch.sources.answers import SHORT_LINKS, Answers
@@ -55,15 +56,22 @@ def run_dispatch(store: TableStore, handover_dir: str, start: datetime, rules: A
     that stopped in between is completed by the next one first, so nothing is lost or handed over twice. The sender
     may remove a batch once it is in ``dispatch_log``.
 
-    Returns every message that was waiting, with its ``outcome`` and, if it is 'posted', its ``sent_at``.
+    A message that one batch has left out stays unusable, expired or a duplicate until its row changes, so a run reads
+    only the rows written since the last batch. It reads them all if it starts on an earlier day or in another zone.
+
+    Returns the waiting messages that it read, each with its ``outcome`` and, if that is 'posted', its ``sent_at``.
     """
-    handover = Folder(store.spark, handover_dir)
-    batch = (store.read(DISPATCH_LOG).selectExpr("max(batch)").first()[0] or 0) + 1
+    handover, zone = Folder(store.spark, handover_dir), rules.time_zone
+    batch, last_began = store.read(DISPATCH_LOG).selectExpr("coalesce(max(batch), 0) + 1", "max(first_sent_at)").first()
     while handover.holds(_batch_name(batch)):
         _mark_sent(store, handover, batch)
         batch += 1
 
-    waiting = materialize(store.read(QUEUED_MESSAGES).where("sent_at IS NULL"))
+    bookmark = f"dispatch={zone.replace('/', '-')}"
+    unjudged = store.changed_since(bookmark, QUEUED_MESSAGES)
+    if unjudged is None or feed_day_at(start, zone) < feed_day_at(last_began.astimezone(), zone):
+        unjudged = store.read(QUEUED_MESSAGES)
+    waiting = materialize(unjudged.where("sent_at IS NULL"))
     sent = store.lookup(QUEUED_MESSAGES, Keys(waiting, "product_id")).where("sent_at IS NOT NULL")
     judged = materialize(outbox.judge_waiting(waiting, sent, start, rules))
     going = judged.where("outcome = 'posted'")
@@ -77,14 +85,15 @@ def run_dispatch(store: TableStore, handover_dir: str, start: datetime, rules: A
         handover.rename(draft.name, _batch_name(batch))
     finally:
         draft.discard()
-    _mark_sent(store, handover, batch)
+    _mark_sent(store, handover, batch, bookmark)
     return judged.where("outcome != 'posted'").unionByName(posted.selectExpr("*", "'posted' AS outcome"))
 
 
-def _mark_sent(store: TableStore, handover: Folder, batch: int) -> None:
+def _mark_sent(store: TableStore, handover: Folder, batch: int, bookmark: str | None = None) -> None:
+    """Mark a batch as sent. One that a stopped run left gets no bookmark, as messages may have been queued since."""
     handed = store.spark.read.schema(QUEUED_MESSAGES.schema).parquet(f"{handover.path}/{_batch_name(batch)}")
     entry = handed.selectExpr(f"{batch}L", "count(*)", "min(sent_at)", "max(sent_at)").toDF(*DISPATCH_LOG.columns)
-    store.commit(supersede(QUEUED_MESSAGES, handed), append(DISPATCH_LOG, entry))
+    store.commit(supersede(QUEUED_MESSAGES, handed), append(DISPATCH_LOG, entry), bookmark=bookmark)
 
 
 def _queue_end(store: TableStore) -> outbox.QueueEnd:

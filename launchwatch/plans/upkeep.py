@@ -6,6 +6,7 @@ from launchwatch.plans.ingest import (
     AWAITED_REDIRECTS,
     CONSULTED_FILES,
     INGEST_LOG,
+    LOGGED_FILES,
     REJECTED_POLLS,
     REJECTED_POSTS,
 )
@@ -58,7 +59,7 @@ _WRITTEN_IN_PARTS = (
     *refresh.STATE_TABLES,
     *keyed_access.STATE_TABLES,
     *(COUNT_SOURCES, DISPATCH_LOG, REACH_SKETCHES),
-    *(APPLIED_FILES, AWAITED_REDIRECTS, CONSULTED_FILES, INGEST_LOG, REJECTED_POLLS, REJECTED_POSTS),
+    *(APPLIED_FILES, AWAITED_REDIRECTS, CONSULTED_FILES, INGEST_LOG, LOGGED_FILES, REJECTED_POLLS, REJECTED_POSTS),
     *(ingest.STREAMED_PRODUCTS, ingest.FIRST_SEEN),
     *(alerts.LIVE_ALERTS, alerts.ALERT_CROSSINGS, alerts.OUTBOX_CROSSINGS, alerts.STREAMED_ENTRIES),
     *(people.PROFILE_REFRESHES, people.MAILING_LIST, people.COUNTED_SIGNUPS),

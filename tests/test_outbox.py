@@ -15,7 +15,7 @@ from launchwatch.plans.outbox import DISPATCH_LOG, run_dispatch
 from launchwatch.queries.alerts import delivery_audit, outbox_sink_job, shared_outbox_job
 from launchwatch.queries.base import DEFAULT_AS_OF
 from launchwatch.session import concurrently
-from launchwatch.sources.store import TableStore, supersede
+from launchwatch.sources.store import TableStore, append, supersede
 from launchwatch.sources.tables import LINK_LOOKUPS, NOTIFICATIONS, POST_POLLS, PRODUCT_COUNTS, QUEUED_MESSAGES
 from launchwatch.streaming.alerts import start_outbox
 from launchwatch.streaming.runner import read_stream
@@ -165,6 +165,41 @@ def test_each_message_is_handed_over_once_and_marked_afterwards(spark, tmp_path,
     assert commits(store) == 1
 
 
+def dispatched(store, start):
+    drained = run_dispatch(store, f"{store.output.path}/handover", start)
+    return dict(drained.select("message_id", "outcome").collect())
+
+
+def write_messages(store, change, *rows):
+    store.commit(change(QUEUED_MESSAGES, frame(store.spark, QUEUED_MESSAGES.schema, rows)))
+
+
+def test_a_dispatch_reads_only_the_messages_written_since_the_last_batch(spark, tmp_path):
+    queued = [message(1, "ann", 0), message(2, "", 0), message(3, "bob", -(10**6)), message(4, "ann", 5)]
+    store = Landing(spark, tmp_path, queued_messages=queued).store()
+    assert dispatched(store, after(0)) == {1: "posted", 2: "unusable", 3: "expired", 4: "duplicate"}
+    assert dispatched(store, after(60)) == {}
+
+    write_messages(store, supersede, message(2, "cy", 0))
+    write_messages(store, append, message(5, "ann", 70))
+    assert dispatched(store, after(120)) == {2: "posted", 5: "duplicate"}
+
+
+def test_what_a_start_on_too_late_a_day_let_expire_can_still_be_sent(spark, tmp_path):
+    store = Landing(spark, tmp_path, queued_messages=[message(1, "ann", 0), message(2, "bob", 90_000)]).store()
+    assert dispatched(store, after(90_000)) == {1: "expired", 2: "posted"}
+    assert dispatched(store, after(0)) == {1: "posted"}
+
+
+def test_a_message_queued_after_a_stopped_dispatch_is_not_passed_over(spark, tmp_path):
+    store = Landing(spark, tmp_path, queued_messages=[message(1, "ann", 0)]).store()
+    with stopped_after(store, commits=0):
+        dispatched(store, after(0))
+    write_messages(store, append, message(2, "bob", 0))
+    assert dispatched(store, after(0)) == {2: "posted"}
+    assert_rows(store.read(QUEUED_MESSAGES).select("message_id", "sent_at"), [(1, after(0)), (2, after(10))])
+
+
 def test_pacing_in_ranges_gives_the_turns_of_a_loop(spark, settings):
     settings(**{"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     draw = random.Random(4)

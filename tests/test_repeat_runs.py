@@ -186,3 +186,28 @@ def test_keyed_batches_are_logged_once_wherever_they_stop(spark, tmp_path, commi
         ],
     )
     assert_rows(keyed_access.read_products(store, [1, 3, 4]).select("product_id", "votes_count"), [(1, 50), (3, 7)])
+
+
+def test_the_daily_ingest_counts_only_the_days_in_new_files(spark, tmp_path, monkeypatch):
+    landing, counted, count = Landing(spark, tmp_path), [], ingest._daily_volumes
+    store, first, second = landing.store(), at(0).date(), at(24).date()
+
+    def spy(polls):
+        counted.append({row.feed_day for row in polls.collect()})
+        return count(polls)
+
+    monkeypatch.setattr(ingest, "_daily_volumes", spy)
+    landing.deliver(POST_POLLS, poll(1, 1, 7, 10))
+    landing.deliver(POST_POLLS, poll(2, 25, 7, 30) | {"feed_day": second})
+    ingest.run_daily_ingest(store, max_days=1)
+    ingest.run_daily_ingest(store, admission=Admission(max_files=1))
+    landing.deliver(POST_POLLS, poll(3, 2, 7, 20), poll(4, 2, 8, 5))
+    ingest.run_daily_ingest(store)
+    landing.deliver(POST_POLLS, poll(4, 2, 8, 5))
+    ingest.run_daily_ingest(store)
+    landing.spoil(POST_POLLS)
+    ingest.run_daily_ingest(store)
+
+    assert counted == [{first, second}, {first, second}, {first}, {first}]
+    assert_rows(store.read(ingest.INGEST_LOG), [(first, 3, 0, 2, 2, 2), (second, 1, 0, 1, 0, 1)])
+    assert_rows(store.read(PRODUCT_COUNTS).select("product_id", "votes_count"), [(7, 30), (8, 5)])
