@@ -77,7 +77,8 @@ def mix_sources(
     blocks are full, except a source's last one and the last one taken from it.
 
     Null is a source of its own. A null or empty text has size 0 and is never taken. Rows without an id are left
-    out, and rows that share one count once. The result depends on the rows and ``seed``, not on partitioning.
+    out, and rows that share one count once. The result depends on the rows and ``seed``, not on partitioning. A very
+    long text is spread over many blocks; counting its words takes one array of them in memory.
     """
     if min(max_epochs, block_words, shard_blocks) < 1 or share < 0:
         raise ValueError("epochs, blocks and shards need a size, and the share cannot be negative")

@@ -90,7 +90,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabilit
 
     ``base_failed`` marks documents that are too short or too repetitive to be kept at all, which includes null and
     empty texts. The model is fitted to the votes on all rows. Rows with a null or repeated id are judged like
-    any other, and equal texts get equal verdicts.
+    any other, and equal texts get equal verdicts. A very long text is measured whole in one task, which holds several
+    arrays with an entry per word and sorts one of them if a window repeats.
     """
     voted = settle(measure(docs)).withColumn("votes", F.array(*(rule.vote() for rule in rules)))
     # One row per pattern of votes: at most 3 ** len(rules), however large the corpus.

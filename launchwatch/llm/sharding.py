@@ -21,7 +21,8 @@ def assign_shards(docs: DataFrame, shards: int = 40, row_overhead: int = 16) ->
     largest shard. Within that capacity the cuts are as even as they can be, and a shard is empty only if there
     are fewer groups than shards.
 
-    Null and empty texts are one group. Rows without an id are left out, and rows that share one count once.
+    Null and empty texts are one group. Rows without an id are left out, and rows that share one count once. A very
+    long text is hashed whole where it is read and is never split, so the largest shard is at least that large.
     """
     if shards < 1 or row_overhead < 1:
         raise ValueError("there must be a shard, and a row must have a size")

@@ -1,10 +1,11 @@
 """Mixing sources."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from launchwatch.llm import queries
@@ -92,3 +93,54 @@ def test_nothing_is_taken_from_nothing(spark, docs):
 def test_the_sample_is_mixed_to_its_targets(spark):
     rows = list(bag(sample_table("documents").select(["doc_id", "text", "lang", "source"])))
     assert_on_target(queries.source_mix(spark, sample_dir("sf0.01")).collect(), rows)
+
+
+def hashed(*values):
+    """Spark's xxhash64 of strings and numpy integers: each value's hash seeds the next, and nulls are skipped."""
+    state = 42
+    for value in values:
+        if value is not None:
+            state = xxhash.xxh64_intdigest(value.encode() if isinstance(value, str) else value.tobytes(), state)
+    return state - (state >> 63 << 64)
+
+
+def permuted(index, size, key):
+    for turn in np.arange(48, dtype=np.int32):
+        partner = (hashed(key, turn) - index) % size
+        index = partner if hashed(key, turn, np.int64(max(index, partner))) < 0 else index
+    return index
+
+
+def drawn_blocks(source, stream, quota, width, seed):
+    """A source's blocks in the order in which they are drawn, pass after pass, until they hold ``quota`` words."""
+    blocks, full, epoch = [stream[at : at + width] for at in range(0, len(stream), width)], len(stream) // width, 0
+    while quota > 0:
+        key = np.int64(hashed(source, np.int32(epoch), seed))
+        for block in [blocks[permuted(turn, full, key)] for turn in range(full)] + blocks[full:]:
+            if quota > 0:
+                yield block[:quota]
+            quota -= len(block)
+        epoch += 1
+
+
+def test_every_slot_holds_the_block_that_dealing_one_by_one_gives_it(spark):
+    rows, width, shard_blocks, seed = corpus(), 32, 16, np.int32(3)
+    docs = documents(spark, rows)
+    mixture = mix_sources(docs, cycling_weights(1, 2, 3), block_words=width, shard_blocks=shard_blocks, seed=int(seed))
+
+    streams = defaultdict(list)
+    for _, text, _, source in sorted(rows, key=lambda row: hashed(np.int64(row[0]), seed)):
+        streams[source] += plain.words(text)
+    draws = [
+        list(drawn_blocks(row.source, streams[row.source], int(row.target + 0.5), width, seed))
+        for row in mixture.sources.orderBy("source_id").collect()
+    ]
+    tickets = sum(map(len, draws))
+    urn, shards = (permuted(ticket, tickets, seed) // shard_blocks for ticket in range(tickets)), defaultdict(list)
+    for source_id, blocks in enumerate(draws):
+        for draw, shard in enumerate(sorted(next(urn) for _ in blocks)):
+            shards[shard].append((hashed(np.int32(source_id), np.int64(draw), seed), tuple(blocks[draw])))
+
+    dealt = [(shard, slot, block) for shard, held in shards.items() for slot, (_, block) in enumerate(sorted(held))]
+    assert len(shards) > 20
+    assert bag(mixture.blocks(docs)) == Counter(dealt)

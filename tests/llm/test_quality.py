@@ -3,9 +3,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from launchwatch.llm import queries
+from launchwatch.llm import quality, queries
+from launchwatch.llm.corpus import read_table
 from launchwatch.llm.quality import ABSTAIN, BAD, GOOD, Rule, drop_low_quality, fit_vote_model, judge_quality, measure
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_table, sample_texts, sentences
@@ -65,3 +67,19 @@ def test_the_verdicts_on_the_sample_agree_with_labels_that_were_never_seen(spark
     assert (rows.base_failed == (rows.n_words < 20) | (100 * rows.n_repeat_words > 30 * rows.n_words)).all()
     assert not rows.kept[rows.base_failed].any()
     assert (rows.kept == rows.quality)[~rows.base_failed].mean() >= 0.99
+
+
+def test_the_probabilities_are_those_of_fitting_document_by_document(spark):
+    judged = judge_quality(read_table(spark, sample_dir("sf0.001"), "documents")).select("votes", "quality").collect()
+    cast = np.eye(3)[[row.votes for row in judged]]
+    shares = np.array([1 - quality._BELIEVED_GOOD, quality._BELIEVED_GOOD])
+    believed = shares * (quality._BELIEF_DOCUMENTS + quality._BELIEF_SHARE * len(judged))
+    chances = belief = np.array([quality._BELIEF] * len(quality.RULES))
+    for _ in range(51):
+        joint = shares * np.einsum("drv,rcv->drc", cast, chances).prod(axis=1)
+        posterior = joint / joint.sum(axis=1, keepdims=True)
+        sizes = believed + posterior.sum(axis=0)
+        chances = (believed[:, None] * belief + np.einsum("drv,dc->rcv", cast, posterior)) / sizes[:, None]
+        shares = sizes / sizes.sum()
+    assert posterior[:, 1].min() < 0.5 < posterior[:, 1].max()
+    assert [row.quality for row in judged] == pytest.approx(posterior[:, 1].tolist(), abs=1e-9)
