@@ -24,11 +24,20 @@ def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how:
     return left.withColumns(detached).join(right.withColumns(detached), keys, how).withColumns(detached)
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Rows to be joined on their first column, such that hot keys can be split as in ``spread_join``.
+
+    The join would add the filter on null keys by itself, but only to its own branch of the plan. Stated here, it is
+    in every branch that uses the rows, so that Spark sees the same shuffle in all of them and runs it once.
+    """
+    key, *others = rows.columns
+    return rows.selectExpr(f"greatest({key}, NULL) AS {key}", *others).where(f"{key} IS NOT NULL")
+
+
 def follow(rows: DataFrame, *lookups: DataFrame) -> DataFrame:
-    """Left-join a chain of lookups, each on its first column, so that hot keys can be split as in ``spread_join``."""
+    """Left-join a chain of results of ``as_lookup``, each on its first column."""
     for lookup in lookups:
-        key, *others = lookup.columns
-        rows = rows.join(lookup.selectExpr(f"greatest({key}, NULL) AS {key}", *others), key, "left")
+        rows = rows.join(lookup, lookup.columns[0], "left")
     return rows
 
 

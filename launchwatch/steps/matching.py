@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from launchwatch.functions.documents import json_object
 from launchwatch.functions.reuse import once
 from launchwatch.functions.urls import bare_site, directory_slug, domain_key, is_top_level
-from launchwatch.operators.joins import among, follow
+from launchwatch.operators.joins import among, as_lookup, follow
 from launchwatch.operators.keyed import OBSERVED, absent_from, latest_per_key, upsert
 from launchwatch.operators.numbering import number_rows
 from launchwatch.rules import DIRECTORY_PREFIX
@@ -78,7 +78,7 @@ def company_candidates(
     Each step looks up and decodes only the answers to the requests that the step before it led to. In ``bulk`` that
     is a single plan. Otherwise each step is written out, so that a few requests can go into the next one's scan.
     """
-    cut = (lambda rows: rows) if bulk else materialize
+    cut = as_lookup if bulk else lambda rows: as_lookup(materialize(rows))
     trail = products.selectExpr("product_id", "nullif(product_url, '') AS search_text")
     hits = cut(first_valid_hits(searches(Keys(trail, "search_text", bulk)), prefix))
 
@@ -93,7 +93,7 @@ def company_candidates(
         .withColumn("company_domain", domain_key("company_url"))
     )
     found = "slug", "company_id", "company_url", "company_domain", "company_request", "company_seq"
-    trail = follow(trail, hits, slugs, companies).withColumn("product_domain", bare_site("search_text"))
+    trail = follow(trail, hits, slugs, as_lookup(companies)).withColumn("product_domain", bare_site("search_text"))
     return trail.selectExpr("product_id", *found, f"{_OUTCOME} AS outcome")
 
 
