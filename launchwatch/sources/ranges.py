@@ -41,6 +41,7 @@ _SMALL_PAGES = {
     "parquet.block.row.count.limit": 65_536,
     "parquet.page.row.count.limit": 256,
     "parquet.dictionary.page.size": 2048,
+    "parquet.size.statistics.enabled": False,
 }
 
 # After each jump a mounted file system reads ahead 64 KB, many times a page. Its shared instance ignores options.
@@ -170,7 +171,7 @@ class RangedFolder:
 def write_unranged(rows: DataFrame, table: Table, path: str) -> None:
     """Write rows without a shuffle. If the table is read by key, each file is sorted and has small pages."""
     key = table.sorted_by[:1]
-    writer = rows.sortWithinPartitions(*key).write.options(**_SMALL_PAGES) if key else rows.write
+    writer = rows.sortWithinPartitions(*key).write.options(**_page_options(table)) if key else rows.write
     writer.options(**UNMARKED).parquet(path, mode="append")
 
 
@@ -180,7 +181,7 @@ def write_ranged(rows: DataFrame, table: Table, path: str, size: int) -> None:
         # The table's key breaks ties, so a value that a third of the rows have is spread over many ranges.
         order, folder = list(dict.fromkeys([column, *table.key])), _copy_path(table, path, column)
         ranged = rows.repartitionByRange(math.ceil(size / RANGE_BYTES), *order).sortWithinPartitions(*order)
-        ranged.write.options(**_SMALL_PAGES).parquet(folder)
+        ranged.write.options(**_page_options(table)).parquet(folder)
 
         ordinal = _ORDINALS[table.types[column]]
         bounds = f"{ordinal.format(f'min({column})')} AS low", f"{ordinal.format(f'max({column})')} AS high"
@@ -189,6 +190,12 @@ def write_ranged(rows: DataFrame, table: Table, path: str, size: int) -> None:
         ranges.coalesce(1).write.parquet(f"{path}/_ranges/{column}")
 
 
+def _page_options(table: Table) -> dict[str, object]:
+    """Small pages, and no least and greatest value of unsorted text: those skip nothing, but lengthen each footer."""
+    texts = (name for name, kind in table.types.items() if kind == "string" and name not in table.sorted_by)
+    return _SMALL_PAGES | {f"parquet.column.statistics.enabled#{name}": False for name in texts}
+
+
 def _copy_path(table: Table, path: str, column: str) -> str:
     return path if column == table.sorted_by[0] else f"{path}/_sorted/{column}"
 
