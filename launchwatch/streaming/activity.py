@@ -11,11 +11,12 @@ from launchwatch.operators.joins import spread_join
 from launchwatch.operators.keyed import OBSERVED, top_per_key
 from launchwatch.operators.timeline import Timeline, min_after
 from launchwatch.session import materialize
+from launchwatch.sources.ranges import Keys
 from launchwatch.sources.store import TableStore, append, supersede
-from launchwatch.sources.tables import PRODUCTS, Table
+from launchwatch.sources.tables import PRODUCTS, Table, keyed_table
 from launchwatch.steps.ingest import counted, identified
 from launchwatch.steps.lookups import REDIRECT, of_service
-from launchwatch.streaming.runner import first_deliveries, span_of, start_stream
+from launchwatch.streaming.runner import first_deliveries, start_stream
 
 # Each batch's first and last poll per product and hour. Hours are counted from 1970.
 _POLL = "struct<observed_at:timestamp,seq:bigint,votes_count:bigint>"
@@ -23,6 +24,7 @@ HOURLY_VOTES = Table(
     "hourly_votes",
     {"product_id": "bigint", "hour": "bigint", "opening": _POLL, "closing": _POLL},
     ("product_id", "hour"),
+    sorted_by=("hour",),
 )
 # One row per window, so that a late poll can also leave a window without leaders.
 WINDOW_LEADERS = Table(
@@ -42,8 +44,9 @@ POLL_SESSIONS = Table(
         "peak_votes": "bigint",
     },
     PRODUCTS.key,
+    sorted_by=PRODUCTS.key,
 )
-COUNTED_POLLS = Table("counted_polls", {"seq": "bigint"}, ("seq",))
+COUNTED_POLLS = keyed_table("counted_polls", seq="bigint")
 
 # When each link was first polled for a product, and each time it was answered. The subject is the product's id
 # for a poll and the delivery number for an answer. A late poll adds a row with an earlier time.
@@ -51,6 +54,7 @@ LINK_EVENTS = Table(
     "link_events",
     {"redirect_url": "string", "is_answer": "int", "subject": "bigint", "observed_at": "timestamp"},
     ("redirect_url", "is_answer", "subject"),
+    sorted_by=("redirect_url",),
 )
 REDIRECT_LATENCY = Table(
     "redirect_latency",
@@ -70,7 +74,8 @@ def start_trending(
 ) -> StreamingQuery:
     """Keep, for the window that starts at each whole UTC hour, the products that gained the most votes in it.
 
-    A batch ranks again only the windows between its earliest and its latest poll.
+    A batch ranks again only the windows that hold one of its polls, and reads only their hours. A very late poll
+    therefore costs its own few windows, and none of those between it and the present.
     """
     reach = window_hours - 1
 
@@ -78,13 +83,11 @@ def start_trending(
         return batch.groupBy("product_id", "hour").agg(F.min("poll").alias("opening"), F.max("poll").alias("closing"))
 
     def rank(hours: DataFrame) -> None:
-        first, last = span_of(hours, "hour")
-        known = store.read(HOURLY_VOTES).where(F.col("hour").between(first - reach, last + reach))
-        leaders = _window_leaders(known.unionByName(hours), window_hours, places)
-        store.commit(
-            append(HOURLY_VOTES, hours),
-            supersede(WINDOW_LEADERS, leaders.where(F.col("hour").between(first - reach, last))),
-        )
+        around = hours.selectExpr("hour", f"explode(sequence({-reach:d}, {reach:d})) AS shift")
+        around = materialize(around.groupBy(F.expr("hour + shift AS hour")).agg(F.expr("min(shift) <= 0 AS opens")))
+        known = store.lookup(HOURLY_VOTES, Keys(around, "hour"))
+        leaders = _window_leaders(known.unionByName(hours), Keys(around.where("opens"), "hour"), window_hours, places)
+        store.commit(append(HOURLY_VOTES, hours), supersede(WINDOW_LEADERS, leaders))
 
     votes = counted(polls).selectExpr(
         "product_id",
@@ -99,12 +102,14 @@ def trending(store: TableStore) -> DataFrame:
     return store.read(WINDOW_LEADERS).selectExpr(f"timestamp_micros(hour * {HOUR}) AS window_start", "inline(leaders)")
 
 
-def _window_leaders(hours: DataFrame, window_hours: int, places: int) -> DataFrame:
+def _window_leaders(hours: DataFrame, starts: Keys, window_hours: int, places: int) -> DataFrame:
     gains = (
         hours.groupBy("product_id", "hour")
         .agg(F.expr("min(opening).votes_count AS opening"), F.expr("max(closing).votes_count AS closing"))
         .selectExpr("*", f"explode(sequence(0, {window_hours - 1:d})) AS position")
-        .groupBy("product_id", F.expr("hour - position AS hour"))
+        .withColumn("hour", F.expr("hour - position"))
+        .transform(starts.narrow, "hour")
+        .groupBy("product_id", "hour")
         .agg(
             F.expr("max_by(closing, position) - min_by(opening, position) AS gain"),
             F.expr("max_by(closing, position) AS votes_count"),
@@ -129,15 +134,15 @@ def start_sessions(store: TableStore, polls: DataFrame, gap_hours: int = 3, ever
 
     def extend(fresh: DataFrame) -> None:
         # A span as long as the gap never holds parts of two sessions, which leaves few rows even for a hot product.
-        spans = (
+        spans = materialize(
             fresh.select("product_id", "observed_at", "observed_at", F.lit(1), "votes_count")
             .toDF(*POLL_SESSIONS.columns)
             .groupBy("product_id", floor_time("first_observed", gap).alias("span"))
             .agg(*totals)
         )
-        known = store.read(POLL_SESSIONS).join(fresh.select("product_id").distinct(), "product_id", "left_semi")
         sessions = (
-            known.unionByName(spans.drop("span"))
+            store.lookup(POLL_SESSIONS, Keys(spans, "product_id"))
+            .unionByName(spans.drop("span"))
             .withColumn("after_pause", elapsed(polled_until, "first_observed", gap) > 1)
             .withColumn("session", F.count_if("after_pause").over(in_order))
             .groupBy("product_id", "session")
@@ -174,12 +179,12 @@ def start_redirect_latency(
         return batch.groupBy(*LINK_EVENTS.key).agg(F.expr("min(observed_at) AS observed_at"))
 
     def pair_up(arrived: DataFrame) -> None:
-        resolved = store.read(PRODUCTS).where("url_attempted").selectExpr("product_id AS subject")
-        unresolved = spread_join(arrived.where("is_answer = 0"), resolved, "subject", "left_anti")
-        touched = arrived.select("redirect_url").distinct()
-        known = spread_join(store.read(LINK_EVENTS), touched, "redirect_url", "left_semi")
+        polled = arrived.where("is_answer = 0")
+        resolved = store.lookup(PRODUCTS, Keys(polled, "subject")).where("url_attempted")
+        unresolved = spread_join(polled, resolved.selectExpr("product_id AS subject"), "subject", "left_anti")
         events = materialize(
-            known.selectExpr("*", "observed_at AS known_at")
+            store.lookup(LINK_EVENTS, Keys(arrived, "redirect_url"))
+            .selectExpr("*", "observed_at AS known_at")
             .unionByName(unresolved.unionByName(arrived.where("is_answer = 1")), allowMissingColumns=True)
             .groupBy(*LINK_EVENTS.key)
             .agg(F.expr("min(observed_at) AS observed_at"), F.expr("min(known_at) AS known_at"))

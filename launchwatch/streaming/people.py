@@ -15,17 +15,15 @@ from launchwatch.session import materialize
 from launchwatch.sources.ranges import Keys
 from launchwatch.sources.responses import usable_documents
 from launchwatch.sources.store import TableStore, append, supersede
-from launchwatch.sources.tables import STAKEHOLDERS, Table, keyed_table
+from launchwatch.sources.tables import STAKEHOLDERS, keyed_table
 from launchwatch.streaming.runner import first_deliveries, start_stream
 
 # The response that each person's profile came from, so that an older one that lands late cannot overwrite it.
 PROFILE_REFRESHES = keyed_table("profile_refreshes", user_id="bigint", refreshed_at="timestamp", seq="bigint")
-MAILING_LIST = Table(
-    "mailing_list",
-    {"address": "string", "submissions": "bigint", "first_signup": "timestamp", "last_signup": "timestamp"},
-    ("address",),
+MAILING_LIST = keyed_table(
+    "mailing_list", address="string", submissions="bigint", first_signup="timestamp", last_signup="timestamp"
 )
-COUNTED_SIGNUPS = Table("counted_signups", {"seq": "bigint"}, ("seq",))
+COUNTED_SIGNUPS = keyed_table("counted_signups", seq="bigint")
 
 
 def start_profile_refresh(
@@ -65,9 +63,9 @@ def start_mailing_list(store: TableStore, signups: DataFrame, every: str | None
         typed = fresh.select(F.explode(mail_addresses("email")), F.lit(1), "observed_at", "observed_at").toDF(
             *MAILING_LIST.columns
         )
-        known = store.read(MAILING_LIST).join(typed.select("address").distinct(), "address", "left_semi")
         merged = (
-            known.unionByName(typed)
+            store.lookup(MAILING_LIST, Keys(typed, "address"))
+            .unionByName(typed)
             .groupBy("address")
             .agg(
                 F.expr("sum(submissions) AS submissions"),

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from launchwatch.session import materialize, scratch_folder, scratch_scope
 from launchwatch.sources.folders import Folder
+from launchwatch.sources.ranges import Keys
 from launchwatch.sources.store import TableStore
 from launchwatch.sources.tables import Table
 
@@ -57,9 +58,10 @@ def span_of(rows: DataFrame, column: str) -> tuple[int, int]:
 def first_deliveries(store: TableStore, seen: Table, batch: DataFrame) -> DataFrame:
     """The rows of a batch whose ``seq`` is not yet in the table ``seen``, each once.
 
-    Delivery numbers rise, so the range of the batch's own lets the scan skip nearly all of that table.
+    The numbers are looked up by key, so one old row that is delivered again does not bring in all that came after
+    it. They mostly rise, so their range narrows the scan even where they are too many to be listed in it.
     """
-    earlier = store.read(seen).where(F.col("seq").between(*span_of(batch, "seq")))
+    earlier = store.lookup(seen, Keys(batch, "seq")).where(F.col("seq").between(*span_of(batch, "seq")))
     return batch.dropDuplicates(["seq"]).join(earlier, "seq", "left_anti")
 
 
