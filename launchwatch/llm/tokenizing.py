@@ -2,20 +2,25 @@
 
 import os
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from launchwatch.llm.arrays import NOT_SPACE, flat_bytes, look_up, offsets_of, runs
+from launchwatch.llm.arrays import NOT_SPACE, flat_bytes, look_up, offsets_of, runs, word_hashes
 
-_REMEMBERED_WORDS = 750_000
+# A word's hash names one slot. With this many to spare, few words push each other out.
+_REMEMBERED_WORDS, _SLOTS = 1 << 20, 1 << 23
 # The library's result for even one word takes about a kilobyte, so only this many exist at a time.
 _BATCH = 512
 
 _LETTERS = bytes(byte < 128 and chr(byte).isalpha() for byte in range(256))
 _MARKS = bytes(byte in b".,;:!?#$%&*" for byte in range(256))
 
+_LATIN_LETTERS = "".join(chr(code) for code in (*range(128), *range(192, 256)) if chr(code).isalpha())
+
 _PROBE = " The cat,  Hello\tWorld.\nIt's 3.14!! A\r\nx; y: Why? a#b a$ a% a& a*\vÉté café.\f中文 Zebra,"
 
 
@@ -23,7 +28,8 @@ class Encoder:
     """Encodes texts as a tokenizer of the ``tokenizers`` library does, without special tokens, padding or truncation.
 
     Some tokenizers drop white space, ignore case and split before punctuation. For those, which a probe
-    recognises, each distinct word is encoded once and remembered, which is several times faster.
+    recognises, each distinct word is encoded once and remembered, which is several times faster. If they also
+    prepare a word of Latin letters one letter at a time, such words go straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str) -> None:
@@ -32,10 +38,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = pa.array([_PROBE, *(f"a {token} b{token}c" for token in added)])
-        self.by_word = all(map(np.array_equal, self._encode_words(probe), self._encode_whole(probe)))
+        probe = pa.array([_PROBE, _LATIN_LETTERS, _LATIN_LETTERS[::-1], *(f"a {token} b{token}c" for token in added)])
+        for spelling in (_letter_forms(self._tokenizer), {}):
+            self._spelling, self._known = spelling, _KnownWords()
+            self.by_word = all(map(np.array_equal, self._encode_words(probe), self._encode_whole(probe)))
+            if self.by_word:
+                break
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text, ragged."""
@@ -47,14 +56,20 @@ class Encoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, word_offsets = _split(texts)
         words = words.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        ids, offsets = _unpack(pa.array(list(map(self._known.get, distinct)), pa.large_binary()).take(words.indices))
+            self._known = _KnownWords()
+        ids, offsets = _unpack(self._known.ids_of(words.dictionary, self._encode_new).take(words.indices))
         return ids, offsets[word_offsets]
 
+    def _encode_new(self, words: list[str]) -> list[bytes]:
+        spelling, tokenize = self._spelling, self._tokenizer.model.tokenize
+        is_plain = list(map(frozenset(map(chr, spelling)).issuperset, words))
+        others = iter(self._encode([word for word, plain in zip(words, is_plain) if not plain]))
+        return [
+            array("I", [token.id for token in tokenize(word.translate(spelling))]).tobytes() if plain else next(others)
+            for word, plain in zip(words, is_plain)
+        ]
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [
             array("I", encoding.ids).tobytes()
@@ -63,6 +78,40 @@ class Encoder:
         ]
 
 
+class _KnownWords:
+    """Words and their ids in flat arrays. A hit is confirmed by the word's bytes, so a collision only costs time."""
+
+    def __init__(self) -> None:
+        self._slots = np.zeros(_SLOTS, np.int32)
+        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        """The ids of distinct words, none of them empty. Those that are not known are encoded and remembered."""
+        slots = word_hashes(words)[0] % len(self._slots)
+        places = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False))
+        self._slots[slots[new]] = places[new] = len(self) + np.arange(len(new))
+        unknown = words.take(new)
+        self._words = pa.concat_arrays([self._words, unknown])
+        encoded = encode(unknown.to_numpy(zero_copy_only=False).tolist())
+        self._ids = pa.concat_arrays([self._ids, pa.array(encoded, pa.large_binary())])
+        return self._ids.take(places)
+
+
+def _letter_forms(tokenizer: Tokenizer) -> dict[int, str]:
+    """Each Latin letter as it reaches the tokenizer's model, as a table for ``str.translate``."""
+    forms = {}
+    for letter in _LATIN_LETTERS:
+        form = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer is not None else letter
+        if tokenizer.pre_tokenizer is not None:
+            form = "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(form))
+        forms[ord(letter)] = form
+    return forms
+
+
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Each text's words, ragged, with marks parted from the letter before them and initial capitals made small."""
     data, offsets = flat_bytes(texts)

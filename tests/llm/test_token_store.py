@@ -38,6 +38,16 @@ def test_remembering_words_changes_no_id(by_word, texts):
     ]
 
 
+def test_any_two_latin_characters_get_their_ids_even_if_words_keep_pushing_each_other_out(by_word, monkeypatch):
+    monkeypatch.setattr("launchwatch.llm.tokenizing._SLOTS", 64)
+    monkeypatch.setattr("launchwatch.llm.tokenizing._REMEMBERED_WORDS", 5000)
+    tokenizer, characters = by_word[0], list(map(chr, range(256)))
+    encoder = Encoder(tokenizer.to_str())
+    for first in characters:
+        text = " ".join(f"{first}{second} the{second}{first}s {second}" for second in characters)
+        assert encoder(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 65, 100_000])
 def test_the_hash_function_is_minimal_perfect_and_small(count):
     keys = np.column_stack([np.arange(count) // 3 * 2**33 - 2**62, np.arange(count) % 3])
