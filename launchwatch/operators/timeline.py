@@ -4,9 +4,13 @@ A window partitioned by key sorts all rows of a key in one task, and one pinned
 of a table. A ``Timeline`` finds such hot keys in a sample and cuts each into slices at the sampled positions.
 The window then runs per slice, and what lies in a key's other slices is added from one summary row per slice.
 The sample only decides where the cuts fall; results are exact wherever they fall.
+
+Narrow rows are tiny in a shuffle, but a task holds them once for each order in which it sorts them. So the number
+of tasks follows the number of rows, and not the compressed bytes by which Spark would size them.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -16,7 +20,10 @@ from pyspark.sql import functions as F
 
 from launchwatch.session import materialize
 
-# Slices average this fraction of a shuffle partition, but are not made smaller than is worth a cut.
+# A task gets about this many rows at most.
+TASK_ROWS = 250_000
+
+# Slices average this fraction of a shuffle partition or task, but are not made smaller than is worth a cut.
 SLICES_PER_PARTITION = 4
 MIN_SLICE_ROWS = 1_000
 
@@ -94,7 +101,9 @@ class Timeline:
         numbers = [f"unix_micros({name})" if types[name] == "timestamp" else f"bigint({name})" for name in order]
         self._position = f"array(xxhash64({key}), {', '.join(numbers)})"
 
-        sample = self._sample(rows)
+        count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        self._tasks = cores * math.ceil(count / TASK_ROWS / cores) if count > TASK_ROWS else None
+        sample = self._sample(rows, count)
         by_key = (list(positions) for _, positions in groupby(sample, key=lambda position: position[0]))
         self._cuts = [cut for positions in by_key for cut in positions[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
         self._has_hot_row = any(one == other for one, other in zip(sample, sample[_SAMPLES_PER_SLICE:]))
@@ -112,8 +121,8 @@ class Timeline:
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Each row once, within the shuffle that a following ``fold`` needs anyway."""
         if not self._cuts:
-            return rows.repartition(self._key).distinct()
-        return self._sliced(self.thin_out(rows).drop("copies")).repartition(self._key, "_slice").distinct()
+            return self._dealt(rows, [self._key]).distinct()
+        return self._dealt(self._sliced(self.thin_out(rows).drop("copies")), [self._key, "_slice"]).distinct()
 
     def fold(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold.
@@ -123,7 +132,7 @@ class Timeline:
         partition = [self._key, "_slice"] if self._cuts else [self._key]
         rows = self._sliced(rows) if self._cuts else rows
         own = [f"{fold.over(fold.value, partition, self._order)} AS {name}" for name, fold in folds.items()]
-        folded = rows.selectExpr("*", *own)
+        folded = (self._dealt(rows, partition) if self._tasks else rows).selectExpr("*", *own)
         if self._cuts:
             # At most one row per cut and hot key, so its size follows the number of partitions, not of rows.
             folded = folded.join(F.broadcast(self._other_slices(rows, folds)), partition, "left")
@@ -133,10 +142,14 @@ class Timeline:
         )
         return folded.selectExpr(*rows.columns, *merged)
 
-    def _sample(self, rows: DataFrame) -> list[list[int]]:
-        """Sorted positions: a fixed number per shuffle partition, however many rows there are."""
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slice_rows = max(rows.count() / (SLICES_PER_PARTITION * partitions), MIN_SLICE_ROWS)
+    def _dealt(self, rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+        """The rows in their tasks. Spark leaves the shuffle out if they are there already."""
+        return rows.repartition(self._tasks, *partition) if self._tasks else rows.repartition(*partition)
+
+    def _sample(self, rows: DataFrame, count: int) -> list[list[int]]:
+        """Sorted positions: a fixed number per shuffle partition, or per task if those are more."""
+        partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), self._tasks or 1)
+        slice_rows = max(count / (SLICES_PER_PARTITION * partitions), MIN_SLICE_ROWS)
         sampled = rows.sample(min(_SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0).selectExpr(self._position)
         return sorted(position for (position,) in sampled.collect())
 

@@ -12,6 +12,7 @@ from launchwatch.operators.joins import pair_join, spread_join
 from launchwatch.operators.numbering import assign_serial_ids, number_rows
 from launchwatch.operators.reach import count_reach, split_reach
 from launchwatch.operators.similarity import similar_names
+from tests.metering import metered
 from tests.support import assert_rows, at, frame
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -108,6 +109,20 @@ def test_no_window_holds_a_whole_hot_key(spark, events):
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < len(events) / 10
 
 
+@pytest.mark.parametrize("prepare", [timeline.Timeline.distinct, timeline.Timeline.thin_out])
+def test_window_tasks_stay_small_however_few_partitions_the_session_has(spark, settings, prepare):
+    settings(**{"spark.sql.shuffle.partitions": "1"})
+    rows = spark.range(600_000).selectExpr("if(id % 10 = 0, -1, id DIV 10) AS key", "id AS seq")
+    line = timeline.Timeline(rows, "key", ["seq"])
+    folded = line.fold(prepare(line, rows), earlier=timeline.count_before())
+    right = F.expr("count_if(earlier = if(key < 0, seq DIV 10, seq % 10 - 1)) AS right")
+    with metered(spark) as cost:
+        tasks = folded.groupBy(F.spark_partition_id()).agg(F.expr("count(*) AS held"), right).collect()
+    assert sum(task.held for task in tasks) == sum(task.right for task in tasks) == 600_000
+    assert max(task.held for task in tasks) < 300_000
+    assert cost.rows_shuffled < 700_000
+
+
 def test_a_row_that_is_repeated_en_masse_is_merged_before_the_window(spark, events):
     rows = frame(spark, EVENTS, events + events[:1] * 1_500)
     thinned = timeline.Timeline(rows, "key", keyed.OBSERVED).thin_out(rows)
