@@ -1,5 +1,6 @@
 """Joins on keys that a large share of the rows may have in common."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,12 @@ from launchwatch.session import materialize
 # A many-to-many join pairs up about this many rows of each side in one place.
 BLOCK_ROWS = 128
 
+# Such a join yields more than it reads, so a task is given only this much of its written sides.
+_PAIRED_BYTES = 1 << 20
+
+# A sieve has at most this many rows of two integers, however many values it stands for.
+SIEVE_WORDS = 1 << 19
+
 
 def spread_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys, null included, adaptive execution is free to split over many tasks.
@@ -41,14 +48,15 @@ def follow(rows: DataFrame, *lookups: DataFrame) -> DataFrame:
     return rows
 
 
-def pair_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+def pair_join(left: DataFrame, right: DataFrame, on: str, partitions: int | None = None) -> DataFrame:
     """An inner equi-join for keys that may be hot on both sides.
 
     Adaptive execution sizes tasks by what they read, and such a key reads little but yields very much. Each side's
     rows of a hot key are therefore dealt into blocks, and every pair of blocks is joined on its own. If ``right``
     is within the session's broadcast limit, it is enough to deal out ``left``, and nothing has to be counted first.
+    The work is dealt to ``partitions`` tasks, by default the session's number of shuffle partitions.
     """
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = partitions or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if _fits_broadcast(right):
         return left.repartition(partitions, F.xxhash64(*left.columns)).join(F.broadcast(right), on)
 
@@ -65,10 +73,18 @@ def pair_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce({own}, 1)")))
             .withColumn(other, F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1))"))
             .repartition(partitions, on, "_left", "_right")
+            # A shuffle directly below the join would be raised to the session's number of partitions.
+            .withColumnsRenamed({"_left": "_down", "_right": "_across"})
         )
 
-    paired = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), [on, "_left", "_right"])
-    return paired.drop("_left", "_right")
+    paired = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), [on, "_down", "_across"])
+    return paired.drop("_down", "_across")
+
+
+def pairing_tasks(*sides: DataFrame) -> int:
+    """The ``partitions`` for a ``pair_join`` of written sides: one per core, and more in step with their size."""
+    cores = sides[0].sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(sum(map(_size, sides)) / _PAIRED_BYTES))
 
 
 def among(rows: DataFrame, column: str, wanted: DataFrame, value: str | None = None) -> DataFrame:
@@ -82,6 +98,22 @@ def among(rows: DataFrame, column: str, wanted: DataFrame, value: str | None = N
     return spread_join(rows, keys.distinct(), column, "left_semi")
 
 
+def sieved(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``column`` is a value of the written rows ``wanted``, and some others, without a shuffle.
+
+    Put before the exact join, this keeps wide rows that have no partner from being shuffled. Each wanted value sets
+    three bits of one word, as in a Bloom filter; the more values share the words, the more other rows slip through.
+    """
+    keys = wanted.select(column)
+    if _fits_broadcast(keys):
+        return among(rows, column, keys)
+    hashed = f"xxhash64({column})"
+    word = F.expr(f"pmod({hashed}, {SIEVE_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (40, 46, 52)))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(sieve), [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits], "left_semi")
+
+
 def as_key_set(keys: DataFrame) -> DataFrame:
     """The right side of a semi or anti join: broadcast as it is if small enough, and otherwise without repeats."""
     return F.broadcast(keys) if _fits_broadcast(keys) else keys.distinct()
@@ -94,6 +126,10 @@ def flag_present(rows: DataFrame, others: DataFrame, on: str, flag: str) -> Data
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' size, as Spark derives it from that of their files, is one that it would broadcast itself."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= limit
+    """Whether the rows' size is one that Spark would broadcast itself."""
+    return _size(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _size(rows: DataFrame) -> int:
+    """The rows' bytes, as Spark derives them from those of their files."""
+    return int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))

@@ -35,17 +35,19 @@ def run_match(store: TableStore, directory_prefix: str = DIRECTORY_PREFIX) -> No
     written = store.changed_since(_BOOKMARK, PRODUCTS)
     starts_over = written is None or store.changed_since(_BOOKMARK, PRODUCT_LINKS) is None
     if starts_over:
-        pending = matching.pending_company(store.read(PRODUCTS), store.read(PRODUCT_LINKS))
+        written, links = store.read(PRODUCTS), store.read(PRODUCT_LINKS)
     else:
         links = store.lookup(PRODUCT_LINKS, Keys(written, "product_id"))
-        pending = materialize(matching.pending_company(written.select("product_id", "product_url"), links))
-        if pending.isEmpty():
-            return
+    pending = materialize(matching.pending_company(written.select("product_id", "product_url"), links))
+    if not starts_over and pending.isEmpty():
+        return
     searches, slugs, documents = map(Answers(store).of, (SEARCH_HITS, SLUGS, COMPANY_DOCUMENTS))
-    candidates = matching.company_candidates(pending, searches, slugs, documents, directory_prefix, bulk=starts_over)
+    candidates = matching.company_candidates(pending, searches, slugs, documents, directory_prefix, bulk=False)
     added = matching.new_links(candidates, store.greatest(PRODUCT_LINKS)["link_id"])
+    companies = matching.company_documents(matching.matched_responses(documents, added))
     store.commit(
-        supersede(COMPANIES, matching.company_documents(matching.matched_responses(documents, added))),
+        # A table's first write reads its changes twice.
+        supersede(COMPANIES, companies if store.has_written(COMPANIES) else materialize(companies)),
         append(PRODUCT_LINKS, added.selectExpr(*PRODUCT_LINKS.columns)),
         bookmark=_BOOKMARK,
         even_if_empty=True,

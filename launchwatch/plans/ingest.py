@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from launchwatch.functions.days import feed_day_at
+from launchwatch.operators.joins import sieved
 from launchwatch.operators.keyed import OBSERVED, absent_from
 from launchwatch.rules import FEED_TIME_ZONE
 from launchwatch.session import materialize, scratch_scope
@@ -85,8 +86,9 @@ def _apply_group(store: TableStore, group: FileGroup) -> None:
     summary = materialize(ingest.summarize_polls(polls).drop("listing"))
     ids = Keys(summary, "product_id")
     wanted = to_be_listed(store, summary, ids, PROVISIONAL_LISTINGS)
-    first_polls = wanted.selectExpr("product_id", "first_poll.seq", "site")
-    listings = polls.select("seq", F.struct(*LISTING).alias("listing")).join(first_polls, "seq").distinct()
+    first_polls = materialize(wanted.selectExpr("product_id", "first_poll.seq", "site"))
+    texts = sieved(polls, "seq", first_polls).select("seq", F.struct(*LISTING).alias("listing"))
+    listings = texts.join(first_polls, "seq").distinct()
 
     nameless = polls.where("product_id IS NULL")
     rejected = absent_from(nameless.distinct(), store.lookup(REJECTED_POLLS, Keys(nameless, "seq")), POST_POLLS.key)

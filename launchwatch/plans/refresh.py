@@ -74,9 +74,10 @@ def run_stakeholder_refresh(
 
     stored = before if starts_over else store.lookup(STAKEHOLDERS, Keys(delta.people, "company_id"))
     last_id = store.greatest(STAKEHOLDERS)["stakeholder_id"]
-    added = number_rows(absent_from(delta.people, stored, SEAT), SEAT, "stakeholder_id", after=last_id)
-    refreshed = update_matched(stored.selectExpr("*", "struct(doc, handle) AS was"), delta.people, SEAT)
-    changed = refreshed.where("NOT was <=> struct(doc, handle)").selectExpr(*STAKEHOLDERS.columns)
+    differing = materialize(_differing(delta.people, stored))
+    unseen = differing.where("is_new").select(*SEAT, "doc", "handle")
+    added = number_rows(unseen, SEAT, "stakeholder_id", after=last_id)
+    changed = differing.where("NOT is_new").selectExpr(*STAKEHOLDERS.columns)
     renew, extend = (replace, replace) if starts_over else (supersede, append)
     store.commit(
         supersede(STAKEHOLDERS, changed.unionByName(added)),
@@ -181,5 +182,12 @@ class _Join:
         return spread_join(pending, profiles.unionByName(unchanged).drop(*OBSERVED), "user_id")
 
 
+def _differing(people: DataFrame, stored: DataFrame) -> DataFrame:
+    """The people whose seat ``is_new``, and the others once for each stored row that has another profile."""
+    known = stored.selectExpr(*SEAT, "stakeholder_id", "struct(doc, handle) AS was")
+    differing = spread_join(people, known, SEAT, "left").where("NOT was <=> struct(doc, handle)")
+    return differing.selectExpr(*STAKEHOLDERS.columns, "was IS NULL AS is_new")
+
+
 def _seats(rosters: DataFrame) -> DataFrame:
     return rosters.select("company_id", F.explode("user_ids").alias("user_id"), "seq")

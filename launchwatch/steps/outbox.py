@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from launchwatch.functions.days import SECOND, day_cutoff, micros_of
 from launchwatch.functions.messages import pick_template, render_message
-from launchwatch.operators.joins import pair_join, spread_join
+from launchwatch.operators.joins import pair_join, pairing_tasks, spread_join
 from launchwatch.operators.keyed import absent_from
 from launchwatch.operators.numbering import number_rows, pace
 from launchwatch.rules import DEFAULT_RULES, SEND_INTERVAL_SECONDS, AlertRules
@@ -41,8 +41,9 @@ def attach_short_links(alerts: DataFrame, link_lookups: DataFrame) -> DataFrame:
 def attach_recipients(alerts: DataFrame, links: DataFrame, stakeholders: Lookup) -> DataFrame:
     """One row per alert and distinct ``handle`` at the product's companies, whose stakeholders are looked up."""
     at_companies = materialize(spread_join(alerts, links.select("product_id", "company_id"), "product_id").distinct())
-    handles = company_handles(stakeholders(Keys(at_companies, "company_id")))
-    return pair_join(at_companies, handles, "company_id").drop("company_id").distinct()
+    handles = materialize(company_handles(stakeholders(Keys(at_companies, "company_id"))))
+    paired = pair_join(at_companies, handles, "company_id", pairing_tasks(at_companies, handles))
+    return paired.drop("company_id").distinct()
 
 
 def compose_messages(
