@@ -11,9 +11,14 @@ No task can index a whole corpus, so it is dealt into many small indexes in a wa
    matches byte by byte. Of equal passages two are indexed, and the further ones take over the marks.
 
 Boilerplate in very many different surroundings would crowd one home. The passages of such a home go through the
-steps again with the whole string as its anchor and tiny homes, each of which can have only a few distinct passages.
+steps again with the whole string as its anchor and tiny homes, whose distinct passages are bounded in number.
+
+Strings of several lengths are found in one pass. The shortest length sets the anchors, and each passage has room for
+the longest string at each of its ``starts``. Strings that start further on in it belong to another passage or to none.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,20 +35,23 @@ from launchwatch.operators.joins import spread_join
 INDEX_BYTES, CROWDED_BYTES = 1 << 16, 1 << 20
 
 # The length of the stretch of a document that is one home, at first and for crowded homes.
-_WIDE_HOME, _NARROW_HOME = 1 << 16, 16
+_WIDE_HOME, _NARROW_HOME = 1 << 16, 64
 _LEAST_STRETCH = 128
 _SCAN_BYTES = 1 << 16
 # UTF-8 never has this byte.
 _SEPARATOR = 0xFF
 
 
-def remove_long_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
+def remove_long_repeats(docs: DataFrame, min_bytes: int = 400, report_bytes: int | None = None) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts elsewhere, in any document.
 
     All copies go, and they may overlap. Strings are judged on the input and never cross documents. Returns per
     document ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` in UTF-8 bytes, and ``kept``: the
     remaining bytes, as binary because a cut may fall inside a character.
 
+    A copied paragraph can be too short to be removed. With ``report_bytes``, the maximal ``repeated_spans`` that
+    repeated strings of that length cover follow, and their total ``n_repeated``. This never changes what is removed.
+
     A null or empty text has no bytes, and a short one is kept whole. Rows without an id are left out, and rows
     that share one count once. A very long text is scanned in pieces and cut into passages, so no index holds it whole.
     """
@@ -55,36 +63,50 @@ def remove_long_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
 
     # As a lambda's argument, the bytes are not copied anew for every gap.
     kept = F.transform(F.array(F.col("text").cast("binary")), without_spans)[0]
-    marked = with_spans(docs, long_repeat_spans(docs, min_bytes))
+    found = long_repeat_spans(docs, min_bytes, report_bytes)
+    marked = with_spans(docs, found.where(F.col("length") == min_bytes))
     marked = marked.withColumn("n_bytes", F.octet_length("text").cast("long"))
-    return marked.select("doc_id", "n_bytes", "n_removed", "spans", kept.alias("kept"))
+    marked = marked.select("doc_id", "n_bytes", "n_removed", "spans", kept.alias("kept"))
+    if report_bytes is None:
+        return marked
+    reported = with_spans(docs.select("doc_id"), found.where(F.col("length") == report_bytes))
+    return join_texts(marked, reported.selectExpr("doc_id", "spans AS repeated_spans", "n_removed AS n_repeated"))
+
 
+def long_repeat_spans(docs: DataFrame, min_bytes: int, report_bytes: int | None = None) -> DataFrame:
+    """Byte spans (``doc_id``, ``start``, ``end``), not yet merged, that cover exactly the repeated strings.
 
-def long_repeat_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
-    """Byte spans (``doc_id``, ``start``, ``end``), not yet merged, that cover exactly the repeated strings."""
-    if min_bytes < 1:
+    ``length`` tells whether a span is of the strings of ``min_bytes`` or of those of ``report_bytes``.
+    """
+    lengths = sorted({min_bytes, report_bytes} - {None})
+    if lengths[0] < 1:
         raise ValueError("a repeat needs at least one byte")
-    later, distinct = _collapse(_passages(docs, min_bytes, min_bytes - min_bytes // 5, _WIDE_HOME))
+    later, distinct = _collapse(_passages(docs, lengths, lengths[0] - lengths[0] // 5, _WIDE_HOME))
     sizes = distinct.groupBy("home").agg(F.expr("sum(end - start) AS size"))
     crowded = settle(sizes.where(F.col("size") > CROWDED_BYTES))
-    found = _matches(spread_join(distinct, crowded, "home", "left_anti"), min_bytes)
+    found = _matches(spread_join(distinct, crowded, "home", "left_anti"), lengths)
     if not crowded.isEmpty():
-        found = found.union(_crowded_matches(spread_join(distinct, crowded, "home", "left_semi"), min_bytes))
+        in_crowds = spread_join(distinct, crowded, "home", "left_semi")
+        # One length at a time, because a short string can go on in any number of ways.
+        for length in lengths:
+            found = found.union(_crowded_matches(in_crowds, length))
     return _in_all_copies(found, later)
 
 
 def _crowded_matches(passages: DataFrame, min_bytes: int) -> DataFrame:
     """The long matches among passages, which for this purpose are documents of their own."""
+    passages = passages.withColumn("text", F.expr(f"substring(text, 1, starts + {min_bytes - 1})"))
     passages = passages.selectExpr("doc_id", "start", "explode(array_repeat(text, if(twice, 2, 1))) AS text")
     numbered = settle(passages.withColumn("number", F.monotonically_increasing_id()))
     as_docs = numbered.selectExpr("number AS doc_id", "text")
-    later, distinct = _collapse(_passages(as_docs, min_bytes, min_bytes, _NARROW_HOME))
-    found = _in_all_copies(_matches(distinct, min_bytes), later).toDF("number", "low", "high")
-    return found.join(numbered, "number").select("doc_id", "start", "low", "high")
+    later, distinct = _collapse(_passages(as_docs, [min_bytes], min_bytes, _NARROW_HOME))
+    found = _in_all_copies(_matches(distinct, [min_bytes]), later).toDF("number", "low", "high", "length")
+    return found.join(numbered, "number").select("doc_id", "start", "low", "high", "length")
 
 
-def _passages(docs: DataFrame, min_bytes: int, anchor_bytes: int, home_bytes: int) -> DataFrame:
-    """The passages (``home``, ``doc_id``, ``start``, ``end``, ``text``) that hold all possible repeats."""
+def _passages(docs: DataFrame, lengths: Sequence[int], anchor_bytes: int, home_bytes: int) -> DataFrame:
+    """The passages (``home``, ``doc_id``, ``start``, ``starts``, ``text``, ``end``) that hold all possible repeats."""
+    min_bytes = min(lengths)
     choices = min_bytes - anchor_bytes + 1
     # Passages are cut after about this many strings. Periodic text of every length then yields the same few.
     stretch = max(home_bytes, _LEAST_STRETCH)
@@ -104,11 +126,13 @@ def _passages(docs: DataFrame, min_bytes: int, anchor_bytes: int, home_bytes: in
     housed = spread_join(repeated, homes, "key").withColumn("stretch", F.expr(f"start div {stretch}"))
     # Merging the strings' starts, not their bytes, keeps each string in one passage, where it cannot meet itself.
     ranges = merge_spans(housed.repartition("doc_id"), "doc_id", "stretch", "home")
-    ranges = ranges.withColumn("end", F.col("end") + (min_bytes - 1))
-    ranges = ranges.groupBy("doc_id").agg(F.expr("collect_list(struct(home, start, end)) AS ranges"))
+    ranges = ranges.groupBy("doc_id").agg(F.expr("collect_list(struct(home, start, end - start AS starts)) AS ranges"))
     located = with_computed(join_texts(docs, ranges), data="cast(text AS binary)")
     located = located.select("doc_id", "data", F.inline("ranges"))
-    return located.selectExpr("home", "doc_id", "start", "end", "substring(data, start + 1, end - start) AS text")
+    size = f"least(starts + {max(lengths) - 1}, octet_length(data) - start)"
+    return located.selectExpr(
+        "home", "doc_id", "start", "starts", f"substring(data, start + 1, {size}) AS text", f"start + {size} AS end"
+    )
 
 
 def _anchor_runs(
@@ -136,40 +160,48 @@ def _collapse(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The places of later copies of a ``first`` passage, and the other passages; one with copies counts ``twice``."""
     passages = settle(passages.withColumn("digest", F.unhex(F.sha2("text", 256))))
     first = F.expr("min(struct(doc_id, start)) AS first")
-    copies = passages.groupBy("home", "digest").agg(F.count("*").alias("copies"), first).where("copies > 1")
-    copied = settle(spread_join(passages, copies, ["home", "digest"]).select("doc_id", "start", "first"))
+    alike = ["home", "digest", "starts"]
+    copies = passages.groupBy(*alike).agg(F.count("*").alias("copies"), first).where("copies > 1")
+    copied = settle(spread_join(passages, copies, alike).select("doc_id", "start", "first"))
     is_later = "struct(doc_id, start) != first"
     distinct = join_texts(passages, copied, ["doc_id", "start"], "left").where(f"({is_later}) IS NOT TRUE")
-    distinct = distinct.selectExpr("home", "doc_id", "start", "end", "text", "first IS NOT NULL AS twice")
-    return copied.where(is_later), distinct
+    distinct = distinct.selectExpr("home", "doc_id", "start", "starts", "end", "text", "first IS NOT NULL AS twice")
+    return copied.where(is_later), settle(distinct)
 
 
 def _in_all_copies(marks: DataFrame, later: DataFrame) -> DataFrame:
     """Marks within passages as spans of their documents, and of those that hold ``later`` copies of the passages."""
     marks = settle(marks)
-    copied = spread_join(later, marks.selectExpr("struct(doc_id, start) AS first", "low", "high"), "first")
-    return marks.unionByName(copied.drop("first")).selectExpr("doc_id", "start + low AS start", "start + high AS end")
+    copied = spread_join(later, marks.selectExpr("struct(doc_id, start) AS first", "low", "high", "length"), "first")
+    marks = marks.unionByName(copied.drop("first"))
+    return marks.selectExpr("doc_id", "start + low AS start", "start + high AS end", "length")
 
 
-def _matches(passages: DataFrame, min_bytes: int) -> DataFrame:
-    """The long matches, from ``low`` to ``high`` in each passage. Some may be between homes, and are just as true."""
+def _matches(passages: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The matches of each ``length``, from ``low`` to ``high`` in a passage. Those between homes are just as true."""
     indexes = (passages.agg(F.expr("sum((end - start) * if(twice, 2, 1))")).first()[0] or 0) // INDEX_BYTES + 1
 
     def mark(shard: pa.Table) -> pa.Table:
-        values = shard["text"].combine_chunks()
-        data, offsets = flat_bytes(pa.concat_arrays([values, values.filter(shard["twice"].combine_chunks())]))
+        indexed = pa.concat_tables([shard, shard.filter(shard["twice"])])
+        data, offsets = flat_bytes(indexed["text"].combine_chunks())
         text = np.insert(data, offsets[1:], _SEPARATOR)
-        is_long = RunIndex.build(text, min_bytes).matching_statistics(text) >= min_bytes
-
-        offsets = (offsets + np.arange(len(offsets)))[: len(shard) + 1]
-        room = np.repeat(offsets[1:] - 1, np.diff(offsets)) - np.arange(offsets[-1])
-        first, count = runs(is_long[: offsets[-1]] & (room >= min_bytes), offsets)
-        row = np.searchsorted(offsets, first, side="right") - 1
-        low, high = (np.int32(each - offsets[row]) for each in (first, first + count - 1 + min_bytes))
-        return pa.table({name: shard[name].take(row) for name in ("doc_id", "start")} | {"low": low, "high": high})
-
-    shards = passages.select(F.pmod("home", F.lit(indexes)).alias("shard"), "doc_id", "start", "text", "twice")
+        offsets = offsets + np.arange(len(offsets))
+        places, sizes = np.arange(len(text)), np.diff(offsets)
+        is_start = places < np.repeat(offsets[:-1] + indexed["starts"].to_numpy(), sizes)
+        longest = RunIndex.build(text, max(lengths)).matching_statistics(text, is_start)
+        longest = np.minimum(longest, np.repeat(offsets[1:] - 1, sizes) - places)
+
+        offsets, marks = offsets[: len(shard) + 1], []
+        for length in lengths:
+            first, count = runs(longest[: offsets[-1]] >= length, offsets)
+            row = np.searchsorted(offsets, first, side="right") - 1
+            low, high = (np.int32(each - offsets[row]) for each in (first, first + count - 1 + length))
+            place = {name: shard[name].take(row) for name in ("doc_id", "start")}
+            marks.append(pa.table(place | {"low": low, "high": high, "length": np.full_like(low, length)}))
+        return pa.concat_tables(marks)
+
+    shards = passages.selectExpr(f"pmod(home, {indexes}) AS shard", "doc_id", "start", "starts", "text", "twice")
     # Indexing costs far more per byte than Spark assumes when it sizes tasks.
     tasks = max(indexes // 64, passages.sparkSession.sparkContext.defaultParallelism)
     grouped = shards.repartition(tasks, "shard").groupBy("shard")
-    return grouped.applyInArrow(mark, "doc_id long, start int, low int, high int")
+    return grouped.applyInArrow(mark, "doc_id long, start int, low int, high int, length int")

@@ -67,10 +67,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def long_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that occur more than once."""
-    return remove_long_repeats(read_table(spark, data_dir, "documents"), min_bytes=400).selectExpr(
-        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
-    )
+    """What is left of each document without the strings of 400 bytes that occur more than once.
+
+    ``n_repeated`` counts the bytes in repeats of 200 bytes or more, so it also shows the copied paragraphs that stay.
+    """
+    found = remove_long_repeats(read_table(spark, data_dir, "documents"), min_bytes=400, report_bytes=200)
+    digests = "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    return found.selectExpr("doc_id", "n_bytes", "n_removed", *digests, "n_repeated")
 
 
 def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,13 +52,15 @@ class RunIndex:
         numbers = lengths, *samples, seams, np.stack([rows, *shared])
         return cls(heads, *(each.astype(np.int32) for each in numbers), limit)
 
-    def matching_statistics(self, text: np.ndarray) -> np.ndarray:
+    def matching_statistics(self, text: np.ndarray, among: np.ndarray | None = None) -> np.ndarray:
         """For each position of the indexed text, the length of the longest string there that also starts elsewhere.
 
         The text is streamed backwards, and never compared with itself. Each byte is ranked among the runs of that
         byte, which leads to the row of the next longer suffix (the LF step). A suffix's best partners are the rows
         above and below. Inside a run they make the same step, so both matches grow by one. At an end of the run the
         partner on that side becomes another run's sample, and the match is the seam between the two.
+
+        With the mask ``among``, only those positions match each other, and the rest get 0.
         """
         order = np.argsort(self.heads, kind="stable")
         starts, targets = offsets_of(self.lengths)[order], offsets_of(self.lengths[order])
@@ -67,15 +69,28 @@ class RunIndex:
         row, above, below = self.lanes
         stream = np.zeros((len(row), _LANE_BYTES), np.int64)
         stream.ravel()[: len(text)] = text[::-1]
-        longest = np.empty((_LANE_BYTES, len(row)), np.int32)
+        steps = np.empty((3, _LANE_BYTES, len(row)), np.int32)
         for step, byte in enumerate(stream.T << 32):
             run = np.searchsorted(keys, byte | row, side="right") - 1
             top = targets[run]
             row = top + row - starts[run]
             above = np.where(row > top, above + 1, self.seams[run])
             below = np.where(row + 1 < targets[run + 1], below + 1, self.seams[run + 1])
-            np.maximum(above, below, out=longest[step])
-        return np.minimum(longest.T.ravel()[len(text) - 1 :: -1], self.limit)
+            steps[0, step], steps[1, step], steps[2, step] = row, above, below
+        rows, above, below = (each.T.ravel()[len(text) - 1 :: -1] for each in steps)
+        return np.minimum(np.maximum(above, below) if among is None else _longest_among(rows, above, among), self.limit)
+
+
+def _longest_among(rows: np.ndarray, above: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Each chosen position's match with the nearest chosen rows, which is the least of the matches on the way there."""
+    common, chosen = np.zeros(len(rows) + 2, np.int32), np.zeros(len(rows) + 1, bool)
+    common[rows], chosen[rows] = above, among
+    picked = np.flatnonzero(chosen)
+    # The zero after the last row ends the last range, and rolls round to the top of the first.
+    below = np.minimum.reduceat(common, picked + 1)
+    longest = np.zeros(len(chosen), np.int32)
+    longest[picked] = np.maximum(np.roll(below, 1), below)
+    return longest[rows]
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:

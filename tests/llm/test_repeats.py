@@ -84,10 +84,34 @@ def test_the_sample_keeps_the_words_that_sql_keeps(spark):
 
 def test_the_sample_keeps_the_right_bytes(spark):
     expected = plain.without_long_repeats(sample_texts("sf0.001"), 400)
-    digests = [(*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in expected]
+    repeated = {row[0]: row[2] for row in plain.without_long_repeats(sample_texts("sf0.001"), 200)}
+    digests = [(*counts, hashlib.sha256(kept).hexdigest(), repeated[counts[0]]) for *counts, kept in expected]
     assert_rows(queries.long_repeats(spark, sample_dir("sf0.001")), digests)
 
 
+def test_a_copied_paragraph_too_short_to_remove_is_kept_and_reported(spark):
+    paragraph = " ".join(f"w{number:03}" for number in range(60))
+    docs = {1: f"({paragraph})", 2: f"see [{paragraph}] " + " ".join(prose(7, 90)), 3: " ".join(prose(8, 90)), 4: None}
+    found = long_repeats.remove_long_repeats(documents(spark, docs), report_bytes=200)
+    found = {row.doc_id: (row.kept, row.n_repeated, row.repeated_spans) for row in found.collect()}
+    assert found == {
+        1: (docs[1].encode(), 299, [(1, 300)]),
+        2: (docs[2].encode(), 299, [(5, 304)]),
+        3: (docs[3].encode(), 0, []),
+        4: (b"", 0, []),
+    }
+
+
+@pytest.mark.parametrize(("size", "reported", "crowded_bytes"), [(400, 200, 1 << 20), (400, 200, 3000), (40, 23, 500)])
+def test_shorter_repeats_are_counted_exactly_and_remove_nothing(spark, monkeypatch, size, reported, crowded_bytes):
+    monkeypatch.setattr(long_repeats, "CROWDED_BYTES", crowded_bytes)
+    docs = repetitive()
+    found = long_repeats.remove_long_repeats(with_odd_rows(spark, docs), size, reported)
+    found = found.selectExpr("doc_id", "n_bytes", "n_removed", "size(spans)", "kept", "n_repeated")
+    removed, repeated = (plain.without_long_repeats(docs, each) for each in (size, reported))
+    assert_rows(found, [(*row, shorter[2]) for row, shorter in zip(removed, repeated)])
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"abaab" * 9]), max_size=25))
 def test_the_index_holds_the_transform_and_gives_the_matching_statistics(pieces):
@@ -102,6 +126,18 @@ def test_the_index_holds_the_transform_and_gives_the_matching_statistics(pieces)
     assert (RunIndex.build(data, 9).matching_statistics(data) == np.minimum(index.matching_statistics(data), 9)).all()
 
 
+@settings(deadline=None, database=None, max_examples=200)
+@given(st.lists(st.tuples(st.sampled_from(b"ab\xff"), st.booleans()), min_size=1, max_size=150))
+def test_positions_that_are_left_out_match_nothing(marked):
+    text, among = bytes(byte for byte, _ in marked), np.array([chosen for _, chosen in marked])
+    places, expected = np.flatnonzero(among), [0] * len(text)
+    for at in places:
+        shared = (len(os.path.commonprefix([text[at:], text[other:]])) for other in places if other != at)
+        expected[at] = max(shared, default=0)
+    data = np.frombuffer(text, np.uint8)
+    assert RunIndex.build(data).matching_statistics(data, among).tolist() == expected
+
+
 @pytest.mark.parametrize("part", ["heads", "lengths", "seams"])
 def test_the_statistics_come_from_the_runs(part):
     words = prose(5, 200)
