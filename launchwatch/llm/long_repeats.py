@@ -94,14 +94,17 @@ def long_repeat_spans(docs: DataFrame, min_bytes: int, report_bytes: int | None
 
 
 def _crowded_matches(passages: DataFrame, min_bytes: int) -> DataFrame:
-    """The long matches among passages, which for this purpose are documents of their own."""
+    """The merged long matches among passages, which for this purpose are documents of their own."""
     passages = passages.withColumn("text", F.expr(f"substring(text, 1, starts + {min_bytes - 1})"))
     passages = passages.selectExpr("doc_id", "start", "explode(array_repeat(text, if(twice, 2, 1))) AS text")
     numbered = settle(passages.withColumn("number", F.monotonically_increasing_id()))
     as_docs = numbered.selectExpr("number AS doc_id", "text")
     later, distinct = _collapse(_passages(as_docs, [min_bytes], min_bytes, _NARROW_HOME))
-    found = _in_all_copies(_matches(distinct, [min_bytes]), later).toDF("number", "low", "high", "length")
-    return found.join(numbered, "number").select("doc_id", "start", "low", "high", "length")
+    found = _in_all_copies(_matches(distinct, [min_bytes]), later).withColumnRenamed("doc_id", "number")
+    found = found.join(numbered.selectExpr("number", "struct(doc_id, start) AS passage"), "number")
+    # Each tiny home marks its own piece of a passage. Unmerged, every piece would be handed to every copy.
+    merged = merge_spans(found, "passage", "length")
+    return merged.selectExpr("passage.*", "start AS low", "end AS high", "length")
 
 
 def _passages(docs: DataFrame, lengths: Sequence[int], anchor_bytes: int, home_bytes: int) -> DataFrame:
@@ -170,7 +173,10 @@ def _collapse(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _in_all_copies(marks: DataFrame, later: DataFrame) -> DataFrame:
-    """Marks within passages as spans of their documents, and of those that hold ``later`` copies of the passages."""
+    """Marks within passages as spans of their documents, and of those that hold ``later`` copies of the passages.
+
+    A passage with copies is repeated throughout, so each copy takes over at most one maximal mark per length.
+    """
     marks = settle(marks)
     copied = spread_join(later, marks.selectExpr("struct(doc_id, start) AS first", "low", "high", "length"), "first")
     marks = marks.unionByName(copied.drop("first"))

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -164,6 +165,26 @@ def test_no_index_has_to_hold_all_surroundings_of_boilerplate_or_all_lengths_of_
         assert passages.groupBy("home").agg(F.expr("sum(end - start) AS size")).where("size > 200000").isEmpty()
 
 
+def test_a_copy_takes_over_one_span_per_length_however_many_variants_crowd_its_home(spark, monkeypatch):
+    monkeypatch.setattr(long_repeats, "CROWDED_BYTES", 3000)
+    draw, words, handed, in_all_copies = random.Random(3), prose(9, 300), [], long_repeats._in_all_copies
+    monkeypatch.setattr(long_repeats, "_in_all_copies", lambda *sides: handed.append(sides[1]) or in_all_copies(*sides))
+    docs = numbered([" ".join(words)] * 40 + [" ".join(edited(words, 2, draw)) for _ in range(40)])
+    spans = long_repeats.long_repeat_spans(documents(spark, docs).select("doc_id", "text"), 400, 200).collect()
+
+    for length in (200, 400):
+        covered = {doc_id: set() for doc_id in docs}
+        for span in (span for span in spans if span.length == length):
+            covered[span.doc_id].update(range(span.start, span.end))
+        for doc_id, *_, kept in plain.without_long_repeats(docs, length):
+            assert bytes(byte for at, byte in enumerate(docs[doc_id].encode()) if at not in covered[doc_id]) == kept
+
+    passages = Counter(row.doc_id for row in handed[-1].collect())
+    counts = Counter((span.doc_id, span.length) for span in spans)
+    for copy in sorted(list(docs)[:40])[1:]:
+        assert counts[copy, 200] == passages[copy] >= counts[copy, 400] > 0
+
+
 def test_a_string_is_in_one_passage_at_most_and_so_never_matches_itself(spark):
     draw = random.Random(9)
     docs = numbered(["".join(draw.choices("ab", k=300)) for _ in range(100)])
